@@ -1,0 +1,135 @@
+"""Jobs that send the queue, the forms and the uploads from SQL text.
+
+They take ``connect`` where other jobs take ``web``. By default the calls are answered from the
+recording among the inputs; pass ``SocketConnection`` to reach real servers.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fetchframe.functions.calls import Connect
+from fetchframe.jobs.workspace import queued
+from fetchframe.options import SETTING_PREFIX, FetchOptions, session_settings
+from fetchframe.plans.lineage import materialize
+from fetchframe.sources.inputs import read_input
+from fetchframe.sources.recorded import RecordedWeb
+from fetchframe.sources.shards import ShardedReplies
+from fetchframe.sql import register
+
+_RESPONSE_PER_ROW = """
+WITH calls (source, id, call_kind, response) AS (
+    SELECT 'requests', request_id, verb, http_get(url, headers, params)
+    FROM requests WHERE verb = 'GET'
+    UNION ALL
+    SELECT 'requests', request_id, verb, http_head(url, params => params, headers => headers)
+    FROM requests WHERE verb = 'HEAD'
+    UNION ALL
+    SELECT 'requests', request_id, verb, http_delete(url, headers, params => params)
+    FROM requests WHERE verb = 'DELETE'
+    UNION ALL
+    SELECT 'requests', request_id, verb, http_post(url, headers, params, body, content_type)
+    FROM requests WHERE verb = 'POST'
+    UNION ALL
+    SELECT 'requests', request_id, verb, http_put(url, headers, params, body, content_type)
+    FROM requests WHERE verb = 'PUT'
+    UNION ALL
+    SELECT 'requests', request_id, verb, http_patch(url, headers, params, body, content_type)
+    FROM requests WHERE verb = 'PATCH'
+    UNION ALL
+    SELECT 'form_posts', post_id, 'FORM', http_post_form(url, params, headers)
+    FROM form_posts
+    UNION ALL
+    SELECT 'uploads', upload_id, 'MULTIPART',
+        http_post_multipart(url, files, headers => headers, fields => fields)
+    FROM uploads
+)
+SELECT source, id, call_kind,
+    response.status,
+    response.content_length,
+    response.headers['DaTe'] AS served_at,
+    array_size(response.cookies) AS n_cookies,
+    md5(response.body) AS body_md5
+FROM calls
+"""
+
+_RESPONSES_PER_STATUS = """
+WITH responses AS (
+    SELECT q.verb AS call_kind, r.* FROM (SELECT * FROM requests WHERE verb = 'GET') q,
+        LATERAL http_get(q.url, q.headers, q.params) r
+    UNION ALL
+    SELECT q.verb, r.* FROM (SELECT * FROM requests WHERE verb = 'HEAD') q,
+        LATERAL http_head(q.url, params => q.params, headers => q.headers) r
+    UNION ALL
+    SELECT q.verb, r.* FROM (SELECT * FROM requests WHERE verb = 'DELETE') q,
+        LATERAL http_delete(q.url, q.headers, q.params) r
+    UNION ALL
+    SELECT q.verb, r.* FROM (SELECT * FROM requests WHERE verb = 'POST') q,
+        LATERAL http_post(q.url, q.headers, q.params, q.body, q.content_type) r
+    UNION ALL
+    SELECT q.verb, r.* FROM (SELECT * FROM requests WHERE verb = 'PUT') q,
+        LATERAL http_put(q.url, q.headers, q.params, q.body, q.content_type) r
+    UNION ALL
+    SELECT q.verb, r.* FROM (SELECT * FROM requests WHERE verb = 'PATCH') q,
+        LATERAL http_patch(q.url, q.headers, q.params, q.body, q.content_type) r
+    UNION ALL
+    SELECT 'FORM', r.* FROM form_posts f,
+        LATERAL http_post_form(f.url, headers => f.headers, params => f.params) r
+    UNION ALL
+    SELECT 'MULTIPART', r.* FROM uploads u,
+        LATERAL http_post_multipart(u.url, u.files, u.fields, u.headers) r
+)
+SELECT call_kind, status,
+    count(*) AS n_responses,
+    count(content_type) AS n_with_type,
+    count(content_length) AS n_with_length,
+    count(headers['location']) AS n_with_location,
+    sum(size(cookies)) AS n_cookies,
+    sum(octet_length(body)) AS body_bytes
+FROM responses
+GROUP BY call_kind, status
+"""
+
+
+def sql_scalar_calls(
+    spark: SparkSession, inputs: str, connect: Connect | None = None, **settings
+) -> DataFrame:
+    """Make every kind of request as a SQL value, and describe each row's response."""
+    session = _session_with_calls(spark, inputs, connect, {}, settings)
+    return materialize(session.sql(_RESPONSE_PER_ROW), read_with=spark)
+
+
+def sql_table_calls(
+    spark: SparkSession, inputs: str, connect: Connect | None = None, **settings
+) -> DataFrame:
+    """Make every kind of request as a lateral row source, and count the responses by status.
+
+    Redirects are not followed.
+    """
+    session = _session_with_calls(spark, inputs, connect, {"follow_redirects": False}, settings)
+    return materialize(session.sql(_RESPONSES_PER_STATUS), read_with=spark)
+
+
+def _session_with_calls(
+    spark: SparkSession, inputs: str, connect: Connect | None, defaults: dict, settings: dict
+) -> SparkSession:
+    """A session of its own, so that its views, functions and settings do not outlive the job."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key) or key.startswith(SETTING_PREFIX):
+            session.conf.set(key, value)
+    options = FetchOptions(**({"on_error": "keep"} | defaults | session_settings(spark) | settings))
+    for name, value in vars(options).items():
+        session.conf.set(SETTING_PREFIX + name, str(value))
+
+    views = {name: read_input(session, inputs, name) for name in ("form_posts", "uploads")}
+    views["requests"] = queued(read_input(session, inputs, "requests"))
+    if connect is None:
+        recording = ShardedReplies(RecordedWeb(read_input(session, inputs, "replies")))
+        connect = recording.connect
+        for name, rows in views.items():
+            views[name] = recording.cluster(rows, "full_url" if name == "requests" else "url")
+    for name, rows in views.items():
+        rows.createTempView(name)
+    register(session, connect)
+    return session

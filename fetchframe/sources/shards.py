@@ -1,0 +1,53 @@
+"""Recorded replies cut into files that tasks can read directly.
+
+A SQL function is called row by row and cannot join. To run one against a recording of any size,
+the replies are sharded by URL and the calling rows are sorted by shard, so that a task reads each
+of its shards once.
+"""
+
+from __future__ import annotations
+
+import math
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fetchframe.client.replay import ReplayConnection
+from fetchframe.functions.pairs import complete_pairs
+from fetchframe.functions.text import or_no_bytes
+from fetchframe.functions.urls import without_fragment
+from fetchframe.plans.joins import estimated_bytes, lookup, row_hash
+from fetchframe.plans.lineage import materialize, scratch_path
+from fetchframe.sources.links import REDIRECT
+from fetchframe.sources.recorded import RecordedWeb
+
+
+class ShardedReplies:
+    """Writes the shards under ``spark.checkpoint.dir``; ``connect`` opens a connection to them.
+
+    When redirects are followed, a shard also holds the replies that its URLs redirect to.
+    """
+
+    def __init__(self, web: RecordedWeb, shard_bytes: int = 4 << 20):
+        replies, spark = web.replies, web.replies.sparkSession
+        self._n_shards = max(math.ceil(estimated_bytes(replies) / shard_bytes), 1)
+
+        rows = replies.withColumn("shard", self._shard_of(F.col("url")))
+        options = web.options(spark)
+        if options.follow_redirects and self._n_shards > 1:
+            reached = web.paths(REDIRECT, options.max_redirects + 1).select(
+                self._shard_of(F.col("url")), F.explode("hops.next_url").alias("url")
+            )
+            rows = rows.unionByName(lookup(reached.distinct(), replies, "url", "inner"))
+        tidy = {"raw_headers": complete_pairs("raw_headers"), "body": or_no_bytes("body")}
+        folder = scratch_path(spark, "shards")
+        rows.withColumns(tidy).repartition("shard").write.parquet(folder, partitionBy="shard")
+        self.connect = partial(ReplayConnection, folder, self._n_shards)
+
+    def cluster(self, rows: DataFrame, url: str) -> DataFrame:
+        """The rows in the order of their URLs' shards. A busy shard spans several partitions."""
+        return materialize(rows.orderBy(self._shard_of(without_fragment(url)), row_hash(rows)))
+
+    def _shard_of(self, url: Column) -> Column:
+        return (F.crc32(url.cast("binary")) % self._n_shards).alias("shard")
