@@ -28,7 +28,7 @@ def unpacked_body(body: ColumnOrName) -> Column:
     Only compressed bodies are handed to Python.
     """
     # Marked nondeterministic so that filters on the result are not given a copy of the call.
-    call = F.arrow_udf(_unpack_batches, "binary", F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    call = F.arrow_udf(_unpack_batches, "binary").asNondeterministic()
     return call(F.nvl2(F.nullif(body_codec(body), F.lit("none")), body, F.lit(None)))
 
 

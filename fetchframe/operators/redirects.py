@@ -26,7 +26,7 @@ def final_urls(starts: DataFrame, web: Web) -> DataFrame:
         "start_url",
         F.when(answered, "answered").when(too_many, "too_many").otherwise("failed").alias("result"),
         "n_redirects",
-        F.when(~too_many, F.col("final_url")).alias("final_url"),
+        F.when(~too_many, F.coalesce("final_url", "start_url")).alias("final_url"),
         "status",
         F.when(answered, url_origin("final_url") != url_origin("start_url")).alias("left_origin"),
     )
