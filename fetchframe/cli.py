@@ -1,4 +1,4 @@
-"""The command line: ``python -m fetchframe <job> <inputs> [--output FOLDER] [--set NAME=VALUE]``."""
+"""The command line: ``python -m fetchframe <job> <inputs> [options]``."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from fetchframe.client.sockets import SocketConnection
 from fetchframe.jobs import (
     archives,
     caching,
+    calls,
     cookies,
     crawling,
     delivery,
@@ -23,7 +24,6 @@ from fetchframe.jobs import (
     predictions,
     preflight,
     responses,
-    sql_calls,
     streams,
 )
 from fetchframe.options import parse_setting
@@ -33,9 +33,9 @@ from fetchframe.sources.tables import Table
 _JOB_MODULES = (
     fetching,
     caching,
+    calls,
     delivery,
     archives,
-    sql_calls,
     preflight,
     responses,
     cookies,

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from fetchframe.client.compression import unpack
 from fetchframe.protocol import URL_ORIGIN, URL_PARTS
@@ -16,15 +15,17 @@ class TransportError(Exception):
     """No answer came. The message goes into tables, so it never quotes the request."""
 
 
-@dataclass(frozen=True)
-class Proxy:
+class Proxy(NamedTuple):
+    """A route. The port is None if its rule gave an unreadable one."""
+
     host: str
     port: int | None
     credential_name: str | None = None
 
 
-@dataclass(frozen=True)
-class Request:
+class Request(NamedTuple):
+    """One attempt. With ``partial_only``, the body is wanted only if the status is 206."""
+
     verb: str
     url: str | None
     headers: Pairs = ()
@@ -34,8 +35,9 @@ class Request:
     partial_only: bool = False
 
 
-@dataclass(frozen=True)
-class Reply:
+class Reply(NamedTuple):
+    """An answer as it came over the wire."""
+
     status: int
     raw_headers: Pairs = ()
     body: bytes = b""

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import threading
 import zlib
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fetchframe import protocol
@@ -21,40 +21,41 @@ class ReplayConnection:
     def __init__(self, folder: str, n_shards: int, options: FetchOptions):
         self._folder = folder
         self._n_shards = n_shards
-        self._timeout_ms = (options.read_timeout or options.timeout) * 1000
-        self._shards: dict[int, tuple[pa.Table, dict[str, int]]] = {}
+        self._timeout_ms = options.read_timeout_ms
+        self._shards: dict[int, dict[str, tuple[str, bytes]]] = {}
         self._lock = threading.Lock()
 
     def send(self, request: Request) -> Reply:
         with self._lock:
-            row = self._find(request.url) if "://" in request.url else None
-        if row and row["delay_ms"] > self._timeout_ms:
+            head, body = self._find(request.url) or ("{}", b"")
+        recorded = json.loads(head)
+        if recorded.get("delay_ms", 0) > self._timeout_ms:
             raise TransportError(protocol.TIMED_OUT)
-        if not row or row["status"] is None:
+        if "status" not in recorded:
             raise TransportError(protocol.NO_CONNECTION)
-        if request.attempt <= row["failed_tries"]:
+        if request.attempt <= recorded["failed_tries"]:
             raise TransportError(protocol.CONNECTION_LOST)
-        lines = tuple((line["name"], line["value"]) for line in row["raw_headers"])
-        return Reply(row["status"], lines, b"" if request.verb == "HEAD" else row["body"])
+        lines = tuple(zip(recorded["names"], recorded["values"]))
+        return Reply(recorded["status"], lines, b"" if request.verb == "HEAD" else body)
 
     def close(self) -> None:
         self._shards.clear()
 
-    def _find(self, url: str) -> dict | None:
+    def _find(self, url: str) -> tuple[str, bytes] | None:
+        for shard in self._shards.values():
+            if url in shard:
+                return shard[url]
         number = zlib.crc32(url.encode()) % self._n_shards
-        at_hand = any(url in positions for _, positions in self._shards.values())
-        if not at_hand and number not in self._shards:
-            self._load(number)
-        for rows, positions in self._shards.values():
-            if url in positions:
-                return rows.slice(positions[url], 1).to_pylist()[0]
-        return None
-
-    def _load(self, number: int) -> None:
-        if len(self._shards) >= _SHARDS_IN_MEMORY:
-            del self._shards[next(iter(self._shards))]
+        if number not in self._shards:
+            if len(self._shards) == _SHARDS_IN_MEMORY:
+                del self._shards[next(iter(self._shards))]
+            self._shards[number] = self._read_shard(number)
+        return self._shards[number].get(url)
+
+    def _read_shard(self, number: int) -> dict[str, tuple[str, bytes]]:
         try:
             rows = pq.read_table(f"{self._folder}/shard={number}", use_threads=False)
         except FileNotFoundError:
-            rows = pa.table({"url": []})
-        self._shards[number] = rows, {url: at for at, url in enumerate(rows["url"].to_pylist())}
+            return {}
+        urls, heads, bodies = (rows[name].to_numpy() for name in ("url", "head", "body"))
+        return dict(zip(urls, zip(heads, bodies)))

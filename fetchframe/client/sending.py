@@ -6,7 +6,7 @@ import time
 from collections import defaultdict, deque
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from queue import SimpleQueue
 from typing import TypeVar
 
@@ -47,7 +47,7 @@ def send(connection: Connection, request: Request, options: FetchOptions) -> Exc
     for retry in range(retries + 1):
         if retry:
             time.sleep(options.retry_backoff * 2 ** (retry - 1))
-        attempt = replace(request, url=url, attempt=request.attempt + retry)
+        attempt = request._replace(url=url, attempt=request.attempt + retry)
         exchange = _attempt(connection, attempt, options)
         exchange.attempts = retry + 1
         if exchange.error in (None, protocol.TOO_MANY_REDIRECTS):
@@ -115,7 +115,7 @@ def _redirected(request: Request, status: int, target: str) -> Request:
     if origin_of(target) != origin_of(request.url):
         dropped += (*protocol.SECRET_HEADERS, "Host")
     if status == 303 and request.verb not in protocol.READ_VERBS:
-        request = replace(request, verb="GET", body=b"")
+        request = request._replace(verb="GET", body=b"")
         dropped += ("Content-Type", "Content-Length")
     headers = tuple(line for line in request.headers if not has_name(line[0], *dropped))
-    return replace(request, url=target, headers=headers)
+    return request._replace(url=target, headers=headers)

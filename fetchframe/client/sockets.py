@@ -6,7 +6,7 @@ import http.client
 import os
 import re
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import urllib3
 from urllib3.exceptions import HTTPError, NewConnectionError
@@ -29,13 +29,18 @@ class SocketConnection:
     """Keeps connections alive per origin and proxy.
 
     Proxy logins are looked up by name on the executor, so they never enter a column or a plan.
+    A request without a route of its own takes that of the longest matching URL prefix in
+    ``routes``, given as ``{prefix: (proxy, credential name)}``, and else the ``proxy`` setting.
     """
 
     def __init__(
         self,
         options: FetchOptions,
         credentials: Callable[[str], str | None] = credential_from_environment,
+        routes: Mapping[str, tuple[str, str]] | None = None,
     ):
+        routes = {"": (options.proxy, options.proxy_credential), **(routes or {})}
+        self._routes = {prefix: _parse_proxy(*route) for prefix, route in routes.items()}
         self._options = options
         self._credentials = credentials
         self._managers: dict[Proxy | None, urllib3.PoolManager] = {}
@@ -50,7 +55,7 @@ class SocketConnection:
         if not self._options.keep_alive:
             headers["Connection"] = "close"
         try:
-            response = self._manager(request.proxy or _default_proxy(self._options)).urlopen(
+            response = self._manager(request.proxy or self._route(request.url)).urlopen(
                 request.verb,
                 request.url,
                 headers=headers,
@@ -70,6 +75,9 @@ class SocketConnection:
         for manager in self._managers.values():
             manager.clear()
 
+    def _route(self, url: str) -> Proxy | None:
+        return self._routes[max(filter(url.startswith, self._routes), key=len)]
+
     def _read_body(self, response: urllib3.BaseHTTPResponse, request: Request) -> bytes:
         pieces, size, complete = [], 0, False
         try:
@@ -126,12 +134,12 @@ class SocketConnection:
         return urllib3.make_headers(proxy_basic_auth=login)
 
 
-def _default_proxy(options: FetchOptions) -> Proxy | None:
-    if not options.proxy:
+def _parse_proxy(address: str, credential_name: str) -> Proxy | None:
+    if not address:
         return None
-    host, colon, digits = options.proxy.removeprefix("http://").partition(":")
+    host, colon, digits = address.removeprefix("http://").partition(":")
     port = int(digits) if re.fullmatch("[0-9]{1,5}", digits) else None
-    return Proxy(host, port if colon else protocol.DEFAULT_PROXY_PORT, options.proxy_credential)
+    return Proxy(host, port if colon else protocol.DEFAULT_PROXY_PORT, credential_name)
 
 
 def _with_write_timeout(pool_class: type, seconds: float) -> type:

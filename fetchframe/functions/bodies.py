@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fetchframe.client.compression import unpack
-from fetchframe.functions.text import ColumnOrName
+from fetchframe.functions.columns import ColumnOrName, built_once
 from fetchframe.protocol import GZIP_MAGIC, ZSTD_MAGIC
 
 _OUTPUT_BATCH_BYTES = 32 << 20
@@ -22,6 +22,7 @@ def body_codec(body: ColumnOrName) -> Column:
     )
 
 
+@built_once
 def unpacked_body(body: ColumnOrName) -> Column:
     """The body with one layer of gzip or zstd undone; null if it has none or is damaged.
 

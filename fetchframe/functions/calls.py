@@ -12,7 +12,6 @@ rules, use ``fetch``.
 
 from collections.abc import Callable
 from contextlib import closing
-from dataclasses import replace
 from typing import Any
 
 import pyarrow as pa
@@ -27,7 +26,7 @@ from fetchframe.client import sending
 from fetchframe.client.calls import REQUEST_BUILDERS, response_of
 from fetchframe.client.messages import Connection, Request, TransportError, values_named
 from fetchframe.client.sockets import SocketConnection
-from fetchframe.functions.text import ColumnOrName, as_column
+from fetchframe.functions.columns import ColumnOrName, as_column
 from fetchframe.options import FetchOptions, read_settings
 from fetchframe.protocol import READ_VERBS
 
@@ -121,7 +120,11 @@ def scalar_function(name: str, connect: Connect) -> Callable[..., Column]:
 
 
 def table_function(name: str, connect: Connect) -> Any:
-    """The table function for a kind of request: one six-column row, or none without an answer."""
+    """The table function for a kind of request: one six-column row, or none without an answer.
+
+    Spark calls it row by row, and hands it the entries of a map in no particular order. Arrow is
+    off because it would build a batch for every single response.
+    """
     build = REQUEST_BUILDERS[name]
 
     class Call:
@@ -137,7 +140,7 @@ def table_function(name: str, connect: Connect) -> Any:
         def cleanup(self):
             self.connection.close()
 
-    return F.udtf(Call, returnType=schemas.RESPONSE, useArrow=True)
+    return F.udtf(Call, returnType=schemas.RESPONSE, useArrow=False)
 
 
 def _call(name: str, connect: Connect, url: ColumnOrName, **arguments: Any) -> Column:
@@ -159,7 +162,7 @@ def _respond(connection: Connection, request: Request, options: FetchOptions) ->
     if request.url is None:
         return None
     if not values_named(request.headers, "User-Agent"):
-        request = replace(request, headers=(*request.headers, ("User-Agent", options.user_agent)))
+        request = request._replace(headers=(*request.headers, ("User-Agent", options.user_agent)))
     exchange = sending.send(connection, request, options)
     if exchange.reply is None and options.on_error == "fail":
         raise TransportError(f"request failed: {exchange.error}")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fetchframe.functions.columns import ColumnOrName, as_column, built_once
 from fetchframe.functions.pairs import values_named
-from fetchframe.functions.text import ColumnOrName, as_column, last_item, non_empty, trim
+from fetchframe.functions.text import last_item, non_empty, trim
 
 # The first non-empty piece of a line is the cookie itself; attributes can only come after it.
 _FIRST_PIECE = r"\A[\s;]*+([^;=]*+)=?+([^;]*+)"
@@ -18,6 +19,7 @@ def cookie_lines(raw_headers: ColumnOrName) -> Column:
     return F.coalesce(values_named(raw_headers, "Set-Cookie"), F.array())
 
 
+@built_once
 def parse_cookie(line: ColumnOrName) -> Column:
     """One Set-Cookie value as a struct.
 
@@ -48,6 +50,7 @@ def parse_cookie(line: ColumnOrName) -> Column:
     )
 
 
+@built_once
 def response_cookies(raw_headers: ColumnOrName) -> Column:
     """One cookie struct per Set-Cookie line; empty if there is none."""
     return F.transform(cookie_lines(raw_headers), parse_cookie)

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fetchframe.functions.columns import ColumnOrName, as_column, built_once, let
 from fetchframe.functions.pairs import complete_pairs, values_named
 from fetchframe.functions.text import (
-    ColumnOrName,
-    as_column,
     ascii_lower,
     ascii_upper,
     is_any_of,
     last_item,
-    let,
     non_empty,
     trim,
 )
@@ -21,6 +19,7 @@ from fetchframe.functions.urls import resolve_url
 from fetchframe.protocol import REDIRECT_STATUSES
 
 
+@built_once
 def last_header(raw_headers: ColumnOrName, name: str) -> Column:
     """The verbatim value of the last line with this name in any case, else null."""
     return last_item(values_named(raw_headers, name))
@@ -31,12 +30,14 @@ def content_type(raw_headers: ColumnOrName) -> Column:
     return non_empty(last_header(raw_headers, "Content-Type"))
 
 
+@built_once
 def media_type(raw_headers: ColumnOrName) -> Column:
     """The content type without its parameters, in lower case; null if empty."""
     declared = last_header(raw_headers, "Content-Type")
     return non_empty(ascii_lower(trim(F.substring_index(declared, ";", 1))))
 
 
+@built_once
 def declared_length(raw_headers: ColumnOrName) -> Column:
     """The leading integer of the last Content-Length line that has one; null if negative."""
     numbers = F.transform(
@@ -63,6 +64,7 @@ def cache_lifetime_seconds(raw_headers: ColumnOrName) -> Column:
     return let(last_header(raw_headers, "Cache-Control"), lifetime)
 
 
+@built_once
 def location_url(
     url: ColumnOrName,
     status: ColumnOrName,
@@ -102,6 +104,7 @@ def folded_lines(raw_headers: ColumnOrName) -> Column:
     return let(_normalized_lines(raw_headers), fold)
 
 
+@built_once
 def header_map(raw_headers: ColumnOrName) -> Column:
     """The last value of each normalized name but Set-Cookie, as a map."""
 
@@ -116,6 +119,7 @@ def header_map(raw_headers: ColumnOrName) -> Column:
     return let(_normalized_lines(raw_headers), fold)
 
 
+@built_once
 def header(headers: ColumnOrName, name: Column | str) -> Column:
     """Look a name up in a header map in any case, also after the map was stored and read back.
 

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from fetchframe.functions.text import ColumnOrName, as_column, let
+from fetchframe.functions.bodies import payload
+from fetchframe.functions.columns import ColumnOrName, as_column, built_once, let
+from fetchframe.functions.text import utf8_text
 
 _ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
@@ -49,6 +51,12 @@ def json_object(text: ColumnOrName) -> Column:
     return let(text, lambda bound: F.when(opens_object(bound), json_document(bound)))
 
 
+@built_once
+def body_object(body: ColumnOrName) -> Column:
+    """The JSON object in a wire body, compressed or not; null if it holds anything else."""
+    return json_object(utf8_text(payload(body)))
+
+
 def json_string(document: ColumnOrName, path: str) -> Column:
     """The string at a path such as ``$.seller.name``."""
     return _typed(document, path, "STRING", "string")

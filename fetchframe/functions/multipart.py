@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fetchframe.functions.columns import ColumnOrName
 from fetchframe.functions.pairs import pairs_of
-from fetchframe.functions.text import ColumnOrName, join_bytes, non_empty
+from fetchframe.functions.text import join_bytes, non_empty
 
 
 def upload_parts(uploads: DataFrame, files: str = "files", fields: str = "fields") -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, NullType, StructType
 
-from fetchframe.functions.text import ColumnOrName, as_column, is_any_of
+from fetchframe.functions.columns import ColumnOrName, as_column, built_once
+from fetchframe.functions.text import is_any_of
 from fetchframe.schemas import PAIRS
 
 
@@ -15,6 +16,7 @@ def pair(name: str, value: Column) -> Column:
     return F.struct(F.lit(name).alias("name"), value.cast("string").alias("value"))
 
 
+@built_once
 def complete_pairs(pairs: ColumnOrName) -> Column:
     """The pairs that have both a name and a value; a null list has none."""
     complete = F.filter(pairs, lambda item: item["name"].isNotNull() & item["value"].isNotNull())
@@ -42,18 +44,21 @@ def pairs_of(rows: DataFrame, column: str) -> Column:
     return complete_pairs(items.cast(PAIRS))
 
 
+@built_once
 def values_named(pairs: ColumnOrName, name: str) -> Column:
     """The non-null values of the pairs with this name in any case, in order."""
     named = F.filter(pairs, lambda item: is_any_of(item["name"], name) & item["value"].isNotNull())
     return named["value"]
 
 
-def with_pair(pairs: ColumnOrName, name: str, value: Column) -> Column:
+@built_once
+def with_pair(pairs: ColumnOrName, name: str, value: ColumnOrName) -> Column:
     """Replace all pairs with this name in any case by a single one at the end."""
     others = F.filter(pairs, lambda item: ~is_any_of(item["name"], name))
-    return F.concat(others, F.array(pair(name, value)))
+    return F.concat(others, F.array(pair(name, as_column(value))))
 
 
+@built_once
 def with_default_pair(pairs: ColumnOrName, name: str, value: str) -> Column:
     """Add a pair unless there is one with this name in any case."""
     absent = ~F.exists(pairs, lambda item: is_any_of(item["name"], name))

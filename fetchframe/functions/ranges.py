@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fetchframe.functions.text import ColumnOrName, as_column
+from fetchframe.functions.columns import ColumnOrName, as_column
 
 
 def byte_range(offset: ColumnOrName, length: ColumnOrName) -> Column:

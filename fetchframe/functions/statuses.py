@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fetchframe.functions.text import ColumnOrName, as_column, ascii_upper
+from fetchframe.functions.columns import ColumnOrName, as_column, built_once
+from fetchframe.functions.text import ascii_upper
 from fetchframe.protocol import VERBS
 
 
+@built_once
 def verb_of(method: ColumnOrName) -> Column:
     """The verb a method goes out as: itself in upper case if it is known, else GET."""
     upper = ascii_upper(method)

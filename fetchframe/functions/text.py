@@ -4,22 +4,14 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+from fetchframe.functions.columns import ColumnOrName, as_column
 
-
-def as_column(value: ColumnOrName) -> Column:
-    """A column given by itself or by its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def let(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row, however often ``use`` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+# No Spark value is longer than this.
+MAX_VALUE_BYTES = 2**31 - 1
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
@@ -70,6 +62,12 @@ def byte_count(data: ColumnOrName) -> Column:
     return F.coalesce(F.octet_length(data), F.lit(0)).cast("bigint")
 
 
+def slice_bytes(data: ColumnOrName, offset: Column, length: Column) -> Column:
+    """``length`` bytes from a zero-based offset; fewer, or none, at the end of the data."""
+    position, size = (F.least(n, F.lit(MAX_VALUE_BYTES)).cast("int") for n in (offset + 1, length))
+    return F.substr(data, position, size)
+
+
 def join_bytes(pieces: ColumnOrName) -> Column:
     """Concatenate an array of byte strings in linear time."""
     # Casts between binary and string leave the bytes as they are, valid UTF-8 or not.

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fetchframe.functions.text import ColumnOrName, as_column
+from fetchframe.functions.columns import ColumnOrName, as_column, quotient
+from fetchframe.functions.text import ascii_lower
 
+_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _HTTP_DATE = r"(?i)\A[a-z]{3}, (\d\d [a-z]{3} (?!0000)\d{4} \d\d:\d\d:\d\d) GMT\z"
 
 
@@ -34,20 +36,17 @@ def epoch_micros(time: ColumnOrName) -> Column:
 def time_slot(time: ColumnOrName, width_micros: int) -> Column:
     """The number of the fixed-width slot that holds the time."""
     micros = epoch_micros(time)
-    return F.call_function("div", micros - F.pmod(micros, width_micros), F.lit(width_micros))
+    return quotient(micros - F.pmod(micros, width_micros), width_micros)
 
 
 def millis_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The gap in whole milliseconds, with the rest dropped."""
-    return F.call_function(
-        "div", as_column(later) - as_column(earlier), F.expr("INTERVAL 0.001 SECOND")
-    )
+    return quotient(as_column(later) - as_column(earlier), F.expr("INTERVAL 0.001 SECOND"))
 
 
 def http_date(text: ColumnOrName) -> Column:
     """A time written like ``Tue, 04 Mar 2025 09:30:00 GMT`` in any case, else null."""
-    months = "jan feb mar apr may jun jul aug sep oct nov dec".split()
     parts = F.split(F.regexp_extract(text, _HTTP_DATE, 1), "[ :]")
-    month = F.find_in_set(F.lower(F.get(parts, 1)), F.lit(",".join(months)))
+    month = F.find_in_set(ascii_lower(F.get(parts, 1)), F.lit(_MONTHS))
     day, year, hour, minute, second = (F.get(parts, i).try_cast("int") for i in (0, 2, 3, 4, 5))
     return F.when(second < 60, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fetchframe.functions.text import ColumnOrName, as_column, let
+from fetchframe.functions.columns import ColumnOrName, as_column, built_once, let
 from fetchframe.protocol import URL_ORIGIN, URL_PARTS
 
 
@@ -53,6 +53,7 @@ def form_encode(pairs: ColumnOrName) -> Column:
     return F.array_join(items, "&")
 
 
+@built_once
 def url_with_params(url: ColumnOrName, pairs: ColumnOrName) -> Column:
     """Append encoded pairs at the very end of a URL, after ``&`` if it holds a ``?`` already."""
     lead = F.when(as_column(url).contains("?"), "&").otherwise("?")
@@ -72,6 +73,7 @@ def page_hrefs(html: ColumnOrName) -> Column:
     return F.regexp_extract_all(html, F.lit('<a href="([^"]*)"'))
 
 
+@built_once
 def page_links(url: ColumnOrName, html: ColumnOrName) -> Column:
     """A page's links to web URLs, resolved and in page order, repeats included."""
     return F.filter(F.transform(page_hrefs(html), lambda href: resolve_url(url, href)), is_web_url)

@@ -17,6 +17,7 @@ from fetchframe.operators.archives import (
     is_usable_range,
     merge_ranges,
     read_ranges,
+    read_ranges_merged,
     split_captures,
 )
 from fetchframe.operators.fetch import fetch_shared, size_and_md5
@@ -56,6 +57,20 @@ def read_archive_ranges(
     return stored.select("record_id", "range_value", "result", "status", "unpacked", *content)
 
 
+def read_merged_ranges(
+    spark: SparkSession, inputs: str, output: str | None = None, web: Web | None = None, **settings
+) -> DataFrame:
+    """Read the usable index rows into ``records`` with far fewer requests than rows.
+
+    Neighbouring ranges are fetched as one, named in ``range_value``, and cut apart again.
+    """
+    work = Workspace(spark, inputs, output, web, settings)
+    records = work.table("records")
+    unread = records.missing(_index(work, usable=True), "record_id")
+    stored = records.append(read_ranges_merged(unread, work.file_server()))
+    return stored.select("record_id", "range_value", "result", "unpacked", *size_and_md5("record"))
+
+
 def parse_archive_records(
     spark: SparkSession, inputs: str, output: str | None = None, web: Web | None = None, **settings
 ) -> DataFrame:

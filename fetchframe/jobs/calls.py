@@ -1,4 +1,4 @@
-"""Jobs that send the queue, the forms and the uploads from SQL text.
+"""Jobs that send the queue, the forms and the uploads with the per-row functions.
 
 They take ``connect`` where other jobs take ``web``. By default the calls are answered from the
 recording among the inputs; pass ``SocketConnection`` to reach real servers.
@@ -6,10 +6,24 @@ recording among the inputs; pass ``SocketConnection`` to reach real servers.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fetchframe.functions.calls import Connect
+from fetchframe.functions.calls import (
+    Connect,
+    http_delete,
+    http_get,
+    http_head,
+    http_patch,
+    http_post,
+    http_post_form,
+    http_post_multipart,
+    http_put,
+)
 from fetchframe.jobs.workspace import queued
+from fetchframe.operators.fetch import response_summary
 from fetchframe.options import SETTING_PREFIX, FetchOptions, session_settings
 from fetchframe.plans.lineage import materialize
 from fetchframe.sources.inputs import read_input
@@ -95,7 +109,7 @@ def sql_scalar_calls(
     spark: SparkSession, inputs: str, connect: Connect | None = None, **settings
 ) -> DataFrame:
     """Make every kind of request as a SQL value, and describe each row's response."""
-    session = _session_with_calls(spark, inputs, connect, {}, settings)
+    session, _ = _session_with_calls(spark, inputs, connect, {}, settings)
     return materialize(session.sql(_RESPONSE_PER_ROW), read_with=spark)
 
 
@@ -106,18 +120,50 @@ def sql_table_calls(
 
     Redirects are not followed.
     """
-    session = _session_with_calls(spark, inputs, connect, {"follow_redirects": False}, settings)
+    session, _ = _session_with_calls(spark, inputs, connect, {"follow_redirects": False}, settings)
     return materialize(session.sql(_RESPONSES_PER_STATUS), read_with=spark)
 
 
+def column_calls(
+    spark: SparkSession, inputs: str, connect: Connect | None = None, **settings
+) -> DataFrame:
+    """Make every kind of request as a DataFrame column, and describe each row's response."""
+    session, connect = _session_with_calls(spark, inputs, connect, {}, settings)
+    addressed, carrying = ("url", "headers", "params"), ("body", "content_type")
+    by_verb = {
+        "GET": http_get(*addressed, connect=connect),
+        "HEAD": http_head(*addressed, connect=connect),
+        "DELETE": http_delete(*addressed, connect=connect),
+        "POST": http_post(*addressed, *carrying, connect=connect),
+        "PUT": http_put(*addressed, *carrying, connect=connect),
+        "PATCH": http_patch(*addressed, *carrying, connect=connect),
+    }
+    form = http_post_form("url", "params", "headers", connect=connect)
+    upload = http_post_multipart("url", "files", "fields", "headers", connect=connect)
+
+    requests = session.table("requests")
+    calls = [
+        requests.where(F.col("verb") == verb).select("verb", "request_id", call)
+        for verb, call in by_verb.items()
+    ]
+    calls.append(session.table("form_posts").select(F.lit("FORM"), "post_id", form))
+    calls.append(session.table("uploads").select(F.lit("MULTIPART"), "upload_id", upload))
+    responses = reduce(DataFrame.union, calls).toDF("call_kind", "id", "response")
+    described = responses.select("*", "response.*").select("call_kind", "id", *response_summary())
+    return materialize(described, read_with=spark)
+
+
 def _session_with_calls(
     spark: SparkSession, inputs: str, connect: Connect | None, defaults: dict, settings: dict
-) -> SparkSession:
+) -> tuple[SparkSession, Connect]:
     """A session of its own, so that its views, functions and settings do not outlive the job."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if session.conf.isModifiable(key) or key.startswith(SETTING_PREFIX):
             session.conf.set(key, value)
+    if connect is None:
+        # A recording answers at once, so there is no waiting for threads to overlap.
+        defaults = defaults | {"max_concurrency": 1}
     options = FetchOptions(**({"on_error": "keep"} | defaults | session_settings(spark) | settings))
     for name, value in vars(options).items():
         session.conf.set(SETTING_PREFIX + name, str(value))
@@ -132,4 +178,4 @@ def _session_with_calls(
     for name, rows in views.items():
         rows.createTempView(name)
     register(session, connect)
-    return session
+    return session, connect

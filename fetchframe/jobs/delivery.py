@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fetchframe.functions.columns import let
 from fetchframe.functions.headers import content_type, location_url
-from fetchframe.functions.json import json_object, json_string, row_as_json
+from fetchframe.functions.json import body_object, json_string, row_as_json
 from fetchframe.functions.pairs import pairs_of
-from fetchframe.functions.text import byte_count, let, utf8_text
+from fetchframe.functions.text import byte_count
 from fetchframe.functions.urls import is_valid_url
 from fetchframe.jobs.workspace import Workspace, queued
 from fetchframe.operators.delivery import deliver, delivery_states, ndjson_batches, send_writes
@@ -80,7 +81,7 @@ def post_rows_as_json(
     work = Workspace(spark, inputs, output, web, settings)
     orders = work.read("orders").withColumn("o_orderdate", F.col("o_orderdate").cast("date"))
     bodies = orders.select("o_orderkey", row_as_json(orders).alias("body"))
-    ticket = let(json_object(utf8_text(answer_payload())), lambda doc: json_string(doc, "$.ticket"))
+    ticket = let(body_object("body"), lambda doc: json_string(doc, "$.ticket"))
     extra = [F.col("sent_body").cast("string"), ticket.alias("ticket")]
     posts = _posts(bodies, endpoint, "application/json")
     receipts = _deliver(work, posts, "o_orderkey", *extra, until_accepted=True)

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetchframe.functions.bodies import payload
+from fetchframe.functions.columns import let
 from fetchframe.functions.headers import content_type, declared_length, last_header, media_type
 from fetchframe.functions.json import (
+    body_object,
     json_array,
     json_boolean,
     json_document,
     json_integer,
     json_number,
-    json_object,
     json_string,
 )
-from fetchframe.functions.text import byte_count, let, utf8_text
+from fetchframe.functions.text import byte_count, utf8_text
 from fetchframe.functions.times import instant
 from fetchframe.functions.urls import is_valid_url, url_origin
 from fetchframe.jobs.workspace import Workspace, queued
@@ -237,7 +238,7 @@ def enrich_customers(
         {"url": F.lit(endpoint), "params": F.struct(F.col("c_mktsegment").alias("segment"))}
     )
     discount = let(
-        F.when(F.col("status") == 200, json_object(utf8_text(payload("body")))),
+        F.when(F.col("status") == 200, body_object("body")),
         lambda answer: F.struct(
             json_integer(answer, "$.percent").alias("percent"),
             json_string(answer, "$.tier").alias("tier"),

@@ -13,7 +13,7 @@ from fetchframe.functions.times import instant, plus_seconds
 from fetchframe.jobs.workspace import Workspace
 from fetchframe.operators import body_reports, header_reports
 from fetchframe.operators.fetch import response_summary, shape, size_and_md5
-from fetchframe.operators.log import fetch_day, once_each
+from fetchframe.operators.log import as_replies, fetch_day, once_each
 from fetchframe.plans.lineage import with_costly_column
 from fetchframe.sources.inputs import read_input
 
@@ -40,6 +40,13 @@ def shape_responses(
     return stored.select("response_id", "fetch_day", *response_summary())
 
 
+def record_replies(spark: SparkSession, inputs: str, output: str | None = None) -> DataFrame:
+    """Turn the log into ``replies``, a recording against which jobs can run without a network."""
+    work = Workspace(spark, inputs, output)
+    replies = work.table("replies").replace(as_replies(work.read("raw_responses")))
+    return replies.select("url", "status", "delay_ms", *size_and_md5("body"))
+
+
 def fold_response_headers(spark: SparkSession, inputs: str) -> DataFrame:
     """Fold each response's header lines into one value per normalized name; the last one wins."""
     responses = once_each(read_input(spark, inputs, "raw_responses"), "raw_headers")

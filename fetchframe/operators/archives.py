@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetchframe.functions.bodies import unpacked_body
+from fetchframe.functions.columns import let, quotient
 from fetchframe.functions.ranges import byte_range, range_header
-from fetchframe.functions.text import ascii_lower, utf8_text
+from fetchframe.functions.text import ascii_lower, slice_bytes, utf8_text
 from fetchframe.functions.urls import is_valid_url
 from fetchframe.operators.fetch import exchange
+from fetchframe.plans.joins import lookup
+from fetchframe.plans.lineage import materialize
 from fetchframe.plans.ordered import OrderedGroups, max_before, sum_before
 from fetchframe.sources.web import Web
 
@@ -34,37 +37,41 @@ def read_ranges(index: DataFrame, web: Web) -> DataFrame:
     is not usable and is never sent. Only rows that were read have a record; when a server ignores
     the range, its file is not downloaded.
     """
-    usable = is_usable_range()
-    requests = index.withColumns(
-        {
-            "range_value": F.when(usable, byte_range("byte_offset", "byte_length")),
-            "full_url": F.when(usable, F.col("url")),
-            "headers": range_header("byte_offset", "byte_length"),
-            "partial_only": F.lit(True),
-        }
-    )
-    status = F.col("status")
-    result = (
-        F.when(F.col("range_value").isNull(), "rejected")
-        .when(status == 206, "read")
-        .when(status == 200, "range_ignored")
-        .when(status == 404, "missing")
-        .when(status == 416, "out_of_range")
-        .otherwise("failed")
+    return _as_records(_get_ranges(index, web), index.columns)
+
+
+def read_ranges_merged(index: DataFrame, web: Web, block_bytes: int = 1 << 20) -> DataFrame:
+    """Like ``read_ranges`` for usable rows, but neighbouring ranges share one request.
+
+    Ranges that touch or overlap are asked for together as long as they start in the same block of
+    their archive, which bounds the size of an answer. ``range_value`` is the shared range.
+    """
+    span = ["url", "run_no", "block_no"]
+    members = materialize(
+        with_byte_runs(index).withColumn("block_no", quotient("byte_offset", block_bytes))
     )
-    return (
-        exchange(requests, web.using(on_error="keep"))
-        .withColumn("_unpacked", unpacked_body("body"))
-        .select(
-            *index.columns,
-            "range_value",
-            result.alias("result"),
-            "status",
-            F.when(status == 206, F.col("_unpacked").isNotNull()).alias("unpacked"),
-            F.when(status == 206, F.coalesce("_unpacked", "body")).alias("record"),
-        )
+    start, end = F.min("byte_offset"), F.max(F.col("byte_offset") + F.col("byte_length"))
+    # Equal ranges are cut out once, so the list is no longer than the block has distinct ranges.
+    spans = members.groupBy(*span).agg(
+        start.alias("byte_offset"),
+        (end - start).alias("byte_length"),
+        F.collect_set(F.struct("byte_offset", "byte_length")).alias("ranges"),
     )
 
+    def cut_out(body: Column) -> Column:
+        def piece(wanted: Column) -> Column:
+            skipped = wanted["byte_offset"] - F.col("byte_offset")
+            return wanted.withField("body", slice_bytes(body, skipped, wanted["byte_length"]))
+
+        return F.transform("ranges", piece)
+
+    answers = _get_ranges(spans, web)
+    pieces = answers.select("url", "range_value", "status", F.inline(let("body", cut_out)))
+    past_the_end = (F.col("status") == 206) & (F.octet_length("body") == 0)
+    pieces = pieces.withColumn("status", F.when(past_the_end, 416).otherwise(F.col("status")))
+    own_range = ["url", "byte_offset", "byte_length"]
+    return _as_records(lookup(members, pieces, own_range), index.columns)
+
 
 def split_captures(records: DataFrame) -> DataFrame:
     """Replace each WARC response ``record`` by its ``http_status``, ``raw_headers`` and ``body``.
@@ -139,3 +146,36 @@ def merge_ranges(index: DataFrame) -> DataFrame:
         )
         .drop("run_no")
     )
+
+
+def _get_ranges(index: DataFrame, web: Web) -> DataFrame:
+    usable = is_usable_range()
+    requests = index.withColumns(
+        {
+            "range_value": F.when(usable, byte_range("byte_offset", "byte_length")),
+            "full_url": F.when(usable, F.col("url")),
+            "headers": range_header("byte_offset", "byte_length"),
+            "partial_only": F.lit(True),
+        }
+    )
+    return exchange(requests, web.using(on_error="keep"))
+
+
+def _as_records(answers: DataFrame, carried: list[str]) -> DataFrame:
+    status = F.col("status")
+    result = (
+        F.when(F.col("range_value").isNull(), "rejected")
+        .when(status == 206, "read")
+        .when(status == 200, "range_ignored")
+        .when(status == 404, "missing")
+        .when(status == 416, "out_of_range")
+        .otherwise("failed")
+    )
+    return answers.withColumn("_unpacked", unpacked_body("body")).select(
+        *carried,
+        "range_value",
+        result.alias("result"),
+        "status",
+        F.when(status == 206, F.col("_unpacked").isNotNull()).alias("unpacked"),
+        F.when(status == 206, F.coalesce("_unpacked", "body")).alias("record"),
+    )

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fetchframe.functions.bodies import body_codec, payload, unpacked_body
+from fetchframe.functions.columns import let
 from fetchframe.functions.headers import last_header, media_type
 from fetchframe.functions.json import (
+    body_object,
     json_document,
     json_field_types,
     json_number,
-    json_object,
     opens_object,
 )
-from fetchframe.functions.text import ascii_lower, byte_count, let, trim, utf8_text
+from fetchframe.functions.text import ascii_lower, byte_count, trim, utf8_text
 from fetchframe.operators.log import LOG_ORDER, fetch_day, is_download, once_each, with_origin
 from fetchframe.plans.joins import lookup
 from fetchframe.plans.lineage import materialize, with_costly_column
@@ -86,9 +87,9 @@ def json_answers(log: DataFrame) -> DataFrame:
 
 def field_profile(log: DataFrame) -> DataFrame:
     """Per origin, top-level JSON field and type: how often and when 2xx answers had it."""
-    fields = json_field_types(json_object(utf8_text(payload("body"))))
+    fields = json_field_types(body_object("body"))
     answers = with_origin(log.where(F.col("status").between(200, 299)))
-    objects = with_costly_column(answers, "fields", fields).dropna(subset="fields")
+    objects = with_costly_column(answers, "fields", fields).where("fields IS NOT NULL")
     # The extra null field stands for the answer itself, so one pass also counts the answers.
     counts = materialize(
         once_each(objects, "origin", "fetched_at", "fields")
@@ -102,7 +103,7 @@ def field_profile(log: DataFrame) -> DataFrame:
     )
     totals = counts.where(F.col("field").isNull()).select("origin", "n_responses")
     return (
-        lookup(counts.dropna(subset="field"), totals.toDF("origin", "n_answers"), "origin")
+        lookup(counts.where("field IS NOT NULL"), totals.toDF("origin", "n_answers"), "origin")
         .withColumn("share", F.col("n_responses") / F.col("n_answers"))
         .drop("n_answers")
     )
@@ -110,7 +111,7 @@ def field_profile(log: DataFrame) -> DataFrame:
 
 def daily_series(log: DataFrame, field: str) -> DataFrame:
     """Per URL and day, the first, last, low and high value of a JSON number, and the one before."""
-    value = let(json_object(utf8_text(payload("body"))), lambda doc: json_number(doc, f"$.{field}"))
+    value = let(body_object("body"), lambda doc: json_number(doc, f"$.{field}"))
     polls = with_costly_column(log.where(is_download()), "value", value).where("value IS NOT NULL")
     order = F.struct(*LOG_ORDER)
     days = (

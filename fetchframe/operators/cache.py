@@ -30,7 +30,9 @@ def fresh_matches(reads: DataFrame, entries: DataFrame, ttl_ms: int) -> DataFram
         F.col("fetched_at").alias("at"),
         F.struct("fetched_at", "entry_id").alias("entry"),
     )
-    asked = reads.select(request_key(reads).alias("key"), F.col("queued_at").alias("at"), "request_id")
+    asked = reads.select(
+        request_key(reads).alias("key"), F.col("queued_at").alias("at"), "request_id"
+    )
     # Entries have no request_id, so they sort before the reads of the same instant.
     time_line = OrderedGroups(["key"], ["at", "request_id", "entry"])
     events = time_line.split(stored.unionByName(asked, allowMissingColumns=True))

@@ -33,8 +33,9 @@ def explode_cookies(responses: DataFrame, *carried: str) -> DataFrame:
 def current_jar(log: DataFrame, as_of: Column) -> DataFrame:
     """The newest value per caller, origin, name and path, unless it has expired by ``as_of``."""
     identity = ["caller", "origin", "name", "path"]
+    owned = with_origin(log).where("caller IS NOT NULL")
     cookies = (
-        explode_cookies(with_origin(log).dropna(subset="caller"), "caller", "origin", "fetched_at")
+        explode_cookies(owned, "caller", "origin", "fetched_at")
         .where(F.col("name") != "")
         .fillna("/", ["path"])
         .select(*identity, *LOG_ORDER, "cookie_no", "value", "max_age", "expires")
@@ -42,7 +43,8 @@ def current_jar(log: DataFrame, as_of: Column) -> DataFrame:
     expires_at = F.coalesce(plus_seconds("fetched_at", "max_age"), http_date("expires"))
     return (
         latest_per_key(cookies, identity, [*LOG_ORDER, "cookie_no"])
-        .select(*identity, "value", F.col("fetched_at").alias("set_at"), expires_at.alias("expires_at"))
+        .select(*identity, "value", "fetched_at", expires_at.alias("expires_at"))
+        .withColumnRenamed("fetched_at", "set_at")
         .where(_is_alive_at(as_of))
     )
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fetchframe.functions.columns import ColumnOrName, quotient
 from fetchframe.functions.headers import last_header
 from fetchframe.functions.json import row_as_json
 from fetchframe.functions.pairs import pairs_of, with_pair
 from fetchframe.functions.statuses import is_success
-from fetchframe.functions.text import ColumnOrName, byte_count
+from fetchframe.functions.text import byte_count, is_any_of
 from fetchframe.operators.fetch import WIRE_COLUMNS, exchange
 from fetchframe.operators.requests import address
 from fetchframe.plans.ordered import OrderedGroups, count_before
@@ -31,12 +32,14 @@ def send_writes(writes: DataFrame, web: Web, key: str, *extra: ColumnOrName) ->
     identity = F.to_json(F.array(F.col(key).cast("string"), "verb", "full_url", *content))
     headers = with_pair(pairs_of(writes, "headers"), "Idempotency-Key", F.col("idempotency_key"))
     keyed = address(writes).withColumn("idempotency_key", F.sha2(identity, 256))
+    # A DELETE has no body, so it goes out without a Content-Type.
+    headers = F.filter(
+        headers, lambda line: (F.col("verb") != "DELETE") | ~is_any_of(line["name"], "Content-Type")
+    )
     sent = exchange(keyed.withColumn("headers", headers), web)
     return sent.select(
         *(f"`{name}`" for name in sent.columns if name not in WIRE_COLUMNS),
-        F.when(F.col("verb") != "DELETE", last_header("sent_headers", "Content-Type")).alias(
-            "sent_type"
-        ),
+        last_header("sent_headers", "Content-Type").alias("sent_type"),
         byte_count("sent_body").alias("sent_bytes"),
         F.md5("sent_body").alias("sent_md5"),
         is_success("status").alias("accepted"),
@@ -92,7 +95,7 @@ def ndjson_batches(rows: DataFrame, key: str, batch_rows: int, *aggregates: Colu
     """
     in_order = OrderedGroups([], [key])
     numbered = in_order.running(in_order.split(rows.select(key)), position=count_before())
-    batch_no = F.call_function("div", F.col("position"), F.lit(batch_rows)) + 1
+    batch_no = quotient("position", batch_rows) + 1
     line = F.struct(key, F.concat(row_as_json(rows), F.lit("\n")).alias("line"))
     body = F.array_join(F.sort_array(F.collect_list(line))["line"], "")
     return (

@@ -69,7 +69,7 @@ def bloom_filter(rows: DataFrame, column: str) -> DataFrame:
 
 
 def screen(rows: DataFrame, column: str, blocks: DataFrame) -> DataFrame:
-    """Add ``maybe_seen`` to rows with distinct values: false if the filter cannot hold the value."""
+    """Add ``maybe_seen`` to rows with distinct values: false for those not in the filter."""
     any_block = blocks.select("n_blocks").first()
     all_set = (F.col(word).bitwiseAND(mask) == mask for word, mask in _bit_masks(column).items())
     return (
@@ -80,7 +80,7 @@ def screen(rows: DataFrame, column: str, blocks: DataFrame) -> DataFrame:
 
 
 def sample_per_group(rows: DataFrame, keys: Sequence[str], column: str, size: int) -> DataFrame:
-    """A uniform, repeatable sample of ``size`` distinct values per group, or all if there are fewer.
+    """A uniform, repeatable sample of ``size`` distinct values per group, or all there are.
 
     These are the values with the smallest hashes: first of each slice of a group, then of the
     slices' winners, so that no task sorts a whole group.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fetchframe.functions.json import (
@@ -44,10 +44,9 @@ def feed_elements(pages: DataFrame) -> DataFrame:
     The others keep their JSON text in ``element``.
     """
     good = pages.where(F.col("state") != "broken")
-    items = json_array(json_object(utf8_text("payload")), "$.items")
     usable = F.col("sku").isNotNull() & F.col("rev").isNotNull()
     return (
-        with_costly_column(good, "items", items)
+        with_costly_column(good, "items", _page_items())
         .select("feed_url", "page_no", F.posexplode("items").alias("position", "element"))
         .withColumns(
             {
@@ -63,7 +62,7 @@ def feed_elements(pages: DataFrame) -> DataFrame:
 
 
 def newest_items(elements: DataFrame) -> DataFrame:
-    """Per feed and sku, the element with the greatest rev (on ties the later), and ``n_versions``."""
+    """Per feed and sku, the last element with the greatest rev, and ``n_versions``."""
     return latest_per_key(
         elements.where("usable").drop("usable", "element"),
         ["feed_url", "sku"],
@@ -72,8 +71,11 @@ def newest_items(elements: DataFrame) -> DataFrame:
     )
 
 
+def _page_items() -> Column:
+    return json_array(json_object(utf8_text("payload")), "$.items")
+
+
 def _as_pages(steps: DataFrame) -> DataFrame:
-    items = json_array(json_object(utf8_text("payload")), "$.items")
     state = (
         F.when(F.col("n_items").isNull(), "broken")
         .when(F.col("next_url").isNull(), "last")
@@ -82,7 +84,7 @@ def _as_pages(steps: DataFrame) -> DataFrame:
     )
     return (
         steps.withColumn("payload", answer_payload())
-        .withColumn("n_items", F.when(F.col("status") == 200, F.array_size(items)))
+        .withColumn("n_items", F.when(F.col("status") == 200, F.array_size(_page_items())))
         .select(
             "feed_url",
             (F.col("n_stored") + F.col("step") + 1).alias("page_no"),

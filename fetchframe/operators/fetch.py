@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetchframe.functions.bodies import payload
+from fetchframe.functions.columns import ColumnOrName
 from fetchframe.functions.cookies import response_cookies
 from fetchframe.functions.headers import content_type, declared_length, header_map
-from fetchframe.functions.text import ColumnOrName
 from fetchframe.functions.urls import url_origin
 from fetchframe.operators.requests import address, prepare, request_key
 from fetchframe.plans.joins import lookup

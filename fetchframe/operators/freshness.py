@@ -66,12 +66,14 @@ def snapshot_changes(snapshot: DataFrame, urls: DataFrame, web: Web) -> DataFram
         .when(F.col("status").isin(*GONE_STATUSES), "deleted")
         .otherwise("kept")
     )
+    content = payload(F.when(is_whole, F.col("body")))
+    is_written = F.col("action").isin("inserted", "updated")
     return (
         exchange(urls.join(known, "url", "left"), web)
-        .select("url", "status", "old_md5", payload(F.when(is_whole, F.col("body"))).alias("payload"))
+        .select("url", "status", "old_md5", content.alias("payload"))
         .withColumn("payload_md5", F.md5("payload"))
         .withColumn("action", action)
-        .withColumn("payload", F.when(F.col("action").isin("inserted", "updated"), F.col("payload")))
+        .withColumn("payload", F.when(is_written, F.col("payload")))
     )
 
 
@@ -92,10 +94,11 @@ def version_history(log: DataFrame) -> DataFrame:
     in_time = OrderedGroups(["url"], LOG_ORDER)
     previous = max_before(F.struct(*LOG_ORDER, "payload_md5"))
     changed = F.when(F.col("previous.payload_md5") == F.col("payload_md5"), 0).otherwise(1)
+    version_no = (F.col("n_changes") + changed).cast("int").alias("version_no")
     compared = in_time.running(in_time.split(fetches), previous=previous)
     versions = materialize(
         in_time.running(compared, n_changes=sum_before(changed))
-        .groupBy("url", (F.col("n_changes") + changed).cast("int").alias("version_no"), "payload_md5")
+        .groupBy("url", version_no, "payload_md5")
         .agg(
             F.count("*").alias("n_fetches"),
             F.min("fetched_at").alias("valid_from"),
@@ -103,12 +106,10 @@ def version_history(log: DataFrame) -> DataFrame:
             F.min("response_id").alias("response_id"),
         )
     )
-    successors = versions.select("url", F.col("version_no") - 1, "valid_from")
-    bodies = lookup(
-        downloads.select("response_id", "body"), versions.select("response_id"), "response_id", "left_semi"
-    )
+    ends = versions.selectExpr("url", "version_no - 1 AS version_no", "valid_from AS valid_to")
+    bodies = lookup(downloads, versions.select("response_id"), "response_id", "left_semi")
     return (
-        versions.join(successors.toDF("url", "version_no", "valid_to"), ["url", "version_no"], "left")
+        versions.join(ends, ["url", "version_no"], "left")
         .join(once_each(bodies, "body"), "response_id")
         .withColumn("payload", payload("body"))
         .drop("response_id", "body")

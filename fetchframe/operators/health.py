@@ -90,7 +90,7 @@ def pause_breaches(log: DataFrame) -> DataFrame:
     """
     wait = F.when(F.col("status").isin(429, 503), retry_after_seconds("raw_headers"))
     exchanges = once_each(
-        with_origin(log).dropna(subset="caller"),
+        with_origin(log).where("caller IS NOT NULL"),
         "caller",
         "origin",
         "fetched_at",
@@ -105,7 +105,7 @@ def pause_breaches(log: DataFrame) -> DataFrame:
     }
     marks = exchanges.select(
         "*", F.posexplode(F.array(*(times[kind] for kind in sorted(times)))).alias("kind", "at")
-    ).dropna(subset="at")
+    ).where("at IS NOT NULL")
 
     kind = F.col("kind")
     backwards = OrderedGroups(["caller", "origin"], [F.desc("at"), F.desc("kind"), "response_id"])

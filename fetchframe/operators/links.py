@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fetchframe.functions.headers import header, location_url, media_type
-from fetchframe.functions.text import let, utf8_text
+from fetchframe.functions.headers import last_header, location_url, media_type
+from fetchframe.functions.text import utf8_text
 from fetchframe.functions.urls import is_web_url, page_links
 from fetchframe.operators.fetch import exchange, shape
 from fetchframe.plans.joins import lookup
-from fetchframe.plans.lineage import materialize
+from fetchframe.plans.lineage import discard, materialize
 from fetchframe.sources.tables import Table
 from fetchframe.sources.web import Web
 
@@ -89,7 +89,8 @@ def page_rank(pages: DataFrame, iterations: int, damping: float) -> DataFrame:
         )
         lost = Observation()
         unlinked = F.sum(F.when(F.col("id") == _NOWHERE, F.col("inflow"))).alias("score")
-        inflow = materialize(flows.observe(lost, unlinked))
+        previous, inflow = inflow, materialize(flows.observe(lost, unlinked))
+        discard(previous)
         everyone_gets = (1 - damping + damping * (lost.get.get("score") or 0)) / n_pages
     resident.unpersist()
 
@@ -107,14 +108,13 @@ def page_rank(pages: DataFrame, iterations: int, damping: float) -> DataFrame:
 
 def _visit(frontier: DataFrame, web: Web) -> DataFrame:
     is_page = (F.col("status") == 200) & (media_type("raw_headers") == "text/html")
-    answers = exchange(frontier, web.using(follow_redirects=False))
-    links = F.when(F.col("is_page"), F.array_distinct(page_links("url", utf8_text("body"))))
-    redirect = let(
-        location_url("url", "status", header("headers", "Location")),
-        lambda target: F.when(is_web_url(target), F.array(target)),
+    answers = exchange(frontier, web.using(follow_redirects=False)).withColumns(
+        {"is_page": is_page, "location": last_header("raw_headers", "Location")}
     )
+    redirect = F.filter(F.array(location_url("url", "status", "location")), is_web_url)
     return (
-        shape(answers.withColumn("is_page", is_page))
-        .withColumn("targets", F.coalesce(links, redirect, F.array()))
-        .drop("is_page", "full_url", "final_url")
+        shape(answers)
+        .withColumn("html", F.when(F.col("is_page"), utf8_text("body")))
+        .withColumn("targets", F.coalesce(F.array_distinct(page_links("url", "html")), redirect))
+        .drop("is_page", "location", "html", "full_url", "final_url")
     )

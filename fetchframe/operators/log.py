@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetchframe.functions.bodies import payload
+from fetchframe.functions.columns import ColumnOrName
 from fetchframe.functions.headers import media_type
-from fetchframe.functions.text import ColumnOrName, or_no_bytes, utf8_text
-from fetchframe.functions.urls import is_valid_url, url_origin
+from fetchframe.functions.text import or_no_bytes, utf8_text
+from fetchframe.functions.urls import is_valid_url, url_origin, without_fragment
 from fetchframe.plans.joins import latest_per_key
 
 LOG_ORDER = ("fetched_at", "response_id")
@@ -54,7 +55,27 @@ def stored_pages(log: DataFrame) -> DataFrame:
     html_body = F.when(media_type("raw_headers") == "text/html", or_no_bytes("body"))
     return (
         stored_copies(log.where(is_valid_url("url")), html_body.alias("body"))
-        .dropna(subset="body")
+        .where("body IS NOT NULL")
         .select("url", utf8_text(payload("body")).alias("html"))
-        .dropna(subset="html")
+        .where("html IS NOT NULL")
     )
+
+
+def as_replies(log: DataFrame) -> DataFrame:
+    """A recording for ``RecordedWeb``: each valid URL's newest answer, without its fragment.
+
+    An answer with a whole body is preferred to one without (to HEAD, or a 206 or 304), and any
+    answer to none.
+    """
+    is_whole = (F.col("method") != "HEAD") & ~F.col("status").isin(206, 304)
+    candidates = log.withColumn("url", without_fragment("url")).select(
+        "url",
+        *LOG_ORDER,
+        F.when(F.col("status").isNotNull(), is_whole).alias("is_whole"),
+        "status",
+        "raw_headers",
+        "body",
+        F.col("elapsed_ms").alias("delay_ms"),
+    )
+    best = latest_per_key(candidates.where(is_valid_url("url")), ["url"], ["is_whole", *LOG_ORDER])
+    return best.drop("is_whole", *LOG_ORDER).withColumn("failed_tries", F.lit(0))

@@ -52,7 +52,7 @@ def fit_effects(examples: DataFrame, target: Column, prior_rows: Mapping[str, fl
 def predict_with_effects(exchanges: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``prediction``. Unseen values have no effect; an empty model gives no rows."""
     mean = model.where(F.col("feature") == "mean").select("effect").scalar()
-    scored = _with_features(exchanges).withColumn("prediction", mean).dropna(subset="prediction")
+    scored = _with_features(exchanges).withColumn("prediction", mean).where(mean.isNotNull())
     for feature in _FEATURES:
         effects = model.where(F.col("feature") == feature).select("value", "effect")
         scored = (
@@ -98,7 +98,7 @@ def predict_media_types(rows: DataFrame, model: DataFrame) -> DataFrame:
             .withColumn("guessed_type", F.coalesce("_guess", "guessed_type"))
             .drop("_signature", "_guess")
         )
-    return guessed.dropna(subset="guessed_type")
+    return guessed.where("guessed_type IS NOT NULL")
 
 
 def _with_features(exchanges: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetchframe import protocol
+from fetchframe.functions.columns import quotient
 from fetchframe.functions.pairs import pairs_of
 from fetchframe.functions.statuses import verb_of
 from fetchframe.functions.text import byte_count, is_any_of
@@ -66,10 +67,11 @@ def in_waves(requests: DataFrame, limit: int) -> DataFrame:
     """A ``wave`` and ``slot`` per ``request_id``: oldest first, ``limit`` per origin and wave."""
     size = max(limit, 1)
     queue = OrderedGroups(["origin"], ["queued_at", "request_id"])
-    rows = address(requests).select("request_id", url_origin("full_url").alias("origin"), "queued_at")
+    origin = url_origin("full_url").alias("origin")
+    rows = address(requests).select("request_id", origin, "queued_at")
     return queue.running(queue.split(rows), position=count_before()).select(
         "request_id",
         "origin",
-        (F.call_function("div", F.col("position"), F.lit(size)) + 1).alias("wave"),
+        (quotient("position", size) + 1).alias("wave"),
         (F.col("position") % size + 1).cast("int").alias("slot"),
     )

@@ -20,14 +20,16 @@ from fetchframe.functions.urls import form_encode, url_with_params
 
 def address(requests: DataFrame) -> DataFrame:
     """Add ``verb`` and ``full_url``, unless the rows have them already."""
-    present, added = requests.columns, {}
+    present = requests.columns
     if "verb" not in present:
-        added["verb"] = verb_of("method") if "method" in present else F.lit("GET")
-    if "full_url" not in present and "params" in present:
-        added["full_url"] = url_with_params("url", pairs_of(requests, "params"))
-    elif "full_url" not in present:
-        added["full_url"] = F.col("url")
-    return requests.withColumns(added)
+        verb = verb_of("method") if "method" in present else F.lit("GET")
+        requests = requests.withColumn("verb", verb)
+    if "full_url" in present:
+        return requests
+    if "params" not in present:
+        return requests.withColumn("full_url", F.col("url"))
+    with_pairs = requests.withColumn("_params", pairs_of(requests, "params"))
+    return with_pairs.withColumn("full_url", url_with_params("url", "_params")).drop("_params")
 
 
 def prepare(requests: DataFrame, user_agent: str) -> DataFrame:
@@ -46,14 +48,15 @@ def prepare(requests: DataFrame, user_agent: str) -> DataFrame:
         F.get(values_named("sent_headers", "Content-Type"), 0),
         F.lit(protocol.BINARY_TYPE),
     )
-    typed_headers = with_pair("sent_headers", "Content-Type", sent_type)
+    named = with_default_pair("sent_headers", "User-Agent", user_agent)
+    typed = with_pair("sent_headers", "Content-Type", "content_type")
     return (
         address(requests)
         .withColumn("sent_headers", pairs_of(requests, "headers"))
-        .withColumn("sent_headers", with_default_pair("sent_headers", "User-Agent", user_agent))
+        .withColumns({"sent_headers": named, "content_type": sent_type})
         .withColumns(
             {
-                "sent_headers": F.when(has_body, typed_headers).otherwise(F.col("sent_headers")),
+                "sent_headers": F.when(has_body, typed).otherwise(F.col("sent_headers")),
                 "sent_body": or_no_bytes(F.when(has_body, body.cast("binary"))),
             }
         )

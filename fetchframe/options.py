@@ -66,6 +66,11 @@ class FetchOptions:
         if "@" in self.proxy:
             raise ValueError("proxy must not hold a login; name one in proxy_credential")
 
+    @property
+    def read_timeout_ms(self) -> float:
+        """How long a server may take to answer."""
+        return (self.read_timeout or self.timeout) * 1000
+
     @classmethod
     def from_session(cls, spark: SparkSession, **overrides: Any) -> FetchOptions:
         """Keyword arguments win over session settings, which win over the defaults."""

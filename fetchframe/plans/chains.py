@@ -1,11 +1,13 @@
 """Following chains in which each URL points to at most one other.
 
-Both functions join the chains with themselves, so the distance covered doubles with each join,
-and only unfinished chains take part in the next one.
+The chains are joined with themselves, so the number of joins grows far more slowly than their
+length, and only unfinished chains take part in the later ones.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,29 +19,25 @@ from fetchframe.plans.lineage import materialize
 def chain_paths(links: DataFrame, max_hops: int) -> DataFrame:
     """For each ``url`` of ``(url, next_url, ...)``, the first ``max_hops`` links from it onward.
 
-    ``hops`` holds each link's columns but ``url``. A loop repeats until the list is full.
+    ``hops`` holds each link's columns but ``url``. A loop repeats until the list is full. Links
+    are first strung into stretches of about the square root of ``max_hops``, and these into paths.
     """
+    stride = math.ceil(math.sqrt(max_hops))
     hop = F.struct(*(name for name in links.columns if name != "url"))
-    growing = materialize(links.select("url", F.array(hop).alias("hops")))
-    finished = growing.limit(0)
-    tip = last_item("hops")["next_url"].alias("tip")
-    longer = F.slice(F.concat("hops", F.coalesce("onward", F.array())), 1, max_hops).alias("hops")
+    singles = materialize(links.select("url", F.array(hop).alias("hops")))
+    stretches = materialize(_string_together(singles, singles, stride))
 
-    reach = 1
-    while reach < max_hops and not growing.isEmpty():
-        onward = finished.unionByName(growing).toDF("tip", "onward")
-        grown = materialize(lookup(growing.select("*", tip), onward, "tip").select("url", longer))
-        reach *= 2
-        finished = finished.unionByName(grown.where(F.size("hops") < reach))
-        growing = grown.where(F.size("hops") >= reach)
-    return finished.unionByName(growing)
+    unfinished = F.size("hops") == stride
+    longer = _string_together(stretches.where(unfinished), stretches, math.ceil(max_hops / stride))
+    paths = materialize(longer.withColumn("hops", F.slice("hops", 1, max_hops)))
+    return stretches.where(~unfinished).unionByName(paths)
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
     """For each ``url`` of ``(url, next_url)``, the ``end`` of its chain, however long.
 
     The end is the first URL that points nowhere. If the chain ``loops``, it is the smallest URL
-    on the loop.
+    on the loop. The distance covered doubles with each join.
     """
     # ``lowest`` is the smallest URL from ``url`` up to, but not including, ``end``.
     walking = materialize(
@@ -69,3 +67,21 @@ def chain_ends(links: DataFrame) -> DataFrame:
         finished = finished.unionByName(moved.where(F.col("loops").isNotNull()))
         walking = moved.where(F.col("loops").isNull())
     return finished.drop("lowest")
+
+
+def _string_together(paths: DataFrame, pieces: DataFrame, n_pieces: int) -> DataFrame:
+    """Extend each path by the piece that starts at its tip, until it has ``n_pieces``.
+
+    A finished path joins on its own URL in a way that cannot match, so the page where many chains
+    end does not stay a hot key. Spark's skew handling covers the one join in which it is.
+    """
+    onward = pieces.select(F.array("url").alias("tip"), F.col("hops").alias("onward"))
+    tip = F.when(F.col("onward").isNull(), F.array("url", "url")).otherwise(
+        F.array(last_item("onward")["next_url"])
+    )
+    hops = F.coalesce(F.concat("hops", "onward"), "hops")
+    extended = ["url", hops.alias("hops"), tip.alias("tip")]
+    paths = paths.withColumn("tip", F.array(last_item("hops")["next_url"]))
+    for _ in range(n_pieces - 1):
+        paths = paths.join(onward, "tip", "left").select(*extended)
+    return paths.drop("tip")

@@ -4,23 +4,47 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_written_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the function that makes its path objects."""
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    return as_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), as_path
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="fetchframe-"))
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/fetchframe-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession, label: str) -> str:
+    """A ``scratch_path`` that is removed when the application ends, as a full URI."""
+    path = scratch_path(spark, label)
+    files, as_path = file_system(spark, path)
+    folder = files.makeQualified(as_path(path))
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return f"{folder.toString()}/rows"
+
+
 def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and continue from a written copy.
 
@@ -29,9 +53,18 @@ def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
     another session to continue in.
     """
     spark = read_with or rows.sparkSession
-    path = scratch_path(spark, "stage")
+    path = temporary_path(spark, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _written_copies[copy] = path
+    return copy
+
+
+def discard(copy: DataFrame) -> None:
+    """Free a result of ``materialize`` early. Any other DataFrame is left alone."""
+    if path := _written_copies.pop(copy, None):
+        files, as_path = file_system(copy.sparkSession, path)
+        files.delete(as_path(path), True)
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

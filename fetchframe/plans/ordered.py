@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fetchframe.functions.text import ColumnOrName
+from fetchframe.functions.columns import ColumnOrName
 from fetchframe.plans.lineage import materialize
 
 _CHUNK = "_chunk"

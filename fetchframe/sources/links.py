@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetchframe.client.messages import Reply, resolve
 from fetchframe.client.sending import redirect_target
-from fetchframe.functions.bodies import payload
+from fetchframe.functions.columns import let
 from fetchframe.functions.headers import last_header, location_url
-from fetchframe.functions.json import json_array, json_object, json_string
-from fetchframe.functions.text import let, utf8_text
+from fetchframe.functions.json import body_object, json_array, json_string
 from fetchframe.functions.urls import resolve_url
 from fetchframe.plans.lineage import with_costly_column
 from fetchframe.protocol import REDIRECT_STATUSES
@@ -20,20 +19,21 @@ from fetchframe.sources.web import Link
 
 
 def _redirects(answers: DataFrame) -> DataFrame:
-    target = location_url("url", "status", last_header("raw_headers", "Location"))
     redirecting = answers.where(F.col("status").isin(*REDIRECT_STATUSES))
-    return with_costly_column(redirecting, "next_url", target).dropna(subset="next_url")
+    located = redirecting.withColumn("location", last_header("raw_headers", "Location"))
+    target = location_url("url", "status", "location")
+    return with_costly_column(located, "next_url", target).where("next_url IS NOT NULL")
 
 
 def _next_pages(answers: DataFrame) -> DataFrame:
-    def next_url(page):
+    def next_url(page: Column) -> Column:
         target = json_string(page, "$.next")
         is_link = json_array(page, "$.items").isNotNull() & (target != "")
         return F.when(is_link, let(target, lambda bound: resolve_url("url", bound)))
 
-    target = let(json_object(utf8_text(payload("body"))), next_url)
+    target = let(body_object("body"), next_url)
     pages = answers.where(F.col("status") == 200)
-    return with_costly_column(pages, "next_url", target).dropna(subset="next_url")
+    return with_costly_column(pages, "next_url", target).where("next_url IS NOT NULL")
 
 
 def _next_page(url: str, reply: Reply) -> str | None:

@@ -80,7 +80,8 @@ class LiveWeb(Web):
             url, seen = row["full_url"], set()
             for step in range(max_steps):
                 seen.add(url)
-                exchange = sending.send(connection, Request("GET", url, headers), options)
+                request = Request("GET", url, headers, proxy=_proxy(row))
+                exchange = sending.send(connection, request, options)
                 next_url = exchange.reply and link_of_reply(url, exchange.reply)
                 loops = next_url is not None and next_url in seen
                 yield _columns(exchange, step=step, url=url, next_url=next_url, loops=loops)
@@ -129,20 +130,24 @@ class LiveWeb(Web):
 
 
 def _request(row: dict) -> Request:
-    host = row.get("proxy_host")
     return Request(
         verb=row["verb"],
         url=row["full_url"],
         headers=tuple((line["name"], line["value"]) for line in row["sent_headers"]),
         body=row["sent_body"],
         attempt=row.get("attempt") or 1,
-        proxy=None if host is None else Proxy(host, row["proxy_port"], row["credential_name"]),
+        proxy=_proxy(row),
         partial_only=bool(row.get("partial_only")),
     )
 
 
+def _proxy(row: dict) -> Proxy | None:
+    host = row.get("proxy_host")
+    return None if host is None else Proxy(host, row["proxy_port"], row["credential_name"])
+
+
 def _columns(exchange: sending.Exchange, **others: Any) -> dict:
-    return vars(exchange) | (vars(exchange.reply) if exchange.reply else {}) | others
+    return vars(exchange) | (exchange.reply._asdict() if exchange.reply else {}) | others
 
 
 def _beside_rows(

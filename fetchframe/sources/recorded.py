@@ -98,9 +98,9 @@ class RecordedWeb(Web):
     def paths(self, link: Link, max_hops: int) -> DataFrame:
         """The recorded chain of links from each ``url``, as ``hops`` of ``next_url``."""
         options = self.options(self.replies.sparkSession)
-        key = (link, max_hops, _timeout_ms(options))
+        key = (link, max_hops, options.read_timeout_ms)
         if key not in self._known_paths:
-            in_time = self.replies.where(F.col("delay_ms") <= _timeout_ms(options))
+            in_time = self.replies.where(F.col("delay_ms") <= options.read_timeout_ms)
             links = link.of_rows(in_time.where(is_valid_url("url")))
             self._known_paths[key] = chain_paths(
                 links.select("url", "next_url", "failed_tries"), max_hops
@@ -137,11 +137,7 @@ def _error(last_attempt: Column, options: FetchOptions) -> Column:
         F.when(F.col("final_url").isNull(), protocol.MISSING_SCHEME)
         .when(F.col("_n_hops") > options.max_redirects, protocol.TOO_MANY_REDIRECTS)
         .when(~is_valid_url("final_url"), protocol.NO_CONNECTION)
-        .when(F.col("_delay_ms") > _timeout_ms(options), protocol.TIMED_OUT)
+        .when(F.col("_delay_ms") > options.read_timeout_ms, protocol.TIMED_OUT)
         .when(F.col("_status").isNull(), protocol.NO_CONNECTION)
         .when(F.col("_failed_tries") >= last_attempt, protocol.CONNECTION_LOST)
     )
-
-
-def _timeout_ms(options: FetchOptions) -> float:
-    return (options.read_timeout or options.timeout) * 1000

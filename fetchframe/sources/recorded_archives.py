@@ -8,16 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetchframe import protocol
+from fetchframe.functions.columns import let
 from fetchframe.functions.headers import last_header
 from fetchframe.functions.pairs import pair
-from fetchframe.functions.text import let, or_no_bytes
+from fetchframe.functions.text import MAX_VALUE_BYTES, or_no_bytes, slice_bytes
 from fetchframe.functions.urls import is_valid_url
 from fetchframe.plans.joins import lookup
 from fetchframe.plans.lineage import materialize
 from fetchframe.sources.web import Web
 
-_LARGEST_FILE_BYTES = 2**31 - 1
-
 
 class RecordedArchives(Web):
     """A file server recorded as one row per ``url`` with ``honors_ranges`` and ``content``.
@@ -42,10 +41,10 @@ class RecordedArchives(Web):
             .when(F.col("_start") >= F.col("_size"), 416)
             .otherwise(206)
         )
-        body = or_no_bytes(
-            _cut("_stretch", F.col("_start") - F.col("_block"), F.col("_end") - F.col("_start"))
-        )
+        start = F.col("_start")
+        body = or_no_bytes(slice_bytes("_stretch", start - F.col("_block"), F.col("_end") - start))
         length = F.when(~F.col("_ranged"), F.col("_size")).otherwise(F.octet_length(body))
+        raw_headers = F.array(pair("Content-Length", F.zeroifnull(length)))
         return served.select(
             *(f"`{name}`" for name in requests.columns),
             F.when(valid, protocol.ANSWERED).otherwise(protocol.INVALID_URL).alias("outcome"),
@@ -55,14 +54,12 @@ class RecordedArchives(Web):
             F.when(valid, F.col("full_url")).alias("final_url"),
             F.when(valid, 0).alias("elapsed_ms"),
             F.when(valid, status).alias("status"),
-            F.when(valid, F.array(pair("Content-Length", F.zeroifnull(length)))).alias(
-                "raw_headers"
-            ),
+            F.when(valid, raw_headers).alias("raw_headers"),
             F.when(valid, body).alias("body"),
         )
 
     def _with_spans(self, requests: DataFrame) -> DataFrame:
-        """Add the bytes each request gets, ``_start`` up to ``_end``, and the ``_block`` they begin in.
+        """Add the bytes each request gets, ``_start`` up to ``_end``, and their first ``_block``.
 
         ``_ranged`` says that a range was asked for and is honoured; it is null for unknown files.
         """
@@ -77,10 +74,10 @@ class RecordedArchives(Web):
         ranged = F.when(
             F.col("honors_ranges").isNotNull(), F.col("honors_ranges") & is_get & first.isNotNull()
         )
-        start = F.when(ranged, F.least(first, F.lit(_LARGEST_FILE_BYTES))).otherwise(0)
+        start = F.when(ranged, F.least(first, F.lit(MAX_VALUE_BYTES))).otherwise(0)
         end = (
-            F.when(ranged, F.least(last, F.lit(_LARGEST_FILE_BYTES - 1)) + 1)
-            .when(wants_whole, _LARGEST_FILE_BYTES)
+            F.when(ranged, F.least(last, F.lit(MAX_VALUE_BYTES - 1)) + 1)
+            .when(wants_whole, MAX_VALUE_BYTES)
             .otherwise(0)
         )
         asking = requests.withColumn("_range", last_header("sent_headers", "Range"))
@@ -102,21 +99,15 @@ class RecordedArchives(Web):
         )
 
         def cut_out(content: Column) -> Column:
-            return F.transform(
-                "_spans",
-                lambda span: F.struct(
-                    span["_block"].alias("_block"),
+            def stretch(span: Column) -> Column:
+                block, end = span["_block"], span["_end"]
+                return F.struct(
+                    block.alias("_block"),
                     F.octet_length(content).alias("_size"),
-                    _cut(content, span["_block"], span["_end"] - span["_block"]).alias("_stretch"),
-                ),
-            )
+                    slice_bytes(content, block, end - block).alias("_stretch"),
+                )
+
+            return F.transform("_spans", stretch)
 
         files = self._archives.join(wanted, "full_url")
         return files.select("full_url", F.inline(let("content", cut_out)))
-
-
-def _cut(data: Column | str, offset: Column, length: Column) -> Column:
-    """``length`` bytes from a zero-based offset, fewer at the end of the data."""
-    return F.substr(
-        data, F.least(offset + 1, F.lit(_LARGEST_FILE_BYTES)).cast("int"), length.cast("int")
-    )

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from fetchframe.client.replay import ReplayConnection
 from fetchframe.functions.pairs import complete_pairs
 from fetchframe.functions.text import or_no_bytes
-from fetchframe.functions.urls import without_fragment
+from fetchframe.functions.urls import is_valid_url, without_fragment
 from fetchframe.plans.joins import estimated_bytes, lookup, row_hash
-from fetchframe.plans.lineage import materialize, scratch_path
+from fetchframe.plans.lineage import materialize, temporary_path
 from fetchframe.sources.links import REDIRECT
 from fetchframe.sources.recorded import RecordedWeb
 
@@ -26,11 +26,11 @@ from fetchframe.sources.recorded import RecordedWeb
 class ShardedReplies:
     """Writes the shards under ``spark.checkpoint.dir``; ``connect`` opens a connection to them.
 
-    When redirects are followed, a shard also holds the replies that its URLs redirect to.
+    When redirects are followed, a shard also has a row for each URL that its URLs redirect to.
     """
 
     def __init__(self, web: RecordedWeb, shard_bytes: int = 4 << 20):
-        replies, spark = web.replies, web.replies.sparkSession
+        replies, spark = web.replies.where(is_valid_url("url")), web.replies.sparkSession
         self._n_shards = max(math.ceil(estimated_bytes(replies) / shard_bytes), 1)
 
         rows = replies.withColumn("shard", self._shard_of(F.col("url")))
@@ -39,10 +39,14 @@ class ShardedReplies:
             reached = web.paths(REDIRECT, options.max_redirects + 1).select(
                 self._shard_of(F.col("url")), F.explode("hops.next_url").alias("url")
             )
-            rows = rows.unionByName(lookup(reached.distinct(), replies, "url", "inner"))
-        tidy = {"raw_headers": complete_pairs("raw_headers"), "body": or_no_bytes("body")}
-        folder = scratch_path(spark, "shards")
-        rows.withColumns(tidy).repartition("shard").write.parquet(folder, partitionBy="shard")
+            rows = rows.unionByName(lookup(reached.distinct(), replies, "url"))
+
+        lines = complete_pairs("raw_headers")
+        names, values = lines["name"].alias("names"), lines["value"].alias("values")
+        head = F.to_json(F.struct("status", "delay_ms", "failed_tries", names, values))
+        shards = rows.select("shard", "url", head.alias("head"), or_no_bytes("body").alias("body"))
+        folder = temporary_path(spark, "shards")
+        shards.repartition("shard").write.parquet(folder, partitionBy="shard")
         self.connect = partial(ReplayConnection, folder, self._n_shards)
 
     def cluster(self, rows: DataFrame, url: str) -> DataFrame:

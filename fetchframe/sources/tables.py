@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fetchframe.plans.joins import lookup
+from fetchframe.plans.lineage import file_system
 
 # In an upsert, a row where this column is true removes its key.
 DELETED = "_deleted"
+# Upserts are merged when they are read, so they are folded into one commit now and then.
+_MAX_MERGED_COMMITS = 50
 
 
 class Table:
@@ -25,9 +28,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
-        hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._as_path(self.path).getFileSystem(hadoop_conf)
+        self._files, self._as_path = file_system(spark, self.path)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make the rows the whole table, and return it."""
@@ -60,13 +61,14 @@ class Table:
             newest = {path.rpartition("/")[2]: path for paths in partitions for path in paths}
             folders = list(newest.values()) or folders[-1:]
 
-        reader = self.spark.read.schema(StructType(schema.fields[:]).add("commit", "integer"))
-        rows = reader.option("basePath", self.path).parquet(*folders)
-        if facts.get("keys") and len(commits) > 1:
-            rows = _newest_per_key(rows, facts["keys"], commits[0])
-        if DELETED in schema.names:
+        fields = [field for field in schema if field.name != DELETED]
+        stored = StructType(fields[:]).add(DELETED, "boolean").add("commit", "integer")
+        rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
+        if facts.get("keys"):
+            if len(commits) > 1:
+                rows = _newest_per_key(rows, facts["keys"], commits[0])
             rows = rows.where(~F.col(DELETED).eqNullSafe(True))
-        return rows.select(*(f"`{name}`" for name in schema.names if name != DELETED))
+        return rows.select(*(f"`{field.name}`" for field in fields))
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -99,23 +101,26 @@ class Table:
         return self._commit(self.read(), "_whole", **kept)
 
     def _commit(self, rows: DataFrame, marker: str, **facts) -> DataFrame:
-        if marker == "_change" and self._has_batch(facts.get("batch_id")):
-            return self.read()
+        if marker == "_change" and (commits := self._current_commits()):
+            last = self._facts(commits[-1])
+            if facts.get("batch_id") is not None and facts["batch_id"] == last.get("batch_id"):
+                return self.read()
+            if last["marker"] == "_change" and facts.get("keys") != last.get("keys"):
+                raise ValueError(f"compact {self.path} before changing it by other keys")
+            if facts.get("keys") and len(commits) >= _MAX_MERGED_COMMITS:
+                self.compact()
         folder = self._folder(max(self._numbers(""), default=0) + 1)
         rows.write.parquet(folder, partitionBy=facts.get("partition_by"))
 
+        facts |= {"marker": marker, "schema": rows.schema.jsonValue()}
         draft = self._as_path(f"{folder}/_draft")
         stream = self._files.create(draft, False)
-        stream.write(json.dumps({"schema": rows.schema.jsonValue(), **facts}).encode())
+        stream.write(json.dumps(facts).encode())
         stream.close()
         if not self._files.rename(draft, self._as_path(f"{folder}/{marker}")):
             raise OSError(f"could not commit {folder}")
         return self.read()
 
-    def _has_batch(self, batch_id: int | None) -> bool:
-        commits = [] if batch_id is None else self._current_commits()
-        return bool(commits) and self._facts(commits[-1]).get("batch_id") == batch_id
-
     def _current_commits(self) -> list[int]:
         base = max(self._numbers("/_whole"), default=0)
         return sorted(number for number in self._numbers("/{_whole,_change}") if number >= base)

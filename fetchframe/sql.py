@@ -1,25 +1,13 @@
 """Making requests callable from Spark SQL."""
 
-from __future__ import annotations
-
+import pyarrow as pa
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from fetchframe.client.calls import REQUEST_BUILDERS
 from fetchframe.client.sockets import SocketConnection
 from fetchframe.functions.calls import Connect, scalar_function, table_function
 
-_RANGE_FUNCTIONS = (
-    """
-    CREATE OR REPLACE TEMPORARY FUNCTION byte_range(offset BIGINT, length BIGINT) RETURNS STRING
-    RETURN concat('bytes=', offset, '-', try_cast(offset::DECIMAL(20) + length - 1 AS BIGINT))
-    """,
-    """
-    CREATE OR REPLACE TEMPORARY FUNCTION http_range_header(offset BIGINT, length BIGINT)
-    RETURNS STRUCT<Range: STRING>
-    RETURN nvl2(byte_range(offset, length), named_struct('Range', byte_range(offset, length)), NULL)
-    """,
-)
-
 
 def register(spark: SparkSession, connect: Connect = SocketConnection) -> None:
     """Register the eight request functions and the two byte-range helpers on a session.
@@ -34,5 +22,21 @@ def register(spark: SparkSession, connect: Connect = SocketConnection) -> None:
     for name in REQUEST_BUILDERS:
         spark.udf.register(name, scalar_function(name, connect))
         spark.udtf.register(name, table_function(name, connect))
-    for definition in _RANGE_FUNCTIONS:
-        spark.sql(definition)
+    spark.udf.register("byte_range", F.arrow_udf(_byte_range, "string"))
+    spark.udf.register("http_range_header", F.arrow_udf(_range_header, "struct<Range:string>"))
+
+
+# These two are Python because SQL-defined functions cannot be the arguments of a row source.
+def _byte_range(offset: pa.Array, length: pa.Array) -> pa.Array:
+    def value(first: int | None, size: int | None) -> str | None:
+        if first is None or size is None or not -(2**63) <= first + size - 1 < 2**63:
+            return None
+        return f"bytes={first}-{first + size - 1}"
+
+    numbers = (column.cast(pa.int64()).to_pylist() for column in (offset, length))
+    return pa.array(map(value, *numbers), pa.string())
+
+
+def _range_header(offset: pa.Array, length: pa.Array) -> pa.Array:
+    values = _byte_range(offset, length)
+    return pa.StructArray.from_arrays([values], ["Range"], mask=values.is_null())

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from fetchframe.plans.lineage import materialize
+from fetchframe.plans.lineage import discard, is_local, materialize
 
 _STATE_STORE = "spark.sql.streaming.stateStore."
 _ON_DISK_STATE = {
@@ -28,12 +28,14 @@ def catch_up(
     batch is computed first, exactly once, so its state is saved however often the handler reads
     it, and also if the handler skips it as already stored.
     """
+    spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        handle_batch(materialize(batch, read_with=stream.sparkSession), batch_id)
+        rows = materialize(batch, read_with=spark)
+        handle_batch(rows, batch_id)
+        discard(rows)
 
-    conf = stream.sparkSession.conf
-    defaults = {key: value for key, value in _ON_DISK_STATE.items() if conf.get(key, None) is None}
+    conf, defaults = spark.conf, _missing_settings(spark)
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
     for key, value in defaults.items():
         conf.set(key, value)
@@ -46,3 +48,12 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _missing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for a stream's state that the user has not chosen."""
+    wanted = dict(_ON_DISK_STATE)
+    if is_local(spark):
+        # Each partition has its own state store, and Spark's default of 200 swamps one machine.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
