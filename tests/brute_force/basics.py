@@ -211,7 +211,8 @@ def media_type(row):
 
 def leading_integer(value, bits):
     match = re.match("[+-]?[0-9]+", value.lstrip(SPACE))
-    return int(match[0]) if match and -(2 ** (bits - 1)) <= int(match[0]) < 2 ** (bits - 1) else None
+    bound = 2 ** (bits - 1)
+    return int(match[0]) if match and -bound <= int(match[0]) < bound else None
 
 
 def declared_length(row):
@@ -268,8 +269,8 @@ def unpack(body):
         return None
     try:
         while rest:
-            gzip = kind == "gzip"
-            reader = zlib.decompressobj(31) if gzip else zstandard.ZstdDecompressor().decompressobj()
+            zstd = zstandard.ZstdDecompressor()
+            reader = zlib.decompressobj(31) if kind == "gzip" else zstd.decompressobj()
             out += reader.decompress(rest)
             if not reader.eof:
                 return None

@@ -64,6 +64,12 @@ def read_archive_ranges(t):
             yield r.record_id, value, results[status], status, None, None, None, None
 
 
+def read_merged_ranges(t):
+    for record_id, _, result, _, unpacked, size, md5, _ in read_archive_ranges(t):
+        if result != "rejected":
+            yield record_id, result, unpacked, size, md5
+
+
 def parse_archive_records(t):
     for r in t.rows("range_index"):
         status, data = _ask(t, r)
@@ -71,11 +77,13 @@ def parse_archive_records(t):
         if status != 206 or len(blocks) < 3 or not blocks[0].startswith(b"WARC/"):
             continue
         head = b.text(blocks[1]) or ""
-        if b"WARC-Type: response" in blocks[0].split(b"\r\n") and re.match(r"HTTP/1\.1 [0-9]{3}", head):
+        is_response = b"WARC-Type: response" in blocks[0].split(b"\r\n")
+        if is_response and re.match(r"HTTP/1\.1 [0-9]{3}", head):
             lines = [line.split(":", 1) for line in head.split("\r\n")[1:] if ":" in line]
             types = [""] + [v.strip(b.SPACE) for n, v in lines if b.lower(n) == "content-type"]
             body = blocks[2].removesuffix(b"\r\n\r\n")
-            yield r.record_id, int(head[9:12]), len(lines), types[-1] or None, len(body), b.md5(body)
+            described = int(head[9:12]), len(lines), types[-1] or None
+            yield r.record_id, *described, len(body), b.md5(body)
 
 
 def extract_latest_captures(t):

@@ -21,6 +21,7 @@ OPEN_COLUMNS = {
     "post_rows_as_json": ["sent_body", "sent_bytes"],
     "post_rows_in_batches": ["sent_bytes"],
     "upload_files": ["boundary", "sent_body"],
+    "read_merged_ranges": ["range_value"],
     "stream_deliver": ["stream_batch"],
     "stream_adaptive_throttle": ["stream_batch", "origin_limit", "elapsed_ms"],
     "stream_suppress_repeats": ["passed"],
@@ -58,6 +59,13 @@ def upload_files(t, rows):
             assert others == (["Content-Type: " + label(content_type)] if content_type else [])
 
 
+def read_merged_ranges(t, rows):
+    for row in rows:
+        r = t.by_key("range_index")[row.record_id]
+        first, last = map(int, row.range_value.removeprefix("bytes=").split("-"))
+        assert first <= r.byte_offset and r.byte_offset + r.byte_length - 1 <= last
+
+
 def stream_deliver(t, rows):
     assert len({row.stream_batch for row in rows} - {None}) >= min(len(rows) // 10, 2)
 
@@ -200,4 +208,5 @@ def guess_media_types(t, rows):
         baseline = fmean(
             by_byte.get(b.payload(r.body)[0], overall) == row.declared_type for row, r in labelled
         )
-        assert fmean(row.guessed_type == row.declared_type for row, _ in labelled) >= baseline - 0.01
+        accuracy = fmean(row.guessed_type == row.declared_type for row, _ in labelled)
+        assert accuracy >= baseline - 0.01

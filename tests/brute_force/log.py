@@ -43,6 +43,17 @@ def shape_responses(t):
             yield r.response_id, r.fetched_at.date(), r.status, *described, len(data), b.md5(data)
 
 
+def record_replies(t):
+    def worth(r):
+        return 0 if r.status is None else 1 if r.method == "HEAD" or r.status in (206, 304) else 2
+
+    for url, rows in b.group(t.log(), lambda r: r.url.split("#")[0]):
+        r = sorted(rows, key=worth)[-1]
+        if b.valid(url):
+            size = None if r.body is None else len(r.body)
+            yield url, r.status, r.elapsed_ms, size, b.md5(r.body)
+
+
 def fold_response_headers(t):
     for r in t.log():
         for name, lines in b.group(b.pairs(r.raw_headers), lambda line: b.normalize(line[0])):
@@ -64,7 +75,8 @@ def lookup_headers(t):
     for r in t.log():
         exposed = b.header(r, "Access-Control-Expose-Headers")
         exposed = exposed and exposed.split(",")[0].strip(b.SPACE)
-        value = None if exposed is None or b.lower(exposed) == "set-cookie" else b.header(r, exposed)
+        hidden = exposed is None or b.lower(exposed) == "set-cookie"
+        value = None if hidden else b.header(r, exposed)
         fixed = (b.header(r, name) for name in ("content-type", "date", "etag"))
         yield r.response_id, *fixed, None, exposed, value
 
@@ -77,10 +89,11 @@ def check_content_lengths(t):
 
 
 def security_header_coverage(t):
-    names = "Strict-Transport-Security Content-Security-Policy X-Content-Type-Options X-Frame-Options"
+    names = ["Strict-Transport-Security", "Content-Security-Policy"]
+    names += ["X-Content-Type-Options", "X-Frame-Options"]
     pages = (r for r in t.stored_copies().values() if b.media_type(r) == "text/html")
     for origin, rows in _by_origin(pages):
-        for name in names.split():
+        for name in names:
             bare = [r.url for r in rows if not (b.header(r, name) or "").strip(b.SPACE)]
             covered = len(rows) - len(bare)
             yield origin, name, len(rows), covered, covered / len(rows), min(bare, default=None)

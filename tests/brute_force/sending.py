@@ -259,6 +259,11 @@ def sql_scalar_calls(t):
         yield source, key, kind, a.status, *described, n_cookies, a.md5
 
 
+def column_calls(t):
+    for _, key, kind, url in _calls(t):
+        yield kind, key, *_typed(t.send(url, kind, follow=True))
+
+
 def sql_table_calls(t):
     answers = [(kind, t.send(url, kind)) for _, _, kind, url in _calls(t)]
     for key, rows in b.group(answers, lambda pair: (pair[0], pair[1].status)):
@@ -315,7 +320,8 @@ def proxy_routes(t):
         proxy = (rule and rule.proxy) or "egress.relay.test:8888"
         host, colon, digits = proxy.removeprefix("http://").partition(":")
         port = 80 if not colon else int(digits) if re.fullmatch("[0-9]{1,5}", digits) else None
-        yield r.request_id, rule and rule.rule_name, host, port, rule and rule.credential_name or None
+        credential = (rule and rule.credential_name) or None
+        yield r.request_id, rule and rule.rule_name, host, port, credential
 
 
 def dispatch_waves(t):

@@ -29,7 +29,8 @@ def resolve_final_urls(t):
                 yield start, "failed", n_redirects, url, None, None
                 break
             if b.redirect(url, a) is None:
-                yield start, "answered", n_redirects, url, a.status, b.origin(url) != b.origin(start)
+                left_origin = b.origin(url) != b.origin(start)
+                yield start, "answered", n_redirects, url, a.status, left_origin
                 break
             url = b.redirect(url, a)
         else:

@@ -26,11 +26,11 @@ def assert_same_rows(actual, expected):
 def check_result(name, result, tables):
     """Hold a job's result against its brute-force version and its laws, and return the rows."""
     rows = result.collect()
-    exact = [getattr(module, name) for module in (sending, files, log, walks) if name in vars(module)]
+    exact = [getattr(part, name) for part in (sending, files, log, walks) if name in vars(part)]
     law = getattr(laws, name, None)
     assert exact or law, f"nothing checks {name}"
     if exact:
-        fixed = [column for column in result.columns if column not in laws.OPEN_COLUMNS.get(name, ())]
+        fixed = result.drop(*laws.OPEN_COLUMNS.get(name, ())).columns
         assert_same_rows([[row[column] for column in fixed] for row in rows], exact[0](tables))
     if law:
         law(tables, rows)

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fetchframe.plans.joins import HOT_KEY_ROWS_SETTING
+from fetchframe.sources.tables import Table
 from tests.brute_force.basics import Tables
+from tests.fakes import FakeServers
 from tests.odd_tables import write_odd_tables
 
 # Makes small tables take the paths of large ones: shuffled joins, hot keys and many chunks.
@@ -26,6 +28,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # No result may depend on the time zone, so the tests run in an awkward one.
@@ -70,3 +74,23 @@ def odd(spark, tmp_path_factory):
 def sample():
     """Realistic tables, large enough to judge estimates and predictions."""
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture
+def servers(odd, tmp_path):
+    """Stand-ins for the servers behind the awkward tables, which note all that they are asked."""
+    return FakeServers(tmp_path / "asked.jsonl", odd)
+
+
+@pytest.fixture
+def output(spark, tmp_path):
+    """An output folder; calling it with a name reads that table."""
+    return Output(spark, str(tmp_path / "output"))
+
+
+class Output:
+    def __init__(self, spark, path):
+        self.spark, self.path = spark, path
+
+    def __call__(self, name):
+        return Table(self.spark, f"{self.path}/{name}").read()

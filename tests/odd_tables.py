@@ -19,14 +19,14 @@ from fetchframe.schemas import INPUT_TABLES
 
 HOT = "https://hot.example"
 ORIGINS = [HOT, HOT, HOT, "http://b.example:8080", "HTTPS://C.example", "https://ü.example"]
-BAD_URLS = [None, "", "hot.example/p1", "/p1", "://", "ftp://f.example/x", f"x#{HOT}/p1", " http://s"]
+BAD_URLS = [None, "", "hot.example/p1", "/p1", "://", "ftp://f/x", f"x#{HOT}/p1", " http://s"]
 ODD_URLS = [HOT, HOT + "?q=1", HOT + "#top", HOT + "/p1#a?b", HOT + "/p2?TOKEN=abc&api_key=#f"]
 METHODS = ["GET"] * 6 + ["HEAD", "head", "POST", "Post", "PUT", "put", "PATCH", "DELETE", "delete"]
 METHODS += [None, "", "FETCH", "poſt", "GET\n"]
 TEXTS = ["", " ", "a b*~/+é", "100%", "x&y=z#", "🛰\n", '"q"\\', "\u0130\u212a", "~%7E+"]
 
 LOCATIONS = ["/p1", "p2", "../../p3", "./a/../p4/.", "//b.example:8080/p1", "?x=1", "#f", "", " "]
-LOCATIONS += [HOT + "/login", HOT + "/login", "mailto:a@b", "x:../y/..", "http:p1", "/a/..#z", "/a\nb"]
+LOCATIONS += [HOT + "/login"] * 2 + ["mailto:a@b", "x:../y/..", "http:p1", "/a/..#z", "/a\nb"]
 COOKIES = [
     "sid=abc; Path=/; Secure; HttpOnly; SameSite=Lax",
     "sid=new; path=/p; SAMESITE=nOnE",
@@ -51,7 +51,7 @@ COOKIES = [
     "n=a\nb; ſecure; Path=/\n",
 ]
 HEADER_VALUES = {
-    "Content-Type": ["text/html", "Text/HTML ;charset=UTF-8", "application/json", "", " ;x", "é/ü"],
+    "Content-Type": ["text/html", "Text/HTML ;charset=x", "application/json", "", " ;x", "é/ü"],
     "Content-Length": ["5", " +7", "12abc", "abc", "-5", "", "99999999999999999999", "٣", "-0"],
     "Content-Encoding": ["gzip", " ZSTD ", "br", ""],
     "Set-Cookie": COOKIES,
@@ -168,11 +168,12 @@ class _Maker:
         names = self.some([*HEADER_VALUES, "Set-Cookie", "Set-Cookie", "Retry-After"], 8)
         case = self.pick([str, str, lambda name: name.encode().swapcase().decode()])
         lines = [(case(name), self.pick(HEADER_VALUES[name])) for name in names] + list(fixed)
-        return lines + self.some([None, (None, "x"), ("Content-Type", None), ("Set-Cookie", None)], 2)
+        incomplete = [None, (None, "x"), ("Content-Type", None), ("Set-Cookie", None)]
+        return lines + self.some(incomplete, 2)
 
     def html(self):
         hrefs = self.some(LOCATIONS + self.pages * 2, 6) + self.some([HOT + "/hop3"], 1)
-        return "".join(f'<a href="{href}">é</a><A HREF="/no">' for href in hrefs) + '<a href="/open'
+        return "".join(f'<a href="{href}">é</a><A HREF="/no">' for href in hrefs) + '<a href="/'
 
     def answer(self):
         """A status, header lines and a wire body."""
@@ -215,7 +216,8 @@ class _Maker:
             ("joins", 2, "long?page=60"),
         ):
             for n in range(n_pages):
-                page = {"items": self.items(), "next": f"?page={n + 1}" if n + 1 < n_pages else last}
+                onward = f"?page={n + 1}" if n + 1 < n_pages else last
+                page = {"items": self.items(), "next": onward}
                 body = self.pick([bytes, zstd])(json.dumps(page).encode())
                 serve(f"{HOT}/feed/{name}?page={n}", 200, [], body)
         serve(HOT + "/a.csv", 200, [], gzip.compress(CSV.encode()))
@@ -243,16 +245,16 @@ class _Maker:
         return [self.pick([item(), item(), item(), None, "x", [item()]]) for _ in self.some([0], 4)]
 
     def _files(self):
-        response = b"WARC/1.0\r\nWARC-Type: response\r\n\r\n"
+        head = b"WARC/1.0\r\nWARC-Type: response\r\n\r\n"
         records = [
-            response + b"HTTP/1.1 200 OK\r\ncontent-TYPE:  a/b:c \r\nbare\r\nX:\r\n\r\n\xff\0\r\n\r\n",
-            response + "HTTP/1.1 4041\r\nContent-Type: é\r\n\r\na\r\n\r\nb\r\n\r\n\r\n\r\n".encode(),
-            response + b"HTTP/1.1 301 a:b\r\nContent-Type: x\r\nContent-Type: \r\n\r\n",
-            response + b"HTTP/1.1 200 \xff\r\n\r\nbody",
-            response + b"HTTP/1.0 200 OK\r\n\r\nbody",
-            response + b"HTTP/1.1 200 OK",
+            head + b"HTTP/1.1 200 OK\r\ncontent-TYPE:  a/b:c \r\nbare\r\nX:\r\n\r\n\xff\0\r\n\r\n",
+            head + "HTTP/1.1 4041\r\nContent-Type: é\r\n\r\na\r\n\r\nb\r\n\r\n\r\n\r\n".encode(),
+            head + b"HTTP/1.1 301 a:b\r\nContent-Type: x\r\nContent-Type: \r\n\r\n",
+            head + b"HTTP/1.1 200 \xff\r\n\r\nbody",
+            head + b"HTTP/1.0 200 OK\r\n\r\nbody",
+            head + b"HTTP/1.1 200 OK",
             b"WARC/1.0\r\nWARC-Type: responses\r\n\r\nHTTP/1.1 200 OK\r\n\r\nbody",
-            response + b"HTTP/1.1 200 OK\r\n\r\n" + self.random.randbytes(70_000),
+            head + b"HTTP/1.1 200 OK\r\n\r\n" + self.random.randbytes(70_000),
         ]
         files, spans = {}, []
         for name, n_records in (("big", 30), ("small", 2), ("whole", 9), ("empty", 0)):
@@ -293,7 +295,7 @@ class _Maker:
             )
             for n in range(600)
         ]
-        chains = [f"{HOT}/{end}" for end in ("hop20", "hop21", "hop22", "ring0", "flaky0", "flaky1")]
+        chains = [f"{HOT}/{end}" for end in "hop20 hop21 hop22 ring0 flaky0 flaky1".split()]
         rows += [(n, -1, self.queue_time(), "ann", "GET", url) for n, url in enumerate(chains)]
         return self.redelivered(rows)
 
@@ -317,7 +319,8 @@ class _Maker:
     def uploads(self):
         def file():
             content = self.pick([None, b"", b"\r\n--x--\r\n", b"\xff\0\xc3", b"text"])
-            labels = self.pick([None, "", 'a"b\r\n.txt', "é"]), self.pick([None, "", 'a/b; c="d"\n'])
+            filename = self.pick([None, "", 'a"b\r\n.txt', "é"])
+            labels = filename, self.pick([None, "", 'a/b; c="d"\n'])
             return self.pick([None, "", "f", "f", 'n"\n']), content, *labels
 
         def row(n):
@@ -332,15 +335,17 @@ class _Maker:
         files = [f"{HOT}/{name}.csv" for name in "aabcd"]
         starts = [("feed", url) for url in [*feeds, feeds[0] + "#f", HOT + "/p1", *BAD_URLS]]
         starts += [("csv", url) for url in [*files, HOT + "/a.csv#f", *BAD_URLS]]
-        starts += [("site", url) for url in [*self.pages[::12], *ODD_URLS, *BAD_URLS, HOT + "/hop9"]]
+        sites = [*self.pages[::6], *ODD_URLS, *BAD_URLS, HOT + "/hop9"]
+        starts += [("site", url) for url in sites]
         return [(n, *start) for n, start in enumerate(starts)]
 
     def range_index(self):
         numbers = [None, -1, 0, 1, 7, 65_536, 2**31, 2**63 - 2, 2**63 - 1, -(2**63)]
         urls = [*self.files, "https://vault.example/missing", "https://vault.example/big.warc#f"]
         spans = self.spans + self.random.choices(self.spans, k=10)
-        spans += [(url, offset + 1, length - 1, sha) for url, offset, length, sha in self.spans[::7]]
-        spans += [(self.pick(urls + BAD_URLS), *self.random.choices(numbers, k=2), "") for _ in range(90)]
+        spans += [(url, at + 1, length - 1, sha) for url, at, length, sha in self.spans[::7]]
+        for _ in range(90):
+            spans.append((self.pick(urls + BAD_URLS), self.pick(numbers), self.pick(numbers), ""))
         spans += [(url, 0, 10, None) for url in urls]
         spans += [("https://gaps.example", self.random.randrange(150), 3, "") for _ in range(40)]
         times = [None, datetime(2025, 3, 1), datetime(2025, 3, 2)]
@@ -375,7 +380,8 @@ class _Maker:
         rows = [row() for _ in range(800)]
         rows += [moved(f"http://m.example/tail{n:02}", f"tail{n + 1:02}") for n in range(37)]
         rows += [moved(f"http://m.example/ring{n}", f"ring{(n + 1) % 6}") for n in range(6)]
-        rows += [moved(f"http://m.example/in{n}", f"in{n + 1}" if n < 9 else "ring3") for n in range(10)]
+        rows += [moved(f"http://m.example/in{n}", f"in{n + 1}") for n in range(9)]
+        rows += [moved("http://m.example/in9", "ring3")]
         rows += [moved("http://m.example/self", "#top"), moved("http://m.example/a", "self")]
         rows += [(*row()[:3], f"http://down.example/{n % 3}", None) for n in range(12)]
         return self.redelivered([(n, *row) for n, row in enumerate(rows)])
@@ -407,10 +413,8 @@ class _Maker:
     def orders(self):
         prices = [None, 0.1, -0.0, 1e7, 1e-320, float("nan"), float("inf"), float("-inf")]
         days = [None, datetime(1999, 12, 31, 23, 59), datetime(2025, 3, 9, 2, 30)]
-        return [
-            (n, self.pick([None, 2**62]), self.pick([*TEXTS, None]), self.pick(prices), self.pick(days))
-            for n in range(60)
-        ]
+        choices = ([None, 2**62], [*TEXTS, None], prices, days)
+        return [(n, *map(self.pick, choices)) for n in range(60)]
 
     def documents(self):
         ids = self.random.sample(range(-500, 500), 301)
