@@ -27,6 +27,7 @@ from fetchframe.jobs import (
     streams,
 )
 from fetchframe.options import parse_setting
+from fetchframe.session import open_session
 from fetchframe.sources.live import LiveWeb
 from fetchframe.sources.tables import Table
 
@@ -66,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
 
-    spark = SparkSession.builder.appName(f"fetchframe {args.job}").getOrCreate()
+    spark = open_session(SparkSession.builder.appName(f"fetchframe {args.job}"))
     report = job(spark, args.inputs, **arguments)
     if args.output:
         report = Table(spark, f"{args.output}/report").replace(report)

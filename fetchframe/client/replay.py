@@ -19,7 +19,8 @@ class ReplayConnection:
     """Reads the files that ``ShardedReplies`` wrote, and holds only a few at a time."""
 
     def __init__(self, folder: str, n_shards: int, options: FetchOptions):
-        self._folder = folder
+        # Hadoop and Arrow have different names for the same store.
+        self._folder = folder.replace("s3a://", "s3://", 1)
         self._n_shards = n_shards
         self._timeout_ms = options.read_timeout_ms
         self._shards: dict[int, dict[str, tuple[str, bytes]]] = {}

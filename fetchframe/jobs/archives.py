@@ -26,6 +26,8 @@ from fetchframe.plans.lineage import materialize
 from fetchframe.sources.tables import DELETED
 from fetchframe.sources.web import Web
 
+_SETTLED = "result != 'failed'"
+
 
 def byte_range_headers(spark: SparkSession, inputs: str) -> DataFrame:
     """Turn the index's offsets and lengths into Range headers, without validating them."""
@@ -46,12 +48,13 @@ def read_archive_ranges(
 ) -> DataFrame:
     """Pull each indexed record out of its archive, unpack it and store it in ``records``.
 
-    Index rows that gave no record go to ``quarantine``. A rerun asks only for new index rows.
+    Index rows that gave no record go to ``quarantine``. A rerun asks only for the rows that are
+    new or whose request failed.
     """
     work = Workspace(spark, inputs, output, web, settings)
     records = work.table("records")
-    unread = records.missing(_index(work), "record_id")
-    stored = records.append(read_ranges(unread, work.file_server()))
+    unread = records.missing(_index(work), "record_id", _SETTLED)
+    stored = records.upsert(read_ranges(unread, work.file_server()), ["record_id"])
     work.table("quarantine").replace(stored.where("result != 'read'").drop("record"))
     content = [*size_and_md5("record"), utf8_text("record").alias("record_text")]
     return stored.select("record_id", "range_value", "result", "status", "unpacked", *content)
@@ -66,8 +69,8 @@ def read_merged_ranges(
     """
     work = Workspace(spark, inputs, output, web, settings)
     records = work.table("records")
-    unread = records.missing(_index(work, usable=True), "record_id")
-    stored = records.append(read_ranges_merged(unread, work.file_server()))
+    unread = records.missing(_index(work, usable=True), "record_id", _SETTLED)
+    stored = records.upsert(read_ranges_merged(unread, work.file_server()), ["record_id"])
     return stored.select("record_id", "range_value", "result", "unpacked", *size_and_md5("record"))
 
 
@@ -147,10 +150,7 @@ def download_in_ranges(
     work = Workspace(spark, inputs, output, web, settings)
     files, segments, server = work.table("files"), work.table("segments"), work.file_server()
     urls = work.read("range_index").where(is_valid_url("url")).select("url").distinct()
-    if files.exists():
-        urls = urls.join(files.read().where("finished"), "url", "left_anti")
-
-    sizes = materialize(downloads.file_sizes(urls, server))
+    sizes = materialize(downloads.file_sizes(files.missing(urls, "url", "finished"), server))
     segments.upsert(downloads.download_segments(sizes, server, piece_bytes), ["url"])
     stored = files.upsert(downloads.check_files(sizes, segments.last_written()), ["url"])
     return stored.select("url", "head_status", "n_pieces", "file_bytes", "file_md5")

@@ -21,6 +21,7 @@ from fetchframe.operators.requests import as_form_requests, as_upload_requests
 from fetchframe.plans.joins import latest_per_key
 from fetchframe.plans.lineage import materialize
 from fetchframe.protocol import ANSWERED, GONE_STATUSES, WRITE_VERBS
+from fetchframe.sources.inputs import over_all_cores
 from fetchframe.sources.web import Web
 
 _CREATED_STATUSES = (201, 202, 303)
@@ -79,7 +80,8 @@ def post_rows_as_json(
 ) -> DataFrame:
     """Push every order to a webhook as a JSON object. A rerun sends those not yet accepted."""
     work = Workspace(spark, inputs, output, web, settings)
-    orders = work.read("orders").withColumn("o_orderdate", F.col("o_orderdate").cast("date"))
+    orders = over_all_cores(work.read("orders"))
+    orders = orders.withColumn("o_orderdate", F.col("o_orderdate").cast("date"))
     bodies = orders.select("o_orderkey", row_as_json(orders).alias("body"))
     ticket = let(body_object("body"), lambda doc: json_string(doc, "$.ticket"))
     extra = [F.col("sent_body").cast("string"), ticket.alias("ticket")]

@@ -55,16 +55,14 @@ def fetch_requests(
 def fetch_live_through_proxy(
     spark: SparkSession, inputs: str, output: str | None = None, web: Web | None = None, **settings
 ) -> DataFrame:
-    """Fetch the queue's reads from real servers, each through the proxy that its rule names.
+    """Send the queue to real servers, each request through the proxy that its rule names.
 
-    This is the one job that goes to the network by default, which is why it sends no writes.
-    Proxy logins are looked up on the executors by the rules' credential names. It writes the same
-    tables as ``fetch_requests``.
+    This is the one job that goes to the network by default. Proxy logins are looked up on the
+    executors by the rules' credential names. It writes the same tables as ``fetch_requests``.
     """
     work = Workspace(spark, inputs, output, web or LiveWeb(), settings)
-    servers = work.web()
-    reads = queued(work.read("requests"), READ_VERBS)
-    routed = route(reads, work.read("proxy_rules"), servers.options(spark).proxy)
+    servers, requests = work.web(), queued(work.read("requests"))
+    routed = route(requests, work.read("proxy_rules"), servers.options(spark).proxy)
     return _fetch_and_store(work, routed, servers).select(
         "request_id", "rule_name", "proxy_host", "outcome", "error", *response_summary()
     )

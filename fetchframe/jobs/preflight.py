@@ -14,7 +14,7 @@ from fetchframe.operators.preflight import in_waves, masked, request_problems
 from fetchframe.operators.proxies import route
 from fetchframe.operators.requests import address, as_form_requests, prepare
 from fetchframe.options import FetchOptions
-from fetchframe.plans.lineage import with_costly_column
+from fetchframe.plans.lineage import materialize
 from fetchframe.schemas import INPUT_TABLES
 from fetchframe.sources.inputs import check_schema, input_path, read_input
 
@@ -89,11 +89,12 @@ def validate_requests(spark: SparkSession, inputs: str, output: str | None = Non
     work = Workspace(spark, inputs, output)
     check_schema(spark.read.parquet(input_path(inputs, "requests")), INPUT_TABLES["requests"])
     requests = work.read("requests")
-    checked = with_costly_column(requests, "problems", request_problems(requests))
+    unique = requests.dropDuplicates(["request_id"])
+    checked = materialize(unique.withColumn("problems", request_problems(requests)))
     blocked = F.array_contains("problems.blocking", True)
-    work.table("clean").replace(queued(checked.where(~blocked)).select(*requests.columns))
-    work.table("quarantine").replace(queued(checked.where(blocked)).select(*checked.columns))
-    return checked.select("request_id", F.inline("problems")).distinct()
+    work.table("clean").replace(checked.where(~blocked).drop("problems"))
+    work.table("quarantine").replace(checked.where(blocked))
+    return checked.select("request_id", F.inline("problems"))
 
 
 def masked_request_log(spark: SparkSession, inputs: str, output: str | None = None) -> DataFrame:

@@ -60,10 +60,8 @@ def deliver(
 
     With ``until_accepted``, a write is also sent again if its stored receipt is not a 2xx.
     """
-    if receipts.exists():
-        settled = receipts.read().where("accepted") if until_accepted else receipts.read()
-        writes = writes.join(settled.select(key), key, "left_anti")
-    return receipts.upsert(send_writes(writes, web, key, *extra), [key])
+    unsettled = receipts.missing(writes, key, "accepted" if until_accepted else "true")
+    return receipts.upsert(send_writes(unsettled, web, key, *extra), [key])
 
 
 def delivery_states(writes: DataFrame, send_log: DataFrame, max_attempts: int) -> DataFrame:
@@ -93,8 +91,9 @@ def ndjson_batches(rows: DataFrame, key: str, batch_rows: int, *aggregates: Colu
     Gives ``batch_no`` from 1, ``body`` and the ``aggregates`` of each batch. Only the keys are
     sorted and numbered; the rows join their numbers afterwards.
     """
-    in_order = OrderedGroups([], [key])
-    numbered = in_order.running(in_order.split(rows.select(key)), position=count_before())
+    in_order = OrderedGroups(["_all"], [key])
+    keys = in_order.split(rows.select(F.lit(0).alias("_all"), key))
+    numbered = in_order.running(keys, position=count_before())
     batch_no = quotient("position", batch_rows) + 1
     line = F.struct(key, F.concat(row_as_json(rows), F.lit("\n")).alias("line"))
     body = F.array_join(F.sort_array(F.collect_list(line))["line"], "")

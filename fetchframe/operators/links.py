@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fetchframe.functions.headers import last_header, location_url, media_type
@@ -78,20 +78,18 @@ def page_rank(pages: DataFrame, iterations: int, damping: float) -> DataFrame:
     resident = graph.repartition(partitions, "id").persist()
     receivers = F.when(F.size("targets") > 0, F.col("targets")).otherwise(F.lit([_NOWHERE]))
     inflow = graph.select("id", F.lit(0.0).alias("inflow"), F.lit(0).alias("n_in")).limit(0)
-    everyone_gets = 1 / n_pages
+    score = F.lit(1 / n_pages)
     for _ in range(iterations):
-        share = (damping * F.zeroifnull("inflow") + everyone_gets) / F.size(receivers)
         flows = (
             resident.join(inflow, "id", "left")
-            .select(F.explode(receivers).alias("id"), share.alias("share"))
+            .select(F.explode(receivers).alias("id"), (score / F.size(receivers)).alias("share"))
             .groupBy("id")
             .agg(F.sum("share").alias("inflow"), F.count("*").alias("n_in"))
         )
-        lost = Observation()
-        unlinked = F.sum(F.when(F.col("id") == _NOWHERE, F.col("inflow"))).alias("score")
-        previous, inflow = inflow, materialize(flows.observe(lost, unlinked))
+        previous, inflow = inflow, materialize(flows)
         discard(previous)
-        everyone_gets = (1 - damping + damping * (lost.get.get("score") or 0)) / n_pages
+        unlinked = F.zeroifnull(inflow.where(F.col("id") == _NOWHERE).select("inflow").scalar())
+        score = (1 - damping) / n_pages + damping * (F.zeroifnull("inflow") + unlinked / n_pages)
     resident.unpersist()
 
     return (
@@ -101,7 +99,7 @@ def page_rank(pages: DataFrame, iterations: int, damping: float) -> DataFrame:
             "url",
             F.zeroifnull("n_in").alias("n_in"),
             F.size("targets").cast("bigint").alias("n_out"),
-            (damping * F.zeroifnull("inflow") + everyone_gets).alias("score"),
+            score.alias("score"),
         )
     )
 

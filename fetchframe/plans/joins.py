@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, NumericType, StringType
 
+from fetchframe.plans.lineage import materialize
+
 # A key is hot if it seems to have at least this many rows; a session setting can change that.
 HOT_KEY_ROWS_SETTING = "spark.fetchframe.hot_key_rows"
 _HOT_KEY_ROWS = 50_000
 _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _SALTS_PER_PARTITION = 4
+# Narrowing a table costs one more pass over the rows; it pays from this many broadcast limits.
+_WORTH_NARROWING = 25
 _SALT = "_salt"
 
 
@@ -22,14 +26,25 @@ def lookup(
 ) -> DataFrame:
     """Join rows that may crowd on a few keys with a table that has few rows per key.
 
-    The rows of each hot key are spread over all partitions, and the table's rows for that key are
-    repeated to meet them. Finding hot keys costs one more pass over ``rows``, which must therefore
-    be free of side effects. It is skipped when Spark finds the table small enough to broadcast.
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    A table that Spark finds small enough to broadcast is simply joined. Otherwise the rows are
+    sampled first, so they must be free of side effects:
+
+    - The rows of each hot key are spread over all partitions, and the table's rows for that key
+      are repeated to meet them.
+    - If the rows have few keys and the table is large, only the wanted part of it is shuffled.
+
+    The keys must have the same types on both sides. ``how`` is ``left``, ``inner``, ``left_semi``
+    or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    table_bytes, broadcast_bytes = estimated_bytes(table), _broadcast_limit(table)
+    if rows.isStreaming or table_bytes <= broadcast_bytes:
+        return rows.join(table, keys, how)
+
     key_hash = F.xxhash64(*keys)
-    hot_keys = [] if rows.isStreaming or _fits_broadcast(table) else _hot_keys(rows, key_hash)
+    hot_keys, has_few_keys = _sample_keys(rows, key_hash)
+    if has_few_keys and table_bytes > _WORTH_NARROWING * broadcast_bytes > 0:
+        table = _wanted_part(table, rows, key_hash)
     if not hot_keys:
         return rows.join(table, keys, how)
 
@@ -67,15 +82,26 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> list[int]:
-    """Hashes of the most frequent keys in a sample. They steer the layout, never the result."""
+def _sample_keys(rows: DataFrame, key_hash: Column) -> tuple[list[int], bool]:
+    """The hashes of the hot keys, and whether there seem to be few keys in all.
+
+    Both only steer how the join is laid out, never its result.
+    """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(key_hash.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    hot = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [row["key"] for row in hot.take(_MAX_HOT_KEYS)]
+    commonest = counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    hot_keys = [key for key, count in commonest if count >= hot_rows * fraction]
+    return hot_keys, len(commonest) < _MAX_HOT_KEYS
+
+
+def _wanted_part(table: DataFrame, rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The table less the keys that no row has, if the rows' keys prove few enough to broadcast."""
+    wanted = materialize(rows.select(key_hash.alias("_wanted")).distinct())
+    if estimated_bytes(wanted) > _broadcast_limit(wanted):
+        return table
+    return table.join(wanted, key_hash == F.col("_wanted"), "left_semi")

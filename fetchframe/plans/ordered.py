@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fetchframe.functions.columns import ColumnOrName
@@ -50,7 +50,7 @@ def min_before(value: ColumnOrName) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` (none for one global group); ``order`` must leave no ties."""
+    """Rows grouped by ``keys``, in an ``order`` that must leave no ties."""
 
     keys: Sequence[str]
     order: Sequence[ColumnOrName]
@@ -95,5 +95,5 @@ class OrderedGroups:
         )
 
 
-def _earlier(window):
+def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -24,6 +24,12 @@ def read_input(spark: SparkSession, inputs: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(inputs, name))
 
 
+def over_all_cores(table: DataFrame) -> DataFrame:
+    """Spread a table that comes in fewer files than there are cores; leave any other as it is."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if len(table.inputFiles()) < cores else table
+
+
 def check_schema(rows: DataFrame, declared: str) -> DataFrame:
     """Refuse rows that lack a declared column or have it with another type."""
     found = dict(rows.dtypes)

@@ -119,14 +119,17 @@ class LiveWeb(Web):
         Without an origin limit each row has its own lane, so even the busiest origin is spread
         over all tasks. With one, an origin has just that many lanes in the whole cluster.
         """
-        lane = row_hash(rows)
-        if "origin_limit" in rows.columns:
-            lane = F.xxhash64(url_origin("full_url"), F.pmod(lane, F.col("origin_limit")))
-        elif options.origin_concurrency:
-            lane = F.xxhash64(url_origin("full_url"), F.pmod(lane, options.origin_concurrency))
         # The count is explicit because requests are tiny, and Spark would merge their partitions.
         count = self._partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return rows.withColumn(_LANE, lane).repartition(count, _LANE)
+        origin, has_own_limit = url_origin("full_url"), "origin_limit" in rows.columns
+        if has_own_limit or options.origin_concurrency:
+            limit = F.col("origin_limit") if has_own_limit else options.origin_concurrency
+            lane = F.xxhash64(origin, F.pmod(row_hash(rows), limit))
+            return rows.withColumn(_LANE, lane).repartition(count, _LANE)
+
+        # A task takes one origin after another to reuse connections, each in an order of its own.
+        spread = rows.withColumn(_LANE, row_hash(rows)).repartition(count, _LANE)
+        return spread.sortWithinPartitions(F.xxhash64(origin, F.pmod(F.hash(_LANE), count)))
 
 
 def _request(row: dict) -> Request:

@@ -13,6 +13,7 @@ from fetchframe.functions.urls import is_valid_url, without_fragment
 from fetchframe.options import FetchOptions
 from fetchframe.plans.chains import chain_paths
 from fetchframe.plans.joins import lookup
+from fetchframe.plans.lineage import with_costly_column
 from fetchframe.sources.links import REDIRECT
 from fetchframe.sources.web import Link, Web
 
@@ -35,15 +36,13 @@ class RecordedWeb(Web):
         first = F.col("attempt") if "attempt" in requests.columns else F.lit(1)
         repeatable = F.col("verb").isin(*protocol.REPEATABLE_VERBS)
         last = first + F.when(repeatable, options.retries).otherwise(0)
-        asked = requests.withColumns(
-            {
-                "final_url": F.when(is_valid_url("full_url"), without_fragment("full_url")),
-                "_n_hops": F.lit(0),
-                "_hop_tries": F.lit(0),
-            }
-        )
+        url = F.when(is_valid_url("full_url"), without_fragment("full_url"))
+        # Kept from being folded, so that even one fixed URL for all rows is joined by hashing.
+        asked = with_costly_column(requests, "final_url", url)
         if options.follow_redirects:
             asked = self._skip_redirects(asked, last, options)
+        else:
+            asked = asked.withColumns({"_n_hops": F.lit(0), "_hop_tries": F.lit(0)})
 
         recorded = ("status", "raw_headers", "body", "delay_ms", "failed_tries")
         replies = self.replies.select("url", *recorded).toDF(

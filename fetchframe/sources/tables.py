@@ -56,7 +56,7 @@ class Table:
         facts = self._facts(commits[-1])
         schema = StructType.fromJson(facts["schema"])
         folders = [self._folder(commit) for commit in commits]
-        if facts.get("partition_by"):
+        if facts.get("partition_by") and len(commits) > 1:
             partitions = (self._glob(f"{folder}/{facts['partition_by']}=*") for folder in folders)
             newest = {path.rpartition("/")[2]: path for paths in partitions for path in paths}
             folders = list(newest.values()) or folders[-1:]
@@ -88,11 +88,11 @@ class Table:
         schema = StructType.fromJson(self._facts(commit)["schema"])
         return self.spark.read.schema(schema).parquet(self._folder(commit))
 
-    def missing(self, rows: DataFrame, *keys: str) -> DataFrame:
-        """The rows whose keys are not stored yet."""
+    def missing(self, rows: DataFrame, key: str, done: str = "true") -> DataFrame:
+        """The rows whose key has no stored row that meets the SQL condition ``done``."""
         if not self.exists():
             return rows
-        return rows.join(self.read().select(*keys), list(keys), "left_anti")
+        return rows.join(self.read().where(done).select(key), key, "left_anti")
 
     def compact(self) -> DataFrame:
         """Fold all commits into one. The older folders are then unused and can be removed."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,7 @@ _ON_DISK_STATE = {
     ),
     _STATE_STORE + "rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -35,25 +38,28 @@ def catch_up(
         handle_batch(rows, batch_id)
         discard(rows)
 
-    conf, defaults = spark.conf, _missing_settings(spark)
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
-    for key, value in defaults.items():
-        conf.set(key, value)
-    try:
+    with _state_settings(spark):
         query = writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
-    finally:
-        for key in defaults:
-            conf.unset(key)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def _missing_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for a stream's state that the user has not chosen."""
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the user has not chosen, just while a stream copies them."""
     wanted = dict(_ON_DISK_STATE)
     if is_local(spark):
         # Each partition has its own state store, and Spark's default of 200 swamps one machine.
         wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+    with _starting:
+        missing = [key for key in wanted if spark.conf.get(key, None) is None]
+        for key in missing:
+            spark.conf.set(key, wanted[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)

@@ -11,6 +11,7 @@ from fetchframe.plans import lineage
 from fetchframe.plans.chains import chain_ends, chain_paths
 from fetchframe.plans.joins import lookup
 from fetchframe.plans.ordered import OrderedGroups, count_before, max_before, sum_before
+from tests.conftest import settings
 
 
 @pytest.fixture
@@ -37,6 +38,16 @@ def test_a_lookup_spreads_a_hot_key(spark, as_if_large, crowded):
     assert largest_share(lookup(crowded, table, "key"), F.spark_partition_id()) < 0.25
 
 
+def test_only_the_wanted_part_of_a_large_table_is_shuffled(spark, capsys):
+    table = lineage.materialize(spark.range(200_000).selectExpr("id AS key", "hash(id) AS value"))
+    rows = spark.range(50).selectExpr("id * 7000 AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        joined = lookup(rows, table, "key")
+        joined.explain()
+        assert Counter(joined.collect()) == Counter(rows.join(table, "key", "left").collect())
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+
+
 def test_running_aggregates_equal_a_window_but_split_a_hot_key(as_if_large, crowded):
     groups, value = OrderedGroups(["key"], [F.desc("id")]), F.hash("id")
     chunked = groups.split(crowded)

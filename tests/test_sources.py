@@ -1,13 +1,16 @@
 """Output tables, the live sender's limits, and the operators' ways of handling large inputs."""
 
+import gzip
 import time
 from collections import Counter
 from datetime import datetime
 
 import pytest
+import urllib3
 from pyspark.sql import functions as F
 
-from fetchframe import RecordedArchives, RecordedWeb, Table, exchange, fetch, fetch_shared
+from fetchframe import LiveWeb, RecordedArchives, RecordedWeb, Table, exchange, fetch, fetch_shared
+from fetchframe.client.sockets import SocketConnection
 from fetchframe.operators import downloads, estimates
 from fetchframe.operators.proxies import route
 from fetchframe.plans.lineage import materialize
@@ -16,7 +19,7 @@ from fetchframe.sources.inputs import read_input
 from tests.brute_force import basics as b
 from tests.brute_force import sending
 from tests.checking import assert_same_rows
-from tests.fakes import ECHO, FakeServers
+from tests.fakes import ECHO, FakeServers, FakeSocket
 
 
 @pytest.fixture
@@ -91,6 +94,19 @@ def test_concurrency_is_limited_per_task_and_per_origin(spark, tmp_path, setting
     assert 1 < most_at_once(servers.asked()) <= limit
 
 
+def test_the_real_connection_works_inside_tasks(spark):
+    def connect(options):
+        answer = b"HTTP/1.1 200 OK\r\nset-cookie: a=1\r\n\r\n" + gzip.compress(b"hello")
+        urllib3.util.connection.create_connection = lambda address, timeout, **_: FakeSocket(
+            address, timeout, [answer]
+        )
+        return SocketConnection(options)
+
+    requests = spark.range(100).selectExpr("concat('http://a.example/', id) AS url")
+    responses = fetch(requests, LiveWeb(connect, partitions=2)).select("body", "cookies.name")
+    assert responses.collect() == [(b"hello", ["a"])] * 100
+
+
 def test_a_request_is_held_back_until_its_time(spark, servers):
     due = time.time() + 3
     request = spark.createDataFrame([(ECHO, datetime.fromtimestamp(due))], ["url", "not_before"])
