@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fetchframe.functions.urls import is_valid_url
 from fetchframe.operators.requests import address
 from fetchframe.options import session_settings
+from fetchframe.plans.copies import drop_copies
 from fetchframe.plans.lineage import scratch_path
 from fetchframe.sources.inputs import read_input, stream_input
 from fetchframe.sources.recorded import RecordedWeb
@@ -80,4 +81,4 @@ def queued(requests: DataFrame, verbs: Sequence[str] = (), valid: bool = False)
     chosen = address(requests.where(is_valid_url("url")) if valid else requests)
     if verbs:
         chosen = chosen.where(F.col("verb").isin(*verbs))
-    return chosen.dropDuplicates(["request_id"])
+    return drop_copies(chosen, "request_id")

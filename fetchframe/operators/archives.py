@@ -16,7 +16,7 @@ from fetchframe.functions.urls import is_valid_url
 from fetchframe.operators.fetch import exchange
 from fetchframe.plans.joins import lookup
 from fetchframe.plans.lineage import materialize
-from fetchframe.plans.ordered import OrderedGroups, max_before, sum_before
+from fetchframe.plans.ordered import max_before, sum_before, with_running
 from fetchframe.sources.web import Web
 
 # Latin-1 maps every byte to one character, which lets text functions cut binary records.
@@ -124,11 +124,10 @@ def digest_verdict() -> Column:
 
 def with_byte_runs(index: DataFrame) -> DataFrame:
     """Add ``run_no``, shared by the usable rows of one archive whose ranges touch or overlap."""
-    by_offset = OrderedGroups(["url"], ["byte_offset", "record_id"])
     end = F.col("byte_offset") + F.col("byte_length")
     opens_run = F.when(F.col("byte_offset") <= F.col("_reach"), 0).otherwise(1)
-    reached = by_offset.running(by_offset.split(index), _reach=max_before(end))
-    counted = by_offset.running(reached, run_no=sum_before(opens_run))
+    passes = {"_reach": max_before(end)}, {"run_no": sum_before(opens_run)}
+    counted = with_running(index, ["url"], ["byte_offset", "record_id"], *passes)
     return counted.select(*index.columns, (F.col("run_no") + opens_run).alias("run_no"))
 
 

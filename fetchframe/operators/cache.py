@@ -14,7 +14,7 @@ from fetchframe.operators.fetch import exchange
 from fetchframe.operators.requests import request_key
 from fetchframe.plans.joins import latest_per_key, lookup
 from fetchframe.plans.lineage import materialize
-from fetchframe.plans.ordered import OrderedGroups, max_before
+from fetchframe.plans.ordered import max_before, with_running
 from fetchframe.protocol import ANSWERED
 from fetchframe.sources.web import Web
 
@@ -34,10 +34,10 @@ def fresh_matches(reads: DataFrame, entries: DataFrame, ttl_ms: int) -> DataFram
         request_key(reads).alias("key"), F.col("queued_at").alias("at"), "request_id"
     )
     # Entries have no request_id, so they sort before the reads of the same instant.
-    time_line = OrderedGroups(["key"], ["at", "request_id", "entry"])
-    events = time_line.split(stored.unionByName(asked, allowMissingColumns=True))
+    order = ["at", "request_id", "entry"]
+    events = stored.unionByName(asked, allowMissingColumns=True)
     return (
-        time_line.running(events, newest=max_before("entry"))
+        with_running(events, ["key"], order, {"newest": max_before("entry")})
         .where(F.col("request_id").isNotNull())
         .where(millis_between("newest.fetched_at", "at") <= ttl_ms)
         .select("request_id", "newest.entry_id")

@@ -17,7 +17,7 @@ from fetchframe.functions.statuses import is_success
 from fetchframe.functions.text import byte_count, is_any_of
 from fetchframe.operators.fetch import WIRE_COLUMNS, exchange
 from fetchframe.operators.requests import address
-from fetchframe.plans.ordered import OrderedGroups, count_before
+from fetchframe.plans.ordered import count_before, with_running
 from fetchframe.sources.tables import Table
 from fetchframe.sources.web import Web
 
@@ -91,9 +91,8 @@ def ndjson_batches(rows: DataFrame, key: str, batch_rows: int, *aggregates: Colu
     Gives ``batch_no`` from 1, ``body`` and the ``aggregates`` of each batch. Only the keys are
     sorted and numbered; the rows join their numbers afterwards.
     """
-    in_order = OrderedGroups(["_all"], [key])
-    keys = in_order.split(rows.select(F.lit(0).alias("_all"), key))
-    numbered = in_order.running(keys, position=count_before())
+    keys = rows.select(F.lit(0).alias("_all"), key)
+    numbered = with_running(keys, ["_all"], [key], {"position": count_before()})
     batch_no = quotient("position", batch_rows) + 1
     line = F.struct(key, F.concat(row_as_json(rows), F.lit("\n")).alias("line"))
     body = F.array_join(F.sort_array(F.collect_list(line))["line"], "")

@@ -12,7 +12,7 @@ from fetchframe.operators.fetch import exchange
 from fetchframe.operators.log import LOG_ORDER, is_download, once_each, stored_copies
 from fetchframe.plans.joins import lookup
 from fetchframe.plans.lineage import materialize
-from fetchframe.plans.ordered import OrderedGroups, max_before, sum_before
+from fetchframe.plans.ordered import max_before, sum_before, with_running
 from fetchframe.protocol import GONE_STATUSES
 from fetchframe.sources.tables import DELETED, Table
 from fetchframe.sources.web import Web
@@ -91,13 +91,12 @@ def version_history(log: DataFrame) -> DataFrame:
     """
     downloads = log.where(is_download())
     fetches = once_each(downloads, "url", "fetched_at", F.md5(payload("body")).alias("payload_md5"))
-    in_time = OrderedGroups(["url"], LOG_ORDER)
     previous = max_before(F.struct(*LOG_ORDER, "payload_md5"))
     changed = F.when(F.col("previous.payload_md5") == F.col("payload_md5"), 0).otherwise(1)
     version_no = (F.col("n_changes") + changed).cast("int").alias("version_no")
-    compared = in_time.running(in_time.split(fetches), previous=previous)
+    passes = {"previous": previous}, {"n_changes": sum_before(changed)}
     versions = materialize(
-        in_time.running(compared, n_changes=sum_before(changed))
+        with_running(fetches, ["url"], LOG_ORDER, *passes)
         .groupBy("url", version_no, "payload_md5")
         .agg(
             F.count("*").alias("n_fetches"),

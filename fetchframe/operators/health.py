@@ -11,7 +11,7 @@ from fetchframe.functions.text import byte_count
 from fetchframe.functions.times import plus_millis, plus_seconds
 from fetchframe.functions.urls import url_origin
 from fetchframe.operators.log import LOG_ORDER, fetch_day, once_each, with_origin
-from fetchframe.plans.ordered import OrderedGroups, min_before, sum_before
+from fetchframe.plans.ordered import min_before, sum_before, with_running
 
 
 def traffic_rollup(log: DataFrame) -> DataFrame:
@@ -64,9 +64,9 @@ def outages(log: DataFrame, min_failures: int) -> DataFrame:
         is_failure("status").alias("failed"),
         F.when(is_failure("status"), F.col("url")).alias("failed_url"),
     )
-    in_time = OrderedGroups(["origin"], LOG_ORDER)
     # Counting the earlier successes gives a run the same number as the success that ends it.
-    runs = in_time.running(in_time.split(exchanges), run=sum_before((~failed).cast("int")))
+    successes = sum_before((~failed).cast("int"))
+    runs = with_running(exchanges, ["origin"], LOG_ORDER, {"run": successes})
     return (
         runs.groupBy("origin", "run")
         .agg(
@@ -108,12 +108,12 @@ def pause_breaches(log: DataFrame) -> DataFrame:
     ).where("at IS NOT NULL")
 
     kind = F.col("kind")
-    backwards = OrderedGroups(["caller", "origin"], [F.desc("at"), F.desc("kind"), "response_id"])
-    counted = backwards.running(
-        backwards.split(marks.drop("fetched_at")),
-        n_later=sum_before((kind == sent).cast("int")),
-        next_at=min_before(F.when(kind == sent, F.col("at"))),
-    )
+    backwards = [F.desc("at"), F.desc("kind"), "response_id"]
+    later = {
+        "n_later": sum_before((kind == sent).cast("int")),
+        "next_at": min_before(F.when(kind == sent, F.col("at"))),
+    }
+    counted = with_running(marks.drop("fetched_at"), ["caller", "origin"], backwards, later)
     signed = F.when(kind == pause_start, F.col("n_later")).otherwise(-F.col("n_later"))
     next_after_start = F.max(F.when(kind == pause_start, F.col("next_at")))
     return (
@@ -137,10 +137,9 @@ def concurrency_peaks(log: DataFrame, limit: int) -> DataFrame:
         .groupBy("origin", "at")
         .agg(n_started.alias("n_started"), (n_started - n_ended).alias("change"))
     )
-    in_time = OrderedGroups(["origin"], ["at"])
     load = F.col("load_before") + F.col("change")
     return (
-        in_time.running(in_time.split(instants), load_before=sum_before("change"))
+        with_running(instants, ["origin"], ["at"], {"load_before": sum_before("change")})
         .where(F.col("n_started") > 0)
         .groupBy("origin")
         .agg(

@@ -15,6 +15,7 @@ from fetchframe.functions.columns import ColumnOrName
 from fetchframe.functions.headers import media_type
 from fetchframe.functions.text import or_no_bytes, utf8_text
 from fetchframe.functions.urls import is_valid_url, url_origin, without_fragment
+from fetchframe.plans.copies import drop_copies
 from fetchframe.plans.joins import latest_per_key
 
 LOG_ORDER = ("fetched_at", "response_id")
@@ -26,7 +27,7 @@ def once_each(log: DataFrame, *columns: ColumnOrName) -> DataFrame:
     The columns are computed before copies are removed, so that headers and bodies are shuffled
     only if they are among them.
     """
-    return log.select("response_id", *columns).dropDuplicates(["response_id"])
+    return drop_copies(log.select("response_id", *columns), "response_id")
 
 
 def with_origin(log: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from fetchframe.functions.statuses import verb_of
 from fetchframe.functions.text import byte_count, is_any_of
 from fetchframe.functions.urls import is_valid_url, url_origin
 from fetchframe.operators.requests import address
-from fetchframe.plans.ordered import OrderedGroups, count_before
+from fetchframe.plans.ordered import count_before, with_running
 
 _MASK = "***"
 _SECRET_PARAMETER = r"(?i)([?&](?:api_key|token)=)[^&#]*"
@@ -66,10 +66,10 @@ def masked(requests: DataFrame, *carried: str) -> DataFrame:
 def in_waves(requests: DataFrame, limit: int) -> DataFrame:
     """A ``wave`` and ``slot`` per ``request_id``: oldest first, ``limit`` per origin and wave."""
     size = max(limit, 1)
-    queue = OrderedGroups(["origin"], ["queued_at", "request_id"])
     origin = url_origin("full_url").alias("origin")
     rows = address(requests).select("request_id", origin, "queued_at")
-    return queue.running(queue.split(rows), position=count_before()).select(
+    oldest_first = ["queued_at", "request_id"]
+    return with_running(rows, ["origin"], oldest_first, {"position": count_before()}).select(
         "request_id",
         "origin",
         (quotient("position", size) + 1).alias("wave"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,9 @@ from fetchframe.plans.lineage import materialize
 
 # A key is hot if it seems to have at least this many rows; a session setting can change that.
 HOT_KEY_ROWS_SETTING = "spark.fetchframe.hot_key_rows"
-_HOT_KEY_ROWS = 50_000
+_HOT_KEY_ROWS = 20_000
 _MAX_HOT_KEYS = 1_000
-_SAMPLED_ROWS_PER_HOT_KEY = 50
+_SAMPLED_ROWS_IF_HOT = 50
 _SALTS_PER_PARTITION = 4
 # Narrowing a table costs one more pass over the rows; it pays from this many broadcast limits.
 _WORTH_NARROWING = 25
@@ -29,7 +30,7 @@ def lookup(
     A table that Spark finds small enough to broadcast is simply joined. Otherwise the rows are
     sampled first, so they must be free of side effects:
 
-    - The rows of each hot key are spread over all partitions, and the table's rows for that key
+    - The rows of each hot key are spread over many partitions, and the table's rows for that key
       are repeated to meet them.
     - If the rows have few keys and the table is large, only the wanted part of it is shuffled.
 
@@ -42,14 +43,15 @@ def lookup(
         return rows.join(table, keys, how)
 
     key_hash = F.xxhash64(*keys)
-    hot_keys, has_few_keys = _sample_keys(rows, key_hash)
-    if has_few_keys and table_bytes > _WORTH_NARROWING * broadcast_bytes > 0:
+    sampled = _sampled_key_counts(rows, key_hash)
+    if len(sampled) < _MAX_HOT_KEYS and table_bytes > _WORTH_NARROWING * broadcast_bytes > 0:
         table = _wanted_part(table, rows, key_hash)
+    hot_keys = {key: count for key, count in sampled.items() if count >= _SAMPLED_ROWS_IF_HOT}
     if not hot_keys:
         return rows.join(table, keys, how)
 
-    n_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(key_hash.isin(hot_keys), n_salts).otherwise(1)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = _ways_to_split(key_hash, hot_keys, _SALTS_PER_PARTITION * partitions)
     salted = rows.withColumn(_SALT, F.pmod(row_hash(rows), ways).cast("int"))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
@@ -86,17 +88,20 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _sample_keys(rows: DataFrame, key_hash: Column) -> tuple[list[int], bool]:
-    """The hashes of the hot keys, and whether there seem to be few keys in all.
-
-    Both only steer how the join is laid out, never its result.
-    """
+def _sampled_key_counts(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """The commonest key hashes in a sample. They steer a join's layout, never its result."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(key_hash.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    commonest = counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    hot_keys = [key for key, count in commonest if count >= hot_rows * fraction]
-    return hot_keys, len(commonest) < _MAX_HOT_KEYS
+    sample = rows.select(key_hash.alias("key")).sample(min(_SAMPLED_ROWS_IF_HOT / hot_rows, 1.0), 0)
+    return dict(sample.groupBy("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+
+
+def _ways_to_split(key_hash: Column, hot_keys: dict[int, int], most: int) -> Column:
+    """A power of two that grows with a key's rows, so its table rows are not repeated in vain."""
+    keys_by_ways = defaultdict(list)
+    for key, count in hot_keys.items():
+        keys_by_ways[min(2 ** count.bit_length() // 4, most)].append(key)
+    tiers = (F.when(key_hash.isin(keys), ways) for ways, keys in keys_by_ways.items())
+    return F.coalesce(*tiers, F.lit(1))
 
 
 def _wanted_part(table: DataFrame, rows: DataFrame, key_hash: Column) -> DataFrame:

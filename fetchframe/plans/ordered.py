@@ -7,7 +7,7 @@ that spans chunks carries one summary from each into the next.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fetchframe.functions.columns import ColumnOrName
 from fetchframe.plans.lineage import materialize
 
-_CHUNK = "_chunk"
+_CHUNK, _PART, _CARRY = "_chunk", "_part", "_carry"
 
 
 @dataclass(frozen=True)
@@ -48,51 +48,47 @@ def min_before(value: ColumnOrName) -> Running:
     return Running(value, F.min, F.least)
 
 
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Rows grouped by ``keys``, in an ``order`` that must leave no ties."""
-
-    keys: Sequence[str]
-    order: Sequence[ColumnOrName]
-
-    def split(self, rows: DataFrame) -> DataFrame:
-        """Assign the rows to chunks. Range bounds are sampled, so the assignment is written."""
-        ranged = rows.repartitionByRange(*self.keys, *self.order)
-        return materialize(ranged.withColumn(_CHUNK, F.spark_partition_id()))
-
-    def running(self, chunked: DataFrame, **columns: Running) -> DataFrame:
-        """Add running aggregates to rows that came from ``split``."""
-        part = F.struct(*self.keys, _CHUNK).alias("_part")
-        earlier_rows = _earlier(Window.partitionBy(*self.keys, _CHUNK).orderBy(*self.order))
-        earlier_chunks = _earlier(Window.partitionBy(*self.keys).orderBy(_CHUNK))
-
-        summaries = chunked.groupBy(*self.keys, _CHUNK).agg(
-            *(spec.aggregate(spec.value).alias(name) for name, spec in columns.items())
-        )
-        carry = F.struct(
-            *(
-                spec.aggregate(name).over(earlier_chunks).alias(name)
-                for name, spec in columns.items()
-            )
-        )
-        # Only a chunk's first group can have begun earlier: at most one carry per partition.
-        carries = (
-            summaries.select(
-                part, carry.alias("_carry"), F.count("*").over(earlier_chunks).alias("_n_earlier")
-            )
-            .where(F.col("_n_earlier") > 0)
-            .drop("_n_earlier")
-        )
+def with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    *passes: Mapping[str, Running],
+) -> DataFrame:
+    """Add running aggregates per group of ``keys``, in an ``order`` that must leave no ties.
+
+    Each pass names some new columns, and may use those of the passes before it.
+    """
+    # Range bounds come from a sample, so the assignment to chunks is written before it is used.
+    ranged = rows.repartitionByRange(*keys, *order)
+    chunked = materialize(ranged.withColumn(_CHUNK, F.spark_partition_id()))
+    result = chunked.repartitionById(max(len(chunked.inputFiles()), 1), _CHUNK)
+    result = result.withColumn(_PART, F.struct(*keys, _CHUNK))
+
+    earlier_rows = _earlier(Window.partitionBy(*keys, _CHUNK).orderBy(*order))
+    for columns in passes:
         totals = {
-            name: spec.combine(spec.aggregate(spec.value).over(earlier_rows), F.col("_carry")[name])
+            name: spec.combine(spec.aggregate(spec.value).over(earlier_rows), F.col(_CARRY)[name])
             for name, spec in columns.items()
         }
-        return (
-            chunked.select("*", part)
-            .join(F.broadcast(carries), "_part", "left")
-            .withColumns(totals)
-            .drop("_part", "_carry")
+        # Only a chunk's first group can have begun earlier: at most one carry per partition.
+        carries = F.broadcast(_carries(chunked, keys, columns))
+        result = chunked = result.join(carries, _PART, "left").withColumns(totals).drop(_CARRY)
+    return result.drop(_PART, _CHUNK)
+
+
+def _carries(chunked: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    """For each chunk that continues a group, the aggregates of the group's earlier chunks."""
+    earlier = _earlier(Window.partitionBy(*keys).orderBy(_CHUNK))
+    carried = (spec.aggregate(name).over(earlier).alias(name) for name, spec in columns.items())
+    return (
+        chunked.groupBy(*keys, _CHUNK)
+        .agg(*(spec.aggregate(spec.value).alias(name) for name, spec in columns.items()))
+        .select(
+            F.struct(*keys, _CHUNK).alias(_PART),
+            F.when(F.count("*").over(earlier) > 0, F.struct(*carried)).alias(_CARRY),
         )
+        .where(F.col(_CARRY).isNotNull())
+    )
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fetchframe.functions.times import plus_seconds, time_slot
+from fetchframe.plans.copies import thin_copies
 
 
 def match_attempts(writes: DataFrame, send_log: DataFrame, deadline_seconds: int) -> DataFrame:
@@ -23,7 +24,7 @@ def match_attempts(writes: DataFrame, send_log: DataFrame, deadline_seconds: int
     deadline = plus_seconds("queued_at", F.lit(deadline_seconds))
     matches = (
         writes.withColumn("slot", F.explode(F.array(queued_slot, queued_slot + 1)))
-        .join(accepted, ["request_id", "slot"])
+        .join(thin_copies(accepted, *accepted.columns), ["request_id", "slot"])
         .where(F.col("sent_at").between(F.col("queued_at"), deadline))
     )
     return writes.unionByName(matches.drop("slot"), allowMissingColumns=True)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fetchframe.plans import lineage
 from fetchframe.plans.chains import chain_ends, chain_paths
+from fetchframe.plans.copies import thin_copies
 from fetchframe.plans.joins import lookup
-from fetchframe.plans.ordered import OrderedGroups, count_before, max_before, sum_before
+from fetchframe.plans.ordered import count_before, max_before, sum_before, with_running
 from tests.conftest import settings
 
 
@@ -20,8 +21,9 @@ def crowded(spark):
     return spark.range(4000).selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 999, 7)) AS key")
 
 
-def largest_share(rows, partition):
-    counts = Counter(rows.select(partition).collect()).values()
+def largest_share(rows):
+    """The share of the rows that the busiest task ends up with."""
+    counts = Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect()).values()
     return max(counts) / sum(counts)
 
 
@@ -34,8 +36,8 @@ def test_a_lookup_equals_the_plain_join(spark, as_if_large, crowded, how):
 
 def test_a_lookup_spreads_a_hot_key(spark, as_if_large, crowded):
     table = spark.range(1000).toDF("key")
-    assert largest_share(crowded.join(table, "key", "left"), F.spark_partition_id()) > 0.5
-    assert largest_share(lookup(crowded, table, "key"), F.spark_partition_id()) < 0.25
+    assert largest_share(crowded.join(table, "key", "left")) > 0.5
+    assert largest_share(lookup(crowded, table, "key")) < 0.25
 
 
 def test_only_the_wanted_part_of_a_large_table_is_shuffled(spark, capsys):
@@ -49,16 +51,21 @@ def test_only_the_wanted_part_of_a_large_table_is_shuffled(spark, capsys):
 
 
 def test_running_aggregates_equal_a_window_but_split_a_hot_key(as_if_large, crowded):
-    groups, value = OrderedGroups(["key"], [F.desc("id")]), F.hash("id")
-    chunked = groups.split(crowded)
-    assert largest_share(chunked, F.col("_chunk")) < 0.25
+    value = F.hash("id")
+    columns = {"n": count_before(), "sum": sum_before(value), "top": max_before(value)}
+    actual = with_running(crowded, ["key"], [F.desc("id")], columns)
+    assert largest_share(actual) < 0.25
 
     in_order = Window.partitionBy("key").orderBy(F.desc("id"))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     plain = [F.count("*").over(earlier), F.zeroifnull(F.sum(value).over(earlier))]
-    expected = crowded.select("id", *plain, F.max(value).over(earlier))
-    actual = groups.running(chunked, n=count_before(), sum=sum_before(value), top=max_before(value))
-    assert sorted(actual.select("id", "n", "sum", "top").collect()) == sorted(expected.collect())
+    expected = crowded.select("*", *plain, F.max(value).over(earlier))
+    assert sorted(actual.collect()) == sorted(expected.collect())
+
+
+def test_thinning_keeps_every_key_but_few_of_its_copies(crowded):
+    kept = Counter(row.key for row in thin_copies(crowded.coalesce(2), "key").collect())
+    assert kept.keys() == {row.key for row in crowded.collect()} and max(kept.values()) <= 2
 
 
 @pytest.mark.parametrize("max_hops", [1, 7])
