@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fetchframe.functions.columns import ColumnOrName, as_column, built_once, let
-from fetchframe.functions.pairs import complete_pairs, values_named
+from fetchframe.functions.pairs import values_named
 from fetchframe.functions.text import (
     ascii_lower,
     ascii_upper,
@@ -88,35 +90,31 @@ def normalize_header_name(name: ColumnOrName) -> Column:
 def folded_lines(raw_headers: ColumnOrName) -> Column:
     """One ``(name, value, n_lines)`` per normalized name but Set-Cookie; the last value wins."""
 
-    def fold(lines: Column) -> Column:
-        def winner(name: Column) -> Column:
-            return let(
-                F.filter(lines, lambda line: line["name"] == name)["value"],
-                lambda values: F.struct(
-                    name.alias("name"),
-                    last_item(values).alias("value"),
-                    F.size(values).alias("n_lines"),
-                ),
-            )
-
-        return F.transform(F.array_distinct(lines["name"]), winner)
+    def fold(names: Column, values: Column) -> Column:
+        return F.transform(
+            F.array_distinct(names),
+            lambda name: F.struct(
+                name.alias("name"),
+                _last_value(names, values, name).alias("value"),
+                (F.size(names) - F.size(F.array_remove(names, name))).alias("n_lines"),
+            ),
+        )
 
-    return let(_normalized_lines(raw_headers), fold)
+    return _with_names_and_values(raw_headers, fold)
 
 
 @built_once
 def header_map(raw_headers: ColumnOrName) -> Column:
     """The last value of each normalized name but Set-Cookie, as a map."""
 
-    def fold(lines: Column) -> Column:
-        names = F.array_distinct(lines["name"])
-        last_lines = F.transform(
-            names, lambda name: last_item(F.filter(lines, lambda line: line["name"] == name))
+    def fold(names: Column, values: Column) -> Column:
+        keys = F.array_distinct(names)
+        last_values = F.transform(keys, lambda name: _last_value(names, values, name))
+        return F.when(F.size(keys) == F.size(names), F.map_from_arrays(names, values)).otherwise(
+            F.map_from_arrays(keys, last_values)
         )
-        no_repeats = F.size(names) == F.size(lines)
-        return F.map_from_entries(F.when(no_repeats, lines).otherwise(last_lines))
 
-    return let(_normalized_lines(raw_headers), fold)
+    return _with_names_and_values(raw_headers, fold)
 
 
 @built_once
@@ -129,13 +127,26 @@ def header(headers: ColumnOrName, name: Column | str) -> Column:
     return F.try_element_at(plain, normalize_header_name(F.lit(name)))
 
 
-def _normalized_lines(raw_headers: ColumnOrName) -> Column:
-    lines = F.filter(
-        complete_pairs(raw_headers), lambda line: ~is_any_of(line["name"], "Set-Cookie")
+def _with_names_and_values(
+    raw_headers: ColumnOrName, use: Callable[[Column, Column], Column]
+) -> Column:
+    """Hand ``use`` the normalized names and the values of all complete lines but Set-Cookie."""
+    kept = F.filter(
+        raw_headers, lambda line: ~is_any_of(line["name"], "Set-Cookie") & line["value"].isNotNull()
     )
-    return F.transform(
-        lines,
-        lambda line: F.struct(
-            normalize_header_name(line["name"]).alias("name"), line["value"].alias("value")
-        ),
+    return let(
+        F.coalesce(kept, F.array()),
+        lambda lines: let(_normalized(lines["name"]), lambda names: use(names, lines["value"])),
     )
+
+
+def _normalized(names: Column) -> Column:
+    """``normalize_header_name`` of each name. Ordinary names are all done in a single pass."""
+    spaced = F.replace(F.array_join(names, ": "), F.lit("-"), F.lit("- "))
+    at_once = F.split(F.replace(F.initcap(spaced), F.lit(" ")), ":")
+    ordinary = F.array_join(names, "").rlike(r"\A[\w-]+\z")
+    return F.when(ordinary, at_once).otherwise(F.transform(names, normalize_header_name))
+
+
+def _last_value(names: Column, values: Column, name: Column) -> Column:
+    return F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))

@@ -14,41 +14,22 @@ from fetchframe.functions.columns import ColumnOrName, as_column, built_once, le
 from fetchframe.functions.text import utf8_text
 
 _ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_OPENS_VALUE = r'\A\s*[{\["tfn\d-]'
 
 
 def json_document(text: ColumnOrName) -> Column:
-    """The text as a variant, or null unless all of it is one JSON value.
+    """The text as a variant, or null unless all of it is one JSON value."""
+    return let(text, lambda bound: F.when(bound.rlike(_OPENS_VALUE), _parse_strictly(bound)))
 
-    Repeated keys are legal JSON, so Spark's parser is told to accept them (the last one wins)
-    unless the session says otherwise.
-    """
-    conf = SparkSession.active().conf
-    if conf.get(_ALLOW_REPEATED_KEYS, None) is None:
-        conf.set(_ALLOW_REPEATED_KEYS, "true")
-
-    # Spark stops after the first value and ignores the rest. So the text is put in an array before
-    # its own digest, and it was a single value exactly if that digest comes out second.
-    def parse(text: Column, digest: Column) -> Column:
-        wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-        return let(
-            wrapped,
-            lambda both: F.when(
-                F.try_variant_get(both, "$[1]", "string") == digest,
-                F.try_variant_get(both, "$[0]", "variant"),
-            ),
-        )
 
-    return let(text, lambda bound: let(F.md5(bound), lambda digest: parse(bound, digest)))
+def json_object(text: ColumnOrName) -> Column:
+    """The text as a variant, or null unless it is a JSON object."""
+    return let(text, lambda bound: F.when(opens_object(bound), _parse_strictly(bound)))
 
 
 def opens_object(text: ColumnOrName) -> Column:
     """Whether the text, if it is JSON, is an object."""
-    return as_column(text).rlike(r"\A[ \t\r\n]*\{")
-
-
-def json_object(text: ColumnOrName) -> Column:
-    """The text as a variant, or null unless it is a JSON object."""
-    return let(text, lambda bound: F.when(opens_object(bound), json_document(bound)))
+    return as_column(text).rlike(r"\A\s*\{")
 
 
 @built_once
@@ -108,6 +89,29 @@ def row_as_json(rows: DataFrame) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
+def _parse_strictly(text: Column) -> Column:
+    """Spark's parser, held to the JSON grammar in the two places where it departs from it.
+
+    It rejects repeated keys, so it is told to accept them unless the session says otherwise. And it
+    ignores whatever follows the first value, so the text is put in an array before its own digest:
+    it was a single value exactly if that digest comes out second.
+    """
+    conf = SparkSession.active().conf
+    if conf.get(_ALLOW_REPEATED_KEYS, None) is None:
+        conf.set(_ALLOW_REPEATED_KEYS, "true")
+
+    def parse(digest: Column) -> Column:
+        return let(
+            F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))),
+            lambda both: F.when(
+                F.try_variant_get(both, "$[1]", "string") == digest,
+                F.try_variant_get(both, "$[0]", "variant"),
+            ),
+        )
+
+    return let(F.md5(text), parse)
+
+
 def _typed(document: ColumnOrName, path: str, schemas: str, result_type: str) -> Column:
     schema = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
     return F.when(schema.rlike(rf"\A(?:{schemas})"), F.try_variant_get(document, path, result_type))

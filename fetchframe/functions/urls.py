@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from fetchframe.functions.columns import ColumnOrName, as_column, built_once, let
 from fetchframe.protocol import URL_ORIGIN, URL_PARTS
 
+_SERVER = r"\A(?:[^:/?#]+:)?(?://[^/?#]*)?"
+
 
 def is_valid_url(url: ColumnOrName) -> Column:
     """Whether the URL holds ``://``; null for a null URL, so that filters reach the scan."""
@@ -64,8 +66,13 @@ def url_with_params(url: ColumnOrName, pairs: ColumnOrName) -> Column:
 
 def resolve_url(base: ColumnOrName, target: ColumnOrName) -> Column:
     """Make ``target`` absolute against ``base`` by RFC 3986 section 5.2, without its fragment."""
+    target = as_column(target)
     parts = F.struct(_url_parts(base).alias("base"), _url_parts(target).alias("target"))
-    return let(parts, lambda both: _combine(both["base"], both["target"]))
+    combined = let(parts, lambda both: _combine(both["base"], both["target"]))
+    # Most links are a web URL or an absolute path without dot segments, and need no taking apart.
+    is_plain = target.rlike(r"\A(?:https?://|/(?!/))") & ~target.contains("/.")
+    server = F.when(target.startswith("/"), F.regexp_extract(base, _SERVER, 0)).otherwise("")
+    return F.when(is_plain, F.concat(server, without_fragment(target))).otherwise(combined)
 
 
 def page_hrefs(html: ColumnOrName) -> Column:

@@ -1,6 +1,6 @@
 """What some of the jobs compute, as straightforward single-machine SQL in DuckDB's dialect.
 
-The jobs take longer ways round so that no hot key lands in one task. These statements are the short
+The jobs take more steps, so that no hot key lands in one task. These statements are the short
 form of the same results, and the tests hold the two equal.
 """
 

@@ -1,7 +1,8 @@
 """Streaming jobs. Each takes in what has arrived, in about ``batches`` batches, and then stops.
 
 Run again with the same ``output``, a job resumes from its checkpoint without losing or doubling
-rows, and picks up the files that were added to its input folder in the meantime.
+rows, and picks up the files that were added to its input folder in the meantime. With the session
+setting ``spark.fetchframe.stream_interval`` ("30 seconds"), it keeps running and looks that often.
 """
 
 from __future__ import annotations
@@ -133,14 +134,14 @@ def stream_confirm_writes(
     work = Workspace(spark, inputs, output)
     verdicts = work.table("verdicts")
 
-    def judge_batch(matches: DataFrame, batch_id: int) -> None:
+    def revise_batch(matches: DataFrame, batch_id: int) -> None:
         stored = verdicts.read() if verdicts.exists() else None
         verdicts.upsert(confirmations.revised_verdicts(matches, stored), ["request_id"], batch_id)
 
     writes = queued(work.stream("requests", batches), WRITE_VERBS)
     attempts = work.stream("send_log", batches)
     matches = confirmations.match_attempts(writes, attempts, deadline_seconds)
-    catch_up(matches, judge_batch, work.checkpoint)
+    catch_up(matches, revise_batch, work.checkpoint)
     return verdicts.read()
 
 

@@ -127,8 +127,10 @@ class LiveWeb(Web):
             lane = F.xxhash64(origin, F.pmod(row_hash(rows), limit))
             return rows.withColumn(_LANE, lane).repartition(count, _LANE)
 
-        # A task takes one origin after another to reuse connections, each in an order of its own.
         spread = rows.withColumn(_LANE, row_hash(rows)).repartition(count, _LANE)
+        if rows.isStreaming:
+            return spread
+        # A task takes one origin after another to reuse connections, each in an order of its own.
         return spread.sortWithinPartitions(F.xxhash64(origin, F.pmod(F.hash(_LANE), count)))
 
 

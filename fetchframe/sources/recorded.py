@@ -135,7 +135,7 @@ def _error(last_attempt: Column, options: FetchOptions) -> Column:
     return (
         F.when(F.col("final_url").isNull(), protocol.MISSING_SCHEME)
         .when(F.col("_n_hops") > options.max_redirects, protocol.TOO_MANY_REDIRECTS)
-        .when(~is_valid_url("final_url"), protocol.NO_CONNECTION)
+        .when((F.col("_n_hops") > 0) & ~is_valid_url("final_url"), protocol.NO_CONNECTION)
         .when(F.col("_delay_ms") > options.read_timeout_ms, protocol.TIMED_OUT)
         .when(F.col("_status").isNull(), protocol.NO_CONNECTION)
         .when(F.col("_failed_tries") >= last_attempt, protocol.CONNECTION_LOST)

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fetchframe.plans.lineage import discard, is_local, materialize
 
+# When this is set, a stream does not stop once it has caught up, but polls at this interval.
+INTERVAL_SETTING = "spark.fetchframe.stream_interval"
+
 _STATE_STORE = "spark.sql.streaming.stateStore."
 _ON_DISK_STATE = {
     _STATE_STORE + "providerClass": (
@@ -38,7 +41,9 @@ def catch_up(
         handle_batch(rows, batch_id)
         discard(rows)
 
-    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+    interval = spark.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
     with _state_settings(spark):
         query = writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
     try:

@@ -72,7 +72,7 @@ def odd(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample():
-    """Realistic tables, large enough to judge estimates and predictions."""
+    """Realistic tables, large enough to measure estimates and predictions."""
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

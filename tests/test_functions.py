@@ -12,6 +12,7 @@ from fetchframe.functions import bodies, cookies, headers, json, times, urls
 from fetchframe.functions.multipart import upload_parts
 from fetchframe.functions.text import join_bytes
 from fetchframe.operators.requests import address, as_upload_requests, prepare
+from fetchframe.schemas import PAIRS
 from tests.brute_force import basics as b
 
 
@@ -83,10 +84,16 @@ def test_files_may_hold_text_and_name_their_members_in_any_case(spark):
 
 
 def test_header_names_are_title_cased_in_ascii_only(evaluate):
-    names = {"x-XSS-protection": "X-Xss-Protection", "ETag": "Etag", "x_a-b": "X_a-B", "é-É": "é-É"}
+    names = {"x-XSS-mode": "X-Xss-Mode", "ETag": "Etag", "x_a-b": "X_a-B", "é-É": "é-É"}
     assert evaluate(headers.normalize_header_name("x"), names) == list(names.values())
 
 
+def test_every_short_name_is_folded_by_the_same_rule(evaluate):
+    names = sorted(set(map("".join, product(["", "a", "Z", "-", "_", "1", " ", ":"], repeat=3))))
+    maps = evaluate(headers.header_map("x"), [[("b", "0"), (name, "1")] for name in names], PAIRS)
+    assert maps == [{"B": "0", b.normalize(name): "1"} for name in names]
+
+
 def test_cookies(evaluate):
     def cookie(name, value, **others):
         plain = dict.fromkeys(["expires", "max_age", "path", "domain", "samesite"])
@@ -117,6 +124,12 @@ def test_large_payloads_leave_python_in_several_batches(evaluate):
     assert sizes == [20 << 20, 0, 5] * 12
 
 
+def test_a_remembered_expression_can_be_used_twice_in_one_plan(spark):
+    twice = spark.createDataFrame([(gzip.compress(gzip.compress(b"a")),)], "x binary")
+    once = twice.withColumn("x", bodies.payload("x"))
+    assert once.withColumn("x", bodies.payload("x")).first().x == b"a"
+
+
 def test_joined_bytes_need_not_be_text(evaluate):
     pieces = [bytes(range(256)), b"\xc3", b"", b"\xff"]
     assert evaluate(join_bytes("x"), [pieces], "array<binary>") == [b"".join(pieces)]

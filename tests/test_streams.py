@@ -8,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from fetchframe import Table, fetch
 from fetchframe.cli import JOBS
+from fetchframe.streaming.runner import INTERVAL_SETTING, catch_up
 from fetchframe.streaming.throttle import Throttle
 from tests.checking import check_job
+from tests.conftest import settings
 from tests.fakes import ECHO
 from tests.odd_tables import write_table
 
@@ -60,6 +62,22 @@ def test_late_successes_withdraw_an_alert(spark, tmp_path, output):
     assert arrive("late", range(3, 7), 200) == 0
 
 
+def test_with_an_interval_a_stream_waits_for_later_files(spark, tmp_path):
+    seen = []
+
+    def handle(batch, batch_id):
+        seen.extend(row.id for row in batch.collect())
+        if batch_id == 1:
+            raise InterruptedError("stopped")
+        spark.range(1, 2).coalesce(1).write.parquet(str(tmp_path / "in"), "append")
+
+    spark.range(1).coalesce(1).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("id bigint").parquet(str(tmp_path / "in"))
+    with settings(spark, {INTERVAL_SETTING: "1 second"}), pytest.raises(StreamingQueryException):
+        catch_up(stream, handle, str(tmp_path / "at"))
+    assert seen == [0, 1]
+
+
 def test_fetch_works_directly_on_a_stream(spark, servers, tmp_path):
     urls = spark.range(4).selectExpr(f"concat('{ECHO}', id) AS url")
     urls.write.parquet(str(tmp_path / "in"))
