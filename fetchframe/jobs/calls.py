@@ -156,17 +156,12 @@ def column_calls(
 def _session_with_calls(
     spark: SparkSession, inputs: str, connect: Connect | None, defaults: dict, settings: dict
 ) -> tuple[SparkSession, Connect]:
-    """A session of its own, so that its views, functions and settings do not outlive the job."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(key) or key.startswith(SETTING_PREFIX):
-            session.conf.set(key, value)
+    """A session with the input tables as views and the request functions registered."""
     if connect is None:
         # A recording answers at once, so there is no waiting for threads to overlap.
         defaults = defaults | {"max_concurrency": 1}
-    options = FetchOptions(**({"on_error": "keep"} | defaults | session_settings(spark) | settings))
-    for name, value in vars(options).items():
-        session.conf.set(SETTING_PREFIX + name, str(value))
+    chosen = {"on_error": "keep"} | defaults | session_settings(spark) | settings
+    session = _own_session(spark, FetchOptions(**chosen))
 
     views = {name: read_input(session, inputs, name) for name in ("form_posts", "uploads")}
     views["requests"] = queued(read_input(session, inputs, "requests"))
@@ -179,3 +174,16 @@ def _session_with_calls(
         rows.createTempView(name)
     register(session, connect)
     return session, connect
+
+
+def _own_session(spark: SparkSession, options: FetchOptions) -> SparkSession:
+    """A copy of the session, so that a job's views, functions and settings do not outlive it."""
+    session = spark.newSession()
+    # A function returns the bodies of a whole batch at once.
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key) or key.startswith(SETTING_PREFIX):
+            session.conf.set(key, value)
+    for name, value in vars(options).items():
+        session.conf.set(SETTING_PREFIX + name, str(value))
+    return session

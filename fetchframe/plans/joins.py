@@ -50,8 +50,7 @@ def lookup(
     if not hot_keys:
         return rows.join(table, keys, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = _ways_to_split(key_hash, hot_keys, _SALTS_PER_PARTITION * partitions)
+    ways = _ways_to_split(key_hash, hot_keys, _SALTS_PER_PARTITION * shuffle_partitions(rows))
     salted = rows.withColumn(_SALT, F.pmod(row_hash(rows), ways).cast("int"))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
@@ -84,6 +83,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the rows' session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

@@ -20,7 +20,7 @@ from fetchframe.client.messages import Connection, Proxy, Request
 from fetchframe.client.sockets import SocketConnection
 from fetchframe.functions.urls import url_origin
 from fetchframe.options import FetchOptions
-from fetchframe.plans.joins import row_hash
+from fetchframe.plans.joins import row_hash, shuffle_partitions
 from fetchframe.sources.web import Link, Web
 
 _LANE = "_lane"
@@ -120,7 +120,7 @@ class LiveWeb(Web):
         over all tasks. With one, an origin has just that many lanes in the whole cluster.
         """
         # The count is explicit because requests are tiny, and Spark would merge their partitions.
-        count = self._partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        count = self._partitions or shuffle_partitions(rows)
         origin, has_own_limit = url_origin("full_url"), "origin_limit" in rows.columns
         if has_own_limit or options.origin_concurrency:
             limit = F.col("origin_limit") if has_own_limit else options.origin_concurrency

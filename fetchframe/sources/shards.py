@@ -17,7 +17,7 @@ from fetchframe.client.replay import ReplayConnection
 from fetchframe.functions.pairs import complete_pairs
 from fetchframe.functions.text import or_no_bytes
 from fetchframe.functions.urls import is_valid_url, without_fragment
-from fetchframe.plans.joins import estimated_bytes, lookup, row_hash
+from fetchframe.plans.joins import estimated_bytes, lookup, row_hash, shuffle_partitions
 from fetchframe.plans.lineage import materialize, temporary_path
 from fetchframe.sources.links import REDIRECT
 from fetchframe.sources.recorded import RecordedWeb
@@ -51,7 +51,10 @@ class ShardedReplies:
 
     def cluster(self, rows: DataFrame, url: str) -> DataFrame:
         """The rows in the order of their URLs' shards. A busy shard spans several partitions."""
-        return materialize(rows.orderBy(self._shard_of(without_fragment(url)), row_hash(rows)))
+        order = (self._shard_of(without_fragment(url)), row_hash(rows))
+        # Left to itself, Spark would size the partitions by the requests and not by their answers.
+        count = [shuffle_partitions(rows)] if self._n_shards > 1 else []
+        return materialize(rows.repartitionByRange(*count, *order).sortWithinPartitions(*order))
 
     def _shard_of(self, url: Column) -> Column:
         return (F.crc32(url.cast("binary")) % self._n_shards).alias("shard")
