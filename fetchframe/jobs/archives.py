@@ -54,7 +54,8 @@ def read_archive_ranges(
     work = Workspace(spark, inputs, output, web, settings)
     records = work.table("records")
     unread = records.missing(_index(work), "record_id", _SETTLED)
-    stored = records.upsert(read_ranges(unread, work.file_server()), ["record_id"])
+    records.upsert(read_ranges(unread, work.file_server()), ["record_id"])
+    stored = records.read()
     work.table("quarantine").replace(stored.where("result != 'read'").drop("record"))
     content = [*size_and_md5("record"), utf8_text("record").alias("record_text")]
     return stored.select("record_id", "range_value", "result", "status", "unpacked", *content)
@@ -70,7 +71,8 @@ def read_merged_ranges(
     work = Workspace(spark, inputs, output, web, settings)
     records = work.table("records")
     unread = records.missing(_index(work, usable=True), "record_id", _SETTLED)
-    stored = records.upsert(read_ranges_merged(unread, work.file_server()), ["record_id"])
+    records.upsert(read_ranges_merged(unread, work.file_server()), ["record_id"])
+    stored = records.read()
     return stored.select("record_id", "range_value", "result", "unpacked", *size_and_md5("record"))
 
 
@@ -151,9 +153,9 @@ def download_in_ranges(
     files, segments, server = work.table("files"), work.table("segments"), work.file_server()
     urls = work.read("range_index").where(is_valid_url("url")).select("url").distinct()
     sizes = materialize(downloads.file_sizes(files.missing(urls, "url", "finished"), server))
-    segments.upsert(downloads.download_segments(sizes, server, piece_bytes), ["url"])
-    stored = files.upsert(downloads.check_files(sizes, segments.last_written()), ["url"])
-    return stored.select("url", "head_status", "n_pieces", "file_bytes", "file_md5")
+    joined = segments.upsert(downloads.download_segments(sizes, server, piece_bytes), ["url"])
+    files.upsert(downloads.check_files(sizes, joined), ["url"])
+    return files.read().select("url", "head_status", "n_pieces", "file_bytes", "file_md5")
 
 
 def load_remote_csv(
@@ -179,8 +181,9 @@ def load_remote_csv(
     good = lines.where("reason IS NULL").drop("line", "reason")
     # One deleting row per file clears its old readings even when it now has no good line.
     reloaded = files.where("text IS NOT NULL").select("start_id", F.lit(True).alias(DELETED))
-    changes = good.unionByName(reloaded, allowMissingColumns=True)
-    return work.table("readings").upsert(changes, ["start_id"])
+    readings = work.table("readings")
+    readings.upsert(good.unionByName(reloaded, allowMissingColumns=True), ["start_id"])
+    return readings.read()
 
 
 def _index(work: Workspace, usable: bool = False) -> DataFrame:

@@ -68,7 +68,9 @@ def sync_feed_items(
 
     item = ["sku", "rev", "name", "price", "page_no", "n_versions", F.col("deleted").alias(DELETED)]
     changes = lookup(starts, feeds.newest_items(elements), "feed_url", "inner")
-    return work.table("items").upsert(changes.select("start_id", *item), ["start_id", "sku"])
+    items = work.table("items")
+    items.upsert(changes.select("start_id", *item), ["start_id", "sku"])
+    return items.read()
 
 
 def crawl_sites(

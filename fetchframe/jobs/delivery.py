@@ -131,13 +131,14 @@ def put_latest_state(
     )
     unsent = receipts.missing(newest, "request_id")
     sent = send_writes(unsent, work.web(follow_redirects=False), "request_id")
+    receipts.upsert(sent, ["full_url"])
     result = (
         F.when(F.col("status").isNull(), "failed")
         .when(F.col("status") == 201, "created")
         .when(F.col("accepted"), "replaced")
         .otherwise("refused")
     )
-    return receipts.upsert(sent, ["full_url"]).select(
+    return receipts.read().select(
         "full_url", "request_id", "n_superseded", "sent_md5", "status", result.alias("result")
     )
 

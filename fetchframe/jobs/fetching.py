@@ -189,7 +189,8 @@ def fetch_incremental(
     if first_run_until:
         early = requests.where(F.col("queued_at") < instant(first_run_until))
         _fetch_outstanding(queued(early, READ_VERBS), responses, servers)
-    return _fetch_outstanding(queued(requests, READ_VERBS), responses, servers).select(
+    _fetch_outstanding(queued(requests, READ_VERBS), responses, servers)
+    return responses.read().select(
         "request_id", "last_run", "attempts", "outcome", "status", "body_md5"
     )
 
@@ -253,13 +254,14 @@ def _fetch_and_store(
     work: Workspace, requests: DataFrame, web: Web, failures: str = "quarantine"
 ) -> DataFrame:
     responses = work.table("responses")
-    stored = responses.append(fetch(responses.missing(requests, "request_id"), web))
+    responses.append(fetch(responses.missing(requests, "request_id"), web))
+    stored = responses.read()
     unanswered = stored.where(F.col("outcome") != ANSWERED)
     work.table(failures).replace(dead_letters(work.read("requests"), unanswered, "request_id"))
     return stored
 
 
-def _fetch_outstanding(reads: DataFrame, responses: Table, web: Web) -> DataFrame:
+def _fetch_outstanding(reads: DataFrame, responses: Table, web: Web) -> None:
     """Send the reads that are not stored or stored as failed, and upsert their responses."""
     if responses.exists():
         stored = responses.read().select("request_id", "outcome", "attempts")
@@ -277,4 +279,4 @@ def _fetch_outstanding(reads: DataFrame, responses: Table, web: Web) -> DataFram
             "body_md5": F.md5("body"),
         }
     )
-    return responses.upsert(fetched.drop("attempt"), ["request_id"])
+    responses.upsert(fetched.drop("attempt"), ["request_id"])

@@ -36,8 +36,9 @@ def shape_responses(
     unanswered = log.where("status IS NULL").drop("status", "raw_headers", "body").distinct()
     work.table("unanswered").replace_partitions(unanswered, "fetch_day")
     answered = log.where("status IS NOT NULL").drop("error").dropDuplicates(["response_id"])
-    stored = work.table("responses").replace_partitions(shape(answered), "fetch_day")
-    return stored.select("response_id", "fetch_day", *response_summary())
+    responses = work.table("responses")
+    responses.replace_partitions(shape(answered), "fetch_day")
+    return responses.read().select("response_id", "fetch_day", *response_summary())
 
 
 def record_replies(spark: SparkSession, inputs: str, output: str | None = None) -> DataFrame:

@@ -56,8 +56,8 @@ def stream_deliver(
 
     def deliver_batch(writes: DataFrame, batch_id: int) -> None:
         batch = F.lit(batch_id).cast("bigint").alias("stream_batch")
-        receipts.append(send_writes(writes, servers, "request_id", batch), batch_id)
-        refused = receipts.last_written().where("NOT accepted")
+        sent = receipts.append(send_writes(writes, servers, "request_id", batch), batch_id)
+        refused = sent.where("NOT accepted")
         work.table("dead_letters").append(dead_letters(writes, refused, "request_id"), batch_id)
 
     catch_up(queued(work.stream("requests", batches), WRITE_VERBS), deliver_batch, work.checkpoint)
@@ -87,8 +87,8 @@ def stream_adaptive_throttle(
     def fetch_batch(reads: DataFrame, batch_id: int) -> None:
         paced = throttle.assign(reads, limits.read() if limits.exists() else None)
         batch = F.lit(batch_id).cast("bigint")
-        responses.append(fetch(paced, servers).withColumn("stream_batch", batch), batch_id)
-        limits.upsert(throttle.adjust(responses.last_written()), ["origin"], batch_id)
+        sent = responses.append(fetch(paced, servers).withColumn("stream_batch", batch), batch_id)
+        limits.upsert(throttle.adjust(sent), ["origin"], batch_id)
 
     catch_up(queued(work.stream("requests", batches), READ_VERBS), fetch_batch, work.checkpoint)
     return responses.read().select(
@@ -111,8 +111,8 @@ def stream_suppress_repeats(
     def decide_batch(reads: DataFrame, batch_id: int) -> None:
         earlier = decisions.read().where("passed") if decisions.exists() else None
         decided = repeats.decide_repeats(reads, earlier, ttl_ms)
-        decisions.append(decided.select(*described, *repeats.CELL), batch_id)
-        passed = reads.join(decisions.last_written().where("passed"), "request_id", "left_semi")
+        decided = decisions.append(decided.select(*described, *repeats.CELL), batch_id)
+        passed = reads.join(decided.where("passed"), "request_id", "left_semi")
         work.table("passed").append(passed.drop(*repeats.CELL), batch_id)
 
     reads = queued(work.stream("requests", batches), READ_VERBS, valid=True)
@@ -202,8 +202,8 @@ def stream_caller_sessions(
     slots, sessions, visitor = work.table("slots"), work.table("sessions"), monitoring.VISITOR
 
     def store_batch(changed: DataFrame, batch_id: int) -> None:
-        known = slots.upsert(changed, [*visitor, "slot"], batch_id)
-        affected = known.join(changed.select(*visitor).distinct(), visitor, "left_semi")
+        slots.upsert(changed, [*visitor, "slot"], batch_id)
+        affected = slots.read().join(changed.select(*visitor).distinct(), visitor, "left_semi")
         sessions.upsert(monitoring.sessions(affected, gap_seconds), visitor, batch_id)
 
     activity = monitoring.activity_slots(work.stream("raw_responses", batches), gap_seconds)

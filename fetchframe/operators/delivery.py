@@ -61,7 +61,8 @@ def deliver(
     With ``until_accepted``, a write is also sent again if its stored receipt is not a 2xx.
     """
     unsettled = receipts.missing(writes, key, "accepted" if until_accepted else "true")
-    return receipts.upsert(send_writes(unsettled, web, key, *extra), [key])
+    receipts.upsert(send_writes(unsettled, web, key, *extra), [key])
+    return receipts.read()
 
 
 def delivery_states(writes: DataFrame, send_log: DataFrame, max_attempts: int) -> DataFrame:

@@ -31,11 +31,13 @@ def walk_feeds(feeds: DataFrame, web: Web, pages: Table, stride: int = 32) -> Da
     if not pages.exists():
         starts = feeds.withColumns({"n_stored": F.lit(0), "url": F.col("feed_url")})
         pages.append(_as_pages(web.walk(starts, NEXT_PAGE, stride)))
-    stored = pages.read()
-    while not (unfinished := materialize(_unfinished(feeds, stored))).isEmpty():
+    while True:
+        stored = pages.read()
+        unfinished = materialize(_unfinished(feeds, stored))
+        if unfinished.isEmpty():
+            return stored
         steps = web.walk(unfinished, NEXT_PAGE, stride)
-        stored = pages.append(_as_pages(_until_a_stored_page(steps, stored)))
-    return stored
+        pages.append(_as_pages(_until_a_stored_page(steps, stored)))
 
 
 def feed_elements(pages: DataFrame) -> DataFrame:

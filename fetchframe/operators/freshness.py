@@ -81,7 +81,8 @@ def apply_changes(snapshot: Table, changes: DataFrame) -> DataFrame:
     """Merge inserts, updates and deletes into the snapshot; applying them again is harmless."""
     edits = changes.where(F.col("action").isin("inserted", "updated", "deleted"))
     deleted = (F.col("action") == "deleted").alias(DELETED)
-    return snapshot.upsert(edits.select("url", "payload", "payload_md5", deleted), ["url"])
+    snapshot.upsert(edits.select("url", "payload", "payload_md5", deleted), ["url"])
+    return snapshot.read()
 
 
 def version_history(log: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,16 @@ from fetchframe.plans.lineage import file_system
 DELETED = "_deleted"
 # Upserts are merged when they are read, so they are folded into one commit now and then.
 _MAX_MERGED_COMMITS = 50
+# The marker of a commit that holds the whole table, that of one which changes it, and their glob.
+_WHOLE, _CHANGE, _EITHER = "/_whole", "/_change", "/{_whole,_change}"
 
 
 class Table:
-    """A folder of commits on any Hadoop file system, with one writer at a time."""
+    """A folder of commits on any Hadoop file system, with one writer at a time.
+
+    Every write returns the rows that it stored, read back from their files. With a ``batch_id``
+    that the newest commit has already, a write is a replayed stream batch and is not repeated.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -31,22 +38,22 @@ class Table:
         self._files, self._as_path = file_system(spark, self.path)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make the rows the whole table, and return it."""
-        return self._commit(rows, "_whole", partition_by=partition_by)
+        """Make the rows the whole table."""
+        return self._commit(rows, _WHOLE, partition_by=partition_by)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add the rows and return the table. A replayed stream batch is not written again."""
-        return self._commit(rows, "_change", batch_id=batch_id)
+        """Add the rows."""
+        return self._change(rows, batch_id=batch_id)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None
     ) -> DataFrame:
-        """Put the rows in the place of all stored rows with the same keys, and return the table."""
-        return self._commit(rows, "_change", keys=list(keys), batch_id=batch_id)
+        """Put the rows in the place of all stored rows with the same keys."""
+        return self._change(rows, keys=list(keys), batch_id=batch_id)
 
     def replace_partitions(self, rows: DataFrame, column: str) -> DataFrame:
-        """Replace the partitions that occur in the rows, and return the table."""
-        return self._commit(rows, "_change", partition_by=column)
+        """Replace the partitions that occur in the rows."""
+        return self._change(rows, partition_by=column)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -76,18 +83,12 @@ class Table:
 
     def n_commits(self) -> int:
         """How many writes have finished."""
-        return len(self._numbers("/{_whole,_change}"))
+        return len(self._numbers(_EITHER))
 
     def data_folder(self) -> str:
         """The newest commit: after ``replace`` or ``compact``, the table as plain Parquet."""
         return self._folder(self._current_commits()[-1])
 
-    def last_written(self) -> DataFrame:
-        """The rows of the newest commit alone."""
-        commit = self._current_commits()[-1]
-        schema = StructType.fromJson(self._facts(commit)["schema"])
-        return self.spark.read.schema(schema).parquet(self._folder(commit))
-
     def missing(self, rows: DataFrame, key: str, done: str = "true") -> DataFrame:
         """The rows whose key has no stored row that meets the SQL condition ``done``."""
         if not self.exists():
@@ -98,45 +99,45 @@ class Table:
         """Fold all commits into one. The older folders are then unused and can be removed."""
         facts = self._facts(self._current_commits()[-1])
         kept = {name: facts.get(name) for name in ("partition_by", "batch_id")}
-        return self._commit(self.read(), "_whole", **kept)
+        return self._commit(self.read(), _WHOLE, **kept)
 
-    def _commit(self, rows: DataFrame, marker: str, **facts) -> DataFrame:
-        if marker == "_change" and (commits := self._current_commits()):
+    def _change(self, rows: DataFrame, **facts) -> DataFrame:
+        if commits := self._current_commits():
             last = self._facts(commits[-1])
             if facts.get("batch_id") is not None and facts["batch_id"] == last.get("batch_id"):
-                return self.read()
-            if last["marker"] == "_change" and facts.get("keys") != last.get("keys"):
+                return self.spark.read.schema(rows.schema).parquet(self._folder(commits[-1]))
+            if last["marker"] == _CHANGE and facts.get("keys") != last.get("keys"):
                 raise ValueError(f"compact {self.path} before changing it by other keys")
             if facts.get("keys") and len(commits) >= _MAX_MERGED_COMMITS:
                 self.compact()
+        return self._commit(rows, _CHANGE, **facts)
+
+    def _commit(self, rows: DataFrame, marker: str, **facts) -> DataFrame:
         folder = self._folder(max(self._numbers(""), default=0) + 1)
         rows.write.parquet(folder, partitionBy=facts.get("partition_by"))
 
         facts |= {"marker": marker, "schema": rows.schema.jsonValue()}
         draft = self._as_path(f"{folder}/_draft")
-        stream = self._files.create(draft, False)
-        stream.write(json.dumps(facts).encode())
-        stream.close()
-        if not self._files.rename(draft, self._as_path(f"{folder}/{marker}")):
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(json.dumps(facts).encode())
+        if not self._files.rename(draft, self._as_path(folder + marker)):
             raise OSError(f"could not commit {folder}")
-        return self.read()
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _current_commits(self) -> list[int]:
-        base = max(self._numbers("/_whole"), default=0)
-        return sorted(number for number in self._numbers("/{_whole,_change}") if number >= base)
+        base = max(self._numbers(_WHOLE), default=0)
+        return sorted(number for number in self._numbers(_EITHER) if number >= base)
 
     def _facts(self, commit: int) -> dict:
-        (marker,) = self._glob(self._folder(commit) + "/{_whole,_change}")
-        stream = self._files.open(self._as_path(marker))
-        try:
+        (marker,) = self._glob(self._folder(commit) + _EITHER)
+        with closing(self._files.open(self._as_path(marker))) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def _folder(self, commit: int) -> str:
         return f"{self.path}/commit={commit}"
 
     def _numbers(self, holding: str) -> list[int]:
+        """The numbers of the commit folders that hold a marker, or with "" of all of them."""
         paths = self._glob(f"{self.path}/commit=*{holding}")
         return [int(path.rpartition("commit=")[2].partition("/")[0]) for path in paths]
 

@@ -51,14 +51,15 @@ def test_an_upsert_replaces_whole_keys_and_applies_deletions(table, rows):
 
 def test_a_deletion_stays_when_later_upserts_have_none(table, rows):
     table.upsert(rows("(1, 'a', false), (2, 'b', true)"), ["key"])
-    stored = table.upsert(rows("(3, 'c', false)").drop("_deleted"), ["key"])
-    assert content(stored) == [(1, "a"), (3, "c")]
+    table.upsert(rows("(3, 'c', false)").drop("_deleted"), ["key"])
+    assert content(table.read()) == [(1, "a"), (3, "c")]
 
 
 def test_many_upserts_are_folded_into_one_commit(table, rows, monkeypatch):
     monkeypatch.setattr(tables, "_MAX_MERGED_COMMITS", 2)
     for number in range(4):
-        stored = table.upsert(rows(f"(0, {number}, false), ({number + 1}, 0, false)"), ["key"])
+        table.upsert(rows(f"(0, {number}, false), ({number + 1}, 0, false)"), ["key"])
+    stored = table.read()
     assert content(stored) == [(0, 3), (1, 0), (2, 0), (3, 0), (4, 0)]
     assert len({path.rpartition("/")[0] for path in stored.inputFiles()}) == 2
 
@@ -74,13 +75,14 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     with pytest.raises(Exception, match="stopped"):
         table.replace(spark.range(9).select(F.expr("if(id = 7, raise_error('stopped'), id) AS id")))
     assert content(table.read()) == [(0,), (1,)]
-    assert content(table.append(spark.range(5, 6))) == [(0,), (1,), (5,)]
+    table.append(spark.range(5, 6))
+    assert content(table.read()) == [(0,), (1,), (5,)]
 
 
 def test_a_replayed_batch_is_stored_once(spark, table):
     for batch_id in (0, 1, 1):
-        stored = table.append(spark.range(batch_id, batch_id + 1), batch_id)
-    assert content(stored) == [(0,), (1,)]
+        assert content(table.append(spark.range(batch_id, batch_id + 1), batch_id)) == [(batch_id,)]
+    assert content(table.read()) == [(0,), (1,)]
 
 
 @pytest.mark.parametrize(
