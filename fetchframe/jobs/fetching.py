@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,10 +188,12 @@ def fetch_incremental(
     work = Workspace(spark, inputs, output, web, settings)
     requests, responses = work.read("requests"), work.table("responses")
     servers = work.web(follow_redirects=False)
+    last_run = responses.read().agg(F.max("last_run")).first()[0] if responses.exists() else None
+    run_numbers = count((last_run or 0) + 1)
     if first_run_until:
         early = requests.where(F.col("queued_at") < instant(first_run_until))
-        _fetch_outstanding(queued(early, READ_VERBS), responses, servers)
-    _fetch_outstanding(queued(requests, READ_VERBS), responses, servers)
+        _fetch_outstanding(queued(early, READ_VERBS), responses, servers, next(run_numbers))
+    _fetch_outstanding(queued(requests, READ_VERBS), responses, servers, next(run_numbers))
     return responses.read().select(
         "request_id", "last_run", "attempts", "outcome", "status", "body_md5"
     )
@@ -261,7 +265,7 @@ def _fetch_and_store(
     return stored
 
 
-def _fetch_outstanding(reads: DataFrame, responses: Table, web: Web) -> None:
+def _fetch_outstanding(reads: DataFrame, responses: Table, web: Web, run: int) -> None:
     """Send the reads that are not stored or stored as failed, and upsert their responses."""
     if responses.exists():
         stored = responses.read().select("request_id", "outcome", "attempts")
@@ -275,7 +279,7 @@ def _fetch_outstanding(reads: DataFrame, responses: Table, web: Web) -> None:
     fetched = fetch(outstanding, web).withColumns(
         {
             "attempts": F.col("attempt") - 1 + F.col("attempts"),
-            "last_run": F.lit(responses.n_commits() + 1),
+            "last_run": F.lit(run),
             "body_md5": F.md5("body"),
         }
     )

@@ -135,7 +135,7 @@ def stream_confirm_writes(
     verdicts = work.table("verdicts")
 
     def revise_batch(matches: DataFrame, batch_id: int) -> None:
-        stored = verdicts.read() if verdicts.exists() else None
+        stored = verdicts.read(matches.select("request_id")) if verdicts.exists() else None
         verdicts.upsert(confirmations.revised_verdicts(matches, stored), ["request_id"], batch_id)
 
     writes = queued(work.stream("requests", batches), WRITE_VERBS)
@@ -203,7 +203,7 @@ def stream_caller_sessions(
 
     def store_batch(changed: DataFrame, batch_id: int) -> None:
         slots.upsert(changed, [*visitor, "slot"], batch_id)
-        affected = slots.read().join(changed.select(*visitor).distinct(), visitor, "left_semi")
+        affected = slots.read(matching=changed.select(*visitor))
         sessions.upsert(monitoring.sessions(affected, gap_seconds), visitor, batch_id)
 
     activity = monitoring.activity_slots(work.stream("raw_responses", batches), gap_seconds)

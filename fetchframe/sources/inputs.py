@@ -58,7 +58,7 @@ def stream_input(
         if not landing.exists():
             files_per_batch = max(math.ceil(rows.count() / batches / _ROWS_PER_FILE), 1)
             landing.replace(rows.repartition(batches * files_per_batch))
-        folder, files = landing.data_folder(), landing.read().inputFiles()
+        folder, files = landing.newest_folder(), landing.read().inputFiles()
     per_batch = min(max(math.ceil(len(files) / batches), 1), _MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(folder)

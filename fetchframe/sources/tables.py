@@ -7,8 +7,9 @@ Nothing is overwritten or deleted, so a failed write cannot harm what was stored
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,19 @@ from fetchframe.plans.lineage import file_system
 DELETED = "_deleted"
 # Upserts are merged when they are read, so they are folded into one commit now and then.
 _MAX_MERGED_COMMITS = 50
-# The marker of a commit that holds the whole table, that of one which changes it, and their glob.
-_WHOLE, _CHANGE, _EITHER = "/_whole", "/_change", "/{_whole,_change}"
+_MARKER = "_commit.json"
+
+
+@dataclass(frozen=True)
+class _Commit:
+    """The content of a marker file. A ``whole`` commit makes all earlier ones obsolete."""
+
+    number: int
+    schema: dict
+    whole: bool = False
+    keys: list[str] | None = None
+    partition_by: str | None = None
+    batch_id: int | None = None
 
 
 class Table:
@@ -39,107 +51,107 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make the rows the whole table."""
-        return self._commit(rows, _WHOLE, partition_by=partition_by)
+        return self._commit(rows, whole=True, partition_by=partition_by)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add the rows."""
-        return self._change(rows, batch_id=batch_id)
+        return self._change(rows, None, batch_id)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None
     ) -> DataFrame:
         """Put the rows in the place of all stored rows with the same keys."""
-        return self._change(rows, keys=list(keys), batch_id=batch_id)
+        return self._change(rows, list(keys), batch_id)
 
     def replace_partitions(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace the partitions that occur in the rows."""
-        return self._change(rows, partition_by=column)
+        return self._commit(rows, partition_by=column)
+
+    def compact(self) -> DataFrame:
+        """Fold all commits into one. The older folders are then unused and can be removed."""
+        rows, last = self.read(), next(self._commits())
+        kept = {"partition_by": last.partition_by, "batch_id": last.batch_id}
+        return self._commit(rows, whole=True, **kept)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        commits = self._current_commits()
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return any(self._commits())
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those whose key columns equal those of a ``matching`` row."""
+        commits = list(self._commits())[::-1]
         if not commits:
             raise FileNotFoundError(f"no table at {self.path}")
-        facts = self._facts(commits[-1])
-        schema = StructType.fromJson(facts["schema"])
-        folders = [self._folder(commit) for commit in commits]
-        if facts.get("partition_by") and len(commits) > 1:
-            partitions = (self._glob(f"{folder}/{facts['partition_by']}=*") for folder in folders)
-            newest = {path.rpartition("/")[2]: path for paths in partitions for path in paths}
-            folders = list(newest.values()) or folders[-1:]
-
-        fields = [field for field in schema if field.name != DELETED]
+        last = commits[-1]
+        fields = [field for field in StructType.fromJson(last.schema) if field.name != DELETED]
         stored = StructType(fields[:]).add(DELETED, "boolean").add("commit", "integer")
-        rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
-        if facts.get("keys"):
-            if len(commits) > 1:
-                rows = _newest_per_key(rows, facts["keys"], commits[0])
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
+        rows = reader.parquet(*self._data_folders(commits))
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if last.keys and len(commits) > 1:
+            rows = _newest_per_key(rows, last.keys, commits[0].number)
+        if last.keys:
             rows = rows.where(~F.col(DELETED).eqNullSafe(True))
         return rows.select(*(f"`{field.name}`" for field in fields))
 
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return self.n_commits() > 0
-
-    def n_commits(self) -> int:
-        """How many writes have finished."""
-        return len(self._numbers(_EITHER))
-
-    def data_folder(self) -> str:
-        """The newest commit: after ``replace`` or ``compact``, the table as plain Parquet."""
-        return self._folder(self._current_commits()[-1])
-
     def missing(self, rows: DataFrame, key: str, done: str = "true") -> DataFrame:
         """The rows whose key has no stored row that meets the SQL condition ``done``."""
         if not self.exists():
             return rows
         return rows.join(self.read().where(done).select(key), key, "left_anti")
 
-    def compact(self) -> DataFrame:
-        """Fold all commits into one. The older folders are then unused and can be removed."""
-        facts = self._facts(self._current_commits()[-1])
-        kept = {name: facts.get(name) for name in ("partition_by", "batch_id")}
-        return self._commit(self.read(), _WHOLE, **kept)
-
-    def _change(self, rows: DataFrame, **facts) -> DataFrame:
-        if commits := self._current_commits():
-            last = self._facts(commits[-1])
-            if facts.get("batch_id") is not None and facts["batch_id"] == last.get("batch_id"):
-                return self.spark.read.schema(rows.schema).parquet(self._folder(commits[-1]))
-            if last["marker"] == _CHANGE and facts.get("keys") != last.get("keys"):
+    def newest_folder(self) -> str:
+        """After ``replace`` or ``compact``, where the table lies as plain Parquet."""
+        return self._folder(next(self._commits()).number)
+
+    def _change(self, rows: DataFrame, keys: list[str] | None, batch_id: int | None) -> DataFrame:
+        if last := next(self._commits(), None):
+            if batch_id is not None and batch_id == last.batch_id:
+                return self.spark.read.schema(rows.schema).parquet(self._folder(last.number))
+            if not last.whole and keys != last.keys:
                 raise ValueError(f"compact {self.path} before changing it by other keys")
-            if facts.get("keys") and len(commits) >= _MAX_MERGED_COMMITS:
+            if keys and len(list(self._commits())) >= _MAX_MERGED_COMMITS:
                 self.compact()
-        return self._commit(rows, _CHANGE, **facts)
+        return self._commit(rows, keys=keys, batch_id=batch_id)
 
-    def _commit(self, rows: DataFrame, marker: str, **facts) -> DataFrame:
-        folder = self._folder(max(self._numbers(""), default=0) + 1)
-        rows.write.parquet(folder, partitionBy=facts.get("partition_by"))
+    def _commit(self, rows: DataFrame, **facts) -> DataFrame:
+        commit = _Commit(max(self._numbers(), default=0) + 1, rows.schema.jsonValue(), **facts)
+        folder = self._folder(commit.number)
+        rows.write.parquet(folder, partitionBy=commit.partition_by)
 
-        facts |= {"marker": marker, "schema": rows.schema.jsonValue()}
         draft = self._as_path(f"{folder}/_draft")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(json.dumps(facts).encode())
-        if not self._files.rename(draft, self._as_path(folder + marker)):
+            stream.write(json.dumps(asdict(commit)).encode())
+        if not self._files.rename(draft, self._as_path(f"{folder}/{_MARKER}")):
             raise OSError(f"could not commit {folder}")
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def _current_commits(self) -> list[int]:
-        base = max(self._numbers(_WHOLE), default=0)
-        return sorted(number for number in self._numbers(_EITHER) if number >= base)
-
-    def _facts(self, commit: int) -> dict:
-        (marker,) = self._glob(self._folder(commit) + _EITHER)
-        with closing(self._files.open(self._as_path(marker))) as stream:
-            return json.loads(stream.readAllBytes())
-
-    def _folder(self, commit: int) -> str:
-        return f"{self.path}/commit={commit}"
-
-    def _numbers(self, holding: str) -> list[int]:
-        """The numbers of the commit folders that hold a marker, or with "" of all of them."""
-        paths = self._glob(f"{self.path}/commit=*{holding}")
-        return [int(path.rpartition("commit=")[2].partition("/")[0]) for path in paths]
+    def _commits(self) -> Iterator[_Commit]:
+        """The finished commits that make up the table, newest first."""
+        for number in sorted(self._numbers(), reverse=True):
+            marker = self._as_path(f"{self._folder(number)}/{_MARKER}")
+            if self._files.exists(marker):
+                with closing(self._files.open(marker)) as stream:
+                    commit = _Commit(**json.loads(stream.readAllBytes()))
+                yield commit
+                if commit.whole:
+                    return
+
+    def _data_folders(self, commits: list[_Commit]) -> list[str]:
+        """The folders of the commits; of a partitioned table, each partition's newest folder."""
+        folders = [self._folder(commit.number) for commit in commits]
+        column = commits[-1].partition_by
+        if column is None or len(folders) == 1:
+            return folders
+        paths = (path for folder in folders for path in self._glob(f"{folder}/{column}=*"))
+        return list({path.rpartition("/")[2]: path for path in paths}.values()) or folders[-1:]
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/commit={number}"
+
+    def _numbers(self) -> list[int]:
+        return [int(path.rpartition("=")[2]) for path in self._glob(f"{self.path}/commit=*")]
 
     def _glob(self, pattern: str) -> list[str]:
         found = self._files.globStatus(self._as_path(pattern)) or ()

@@ -31,11 +31,10 @@ def match_attempts(writes: DataFrame, send_log: DataFrame, deadline_seconds: int
 
 
 def revised_verdicts(matches: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The verdicts of the writes in one batch of matches; the earliest confirmation wins."""
+    """Merge a batch of matches with its writes' stored verdicts; the earliest attempt wins."""
     news = matches.withColumnRenamed("sent_at", "confirmed_at")
     if stored is not None:
-        earlier = stored.join(news.select("request_id").distinct(), "request_id", "left_semi")
-        news = news.unionByName(earlier.drop("confirmed"))
+        news = news.unionByName(stored.drop("confirmed"))
     first = F.min(F.when(F.col("confirmed_at").isNotNull(), F.struct("confirmed_at", "attempt")))
     return news.groupBy("request_id", "queued_at").agg(
         first.isNotNull().alias("confirmed"),

@@ -46,7 +46,7 @@ def test_an_upsert_replaces_whole_keys_and_applies_deletions(table, rows):
     table.upsert(rows("(1, 'e', false), (2, 'f', true), (NULL, 'g', false)"), ["key"])
     assert content(table.read()) == [(1, "e"), (None, "g")]
     assert content(table.compact()) == [(1, "e"), (None, "g")]
-    assert content(table.spark.read.parquet(table.data_folder())) == [(1, "e"), (None, "g")]
+    assert content(table.spark.read.parquet(table.newest_folder())) == [(1, "e"), (None, "g")]
 
 
 def test_a_deletion_stays_when_later_upserts_have_none(table, rows):
