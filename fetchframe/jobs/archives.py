@@ -85,12 +85,12 @@ def parse_archive_records(
     """
     work = Workspace(spark, inputs, output, web, settings)
     records = read_ranges(_index(work, usable=True), work.file_server()).where("result = 'read'")
-    split = materialize(
-        split_captures(records.select("record_id", "page_url", "captured_at", "record"))
-    )
-    work.table("quarantine").replace(split.where("http_status IS NULL").drop("raw_headers", "body"))
-    captures = work.table("captures").replace(split.where("http_status IS NOT NULL").drop("record"))
-    return captures.select(
+    split = split_captures(records.select("record_id", "page_url", "captured_at", "record"))
+    # The other records are written along as deletions, so that no body has to be written twice.
+    captures, unsplit = work.table("captures"), F.col("http_status").isNull()
+    written = captures.upsert(split.withColumn(DELETED, unsplit), ["record_id"])
+    work.table("quarantine").replace(written.where(unsplit).select("record_id", "record"))
+    return captures.read().select(
         "record_id",
         "http_status",
         F.size("raw_headers").alias("n_header_lines"),

@@ -56,12 +56,4 @@ INPUT_TABLES = {
         f"fetched_at timestamp_ntz, status int, raw_headers {PAIRS}, body binary"
     ),
     "proxy_rules": "rule_name string, url_prefix string, proxy string, credential_name string",
-    "customer": (
-        "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string"
-    ),
-    "orders": (
-        "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
-        "o_orderdate timestamp_ntz, o_orderpriority string"
-    ),
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }

@@ -20,8 +20,8 @@ def input_path(inputs: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, inputs: str, name: str) -> DataFrame:
-    """One of ``schemas.INPUT_TABLES``."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(inputs, name))
+    """One of ``schemas.INPUT_TABLES`` with its declared schema, or any other table as it is."""
+    return spark.read.load(input_path(inputs, name), "parquet", INPUT_TABLES.get(name))
 
 
 def over_all_cores(table: DataFrame) -> DataFrame:

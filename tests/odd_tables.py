@@ -17,6 +17,17 @@ from pyspark.sql.types import StructType
 
 from fetchframe.schemas import INPUT_TABLES
 
+TABLES = INPUT_TABLES | {
+    "customer": (
+        "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string"
+    ),
+    "orders": (
+        "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
+        "o_orderdate timestamp_ntz, o_orderpriority string"
+    ),
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+}
+
 HOT = "https://hot.example"
 ORIGINS = [HOT, HOT, HOT, "http://b.example:8080", "HTTPS://C.example", "https://ü.example"]
 BAD_URLS = [None, "", "hot.example/p1", "/p1", "://", "ftp://f/x", f"x#{HOT}/p1", " http://s"]
@@ -104,7 +115,7 @@ def zstd(data: bytes, sized: bool = True) -> bytes:
 
 def write_table(folder, name: str, rows: list[tuple], file_name: str | None = None) -> None:
     """Write rows, given in column order, as one of the input tables."""
-    schema = to_arrow_schema(StructType.fromDDL(INPUT_TABLES[name]))
+    schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     pq.write_table(table, f"{folder}/{file_name or name}.parquet")
 
@@ -112,7 +123,7 @@ def write_table(folder, name: str, rows: list[tuple], file_name: str | None = No
 def write_odd_tables(folder, seed: int = 7) -> None:
     """Write every input table; the seed decides how the awkward values are combined."""
     maker = _Maker(seed)
-    for name in INPUT_TABLES:
+    for name in TABLES:
         write_table(folder, name, getattr(maker, name)())
 
 

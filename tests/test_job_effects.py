@@ -63,6 +63,23 @@ def test_reading_many_fields_sends_once(spark, odd, servers):
     assert len(servers.asked()) == len(odd.requests(["GET"], only_valid=True))
 
 
+def test_answers_that_only_claim_to_be_json_are_quarantined(run, odd, output):
+    run("get_json_records")
+    answers = {r.request_id: odd.send(r.full_url, follow=True) for r in odd.requests(["GET"])}
+    malformed = [
+        key
+        for key, a in answers.items()
+        if (a.status, b.media_type(a)) == (200, "application/json")
+        and b.parse_json(a.payload) is b.NOT_JSON
+    ]
+    assert malformed and ids(output("quarantine")) == sorted(malformed)
+
+
+def test_a_lookup_api_is_asked_once_per_distinct_key(run):
+    rows, asked = run("enrich_customers", check=False, follow_redirects=False)
+    assert sorted(request.url for request in asked) == sorted({row.full_url for row in rows})
+
+
 def test_retries_are_counted_and_end_in_dead_letters(run, output):
     rows, asked = run("fetch_with_retries")
     assert len(asked) == sum(row.attempts for row in rows)
@@ -162,6 +179,13 @@ def test_archives_are_asked_only_for_usable_ranges(run, odd, output):
     assert run("read_archive_ranges", check=False)[1] == []
 
 
+def test_records_that_are_no_captures_are_quarantined(spark, odd, output):
+    rows = check_job(spark, "parse_archive_records", odd, output=output.path)
+    read = {row[0] for row in files.read_archive_ranges(odd) if row[2] == "read"}
+    others = sorted(read - set(ids(rows, "record_id")))
+    assert others and ids(output("quarantine").where("record IS NOT NULL"), "record_id") == others
+
+
 def test_merged_ranges_need_fewer_requests(run):
     rows, asked = run("read_merged_ranges", check=False)
     assert len(asked) < len(rows) / 2

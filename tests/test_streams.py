@@ -21,7 +21,12 @@ NOON = datetime(2025, 3, 10, 12)
 @pytest.mark.parametrize(
     ("name", "table"),
     [
+        ("stream_fetch", "responses"),
         ("stream_deliver", "receipts"),
+        ("stream_adaptive_throttle", "responses"),
+        ("stream_confirm_writes", "verdicts"),
+        ("stream_latest_responses", "latest"),
+        ("stream_failure_alerts", "alerts"),
         ("stream_suppress_repeats", "decisions"),
         ("stream_caller_sessions", "slots"),
     ],
@@ -33,7 +38,7 @@ def test_resuming_after_a_crash_in_the_middle_of_a_batch(
 
     def commit_then_crash(self, *arguments, **facts):
         stored = commit(self, *arguments, **facts)
-        if self.path.endswith(table) and facts["batch_id"] == 1:
+        if self.path.endswith(f"/{table}") and facts["batch_id"] == 1:
             raise InterruptedError("stopped")
         return stored
 
