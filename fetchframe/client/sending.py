@@ -50,7 +50,7 @@ def send(connection: Connection, request: Request, options: FetchOptions) -> Exc
         attempt = request._replace(url=url, attempt=request.attempt + retry)
         exchange = _attempt(connection, attempt, options)
         exchange.attempts = retry + 1
-        if exchange.error in (None, protocol.TOO_MANY_REDIRECTS):
+        if exchange.error in (None, protocol.TOO_MANY_REDIRECTS, protocol.BODY_TOO_LARGE):
             break
     return exchange
 

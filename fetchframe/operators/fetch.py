@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fetchframe.functions.bodies import payload
 from fetchframe.functions.columns import ColumnOrName
@@ -20,8 +21,9 @@ from fetchframe.operators.requests import address, prepare, request_key
 from fetchframe.plans.joins import lookup
 from fetchframe.plans.lineage import materialize
 from fetchframe.protocol import ANSWERED, READ_VERBS
+from fetchframe.schemas import EXCHANGE
 from fetchframe.sources.live import LiveWeb
-from fetchframe.sources.web import Web
+from fetchframe.sources.web import SENDING_COLUMNS, Web
 
 WIRE_COLUMNS = ("sent_headers", "sent_body", "raw_headers", "body")
 _KEY = "_request_key"
@@ -40,6 +42,9 @@ def fetch(requests: DataFrame, web: Web | None = None) -> DataFrame:
 
 def exchange(requests: DataFrame, web: Web | None = None) -> DataFrame:
     """Like ``fetch``, but with the ``WIRE_COLUMNS``: headers and bodies as they travelled."""
+    added = set(StructType.fromDDL(EXCHANGE).names) - {"body"}
+    if taken := [name for name in requests.columns if name.lower() in added]:
+        raise ValueError(f"the response needs the column names {taken}; rename or drop them first")
     web = web or LiveWeb()
     options = web.options(requests.sparkSession)
     exchanges = web.send(prepare(requests, options.user_agent))
@@ -81,8 +86,9 @@ def fetch_shared(
     """
     keyed = address(reads)
     keyed = keyed.withColumn(_KEY, request_key(keyed))
-    identity = [name for name in ("verb", "full_url", "headers") if name in keyed.columns]
-    groups = keyed.groupBy(_KEY).agg(*(F.first(name).alias(name) for name in identity), *aggregates)
+    needed = ("verb", "full_url", "headers", *SENDING_COLUMNS)
+    request = (F.first(name).alias(name) for name in keyed.columns if name in needed)
+    groups = keyed.groupBy(_KEY).agg(*request, *aggregates)
     only_reads = F.assert_true(F.col("verb").isin(*READ_VERBS), "only reads can share a response")
     answers = exchange(groups.where(only_reads.isNull()), web)
     return lookup(keyed, materialize(answers.select(_KEY, *columns)), _KEY).drop(_KEY)

@@ -44,7 +44,10 @@ def _next_page(url: str, reply: Reply) -> str | None:
     if reply.status != 200 or not isinstance(page, dict) or not isinstance(page.get("items"), list):
         return None
     target = page.get("next")
-    return resolve(url, target) if target and isinstance(target, str) else None
+    if not target or not isinstance(target, str):
+        return None
+    # JSON can spell half of a surrogate pair, which no Spark string can hold.
+    return resolve(url, target.encode(errors="replace").decode())
 
 
 def _reject_constant(name: str) -> None:

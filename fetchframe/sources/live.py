@@ -21,24 +21,13 @@ from fetchframe.client.sockets import SocketConnection
 from fetchframe.functions.urls import url_origin
 from fetchframe.options import FetchOptions
 from fetchframe.plans.joins import row_hash, shuffle_partitions
-from fetchframe.sources.web import Link, Web
+from fetchframe.sources.web import SENDING_COLUMNS, Link, Web
 
 _LANE = "_lane"
 _OUTPUT_BATCH_BYTES = 16 << 20
 _OUTPUT_BATCH_ROWS = 2_000
 _STEP = f"step int, url string, {schemas.EXCHANGE}, next_url string, loops boolean"
-_REQUEST_COLUMNS = (
-    "verb",
-    "full_url",
-    "sent_headers",
-    "sent_body",
-    "attempt",
-    "partial_only",
-    "proxy_host",
-    "proxy_port",
-    "credential_name",
-    "not_before",
-)
+_REQUEST_COLUMNS = ("verb", "full_url", "sent_headers", "sent_body", *SENDING_COLUMNS)
 
 Visit = Callable[[Connection, dict], Iterator[dict]]
 
@@ -103,9 +92,10 @@ class LiveWeb(Web):
             with closing(connect(options)) as connection:
                 for batch in batches:
                     requests = batch.select(wanted).to_pylist()
+                    lanes = batch[_LANE].drop_null().to_pylist() or range(len(requests))
                     results = sending.run_concurrently(
                         lambda index: list(visit(connection, requests[index])),
-                        batch[_LANE].to_pylist(),
+                        lanes,
                         options.max_concurrency,
                     )
                     yield from _beside_rows(batch.drop_columns([_LANE]), results, added_schema)
@@ -114,24 +104,25 @@ class LiveWeb(Web):
         return self._spread(rows, options).mapInArrow(visit_batches, result_schema)
 
     def _spread(self, rows: DataFrame, options: FetchOptions) -> DataFrame:
-        """Put each request in a lane. A lane belongs to one task and has one request in flight.
+        """Deal the requests out to tasks, evenly unless their origins are limited.
 
-        Without an origin limit each row has its own lane, so even the busiest origin is spread
-        over all tasks. With one, an origin has just that many lanes in the whole cluster.
+        A limited origin has that many lanes in the whole cluster. A lane belongs to one task and
+        has one request in flight.
         """
         # The count is explicit because requests are tiny, and Spark would merge their partitions.
         count = self._partitions or shuffle_partitions(rows)
         origin, has_own_limit = url_origin("full_url"), "origin_limit" in rows.columns
         if has_own_limit or options.origin_concurrency:
             limit = F.col("origin_limit") if has_own_limit else options.origin_concurrency
-            lane = F.xxhash64(origin, F.pmod(row_hash(rows), limit))
+            content = (name for name in ("sent_headers", "sent_body") if name in rows.columns)
+            lane = F.xxhash64(origin, F.pmod(F.xxhash64(row_hash(rows), *content), limit))
             return rows.withColumn(_LANE, lane).repartition(count, _LANE)
 
-        spread = rows.withColumn(_LANE, row_hash(rows)).repartition(count, _LANE)
+        spread = rows.repartition(count).withColumn(_LANE, F.lit(None).cast("bigint"))
         if rows.isStreaming:
             return spread
         # A task takes one origin after another to reuse connections, each in an order of its own.
-        return spread.sortWithinPartitions(F.xxhash64(origin, F.pmod(F.hash(_LANE), count)))
+        return spread.sortWithinPartitions(F.xxhash64(origin, F.spark_partition_id()))
 
 
 def _request(row: dict) -> Request:

@@ -13,6 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from fetchframe.client.messages import Reply
 from fetchframe.options import FetchOptions
 
+# Optional columns that say how a request is to be sent; see ``Web.send``.
+SENDING_COLUMNS = (
+    "attempt",
+    "partial_only",
+    "proxy_host",
+    "proxy_port",
+    "credential_name",
+    "origin_limit",
+    "not_before",
+)
+
 
 @dataclass(frozen=True)
 class Link:

@@ -314,4 +314,5 @@ def field(document, kind, *path):
         return float(document)
     if type(document) is not kind or (kind is int and not -(2**63) <= document < 2**63):
         return None
-    return document
+    # UTF-8 has no spelling for half of a surrogate pair, so a column holds "?" in its place.
+    return document.encode(errors="replace").decode() if kind is str else document

@@ -224,6 +224,7 @@ class _Maker:
             ("self", 1, "#again"),
             ("dead", 3, "/nowhere"),
             ("odd", 2, 7),
+            ("torn", 1, "/\ud83d"),
             ("joins", 2, "long?page=60"),
         ):
             for n in range(n_pages):

@@ -96,6 +96,27 @@ def test_concurrency_is_limited_per_task_and_per_origin(spark, tmp_path, setting
     assert 1 < most_at_once(servers.asked()) <= limit
 
 
+@pytest.mark.parametrize(
+    ("body", "settings"), [("NULL", {}), ("string(id)", {"origin_concurrency": 8})]
+)
+def test_requests_to_one_url_overlap_even_without_an_id(spark, tmp_path, body, settings):
+    servers = FakeServers(tmp_path / "asked.jsonl", delay=0.05)
+    columns = f"'{ECHO}' AS url", "'POST' AS method", f"binary({body}) AS body"
+    assert fetch(spark.range(40).selectExpr(*columns), servers.web(**settings)).count() == 40
+    assert most_at_once(servers.asked()) > 2
+
+
+def test_columns_that_the_response_needs_are_refused(spark, servers):
+    with pytest.raises(ValueError, match="Status.*rename"):
+        fetch(spark.sql(f"SELECT '{ECHO}' AS url, 'open' AS Status"), servers.web())
+
+
+def test_shared_reads_keep_their_proxy(spark, servers):
+    proxy = "'gate' AS proxy_host", "80 AS proxy_port", "'login' AS credential_name"
+    fetch_shared(spark.range(3).selectExpr(f"'{ECHO}' AS url", *proxy), servers.web(), ["status"])
+    assert [request.proxy for request in servers.asked()] == [["gate", 80, "login"]]
+
+
 def test_the_real_connection_works_inside_tasks(spark):
     def connect(options):
         answer = b"HTTP/1.1 200 OK\r\nset-cookie: a=1\r\n\r\n" + gzip.compress(b"hello")
