@@ -33,6 +33,8 @@ def lookup(
     - The rows of each hot key are spread over many partitions, and the table's rows for that key
       are repeated to meet them.
     - If the rows have few keys and the table is large, only the wanted part of it is shuffled.
+    - If they seem to have only hot keys, that part is written first, so that Spark knows its size
+      and can broadcast it. Then nothing is shuffled.
 
     The keys must have the same types on both sides. ``how`` is ``left``, ``inner``, ``left_semi``
     or ``left_anti``.
@@ -44,10 +46,12 @@ def lookup(
 
     key_hash = F.xxhash64(*keys)
     sampled = _sampled_key_counts(rows, key_hash)
-    if len(sampled) < _MAX_HOT_KEYS and table_bytes > _WORTH_NARROWING * broadcast_bytes > 0:
-        table = _wanted_part(table, rows, key_hash)
     hot_keys = {key: count for key, count in sampled.items() if count >= _SAMPLED_ROWS_IF_HOT}
-    if not hot_keys:
+    if hot_keys and hot_keys == sampled:
+        table = _wanted_part(table, rows, key_hash, written=True)
+    elif len(sampled) < _MAX_HOT_KEYS and table_bytes > _WORTH_NARROWING * broadcast_bytes > 0:
+        table = _wanted_part(table, rows, key_hash)
+    if not hot_keys or estimated_bytes(table) <= broadcast_bytes:
         return rows.join(table, keys, how)
 
     ways = _ways_to_split(key_hash, hot_keys, _SALTS_PER_PARTITION * shuffle_partitions(rows))
@@ -108,9 +112,12 @@ def _ways_to_split(key_hash: Column, hot_keys: dict[int, int], most: int) -> Col
     return F.coalesce(*tiers, F.lit(1))
 
 
-def _wanted_part(table: DataFrame, rows: DataFrame, key_hash: Column) -> DataFrame:
+def _wanted_part(
+    table: DataFrame, rows: DataFrame, key_hash: Column, written: bool = False
+) -> DataFrame:
     """The table less the keys that no row has, if the rows' keys prove few enough to broadcast."""
     wanted = materialize(rows.select(key_hash.alias("_wanted")).distinct())
     if estimated_bytes(wanted) > _broadcast_limit(wanted):
         return table
-    return table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+    part = table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+    return materialize(part) if written else part

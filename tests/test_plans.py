@@ -50,6 +50,16 @@ def test_only_the_wanted_part_of_a_large_table_is_shuffled(spark, capsys):
     assert "LeftSemi, BuildRight" in capsys.readouterr().out
 
 
+def test_rows_that_all_want_the_same_key_are_not_shuffled(spark, capsys):
+    table = lineage.materialize(spark.range(200_000).selectExpr("id AS key", "hash(id) AS value"))
+    rows = spark.range(100_000).selectExpr("id", "if(id = 77, 5L, 3L) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        joined = lookup(rows, table, "key")
+        joined.explain()
+        assert joined.where("value = hash(key)").count() == 100_000
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_running_aggregates_equal_a_window_but_split_a_hot_key(as_if_large, crowded):
     value = F.hash("id")
     columns = {"n": count_before(), "sum": sum_before(value), "top": max_before(value)}

@@ -1,6 +1,7 @@
 """Output tables, the live sender's limits, and the operators' ways of handling large inputs."""
 
 import gzip
+import socket
 import time
 from collections import Counter
 from datetime import datetime
@@ -10,6 +11,7 @@ import urllib3
 from pyspark.sql import functions as F
 
 from fetchframe import LiveWeb, RecordedArchives, RecordedWeb, Table, exchange, fetch, fetch_shared
+from fetchframe.cli import JOBS
 from fetchframe.client.sockets import SocketConnection
 from fetchframe.operators import downloads, estimates
 from fetchframe.operators.proxies import route
@@ -130,6 +132,21 @@ def test_the_real_connection_works_inside_tasks(spark):
     assert responses.collect() == [(b"hello", ["a"])] * 100
 
 
+def test_unreachable_servers_and_odd_urls_fail_their_requests_but_not_the_job(spark, odd):
+    def connect(options):
+        def unknown_host(*_, **__):
+            raise socket.gaierror
+
+        urllib3.util.connection.create_connection = unknown_host
+        return SocketConnection(options)
+
+    rows = JOBS["fetch_live_through_proxy"](spark, odd.folder, web=LiveWeb(connect)).collect()
+    assert all(row.error for row in rows)
+    assert sorted((row.request_id, row.outcome) for row in rows) == sorted(
+        (r.request_id, "failed" if b.valid(r.url) else "invalid_url") for r in odd.requests()
+    )
+
+
 def test_a_request_is_held_back_until_its_time(spark, servers):
     due = time.time() + 3
     request = spark.createDataFrame([(ECHO, datetime.fromtimestamp(due))], ["url", "not_before"])
