@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,22 +23,27 @@ from fetchframe.sources.links import NEXT_PAGE
 from fetchframe.sources.tables import Table
 from fetchframe.sources.web import Web
 
+# A feed that outlasts this many strides goes on with strides as long as all of them together.
+_SHORT_STRIDES = 4
+
 
 def walk_feeds(feeds: DataFrame, web: Web, pages: Table, stride: int = 32) -> DataFrame:
     """Walk each distinct ``feed_url`` to its end, store the pages and return them all.
 
-    All feeds advance by up to ``stride`` pages between two commits, and a later call goes on from
-    the last commit. A page's ``state`` is more, last, loop or broken.
+    All feeds advance by up to ``stride`` pages between two commits, the few very long ones later by
+    more, and a later call goes on from the last commit. A page's ``state`` is more, last, loop or
+    broken.
     """
     if not pages.exists():
         starts = feeds.withColumns({"n_stored": F.lit(0), "url": F.col("feed_url")})
         pages.append(_as_pages(web.walk(starts, NEXT_PAGE, stride)))
-    while True:
+    for n_strides in count(1):
         stored = pages.read()
         unfinished = materialize(_unfinished(feeds, stored))
         if unfinished.isEmpty():
             return stored
-        steps = web.walk(unfinished, NEXT_PAGE, stride)
+        reach = stride if n_strides < _SHORT_STRIDES else stride * _SHORT_STRIDES
+        steps = web.walk(unfinished, NEXT_PAGE, reach)
         pages.append(_as_pages(_until_a_stored_page(steps, stored)))
 
 

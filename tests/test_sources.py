@@ -14,8 +14,10 @@ from fetchframe import LiveWeb, RecordedArchives, RecordedWeb, Table, exchange,
 from fetchframe.cli import JOBS
 from fetchframe.client.sockets import SocketConnection
 from fetchframe.operators import downloads, estimates
+from fetchframe.operators.feeds import walk_feeds
 from fetchframe.operators.proxies import route
 from fetchframe.plans.lineage import materialize
+from fetchframe.schemas import PAIRS
 from fetchframe.sources import tables
 from fetchframe.sources.inputs import read_input
 from tests.brute_force import basics as b
@@ -196,6 +198,20 @@ def test_a_file_larger_than_a_segment_is_put_together_in_order(spark, odd):
     assert digests == {archive.url: b.md5(archive.content) for archive in odd.rows("archives")}
 
 
+def test_a_feed_of_many_strides_is_walked_until_it_loops(spark, table):
+    replies = spark.range(30).selectExpr(
+        "concat('http://f/', id) AS url",
+        "200 AS status",
+        f"cast(NULL AS {PAIRS}) AS raw_headers",
+        "binary(to_json(named_struct('items', array(1), 'next', string(id % 29 + 1)))) AS body",
+        "0 AS delay_ms",
+        "0 AS failed_tries",
+    )
+    pages = walk_feeds(spark.sql("SELECT 'http://f/0' AS feed_url"), RecordedWeb(replies), table, 3)
+    expected = [(n + 1, f"http://f/{n}", "loop" if n == 29 else "more") for n in range(30)]
+    assert sorted(pages.select("page_no", "url", "state").collect()) == expected
+
+
 def test_the_bloom_filter_is_small_and_rarely_wrong(spark):
     urls = spark.range(100_000).selectExpr("id", "concat('http://h/', id) AS url")
     blocks = materialize(estimates.bloom_filter(urls.where("id < 50000"), "url"))
