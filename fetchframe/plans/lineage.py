@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _written_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_writers: Counter[SparkSession] = Counter()
+_writers_lock = threading.Lock()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -24,14 +32,17 @@ def file_system(spark: SparkSession, path: str):
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, which every executor can reach."""
+    """A new path under ``spark.checkpoint.dir``, which every executor can reach.
+
+    An application that runs in one process may leave that unset. It then uses Spark's own working
+    folder, which Spark removes when the application ends.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="fetchframe-"))
-        shared = context.getCheckpointDir()
+        shared = f"file:{SparkFiles.getRootDirectory()}"
     return f"{shared.rstrip('/')}/fetchframe-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
@@ -54,19 +65,42 @@ def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
     """
     spark = read_with or rows.sparkSession
     path = temporary_path(spark, "stage")
-    rows.write.parquet(path)
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     copy = spark.read.schema(rows.schema).parquet(path)
     _written_copies[copy] = path
     return copy
 
 
-def discard(copy: DataFrame) -> None:
-    """Free a result of ``materialize`` early. Any other DataFrame is left alone."""
-    if path := _written_copies.pop(copy, None):
-        files, as_path = file_system(copy.sparkSession, path)
-        files.delete(as_path(path), True)
+def discard(*copies: DataFrame) -> None:
+    """Free results of ``materialize`` early. Any other DataFrame is left alone."""
+    for copy in copies:
+        if path := _written_copies.pop(copy, None):
+            files, as_path = file_system(copy.sparkSession, path)
+            files.delete(as_path(path), True)
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a value that must not be computed again by later filters on it."""
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, unless the user has set that option.
+
+    They would otherwise stay beside the written copy until the next full garbage collection.
+    """
+    with _writers_lock:
+        if is_ours := spark in _writers or spark.conf.get(_FREE_SHUFFLES, None) is None:
+            _writers[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            if is_ours:
+                _writers[spark] -= 1
+                if not _writers[spark]:
+                    del _writers[spark]
+                    spark.conf.unset(_FREE_SHUFFLES)
