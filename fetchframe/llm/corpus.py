@@ -56,13 +56,14 @@ def attach(docs: DataFrame, results: DataFrame, *more_keys: Column) -> tuple[Dat
 
     ``results`` starts with ``KEY`` and the values of ``more_keys``, and has at most one row for
     each. The keys are computed before the join, so a text is shuffled only if it is used later.
+    The results grow with the corpus, so they are never broadcast, however small their files are.
     """
     keys = [*key_columns(), *more_keys]
     own = {unused_name(docs, f"key{number}"): key for number, key in enumerate(keys)}
     name = unused_name(docs, "result")
     same = [F.col(mine) == F.col(name)[theirs] for mine, theirs in zip(own, results.columns)]
-    joined = docs.withColumns(own).join(results.select(F.struct("*").alias(name)), same, "left")
-    return joined.drop(*own), name
+    packed = results.select(F.struct("*").alias(name)).hint("merge")
+    return docs.withColumns(own).join(packed, same, "left").drop(*own), name
 
 
 def map_texts(compute: Callable[[list[bytes]], list[str]], text: ColumnOrName) -> Column:
