@@ -103,7 +103,8 @@ def quality_scores(spark: SparkSession, inputs: str) -> DataFrame:
     """How much each document resembles those labelled as good and not toxic; lower is closer."""
     docs, labels = read_input(spark, inputs, "documents"), read_input(spark, inputs, "labels")
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
-    scored = cross_entropy_difference(docs, docs.join(good, "doc_id", "left_semi"))
+    # The labels grow with the corpus, so they are not broadcast at any size.
+    scored = cross_entropy_difference(docs, docs.join(good.hint("merge"), "doc_id", "left_semi"))
     return scored.select("doc_id", "n_tokens", "target_bits", "background_bits", "score")
 
 
