@@ -1,36 +1,75 @@
-"""Following chains in which each URL points to at most one other.
-
-The chains are joined with themselves, so the number of joins grows far more slowly than their
-length, and only unfinished chains take part in the later ones.
-"""
+"""Following chains in which each URL points to at most one other."""
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetchframe.functions.text import last_item
-from fetchframe.plans.joins import lookup
+from fetchframe.plans.joins import lookup, shuffle_partitions
 from fetchframe.plans.lineage import materialize
 
+# A URL is a junction if this many links point to it; a session setting can change that.
+HOT_KEY_ROWS_SETTING = "spark.fetchframe.hot_key_rows"
+_HOT_KEY_ROWS = 20_000
+_MAX_JUNCTIONS = 1_000
+# Most chains are short, so few steps are taken before the finished ones are first set aside.
+_FIRST_STRIDE, _STRIDE = 3, 18
+
 
-def chain_paths(links: DataFrame, max_hops: int) -> DataFrame:
-    """For each ``url`` of ``(url, next_url, ...)``, the first ``max_hops`` links from it onward.
+class Chains:
+    """A table of ``(url, next_url, ...)``, written once in narrow form and followed on demand.
 
-    ``hops`` holds each link's columns but ``url``. A loop repeats until the list is full. Links
-    are first strung into stretches of about the square root of ``max_hops``, and these into paths.
+    Many chains lead to the same few URLs, such as a login page. The chains at such a junction are
+    spread over all partitions, and its own link is repeated to meet them.
     """
-    stride = math.ceil(math.sqrt(max_hops))
-    hop = F.struct(*(name for name in links.columns if name != "url"))
-    singles = materialize(links.select("url", F.array(hop).alias("hops")))
-    stretches = materialize(_string_together(singles, singles, stride))
 
-    unfinished = F.size("hops") == stride
-    longer = _string_together(stretches.where(unfinished), stretches, math.ceil(max_hops / stride))
-    paths = materialize(longer.withColumn("hops", F.slice("hops", 1, max_hops)))
-    return stretches.where(~unfinished).unionByName(paths)
+    def __init__(self, links: DataFrame):
+        hop = F.struct(*(name for name in links.columns if name != "url"))
+        self._links = materialize(links.select("url", hop.alias("hop")))
+        hot_rows = int(links.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
+        crowded = self._links.groupBy(F.xxhash64("hop.next_url")).count()
+        crowded = crowded.where(F.col("count") >= hot_rows).orderBy(F.desc("count"))
+        self._junctions = [url_hash for url_hash, _ in crowded.take(_MAX_JUNCTIONS)]
+
+    def paths(self, starts: DataFrame | None, max_hops: int) -> DataFrame:
+        """For each start ``url`` that has a link, the first ``max_hops`` links from it onward.
+
+        ``hops`` holds each link's columns but ``url``. A loop repeats until the list is full. Only
+        unfinished chains take further strides. Without ``starts``, all chains are followed.
+        """
+        firsts = self._links
+        if starts is not None:
+            firsts = starts.select("url").distinct().join(firsts, "url")
+        walking = firsts.select("url", F.array("hop").alias("hops"))
+        finished, n_hops = [], 1
+        while True:
+            reach = min(n_hops + _STRIDE if finished else _FIRST_STRIDE, max_hops)
+            walked, n_hops = materialize(self._advanced(walking, reach - n_hops)), reach
+            walking = walked.where(F.size("hops") == n_hops)
+            if n_hops == max_hops or walking.isEmpty():
+                return reduce(DataFrame.unionByName, finished, walked)
+            finished.append(walked.where(F.size("hops") < n_hops))
+
+    def _advanced(self, paths: DataFrame, n_steps: int) -> DataFrame:
+        """A finished path joins on its own URL with a salt that nothing has, and so stays put."""
+        salts = F.explode(F.sequence(F.lit(0), self._ways(F.col("url")) - 1))
+        onward = self._links.select(F.col("url").alias("tip"), salts.alias("salt"), "hop")
+        tip = F.col("hop.next_url")
+        salt = F.when(tip.isNull(), -1).otherwise(F.pmod(F.hash("url"), self._ways(tip)))
+        keys = F.coalesce(tip, "url").alias("tip"), salt.alias("salt")
+        hops = F.when(tip.isNull(), F.col("hops")).otherwise(F.concat("hops", F.array("hop")))
+        paths = paths.withColumn("hop", last_item("hops")).select("url", "hops", *keys)
+        for _ in range(n_steps):
+            joined = paths.join(onward, ["tip", "salt"], "left")
+            paths = joined.select("url", hops.alias("hops"), *keys)
+        return paths.select("url", "hops")
+
+    def _ways(self, url: Column) -> Column:
+        is_junction = F.xxhash64(url).isin(self._junctions) if self._junctions else F.lit(False)
+        return F.when(is_junction, 4 * shuffle_partitions(self._links)).otherwise(1)
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -67,21 +106,3 @@ def chain_ends(links: DataFrame) -> DataFrame:
         finished = finished.unionByName(moved.where(F.col("loops").isNotNull()))
         walking = moved.where(F.col("loops").isNull())
     return finished.drop("lowest")
-
-
-def _string_together(paths: DataFrame, pieces: DataFrame, n_pieces: int) -> DataFrame:
-    """Extend each path by the piece that starts at its tip, until it has ``n_pieces``.
-
-    A finished path joins on its own URL in a way that cannot match, so the page where many chains
-    end does not stay a hot key. Spark's skew handling covers the one join in which it is.
-    """
-    onward = pieces.select(F.array("url").alias("tip"), F.col("hops").alias("onward"))
-    tip = F.when(F.col("onward").isNull(), F.array("url", "url")).otherwise(
-        F.array(last_item("onward")["next_url"])
-    )
-    hops = F.coalesce(F.concat("hops", "onward"), "hops")
-    extended = ["url", hops.alias("hops"), tip.alias("tip")]
-    paths = paths.withColumn("tip", F.array(last_item("hops")["next_url"]))
-    for _ in range(n_pieces - 1):
-        paths = paths.join(onward, "tip", "left").select(*extended)
-    return paths.drop("tip")

@@ -2,62 +2,29 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, NumericType, StringType
 
-from fetchframe.plans.lineage import materialize
-
-# A key is hot if it seems to have at least this many rows; a session setting can change that.
-HOT_KEY_ROWS_SETTING = "spark.fetchframe.hot_key_rows"
-_HOT_KEY_ROWS = 20_000
-_MAX_HOT_KEYS = 1_000
-_SAMPLED_ROWS_IF_HOT = 50
-_SALTS_PER_PARTITION = 4
-# Narrowing a table costs one more pass over the rows; it pays from this many broadcast limits.
-_WORTH_NARROWING = 25
-_SALT = "_salt"
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join rows that may crowd on a few keys with a table that has few rows per key.
 
-    A table that Spark finds small enough to broadcast is simply joined. Otherwise the rows are
-    sampled first, so they must be free of side effects:
+    Adaptive execution broadcasts the table if it proves small, and else splits the partitions of
+    hot keys. But it splits only a join that has shuffles of its own, and not one that shares its
+    partitioning with an aggregate before or after it. So the keys are passed through an expression
+    that changes nothing but hides how they are partitioned.
 
-    - The rows of each hot key are spread over many partitions, and the table's rows for that key
-      are repeated to meet them.
-    - If the rows have few keys and the table is large, only the wanted part of it is shuffled.
-    - If they seem to have only hot keys, that part is written first, so that Spark knows its size
-      and can broadcast it. Then nothing is shuffled.
-
-    The keys must have the same types on both sides. ``how`` is ``left``, ``inner``, ``left_semi``
-    or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    table_bytes, broadcast_bytes = estimated_bytes(table), _broadcast_limit(table)
-    if rows.isStreaming or table_bytes <= broadcast_bytes:
-        return rows.join(table, keys, how)
-
-    key_hash = F.xxhash64(*keys)
-    sampled = _sampled_key_counts(rows, key_hash)
-    hot_keys = {key: count for key, count in sampled.items() if count >= _SAMPLED_ROWS_IF_HOT}
-    if hot_keys and hot_keys == sampled:
-        table = _wanted_part(table, rows, key_hash, written=True)
-    elif len(sampled) < _MAX_HOT_KEYS and table_bytes > _WORTH_NARROWING * broadcast_bytes > 0:
-        table = _wanted_part(table, rows, key_hash)
-    if not hot_keys or estimated_bytes(table) <= broadcast_bytes:
-        return rows.join(table, keys, how)
-
-    ways = _ways_to_split(key_hash, hot_keys, _SALTS_PER_PARTITION * shuffle_partitions(rows))
-    salted = rows.withColumn(_SALT, F.pmod(row_hash(rows), ways).cast("int"))
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    same_keys = {key: F.least(key, key) for key in keys}
+    joined = rows.withColumns(same_keys).join(table.withColumns(same_keys), keys, how)
+    return joined.withColumns(same_keys)
 
 
 def row_hash(rows: DataFrame) -> Column:
@@ -67,7 +34,7 @@ def row_hash(rows: DataFrame) -> Column:
     """
     scalars = (NumericType, StringType, DatetimeType)
     names = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, scalars)]
-    return F.xxhash64(F.lit(_SALT), *names)
+    return F.xxhash64(F.lit(len(names)), *names)
 
 
 def latest_per_key(
@@ -82,42 +49,6 @@ def latest_per_key(
     return rows.groupBy(*keys).agg(winner, *aggregates).select("*", "_winner.*").drop("_winner")
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the rows' size; for a table on disk, about the size of its files."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the rows' session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _sampled_key_counts(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """The commonest key hashes in a sample. They steer a join's layout, never its result."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
-    sample = rows.select(key_hash.alias("key")).sample(min(_SAMPLED_ROWS_IF_HOT / hot_rows, 1.0), 0)
-    return dict(sample.groupBy("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
-
-
-def _ways_to_split(key_hash: Column, hot_keys: dict[int, int], most: int) -> Column:
-    """A power of two that grows with a key's rows, so its table rows are not repeated in vain."""
-    keys_by_ways = defaultdict(list)
-    for key, count in hot_keys.items():
-        keys_by_ways[min(2 ** count.bit_length() // 4, most)].append(key)
-    tiers = (F.when(key_hash.isin(keys), ways) for ways, keys in keys_by_ways.items())
-    return F.coalesce(*tiers, F.lit(1))
-
-
-def _wanted_part(
-    table: DataFrame, rows: DataFrame, key_hash: Column, written: bool = False
-) -> DataFrame:
-    """The table less the keys that no row has, if the rows' keys prove few enough to broadcast."""
-    wanted = materialize(rows.select(key_hash.alias("_wanted")).distinct())
-    if estimated_bytes(wanted) > _broadcast_limit(wanted):
-        return table
-    part = table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
-    return materialize(part) if written else part

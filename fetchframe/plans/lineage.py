@@ -56,17 +56,19 @@ def temporary_path(spark: SparkSession, label: str) -> str:
     return f"{folder.toString()}/rows"
 
 
-def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, read_with: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute the rows once and continue from a written copy.
 
     The copy outlives lost executors, so reading it never sends a request again. Being Parquet, it
     also lets later steps prune columns and gives the optimizer its true size. ``read_with`` names
-    another session to continue in.
+    another session to continue in, and ``partition_by`` a last column to filter on cheaply.
     """
     spark = read_with or rows.sparkSession
     path = temporary_path(spark, "stage")
     with _freeing_shuffles(rows.sparkSession):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
     copy = spark.read.schema(rows.schema).parquet(path)
     _written_copies[copy] = path
     return copy

@@ -65,23 +65,31 @@ def with_running(
     result = result.withColumn(_PART, F.struct(*keys, _CHUNK))
 
     earlier_rows = _earlier(Window.partitionBy(*keys, _CHUNK).orderBy(*order))
+    so_far = chunked
     for columns in passes:
         totals = {
             name: spec.combine(spec.aggregate(spec.value).over(earlier_rows), F.col(_CARRY)[name])
             for name, spec in columns.items()
         }
         # Only a chunk's first group can have begun earlier: at most one carry per partition.
-        carries = F.broadcast(_carries(chunked, keys, columns))
-        result = chunked = result.join(carries, _PART, "left").withColumns(totals).drop(_CARRY)
+        carries = F.broadcast(_carries(so_far, chunked, keys, columns))
+        result = so_far = result.join(carries, _PART, "left").withColumns(totals).drop(_CARRY)
     return result.drop(_PART, _CHUNK)
 
 
-def _carries(chunked: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+def _carries(
+    rows: DataFrame, chunked: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
     """For each chunk that continues a group, the aggregates of the group's earlier chunks."""
     earlier = _earlier(Window.partitionBy(*keys).orderBy(_CHUNK))
     carried = (spec.aggregate(name).over(earlier).alias(name) for name, spec in columns.items())
+    # Only a chunk's first and last group can reach into another, so the rest is not aggregated.
+    part = F.struct(*keys, _CHUNK)
+    ends = chunked.groupBy(_CHUNK).agg(F.array(F.min(part), F.max(part)).alias("ends"))
+    ends = F.broadcast(ends.select(F.explode("ends").alias("_end")))
     return (
-        chunked.groupBy(*keys, _CHUNK)
+        rows.join(ends, part == F.col("_end"), "left_semi")
+        .groupBy(*keys, _CHUNK)
         .agg(*(spec.aggregate(spec.value).alias(name) for name, spec in columns.items()))
         .select(
             F.struct(*keys, _CHUNK).alias(_PART),

@@ -11,7 +11,7 @@ from fetchframe import protocol
 from fetchframe.functions.text import last_item, or_no_bytes
 from fetchframe.functions.urls import is_valid_url, without_fragment
 from fetchframe.options import FetchOptions
-from fetchframe.plans.chains import chain_paths
+from fetchframe.plans.chains import Chains
 from fetchframe.plans.joins import lookup
 from fetchframe.plans.lineage import with_costly_column
 from fetchframe.sources.links import REDIRECT
@@ -29,7 +29,7 @@ class RecordedWeb(Web):
     def __init__(self, replies: DataFrame, **settings: Any):
         super().__init__(**settings)
         self.replies = replies.fillna(0, ["delay_ms", "failed_tries"])
-        self._known_paths: dict[tuple, DataFrame] = {}
+        self._chains: dict[tuple, Chains] = {}
 
     def send(self, requests: DataFrame) -> DataFrame:
         options = self.options(requests.sparkSession)
@@ -85,7 +85,7 @@ class RecordedWeb(Web):
         next_url = F.get("_trail", F.col("step") + 1)
         loops = F.coalesce(F.array_position("_trail", next_url) <= F.col("step") + 1, F.lit(False))
         steps = (
-            lookup(starts, self.paths(link, max_steps), "url")
+            lookup(starts, self.paths(starts, link, max_steps), "url")
             .select(*carried, trail.alias("_trail"))
             .select("*", F.posexplode(visited).alias("step", "full_url"))
             .withColumns({"verb": F.lit("GET"), "next_url": next_url, "loops": loops})
@@ -94,21 +94,23 @@ class RecordedWeb(Web):
         answers = self.using(follow_redirects=False).send(steps)
         return answers.withColumnRenamed("full_url", "url").drop("verb")
 
-    def paths(self, link: Link, max_hops: int) -> DataFrame:
-        """The recorded chain of links from each ``url``, as ``hops`` of ``next_url``."""
+    def paths(self, starts: DataFrame, link: Link, max_hops: int) -> DataFrame:
+        """The recorded chain of links from each start ``url``, as ``hops`` of ``next_url``.
+
+        A stream's URLs are not known in advance, so for one all chains are followed.
+        """
         options = self.options(self.replies.sparkSession)
-        key = (link, max_hops, options.read_timeout_ms)
-        if key not in self._known_paths:
+        key = (link, options.read_timeout_ms)
+        if key not in self._chains:
             in_time = self.replies.where(F.col("delay_ms") <= options.read_timeout_ms)
             links = link.of_rows(in_time.where(is_valid_url("url")))
-            self._known_paths[key] = chain_paths(
-                links.select("url", "next_url", "failed_tries"), max_hops
-            )
-        return self._known_paths[key]
+            self._chains[key] = Chains(links.select("url", "next_url", "failed_tries"))
+        return self._chains[key].paths(None if starts.isStreaming else starts, max_hops)
 
     def _skip_redirects(self, asked: DataFrame, last: Column, options: FetchOptions) -> DataFrame:
         """Move ``final_url`` to the last URL that a request's final attempt would ask for."""
-        paths = self.paths(REDIRECT, options.max_redirects + 1).toDF("final_url", "_hops")
+        starts = asked.select(F.col("final_url").alias("url"))
+        paths = self.paths(starts, REDIRECT, options.max_redirects + 1).toDF("final_url", "_hops")
         followed = F.slice("_hops", 1, options.max_redirects)
         return (
             lookup(asked, paths, "final_url")

@@ -1,8 +1,8 @@
 """Recorded replies cut into files that tasks can read directly.
 
 A SQL function is called row by row and cannot join. To run one against a recording of any size,
-the replies are sharded by URL and the calling rows are sorted by shard, so that a task reads each
-of its shards once.
+the replies that the calls can reach are sharded by URL, and the calling rows are sorted by shard,
+so that a task reads each of its shards once.
 """
 
 from __future__ import annotations
@@ -15,31 +15,37 @@ from pyspark.sql import functions as F
 
 from fetchframe.client.replay import ReplayConnection
 from fetchframe.functions.pairs import complete_pairs
-from fetchframe.functions.text import or_no_bytes
+from fetchframe.functions.text import byte_count, or_no_bytes
 from fetchframe.functions.urls import is_valid_url, without_fragment
-from fetchframe.plans.joins import estimated_bytes, lookup, row_hash, shuffle_partitions
-from fetchframe.plans.lineage import materialize, temporary_path
+from fetchframe.plans.joins import lookup, row_hash, shuffle_partitions
+from fetchframe.plans.lineage import discard, materialize, temporary_path
 from fetchframe.sources.links import REDIRECT
 from fetchframe.sources.recorded import RecordedWeb
 
+_BYTES_PER_HEAD = 500
+
 
 class ShardedReplies:
     """Writes the shards under ``spark.checkpoint.dir``; ``connect`` opens a connection to them.
 
-    When redirects are followed, a shard also has a row for each URL that its URLs redirect to.
+    They answer the ``url`` values of ``wanted``. When redirects are followed, a shard also has a
+    row for each URL that its URLs redirect to.
     """
 
-    def __init__(self, web: RecordedWeb, shard_bytes: int = 4 << 20):
-        replies, spark = web.replies.where(is_valid_url("url")), web.replies.sparkSession
-        self._n_shards = max(math.ceil(estimated_bytes(replies) / shard_bytes), 1)
+    def __init__(self, web: RecordedWeb, wanted: DataFrame, shard_bytes: int = 16 << 20):
+        spark, options = wanted.sparkSession, web.options(wanted.sparkSession)
+        asked = wanted.where(is_valid_url("url")).select(without_fragment("url").alias("url"))
+        size = (byte_count("body") + _BYTES_PER_HEAD).alias("size")
+        urls = materialize(web.replies.select("url", size).join(asked.distinct(), "url"))
+        self._n_shards = max(math.ceil((urls.agg(F.sum("size")).first()[0] or 0) / shard_bytes), 1)
 
-        rows = replies.withColumn("shard", self._shard_of(F.col("url")))
-        options = web.options(spark)
-        if options.follow_redirects and self._n_shards > 1:
-            reached = web.paths(REDIRECT, options.max_redirects + 1).select(
+        reached = urls.select(self._shard_of(F.col("url")), "url")
+        if options.follow_redirects:
+            hops = web.paths(urls, REDIRECT, options.max_redirects + 1).select(
                 self._shard_of(F.col("url")), F.explode("hops.next_url").alias("url")
             )
-            rows = rows.unionByName(lookup(reached.distinct(), replies, "url"))
+            reached = reached.unionByName(hops.where(is_valid_url("url"))).distinct()
+        rows = lookup(reached, web.replies, "url")
 
         lines = complete_pairs("raw_headers")
         names, values = lines["name"].alias("names"), lines["value"].alias("values")
@@ -47,6 +53,7 @@ class ShardedReplies:
         shards = rows.select("shard", "url", head.alias("head"), or_no_bytes("body").alias("body"))
         folder = temporary_path(spark, "shards")
         shards.repartition("shard").write.parquet(folder, partitionBy="shard")
+        discard(urls)
         self.connect = partial(ReplayConnection, folder, self._n_shards)
 
     def cluster(self, rows: DataFrame, url: str) -> DataFrame:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from fetchframe.plans.joins import HOT_KEY_ROWS_SETTING
+from fetchframe.plans.chains import HOT_KEY_ROWS_SETTING
 from fetchframe.sources.tables import Table
 from tests.brute_force.basics import Tables
 from tests.fakes import FakeServers
@@ -16,7 +16,10 @@ from tests.odd_tables import write_odd_tables
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    HOT_KEY_ROWS_SETTING: "10",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    HOT_KEY_ROWS_SETTING: "3",
 }
 
 
@@ -25,6 +28,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.leafNodeDefaultParallelism", "2")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -73,6 +77,8 @@ def odd(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample():
     """Realistic tables, large enough to measure estimates and predictions."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the realistic tables")
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

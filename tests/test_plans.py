@@ -8,17 +8,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fetchframe.plans import lineage
-from fetchframe.plans.chains import chain_ends, chain_paths
+from fetchframe.plans.chains import Chains, chain_ends
 from fetchframe.plans.copies import thin_copies
 from fetchframe.plans.joins import lookup
 from fetchframe.plans.ordered import count_before, max_before, sum_before, with_running
-from tests.conftest import settings
 
 
 @pytest.fixture
 def crowded(spark):
     """Half of the rows share one key, and some have none."""
-    return spark.range(4000).selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 999, 7)) AS key")
+    rows = spark.range(0, 4000, numPartitions=8)
+    return rows.selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 999, 7)) AS key")
 
 
 def largest_share(rows):
@@ -34,30 +34,22 @@ def test_a_lookup_equals_the_plain_join(spark, as_if_large, crowded, how):
     assert Counter(lookup(crowded, table, "key", how).collect()) == Counter(expected)
 
 
-def test_a_lookup_spreads_a_hot_key(spark, as_if_large, crowded):
-    table = spark.range(1000).toDF("key")
+def test_a_lookup_spreads_a_hot_key_even_if_the_table_is_an_aggregate(as_if_large, crowded):
+    table = crowded.groupBy("key").count()
     assert largest_share(crowded.join(table, "key", "left")) > 0.5
     assert largest_share(lookup(crowded, table, "key")) < 0.25
 
 
-def test_only_the_wanted_part_of_a_large_table_is_shuffled(spark, capsys):
-    table = lineage.materialize(spark.range(200_000).selectExpr("id AS key", "hash(id) AS value"))
-    rows = spark.range(50).selectExpr("id * 7000 AS key")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
-        joined = lookup(rows, table, "key")
-        joined.explain()
-        assert Counter(joined.collect()) == Counter(rows.join(table, "key", "left").collect())
-    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+def test_a_lookup_computes_its_rows_once(spark, as_if_large, crowded):
+    n_computed = spark.sparkContext.accumulator(0)
 
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
 
-def test_rows_that_all_want_the_same_key_are_not_shuffled(spark, capsys):
-    table = lineage.materialize(spark.range(200_000).selectExpr("id AS key", "hash(id) AS value"))
-    rows = spark.range(100_000).selectExpr("id", "if(id = 77, 5L, 3L) AS key")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
-        joined = lookup(rows, table, "key")
-        joined.explain()
-        assert joined.where("value = hash(key)").count() == 100_000
-    assert "hashpartitioning" not in capsys.readouterr().out
+    joined = lookup(crowded.mapInArrow(counted, crowded.schema), spark.range(9).toDF("key"), "key")
+    assert len(joined.collect()) == n_computed.value == 4000
 
 
 def test_running_aggregates_equal_a_window_but_split_a_hot_key(as_if_large, crowded):
@@ -81,10 +73,19 @@ def test_thinning_keeps_every_key_but_few_of_its_copies(crowded):
 @pytest.mark.parametrize("max_hops", [1, 7])
 def test_paths_are_cut_at_the_wanted_length(spark, max_hops):
     links = spark.range(12).selectExpr("string(id) AS url", "string(id + 1) AS next_url")
-    paths = dict(chain_paths(links, max_hops).select("url", "hops.next_url").collect())
+    paths = dict(Chains(links).paths(None, max_hops).select("url", "hops.next_url").collect())
     assert paths == {str(n): [*map(str, range(n + 1, 13))][:max_hops] for n in range(12)}
 
 
+def test_only_the_wanted_chains_are_followed_and_their_junction_is_split(spark, as_if_large):
+    links = spark.range(103_000).selectExpr(
+        "if(id = 0, 'login', string(id)) AS url", "if(id = 0, 'home', 'login') AS next_url"
+    )
+    paths = Chains(links).paths(spark.range(1, 3000).selectExpr("string(id) AS url"), 2)
+    assert paths.groupBy("hops.next_url").count().collect() == [(["login", "home"], 2999)]
+    assert paths.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 1000
+
+
 def test_a_long_chain_and_a_long_loop_are_followed_to_their_ends(spark):
     links = spark.range(600).selectExpr(
         "lpad(id, 3, '0') AS url",
