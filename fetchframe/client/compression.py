@@ -2,49 +2,85 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 import zstandard
 
-from fetchframe.protocol import GZIP_MAGIC, ZSTD_MAGIC
+from fetchframe.protocol import GZIP_MAGIC, MAX_BODY_BYTES, ZSTD_MAGIC
 
-# A Spark row holds under 2 GiB, and here it holds a body next to its payload.
-MAX_PAYLOAD_BYTES = 1 << 30
 # How far zstd data may grow when its first frame states no size.
 _UNSTATED_ZSTD_GROWTH = 10
-# Input is fed in small steps, so that a bomb is noticed before it fills the memory.
-_STEP_BYTES = 4096
+# Input is fed in small steps, so that no step can fill the memory.
+_STEP_BYTES = 1024
 
 
-def unpack(body: bytes, max_bytes: int = MAX_PAYLOAD_BYTES) -> bytes | None:
-    """All members or frames of the body, joined.
+class Oversized(NamedTuple):
+    """An intact payload that is too large for one value."""
 
-    None if the body is not compressed, cut short, damaged, followed by other bytes or too large.
+    n_bytes: int
+    md5: str
+
+
+def unpack(body: bytes, max_bytes: int = MAX_BODY_BYTES) -> bytes | Oversized | None:
+    """All members or frames of the body, joined; above ``max_bytes``, their size and MD5.
+
+    None if the body is not compressed, cut short, damaged or followed by other bytes.
     """
+    if not body.startswith((GZIP_MAGIC, ZSTD_MAGIC)):
+        return None
+    pieces, held, size = unpacked_pieces(body), [], 0
     try:
-        if body.startswith(GZIP_MAGIC):
-            return _decode(body, partial(zlib.decompressobj, zlib.MAX_WBITS | 16), max_bytes)
-        if body.startswith(ZSTD_MAGIC):
-            stated = zstandard.frame_content_size(body)
-            limit = stated if stated >= 0 else _UNSTATED_ZSTD_GROWTH * len(body)
-            decompressor = zstandard.ZstdDecompressor(max_window_size=1 << 31)
-            return _decode(body, decompressor.decompressobj, min(limit, max_bytes))
-    except (zlib.error, zstandard.ZstdError):
-        pass
-    return None
-
-
-def _decode(body: bytes, new_decoder, max_bytes: int) -> bytes | None:
-    pieces, size, position = [], 0, 0
-    decoder = new_decoder()
-    while position < len(body):
+        for piece in pieces:
+            held.append(piece)
+            size += len(piece)
+            if size > max_bytes:
+                return _measured(chain(held, pieces))
+    except (zlib.error, zstandard.ZstdError, ValueError):
+        return None
+    return b"".join(held)
+
+
+def unpacked_pieces(body: bytes) -> Iterator[bytes]:
+    """The content of a gzip or zstd body, a little at a time. Damage raises an error."""
+    new_decoder, limit = partial(zlib.decompressobj, zlib.MAX_WBITS | 16), float("inf")
+    if body.startswith(ZSTD_MAGIC):
+        new_decoder = zstandard.ZstdDecompressor(max_window_size=1 << 31).decompressobj
+        stated = zstandard.frame_content_size(body)
+        limit = stated if stated >= 0 else _UNSTATED_ZSTD_GROWTH * len(body)
+
+    decoder, size, position = new_decoder(), 0, 0
+    while position < len(body) and size <= limit:
         if decoder.eof:
             decoder = new_decoder()
         step = body[position : position + _STEP_BYTES]
-        pieces.append(decoder.decompress(step))
+        piece = decoder.decompress(step)
         position += len(step) - len(decoder.unused_data)
-        size += len(pieces[-1])
-        if size > max_bytes:
-            return None
-    return b"".join(pieces) if decoder.eof else None
+        size += len(piece)
+        yield piece
+    if size > limit or not decoder.eof:
+        raise ValueError("the data is cut short or outgrows its size")
+
+
+def resized(pieces: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """The same bytes in pieces of one size, but for the last."""
+    held = bytearray()
+    for piece in pieces:
+        held += piece
+        while len(held) >= size:
+            yield bytes(held[:size])
+            del held[:size]
+    if held:
+        yield bytes(held)
+
+
+def _measured(pieces: Iterable[bytes]) -> Oversized:
+    md5, size = hashlib.md5(usedforsecurity=False), 0
+    for piece in pieces:
+        md5.update(piece)
+        size += len(piece)
+    return Oversized(size, md5.hexdigest())

@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 from typing import NamedTuple, Protocol
 
-from fetchframe.client.compression import unpack
-from fetchframe.protocol import URL_ORIGIN, URL_PARTS
+from fetchframe.client.compression import Oversized, unpack
+from fetchframe.protocol import MAX_BODY_BYTES, URL_ORIGIN, URL_PARTS
 
 Pairs = tuple[tuple[str, str], ...]
 
@@ -50,14 +50,19 @@ class Reply(NamedTuple):
         """The value of the last line with this name in any case."""
         return next(reversed(self.values(name)), None)
 
-    def payload(self) -> bytes:
-        """The body, unpacked if possible."""
-        unpacked = unpack(self.body)
+    def payload(self, max_bytes: int = MAX_BODY_BYTES) -> bytes | None:
+        """The body, unpacked if possible; None if that gives more than ``max_bytes``."""
+        unpacked = unpack(self.body, max_bytes)
+        if isinstance(unpacked, Oversized):
+            return None
         return self.body if unpacked is None else unpacked
 
 
 class Connection(Protocol):
-    """Makes single attempts. One is opened per task and called from several threads."""
+    """Makes single attempts. One is opened per task and called from several threads.
+
+    To download files of any size it also needs ``stream``, as ``SocketConnection`` has.
+    """
 
     def send(self, request: Request) -> Reply:
         """The answer, whatever its status; raises ``TransportError`` if none comes."""

@@ -3,14 +3,19 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
-from fetchframe.client.compression import unpack
-from fetchframe.functions.columns import ColumnOrName, built_once
+from fetchframe.client.compression import Oversized, resized, unpack, unpacked_pieces
+from fetchframe.functions.columns import ColumnOrName, as_column, built_once, let
+from fetchframe.functions.text import or_no_bytes
+from fetchframe.options import FetchOptions
 from fetchframe.protocol import GZIP_MAGIC, ZSTD_MAGIC
 
 _OUTPUT_BATCH_BYTES = 32 << 20
+_UNPACKED = pa.struct([("content", pa.binary()), ("n_bytes", pa.int64()), ("md5", pa.string())])
 
 
 def body_codec(body: ColumnOrName) -> Column:
@@ -23,30 +28,83 @@ def body_codec(body: ColumnOrName) -> Column:
 
 
 @built_once
-def unpacked_body(body: ColumnOrName) -> Column:
-    """The body with one layer of gzip or zstd undone; null if it has none or is damaged.
+def payload(body: ColumnOrName) -> Column:
+    """The body with one layer of gzip or zstd undone, or as it is if that fails; null is empty.
 
-    Only compressed bodies are handed to Python.
+    The result is null only if it is longer than the session's ``max_body_bytes`` allows.
     """
+    return let(_unpacked(body), lambda found: _content(found, body))
+
+
+@built_once
+def payload_md5(body: ColumnOrName) -> Column:
+    """The MD5 of the payload, whatever its size."""
+    return let(_unpacked(body), lambda found: _md5(found, body))
+
+
+def with_payload(rows: DataFrame, body: ColumnOrName = "body") -> DataFrame:
+    """Add ``payload``, its ``payload_bytes`` and ``payload_md5``, and whether it was ``unpacked``.
+
+    Where one value cannot hold the payload, it is null, and the column ``oversized`` has its
+    ``n_bytes``, its ``md5`` and the ``packed`` body, which ``payload_segments`` can unpack.
+    """
+    found = F.col("_unpacked")
+    facts = F.struct("_unpacked.n_bytes", "_unpacked.md5", as_column(body).alias("packed"))
+    columns = {
+        "unpacked": found.isNotNull(),
+        "payload": _content(found, body),
+        "payload_bytes": F.coalesce(found["n_bytes"], F.octet_length(_content(found, body))),
+        "payload_md5": _md5(found, body),
+        "oversized": F.when(found["md5"].isNotNull(), facts),
+    }
+    return rows.withColumn("_unpacked", _unpacked(body)).withColumns(columns).drop("_unpacked")
+
+
+def payload_segments(rows: DataFrame, key: str, segment_bytes: int) -> DataFrame:
+    """The ``oversized`` payloads of the rows, as ``key``, ``segment_no`` from 0 and ``content``."""
+    large = rows.where("oversized IS NOT NULL").select(key, "oversized.packed")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, packed in enumerate(batch["packed"]):
+                segments = resized(unpacked_pieces(packed.as_py()), segment_bytes)
+                for number, content in enumerate(segments):
+                    own = batch[key].slice(row, 1)
+                    yield pa.record_batch({key: own, "segment_no": [number], "content": [content]})
+
+    schema = StructType([large.schema[key]]).add("segment_no", "long").add("content", "binary")
+    return large.mapInArrow(cut, schema)
+
+
+@built_once
+def _unpacked(body: ColumnOrName) -> Column:
+    """Null for a body that is plain or damaged. Only compressed ones are handed to Python."""
     # Marked nondeterministic so that filters on the result are not given a copy of the call.
-    call = F.arrow_udf(_unpack_batches, "binary").asNondeterministic()
+    call = F.arrow_udf(_unpack_batches, from_arrow_type(_UNPACKED)).asNondeterministic()
     return call(F.nvl2(F.nullif(body_codec(body), F.lit("none")), body, F.lit(None)))
 
 
-def payload(body: ColumnOrName) -> Column:
-    """The unpacked body, or the body itself if it cannot be unpacked; null is empty."""
-    return F.coalesce(unpacked_body(body), body, F.lit(b""))
+def _content(unpacked: Column, body: ColumnOrName) -> Column:
+    return F.when(unpacked.isNull(), or_no_bytes(body)).otherwise(unpacked["content"])
+
+
+def _md5(unpacked: Column, body: ColumnOrName) -> Column:
+    return F.coalesce(unpacked["md5"], F.md5(_content(unpacked, body)))
 
 
 def _unpack_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    max_bytes = FetchOptions.from_task().max_body_bytes
     for bodies in batches:
         results, size = [], 0
-        for body in bodies.to_pylist():
-            result = None if body is None else unpack(body)
-            results.append(result)
-            size += len(result or b"")
+        for body in bodies.to_numpy(zero_copy_only=False):
+            result = None if body is None else unpack(body, max_bytes)
+            if isinstance(result, bytes):
+                results.append((result, None, None))
+                size += len(result)
+            else:
+                results.append((None, *result) if isinstance(result, Oversized) else None)
             if size >= _OUTPUT_BATCH_BYTES:
-                yield pa.array(results, pa.binary())
+                yield pa.array(results, _UNPACKED)
                 results, size = [], 0
         if results:
-            yield pa.array(results, pa.binary())
+            yield pa.array(results, _UNPACKED)

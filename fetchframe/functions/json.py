@@ -1,30 +1,78 @@
-"""Strict, typed access to JSON text, on Spark's variant type.
+"""Strict, typed access to JSON text of any size.
 
 A value that is missing or of another JSON type is null: "12.50" is no number, 2.0 no integer.
+Paths look like ``$.seller.name`` or ``$.tags[0]``.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
-from fetchframe.functions.bodies import payload
-from fetchframe.functions.columns import ColumnOrName, as_column, built_once, let
-from fetchframe.functions.text import utf8_text
+from fetchframe.client.json import parse_json, storable_text
+from fetchframe.functions.columns import ColumnOrName, as_column, let
+from fetchframe.plans.lineage import with_costly_column
 
 _ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _OPENS_VALUE = r'\A\s*[{\["tfn\d-]'
+# No shorter text has a number, a key, a string or a depth that is too much for Spark's parser.
+_ALWAYS_PARSED_BYTES = 1_000
+_TYPE_NAMES = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+
 
+@dataclass(frozen=True)
+class JsonField:
+    """What to read at a path: from Spark's variant, and from the same value in Python."""
 
-def json_document(text: ColumnOrName) -> Column:
-    """The text as a variant, or null unless all of it is one JSON value."""
-    return let(text, lambda bound: F.when(bound.rlike(_OPENS_VALUE), _parse_strictly(bound)))
+    path: str
+    sql_type: str
+    of_variant: Callable[[Column], Column]
+    of_value: Callable[[Any], Any]
 
 
-def json_object(text: ColumnOrName) -> Column:
-    """The text as a variant, or null unless it is a JSON object."""
-    return let(text, lambda bound: F.when(opens_object(bound), _parse_strictly(bound)))
+def with_json(rows: DataFrame, text: ColumnOrName, /, **fields: JsonField) -> DataFrame:
+    """Add one column for each of the fields, and ``is_json``: whether the text is one JSON value.
+
+    Spark parses the texts. It has limits on length and depth, so the long texts that it turns down
+    get a second opinion from Python.
+    """
+    text_column = F.col("_text")
+    may_be_json = text_column.rlike(_OPENS_VALUE)
+    parsed = let(
+        F.when(may_be_json, _parse_strictly(text_column, rows.sparkSession)),
+        lambda document: F.when(document.isNotNull(), _from_variant(document, fields)),
+    )
+    result_type = StructType.fromDDL(_struct_type(fields))
+    arrow_type = to_arrow_type(result_type)
+
+    def read(text: str | None) -> tuple | None:
+        try:
+            return None if text is None else _from_value(parse_json(text), fields)
+        except ValueError:
+            return None
+
+    def read_all(texts: pa.Array) -> pa.Array:
+        return pa.array(map(read, texts.to_numpy(zero_copy_only=False)), arrow_type)
+
+    doubtful = F.col("_json").isNull() & (F.octet_length("_text") >= _ALWAYS_PARSED_BYTES)
+    reread = F.arrow_udf(read_all, result_type).asNondeterministic()
+    result = F.coalesce("_json", reread(F.when(doubtful & may_be_json, text_column)))
+    columns = {name: F.col("_json")[name] for name in fields}
+    return (
+        with_costly_column(rows.withColumn("_text", as_column(text)), "_json", parsed)
+        .withColumn("_json", result)
+        .withColumns(columns | {"is_json": F.col("_json").isNotNull()})
+        .drop("_text", "_json")
+    )
 
 
 def opens_object(text: ColumnOrName) -> Column:
@@ -32,39 +80,48 @@ def opens_object(text: ColumnOrName) -> Column:
     return as_column(text).rlike(r"\A\s*\{")
 
 
-@built_once
-def body_object(body: ColumnOrName) -> Column:
-    """The JSON object in a wire body, compressed or not; null if it holds anything else."""
-    return json_object(utf8_text(payload(body)))
+def json_string(path: str) -> JsonField:
+    """The string at a path."""
+    return _scalar(path, "STRING", "string", (str,), storable_text)
 
 
-def json_string(document: ColumnOrName, path: str) -> Column:
-    """The string at a path such as ``$.seller.name``."""
-    return _typed(document, path, "STRING", "string")
-
-
-def json_integer(document: ColumnOrName, path: str) -> Column:
+def json_integer(path: str) -> JsonField:
     """The number at a path if it has no fraction or exponent and fits 64 bits."""
-    return _typed(document, path, "BIGINT", "bigint")
+    return _scalar(path, "BIGINT", "bigint", (int,), lambda n: n if -(2**63) <= n < 2**63 else None)
 
 
-def json_number(document: ColumnOrName, path: str) -> Column:
+def json_number(path: str) -> JsonField:
     """The number at a path, as a double."""
-    return _typed(document, path, "BIGINT|DECIMAL|DOUBLE", "double")
+    return _scalar(path, "BIGINT|DECIMAL|DOUBLE", "double", (int, float), float)
 
 
-def json_boolean(document: ColumnOrName, path: str) -> Column:
+def json_boolean(path: str) -> JsonField:
     """The boolean at a path."""
-    return _typed(document, path, "BOOLEAN", "boolean")
+    return _scalar(path, "BOOLEAN", "boolean", (bool,), bool)
+
 
+def json_text(path: str) -> JsonField:
+    """The value at a path, written as JSON again."""
+    return JsonField(path, "string", F.to_json, lambda value: json.dumps(value, separators=",:"))
 
-def json_array(document: ColumnOrName, path: str) -> Column:
-    """The elements of the array at a path, as variants."""
-    return F.try_variant_get(document, path, "array<variant>")
 
+def json_length(path: str) -> JsonField:
+    """The number of elements of the array at a path."""
+    return JsonField(path, "int", lambda array: F.array_size(_elements(array)), _if((list,), len))
 
-def json_field_types(document: ColumnOrName) -> Column:
-    """One ``(field, json_type)`` per top-level field of an object."""
+
+def json_items(path: str, /, **fields: JsonField) -> JsonField:
+    """The fields of each element of the array at a path. Their paths start at the element."""
+    return JsonField(
+        path,
+        f"array<{_struct_type(fields)}>",
+        lambda array: F.transform(_elements(array), lambda item: _from_variant(item, fields)),
+        _if((list,), lambda items: [_from_value(item, fields) for item in items]),
+    )
+
+
+def json_field_types(path: str) -> JsonField:
+    """One ``(field, json_type)`` for each field of the object at a path."""
 
     def describe(entry: Column) -> Column:
         schema = F.regexp_extract(F.schema_of_variant(entry["value"]), r"\A[A-Z]+", 0)
@@ -74,8 +131,15 @@ def json_field_types(document: ColumnOrName) -> Column:
         json_type = F.coalesce(F.try_element_at(names, schema), F.lit("number"))
         return F.struct(entry["key"].alias("field"), json_type.alias("json_type"))
 
-    fields = F.try_variant_get(document, "$", "map<string,variant>")
-    return F.transform(F.map_entries(fields), describe)
+    def of_variant(value: Column) -> Column:
+        entries = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+        return F.transform(entries, describe)
+
+    def of_value(value: dict) -> list[tuple[str, str]]:
+        return [(storable_text(key), _TYPE_NAMES.get(type(value[key]), "number")) for key in value]
+
+    sql_type = "array<struct<field:string,json_type:string>>"
+    return JsonField(path, sql_type, of_variant, _if((dict,), of_value))
 
 
 def row_as_json(rows: DataFrame) -> Column:
@@ -89,16 +153,15 @@ def row_as_json(rows: DataFrame) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
-def _parse_strictly(text: Column) -> Column:
+def _parse_strictly(text: Column, spark: SparkSession) -> Column:
     """Spark's parser, held to the JSON grammar in the two places where it departs from it.
 
     It rejects repeated keys, so it is told to accept them unless the session says otherwise. And it
     ignores whatever follows the first value, so the text is put in an array before its own digest:
     it was a single value exactly if that digest comes out second.
     """
-    conf = SparkSession.active().conf
-    if conf.get(_ALLOW_REPEATED_KEYS, None) is None:
-        conf.set(_ALLOW_REPEATED_KEYS, "true")
+    if spark.conf.get(_ALLOW_REPEATED_KEYS, None) is None:
+        spark.conf.set(_ALLOW_REPEATED_KEYS, "true")
 
     def parse(digest: Column) -> Column:
         return let(
@@ -112,6 +175,44 @@ def _parse_strictly(text: Column) -> Column:
     return let(F.md5(text), parse)
 
 
-def _typed(document: ColumnOrName, path: str, schemas: str, result_type: str) -> Column:
-    schema = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    return F.when(schema.rlike(rf"\A(?:{schemas})"), F.try_variant_get(document, path, result_type))
+def _scalar(path: str, schemas: str, sql_type: str, kinds: tuple, convert: Callable) -> JsonField:
+    def of_variant(value: Column) -> Column:
+        fits = F.schema_of_variant(value).rlike(rf"\A(?:{schemas})")
+        return F.when(fits, F.try_variant_get(value, "$", sql_type))
+
+    return JsonField(path, sql_type, of_variant, _if(kinds, convert))
+
+
+def _if(kinds: tuple[type, ...], convert: Callable) -> Callable:
+    return lambda value: convert(value) if type(value) in kinds else None
+
+
+def _elements(array: Column) -> Column:
+    return F.try_variant_get(array, "$", "array<variant>")
+
+
+def _struct_type(fields: dict[str, JsonField]) -> str:
+    members = (f"`{name}`:{field.sql_type}" for name, field in fields.items())
+    return f"struct<{','.join(members)}>"
+
+
+def _from_variant(document: Column, fields: dict[str, JsonField]) -> Column:
+    def read(field: JsonField) -> Column:
+        return field.of_variant(F.try_variant_get(document, field.path, "variant"))
+
+    return F.struct(*(read(field).alias(name) for name, field in fields.items()))
+
+
+def _from_value(document: Any, fields: dict[str, JsonField]) -> tuple:
+    def read(field: JsonField) -> Any:
+        value = document
+        for key, index in re.findall(r"\.([^.\[]+)|\[(\d+)\]", field.path):
+            if key and isinstance(value, dict) and key in value:
+                value = value[key]
+            elif index and isinstance(value, list) and int(index) < len(value):
+                value = value[int(index)]
+            else:
+                return None
+        return field.of_value(value)
+
+    return tuple(map(read, fields.values()))

@@ -8,7 +8,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fetchframe.functions.columns import ColumnOrName, as_column
+from fetchframe.functions.columns import ColumnOrName, as_column, let
 
 # No Spark value is longer than this.
 MAX_VALUE_BYTES = 2**31 - 1
@@ -68,7 +68,18 @@ def slice_bytes(data: ColumnOrName, offset: Column, length: Column) -> Column:
     return F.substr(data, position, size)
 
 
-def join_bytes(pieces: ColumnOrName) -> Column:
-    """Concatenate an array of byte strings in linear time."""
+def byte_segments(data: ColumnOrName, size: int) -> Column:
+    """The bytes as an array of pieces of one size, but for the last."""
+
+    def cut(bound: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.octet_length(bound), F.lit(1)), F.lit(size))
+        return F.transform(starts, lambda start: F.substr(bound, start, F.lit(size)))
+
+    return let(data, cut)
+
+
+def join_bytes(pieces: ColumnOrName, between: Column | str = "") -> Column:
+    """Concatenate an array of byte strings in linear time, with a text between them."""
     # Casts between binary and string leave the bytes as they are, valid UTF-8 or not.
-    return F.array_join(as_column(pieces).cast("array<string>"), "").cast("binary")
+    texts = as_column(pieces).cast("array<string>")
+    return F.call_function("array_join", texts, F.lit(between)).cast("binary")

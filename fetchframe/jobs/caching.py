@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fetchframe.jobs.workspace import Workspace, queued
 from fetchframe.operators import cache
-from fetchframe.operators.fetch import answer_payload, fetch_shared
+from fetchframe.operators.fetch import answer_md5, fetch_shared
 from fetchframe.options import FetchOptions
 from fetchframe.protocol import READ_VERBS
 from fetchframe.sources.web import Web
@@ -22,7 +22,7 @@ def fetch_distinct(
     answered = fetch_shared(
         queued(work.read("requests"), READ_VERBS, valid=True),
         work.web(follow_redirects=False),
-        columns=[*shared, F.md5(answer_payload()).alias("body_md5")],
+        columns=[*shared, answer_md5()],
         aggregates=[F.min("request_id").alias("leader_id"), F.count("*").alias("group_size")],
     )
     return answered.select("request_id", *shared, "body_md5")
@@ -41,7 +41,8 @@ def fetch_cached(
     if added.exists():
         entries = entries.unionByName(added.read())
     reads = queued(work.read("requests"), READ_VERBS, valid=True)
-    exchanges = cache.fetch_through_cache(reads, entries, work.web(follow_redirects=False))
+    servers = work.web(follow_redirects=False, cache=True)
+    exchanges = cache.fetch_through_cache(reads, entries, servers)
     added.append(cache.new_entries(exchanges, entries))
     return exchanges.select(
         "request_id",
@@ -49,7 +50,7 @@ def fetch_cached(
         "entry_id",
         "outcome",
         "status",
-        F.md5(answer_payload()).alias("body_md5"),
+        answer_md5(),
     )
 
 

@@ -7,34 +7,34 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fetchframe.functions.bodies import payload
-from fetchframe.functions.columns import let
+from fetchframe.functions.bodies import payload, with_payload
 from fetchframe.functions.headers import content_type, declared_length, last_header, media_type
 from fetchframe.functions.json import (
-    body_object,
-    json_array,
     json_boolean,
-    json_document,
     json_integer,
+    json_length,
     json_number,
     json_string,
+    with_json,
 )
-from fetchframe.functions.text import byte_count, utf8_text
+from fetchframe.functions.text import utf8_text
 from fetchframe.functions.times import instant
 from fetchframe.functions.urls import is_valid_url, url_origin
 from fetchframe.jobs.workspace import Workspace, queued
 from fetchframe.operators.fetch import (
     answer_payload,
+    body_size_and_md5,
     dead_letters,
     exchange,
     fetch,
     fetch_shared,
+    in_slices,
     response_summary,
 )
 from fetchframe.operators.proxies import route
 from fetchframe.operators.requests import address
 from fetchframe.plans.joins import lookup
-from fetchframe.plans.lineage import materialize, with_costly_column
+from fetchframe.plans.lineage import materialize
 from fetchframe.protocol import ANSWERED, FAILED, READ_VERBS, TIMED_OUT
 from fetchframe.sources.live import LiveWeb
 from fetchframe.sources.tables import Table
@@ -113,19 +113,18 @@ def get_json_records(
     """
     work = Workspace(spark, inputs, output, web, settings)
     answers = exchange(queued(work.read("requests"), ["GET"]), work.web()).where("status = 200")
-    parsed = with_costly_column(answers, "document", json_document(utf8_text(payload("body"))))
     fields = {
-        "sku": json_string("document", "$.sku"),
-        "name": json_string("document", "$.name"),
-        "price": json_number("document", "$.price"),
-        "stock": json_integer("document", "$.stock"),
-        "active": json_boolean("document", "$.active"),
-        "seller_zone": json_string("document", "$.seller.zone"),
-        "n_tags": F.array_size(json_array("document", "$.tags")),
+        "sku": json_string("$.sku"),
+        "name": json_string("$.name"),
+        "price": json_number("$.price"),
+        "stock": json_integer("$.stock"),
+        "active": json_boolean("$.active"),
+        "seller_zone": json_string("$.seller.zone"),
+        "n_tags": json_length("$.tags"),
     }
-    malformed = F.col("document").isNull() & (media_type("raw_headers") == "application/json")
+    malformed = ~F.col("is_json") & (media_type("raw_headers") == "application/json")
     typed = materialize(
-        parsed.withColumns(fields).select(
+        with_json(answers, utf8_text(payload("body")), **fields).select(
             "request_id", *fields, "final_url", F.when(malformed, F.col("body")).alias("body")
         )
     )
@@ -207,17 +206,16 @@ def pages_per_origin(
     requests = address(work.read("requests").where(is_valid_url("url")))
     urls = requests.where("verb = 'GET'").select("full_url").distinct()
     is_page = F.col("status") == 200
-    page = F.when(is_page, payload(F.when(is_page, F.col("body"))))
     return (
         exchange(urls, work.web())
-        .select(url_origin("full_url").alias("origin"), "outcome", page.alias("page"))
-        .select("origin", "outcome", byte_count("page").alias("size"), F.md5("page").alias("md5"))
-        .groupBy("origin")
+        .transform(with_payload, F.when(is_page, F.col("body")))
+        .withColumn("md5", F.when(is_page, F.col("payload_md5")))
+        .groupBy(url_origin("full_url").alias("origin"))
         .agg(
             F.count("*").alias("n_urls"),
             F.count_if(F.col("outcome") == FAILED).alias("n_failed"),
             F.count("md5").alias("n_pages"),
-            F.sum("size").alias("body_bytes"),
+            F.sum("payload_bytes").alias("body_bytes"),
             F.min("md5").alias("min_md5"),
         )
     )
@@ -240,17 +238,17 @@ def enrich_customers(
     lookups = customers.withColumns(
         {"url": F.lit(endpoint), "params": F.struct(F.col("c_mktsegment").alias("segment"))}
     )
-    discount = let(
-        F.when(F.col("status") == 200, body_object("body")),
-        lambda answer: F.struct(
-            json_integer(answer, "$.percent").alias("percent"),
-            json_string(answer, "$.tier").alias("tier"),
-        ),
-    )
-    enriched = fetch_shared(lookups, work.web(), ["status", discount.alias("discount")])
-    stored = work.table("customers").replace(
-        enriched.select(*customers.columns, "full_url", "status", "discount.*")
-    )
+
+    def discounts(answers: DataFrame) -> DataFrame:
+        text = F.when(F.col("status") == 200, utf8_text(payload("body")))
+        return with_json(
+            answers, text, percent=json_integer("$.percent"), tier=json_string("$.tier")
+        )
+
+    added = ["status", "percent", "tier"]
+    enriched = fetch_shared(lookups, work.web(), added, derive=discounts)
+    enriched = enriched.select(*customers.columns, "full_url", *added)
+    stored = work.table("customers").replace(enriched)
     return stored.select("c_custkey", "full_url", "status", "percent", "tier")
 
 
@@ -258,7 +256,8 @@ def _fetch_and_store(
     work: Workspace, requests: DataFrame, web: Web, failures: str = "quarantine"
 ) -> DataFrame:
     responses = work.table("responses")
-    responses.append(fetch(responses.missing(requests, "request_id"), web))
+    for part in in_slices(responses.missing(requests, "request_id"), web, "request_id"):
+        responses.append(fetch(part, web))
     stored = responses.read()
     unanswered = stored.where(F.col("outcome") != ANSWERED)
     work.table(failures).replace(dead_letters(work.read("requests"), unanswered, "request_id"))
@@ -276,11 +275,10 @@ def _fetch_outstanding(reads: DataFrame, responses: Table, web: Web, run: int) -
         )
     else:
         outstanding = reads.withColumn("attempt", F.lit(1))
-    fetched = fetch(outstanding, web).withColumns(
-        {
-            "attempts": F.col("attempt") - 1 + F.col("attempts"),
-            "last_run": F.lit(run),
-            "body_md5": F.md5("body"),
-        }
-    )
-    responses.upsert(fetched.drop("attempt"), ["request_id"])
+    counted = {
+        "attempts": F.col("attempt") - 1 + F.col("attempts"),
+        "last_run": F.lit(run),
+        "body_md5": body_size_and_md5()[1],
+    }
+    for part in in_slices(outstanding, web, "request_id"):
+        responses.upsert(fetch(part, web).withColumns(counted).drop("attempt"), ["request_id"])

@@ -5,36 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fetchframe.functions.bodies import body_codec, payload, unpacked_body
+from fetchframe.functions.bodies import body_codec, payload, with_payload
 from fetchframe.functions.columns import let
 from fetchframe.functions.headers import last_header, media_type
 from fetchframe.functions.json import (
-    body_object,
-    json_document,
+    JsonField,
     json_field_types,
     json_number,
     opens_object,
+    with_json,
 )
 from fetchframe.functions.text import ascii_lower, byte_count, trim, utf8_text
 from fetchframe.operators.log import LOG_ORDER, fetch_day, is_download, once_each, with_origin
 from fetchframe.plans.joins import lookup
-from fetchframe.plans.lineage import materialize, with_costly_column
+from fetchframe.plans.lineage import materialize
 
 
 def decompress(responses: DataFrame) -> DataFrame:
-    """Replace the wire ``body`` by ``codec``, ``unpacked``, ``wire_bytes`` and ``payload``."""
-    return (
-        responses.withColumn("_unpacked", unpacked_body("body"))
-        .withColumns(
-            {
-                "codec": body_codec("body"),
-                "unpacked": F.col("_unpacked").isNotNull(),
-                "wire_bytes": byte_count("body"),
-                "payload": F.coalesce("_unpacked", "body"),
-            }
-        )
-        .drop("_unpacked", "body")
-    )
+    """Replace the wire ``body`` by ``codec``, ``wire_bytes`` and what ``with_payload`` adds."""
+    wire = {"codec": body_codec("body"), "wire_bytes": byte_count("body")}
+    return with_payload(responses).withColumns(wire).drop("body")
 
 
 def savings_by_codec(log: DataFrame) -> DataFrame:
@@ -48,7 +38,7 @@ def savings_by_codec(log: DataFrame) -> DataFrame:
         ((F.col("codec") != "none") & ~F.col("unpacked")).alias("failed"),
         (label != F.col("codec")).alias("mislabeled"),
         "wire_bytes",
-        byte_count("payload").alias("payload_bytes"),
+        "payload_bytes",
     )
     return bodies.groupBy("media_type", "codec").agg(
         F.count("*").alias("n_responses"),
@@ -60,36 +50,29 @@ def savings_by_codec(log: DataFrame) -> DataFrame:
     )
 
 
-def json_answers(log: DataFrame) -> DataFrame:
-    """The non-empty application/json responses, with a ``state`` and the parsed ``document``.
+def json_answers(log: DataFrame, **fields: JsonField) -> DataFrame:
+    """The non-empty application/json responses, with a ``state`` and the given fields.
 
-    The state is ok, not_object, bad_json or bad_utf8; only an ok row has a document.
+    The state is ok, not_object, bad_json, bad_utf8, or too_large for a payload that no value can
+    hold.
     """
-    texts = (
-        log.where(media_type("raw_headers") == "application/json")
-        .withColumn("_payload", payload("body"))
-        .where(F.octet_length("_payload") > 0)
-        .withColumn("_text", utf8_text("_payload"))
-    )
+    payloads = with_payload(log.where(media_type("raw_headers") == "application/json"))
+    texts = payloads.where("payload_bytes > 0").withColumn("text", utf8_text("payload"))
     state = (
-        F.when(F.col("_text").isNull(), "bad_utf8")
-        .when(F.col("document").isNull(), "bad_json")
-        .when(~opens_object("_text"), "not_object")
+        F.when(F.col("payload").isNull(), "too_large")
+        .when(F.col("text").isNull(), "bad_utf8")
+        .when(~F.col("is_json"), "bad_json")
+        .when(~opens_object("text"), "not_object")
         .otherwise("ok")
     )
-    return (
-        with_costly_column(texts, "document", json_document("_text"))
-        .withColumn("state", state)
-        .withColumn("document", F.when(F.col("state") == "ok", F.col("document")))
-        .drop("_payload", "_text")
-    )
+    return with_json(texts, "text", **fields).select(*log.columns, state.alias("state"), *fields)
 
 
 def field_profile(log: DataFrame) -> DataFrame:
     """Per origin, top-level JSON field and type: how often and when 2xx answers had it."""
-    fields = json_field_types(body_object("body"))
     answers = with_origin(log.where(F.col("status").between(200, 299)))
-    objects = with_costly_column(answers, "fields", fields).where("fields IS NOT NULL")
+    parsed = with_json(answers, utf8_text(payload("body")), fields=json_field_types("$"))
+    objects = parsed.where("fields IS NOT NULL")
     # The extra null field stands for the answer itself, so one pass also counts the answers.
     counts = materialize(
         once_each(objects, "origin", "fetched_at", "fields")
@@ -111,8 +94,8 @@ def field_profile(log: DataFrame) -> DataFrame:
 
 def daily_series(log: DataFrame, field: str) -> DataFrame:
     """Per URL and day, the first, last, low and high value of a JSON number, and the one before."""
-    value = let(body_object("body"), lambda doc: json_number(doc, f"$.{field}"))
-    polls = with_costly_column(log.where(is_download()), "value", value).where("value IS NOT NULL")
+    text, value = utf8_text(payload("body")), json_number(f"$.{field}")
+    polls = with_json(log.where(is_download()), text, value=value).where("value IS NOT NULL")
     order = F.struct(*LOG_ORDER)
     days = (
         once_each(polls, "url", "fetched_at", "value")

@@ -55,7 +55,8 @@ def fetch_through_cache(reads: DataFrame, entries: DataFrame, web: Web) -> DataF
     matches = materialize(fresh_matches(reads, usable, options.cache_ttl_ms))
 
     misses = reads.join(matches, "request_id", "left_anti")
-    sent = materialize(exchange(misses.withColumn("request_headers", F.col("headers")), web))
+    misses = misses.withColumn("request_headers", F.col("headers"))
+    sent = materialize(exchange(misses, web.using(cache=False)))
     answers = entries.select("entry_id", "status", "raw_headers", "body")
     hits = lookup(matches, answers, "entry_id", "inner").withColumn("outcome", F.lit(ANSWERED))
     return sent.unionByName(hits, allowMissingColumns=True)

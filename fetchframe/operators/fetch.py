@@ -6,20 +6,21 @@ before sorting it or using it twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fetchframe.functions.bodies import payload
+from fetchframe.functions.bodies import payload, payload_md5, with_payload
 from fetchframe.functions.columns import ColumnOrName
 from fetchframe.functions.cookies import response_cookies
 from fetchframe.functions.headers import content_type, declared_length, header_map
 from fetchframe.functions.urls import url_origin
 from fetchframe.operators.requests import address, prepare, request_key
 from fetchframe.plans.joins import lookup
-from fetchframe.plans.lineage import materialize
+from fetchframe.plans.lineage import discard, materialize
 from fetchframe.protocol import ANSWERED, READ_VERBS
 from fetchframe.schemas import EXCHANGE
 from fetchframe.sources.live import LiveWeb
@@ -36,13 +37,16 @@ def fetch(requests: DataFrame, web: Web | None = None) -> DataFrame:
     the unpacked ``body``; an HTTP error status is data like any other. ``outcome``, ``error``,
     ``attempts``, ``n_redirects``, ``final_url`` and ``elapsed_ms`` say how it came about. The
     request's own headers and body are left out, so its credentials are not stored by accident.
+
+    With the ``cache`` setting on, identical reads that reach the same task share one request. A
+    body that unpacks to more than one value holds is null, and is described in ``oversized``.
     """
     return shape(exchange(requests, web))
 
 
 def exchange(requests: DataFrame, web: Web | None = None) -> DataFrame:
     """Like ``fetch``, but with the ``WIRE_COLUMNS``: headers and bodies as they travelled."""
-    added = set(StructType.fromDDL(EXCHANGE).names) - {"body"}
+    added = set(StructType.fromDDL(EXCHANGE).names) - {"body"} | {"oversized"}
     if taken := [name for name in requests.columns if name.lower() in added]:
         raise ValueError(f"the response needs the column names {taken}; rename or drop them first")
     web = web or LiveWeb()
@@ -58,13 +62,16 @@ def exchange(requests: DataFrame, web: Web | None = None) -> DataFrame:
 def shape(exchanges: DataFrame) -> DataFrame:
     """Turn ``raw_headers`` and a wire ``body`` into typed fields, null where ``status`` is."""
     answered = F.col("status").isNotNull()
-    return exchanges.select(
-        *(f"`{name}`" for name in exchanges.columns if name not in WIRE_COLUMNS),
+    carried = [name for name in exchanges.columns if name not in WIRE_COLUMNS]
+    row = F.struct(*(f"`{name}`" for name in carried)).alias("row")
+    return with_payload(exchanges.select(row, "status", "raw_headers", "body")).select(
+        "row.*",
         content_type("raw_headers").alias("content_type"),
         declared_length("raw_headers").alias("content_length"),
         F.when(answered, header_map("raw_headers")).alias("headers"),
         F.when(answered, response_cookies("raw_headers")).alias("cookies"),
-        answer_payload().alias("body"),
+        F.when(answered, F.col("payload")).alias("body"),
+        "oversized",
     )
 
 
@@ -73,16 +80,22 @@ def answer_payload() -> Column:
     return F.when(F.col("status").isNotNull(), payload("body"))
 
 
+def answer_md5() -> Column:
+    """The MD5 of ``answer_payload``, also where that is too large for one value."""
+    return F.when(F.col("status").isNotNull(), payload_md5("body")).alias("body_md5")
+
+
 def fetch_shared(
     reads: DataFrame,
     web: Web | None,
     columns: Sequence[ColumnOrName],
     aggregates: Sequence[Column] = (),
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Send identical reads once, and add ``columns`` of the exchange to every row that asked.
 
-    The columns are computed once per group and may use ``aggregates`` over its rows, so a body
-    that is only hashed or parsed is never copied to the askers.
+    The columns are computed once per group, so a body that is only hashed or parsed is never copied
+    to the askers. They may use ``aggregates`` over its rows, and what ``derive`` adds to exchanges.
     """
     keyed = address(reads)
     keyed = keyed.withColumn(_KEY, request_key(keyed))
@@ -91,18 +104,54 @@ def fetch_shared(
     groups = keyed.groupBy(_KEY).agg(*request, *aggregates)
     only_reads = F.assert_true(F.col("verb").isin(*READ_VERBS), "only reads can share a response")
     answers = exchange(groups.where(only_reads.isNull()), web)
+    if derive:
+        answers = derive(answers)
     return lookup(keyed, materialize(answers.select(_KEY, *columns)), _KEY).drop(_KEY)
 
 
+def in_slices(requests: DataFrame, web: Web, key: str) -> Iterator[DataFrame]:
+    """All the requests, in parts of about ``commit_rows`` that depend only on their ``key``.
+
+    A job that commits after each part repeats at most one of them when it is stopped. Asking a
+    recording again does no harm, so it gets them all at once.
+    """
+    if not web.is_live:
+        yield requests
+        return
+    staged = materialize(requests)
+    n_slices = math.ceil(staged.count() / web.options(requests.sparkSession).commit_rows)
+    if n_slices > 1:
+        numbered = staged.withColumn("_slice", F.pmod(F.xxhash64(key), n_slices))
+        sliced = materialize(numbered.hint("rebalance", "_slice"), partition_by="_slice")
+        for number in range(n_slices):
+            yield sliced.where(F.col("_slice") == number).drop("_slice")
+        discard(sliced)
+    else:
+        yield staged
+    discard(staged)
+
+
 def response_summary() -> list[Column]:
     """Flat columns that describe a typed response without holding it."""
+    return [*head_summary(), *body_size_and_md5()]
+
+
+def head_summary() -> list[Column]:
+    """The part of ``response_summary`` that is not about the body."""
     return [
         F.col("status"),
         F.col("content_type"),
         F.col("content_length"),
         F.array_size(F.map_keys("headers")).alias("n_headers"),
         F.array_size("cookies").alias("n_cookies"),
-        *size_and_md5("body"),
+    ]
+
+
+def body_size_and_md5() -> list[Column]:
+    """``body_bytes`` and ``body_md5`` of a typed response, also of an ``oversized`` one."""
+    return [
+        F.coalesce("oversized.n_bytes", F.octet_length("body")).alias("body_bytes"),
+        F.coalesce("oversized.md5", F.md5("body")).alias("body_md5"),
     ]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fetchframe.functions.bodies import payload
+from fetchframe.functions.bodies import payload, payload_md5, with_payload
 from fetchframe.functions.headers import cache_lifetime_seconds, last_header
 from fetchframe.functions.times import plus_seconds
 from fetchframe.operators.fetch import exchange
@@ -47,8 +47,7 @@ def as_conditional_requests(stale: DataFrame) -> DataFrame:
 
 def first_snapshot(log: DataFrame) -> DataFrame:
     """``url``, ``payload`` and ``payload_md5`` of every stored copy."""
-    copies = stored_copies(log, "body").select("url", payload("body").alias("payload"))
-    return copies.withColumn("payload_md5", F.md5("payload"))
+    return with_payload(stored_copies(log, "body")).select("url", "payload", "payload_md5")
 
 
 def snapshot_changes(snapshot: DataFrame, urls: DataFrame, web: Web) -> DataFrame:
@@ -66,12 +65,11 @@ def snapshot_changes(snapshot: DataFrame, urls: DataFrame, web: Web) -> DataFram
         .when(F.col("status").isin(*GONE_STATUSES), "deleted")
         .otherwise("kept")
     )
-    content = payload(F.when(is_whole, F.col("body")))
     is_written = F.col("action").isin("inserted", "updated")
     return (
         exchange(urls.join(known, "url", "left"), web)
-        .select("url", "status", "old_md5", content.alias("payload"))
-        .withColumn("payload_md5", F.md5("payload"))
+        .transform(with_payload, F.when(is_whole, F.col("body")))
+        .select("url", "status", "old_md5", "payload", "payload_md5")
         .withColumn("action", action)
         .withColumn("payload", F.when(is_written, F.col("payload")))
     )
@@ -91,7 +89,7 @@ def version_history(log: DataFrame) -> DataFrame:
     Only digests are sorted. Each version's payload is picked up from the log afterwards.
     """
     downloads = log.where(is_download())
-    fetches = once_each(downloads, "url", "fetched_at", F.md5(payload("body")).alias("payload_md5"))
+    fetches = once_each(downloads, "url", "fetched_at", payload_md5("body").alias("payload_md5"))
     previous = max_before(F.struct(*LOG_ORDER, "payload_md5"))
     changed = F.when(F.col("previous.payload_md5") == F.col("payload_md5"), 0).otherwise(1)
     version_no = (F.col("n_changes") + changed).cast("int").alias("version_no")

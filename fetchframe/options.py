@@ -6,8 +6,11 @@ from collections.abc import Callable
 from dataclasses import dataclass, fields
 from typing import Any
 
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
+from fetchframe.protocol import MAX_BODY_BYTES
+
 SETTING_PREFIX = "spark.fetchframe."
 
 
@@ -31,7 +34,9 @@ class FetchOptions:
         verify_tls: Check server certificates.
         cache: Let identical reads share one response.
         cache_ttl_ms: Age up to which a stored response may answer a read.
-        max_body_bytes: A longer body fails its request.
+        max_body_bytes: The most that one value holds. A payload that unpacks to more is described
+            in the column ``oversized``; a longer answer can only be downloaded in segments.
+        commit_rows: About how many live requests a job sends between two commits.
         on_error: "fail" stops the query at a bad URL or transport error; "keep" records it.
     """
 
@@ -52,14 +57,16 @@ class FetchOptions:
     verify_tls: bool = True
     cache: bool = True
     cache_ttl_ms: int = 1000
-    max_body_bytes: int = 1 << 30
+    max_body_bytes: int = MAX_BODY_BYTES
+    commit_rows: int = 1_000_000
     on_error: str = "fail"
 
     def __post_init__(self) -> None:
         if self.on_error not in ("fail", "keep"):
             raise ValueError(f"on_error must be 'fail' or 'keep', not {self.on_error!r}")
-        if self.timeout <= 0:
-            raise ValueError("timeout must be above 0")
+        for name in ("timeout", "commit_rows"):
+            if getattr(self, name) <= 0:
+                raise ValueError(f"{name} must be above 0")
         for name in ("retries", "max_redirects", "origin_concurrency", "cache_ttl_ms"):
             if getattr(self, name) < 0:
                 raise ValueError(f"{name} must not be negative")
@@ -76,6 +83,11 @@ class FetchOptions:
         """Keyword arguments win over session settings, which win over the defaults."""
         return cls(**(session_settings(spark) | overrides))
 
+    @classmethod
+    def from_task(cls) -> FetchOptions:
+        """Inside a task: Spark hands it the query's ``spark.*`` settings as local properties."""
+        return cls(**read_settings(TaskContext.get().getLocalProperty))
+
 
 def parse_setting(name: str, text: str) -> Any:
     """Read a setting written as text into the type of its ``FetchOptions`` field."""

@@ -27,10 +27,14 @@ URL_ORIGIN = r"(?s)\A.*?://[^/]*"
 
 DEFAULT_PROXY_PORT = 80
 
+# A Spark row holds under 2 GiB, and may have to hold a body next to its payload.
+MAX_BODY_BYTES = 1 << 30
+
 # Values of the ``outcome`` column.
 ANSWERED = "answered"
 FAILED = "failed"
 INVALID_URL = "invalid_url"
+HELD = "held"
 
 # Common values of the ``error`` column.
 MISSING_SCHEME = "URL has no scheme"

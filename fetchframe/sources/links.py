@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fetchframe.client.json import parse_json, storable_text
 from fetchframe.client.messages import Reply, resolve
 from fetchframe.client.sending import redirect_target
-from fetchframe.functions.columns import let
+from fetchframe.functions.bodies import payload
 from fetchframe.functions.headers import last_header, location_url
-from fetchframe.functions.json import body_object, json_array, json_string
+from fetchframe.functions.json import json_length, json_string, with_json
+from fetchframe.functions.text import utf8_text
 from fetchframe.functions.urls import resolve_url
 from fetchframe.plans.lineage import with_costly_column
 from fetchframe.protocol import REDIRECT_STATUSES
@@ -26,32 +26,25 @@ def _redirects(answers: DataFrame) -> DataFrame:
 
 
 def _next_pages(answers: DataFrame) -> DataFrame:
-    def next_url(page: Column) -> Column:
-        target = json_string(page, "$.next")
-        is_link = json_array(page, "$.items").isNotNull() & (target != "")
-        return F.when(is_link, let(target, lambda bound: resolve_url("url", bound)))
-
-    target = let(body_object("body"), next_url)
-    pages = answers.where(F.col("status") == 200)
-    return with_costly_column(pages, "next_url", target).where("next_url IS NOT NULL")
+    pages = with_json(
+        answers.where(F.col("status") == 200),
+        utf8_text(payload("body")),
+        n_items=json_length("$.items"),
+        target=json_string("$.next"),
+    )
+    linking = pages.where("n_items IS NOT NULL AND target != ''")
+    return linking.withColumn("next_url", resolve_url("url", "target"))
 
 
 def _next_page(url: str, reply: Reply) -> str | None:
     try:
-        page = json.loads(reply.payload().decode(), parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        page = parse_json((reply.payload() or b"").decode())
+    except ValueError:
         return None
     if reply.status != 200 or not isinstance(page, dict) or not isinstance(page.get("items"), list):
         return None
     target = page.get("next")
-    if not target or not isinstance(target, str):
-        return None
-    # JSON can spell half of a surrogate pair, which no Spark string can hold.
-    return resolve(url, target.encode(errors="replace").decode())
-
-
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+    return resolve(url, storable_text(target)) if target and isinstance(target, str) else None
 
 
 # The resolved Location of a 301, 302, 303, 307 or 308.

@@ -183,9 +183,11 @@ def test_unpacking_undoes_one_layer_and_notices_damage(data, pack):
     assert unpack(packed[:-1]) is None and unpack(packed + b"\0") is None
 
 
-def test_many_members_are_joined_and_bombs_are_refused():
+def test_many_members_are_joined_and_what_is_too_large_is_measured():
     assert unpack(gzip.compress(b"ab") * 5000) == b"ab" * 5000
-    assert unpack(gzip.compress(bytes(1 << 20)), max_bytes=1000) is None
+    large = gzip.compress(bytes(9 << 20))
+    assert unpack(large, max_bytes=1000) == (9 << 20, b.md5(bytes(9 << 20)))
+    assert unpack(large[:-1], max_bytes=1000) is None
     assert unpack(zstd(bytes(1 << 20), sized=False)) is None
 
 

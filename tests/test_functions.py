@@ -112,10 +112,36 @@ def test_cookies(evaluate):
     assert [each.asDict() for each in parsed] == list(lines.values())
 
 
-def test_json_is_strict_about_text_and_types(evaluate):
+def read_json(spark, texts, **fields):
+    rows = json.with_json(spark.createDataFrame([(x,) for x in texts], "x string"), "x", **fields)
+    return rows.select("is_json", *fields).collect()
+
+
+def test_json_is_strict_about_text_and_types(spark):
     texts = ['{"a":1}', '{"a":0,"a":1}']
     texts += ['{"a":1} x', '{"a":1},2', "{'a':1}", '{"a":"1"}', '{"a":1.0}']
-    assert evaluate(json.json_integer(json.json_object("x"), "$.a"), texts) == [1, 1] + [None] * 5
+    rows = read_json(spark, texts, a=json.json_integer("$.a"))
+    assert [row.a for row in rows] == [1, 1] + [None] * 5
+
+
+def test_json_that_is_too_much_for_spark_reads_like_any_other(spark):
+    values = ["1", "-0", "2.5", "1e2", str(2**63), "true", "null", r'"é\ud800\"["', '{"b":[],"c":1}']
+    values += ['[{"b":"x"},null,7]', "01", "NaN", "[1,]", '"\t"', "[}", '"open']
+    fields = {
+        "string": json.json_string("$.a"),
+        "integer": json.json_integer("$.a"),
+        "number": json.json_number("$.a"),
+        "boolean": json.json_boolean("$.a"),
+        "nested": json.json_string("$.a[0].b"),
+        "length": json.json_length("$.a"),
+        "types": json.json_field_types("$.a"),
+        "items": json.json_items("$.a", b=json.json_string("$.b"), text=json.json_text("$")),
+    }
+    fillers = ["0", "9" * 5000, "[" * 100_000 + "]" * 100_000]
+    texts = [f'{{"filler":{filler},"a":{value}}}' for filler in fillers for value in values]
+    broken_inside = "[" * 3000 + "," + "]" * 3000
+    *rows, broken = read_json(spark, [*texts, broken_inside], **fields)
+    assert rows == rows[: len(values)] * len(fillers) and not broken.is_json
 
 
 def test_large_payloads_leave_python_in_several_batches(evaluate):
