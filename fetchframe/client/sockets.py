@@ -6,7 +6,8 @@ import http.client
 import os
 import re
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import closing
 
 import urllib3
 from urllib3.exceptions import HTTPError, NewConnectionError
@@ -40,13 +41,29 @@ class SocketConnection:
         routes: Mapping[str, tuple[str, str]] | None = None,
     ):
         routes = {"": (options.proxy, options.proxy_credential), **(routes or {})}
-        self._routes = {prefix: _parse_proxy(*route) for prefix, route in routes.items()}
+        self._routes = {
+            prefix: _parse_proxy(address or options.proxy, login)
+            for prefix, (address, login) in routes.items()
+        }
         self._options = options
         self._credentials = credentials
         self._managers: dict[Proxy | None, urllib3.PoolManager] = {}
         self._lock = threading.Lock()
 
     def send(self, request: Request) -> Reply:
+        with closing(self.stream(request)) as parts:
+            reply, pieces, size = next(parts), [], 0
+            if request.partial_only and reply.status != 206:
+                return reply
+            for piece in parts:
+                size += len(piece)
+                if size > self._options.max_body_bytes:
+                    raise TransportError(protocol.BODY_TOO_LARGE)
+                pieces.append(piece)
+            return reply._replace(body=b"".join(pieces))
+
+    def stream(self, request: Request) -> Iterator[Reply | bytes]:
+        """The answer without its body, and then the body piece by piece."""
         if not re.match("(?i)https?://", request.url):
             raise TransportError("unsupported URL scheme")
         headers = urllib3.HTTPHeaderDict()
@@ -65,11 +82,9 @@ class SocketConnection:
                 preload_content=False,
                 decode_content=False,
             )
-            body = self._read_body(response, request)
+            yield from _parts(response)
         except (HTTPError, http.client.HTTPException, OSError, ValueError) as error:
             raise TransportError(_describe(error)) from None
-        lines = tuple((name, _header_text(value)) for name, value in response.headers.items())
-        return Reply(response.status, lines, body)
 
     def close(self) -> None:
         for manager in self._managers.values():
@@ -78,23 +93,6 @@ class SocketConnection:
     def _route(self, url: str) -> Proxy | None:
         return self._routes[max(filter(url.startswith, self._routes), key=len)]
 
-    def _read_body(self, response: urllib3.BaseHTTPResponse, request: Request) -> bytes:
-        pieces, size, complete = [], 0, False
-        try:
-            if request.partial_only and response.status != 206:
-                return b""
-            for piece in response.stream(_READ_BYTES, decode_content=False):
-                size += len(piece)
-                if size > self._options.max_body_bytes:
-                    raise TransportError(protocol.BODY_TOO_LARGE)
-                pieces.append(piece)
-            complete = True
-            return b"".join(pieces)
-        finally:
-            if not complete:
-                response.close()
-            response.release_conn()
-
     def _manager(self, proxy: Proxy | None) -> urllib3.PoolManager:
         with self._lock:
             if proxy not in self._managers:
@@ -134,6 +132,19 @@ class SocketConnection:
         return urllib3.make_headers(proxy_basic_auth=login)
 
 
+def _parts(response: urllib3.BaseHTTPResponse) -> Iterator[Reply | bytes]:
+    """A connection is reused only if its answer was read to the end."""
+    try:
+        lines = tuple((name, _header_text(value)) for name, value in response.headers.items())
+        yield Reply(response.status, lines)
+        yield from response.stream(_READ_BYTES, decode_content=False)
+    except BaseException:
+        response.close()
+        raise
+    finally:
+        response.release_conn()
+
+
 def _parse_proxy(address: str, credential_name: str) -> Proxy | None:
     if not address:
         return None

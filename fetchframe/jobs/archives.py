@@ -20,8 +20,8 @@ from fetchframe.operators.archives import (
     read_ranges_merged,
     split_captures,
 )
-from fetchframe.operators.fetch import fetch_shared, size_and_md5
-from fetchframe.plans.joins import latest_per_key
+from fetchframe.operators.fetch import exchange, size_and_md5
+from fetchframe.plans.joins import latest_per_key, lookup
 from fetchframe.plans.lineage import materialize
 from fetchframe.sources.tables import DELETED
 from fetchframe.sources.web import Web
@@ -168,19 +168,24 @@ def load_remote_csv(
     work = Workspace(spark, inputs, output, web, settings)
     starts = work.read("start_urls").where("kind = 'csv'").select("start_id", "url")
     text = F.when(F.col("status") == 200, utf8_text(payload("body"))).alias("text")
-    files = fetch_shared(starts, work.web(), ["status", "error", text])
-    lines = downloads.as_readings(downloads.csv_lines(files.select("start_id", "text")))
+    # A file is fetched and split once, however many starts share it.
+    answers = exchange(starts.select("url").distinct(), work.web())
+    texts = materialize(answers.select(F.struct("url").alias("file"), "status", "error", text))
+    typed = materialize(downloads.as_readings(downloads.csv_lines(texts.select("file", "text"))))
+    askers = starts.select("start_id", F.struct("url").alias("file"))
+    files = lookup(askers, texts.withColumn("has_text", F.col("text").isNotNull()), "file")
+    lines = lookup(askers, typed, "file", "inner").drop("file")
 
     why_no_text = F.when(F.col("status") == 200, "not UTF-8").otherwise(
         F.coalesce("error", F.concat(F.lit("status "), "status"))
     )
-    failed = files.where("text IS NULL").select("start_id", why_no_text.alias("reason"))
+    failed = files.where("NOT has_text").select("start_id", why_no_text.alias("reason"))
     bad_lines = lines.where("reason IS NOT NULL").select("start_id", "line_no", "line", "reason")
     work.table("quarantine").replace(bad_lines.unionByName(failed, allowMissingColumns=True))
 
     good = lines.where("reason IS NULL").drop("line", "reason")
     # One deleting row per file clears its old readings even when it now has no good line.
-    reloaded = files.where("text IS NOT NULL").select("start_id", F.lit(True).alias(DELETED))
+    reloaded = files.where("has_text").select("start_id", F.lit(True).alias(DELETED))
     readings = work.table("readings")
     readings.upsert(good.unionByName(reloaded, allowMissingColumns=True), ["start_id"])
     return readings.read()

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fetchframe.functions.bodies import unpacked_body
+from fetchframe.functions.bodies import with_payload
 from fetchframe.functions.columns import let, quotient
 from fetchframe.functions.ranges import byte_range, range_header
 from fetchframe.functions.text import ascii_lower, slice_bytes, utf8_text
@@ -21,6 +21,8 @@ from fetchframe.sources.web import Web
 
 # Latin-1 maps every byte to one character, which lets text functions cut binary records.
 _BYTES_AS_TEXT = "ISO-8859-1"
+# Ranges may overlap, so only this many are cut out of one answer at a time.
+_RANGES_AT_ONCE = 32
 
 
 def is_usable_range() -> Column:
@@ -33,9 +35,9 @@ def is_usable_range() -> Column:
 def read_ranges(index: DataFrame, web: Web) -> DataFrame:
     """Add ``range_value``, ``status``, ``result``, ``unpacked`` and ``record`` to index rows.
 
-    The result is read, range_ignored, missing, out_of_range, failed, or rejected for a row that
-    is not usable and is never sent. Only rows that were read have a record; when a server ignores
-    the range, its file is not downloaded.
+    The result is read, range_ignored, missing, out_of_range, failed, too_large for a record that no
+    value can hold, or rejected for a row that is not usable and is never sent. Only rows that were
+    read have a record; when a server ignores the range, its file is not downloaded.
     """
     return _as_records(_get_ranges(index, web), index.columns)
 
@@ -44,18 +46,22 @@ def read_ranges_merged(index: DataFrame, web: Web, block_bytes: int = 1 << 20) -
     """Like ``read_ranges`` for usable rows, but neighbouring ranges share one request.
 
     Ranges that touch or overlap are asked for together as long as they start in the same block of
-    their archive, which bounds the size of an answer. ``range_value`` is the shared range.
+    their archive, and a range that is longer than a block goes alone. That bounds the size of a
+    shared answer. ``range_value`` is the shared range.
     """
-    span = ["url", "run_no", "block_no"]
-    members = materialize(
-        with_byte_runs(index).withColumn("block_no", quotient("byte_offset", block_bytes))
-    )
+    own_range = F.struct("byte_offset", "byte_length")
+    grouping = {
+        "block_no": quotient("byte_offset", block_bytes),
+        "alone": F.when(F.col("byte_length") > block_bytes, own_range),
+    }
+    span = ["url", "run_no", *grouping]
+    members = materialize(with_byte_runs(index).withColumns(grouping))
     start, end = F.min("byte_offset"), F.max(F.col("byte_offset") + F.col("byte_length"))
     # Equal ranges are cut out once, so the list is no longer than the block has distinct ranges.
     spans = members.groupBy(*span).agg(
         start.alias("byte_offset"),
         (end - start).alias("byte_length"),
-        F.collect_set(F.struct("byte_offset", "byte_length")).alias("ranges"),
+        F.collect_set(own_range).alias("ranges"),
     )
 
     def cut_out(body: Column) -> Column:
@@ -63,14 +69,15 @@ def read_ranges_merged(index: DataFrame, web: Web, block_bytes: int = 1 << 20) -
             skipped = wanted["byte_offset"] - F.col("byte_offset")
             return wanted.withField("body", slice_bytes(body, skipped, wanted["byte_length"]))
 
-        return F.transform("ranges", piece)
+        return F.transform(F.slice("ranges", "first", _RANGES_AT_ONCE), piece)
 
-    answers = _get_ranges(spans, web)
+    firsts = F.sequence(F.lit(1), F.size("ranges"), F.lit(_RANGES_AT_ONCE))
+    answers = _get_ranges(spans.drop("alone"), web).withColumn("first", F.explode(firsts))
     pieces = answers.select("url", "range_value", "status", F.inline(let("body", cut_out)))
     past_the_end = (F.col("status") == 206) & (F.octet_length("body") == 0)
     pieces = pieces.withColumn("status", F.when(past_the_end, 416).otherwise(F.col("status")))
-    own_range = ["url", "byte_offset", "byte_length"]
-    return _as_records(lookup(members, pieces, own_range), index.columns)
+    served = lookup(members, pieces, ["url", "byte_offset", "byte_length"])
+    return _as_records(served, index.columns)
 
 
 def split_captures(records: DataFrame) -> DataFrame:
@@ -164,17 +171,18 @@ def _as_records(answers: DataFrame, carried: list[str]) -> DataFrame:
     status = F.col("status")
     result = (
         F.when(F.col("range_value").isNull(), "rejected")
+        .when(F.col("payload").isNull(), "too_large")
         .when(status == 206, "read")
         .when(status == 200, "range_ignored")
         .when(status == 404, "missing")
         .when(status == 416, "out_of_range")
         .otherwise("failed")
     )
-    return answers.withColumn("_unpacked", unpacked_body("body")).select(
+    return with_payload(answers).select(
         *carried,
         "range_value",
         result.alias("result"),
         "status",
-        F.when(status == 206, F.col("_unpacked").isNotNull()).alias("unpacked"),
-        F.when(status == 206, F.coalesce("_unpacked", "body")).alias("record"),
+        F.when(status == 206, F.col("unpacked")).alias("unpacked"),
+        F.when(status == 206, F.col("payload")).alias("record"),
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import time
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from contextlib import closing
+from contextlib import closing, suppress
 from dataclasses import replace
 from typing import Any
 
@@ -16,14 +18,18 @@ from pyspark.sql.types import StructType
 
 from fetchframe import schemas
 from fetchframe.client import sending
-from fetchframe.client.messages import Connection, Proxy, Request
+from fetchframe.client.compression import resized
+from fetchframe.client.messages import Connection, Proxy, Request, TransportError
 from fetchframe.client.sockets import SocketConnection
 from fetchframe.functions.urls import url_origin
 from fetchframe.options import FetchOptions
 from fetchframe.plans.joins import row_hash, shuffle_partitions
+from fetchframe.protocol import READ_VERBS
 from fetchframe.sources.web import SENDING_COLUMNS, Link, Web
 
 _LANE = "_lane"
+# Copying an answer is far cheaper than asking, so identical reads may crowd into few of the tasks.
+_TASKS_PER_SHARER = 32
 _OUTPUT_BATCH_BYTES = 16 << 20
 _OUTPUT_BATCH_ROWS = 2_000
 _STEP = f"step int, url string, {schemas.EXCHANGE}, next_url string, loops boolean"
@@ -40,6 +46,8 @@ class LiveWeb(Web):
     ``partitions`` is the number of sending tasks, by default the session's shuffle partitions.
     """
 
+    is_live = True
+
     def __init__(
         self,
         connect: Callable[[FetchOptions], Connection] = SocketConnection,
@@ -60,8 +68,29 @@ class LiveWeb(Web):
 
         return self._visit_rows(requests, visit, schemas.EXCHANGE, options)
 
+    def download(self, requests: DataFrame, segment_bytes: int) -> DataFrame:
+        options, connect = self.options(requests.sparkSession), self._connect
+        added = StructType.fromDDL("segment_no int, content binary")
+        added_schema = to_arrow_schema(added)
+
+        def segments(connection: Connection, rows: list[dict]) -> Iterator[tuple[int, list[dict]]]:
+            for index, row in enumerate(rows):
+                with suppress(TransportError):
+                    pieces = resized(_whole_file(connection, _request(row)), segment_bytes)
+                    for number, content in enumerate(pieces):
+                        yield index, [{"segment_no": number, "content": content}]
+
+        def download_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(connect(options)) as connection:
+                for batch in batches:
+                    results = segments(connection, batch.to_pylist())
+                    yield from _beside_rows(batch.drop_columns([_LANE]), results, added_schema)
+
+        result_schema = StructType(requests.schema.fields + added.fields)
+        return self._spread(requests, options).mapInArrow(download_batches, result_schema)
+
     def walk(self, starts: DataFrame, link: Link, max_steps: int) -> DataFrame:
-        options = replace(self.options(starts.sparkSession), follow_redirects=False)
+        options = replace(self.options(starts.sparkSession), follow_redirects=False, cache=False)
         headers = (("User-Agent", options.user_agent),)
         link_of_reply = link.of_reply
 
@@ -93,11 +122,13 @@ class LiveWeb(Web):
                 for batch in batches:
                     requests = batch.select(wanted).to_pylist()
                     lanes = batch[_LANE].drop_null().to_pylist() or range(len(requests))
-                    results = sending.run_concurrently(
-                        lambda index: list(visit(connection, requests[index])),
-                        lanes,
+                    groups = _askers(requests, options.cache)
+                    answers = sending.run_concurrently(
+                        lambda group: list(visit(connection, requests[groups[group][0]])),
+                        [lanes[askers[0]] for askers in groups],
                         options.max_concurrency,
                     )
+                    results = ((row, answer) for group, answer in answers for row in groups[group])
                     yield from _beside_rows(batch.drop_columns([_LANE]), results, added_schema)
 
         result_schema = StructType(rows.schema.fields + added.fields)
@@ -107,22 +138,47 @@ class LiveWeb(Web):
         """Deal the requests out to tasks, evenly unless their origins are limited.
 
         A limited origin has that many lanes in the whole cluster. A lane belongs to one task and
-        has one request in flight.
+        has one request in flight. With the cache on, identical reads are dealt to the same tasks.
         """
         # The count is explicit because requests are tiny, and Spark would merge their partitions.
         count = self._partitions or shuffle_partitions(rows)
         origin, has_own_limit = url_origin("full_url"), "origin_limit" in rows.columns
+        content = [name for name in ("sent_headers", "sent_body") if name in rows.columns]
+        place = F.xxhash64(row_hash(rows), *content)
+        if options.cache:
+            sharer = F.pmod(place, math.ceil(count / _TASKS_PER_SHARER))
+            same_read = F.xxhash64("verb", "full_url", "sent_headers", sharer)
+            place = F.when(F.col("verb").isin(*READ_VERBS), same_read).otherwise(place)
         if has_own_limit or options.origin_concurrency:
             limit = F.col("origin_limit") if has_own_limit else options.origin_concurrency
-            content = (name for name in ("sent_headers", "sent_body") if name in rows.columns)
-            lane = F.xxhash64(origin, F.pmod(F.xxhash64(row_hash(rows), *content), limit))
+            lane = F.xxhash64(origin, F.pmod(place, limit))
             return rows.withColumn(_LANE, lane).repartition(count, _LANE)
 
-        spread = rows.repartition(count).withColumn(_LANE, F.lit(None).cast("bigint"))
+        spread = rows.repartition(count, place) if options.cache else rows.repartition(count)
+        spread = spread.withColumn(_LANE, F.lit(None).cast("bigint"))
         if rows.isStreaming:
             return spread
         # A task takes one origin after another to reuse connections, each in an order of its own.
-        return spread.sortWithinPartitions(F.xxhash64(origin, F.spark_partition_id()))
+        return spread.sortWithinPartitions(F.xxhash64(origin, F.spark_partition_id()), place)
+
+
+def _askers(rows: list[dict], share_reads: bool) -> list[list[int]]:
+    """The positions of the rows that each request is sent for."""
+    groups = defaultdict(list)
+    for index, row in enumerate(rows):
+        groups[_request(row) if share_reads and row["verb"] in READ_VERBS else index].append(index)
+    return list(groups.values())
+
+
+def _whole_file(connection: Connection, request: Request) -> Iterator[bytes]:
+    """The body of an answer with status 200, in pieces if the connection can stream it."""
+    if not hasattr(connection, "stream"):
+        if (reply := connection.send(request)).status == 200:
+            yield reply.body
+        return
+    with closing(connection.stream(request)) as parts:
+        if next(parts).status == 200:
+            yield from parts
 
 
 def _request(row: dict) -> Request:
@@ -161,7 +217,7 @@ def _beside_rows(
     for index, outputs in results:
         indices += [index] * len(outputs)
         values += outputs
-        size += sum(len(output.get("body", b"")) for output in outputs)
+        size += sum(len(output.get("body") or output.get("content", b"")) for output in outputs)
         if size >= _OUTPUT_BATCH_BYTES or len(values) >= _OUTPUT_BATCH_ROWS:
             yield joined()
             indices, values, size = [], [], 0

@@ -8,21 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetchframe import protocol
-from fetchframe.functions.columns import let
+from fetchframe.functions.columns import let, quotient
 from fetchframe.functions.headers import last_header
 from fetchframe.functions.pairs import pair
-from fetchframe.functions.text import MAX_VALUE_BYTES, or_no_bytes, slice_bytes
+from fetchframe.functions.text import byte_count, or_no_bytes, slice_bytes
 from fetchframe.functions.urls import is_valid_url
 from fetchframe.plans.joins import lookup
 from fetchframe.plans.lineage import materialize
+from fetchframe.plans.pieces import join_pieces
 from fetchframe.sources.web import Web
 
 
 class RecordedArchives(Web):
     """A file server recorded as one row per ``url`` with ``honors_ranges`` and ``content``.
 
-    A file is never joined to its requests, which would copy it once for each. Requests are grouped
-    by the block they start in, and only the stretch that each group needs is cut out and shuffled.
+    A file is never joined to its requests, which would copy it once for each. It is cut once into
+    the disjoint blocks that anyone needs, and each answer is put together from those it covers.
     """
 
     def __init__(self, archives: DataFrame, block_bytes: int = 1 << 16, **settings: Any):
@@ -32,7 +33,12 @@ class RecordedArchives(Web):
 
     def send(self, requests: DataFrame) -> DataFrame:
         asked = materialize(self._with_spans(requests))
-        served = lookup(asked, self._stretches(asked), ["full_url", "_block"])
+        covered = asked.withColumn("_block", F.explode_outer(self._covered_blocks()))
+        offset = F.col("_block") * self._block_bytes
+        start = F.greatest("_start", offset)
+        piece = or_no_bytes(slice_bytes("_content", start - offset, F.col("_end") - start))
+        pieces = lookup(covered, self._blocks(covered), ["full_url", "_block"])
+        served = join_pieces(pieces.withColumn("_content", piece), "_row", "_block", "_content")
 
         valid = F.coalesce(is_valid_url("full_url"), F.lit(False))
         status = (
@@ -41,8 +47,7 @@ class RecordedArchives(Web):
             .when(F.col("_start") >= F.col("_size"), 416)
             .otherwise(206)
         )
-        start = F.col("_start")
-        body = or_no_bytes(slice_bytes("_stretch", start - F.col("_block"), F.col("_end") - start))
+        body = F.col("_content")
         length = F.when(~F.col("_ranged"), F.col("_size")).otherwise(F.octet_length(body))
         raw_headers = F.array(pair("Content-Length", F.zeroifnull(length)))
         return served.select(
@@ -59,7 +64,7 @@ class RecordedArchives(Web):
         )
 
     def _with_spans(self, requests: DataFrame) -> DataFrame:
-        """Add the bytes each request gets, ``_start`` up to ``_end``, and their first ``_block``.
+        """Add a ``_row`` number, the file's ``_size``, and the bytes from ``_start`` to ``_end``.
 
         ``_ranged`` says that a range was asked for and is honoured; it is null for unknown files.
         """
@@ -74,40 +79,34 @@ class RecordedArchives(Web):
         ranged = F.when(
             F.col("honors_ranges").isNotNull(), F.col("honors_ranges") & is_get & first.isNotNull()
         )
-        start = F.when(ranged, F.least(first, F.lit(MAX_VALUE_BYTES))).otherwise(0)
-        end = (
-            F.when(ranged, F.least(last, F.lit(MAX_VALUE_BYTES - 1)) + 1)
-            .when(wants_whole, MAX_VALUE_BYTES)
-            .otherwise(0)
-        )
+        size = F.col("_size")
+        start = F.when(ranged, F.least(first, size)).otherwise(0)
+        end = F.when(ranged, F.least(last, size - 1) + 1).when(wants_whole, size).otherwise(0)
+        files = self._archives.select("full_url", "honors_ranges", byte_count("content"))
         asking = requests.withColumn("_range", last_header("sent_headers", "Range"))
         return (
-            lookup(asking, self._archives.select("full_url", "honors_ranges"), "full_url")
+            lookup(asking, files.toDF("full_url", "honors_ranges", "_size"), "full_url")
             .withColumns({"_ranged": ranged, "_start": start, "_end": end})
-            .withColumn("_block", F.col("_start") - F.col("_start") % self._block_bytes)
+            .withColumn("_row", F.monotonically_increasing_id())
             .drop("_range", "honors_ranges")
         )
 
-    def _stretches(self, asked: DataFrame) -> DataFrame:
-        """Per file and block, the file's ``_size`` and the ``_stretch`` that requests need."""
-        # A file has at most 2 GiB, so this list is short: 32,768 blocks at the default size.
-        wanted = (
-            asked.groupBy("full_url", "_block")
-            .agg(F.max("_end").alias("_end"))
-            .groupBy("full_url")
-            .agg(F.collect_list(F.struct("_block", "_end")).alias("_spans"))
-        )
+    def _covered_blocks(self) -> Column:
+        """A file has under 2 GiB, so this list is short: 32,768 blocks at the default size."""
+        start, end = F.col("_start"), F.col("_end")
+        first, last = (quotient(position, self._block_bytes) for position in (start, end - 1))
+        return F.when(start < end, F.sequence(first, last))
+
+    def _blocks(self, covered: DataFrame) -> DataFrame:
+        """The ``_content`` of every block that a request covers."""
+        wanted = covered.groupBy("full_url").agg(F.collect_set("_block").alias("_blocks"))
 
         def cut_out(content: Column) -> Column:
-            def stretch(span: Column) -> Column:
-                block, end = span["_block"], span["_end"]
-                return F.struct(
-                    block.alias("_block"),
-                    F.octet_length(content).alias("_size"),
-                    slice_bytes(content, block, end - block).alias("_stretch"),
-                )
-
-            return F.transform("_spans", stretch)
+            def block(number: Column) -> Column:
+                data = slice_bytes(content, number * self._block_bytes, F.lit(self._block_bytes))
+                return F.struct(number.alias("_block"), data.alias("_content"))
+
+            return F.transform("_blocks", block)
 
         files = self._archives.join(wanted, "full_url")
         return files.select("full_url", F.inline(let("content", cut_out)))

@@ -9,8 +9,10 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fetchframe.client.messages import Reply
+from fetchframe.functions.text import byte_segments
 from fetchframe.options import FetchOptions
 
 # Optional columns that say how a request is to be sent; see ``Web.send``.
@@ -42,6 +44,9 @@ class Link:
 class Web(ABC):
     """Answers whole tables of requests. Keyword arguments are ``FetchOptions`` fields."""
 
+    # Whether sending has effects and takes time, so that it is worth saving progress and waiting.
+    is_live = False
+
     def __init__(self, **settings: Any):
         FetchOptions(**settings)
         self.settings = settings
@@ -69,6 +74,15 @@ class Web(ABC):
         - ``not_before``: the time until which it must be held back.
         """
 
+    def download(self, requests: DataFrame, segment_bytes: int) -> DataFrame:
+        """GET files of any size: each row gains ``segment_no`` from 0 and ``content``, repeatedly.
+
+        Only an answer with status 200 has segments. If it breaks off, the last ones are missing.
+        """
+        files = self.send(requests).where(F.col("status") == 200)
+        segments = F.posexplode(byte_segments("body", segment_bytes))
+        return files.select(*requests.columns, segments.alias("segment_no", "content"))
+
     def walk(self, starts: DataFrame, link: Link, max_steps: int) -> DataFrame:
         """GET each row's ``url``, then the URL that the answer links to, and so on.
 

@@ -14,6 +14,7 @@ from fetchframe import LiveWeb, RecordedArchives, RecordedWeb, Table, exchange,
 from fetchframe.cli import JOBS
 from fetchframe.client.sockets import SocketConnection
 from fetchframe.operators import downloads, estimates
+from fetchframe.operators.archives import read_ranges, read_ranges_merged
 from fetchframe.operators.feeds import walk_feeds
 from fetchframe.operators.proxies import route
 from fetchframe.plans.lineage import materialize
@@ -22,7 +23,7 @@ from fetchframe.sources import tables
 from fetchframe.sources.inputs import read_input
 from tests.brute_force import basics as b
 from tests.brute_force import sending
-from tests.checking import assert_same_rows
+from tests.checking import assert_columns, assert_same_rows
 from tests.fakes import ECHO, FakeServers, FakeSocket
 
 
@@ -83,6 +84,21 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert content(table.read()) == [(0,), (1,), (5,)]
 
 
+def test_a_table_is_listed_once_and_a_read_opens_only_the_commits_of_its_time(
+    spark, tmp_path, rows, monkeypatch
+):
+    table = Table(spark, str(tmp_path / "table"), (F.col("key"),) * 2)
+    table.upsert(rows("(0, 'a', false)"), ["key"])
+    assert table.version() == 1
+    monkeypatch.setattr(table, "_glob", None)
+    for values in ("(1, 'b', false), (2, 'c', false)", "(3, 'd', false)", "(2, 'e', true)"):
+        table.upsert(rows(values), ["key"])
+    nearby = table.read(during=(1, 2))
+    assert content(nearby) == [(1, "b")]
+    assert {path.split("/")[-2] for path in nearby.inputFiles()} == {"commit=2", "commit=4"}
+    assert content(table.read(during=(7, 9))) == []
+
+
 def test_a_replayed_batch_is_stored_once(spark, table):
     for batch_id in (0, 1, 1):
         assert content(table.append(spark.range(batch_id, batch_id + 1), batch_id)) == [(batch_id,)]
@@ -142,7 +158,9 @@ def test_unreachable_servers_and_odd_urls_fail_their_requests_but_not_the_job(sp
         urllib3.util.connection.create_connection = unknown_host
         return SocketConnection(options)
 
-    rows = JOBS["fetch_live_through_proxy"](spark, odd.folder, web=LiveWeb(connect)).collect()
+    result = JOBS["fetch_live_through_proxy"](spark, odd.folder, web=LiveWeb(connect))
+    assert_columns("fetch_live_through_proxy", result)
+    rows = result.collect()
     assert all(row.error for row in rows)
     assert sorted((row.request_id, row.outcome) for row in rows) == sorted(
         (r.request_id, "failed" if b.valid(r.url) else "invalid_url") for r in odd.requests()
@@ -187,17 +205,63 @@ def test_many_proxy_rules_are_joined_with_the_same_result(spark, odd):
     assert_same_rows(chosen.distinct().collect(), sending.proxy_routes(odd))
 
 
-def test_a_file_larger_than_a_segment_is_put_together_in_order(spark, odd):
+def test_a_file_larger_than_a_segment_is_put_together_in_order(spark, odd, monkeypatch):
+    monkeypatch.setattr(downloads, "_FAN_OUT", 2)
     archives = read_input(spark, odd.folder, "archives")
     server = RecordedArchives(archives, block_bytes=1000)
     sizes = materialize(downloads.file_sizes(archives.select("url"), server))
     segments = materialize(downloads.download_segments(sizes, server, 700, segment_bytes=5000))
-    in_ranges = segments.join(archives.where("honors_ranges"), "url", "left_semi")
-    assert in_ranges.agg(F.max(F.octet_length("content"))).first()[0] <= 5000
+    assert segments.agg(F.max(F.octet_length("content"))).first()[0] <= 5000
     digests = dict(downloads.check_files(sizes, segments).select("url", "file_md5").collect())
     assert digests == {archive.url: b.md5(archive.content) for archive in odd.rows("archives")}
 
 
+def test_a_server_that_ignores_ranges_can_send_more_than_one_value_holds(spark):
+    content = bytes(range(256)) * 100
+
+    def connect(options):
+        urllib3.util.connection.create_connection = lambda address, timeout, **_: FakeSocket(
+            address, timeout, [b"HTTP/1.1 200 OK\r\n\r\n" + content]
+        )
+        return SocketConnection(options)
+
+    sizes = spark.sql(f"SELECT 'http://a.example/file' AS url, {len(content)}L AS expected_bytes")
+    web = LiveWeb(connect, partitions=1, max_body_bytes=5000)
+    segments = materialize(downloads.download_segments(sizes, web, 1000, segment_bytes=4000))
+    file = downloads.check_files(sizes, segments).first()
+    assert (segments.count(), file.n_pieces, file.file_md5) == (7, 1, b.md5(content))
+
+
+@pytest.mark.parametrize("read", [read_ranges, read_ranges_merged])
+def test_far_too_large_lengths_in_many_blocks_give_the_rest_of_the_file(spark, read):
+    content = b"0123456789" * 200_000
+    archives = spark.sql(
+        "SELECT 'http://h/a' AS url, true AS honors_ranges, "
+        "binary(repeat('0123456789', int(200000 + id))) AS content FROM range(1)"
+    )
+    index = spark.range(20).selectExpr(
+        "id AS record_id",
+        "'http://h/a' AS url",
+        "id * 99999 AS byte_offset",
+        "if(id % 2 = 0, 1e15, 70000)::BIGINT AS byte_length",
+    )
+    records = read(index, RecordedArchives(archives))
+    rows = records.select("byte_offset", "byte_length", F.md5("record")).collect()
+    assert len(rows) == 20 and all(md5 == b.md5(content[at : at + n]) for at, n, md5 in rows)
+
+
+def test_identical_reads_share_a_request_unless_the_cache_is_off(spark, servers):
+    requests = spark.range(30).selectExpr(
+        "id", f"concat('{ECHO}', id % 2) AS url", "if(id < 5, 'POST', 'GET') AS method"
+    )
+    for cache, n_sent in ((True, 5 + 2), (False, 30)):
+        rows = fetch(requests, servers.web(cache=cache)).collect()
+        assert sorted((row.id, row.final_url) for row in rows) == [
+            (n, f"{ECHO}{n % 2}") for n in range(30)
+        ]
+        assert len(servers.asked()) == n_sent
+
+
 def test_a_feed_of_many_strides_is_walked_until_it_loops(spark, table):
     replies = spark.range(30).selectExpr(
         "concat('http://f/', id) AS url",
