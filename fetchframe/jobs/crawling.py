@@ -44,7 +44,8 @@ def page_through_feeds(
 ) -> DataFrame:
     """Walk paged JSON APIs to their end, storing each page with its payload in ``pages``.
 
-    Starts that share a URL share one walk. A rerun goes on from each walk's last stored page.
+    Starts that share a URL share one walk. After a stop, a rerun goes on from each walk's last
+    stored page; after a finished run it walks anew.
     """
     starts, pages = _walk_feeds(Workspace(spark, inputs, output, web, settings))
     described = pages.select("feed_url", "page_no", "url", "status", "n_items", "state")
@@ -56,7 +57,9 @@ def sync_feed_items(
 ) -> DataFrame:
     """Mirror paged change feeds into ``items``: the newest revision wins, and deletions apply.
 
-    Broken pages and elements without a sku or revision go to ``quarantine``.
+    Broken pages and elements without a sku or revision go to ``quarantine``. Every finished sync is
+    followed by a new walk. Items that it no longer finds are removed, unless their feed broke off;
+    those stay in the table, but are not in the report.
     """
     work = Workspace(spark, inputs, output, web, settings)
     starts, pages = _walk_feeds(work)
@@ -67,10 +70,14 @@ def sync_feed_items(
     work.table("quarantine").replace(ignored.unionByName(broken, allowMissingColumns=True))
 
     item = ["sku", "rev", "name", "price", "page_no", "n_versions", F.col("deleted").alias(DELETED)]
-    changes = lookup(starts, feeds.newest_items(elements), "feed_url", "inner")
-    items = work.table("items")
-    items.upsert(changes.select("start_id", *item), ["start_id", "sku"])
-    return items.read()
+    found = lookup(starts, feeds.newest_items(elements), "feed_url", "inner")
+    changes, items, key = found.select("start_id", *item), work.table("items"), ["start_id", "sku"]
+    if items.exists():
+        broken_off = starts.join(broken, "feed_url", "left_semi").select("start_id")
+        unseen = items.read().join(changes, key, "left_anti")
+        vanished = lookup(unseen, broken_off, "start_id", "left_anti")
+        changes = changes.unionByName(vanished.withColumn(DELETED, F.lit(True)))
+    return items.upsert(changes, key).where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
 
 
 def crawl_sites(
@@ -83,7 +90,7 @@ def crawl_sites(
 ) -> DataFrame:
     """Crawl outward from the start pages, fetching each URL once into ``responses``.
 
-    A rerun goes on after the last finished depth.
+    A rerun starts from the present start pages and fetches only what is not stored yet.
     """
     work = Workspace(spark, inputs, output, web, settings)
     pages = links.crawl(_starts(work, "site"), work.web(), work.table("responses"), max_depth)

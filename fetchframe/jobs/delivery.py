@@ -8,20 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fetchframe.functions.columns import let
 from fetchframe.functions.headers import content_type, location_url
-from fetchframe.functions.json import body_object, json_string, row_as_json
+from fetchframe.functions.json import json_string, row_as_json, with_json
 from fetchframe.functions.pairs import pairs_of
-from fetchframe.functions.text import byte_count
+from fetchframe.functions.text import byte_count, utf8_text
 from fetchframe.functions.urls import is_valid_url
 from fetchframe.jobs.workspace import Workspace, queued
 from fetchframe.operators.delivery import deliver, delivery_states, ndjson_batches, send_writes
-from fetchframe.operators.fetch import answer_payload, dead_letters, exchange
+from fetchframe.operators.fetch import answer_md5, answer_payload, dead_letters, exchange, in_slices
 from fetchframe.operators.requests import as_form_requests, as_upload_requests
 from fetchframe.plans.joins import latest_per_key
 from fetchframe.plans.lineage import materialize
 from fetchframe.protocol import ANSWERED, GONE_STATUSES, WRITE_VERBS
 from fetchframe.sources.inputs import over_all_cores
+from fetchframe.sources.tables import DELETED
 from fetchframe.sources.web import Web
 
 _CREATED_STATUSES = (201, 202, 303)
@@ -83,10 +83,10 @@ def post_rows_as_json(
     orders = over_all_cores(work.read("orders"))
     orders = orders.withColumn("o_orderdate", F.col("o_orderdate").cast("date"))
     bodies = orders.select("o_orderkey", row_as_json(orders).alias("body"))
-    ticket = let(body_object("body"), lambda doc: json_string(doc, "$.ticket"))
-    extra = [F.col("sent_body").cast("string"), ticket.alias("ticket")]
+    extra = [F.col("sent_body").cast("string"), utf8_text(answer_payload()).alias("answer")]
     posts = _posts(bodies, endpoint, "application/json")
     receipts = _deliver(work, posts, "o_orderkey", *extra, until_accepted=True)
+    receipts = with_json(receipts, "answer", ticket=json_string("$.ticket"))
     return receipts.select("o_orderkey", "sent_body", "sent_bytes", "outcome", "status", "ticket")
 
 
@@ -101,7 +101,8 @@ def post_rows_in_batches(
 ) -> DataFrame:
     """Export the documents to a bulk endpoint in repeatable batches of newline-delimited JSON.
 
-    A rerun sends the batches that were not yet accepted.
+    A rerun sends the batches that were not yet accepted or whose content has changed, and forgets
+    those that no longer exist.
     """
     work = Workspace(spark, inputs, output, web, settings)
     contents = [
@@ -112,8 +113,12 @@ def post_rows_in_batches(
     ]
     documents = work.read("documents").select("doc_id", "lang", "text")
     batches = ndjson_batches(documents, "doc_id", batch_rows, *contents)
-    posts = _posts(batches, endpoint, "application/x-ndjson")
-    receipts = _deliver(work, posts, "batch_no", until_accepted=True)
+    posts = _posts(batches, endpoint, "application/x-ndjson").withColumn("body_md5", F.md5("body"))
+    stored = work.table("receipts")
+    if stored.exists():
+        gone = stored.read().where((F.col("batch_no") - 1) * batch_rows >= documents.count())
+        stored.upsert(gone.withColumn(DELETED, F.lit(True)), ["batch_no"])
+    receipts = _deliver(work, posts, "batch_no", until_accepted=True, version="body_md5")
     return receipts.select(*batches.drop("body").columns, "sent_bytes", "outcome", "status")
 
 
@@ -129,9 +134,14 @@ def put_latest_state(
         ["queued_at", "request_id"],
         (F.count("*") - 1).alias("n_superseded"),
     )
-    unsent = receipts.missing(newest, "request_id")
-    sent = send_writes(unsent, work.web(follow_redirects=False), "request_id")
-    receipts.upsert(sent, ["full_url"])
+    if receipts.exists():
+        state = F.struct("queued_at", "request_id")
+        stored = receipts.read().select("full_url", state.alias("put"))
+        known = newest.join(stored, "full_url", "left")
+        newest = known.where(F.col("put").isNull() | (state > F.col("put"))).drop("put")
+    servers = work.web(follow_redirects=False)
+    for part in in_slices(newest, servers, "full_url"):
+        receipts.upsert(send_writes(part, servers, "request_id"), ["full_url"])
     result = (
         F.when(F.col("status").isNull(), "failed")
         .when(F.col("status") == 201, "created")
@@ -223,7 +233,7 @@ def create_then_read(
         F.when(F.col("url").isNotNull(), F.col("outcome")).alias("get_outcome"),
         F.col("status").alias("get_status"),
         content_type("raw_headers").alias("content_type"),
-        F.md5(answer_payload()).alias("body_md5"),
+        answer_md5(),
     )
 
 

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fetchframe.functions.bodies import payload
+from fetchframe.functions.bodies import payload_segments, with_payload
 from fetchframe.functions.headers import folded_lines, header, header_map, media_type
 from fetchframe.functions.json import json_integer, json_string
-from fetchframe.functions.text import byte_count, trim
+from fetchframe.functions.text import trim
 from fetchframe.functions.times import instant, plus_seconds
 from fetchframe.jobs.workspace import Workspace
 from fetchframe.operators import body_reports, header_reports
 from fetchframe.operators.fetch import response_summary, shape, size_and_md5
 from fetchframe.operators.log import as_replies, fetch_day, once_each
 from fetchframe.plans.lineage import with_costly_column
+from fetchframe.sources.exports import publish
 from fetchframe.sources.inputs import read_input
 
 _DAY_SECONDS = 86_400
@@ -33,12 +36,17 @@ def shape_responses(
         start, end = instant(day), plus_seconds(instant(day), F.lit(_DAY_SECONDS))
         log = log.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
 
+    def store(name: str, rows: DataFrame) -> None:
+        if day:
+            work.table(name).replace_partition(rows, "fetch_day", str(date.fromisoformat(day)))
+        else:
+            work.table(name).replace(rows, "fetch_day")
+
     unanswered = log.where("status IS NULL").drop("status", "raw_headers", "body").distinct()
-    work.table("unanswered").replace_partitions(unanswered, "fetch_day")
+    store("unanswered", unanswered.hint("rebalance", "fetch_day"))
     answered = log.where("status IS NOT NULL").drop("error").dropDuplicates(["response_id"])
-    responses = work.table("responses")
-    responses.replace_partitions(shape(answered), "fetch_day")
-    return responses.read().select("response_id", "fetch_day", *response_summary())
+    store("responses", shape(answered.hint("rebalance", "fetch_day")))
+    return work.table("responses").read().select("response_id", "fetch_day", *response_summary())
 
 
 def record_replies(spark: SparkSession, inputs: str, output: str | None = None) -> DataFrame:
@@ -93,12 +101,21 @@ def security_header_coverage(spark: SparkSession, inputs: str) -> DataFrame:
     return header_reports.header_coverage(read_input(spark, inputs, "raw_responses"))
 
 
-def decompress_bodies(spark: SparkSession, inputs: str, output: str | None = None) -> DataFrame:
-    """Unpack gzip and zstd bodies into ``payloads``, keeping the bytes wherever that fails."""
+def decompress_bodies(
+    spark: SparkSession, inputs: str, output: str | None = None, segment_bytes: int = 1 << 20
+) -> DataFrame:
+    """Unpack gzip and zstd bodies into ``payloads``, keeping the bytes wherever that fails.
+
+    A payload that is too large for one value is null there, and is stored in ``segments``.
+    """
     work = Workspace(spark, inputs, output)
     bodies = once_each(work.read("raw_responses").where("body IS NOT NULL"), "body")
-    payloads = body_reports.decompress(bodies).select("*", *size_and_md5("payload"))
-    return work.table("payloads").replace(payloads).drop("payload")
+    payloads = work.table("payloads").replace(body_reports.decompress(bodies))
+    segments = work.table("segments")
+    if segments.exists() or not payloads.where("oversized.md5 IS NOT NULL").isEmpty():
+        segments.replace(payload_segments(payloads, "response_id", segment_bytes))
+    sizes = ["wire_bytes", "payload_bytes", "payload_md5"]
+    return payloads.select("response_id", "codec", "unpacked", *sizes)
 
 
 def compression_savings(spark: SparkSession, inputs: str) -> DataFrame:
@@ -109,30 +126,35 @@ def compression_savings(spark: SparkSession, inputs: str) -> DataFrame:
 def export_usable_payloads(
     spark: SparkSession, inputs: str, output: str | None = None
 ) -> DataFrame:
-    """Export successful, non-empty downloads to ``payloads``, one folder per media type."""
+    """Export successful, non-empty downloads as plain Parquet, one folder per media type.
+
+    The export is the folder ``payloads``, and a rerun replaces it.
+    """
     work = Workspace(spark, inputs, output)
     downloads = work.read("raw_responses").where("method = 'GET' AND status IN (200, 206)")
     typed = with_costly_column(downloads, "media_type", media_type("raw_headers"))
+    described = ["response_id", "url", "status", "media_type", "payload_bytes"]
     payloads = (
         once_each(typed.where("media_type IS NOT NULL"), "url", "status", "media_type", "body")
-        .withColumns({"payload": payload("body"), "folder": _folder_name(F.col("media_type"))})
-        .withColumn("payload_bytes", byte_count("payload"))
+        .withColumn("folder", _folder_name(F.col("media_type")))
+        .hint("rebalance", "folder")
+        .transform(with_payload)
         .where("payload_bytes > 0")
+        .select(*described, "payload", "oversized", "folder")
     )
-    exported = work.table("payloads").replace(payloads.drop("body"), partition_by="folder")
-    return exported.drop("payload", "folder")
+    return publish(payloads, f"{work.output}/payloads", "folder").select(*described)
 
 
 def extract_json_fields(spark: SparkSession, inputs: str) -> DataFrame:
     """Pull nested fields out of the stored JSON answers, telling bad bytes from bad JSON."""
-    return once_each(
-        body_reports.json_answers(read_input(spark, inputs, "raw_responses")),
-        "state",
-        json_string("document", "$.sku").alias("sku"),
-        json_string("document", "$.seller.name").alias("seller_name"),
-        json_string("document", "$.tags[0]").alias("first_tag"),
-        json_integer("document", "$.error.code").alias("error_code"),
-    )
+    fields = {
+        "sku": json_string("$.sku"),
+        "seller_name": json_string("$.seller.name"),
+        "first_tag": json_string("$.tags[0]"),
+        "error_code": json_integer("$.error.code"),
+    }
+    answers = body_reports.json_answers(read_input(spark, inputs, "raw_responses"), **fields)
+    return once_each(answers, "state", *fields)
 
 
 def json_field_profile(spark: SparkSession, inputs: str) -> DataFrame:

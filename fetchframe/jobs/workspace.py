@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetchframe.functions.urls import is_valid_url
@@ -56,9 +56,9 @@ class Workspace:
         """An input table as a stream."""
         return stream_input(self.spark, self.inputs, name, self.table(f"landing/{name}"), batches)
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, span: tuple[Column, Column] | None = None) -> Table:
         """An output table."""
-        return Table(self.spark, f"{self.output}/{name}")
+        return Table(self.spark, f"{self.output}/{name}", span)
 
     def web(self, **defaults: Any) -> Web:
         """The servers, with the job's ``defaults`` for settings that the user did not choose."""
@@ -70,7 +70,8 @@ class Workspace:
 
     def _configured(self, web: Web, defaults: dict[str, Any]) -> Web:
         chosen = session_settings(self.spark) | web.settings | self._settings
-        return web.using(**({"on_error": "keep"} | defaults | chosen))
+        # A job accounts for every request's own attempts, so reads are shared only if asked for.
+        return web.using(**({"on_error": "keep", "cache": False} | defaults | chosen))
 
 
 def queued(requests: DataFrame, verbs: Sequence[str] = (), valid: bool = False) -> DataFrame:

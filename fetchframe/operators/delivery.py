@@ -15,7 +15,7 @@ from fetchframe.functions.json import row_as_json
 from fetchframe.functions.pairs import pairs_of, with_pair
 from fetchframe.functions.statuses import is_success
 from fetchframe.functions.text import byte_count, is_any_of
-from fetchframe.operators.fetch import WIRE_COLUMNS, exchange
+from fetchframe.operators.fetch import WIRE_COLUMNS, exchange, in_slices
 from fetchframe.operators.requests import address
 from fetchframe.plans.ordered import count_before, with_running
 from fetchframe.sources.tables import Table
@@ -55,13 +55,17 @@ def deliver(
     key: str,
     *extra: ColumnOrName,
     until_accepted: bool = False,
+    version: str | None = None,
 ) -> DataFrame:
     """Send the writes that have no receipt yet, store theirs, and return all receipts.
 
-    With ``until_accepted``, a write is also sent again if its stored receipt is not a 2xx.
+    With ``until_accepted``, a write is also sent again if its stored receipt is not a 2xx. With
+    ``version``, it is also sent again if that column differs from the receipt's.
     """
-    unsettled = receipts.missing(writes, key, "accepted" if until_accepted else "true")
-    receipts.upsert(send_writes(unsettled, web, key, *extra), [key])
+    identity = [key, version] if version else key
+    unsettled = receipts.missing(writes, identity, "accepted" if until_accepted else "true")
+    for part in in_slices(unsettled, web, key):
+        receipts.upsert(send_writes(part, web, key, *extra), [key])
     return receipts.read()
 
 

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fetchframe.functions.json import (
-    json_array,
     json_boolean,
     json_integer,
+    json_items,
+    json_length,
     json_number,
-    json_object,
     json_string,
+    json_text,
+    with_json,
 )
 from fetchframe.functions.text import utf8_text
 from fetchframe.operators.fetch import answer_payload
 from fetchframe.plans.joins import latest_per_key
-from fetchframe.plans.lineage import materialize, with_costly_column
+from fetchframe.plans.lineage import materialize
 from fetchframe.sources.links import NEXT_PAGE
 from fetchframe.sources.tables import Table
 from fetchframe.sources.web import Web
@@ -31,12 +33,12 @@ def walk_feeds(feeds: DataFrame, web: Web, pages: Table, stride: int = 32) -> Da
     """Walk each distinct ``feed_url`` to its end, store the pages and return them all.
 
     All feeds advance by up to ``stride`` pages between two commits, the few very long ones later by
-    more, and a later call goes on from the last commit. A page's ``state`` is more, last, loop or
-    broken.
+    more. A later call goes on from the last commit if the walk was stopped, and else walks anew. A
+    page's ``state`` is more, last, loop or broken.
     """
-    if not pages.exists():
+    if not pages.exists() or _unfinished(feeds, pages.read()).where("n_stored > 0").isEmpty():
         starts = feeds.withColumns({"n_stored": F.lit(0), "url": F.col("feed_url")})
-        pages.append(_as_pages(web.walk(starts, NEXT_PAGE, stride)))
+        pages.replace(_as_pages(web.walk(starts, NEXT_PAGE, stride)))
     for n_strides in count(1):
         stored = pages.read()
         unfinished = materialize(_unfinished(feeds, stored))
@@ -54,19 +56,20 @@ def feed_elements(pages: DataFrame) -> DataFrame:
     """
     good = pages.where(F.col("state") != "broken")
     usable = F.col("sku").isNotNull() & F.col("rev").isNotNull()
+    items = json_items(
+        "$.items",
+        element=json_text("$"),
+        sku=json_string("$.sku"),
+        rev=json_integer("$.rev"),
+        name=json_string("$.name"),
+        price=json_number("$.price"),
+        deleted=json_boolean("$.deleted"),
+    )
     return (
-        with_costly_column(good, "items", _page_items())
-        .select("feed_url", "page_no", F.posexplode("items").alias("position", "element"))
-        .withColumns(
-            {
-                "sku": json_string("element", "$.sku"),
-                "rev": json_integer("element", "$.rev"),
-                "name": json_string("element", "$.name"),
-                "price": json_number("element", "$.price"),
-                "deleted": json_boolean("element", "$.deleted"),
-            }
-        )
-        .withColumns({"usable": usable, "element": F.when(~usable, F.to_json("element"))})
+        with_json(good, utf8_text("payload"), items=items)
+        .select("feed_url", "page_no", F.posexplode("items").alias("position", "item"))
+        .select("feed_url", "page_no", "position", "item.*")
+        .withColumns({"usable": usable, "element": F.when(~usable, F.col("element"))})
     )
 
 
@@ -80,10 +83,6 @@ def newest_items(elements: DataFrame) -> DataFrame:
     )
 
 
-def _page_items() -> Column:
-    return json_array(json_object(utf8_text("payload")), "$.items")
-
-
 def _as_pages(steps: DataFrame) -> DataFrame:
     state = (
         F.when(F.col("n_items").isNull(), "broken")
@@ -91,9 +90,10 @@ def _as_pages(steps: DataFrame) -> DataFrame:
         .when(F.col("loops"), "loop")
         .otherwise("more")
     )
+    text = F.when(F.col("status") == 200, utf8_text("payload"))
     return (
         steps.withColumn("payload", answer_payload())
-        .withColumn("n_items", F.when(F.col("status") == 200, F.array_size(_page_items())))
+        .transform(with_json, text, n_items=json_length("$.items"))
         .select(
             "feed_url",
             (F.col("n_stored") + F.col("step") + 1).alias("page_no"),

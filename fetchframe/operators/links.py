@@ -19,21 +19,27 @@ _NOWHERE = -1
 
 
 def crawl(seeds: DataFrame, web: Web, pages: Table, max_depth: int) -> DataFrame:
-    """Fetch outward from each seed ``url``, breadth first, and return the stored responses.
+    """Fetch outward from each seed ``url``, breadth first, and return the responses reached.
 
     A row has the response, its ``depth``, its smallest ``parent_url`` and the ``targets`` it leads
-    to, by links or by a redirect. Each depth is one commit; a later call goes on after the last.
+    to, by links or by a redirect. Each depth's new responses are one commit to ``pages``. Depths
+    are not stored, as they depend on the seeds: a later call works them out again, and fetches only
+    the URLs that have no stored response.
     """
-    finished = pages.read().agg(F.max("depth")).first()[0] if pages.exists() else None
-    for depth in range(0 if finished is None else finished + 1, max_depth + 1):
-        if depth == 0:
-            found = seeds.select(F.lit(None).cast("string").alias("parent_url"), "url")
-        else:
-            parents = pages.read().where(F.col("depth") == depth - 1)
-            found = parents.select("url", F.explode("targets")).toDF("parent_url", "url")
+    found = seeds.select(F.lit(None).cast("string").alias("parent_url"), "url")
+    is_rerun, reached = pages.exists(), None
+    for depth in range(max_depth + 1):
         frontier = found.groupBy("url").agg(F.min("parent_url").alias("parent_url"))
-        pages.append(_visit(pages.missing(frontier, "url").withColumn("depth", F.lit(depth)), web))
-    return pages.read()
+        if reached is not None:
+            frontier = frontier.join(reached, "url", "left_anti")
+        frontier = materialize(frontier.withColumn("depth", F.lit(depth)))
+        reached = frontier if reached is None else reached.unionByName(frontier)
+        urls = frontier.select("url")
+        parents = pages.append(_visit(pages.missing(urls, "url") if is_rerun else urls, web))
+        if is_rerun:
+            parents = pages.read().join(urls, "url", "left_semi")
+        found = parents.select("url", F.explode("targets")).toDF("parent_url", "url")
+    return reached.join(pages.read(), "url")
 
 
 def broken_links(pages: DataFrame, web: Web) -> DataFrame:

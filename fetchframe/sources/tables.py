@@ -7,11 +7,12 @@ Nothing is overwritten or deleted, so a failed write cannot harm what was stored
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import asdict, dataclass
+from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,8 @@ DELETED = "_deleted"
 # Upserts are merged when they are read, so they are folded into one commit now and then.
 _MAX_MERGED_COMMITS = 50
 _MARKER = "_commit.json"
+# Parquet would buffer a hundred rows before it first looks at their size; a row can be a download.
+WIDE_ROWS = {"parquet.page.size.row.check.min": "1"}
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,11 @@ class _Commit:
     keys: list[str] | None = None
     partition_by: str | None = None
     batch_id: int | None = None
+    emptied: list[str] | None = None
+    span: list[int] | None = None
+
+    def may_overlap(self, low: int, high: int) -> bool:
+        return self.span is None or bool(self.span) and self.span[0] <= high and low <= self.span[1]
 
 
 class Table:
@@ -42,12 +50,18 @@ class Table:
 
     Every write returns the rows that it stored, read back from their files. With a ``batch_id``
     that the newest commit has already, a write is a replayed stream batch and is not repeated.
+
+    ``span`` gives the first and last moment of a row as whole numbers. Each commit then notes the
+    range that it covers, and ``read(during=...)`` opens no others. A row that replaces or deletes
+    another must cover its moments.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, span: tuple[Column, Column] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self._files, self._as_path = file_system(spark, self.path)
+        self._span = span
+        self._known: list[_Commit] = []
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make the rows the whole table."""
@@ -63,26 +77,38 @@ class Table:
         """Put the rows in the place of all stored rows with the same keys."""
         return self._change(rows, list(keys), batch_id)
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> DataFrame:
-        """Replace the partitions that occur in the rows."""
-        return self._commit(rows, partition_by=column)
+    def replace_partition(self, rows: DataFrame, column: str, value: str) -> DataFrame:
+        """Make the rows, which all have this value in the column, that whole partition."""
+        return self._commit(rows, partition_by=column, emptied=[f"{column}={value}"])
 
     def compact(self) -> DataFrame:
         """Fold all commits into one. The older folders are then unused and can be removed."""
-        rows, last = self.read(), next(self._commits())
+        rows, last = self.read(), self._commits()[-1]
         kept = {"partition_by": last.partition_by, "batch_id": last.batch_id}
         return self._commit(rows, whole=True, **kept)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(self._commits())
+        return bool(self._commits())
+
+    def version(self) -> int:
+        """The number of the newest commit, 0 if there is none."""
+        return self._commits()[-1].number if self.exists() else 0
+
+    def read(
+        self, matching: DataFrame | None = None, during: tuple[int, int] | None = None
+    ) -> DataFrame:
+        """The current rows.
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns equal those of a ``matching`` row."""
-        commits = list(self._commits())[::-1]
+        They can be narrowed to those whose key columns equal those of a ``matching`` row, and to
+        those whose span overlaps the range ``during``.
+        """
+        commits = self._commits()
         if not commits:
             raise FileNotFoundError(f"no table at {self.path}")
         last = commits[-1]
+        if during:
+            commits = [commit for commit in commits if commit.may_overlap(*during)] or [last]
         fields = [field for field in StructType.fromJson(last.schema) if field.name != DELETED]
         stored = StructType(fields[:]).add(DELETED, "boolean").add("commit", "integer")
         reader = self.spark.read.schema(stored).option("basePath", self.path)
@@ -93,9 +119,11 @@ class Table:
             rows = _newest_per_key(rows, last.keys, commits[0].number)
         if last.keys:
             rows = rows.where(~F.col(DELETED).eqNullSafe(True))
+        if during:
+            rows = rows.where((self._span[0] <= during[1]) & (self._span[1] >= during[0]))
         return rows.select(*(f"`{field.name}`" for field in fields))
 
-    def missing(self, rows: DataFrame, key: str, done: str = "true") -> DataFrame:
+    def missing(self, rows: DataFrame, key: str | list[str], done: str = "true") -> DataFrame:
         """The rows whose key has no stored row that meets the SQL condition ``done``."""
         if not self.exists():
             return rows
@@ -103,40 +131,60 @@ class Table:
 
     def newest_folder(self) -> str:
         """After ``replace`` or ``compact``, where the table lies as plain Parquet."""
-        return self._folder(next(self._commits()).number)
+        return self._folder(self.version())
 
     def _change(self, rows: DataFrame, keys: list[str] | None, batch_id: int | None) -> DataFrame:
-        if last := next(self._commits(), None):
+        if commits := self._commits():
+            last = commits[-1]
             if batch_id is not None and batch_id == last.batch_id:
                 return self.spark.read.schema(rows.schema).parquet(self._folder(last.number))
             if not last.whole and keys != last.keys:
                 raise ValueError(f"compact {self.path} before changing it by other keys")
-            if keys and len(list(self._commits())) >= _MAX_MERGED_COMMITS:
+            if keys and not self._span and len(commits) >= _MAX_MERGED_COMMITS:
                 self.compact()
         return self._commit(rows, keys=keys, batch_id=batch_id)
 
     def _commit(self, rows: DataFrame, **facts) -> DataFrame:
-        commit = _Commit(max(self._numbers(), default=0) + 1, rows.schema.jsonValue(), **facts)
-        folder = self._folder(commit.number)
-        rows.write.parquet(folder, partitionBy=commit.partition_by)
+        number = max([self.version(), *self._unknown_numbers()]) + 1
+        folder = self._folder(number)
+        rows.write.options(**WIDE_ROWS).parquet(folder, partitionBy=facts.get("partition_by"))
+        written = self.spark.read.schema(rows.schema).parquet(folder)
+        if self._span:
+            low, high = written.agg(F.min(self._span[0]), F.max(self._span[1])).first()
+            facts["span"] = [] if low is None else [low, high]
+        commit = _Commit(number, rows.schema.jsonValue(), **facts)
 
         draft = self._as_path(f"{folder}/_draft")
         with closing(self._files.create(draft, False)) as stream:
             stream.write(json.dumps(asdict(commit)).encode())
         if not self._files.rename(draft, self._as_path(f"{folder}/{_MARKER}")):
             raise OSError(f"could not commit {folder}")
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return written
 
-    def _commits(self) -> Iterator[_Commit]:
-        """The finished commits that make up the table, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
+    def _commits(self) -> list[_Commit]:
+        """The finished commits that make up the table, oldest first. Each marker is read once."""
+        newer = []
+        for number in reversed(self._unknown_numbers()):
             marker = self._as_path(f"{self._folder(number)}/{_MARKER}")
             if self._files.exists(marker):
                 with closing(self._files.open(marker)) as stream:
-                    commit = _Commit(**json.loads(stream.readAllBytes()))
-                yield commit
-                if commit.whole:
-                    return
+                    newer.append(_Commit(**json.loads(stream.readAllBytes())))
+                if newer[-1].whole:
+                    self._known = []
+                    break
+        self._known += reversed(newer)
+        return self._known
+
+    def _unknown_numbers(self) -> list[int]:
+        """The folders after the known commits. Numbers have no gaps, so one listing is enough."""
+
+        def is_there(number: int) -> bool:
+            return self._files.exists(self._as_path(self._folder(number)))
+
+        if self._known and is_there(self._known[-1].number):
+            return list(takewhile(is_there, count(self._known[-1].number + 1)))
+        self._known = []
+        return sorted(int(path.rpartition("=")[2]) for path in self._glob(f"{self.path}/commit=*"))
 
     def _data_folders(self, commits: list[_Commit]) -> list[str]:
         """The folders of the commits; of a partitioned table, each partition's newest folder."""
@@ -144,15 +192,15 @@ class Table:
         column = commits[-1].partition_by
         if column is None or len(folders) == 1:
             return folders
-        paths = (path for folder in folders for path in self._glob(f"{folder}/{column}=*"))
-        return list({path.rpartition("/")[2]: path for path in paths}.values()) or folders[-1:]
+        newest = {}
+        for commit, folder in zip(commits, folders):
+            newest |= dict.fromkeys(commit.emptied or ())
+            newest |= {path.rpartition("/")[2]: path for path in self._glob(f"{folder}/{column}=*")}
+        return list(filter(None, newest.values())) or folders[-1:]
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/commit={number}"
 
-    def _numbers(self) -> list[int]:
-        return [int(path.rpartition("=")[2]) for path in self._glob(f"{self.path}/commit=*")]
-
     def _glob(self, pattern: str) -> list[str]:
         found = self._files.globStatus(self._as_path(pattern)) or ()
         return [status.getPath().toString() for status in found]

@@ -165,6 +165,33 @@ def test_uploads_name_their_boundary(run, output):
     assert ids(output("quarantine"), "upload_id") == ids(unanswered, "upload_id")
 
 
+def test_deletes_without_a_url_and_forms_without_an_answer_are_quarantined(run, odd, output):
+    run("bulk_delete")
+    invalid = [r.request_id for r in odd.requests(["DELETE"]) if not b.valid(r.url)]
+    assert invalid and ids(output("quarantine")) == sorted(invalid)
+
+    output.path += "-forms"
+    unanswered = [row for row in run("submit_forms")[0] if row.status is None]
+    assert unanswered and ids(output("quarantine"), "post_id") == ids(unanswered, "post_id")
+
+
+def test_rows_are_posted_again_until_accepted(run):
+    rows, _ = run("post_rows_as_json", check=False, endpoint="https://down.example/")
+    assert len(run("post_rows_as_json")[1]) == len(rows)
+    assert run("post_rows_as_json")[1] == []
+
+
+def test_only_the_latest_capture_of_a_page_is_asked_for(run):
+    rows, asked = run("extract_latest_captures", check=False)
+    assert len(asked) == len({row.page_url for row in rows}) < sum(row.n_captures for row in rows)
+
+
+def test_records_that_differ_from_their_digest_are_listed(spark, odd, output):
+    rows = check_job(spark, "verify_archive_digests", odd, output=output.path)
+    listed = Counter(row.url for row in output("differing").collect())
+    assert listed and listed == Counter({row.url: row.n_differing for row in rows})
+
+
 def test_a_restart_repeats_no_post(run):
     run("create_then_read")
     assert {request.verb for request in run("create_then_read")[1]} <= {"GET"}
@@ -234,7 +261,9 @@ def test_running_a_day_again_replaces_only_that_day(spark, odd, output):
 def test_an_export_is_replaced_not_added_to(spark, odd, output):
     for _ in range(2):
         rows = check_job(spark, "export_usable_payloads", odd, output=output.path)
-    folders = {path.rpartition("/")[0] for path in output("payloads").inputFiles()}
+    exported = spark.read.parquet(f"{output.path}/payloads")
+    assert ids(exported, "response_id") == ids(rows, "response_id")
+    folders = {path.rpartition("/")[0] for path in exported.inputFiles()}
     assert len(folders) == len({row.media_type for row in rows})
 
 
@@ -283,8 +312,7 @@ def test_a_stopped_feed_walk_goes_on_from_its_last_page(spark, run, servers, out
     assert {r.url for r in asked if "long" in r.url} == {
         f"{HOT}/feed/long?page={n}" for n in range(32, 70)
     }
-    for _ in range(2):
-        assert run("sync_feed_items")[1] == []
+    assert len(run("sync_feed_items")[1]) > len(asked)
     assert output("quarantine").where("element IS NOT NULL").count() > 0
 
 
