@@ -10,16 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fetchframe.functions.times import epoch_micros
 from fetchframe.jobs.workspace import Workspace, queued
 from fetchframe.operators.delivery import send_writes
-from fetchframe.operators.fetch import dead_letters, fetch, size_and_md5
+from fetchframe.operators.fetch import body_size_and_md5, dead_letters, fetch
+from fetchframe.operators.requests import address
 from fetchframe.options import FetchOptions
+from fetchframe.plans.lineage import discard, materialize
 from fetchframe.protocol import READ_VERBS, WRITE_VERBS
 from fetchframe.sources.tables import DELETED
 from fetchframe.sources.web import Web
 from fetchframe.streaming import confirmations, monitoring, repeats
 from fetchframe.streaming.runner import catch_up
-from fetchframe.streaming.throttle import Throttle
+from fetchframe.streaming.throttle import PacedFetcher, Throttle
 
 
 def stream_fetch(
@@ -38,7 +41,7 @@ def stream_fetch(
         responses.append(fetch(reads, servers), batch_id)
 
     catch_up(queued(work.stream("requests", batches), READ_VERBS), fetch_batch, work.checkpoint)
-    answer = ["outcome", "status", "content_type", *size_and_md5("body")]
+    answer = ["outcome", "status", "content_type", *body_size_and_md5()]
     return responses.read().select("request_id", "queued_at", "verb", *answer)
 
 
@@ -52,13 +55,14 @@ def stream_deliver(
 ) -> DataFrame:
     """Deliver writes as they arrive, into ``receipts``; refused ones go to ``dead_letters``."""
     work = Workspace(spark, inputs, output, web, settings)
-    receipts, servers = work.table("receipts"), work.web(follow_redirects=False)
+    receipts, undelivered = work.table("receipts"), work.table("dead_letters")
+    servers = work.web(follow_redirects=False)
 
     def deliver_batch(writes: DataFrame, batch_id: int) -> None:
         batch = F.lit(batch_id).cast("bigint").alias("stream_batch")
         sent = receipts.append(send_writes(writes, servers, "request_id", batch), batch_id)
         refused = sent.where("NOT accepted")
-        work.table("dead_letters").append(dead_letters(writes, refused, "request_id"), batch_id)
+        undelivered.append(dead_letters(writes, refused, "request_id"), batch_id)
 
     catch_up(queued(work.stream("requests", batches), WRITE_VERBS), deliver_batch, work.checkpoint)
     return receipts.read().select(
@@ -78,20 +82,17 @@ def stream_adaptive_throttle(
     """Fetch reads as they arrive, while adapting each origin's concurrency to how it copes.
 
     ``responses`` records the limit that each request went out under, and ``limits`` holds every
-    origin's current limit and pause.
+    origin's current limit and pause. A Retry-After is kept in full: the origin's requests wait in
+    ``held`` while the others go on. Any that still wait at the end have the outcome ``held``, and a
+    later run sends them.
     """
     work = Workspace(spark, inputs, output, web, settings)
-    responses, limits = work.table("responses"), work.table("limits")
-    servers = work.web(follow_redirects=False)
-
-    def fetch_batch(reads: DataFrame, batch_id: int) -> None:
-        paced = throttle.assign(reads, limits.read() if limits.exists() else None)
-        batch = F.lit(batch_id).cast("bigint")
-        sent = responses.append(fetch(paced, servers).withColumn("stream_batch", batch), batch_id)
-        limits.upsert(throttle.adjust(sent), ["origin"], batch_id)
-
-    catch_up(queued(work.stream("requests", batches), READ_VERBS), fetch_batch, work.checkpoint)
-    return responses.read().select(
+    tables = map(work.table, ("responses", "limits", "held"))
+    fetcher = PacedFetcher(throttle, work.web(follow_redirects=False), *tables)
+    reads = queued(work.stream("requests", batches), READ_VERBS)
+    catch_up(reads, fetcher.fetch_batch, work.checkpoint)
+    fetcher.drain()
+    return fetcher.report().select(
         "request_id", "stream_batch", "origin", "origin_limit", "outcome", "status", "elapsed_ms"
     )
 
@@ -104,16 +105,20 @@ def stream_suppress_repeats(
     The requests that pass are appended to ``passed``, and every verdict to ``decisions``.
     """
     work = Workspace(spark, inputs, output)
-    decisions = work.table("decisions")
+    decisions, passed = work.table("decisions", (F.col("slot"),) * 2), work.table("passed")
     ttl_ms = FetchOptions.from_session(spark, **settings).cache_ttl_ms
     described = ["request_id", "verb", "full_url", "queued_at", "passed"]
 
     def decide_batch(reads: DataFrame, batch_id: int) -> None:
-        earlier = decisions.read().where("passed") if decisions.exists() else None
-        decided = repeats.decide_repeats(reads, earlier, ttl_ms)
+        candidates = reads.select("*")
+        if decisions.exists():
+            earlier = decisions.read(during=repeats.neighbouring_slots(reads)).where("passed")
+            candidates = materialize(repeats.still_open(reads, earlier, ttl_ms))
+        decided = repeats.decide_repeats(reads, candidates, ttl_ms)
         decided = decisions.append(decided.select(*described, *repeats.CELL), batch_id)
-        passed = reads.join(decided.where("passed"), "request_id", "left_semi")
-        work.table("passed").append(passed.drop(*repeats.CELL), batch_id)
+        winners = reads.join(decided.where("passed"), "request_id", "left_semi")
+        passed.append(winners.drop(*repeats.CELL), batch_id)
+        discard(candidates)
 
     reads = queued(work.stream("requests", batches), READ_VERBS, valid=True)
     catch_up(repeats.in_cells(reads, ttl_ms), decide_batch, work.checkpoint)
@@ -129,19 +134,27 @@ def stream_confirm_writes(
 ) -> DataFrame:
     """Keep ``verdicts``: whether each queued write was accepted within the deadline.
 
-    A write is stored as unconfirmed when it arrives, and revised whenever a confirmation comes.
+    A write is stored as unconfirmed when it arrives, and revised whenever a confirmation comes. The
+    accepted attempts are kept in ``attempts``, as their write may be still to come.
     """
     work = Workspace(spark, inputs, output)
-    verdicts = work.table("verdicts")
-
-    def revise_batch(matches: DataFrame, batch_id: int) -> None:
-        stored = verdicts.read(matches.select("request_id")) if verdicts.exists() else None
-        verdicts.upsert(confirmations.revised_verdicts(matches, stored), ["request_id"], batch_id)
-
-    writes = queued(work.stream("requests", batches), WRITE_VERBS)
-    attempts = work.stream("send_log", batches)
-    matches = confirmations.match_attempts(writes, attempts, deadline_seconds)
-    catch_up(matches, revise_batch, work.checkpoint)
+    verdicts = work.table("verdicts", (epoch_micros("queued_at"),) * 2)
+    attempts = work.table("attempts", (epoch_micros("sent_at"),) * 2)
+
+    def revise_batch(events: DataFrame, batch_id: int) -> None:
+        queuing, sending = confirmations.reach(events, deadline_seconds)
+        new = attempts.append(events.where("sent_at IS NOT NULL").drop("queued_at"), batch_id)
+        writes = events.where("queued_at IS NOT NULL")
+        if verdicts.exists():
+            stored = verdicts.read(new.select("request_id"), during=queuing)
+            writes = writes.unionByName(stored, allowMissingColumns=True)
+        revised = confirmations.verdicts(writes, attempts.read(during=sending), deadline_seconds)
+        verdicts.upsert(revised, ["request_id"], batch_id)
+
+    # A redelivered write only renews its verdict, so this stream needs no state at all.
+    writes = address(work.stream("requests", batches)).where(F.col("verb").isin(*WRITE_VERBS))
+    events = confirmations.writes_and_attempts(writes, work.stream("send_log", batches))
+    catch_up(events, revise_batch, work.checkpoint)
     return verdicts.read()
 
 
@@ -195,17 +208,20 @@ def stream_caller_sessions(
 ) -> DataFrame:
     """Keep ``sessions``: the visits of one caller to one origin, with their size and failures.
 
-    A late exchange can join two sessions, so those of every visitor in a batch are put together
-    again from the table ``slots``.
+    A late exchange can join two sessions. A batch reads the sessions around its own times, and
+    rewrites only those that it touches.
     """
     work = Workspace(spark, inputs, output)
-    slots, sessions, visitor = work.table("slots"), work.table("sessions"), monitoring.VISITOR
-
-    def store_batch(changed: DataFrame, batch_id: int) -> None:
-        slots.upsert(changed, [*visitor, "slot"], batch_id)
-        affected = slots.read(matching=changed.select(*visitor))
-        sessions.upsert(monitoring.sessions(affected, gap_seconds), visitor, batch_id)
-
-    activity = monitoring.activity_slots(work.stream("raw_responses", batches), gap_seconds)
-    catch_up(activity, store_batch, work.checkpoint, "update")
+    sessions = work.table("sessions", (epoch_micros("started_at"), epoch_micros("ended_at")))
+    moment, gap = epoch_micros("fetched_at"), gap_seconds * 1_000_000
+
+    def store_batch(visits: DataFrame, batch_id: int) -> None:
+        first, last = visits.agg(F.min(moment) - gap, F.max(moment) + gap).first()
+        nearby = None
+        if first is not None and sessions.exists():
+            nearby = sessions.read(visits.select(*monitoring.VISITOR), during=(first, last))
+        changes = monitoring.session_changes(visits, nearby, gap_seconds)
+        sessions.upsert(changes, monitoring.SESSION, batch_id)
+
+    catch_up(monitoring.visits(work.stream("raw_responses", batches)), store_batch, work.checkpoint)
     return sessions.read()

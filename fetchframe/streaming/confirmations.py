@@ -1,43 +1,48 @@
-"""Matching a stream of queued writes with a stream of delivery attempts."""
+"""Matching a stream of queued writes with a stream of delivery attempts.
+
+Either side may come first, by any length of time. Both are therefore kept in tables and not in
+the state of a join, and a batch reads only the commits around the times that it brings.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fetchframe.functions.times import plus_seconds, time_slot
-from fetchframe.plans.copies import thin_copies
-
+from fetchframe.functions.times import epoch_micros, plus_seconds
+from fetchframe.plans.joins import lookup
 
-def match_attempts(writes: DataFrame, send_log: DataFrame, deadline_seconds: int) -> DataFrame:
-    """One row when a write arrives, and one with ``sent_at`` for each attempt that confirms it.
 
-    Either side may come first. The join key includes a time slot, so an id with very many
-    attempts is spread over tasks and compared only with those near its deadline.
-    """
-    slot_micros = max(deadline_seconds, 1) * 1_000_000
-    queued_slot = time_slot("queued_at", slot_micros)
-    writes = writes.select("request_id", "queued_at")
-    accepted = send_log.where(F.col("status").between(200, 299)).select(
-        "request_id", time_slot("sent_at", slot_micros).alias("slot"), "sent_at", "attempt"
+def writes_and_attempts(writes: DataFrame, send_log: DataFrame) -> DataFrame:
+    """One stream of writes, which have ``queued_at``, and accepted attempts, with ``sent_at``."""
+    accepted = send_log.where(F.col("status").between(200, 299))
+    return writes.select("request_id", "queued_at").unionByName(
+        accepted.select("request_id", "sent_at", "attempt"), allowMissingColumns=True
     )
+
+
+def reach(events: DataFrame, deadline_seconds: int) -> list[tuple[int, int]]:
+    """In microseconds, when the writes that a batch affects were queued, and when confirmed."""
+    moment = epoch_micros(F.coalesce("queued_at", "sent_at"))
+    first, last = (end or 0 for end in events.agg(F.min(moment), F.max(moment)).first())
+    deadline = deadline_seconds * 1_000_000
+    return [(first - deadline, last), (first - deadline, last + deadline)]
+
+
+def verdicts(writes: DataFrame, attempts: DataFrame, deadline_seconds: int) -> DataFrame:
+    """For each distinct write, whether an attempt confirms it in time; the earliest one wins."""
+    writes = writes.select("request_id", "queued_at").distinct()
     deadline = plus_seconds("queued_at", F.lit(deadline_seconds))
-    matches = (
-        writes.withColumn("slot", F.explode(F.array(queued_slot, queued_slot + 1)))
-        .join(thin_copies(accepted, *accepted.columns), ["request_id", "slot"])
+    firsts = (
+        lookup(attempts, writes, "request_id", "inner")
         .where(F.col("sent_at").between(F.col("queued_at"), deadline))
+        .groupBy("request_id")
+        .agg(F.min(F.struct("sent_at", "attempt")).alias("first"))
     )
-    return writes.unionByName(matches.drop("slot"), allowMissingColumns=True)
-
-
-def revised_verdicts(matches: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Merge a batch of matches with its writes' stored verdicts; the earliest attempt wins."""
-    news = matches.withColumnRenamed("sent_at", "confirmed_at")
-    if stored is not None:
-        news = news.unionByName(stored.drop("confirmed"))
-    first = F.min(F.when(F.col("confirmed_at").isNotNull(), F.struct("confirmed_at", "attempt")))
-    return news.groupBy("request_id", "queued_at").agg(
-        first.isNotNull().alias("confirmed"),
-        first["confirmed_at"].alias("confirmed_at"),
-        first["attempt"].alias("attempt"),
+    return writes.join(firsts, "request_id", "left").select(
+        "request_id",
+        "queued_at",
+        F.col("first").isNotNull().alias("confirmed"),
+        F.col("first.sent_at").alias("confirmed_at"),
+        "first.attempt",
     )

@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fetchframe.functions.bodies import payload
+from fetchframe.functions.bodies import payload_md5
 from fetchframe.functions.statuses import is_failure
 from fetchframe.functions.text import byte_count
 from fetchframe.functions.times import plus_seconds, time_slot
 from fetchframe.operators.log import LOG_ORDER, is_download, once_each, with_origin
+from fetchframe.sources.tables import DELETED
 
 VISITOR = ["caller", "origin"]
+SESSION = [*VISITOR, "started_at"]
 
 
 def latest_states(log: DataFrame) -> DataFrame:
     """Per URL: its newest exchange, its newest download's time and MD5, and its exchange count."""
-    digest = F.md5(payload(F.when(is_download(), F.col("body"))))
+    digest = payload_md5(F.when(is_download(), F.col("body")))
     download = F.when(is_download(), F.struct(*LOG_ORDER, digest.alias("md5")))
     return (
         once_each(log, "url", "fetched_at", "status", download.alias("download"))
@@ -55,40 +57,54 @@ def failure_windows(log: DataFrame, length: str, slide: str) -> DataFrame:
     )
 
 
-def activity_slots(log: DataFrame, gap_seconds: int) -> DataFrame:
-    """Each caller's activity at each origin, in slots as long as the gap that ends a session.
-
-    No session can end inside such a slot, so sessions can be put together from slots alone.
-    """
-    exchanges = once_each(
+def visits(log: DataFrame) -> DataFrame:
+    """The exchanges of known callers with valid origins, once each and without their content."""
+    return once_each(
         with_origin(log).where("caller IS NOT NULL"),
         *VISITOR,
         "fetched_at",
         is_failure("status").alias("failed"),
         byte_count("body").alias("wire_bytes"),
     )
-    slot = time_slot("fetched_at", gap_seconds * 1_000_000).alias("slot")
-    return exchanges.groupBy(*VISITOR, slot).agg(
+
+
+def session_changes(new: DataFrame, nearby: DataFrame | None, gap_seconds: int) -> DataFrame:
+    """The upserts by ``SESSION`` that merge new ``visits`` into the stored sessions near them.
+
+    Visits are first summed in slots as long as the gap, inside which no session can end. However
+    busy, a visitor has few such slots per day.
+    """
+    slots = new.groupBy(*VISITOR, time_slot("fetched_at", gap_seconds * 1_000_000).alias("slot"))
+    parts = slots.agg(
         F.min("fetched_at").alias("started_at"),
         F.max("fetched_at").alias("ended_at"),
         F.count("*").alias("n_exchanges"),
         F.count_if("failed").alias("n_failures"),
         F.sum("wire_bytes").alias("wire_bytes"),
     )
+    if nearby is not None:
+        parts = parts.unionByName(nearby, allowMissingColumns=True)
 
-
-def sessions(slots: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join ``activity_slots`` into sessions. However busy, a visitor has few slots per day."""
-    in_time = Window.partitionBy(*VISITOR).orderBy("slot")
-    deadline = plus_seconds(F.lag("ended_at").over(in_time), F.lit(gap_seconds))
-    return (
-        slots.withColumn("after_gap", F.col("started_at") > deadline)
-        .withColumn("session_no", F.count_if("after_gap").over(in_time))
+    in_time = Window.partitionBy(*VISITOR).orderBy("started_at", "slot")
+    latest = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    stored_start = F.when(F.col("slot").isNull(), F.col("started_at"))
+    merged = (
+        parts.withColumn("opens", F.col("started_at") > plus_seconds(latest, F.lit(gap_seconds)))
+        .withColumn("session_no", F.count_if("opens").over(in_time))
         .groupBy(*VISITOR, "session_no")
         .agg(
-            F.min("started_at").alias("started_at"),
+            F.min("started_at").alias("first"),
             F.max("ended_at").alias("ended_at"),
             *(F.sum(name).alias(name) for name in ("n_exchanges", "n_failures", "wire_bytes")),
+            F.collect_list(stored_start).alias("old_starts"),
+            F.count("slot").alias("n_new_parts"),
         )
-        .drop("session_no")
+    )
+    # A stored session that now begins earlier, or has run into another, gives up its key.
+    starts = F.explode(F.array_union(F.array("first"), "old_starts")).alias("started_at")
+    return (
+        merged.where("n_new_parts > 0")
+        .select(*VISITOR, starts, "ended_at", "n_exchanges", "n_failures", "wire_bytes", "first")
+        .withColumn(DELETED, F.col("started_at") != F.col("first"))
+        .drop("first")
     )

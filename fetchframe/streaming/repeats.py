@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fetchframe.functions.times import millis_between, time_slot
 from fetchframe.operators.requests import request_key
 from fetchframe.plans.joins import lookup
-from fetchframe.plans.lineage import materialize
 
 CELL = ["request_key", "slot"]
 
@@ -19,19 +18,25 @@ def in_cells(reads: DataFrame, ttl_ms: int) -> DataFrame:
     return reads.withColumns({"request_key": request_key(reads), "slot": slot})
 
 
-def decide_repeats(reads: DataFrame, passed: DataFrame | None, ttl_ms: int) -> DataFrame:
-    """Add ``passed`` to a batch of reads ``in_cells``, given those that passed in earlier batches.
+def neighbouring_slots(reads: DataFrame) -> tuple[int, int]:
+    """The range of slots in which a read that is close to one of these can lie."""
+    first, last = reads.agg(F.min("slot"), F.max("slot")).first()
+    return (first or 0) - 1, (last or 0) + 1
+
+
+def still_open(reads: DataFrame, passed: DataFrame, ttl_ms: int) -> DataFrame:
+    """The reads of a batch that are not close to one that has passed in an earlier batch."""
+    return _clear_of(reads.select(*CELL, "queued_at", "request_id"), passed, ttl_ms)
+
+
+def decide_repeats(reads: DataFrame, candidates: DataFrame, ttl_ms: int) -> DataFrame:
+    """Add ``passed`` to a batch of reads ``in_cells``, of which the candidates are ``still_open``.
 
     No two identical reads within ``ttl_ms`` of each other pass, and a read is held back only for
     one that does. Only neighbouring slots can clash, so all even slots are decided at once and
     then all odd ones; no task ever has to walk the whole history of a busy request.
     """
-    candidates = reads.select(*CELL, "queued_at", "request_id")
-    if passed is not None:
-        first, last = reads.agg(F.min("slot") - 1, F.max("slot") + 1).first()
-        nearby = passed.where(F.col("slot").between(first, last))
-        candidates = materialize(_clear_of(candidates, nearby, ttl_ms))
-
+    candidates = candidates.select(*CELL, "queued_at", "request_id")
     is_even = F.col("slot").bitwiseAND(1) == 0
     even = _earliest(candidates.where(is_even))
     odd = _earliest(_clear_of(candidates.where(~is_even), even, ttl_ms))

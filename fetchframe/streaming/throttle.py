@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,11 @@ from fetchframe.functions.headers import retry_after_seconds
 from fetchframe.functions.pairs import pairs_of
 from fetchframe.functions.times import plus_seconds
 from fetchframe.functions.urls import url_origin
+from fetchframe.operators.fetch import fetch
 from fetchframe.plans.joins import lookup
-from fetchframe.protocol import TIMED_OUT
+from fetchframe.protocol import HELD, TIMED_OUT
+from fetchframe.sources.tables import DELETED, Table
+from fetchframe.sources.web import Web
 
 
 @dataclass(frozen=True)
@@ -25,7 +29,8 @@ class Throttle:
         step: What a good batch adds to the limit.
         slow_ms: An answer that takes longer, or times out, is slow.
         slow_share: The share of slow answers in a batch that halves the limit.
-        max_pause_seconds: The longest that a Retry-After may hold up the stream.
+        patience_seconds: A job that has caught up waits this long for a paused origin. Requests
+            that are paused for longer stay held for a later run.
     """
 
     start: int = 8
@@ -33,10 +38,10 @@ class Throttle:
     step: int = 4
     slow_ms: int = 2_000
     slow_share: float = 0.2
-    max_pause_seconds: int = 120
+    patience_seconds: int = 120
 
     def assign(self, requests: DataFrame, limits: DataFrame | None) -> DataFrame:
-        """Add ``origin``, and the ``origin_limit`` and ``not_before`` that sending obeys."""
+        """Add ``origin``, its ``origin_limit``, and the end of its pause as ``not_before``."""
         requests = requests.withColumn("origin", url_origin("full_url"))
         if limits is None:
             no_pause = F.lit(None).cast("timestamp")
@@ -57,7 +62,7 @@ class Throttle:
         limit = F.max("origin_limit")
         raised = F.least(limit + self.step, F.lit(self.ceiling))
         halved = F.greatest(F.shiftright(limit, 1), F.lit(1))
-        resume_at = plus_seconds(F.now(), F.least(pause, F.lit(self.max_pause_seconds)))
+        resume_at = plus_seconds(F.now(), pause)
         return (
             responses.where("origin IS NOT NULL")
             .groupBy("origin")
@@ -67,3 +72,56 @@ class Throttle:
                 reason.alias("reason"),
             )
         )
+
+
+class PacedFetcher:
+    """Fetches batches under a ``Throttle``, and parks the requests of paused origins in ``held``.
+
+    No task waits for a pause, however long it is, so the other origins go on meanwhile.
+    """
+
+    def __init__(self, throttle: Throttle, web: Web, responses: Table, limits: Table, held: Table):
+        self._throttle, self._web = throttle, web
+        self._responses, self._limits, self._held = responses, limits, held
+        if held.exists():
+            # The last run may have stopped between sending a held request and releasing it.
+            held.replace(responses.missing(held.read(), "request_id"))
+
+    def fetch_batch(self, reads: DataFrame, batch_id: int | None, now: float | None = None) -> None:
+        """Send the reads and the held requests whose time has come, and hold the others."""
+        is_due = F.coalesce(F.col("not_before").cast("double") <= (now or time.time()), F.lit(True))
+        waiting = reads.withColumn("was_held", F.lit(False))
+        if self._held.exists():
+            released = self._held.read().where(is_due).join(reads, "request_id", "left_anti")
+            waiting = waiting.union(released.select(*reads.columns, F.lit(True)))
+        limits = self._limits.read() if self._limits.exists() else None
+        paced = self._throttle.assign(waiting, limits)
+
+        fetched = fetch(paced.where(is_due).drop("not_before", "was_held"), self._web)
+        batch = F.lit(self._responses.version()).cast("bigint")
+        sent = self._responses.append(fetched.withColumn("stream_batch", batch), batch_id)
+        self._limits.upsert(self._throttle.adjust(sent), ["origin"], batch_id)
+        done = sent.select("request_id", F.lit(True).alias(DELETED))
+        changed = paced.join(done, "request_id", "left").where(f"was_held OR {DELETED} IS NULL")
+        self._held.upsert(changed.drop("was_held"), ["request_id"], batch_id)
+
+    def drain(self) -> None:
+        """Wait for the pauses that end within the throttle's patience, and send their requests."""
+        deadline = time.time() + self._throttle.patience_seconds
+        while self._held.exists():
+            held = self._held.read()
+            ends = F.zeroifnull(F.col("not_before").cast("double"))
+            first, last = held.agg(F.min(ends), F.max(ends)).first()
+            if first is None or (self._web.is_live and first > deadline):
+                return
+            if self._web.is_live:
+                time.sleep(max(first - time.time(), 0))
+            no_reads = held.drop("origin", "origin_limit", "not_before").limit(0)
+            # Nobody waits for a recording, so there all pauses count as over.
+            self.fetch_batch(no_reads, None, None if self._web.is_live else last)
+
+    def report(self) -> DataFrame:
+        """The responses, and a row with the outcome ``held`` for each request that still waits."""
+        held = self._held.read().select("request_id", "origin", "origin_limit", "not_before")
+        held = held.withColumn("outcome", F.lit(HELD))
+        return self._responses.read().unionByName(held, allowMissingColumns=True)

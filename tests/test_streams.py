@@ -10,9 +10,10 @@ from fetchframe import Table, fetch
 from fetchframe.cli import JOBS
 from fetchframe.streaming.runner import INTERVAL_SETTING, catch_up
 from fetchframe.streaming.throttle import Throttle
+from tests.brute_force.basics import Tables
 from tests.checking import check_job
 from tests.conftest import settings
-from tests.fakes import ECHO
+from tests.fakes import ECHO, FakeServers
 from tests.odd_tables import write_table
 
 NOON = datetime(2025, 3, 10, 12)
@@ -28,7 +29,7 @@ NOON = datetime(2025, 3, 10, 12)
         ("stream_latest_responses", "latest"),
         ("stream_failure_alerts", "alerts"),
         ("stream_suppress_repeats", "decisions"),
-        ("stream_caller_sessions", "slots"),
+        ("stream_caller_sessions", "sessions"),
     ],
 )
 def test_resuming_after_a_crash_in_the_middle_of_a_batch(
@@ -117,4 +118,27 @@ def test_the_throttle_adds_halves_and_pauses(spark):
     }
     assert [origin for origin, row in limits.items() if row.not_before] == ["pausing"]
     pause = limits["pausing"].not_before - datetime.now()
-    assert timedelta(seconds=60) < pause <= timedelta(seconds=120)
+    assert timedelta(seconds=9900) < pause <= timedelta(seconds=9999)
+
+
+def test_a_paused_origin_is_held_in_full_while_the_others_go_on(spark, tmp_path, output):
+    urls, folder = ["http://long/", "http://short/", ECHO], tmp_path / "requests.parquet"
+    pauses = zip(urls, ("9999", "8"))
+    write_table(tmp_path, "replies", [(url, 429, [("Retry-After", n)]) for url, n in pauses])
+    write_table(tmp_path, "archives", [])
+    folder.mkdir()
+    for first in (0, 3):
+        rows = [(n, 0, NOON, None, "GET", url) for n, url in enumerate(urls, first)]
+        write_table(folder, "requests", rows, f"from{first}")
+    servers = FakeServers(tmp_path / "asked.jsonl", Tables(tmp_path))
+
+    def outcomes(web):
+        result = JOBS["stream_adaptive_throttle"](spark, str(tmp_path), output.path, web, 2)
+        return sorted((row.outcome, row.origin) for row in result.collect())
+
+    *answered, held = outcomes(servers.web())
+    assert held == ("held", "http://long") and len(answered) == len(asked := servers.asked()) == 5
+    earlier, later = (request.span[0] for request in asked if "short" in request.url)
+    assert later - earlier >= 8
+    # Nobody waits for a recording, so a run against it releases what is still held.
+    assert [outcome for outcome, _ in outcomes(None)] == ["answered"] * 6
