@@ -1,4 +1,4 @@
-"""Requests and responses of the per-row functions ``http_get``, ``http_post`` and so on.
+"""Requests and responses of the SQL functions ``http_get``, ``http_post`` and so on.
 
 These functions accept a struct or a map in the same argument, and only a Python function can be
 that flexible in Spark SQL. So the rules that ``fetchframe.functions`` states as expressions are
@@ -72,7 +72,7 @@ REQUEST_BUILDERS: dict[str, Callable[..., Request]] = {
 
 
 def response_of(reply: Reply) -> tuple:
-    """A reply as the six fields of ``schemas.RESPONSE``."""
+    """A reply whose body is unpacked, as the six fields of ``schemas.RESPONSE``."""
     length = _last_integer(reply.values("Content-Length"), bits=64)
     headers = {
         b"-".join(word.capitalize() for word in name.encode().split(b"-")).decode(): value
@@ -85,7 +85,7 @@ def response_of(reply: Reply) -> tuple:
         length if length is not None and length >= 0 else None,
         headers,
         [_cookie(line) for line in reply.values("Set-Cookie")],
-        reply.payload(),
+        reply.body,
     )
 
 

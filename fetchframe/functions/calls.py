@@ -1,169 +1,149 @@
 """One request per row, as a column: ``rows.withColumn("r", http_get("url"))``.
 
 Each function gives the response as a struct of ``status``, ``content_type``, ``content_length``,
-``headers``, ``cookies`` and ``body``; ``headers["..."]`` ignores case. Arguments are columns or
-column names. Headers, params and fields can also be dicts of constants and columns.
+``headers``, ``cookies`` and ``body``; ``headers["..."]`` ignores case. Requests are built and
+responses are read by the same expressions as in ``fetch``; only the sending is Python.
+
+Arguments are columns or column names. Headers, params and fields are maps, or dicts of constants
+and columns. A column by itself does not know its type, so to pass a struct or a list of pairs
+instead, or files that lack a label, also give the table that has them as ``of``.
 
 A null URL sends nothing and gives null. Settings are read from the session when the query runs.
 Spark evaluates a call once per mention and also in a ``when`` branch that is not taken, so name the
-result with ``withColumn`` and filter beforehand. For large bodies, per-origin limits or proxy
-rules, use ``fetch``.
+result with ``withColumn`` and filter beforehand. For per-origin limits, use ``fetch``.
 """
 
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StringType, StructType
 
-from fetchframe import schemas
-from fetchframe.client import sending
-from fetchframe.client.calls import REQUEST_BUILDERS, response_of
-from fetchframe.client.messages import Connection, Request, TransportError, values_named
+from fetchframe import protocol, schemas
+from fetchframe.client.caller import Caller, Connect
+from fetchframe.client.messages import Request
 from fetchframe.client.sockets import SocketConnection
-from fetchframe.functions.columns import ColumnOrName, as_column
-from fetchframe.options import FetchOptions, read_settings
-from fetchframe.protocol import READ_VERBS
-
-Connect = Callable[[FetchOptions], Connection]
-
-
-def http_get(url, headers=None, params=None, *, connect=SocketConnection) -> Column:
+from fetchframe.functions import headers as response_headers
+from fetchframe.functions.columns import ColumnOrName, as_column, let
+from fetchframe.functions.cookies import response_cookies
+from fetchframe.functions.multipart import (
+    FILE_MEMBERS,
+    multipart_body,
+    multipart_boundary,
+    parts_of,
+)
+from fetchframe.functions.pairs import as_pairs, complete_pairs, pair, with_content_type
+from fetchframe.functions.text import or_no_bytes
+from fetchframe.functions.urls import form_encode, url_with_params
+
+_NO_FILES = "array<struct<name:string,content:binary,filename:string,content_type:string>>"
+
+
+def http_get(url, headers=None, params=None, *, of=None, connect=SocketConnection) -> Column:
     """GET the URL with ``params`` appended."""
-    return _call("http_get", connect, url, headers=headers, params=params)
+    return _response(_request("GET", of, url, headers, params), connect)
 
 
-def http_head(url, headers=None, params=None, *, connect=SocketConnection) -> Column:
+def http_head(url, headers=None, params=None, *, of=None, connect=SocketConnection) -> Column:
     """HEAD the URL: status and headers, with an empty body."""
-    return _call("http_head", connect, url, headers=headers, params=params)
+    return _response(_request("HEAD", of, url, headers, params), connect)
 
 
-def http_delete(url, headers=None, params=None, *, connect=SocketConnection) -> Column:
+def http_delete(url, headers=None, params=None, *, of=None, connect=SocketConnection) -> Column:
     """DELETE the URL."""
-    return _call("http_delete", connect, url, headers=headers, params=params)
+    return _response(_request("DELETE", of, url, headers, params), connect)
 
 
-def http_post(
-    url, headers=None, params=None, body=None, content_type=None, *, connect=SocketConnection
-) -> Column:
-    """POST a binary or text body."""
-    arguments = {"headers": headers, "params": params, "body": body, "content_type": content_type}
-    return _call("http_post", connect, url, **arguments)
+def http_post(url, headers=None, params=None, body=None, content_type=None, **how) -> Column:
+    """POST a binary or text body. ``of`` and ``connect`` are as for ``http_get``."""
+    return _with_body("POST", url, headers, params, body, content_type, **how)
 
 
-def http_put(
-    url, headers=None, params=None, body=None, content_type=None, *, connect=SocketConnection
-) -> Column:
-    """PUT a binary or text body."""
-    arguments = {"headers": headers, "params": params, "body": body, "content_type": content_type}
-    return _call("http_put", connect, url, **arguments)
+def http_put(url, headers=None, params=None, body=None, content_type=None, **how) -> Column:
+    """PUT a binary or text body. ``of`` and ``connect`` are as for ``http_get``."""
+    return _with_body("PUT", url, headers, params, body, content_type, **how)
 
 
-def http_patch(
-    url, headers=None, params=None, body=None, content_type=None, *, connect=SocketConnection
-) -> Column:
-    """PATCH with a binary or text body."""
-    arguments = {"headers": headers, "params": params, "body": body, "content_type": content_type}
-    return _call("http_patch", connect, url, **arguments)
+def http_patch(url, headers=None, params=None, body=None, content_type=None, **how) -> Column:
+    """PATCH with a binary or text body. ``of`` and ``connect`` are as for ``http_get``."""
+    return _with_body("PATCH", url, headers, params, body, content_type, **how)
 
 
-def http_post_form(url, params=None, headers=None, *, connect=SocketConnection) -> Column:
+def http_post_form(url, params=None, headers=None, *, of=None, connect=SocketConnection) -> Column:
     """POST ``params`` as a URL-encoded form."""
-    return _call("http_post_form", connect, url, params=params, headers=headers)
+    form = form_encode(_pairs(params, of, "params")), F.lit(protocol.FORM_TYPE)
+    return _response(_request("POST", of, url, headers, None, *form), connect)
 
 
 def http_post_multipart(
-    url, files=None, fields=None, headers=None, *, connect=SocketConnection
+    url, files=None, fields=None, headers=None, *, of=None, connect=SocketConnection
 ) -> Column:
     """POST an array of ``(name, content, filename, content_type)`` files and form fields."""
-    return _call("http_post_multipart", connect, url, files=files, fields=fields, headers=headers)
+    files = F.array().cast(_NO_FILES) if files is None else as_column(files)
+    members = FILE_MEMBERS if of is None else of.select(files).schema[0].dataType.elementType.names
+    parts = parts_of(files, members, _pairs(fields, of, "fields"))
+    boundary = multipart_boundary(parts)
+    upload = multipart_body(parts, boundary), F.concat(F.lit(protocol.MULTIPART_TYPE), boundary)
+    return _response(_request("POST", of, url, headers, None, *upload), connect)
 
 
 def storable(response: ColumnOrName) -> Column:
     """A response with a plain header map, since Parquet cannot store one that ignores case."""
-    plain = schemas.RESPONSE.replace(schemas.HEADER_MAP, "map<string,string>")
-    return as_column(response).cast(StructType.fromDDL(plain))
-
-
-def scalar_function(name: str, connect: Connect) -> Callable[..., Column]:
-    """The UDF for a kind of request. It sends the rows of each Arrow batch concurrently.
-
-    With the ``cache`` setting on, identical reads within a batch are sent once.
-    """
-    build, result_type = REQUEST_BUILDERS[name], StructType.fromDDL(schemas.RESPONSE)
-    arrow_type = to_arrow_type(result_type)
-
-    def call(*positional: pa.Array, **named: pa.Array) -> pa.Array:
-        options = _task_options()
-        rows = zip(*(column.to_pylist() for column in (*positional, *named.values())))
-        n_positional = len(positional)
-        asked = [build(*row[:n_positional], **dict(zip(named, row[n_positional:]))) for row in rows]
-        shared = options.cache and all(request.verb in READ_VERBS for request in asked)
-        keys = asked if shared else range(len(asked))
-        to_send = list(dict(zip(keys, asked)).items())
-        with closing(connect(options)) as connection:
-            answers = sending.run_concurrently(
-                lambda index: _respond(connection, to_send[index][1], options),
-                range(len(to_send)),
-                options.max_concurrency,
-            )
-            responses = {to_send[index][0]: response for index, response in answers}
-        return pa.array([responses[key] for key in keys], arrow_type)
-
-    call.__name__ = name
-    return F.arrow_udf(call, result_type).asNondeterministic()
-
-
-def table_function(name: str, connect: Connect) -> Any:
-    """The table function for a kind of request: one six-column row, or none without an answer.
-
-    Spark calls it row by row, and hands it the entries of a map in no particular order. Arrow is
-    off because it would build a batch for every single response.
-    """
-    build = REQUEST_BUILDERS[name]
-
-    class Call:
-        def __init__(self):
-            self.options = _task_options()
-            self.connection = connect(self.options)
-
-        def eval(self, *positional, **named):
-            response = _respond(self.connection, build(*positional, **named), self.options)
-            if response is not None:
-                yield response
-
-        def cleanup(self):
-            self.connection.close()
-
-    return F.udtf(Call, returnType=schemas.RESPONSE, useArrow=False)
-
-
-def _call(name: str, connect: Connect, url: ColumnOrName, **arguments: Any) -> Column:
-    def column(value: Any) -> Column:
-        if isinstance(value, dict):
-            return F.struct(*(F.lit(item).alias(key) for key, item in value.items()))
-        return as_column(value)
-
-    given = {key: column(value) for key, value in arguments.items() if value is not None}
-    return scalar_function(name, connect)(url, **given)
-
-
-def _task_options() -> FetchOptions:
-    """Spark hands a query's ``spark.*`` session settings to its tasks as local properties."""
-    return FetchOptions(**read_settings(TaskContext.get().getLocalProperty))
-
-
-def _respond(connection: Connection, request: Request, options: FetchOptions) -> tuple | None:
-    if request.url is None:
-        return None
-    if not values_named(request.headers, "User-Agent"):
-        request = request._replace(headers=(*request.headers, ("User-Agent", options.user_agent)))
-    exchange = sending.send(connection, request, options)
-    if exchange.reply is None and options.on_error == "fail":
-        raise TransportError(f"request failed: {exchange.error}")
-    return exchange.reply and response_of(exchange.reply)
+    return as_column(response).cast(StructType.fromDDL(schemas.STORED_RESPONSE))
+
+
+def _with_body(verb: str, *arguments, of=None, connect: Connect = SocketConnection) -> Column:
+    return _response(_request(verb, of, *arguments), connect)
+
+
+def _request(verb: str, of, url, headers, params, body=None, content_type=None) -> Column:
+    lines = _pairs(headers, of, "headers")
+    if verb in protocol.BODY_VERBS:
+        lines = with_content_type(lines, F.lit("") if content_type is None else content_type)
+    return F.struct(
+        F.lit(verb).alias("verb"),
+        url_with_params(url, _pairs(params, of, "params")).alias("url"),
+        lines.alias("headers"),
+        (F.lit(b"") if body is None else or_no_bytes(as_column(body).cast("binary"))).alias("body"),
+    )
+
+
+def _pairs(value: Any, of: DataFrame | None, label: str) -> Column:
+    if value is None or isinstance(value, dict):
+        items = (pair(name, F.lit(item)) for name, item in (value or {}).items())
+        return complete_pairs(F.array(*items).cast(schemas.PAIRS))
+    any_map = MapType(StringType(), StringType())
+    kind = any_map if of is None else of.select(value).schema[0].dataType
+    return as_pairs(as_column(value), kind, label)
+
+
+def _response(request: Column, connect: Connect) -> Column:
+    reply_type = StructType.fromDDL(f"status int, raw_headers {schemas.PAIRS}, body binary")
+    arrow_type, caller = to_arrow_type(reply_type), Caller(connect)
+
+    def as_request(row: dict) -> Request:
+        lines = tuple((line["name"], line["value"]) for line in row["headers"])
+        return Request(row["verb"], row["url"], lines, row["body"])
+
+    def send(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for replies in caller.replies(map(as_request, batch.to_pylist())):
+                yield pa.array(replies, arrow_type)
+
+    def shaped(reply: Column) -> Column:
+        lines = reply["raw_headers"]
+        response = F.struct(
+            reply["status"],
+            response_headers.content_type(lines),
+            response_headers.declared_length(lines),
+            response_headers.header_map(lines),
+            response_cookies(lines),
+            reply["body"],
+        )
+        return F.when(reply.isNotNull(), response.cast(StructType.fromDDL(schemas.RESPONSE)))
+
+    sent = F.arrow_udf(send, reply_type).asNondeterministic()(request)
+    return let(sent, shaped).alias("response")

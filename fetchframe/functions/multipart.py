@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from fetchframe.functions.columns import ColumnOrName
 from fetchframe.functions.pairs import pairs_of
 from fetchframe.functions.text import join_bytes, non_empty
 
+FILE_MEMBERS = ("name", "content", "filename", "content_type")
+_PARTS = "array<struct<kind:string,name:string,filename:string,content_type:string,content:binary>>"
+
 
 def upload_parts(uploads: DataFrame, files: str = "files", fields: str = "fields") -> Column:
     """An upload's ``(kind, name, filename, content_type, content)`` in wire order.
@@ -16,9 +21,15 @@ def upload_parts(uploads: DataFrame, files: str = "files", fields: str = "fields
     Files come first, without those that have no name or content. Their struct members may be
     named in any case, ``content`` may be text, and the two labels are optional.
     """
-    members = {name.lower(): name for name in uploads.schema[files].dataType.elementType.names}
+    members = uploads.schema[files].dataType.elementType.names
+    return parts_of(files, members, pairs_of(uploads, fields))
+
+
+def parts_of(files: ColumnOrName, file_members: Sequence[str], field_pairs: Column) -> Column:
+    """``upload_parts`` of an array of structs with the given members, and of pairs."""
+    members = {name.lower(): name for name in file_members}
     if not {"name", "content"} <= members.keys():
-        raise TypeError(f"the elements of {files} need a name and a content")
+        raise TypeError("the elements of files need a name and a content")
     absent = F.lit(None).cast("string")
 
     def file_part(file: Column) -> Column:
@@ -35,10 +46,10 @@ def upload_parts(uploads: DataFrame, files: str = "files", fields: str = "fields
         lambda part: (part["name"] != "") & (F.octet_length(part["content"]) > 0),
     )
     field_parts = F.transform(
-        pairs_of(uploads, fields),
+        field_pairs,
         lambda field: _part("field", field["name"], absent, absent, field["value"]),
     )
-    return F.concat(F.coalesce(file_parts, F.array()), field_parts)
+    return F.concat(F.coalesce(file_parts, F.array()).cast(_PARTS), field_parts.cast(_PARTS))
 
 
 def multipart_boundary(parts: ColumnOrName) -> Column:
@@ -59,7 +70,6 @@ def multipart_body(parts: ColumnOrName, boundary: ColumnOrName) -> Column:
         )
         head = F.concat_ws(
             "\r\n",
-            F.concat(F.lit("--"), boundary),
             disposition,
             F.concat(F.lit("Content-Type: "), _one_line(part["content_type"])),
             F.lit("\r\n"),
@@ -67,7 +77,8 @@ def multipart_body(parts: ColumnOrName, boundary: ColumnOrName) -> Column:
         return F.concat(head.cast("binary"), part["content"], F.lit(b"\r\n"))
 
     closing = F.concat(F.lit("--"), boundary, F.lit("--\r\n")).cast("binary")
-    return F.concat(join_bytes(F.transform(parts, encode)), closing)
+    opening = F.concat(F.lit("--"), boundary, F.lit("\r\n"))
+    return F.concat(join_bytes(F.array_prepend(F.transform(parts, encode), b""), opening), closing)
 
 
 def _part(

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, NullType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StructType
 
 from fetchframe.functions.columns import ColumnOrName, as_column, built_once
-from fetchframe.functions.text import is_any_of
+from fetchframe.functions.text import is_any_of, non_empty
+from fetchframe.protocol import BINARY_TYPE
 from fetchframe.schemas import PAIRS
 
 
@@ -29,17 +30,22 @@ def pairs_of(rows: DataFrame, column: str) -> Column:
     A column that ``rows`` lacks has no pairs.
     """
     kind = rows.schema[column].dataType if column in rows.columns else NullType()
+    return as_pairs(F.col(column), kind, column)
+
+
+def as_pairs(value: Column, kind: DataType, label: str) -> Column:
+    """``pairs_of`` for an expression of a known type. ``label`` names it in an error."""
     if isinstance(kind, NullType):
         return F.array().cast(PAIRS)
     if isinstance(kind, StructType):
-        items = F.array(*(pair(name, F.col(column)[name]) for name in kind.names))
+        items = F.array(*(pair(name, value[name]) for name in kind.names))
     elif isinstance(kind, MapType):
-        items = F.map_entries(column)
+        items = F.map_entries(value)
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
-        items = F.col(column)
+        items = value
     else:
         raise TypeError(
-            f"{column} must be a struct, a map or an array of pairs, not {kind.simpleString()}"
+            f"{label} must be a struct, a map or an array of pairs, not {kind.simpleString()}"
         )
     return complete_pairs(items.cast(PAIRS))
 
@@ -55,7 +61,7 @@ def values_named(pairs: ColumnOrName, name: str) -> Column:
 def with_pair(pairs: ColumnOrName, name: str, value: ColumnOrName) -> Column:
     """Replace all pairs with this name in any case by a single one at the end."""
     others = F.filter(pairs, lambda item: ~is_any_of(item["name"], name))
-    return F.concat(others, F.array(pair(name, as_column(value))))
+    return F.concat(others, F.array(pair(name, as_column(value))).cast(PAIRS))
 
 
 @built_once
@@ -64,3 +70,11 @@ def with_default_pair(pairs: ColumnOrName, name: str, value: str) -> Column:
     absent = ~F.exists(pairs, lambda item: is_any_of(item["name"], name))
     extended = F.concat(pairs, F.array(pair(name, F.lit(value))))
     return F.when(absent, extended).otherwise(as_column(pairs))
+
+
+def with_content_type(headers: ColumnOrName, content_type: ColumnOrName) -> Column:
+    """End the headers with one Content-Type: the given one, else their first, else a default."""
+    own = F.get(values_named(headers, "Content-Type"), 0)
+    return with_pair(
+        headers, "Content-Type", F.coalesce(non_empty(content_type), own, F.lit(BINARY_TYPE))
+    )

@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fetchframe.client.caller import Connect
 from fetchframe.functions.calls import (
-    Connect,
     http_delete,
     http_get,
     http_head,
@@ -23,7 +23,7 @@ from fetchframe.functions.calls import (
     http_put,
 )
 from fetchframe.jobs.workspace import queued
-from fetchframe.operators.fetch import response_summary
+from fetchframe.operators.fetch import head_summary, size_and_md5
 from fetchframe.options import SETTING_PREFIX, FetchOptions, session_settings
 from fetchframe.plans.lineage import materialize
 from fetchframe.sources.inputs import read_input
@@ -129,27 +129,30 @@ def column_calls(
 ) -> DataFrame:
     """Make every kind of request as a DataFrame column, and describe each row's response."""
     session, connect = _session_with_calls(spark, inputs, connect, {}, settings)
+    requests, forms, uploads = map(session.table, ("requests", "form_posts", "uploads"))
     addressed, carrying = ("url", "headers", "params"), ("body", "content_type")
+    how = {"of": requests, "connect": connect}
     by_verb = {
-        "GET": http_get(*addressed, connect=connect),
-        "HEAD": http_head(*addressed, connect=connect),
-        "DELETE": http_delete(*addressed, connect=connect),
-        "POST": http_post(*addressed, *carrying, connect=connect),
-        "PUT": http_put(*addressed, *carrying, connect=connect),
-        "PATCH": http_patch(*addressed, *carrying, connect=connect),
+        "GET": http_get(*addressed, **how),
+        "HEAD": http_head(*addressed, **how),
+        "DELETE": http_delete(*addressed, **how),
+        "POST": http_post(*addressed, *carrying, **how),
+        "PUT": http_put(*addressed, *carrying, **how),
+        "PATCH": http_patch(*addressed, *carrying, **how),
     }
-    form = http_post_form("url", "params", "headers", connect=connect)
-    upload = http_post_multipart("url", "files", "fields", "headers", connect=connect)
+    form = http_post_form("url", "params", "headers", of=forms, connect=connect)
+    upload = http_post_multipart("url", "files", "fields", "headers", of=uploads, connect=connect)
 
-    requests = session.table("requests")
     calls = [
         requests.where(F.col("verb") == verb).select("verb", "request_id", call)
         for verb, call in by_verb.items()
     ]
-    calls.append(session.table("form_posts").select(F.lit("FORM"), "post_id", form))
-    calls.append(session.table("uploads").select(F.lit("MULTIPART"), "upload_id", upload))
+    calls.append(forms.select(F.lit("FORM"), "post_id", form))
+    calls.append(uploads.select(F.lit("MULTIPART"), "upload_id", upload))
     responses = reduce(DataFrame.union, calls).toDF("call_kind", "id", "response")
-    described = responses.select("*", "response.*").select("call_kind", "id", *response_summary())
+    described = responses.select("*", "response.*").select(
+        "call_kind", "id", *head_summary(), *size_and_md5("body")
+    )
     return materialize(described, read_with=spark)
 
 
@@ -166,10 +169,11 @@ def _session_with_calls(
     views = {name: read_input(session, inputs, name) for name in ("form_posts", "uploads")}
     views["requests"] = queued(read_input(session, inputs, "requests"))
     if connect is None:
-        recording = ShardedReplies(RecordedWeb(read_input(session, inputs, "replies")))
+        urls = {name: "full_url" if name == "requests" else "url" for name in views}
+        wanted = reduce(DataFrame.union, (views[name].select(url) for name, url in urls.items()))
+        recording = ShardedReplies(RecordedWeb(read_input(session, inputs, "replies")), wanted)
         connect = recording.connect
-        for name, rows in views.items():
-            views[name] = recording.cluster(rows, "full_url" if name == "requests" else "url")
+        views = {name: recording.cluster(views[name], url) for name, url in urls.items()}
     for name, rows in views.items():
         rows.createTempView(name)
     register(session, connect)
@@ -179,8 +183,6 @@ def _session_with_calls(
 def _own_session(spark: SparkSession, options: FetchOptions) -> SparkSession:
     """A copy of the session, so that a job's views, functions and settings do not outlive it."""
     session = spark.newSession()
-    # A function returns the bodies of a whole batch at once.
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     for key, value in spark.conf.getAll.items():
         if session.conf.isModifiable(key) or key.startswith(SETTING_PREFIX):
             session.conf.set(key, value)

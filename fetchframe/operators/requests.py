@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from fetchframe import protocol
 from fetchframe.functions.multipart import multipart_body, multipart_boundary, upload_parts
-from fetchframe.functions.pairs import pairs_of, values_named, with_default_pair, with_pair
+from fetchframe.functions.pairs import pairs_of, with_content_type, with_default_pair
 from fetchframe.functions.statuses import verb_of
-from fetchframe.functions.text import non_empty, or_no_bytes
+from fetchframe.functions.text import or_no_bytes
 from fetchframe.functions.urls import form_encode, url_with_params
 
 
@@ -43,17 +43,12 @@ def prepare(requests: DataFrame, user_agent: str) -> DataFrame:
         for name in ("body", "content_type")
     )
     has_body = F.col("verb").isin(*protocol.BODY_VERBS)
-    sent_type = F.coalesce(
-        non_empty(content_type),
-        F.get(values_named("sent_headers", "Content-Type"), 0),
-        F.lit(protocol.BINARY_TYPE),
-    )
     named = with_default_pair("sent_headers", "User-Agent", user_agent)
-    typed = with_pair("sent_headers", "Content-Type", "content_type")
+    typed = with_content_type("sent_headers", content_type)
     return (
         address(requests)
         .withColumn("sent_headers", pairs_of(requests, "headers"))
-        .withColumns({"sent_headers": named, "content_type": sent_type})
+        .withColumn("sent_headers", named)
         .withColumns(
             {
                 "sent_headers": F.when(has_body, typed).otherwise(F.col("sent_headers")),

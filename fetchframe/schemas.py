@@ -14,6 +14,7 @@ RESPONSE = (
     f"status int, content_type string, content_length bigint, headers {HEADER_MAP}, "
     f"cookies array<{COOKIE}>, body binary"
 )
+STORED_RESPONSE = RESPONSE.replace(HEADER_MAP, "map<string,string>")
 
 # The columns that sending adds to a request.
 EXCHANGE = (

@@ -1,40 +1,162 @@
 """Making requests callable from Spark SQL."""
 
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import partial
+from inspect import signature
+from itertools import chain
+from typing import Any
+
 import pyarrow as pa
-from pyspark.sql import SparkSession
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
+from pyspark.sql.types import DataType, StructType
+from pyspark.sql.udtf import AnalyzeResult
 
-from fetchframe.client.calls import REQUEST_BUILDERS
+from fetchframe import schemas
+from fetchframe.client.caller import Caller, Connect
+from fetchframe.client.calls import REQUEST_BUILDERS, response_of
+from fetchframe.client.messages import Request
 from fetchframe.client.sockets import SocketConnection
-from fetchframe.functions.calls import Connect, scalar_function, table_function
+from fetchframe.client.spelling import speller
+
+_MAX_PROXY_RULES = 10_000
+_PREFERRED_SETTINGS = {
+    # Lets a response be stored although the keys of its header map ignore case.
+    "spark.sql.collation.allowInMapKeys": "true",
+    # A function with named arguments must return the bodies of a whole batch at once.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
+_HEADER_LOOKUP = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION http_header(headers MAP<STRING, STRING>, name STRING)
+RETURNS STRING
+RETURN try_element_at(cast(headers AS {schemas.HEADER_MAP}), name COLLATE UTF8_LCASE)
+"""
 
 
-def register(spark: SparkSession, connect: Connect = SocketConnection) -> None:
-    """Register the eight request functions and the two byte-range helpers on a session.
+def register(
+    spark: SparkSession, connect: Connect = SocketConnection, proxy_rules: DataFrame | None = None
+) -> None:
+    """Register the eight request functions, ``http_header`` and the two byte-range helpers.
 
     Each request function is both a value and a row source, with arguments by position or name::
 
         SELECT http_get(url, params => named_struct('page', 2)).status FROM pages
         SELECT r.* FROM hooks, LATERAL http_post(url, body => payload) r
 
-    ``connect`` opens a task's connection; the default reaches real servers.
+    ``connect`` opens a task's connection; the default reaches real servers. ``proxy_rules`` is a
+    table like the input of that name, with up to 10,000 rules, which ``connect`` gets as
+    ``routes``. Two session settings are filled in if the user has not chosen them: responses may be
+    written as they are, and Arrow batches have 1,000 rows.
     """
+    if proxy_rules is not None:
+        connect = partial(connect, routes=_routes(proxy_rules))
+    for key, value in _PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    response_type = StructType.fromDDL(schemas.RESPONSE)
     for name in REQUEST_BUILDERS:
-        spark.udf.register(name, scalar_function(name, connect))
-        spark.udtf.register(name, table_function(name, connect))
+        spark.udf.register(name, _scalar_function(name, connect, response_type))
+        spark.udtf.register(name, _table_function(name, connect, response_type))
     spark.udf.register("byte_range", F.arrow_udf(_byte_range, "string"))
     spark.udf.register("http_range_header", F.arrow_udf(_range_header, "struct<Range:string>"))
+    spark.sql(_HEADER_LOOKUP)
+
+
+def _routes(rules: DataFrame) -> dict[str, tuple[str, str]]:
+    """Of several rules with one prefix, that with the smallest name counts."""
+    in_order = rules.orderBy(F.desc("rule_name")).take(_MAX_PROXY_RULES + 1)
+    if len(in_order) > _MAX_PROXY_RULES:
+        raise ValueError("too many proxy rules for SQL calls; use fetch with proxies.route")
+    return {rule.url_prefix: (rule.proxy, rule.credential_name) for rule in in_order}
+
+
+def _builder(name: str, kinds: dict[int | str, DataType]) -> Callable[[dict], Request]:
+    """Makes a request of arguments with these types, which are keyed by position or name."""
+    build = REQUEST_BUILDERS[name]
+    parameters = _parameters(name, kinds)
+    zone = TaskContext.get().getLocalProperty("spark.sql.session.timeZone")
+    spellers = {key: spell for key, kind in kinds.items() if (spell := speller(kind, zone))}
+
+    def request(values: dict) -> Request:
+        for key, spell in spellers.items():
+            values[key] = spell(values[key])
+        return build(**{parameters[key]: value for key, value in values.items()})
+
+    return request
+
+
+def _parameters(name: str, keys) -> dict[int | str, str]:
+    """The parameter that each argument stands for; a ``TypeError`` if they do not fit the call."""
+    positions = [key for key in keys if isinstance(key, int)]
+    named = {key: key for key in keys if isinstance(key, str)}
+    bound = signature(REQUEST_BUILDERS[name]).bind(*positions, **named)
+    return {key: parameter for parameter, key in bound.arguments.items()}
+
+
+def _scalar_function(name: str, connect: Connect, response_type: StructType) -> Any:
+    """The function for a kind of request as a value. It sends each Arrow batch concurrently."""
+    arrow_type, caller = to_arrow_type(response_type), Caller(connect)
+
+    def call(*positional: pa.Array, **named: pa.Array) -> pa.Array:
+        columns = dict(enumerate(positional)) | named
+        kinds = {key: from_arrow_type(column.type, True) for key, column in columns.items()}
+        rows = zip(*(column.to_pylist() for column in columns.values()))
+        requests = map(_builder(name, kinds), (dict(zip(columns, row)) for row in rows))
+        replies = list(chain.from_iterable(caller.replies(requests)))
+        distinct = {id(reply): reply for reply in replies if reply}
+        responses = {key: response_of(reply) for key, reply in distinct.items()}
+        return pa.array([responses.get(id(reply)) for reply in replies], arrow_type)
+
+    call.__name__ = name
+    return F.arrow_udf(call, response_type).asNondeterministic()
+
+
+@dataclass
+class _TypedCall(AnalyzeResult):
+    """Carries the types of a row source's arguments to its tasks, where the values lack them."""
+
+    kinds: dict[int | str, DataType] = field(default_factory=dict)
+
+
+def _table_function(name: str, connect: Connect, response_type: StructType) -> Any:
+    """The function for a kind of request as a row source: one row, or none without an answer.
+
+    Spark calls it row by row. Arrow is off because it would build a batch for every response.
+    """
+
+    class Call:
+        @staticmethod
+        def analyze(*positional, **named) -> AnalyzeResult:
+            arguments = dict(enumerate(positional)) | named
+            kinds = {key: argument.dataType for key, argument in arguments.items()}
+            return _TypedCall(response_type, kinds=kinds)
+
+        def __init__(self, analyzed: _TypedCall):
+            self.build, self.caller = _builder(name, analyzed.kinds), Caller(connect)
+            parameters = _parameters(name, analyzed.kinds).items()
+            self.ordered = [key for key, role in parameters if role in ("params", "fields")]
+
+        def eval(self, *positional, **named):
+            values = dict(enumerate(positional)) | named
+            if any(isinstance(values[key], dict) and len(values[key]) > 1 for key in self.ordered):
+                raise TypeError("a row source gets a map in no fixed order; pass map_entries(...)")
+            if reply := self.caller.reply(self.build(values)):
+                yield response_of(reply)
+
+    return F.udtf(Call, useArrow=False)
 
 
 # These two are Python because SQL-defined functions cannot be the arguments of a row source.
 def _byte_range(offset: pa.Array, length: pa.Array) -> pa.Array:
-    def value(first: int | None, size: int | None) -> str | None:
-        if first is None or size is None or not -(2**63) <= first + size - 1 < 2**63:
-            return None
-        return f"bytes={first}-{first + size - 1}"
-
-    numbers = (column.cast(pa.int64()).to_pylist() for column in (offset, length))
-    return pa.array(map(value, *numbers), pa.string())
+    first, size = (column.cast(pa.int64()).cast(pa.decimal128(20)) for column in (offset, length))
+    last = pc.subtract(pc.add(first, size), 1)
+    fits = pc.and_(pc.greater_equal(last, -(2**63)), pc.less_equal(last, 2**63 - 1))
+    ends = first.cast(pa.string()), "-", last.cast(pa.string())
+    return pc.if_else(fits, pc.binary_join_element_wise("bytes=", *ends, ""), None)
 
 
 def _range_header(offset: pa.Array, length: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@
 
 import json
 from email import message_from_bytes
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 import fetchframe as ff
 from fetchframe.client.calls import REQUEST_BUILDERS, response_of
 from fetchframe.client.messages import Reply
+from fetchframe.client.sockets import SocketConnection
 from fetchframe.operators.fetch import shape
 from fetchframe.operators.requests import prepare
 from fetchframe.sources.inputs import read_input
@@ -141,11 +143,90 @@ def test_a_column_takes_dicts_and_can_be_stored(spark, servers, tmp_path):
     assert [(r.url, r.headers[0]) for r in servers.asked()] == [(ECHO + "?n=0", ["X-A", "b"])]
 
 
+@pytest.mark.parametrize("name", ["http_put", "http_post_form", "http_post_multipart"])
+def test_a_field_of_a_column_call_needs_no_name(spark, servers, name):
+    call = getattr(ff, name)(F.lit(ECHO), connect=servers.connect)
+    assert spark.range(1).select(call.status).collect() == [(200,)]
+
+
+def test_every_way_to_call_sends_the_same_request(spark, sql, servers):
+    sql("SET TIME ZONE 'Asia/Kathmandu'")
+    requests = sql(
+        f"""SELECT '{ECHO}' AS url, 'POST' AS method, 'text' AS body, map('X-F', 0.1F) AS headers,
+        named_struct('f', 0.1F, 'd', 1e7D, 'e', -2.5e-4D, 'n', double('nan'), 'm', 1.50,
+            't', TIMESTAMP '2025-03-17 01:02:00', 'l', TIMESTAMP_NTZ '2025-03-17 01:02:03.450',
+            'day', DATE '2025-03-17') AS params"""
+    )
+    requests.createTempView("requests")
+    arguments = ("url", "headers", "params", "body")
+    call = f"http_post({', '.join(f'q.{name}' for name in arguments)})"
+    ff.fetch(requests, servers.web()).collect()
+    requests.select(ff.http_post(*arguments, of=requests, connect=servers.connect)).collect()
+    sql(f"SELECT {call} FROM requests q").collect()
+    sql(f"SELECT r.* FROM requests q, LATERAL {call} r").collect()
+    sent = [(request.url, request.headers, request.body) for request in servers.asked()]
+    assert "f=0.1&d=1.0E7" in sent[0][0] and sent == sent[:1] * 4
+
+
+def test_map_params_keep_their_order_or_are_refused(spark, sql, servers):
+    params, url = "map('z', 1, 'a', 2, 'm', 3, 'b', 4, 'y', 5)", ECHO + "?z=1&a=2&m=3&b=4&y=5"
+    assert echoed(sql, f"http_get('{ECHO}', params => map_entries({params}))")[1] == url
+    sql(f"SELECT http_get('{ECHO}', params => {params})").collect()
+    column = ff.http_get(F.lit(ECHO), params=F.expr(params), connect=servers.connect)
+    spark.range(1).select(column).collect()
+    assert [request.url for request in servers.asked()] == [url] * 4
+    with pytest.raises(Exception, match="pass map_entries"):
+        sql(f"SELECT * FROM http_get('{ECHO}', params => {params})").collect()
+
+
+def test_sql_can_store_a_response_and_look_a_header_up_by_a_column(sql, tmp_path):
+    source, path = f"http_get('{ECHO}')", tmp_path / "stored"
+    sql(f"SELECT * FROM {source}").write.parquet(str(path))
+    for responses in (source, f"parquet.`{path}`"):
+        named = f"{responses}, VALUES ('content-TYPE'), ('missing') AS names(name)"
+        found = sql(f"SELECT name, http_header(headers, name) FROM {named}").collect()
+        assert dict(found) == {"content-TYPE": "application/json", "missing": None}
+
+
+def test_sql_calls_follow_proxy_rules(spark):
+    class RouteTeller(SocketConnection):
+        def send(self, request):
+            return Reply(200, (), repr(tuple(self._route(request.url) or ())).encode())
+
+    session = spark.newSession()
+    rules = session.sql(
+        "VALUES ('b', 'http://a/', 'late', NULL), ('a', 'http://a/', 'gate:81', 'key') "
+        "AS rules(rule_name, url_prefix, proxy, credential_name)"
+    )
+    ff.register(session, RouteTeller, rules)
+    row = session.sql("SELECT http_get('http://a/x').body, http_get('http://b/').body").first()
+    assert tuple(row) == (b"('gate', 81, 'key')", b"()")
+
+
+def test_large_bodies_leave_a_column_call_in_order_over_one_connection(spark):
+    class Counting:
+        def __init__(self, options):
+            self.numbers = count()
+
+        def send(self, request):
+            return Reply(next(self.numbers), (("Url", request.url),), bytes(3 << 20))
+
+        def close(self):
+            pass
+
+    rows = spark.range(0, 20, numPartitions=1).selectExpr("concat('http://h/', id) AS url")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "15"}):
+        answered = rows.withColumn("r", ff.http_get("url", connect=Counting))
+        statuses = answered.where("r.headers['url'] = url").select("r.status").collect()
+    assert sorted(row.status for row in statuses) == list(range(20))
+
+
 def test_responses_agree_with_the_expressions(spark, odd):
     log = read_input(spark, odd.folder, "raw_responses").where("status IS NOT NULL")
     for row in shape(log).select("response_id", *FIELDS).collect():
         raw = odd.by_key("raw_responses")[row.response_id]
-        assert row[1:] == response_of(Reply(raw.status, b.pairs(raw.raw_headers), raw.body or b""))
+        reply = Reply(raw.status, b.pairs(raw.raw_headers), raw.body or b"")
+        assert row[1:] == response_of(reply._replace(body=reply.payload()))
 
 
 def test_requests_agree_with_the_expressions(spark, odd):
@@ -167,8 +248,9 @@ def test_requests_agree_with_the_expressions(spark, odd):
 
 def test_a_recording_in_many_shards_answers_like_the_whole(spark, odd):
     web = ff.RecordedWeb(read_input(spark, odd.folder, "replies"))
-    recording = ShardedReplies(web, shard_bytes=1000)
-    urls = recording.cluster(read_input(spark, odd.folder, "requests").select("url"), "url")
+    wanted = read_input(spark, odd.folder, "requests").select("url")
+    recording = ShardedReplies(web, wanted, shard_bytes=5000)
+    urls = recording.cluster(wanted, "url")
     with settings(spark, {"spark.fetchframe.on_error": "keep"}):
         rows = urls.select("url", ff.http_get("url", connect=recording.connect).status).collect()
     assert all(status == odd.send(url, follow=True).status for url, status in rows)
