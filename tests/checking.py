@@ -1,10 +1,21 @@
 """Comparing a job's rows with what they should be."""
 
 import math
+from pathlib import Path
+
+from pyspark.sql.types import StructType
 
 from fetchframe.cli import JOBS
 from tests.brute_force import files, laws, log, sending, walks
 
+_COLUMN_LINES = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+RESULT_COLUMNS = dict(line.split(": ", 1) for line in _COLUMN_LINES)
+
+
+def assert_columns(name, result):
+    """The job's result has the promised names and types, in order."""
+    assert result.schema.simpleString() == StructType.fromDDL(RESULT_COLUMNS[name]).simpleString()
+
 
 def assert_same_rows(actual, expected):
     """Equal as bags of rows, with floats compared to nine digits."""
@@ -25,6 +36,7 @@ def assert_same_rows(actual, expected):
 
 def check_result(name, result, tables):
     """Hold a job's result against its brute-force version and its laws, and return the rows."""
+    assert_columns(name, result)
     rows = result.collect()
     exact = [getattr(part, name) for part in (sending, files, log, walks) if name in vars(part)]
     law = getattr(laws, name, None)
