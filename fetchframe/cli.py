@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,20 +49,27 @@ _JOB_MODULES = (
     predictions,
 )
 
-# Every public function of a job module is a job.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _JOB_MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """Every public function of a job module is a job."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(*_JOB_MODULES)
+
+
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job. Its report is shown, and with ``--output`` also stored as ``report``."""
-    parser = _parser()
+    parser = _parser(jobs)
     args = parser.parse_args(argv)
-    job = JOBS[args.job]
+    job = jobs[args.job]
     try:
         arguments = _job_arguments(job, args)
     except ValueError as error:
@@ -74,15 +82,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     report.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = (f"  {name:28}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    summaries = (f"  {name:28}{job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="fetchframe",
         description="Run a bulk HTTP job on Spark.",
         epilog="jobs:\n" + "\n".join(summaries),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
+    parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
     parser.add_argument("inputs", help="the folder that holds the input tables")
     parser.add_argument("--output", help="the folder for the job's tables; reuse it to resume")
     parser.add_argument("--live", action="store_true", help="ask real servers, not the recording")
