@@ -124,8 +124,8 @@ def template_lines(spark: SparkSession, inputs: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", first, kept)
 
 
-def token_round_trip(spark: SparkSession, inputs: str, tokenizers: str | None = None) -> DataFrame:
-    """Each document encoded and decoded again, by the ranks in the folder ``tokenizers``."""
+def token_round_trip(spark: SparkSession, inputs: str, tokenizers: str = "") -> DataFrame:
+    """Each document encoded and decoded again, by the ranks in ``tokenizers`` or TOKENIZER_DIR."""
     ranks = bpe.read_ranks(RANKS_FILE, tokenizers)
     encoded = bpe.encode(read_input(spark, inputs, "documents"), ranks, round_trip=True)
     return encoded.select(

@@ -7,6 +7,5 @@ from tests.conftest import settings
 
 @pytest.fixture(autouse=True)
 def few_partitions(spark):
-    few = {"spark.sql.shuffle.partitions": "3", "spark.sql.leafNodeDefaultParallelism": "2"}
-    with settings(spark, few):
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         yield
