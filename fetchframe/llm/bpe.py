@@ -30,7 +30,9 @@ from fetchframe.llm.corpus import text_bytes, with_text_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _MAX_RANKS = 1 << 21
-_LONGEST_REMEMBERED_CHUNK = 64
+# What a worker remembers; together these take about 200 MB.
+_REMEMBERED_CHUNKS, _REMEMBERED_PAIRS = 1_000_000, 600_000
+_LONGEST_REMEMBERED_CHUNK = 32
 
 
 def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
@@ -83,20 +85,19 @@ class Tokenizer:
         by_rank = {rank: token for token, rank in ranks.items()}
         self._bytes = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
 
-        self._choices = _Memo(self._tokens_that_start, 1 << 18)
-        self._compatible = _Memo(self._merge_apart, 600_000)
-        self._ids = _Memo(self._encode_chunk, 340_000)
+        self._choices = _Memo(self._tokens_that_start, sum(map(len, ranks)))
+        self._compatible = _Memo(self._merge_apart, _REMEMBERED_PAIRS)
+        self._ids = _Memo(self._encode_chunk, _REMEMBERED_CHUNKS)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each text.
 
-        No piece reaches from a visible character into a space after it. So the texts are first cut
-        into chunks at such places, and every distinct chunk is encoded once.
+        The texts are first cut into chunks at places where a piece surely ends, and every distinct
+        chunk is split and encoded once.
         """
         data, text_starts = b"".join(texts), np.cumsum([0, *map(len, texts)])
-        codes = np.frombuffer(data, np.uint8)
         is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = (codes[1:] == 0x20) & _ends_visible_character(codes)[:-1]
+        is_bound[1:-1] = _sure_ends(np.frombuffer(data, np.uint8))
         is_bound[text_starts] = True
         bounds = np.flatnonzero(is_bound)
         chunks = cut_at(data, bounds).dictionary_encode()
@@ -192,11 +193,18 @@ class _BuiltOnArrival:
         return self._recipe
 
 
-def _ends_visible_character(codes: np.ndarray) -> np.ndarray:
-    """Which bytes surely end a character of one or two bytes that is not white space."""
-    ends = (codes > 0x20) & (codes < 0x7F)
-    ends[1:] |= (codes[:-1] >= 0xC3) & (codes[:-1] <= 0xDF) & (codes[1:] >= 0x80)
-    return ends
+def _sure_ends(codes: np.ndarray) -> np.ndarray:
+    """For each byte but the last, whether the split pattern must end a piece after it.
+
+    It does between an ASCII letter and any other ASCII character, and between a visible character
+    of one or two bytes and a space or line feed.
+    """
+    is_letter = ((codes | 0x20) >= ord("a")) & ((codes | 0x20) <= ord("z"))
+    ends_visible = (codes > 0x20) & (codes < 0x7F)
+    ends_visible[1:] |= (codes[:-1] >= 0xC3) & (codes[:-1] <= 0xDF) & (codes[1:] >= 0x80)
+    after = codes[1:]
+    ends_word = is_letter[:-1] & ~is_letter[1:] & (after < 0x80)
+    return ends_word | (ends_visible[:-1] & ((after == ord(" ")) | (after == ord("\n"))))
 
 
 def _shared_tokenizer(rows: DataFrame, ranks: Mapping[bytes, int]) -> Broadcast[Tokenizer]:
