@@ -32,6 +32,8 @@ from fetchframe.plans.lineage import discard, materialize
 
 _SEED = 42
 _ROWS_PER_SHARD = 200_000
+_STRANGERS_PER_BUCKET = 64
+_MAX_KEY_BLOCKS = 5
 
 
 def group_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -73,16 +75,21 @@ def simhash(text: bytes, shingle_words: int) -> int:
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int, key_blocks: int = 2, bucket_size: int = 20_000
+    fingerprints: DataFrame,
+    max_distance: int,
+    key_blocks: int | None = None,
+    bucket_size: int = 20_000,
 ) -> DataFrame:
     """``LINKS`` that connect the same distinct ``fingerprint`` values as all near pairs would.
 
     The last two arguments change only the cost. More ``key_blocks`` give smaller buckets and more
-    of them per fingerprint; three pay from billions of documents on. A bucket above
+    of them per fingerprint, so by default they grow with the table. A bucket above
     ``bucket_size`` is cut into parts, and each two of its parts are searched as one bucket.
     """
-    if not 0 <= max_distance <= 64 - key_blocks:
-        raise ValueError(f"max_distance must be between 0 and {64 - key_blocks}")
+    if not 0 <= max_distance <= 64 - _MAX_KEY_BLOCKS:
+        raise ValueError(f"max_distance must be between 0 and {64 - _MAX_KEY_BLOCKS}")
+    n_fingerprints = fingerprints.count()
+    key_blocks = key_blocks or enough_key_blocks(n_fingerprints, max_distance)
     masks = _key_masks(max_distance + key_blocks, key_blocks)
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     placed = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
@@ -97,8 +104,7 @@ def link_fingerprints(
         .withColumn("other", F.explode_outer(others))
         .select("fingerprint", cell.alias("bucket"))
     )
-    n_rows = fingerprints.count() * len(masks)
-    n_shards = max(n_rows // _ROWS_PER_SHARD, 4 * shuffle_partitions(cells))
+    n_shards = max(n_fingerprints * len(masks) // _ROWS_PER_SHARD, 4 * shuffle_partitions(cells))
 
     def search(shard: pa.Table) -> pa.Table:
         index = GrayIndex(shard["fingerprint"].to_numpy().view("u8"), shard["bucket"].to_numpy())
@@ -108,6 +114,14 @@ def link_fingerprints(
     return cells.groupBy(F.pmod("bucket", n_shards)).applyInArrow(search, LINKS)
 
 
+def enough_key_blocks(n_fingerprints: int, max_distance: int) -> int:
+    """The fewest blocks in a key, from two, with which few fingerprints share it by chance."""
+    for blocks in range(2, _MAX_KEY_BLOCKS):
+        if n_fingerprints <= _STRANGERS_PER_BUCKET * 2 ** (64 * blocks / (max_distance + blocks)):
+            return blocks
+    return _MAX_KEY_BLOCKS
+
+
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """For each ``KEY``, its ``fingerprint`` and the ``first`` document of its group."""
     if shingle_words < 1:

@@ -8,7 +8,12 @@ import pytest
 from fetchframe.llm import gray_index
 from fetchframe.llm.components import LINKS, connected_components
 from fetchframe.llm.gray_index import GrayIndex, gray_rank
-from fetchframe.llm.simhash import drop_near_copies, group_near_copies, link_fingerprints
+from fetchframe.llm.simhash import (
+    drop_near_copies,
+    enough_key_blocks,
+    group_near_copies,
+    link_fingerprints,
+)
 from tests.llm import brute_force
 from tests.llm.corpora import (
     DOCUMENTS,
@@ -81,6 +86,10 @@ def test_cutting_crowded_buckets_loses_no_link(spark, key_blocks, bucket_size):
     assert brute_force.components(signed, links) == expected
 
 
+def test_keys_grow_with_the_table():
+    assert [enough_key_blocks(10**power, 4) for power in (3, 9, 11, 13)] == [2, 3, 4, 5]
+
+
 def test_components_that_no_task_sees_whole(spark):
     rng = random.Random(0)
     nodes = rng.sample(range(-1000, 1000), 400)
