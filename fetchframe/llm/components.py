@@ -18,9 +18,9 @@ LINKS = "node long, parent long"
 def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """``(node, root)`` for every node of ``(node, parent)`` but the smallest of each component.
 
-    In each round, tasks contract a bounded number of links each. Then every node keeps only its
+    In each pass, tasks contract a bounded number of links each. Then every node keeps only its
     smallest parent, its other parents are linked to that one, and all links jump one level up.
-    The rounds end when only stars are left, after about the logarithm of the longest path.
+    The passes end when only stars are left, after about the logarithm of the longest path.
     """
     links = materialize(links)
     while True:

@@ -40,7 +40,7 @@ _NO_WINDOW = np.iinfo(np.uint16).max
 
 
 def fingerprint(text: ColumnOrName) -> Column:
-    """The digest of a text, in base64, at about a tenth of its size and at least 344 characters.
+    """The digest of a text, in base64, at about a sixth of its size and at least 344 characters.
 
     It depends on nothing but the text. A text that is shorter than a window is one feature, and a
     null or empty one has the empty digest.

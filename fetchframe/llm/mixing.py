@@ -95,7 +95,7 @@ def _targets(units: DataFrame, weights: DataFrame, share: float, max_repeats: fl
     sources = materialize(sizes.join(weights, "origin", "left"))
     weight, limit = F.greatest("weight", F.lit(0.0)), F.col("source_size") * float(max_repeats)
 
-    # Words per unit of weight. Each round raises it by what the full sources cannot take.
+    # Words per unit of weight. Each pass raises it by what the full sources cannot take.
     level, n_full = 0.0, -1
     while True:
         is_full = (weight > 0) & (limit <= weight * level)

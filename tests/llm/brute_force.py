@@ -66,7 +66,7 @@ def top_k(queries, rows, k):
 
 
 def targets(sizes, weights, total, max_repeats):
-    """Each source's target, by capping one round of sources after the other."""
+    """Each source's target, by capping one set of sources after the other."""
     result, left = {}, dict(weights)
     while left:
         level = (total - sum(result.values())) / sum(left.values())
