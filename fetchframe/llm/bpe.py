@@ -30,8 +30,8 @@ from fetchframe.llm.corpus import text_bytes, with_text_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _MAX_RANKS = 1 << 21
-# What a worker remembers; together these take about 200 MB.
-_REMEMBERED_CHUNKS, _REMEMBERED_PAIRS = 1_000_000, 600_000
+# What a worker remembers; together these take about 110 MB.
+_REMEMBERED_CHUNKS, _REMEMBERED_PAIRS = 500_000, 600_000
 _LONGEST_REMEMBERED_CHUNK = 32
 
 
