@@ -20,7 +20,7 @@ from fetchframe.operators.archives import (
     read_ranges_merged,
     split_captures,
 )
-from fetchframe.operators.fetch import exchange, size_and_md5
+from fetchframe.operators.fetch import exchange, in_slices, size_and_md5
 from fetchframe.plans.joins import latest_per_key, lookup
 from fetchframe.plans.lineage import materialize
 from fetchframe.sources.tables import DELETED
@@ -52,9 +52,10 @@ def read_archive_ranges(
     new or whose request failed.
     """
     work = Workspace(spark, inputs, output, web, settings)
-    records = work.table("records")
+    records, server = work.table("records"), work.file_server()
     unread = records.missing(_index(work), "record_id", _SETTLED)
-    records.upsert(read_ranges(unread, work.file_server()), ["record_id"])
+    for part in in_slices(unread, server, "record_id"):
+        records.upsert(read_ranges(part, server), ["record_id"])
     stored = records.read()
     work.table("quarantine").replace(stored.where("result != 'read'").drop("record"))
     content = [*size_and_md5("record"), utf8_text("record").alias("record_text")]

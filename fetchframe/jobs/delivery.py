@@ -5,6 +5,8 @@ Redirects are not followed, so a write never goes anywhere but to the URL it nam
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,11 +64,14 @@ def resume_delivery(
 
     attempts = writes.where("state = 'open'").withColumn("attempt", F.col("earlier_attempts") + 1)
     now_in_utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("sent_at")
-    receipts = send_writes(attempts, servers, "request_id", now_in_utc)
-    sent = materialize(receipts.select(*log.columns, "outcome"))
-    new_log.append(sent.drop("outcome"))
+    outcomes = []
+    for part in in_slices(attempts, servers, "request_id"):
+        receipts = send_writes(part, servers, "request_id", now_in_utc)
+        sent = materialize(receipts.select(*log.columns, "outcome"))
+        new_log.append(sent.drop("outcome"))
+        outcomes.append(sent.select("request_id", "outcome", "status"))
     return writes.select("request_id", "earlier_attempts", "state").join(
-        sent.select("request_id", "outcome", "status"), "request_id", "left"
+        reduce(DataFrame.union, outcomes), "request_id", "left"
     )
 
 

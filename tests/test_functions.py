@@ -125,8 +125,8 @@ def test_json_is_strict_about_text_and_types(spark):
 
 
 def test_json_that_is_too_much_for_spark_reads_like_any_other(spark):
-    values = ["1", "-0", "2.5", "1e2", str(2**63), "true", "null", r'"é\ud800\"["', '{"b":[],"c":1}']
-    values += ['[{"b":"x"},null,7]', "01", "NaN", "[1,]", '"\t"', "[}", '"open']
+    values = ["1", "-0", "2.5", "1e2", str(2**63), "true", "null", r'"é\ud800\"["']
+    values += ['{"b":[],"c":1}', '[{"b":"x"},null,7]', "01", "NaN", "[1,]", '"\t"', "[}", '"open']
     fields = {
         "string": json.json_string("$.a"),
         "integer": json.json_integer("$.a"),
