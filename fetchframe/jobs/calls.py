@@ -167,7 +167,7 @@ def _session_with_calls(
     session = _own_session(spark, FetchOptions(**chosen))
 
     views = {name: read_input(session, inputs, name) for name in ("form_posts", "uploads")}
-    views["requests"] = queued(read_input(session, inputs, "requests"))
+    views["requests"] = materialize(queued(read_input(session, inputs, "requests")))
     if connect is None:
         urls = {name: "full_url" if name == "requests" else "url" for name in views}
         wanted = reduce(DataFrame.union, (views[name].select(url) for name, url in urls.items()))

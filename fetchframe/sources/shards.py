@@ -58,10 +58,12 @@ class ShardedReplies:
 
     def cluster(self, rows: DataFrame, url: str) -> DataFrame:
         """The rows in the order of their URLs' shards. A busy shard spans several partitions."""
+        if self._n_shards == 1:
+            return rows
         order = (self._shard_of(without_fragment(url)), row_hash(rows))
         # Left to itself, Spark would size the partitions by the requests and not by their answers.
-        count = [shuffle_partitions(rows)] if self._n_shards > 1 else []
-        return materialize(rows.repartitionByRange(*count, *order).sortWithinPartitions(*order))
+        ranged = rows.repartitionByRange(shuffle_partitions(rows), *order)
+        return materialize(ranged.sortWithinPartitions(*order))
 
     def _shard_of(self, url: Column) -> Column:
         return (F.crc32(url.cast("binary")) % self._n_shards).alias("shard")
