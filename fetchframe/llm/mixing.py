@@ -48,10 +48,11 @@ def plan_mix(
     No target exceeds ``max_repeats`` times its source; the excess is divided among the others. A
     null source is a source like any other, and one without a positive weight gets nothing.
 
-    The last undecided document of a source is rounded to the nearest, so the words taken miss the
-    target by at most half of it. Rows that are equal in id, text and source are decided together,
-    as one document of their joint size. A text without words has no copies. The result depends on
-    the rows, ``seed`` and ``fan_in`` (the size of a group), not on their order or partitioning.
+    The words taken miss a target by at most half the source's mean document, or by half its longest
+    if the short ones are too few to make up for that. Rows that are equal in id, text and source
+    are decided together, as one document of their joint size. A text without words has no copies.
+    The result depends on the rows, ``seed`` and ``fan_in`` (the size of a group), not on their
+    order or partitioning.
     """
     if share < 0 or max_repeats <= 0 or fan_in < 2:
         raise ValueError("need share >= 0, max_repeats > 0 and fan_in >= 2")
@@ -64,7 +65,7 @@ def plan_mix(
     rate = F.when(F.col("words") > 0, F.col("target") / F.col("source_size")).otherwise(0)
     rated = units.join(targets, "origin").withColumn("rate", F.least(rate, F.lit(max_repeats)))
     most_units = targets.agg(F.max("n_units")).first()[0] or 0
-    extra = _pivotal_sample(rated, most_units, seed, fan_in).withColumn("extra", F.lit(1))
+    extra = _extra_copies(rated, most_units, seed, fan_in).withColumn("extra", F.lit(1))
     copies = (F.floor("rate") + F.zeroifnull("extra")).alias("copies")
     columns = ("size", "source_size", "target")
     plan = materialize(rated.join(extra, list(_UNIT), "left").select(*_UNIT, *columns, copies))
@@ -108,10 +109,31 @@ def _targets(units: DataFrame, weights: DataFrame, share: float, max_repeats: fl
     return sources.withColumn("target", F.least(limit, weight * level))
 
 
-def _pivotal_sample(rated: DataFrame, most_units: int, seed: int, fan_in: int) -> DataFrame:
-    """The units that get one more copy than the whole part of their ``rate``."""
+def _extra_copies(rated: DataFrame, most_units: int, seed: int, fan_in: int) -> DataFrame:
+    """The units that get one more copy than the whole part of their ``rate``.
+
+    The last undecided unit of a tree tends to be a long one. So those above their source's mean are
+    sampled first, and what their rounding leaves over is added to the chances of the others.
+    """
+    is_long = F.col("words") > F.col("source_size") / F.col("n_units")
+    chance = F.col("rate") - F.floor("rate")
+    long_taken, left_over = _pivotal_sample(rated.where(is_long), chance, most_units, seed, fan_in)
+
+    short = rated.where(~is_long)
+    short_words = short.groupBy("origin").agg(F.sum("words").alias("words"))
+    shift = F.try_divide("left_over", "words").alias("shift")
+    shifts = materialize(left_over.join(short_words, "origin").select("origin", shift))
+    chance = F.least(chance + F.zeroifnull("shift"), F.lit(1.0))
+    short = short.join(shifts, "origin", "left")
+    return long_taken.unionByName(_pivotal_sample(short, chance, most_units, seed, fan_in)[0])
+
+
+def _pivotal_sample(
+    rated: DataFrame, chance: Column, most_units: int, seed: int, fan_in: int
+) -> tuple[DataFrame, DataFrame]:
+    """The units drawn, and each source's words ``left_over`` from rounding its last one."""
     luck = F.xxhash64(*_UNIT, F.lit(seed))
-    mass = (F.col("rate") - F.floor("rate")) * F.col("words")
+    mass = chance * F.col("words")
     contender = F.struct(
         luck.alias("luck"), F.struct(*KEY).alias("unit"), "words", mass.alias("mass")
     )
@@ -128,9 +150,12 @@ def _pivotal_sample(rated: DataFrame, most_units: int, seed: int, fan_in: int) -
         levels.append(materialize(played))
         open_units = levels[-1].select("origin", parent, "end.open")
 
-    last = open_units.where("2 * open.mass >= open.words").select("origin", "open.unit")
+    is_taken = 2 * F.col("open.mass") >= F.col("open.words")
+    left_over = F.col("open.mass") - F.when(is_taken, F.col("open.words")).otherwise(0)
+    last = open_units.where(is_taken).select("origin", "open.unit")
     won = (level.select("origin", F.explode("end.taken").alias("unit")) for level in levels)
-    return reduce(DataFrame.unionByName, won, last).select("unit.*", "origin")
+    taken = reduce(DataFrame.unionByName, won, last).select("unit.*", "origin")
+    return taken, open_units.select("origin", left_over.alias("left_over"))
 
 
 def _duels(queue: Column, level: int) -> Column:

@@ -60,6 +60,13 @@ def test_long_and_short_documents_have_the_same_chance(spark):
     assert mean_copies == pytest.approx({1: 1.3, 30: 1.3}, abs=0.025)
 
 
+def test_short_documents_make_up_for_a_very_long_one(spark):
+    text = "repeat('w ', if(id = 0, 1000, 10)) AS text"
+    docs = spark.range(201).selectExpr("id AS doc_id", text, "'web' AS source")
+    rows = plan_mix(docs, table(spark, [("web", 1.0)], WEIGHTS), share=0.45).collect()
+    assert abs(sum(row.size * row.copies for row in rows) - 0.45 * 3000) <= 10 / 2
+
+
 def test_the_mix_repeats_rows_and_leaves_out_sources_without_weight(spark):
     docs = table(spark, [(1, "a b", "x"), (2, "c d", "y"), (3, "e f g h", "z")], SCHEMA)
     weights = table(spark, [("x", 1.0), ("y", 0.0), ("unused", 5.0)], WEIGHTS)
