@@ -11,6 +11,7 @@ from functools import cached_property
 from fetchframe import protocol
 from fetchframe.client import sending
 from fetchframe.client.messages import Connection, Reply, Request, TransportError, values_named
+from fetchframe.client.routes import Routes, Rules
 from fetchframe.options import FetchOptions
 
 Connect = Callable[[FetchOptions], Connection]
@@ -21,10 +22,18 @@ _LOOK_AHEAD = 4
 
 
 class Caller:
-    """Opens one connection when a task first needs it, and keeps it for all of its batches."""
+    """Opens one connection when a task first needs it, and keeps it for all of its batches.
 
-    def __init__(self, connect: Connect):
+    ``proxy_rules`` give a request its proxy once, so that its redirects take the same route.
+    """
+
+    def __init__(self, connect: Connect, proxy_rules: Rules | None = None):
         self._connect = connect
+        self._proxy_rules = proxy_rules
+
+    @cached_property
+    def _routes(self) -> Routes:
+        return Routes(self._proxy_rules, self._opened[1])
 
     @cached_property
     def _opened(self) -> tuple[Connection, FetchOptions]:
@@ -38,6 +47,8 @@ class Caller:
         connection, options = self._opened
         if request.url is None:
             return None
+        if self._proxy_rules is not None:
+            request = request._replace(proxy=self._routes.proxy_for(request.url))
         exchange = sending.send(connection, _with_user_agent(request, options), options)
         body = exchange.reply and exchange.reply.payload(options.max_body_bytes)
         if body is not None:

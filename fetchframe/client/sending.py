@@ -44,6 +44,8 @@ def send(connection: Connection, request: Request, options: FetchOptions) -> Exc
         return Exchange(protocol.INVALID_URL, None, error=protocol.MISSING_SCHEME)
     retries = options.retries if request.verb in protocol.REPEATABLE_VERBS else 0
     url = request.url.partition("#")[0]
+    if request.proxy and request.proxy.port is None:
+        return Exchange(protocol.FAILED, url, error=protocol.UNREADABLE_PROXY_PORT)
     for retry in range(retries + 1):
         if retry:
             time.sleep(options.retry_backoff * 2 ** (retry - 1))

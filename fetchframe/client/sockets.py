@@ -6,7 +6,7 @@ import http.client
 import os
 import re
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import closing
 
 import urllib3
@@ -15,6 +15,7 @@ from urllib3.exceptions import TimeoutError as PoolTimeoutError
 
 from fetchframe import protocol
 from fetchframe.client.messages import Proxy, Reply, Request, TransportError
+from fetchframe.client.routes import Routes, Rules
 from fetchframe.options import FetchOptions
 
 _READ_BYTES = 1 << 20
@@ -38,13 +39,9 @@ class SocketConnection:
         self,
         options: FetchOptions,
         credentials: Callable[[str], str | None] = credential_from_environment,
-        routes: Mapping[str, tuple[str, str]] | None = None,
+        routes: Rules | None = None,
     ):
-        routes = {"": (options.proxy, options.proxy_credential), **(routes or {})}
-        self._routes = {
-            prefix: _parse_proxy(address or options.proxy, login)
-            for prefix, (address, login) in routes.items()
-        }
+        self._routes = Routes(routes, options)
         self._options = options
         self._credentials = credentials
         self._managers: dict[Proxy | None, urllib3.PoolManager] = {}
@@ -71,8 +68,9 @@ class SocketConnection:
             headers.add(name, value.encode().decode("latin-1"))
         if not self._options.keep_alive:
             headers["Connection"] = "close"
+        proxy = request.proxy or self._routes.proxy_for(request.url)
         try:
-            response = self._manager(request.proxy or self._route(request.url)).urlopen(
+            response = self._manager(proxy).urlopen(
                 request.verb,
                 request.url,
                 headers=headers,
@@ -90,9 +88,6 @@ class SocketConnection:
         for manager in self._managers.values():
             manager.clear()
 
-    def _route(self, url: str) -> Proxy | None:
-        return self._routes[max(filter(url.startswith, self._routes), key=len)]
-
     def _manager(self, proxy: Proxy | None) -> urllib3.PoolManager:
         with self._lock:
             if proxy not in self._managers:
@@ -113,7 +108,7 @@ class SocketConnection:
         if proxy is None:
             manager = urllib3.PoolManager(**pooling)
         elif proxy.port is None:
-            raise TransportError("proxy port is unreadable")
+            raise TransportError(protocol.UNREADABLE_PROXY_PORT)
         else:
             address = f"http://{proxy.host}:{proxy.port}"
             manager = urllib3.ProxyManager(address, proxy_headers=self._login(proxy), **pooling)
@@ -145,14 +140,6 @@ def _parts(response: urllib3.BaseHTTPResponse) -> Iterator[Reply | bytes]:
         response.release_conn()
 
 
-def _parse_proxy(address: str, credential_name: str) -> Proxy | None:
-    if not address:
-        return None
-    host, colon, digits = address.removeprefix("http://").partition(":")
-    port = int(digits) if re.fullmatch("[0-9]{1,5}", digits) else None
-    return Proxy(host, port if colon else protocol.DEFAULT_PROXY_PORT, credential_name)
-
-
 def _with_write_timeout(pool_class: type, seconds: float) -> type:
     """urllib3 has no write timeout of its own: it writes under the connect timeout."""
 

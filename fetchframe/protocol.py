@@ -13,6 +13,9 @@ GONE_STATUSES = (404, 410)
 # Request headers whose values are credentials.
 SECRET_HEADERS = ("Authorization", "Proxy-Authorization", "Cookie", "X-Api-Key")
 
+# The headers of a conditional request, and the response headers whose values they repeat.
+VALIDATORS = {"If-None-Match": "ETag", "If-Modified-Since": "Last-Modified"}
+
 BINARY_TYPE = "application/octet-stream"
 FORM_TYPE = "application/x-www-form-urlencoded"
 MULTIPART_TYPE = "multipart/form-data; boundary="
@@ -43,3 +46,4 @@ TOO_MANY_REDIRECTS = "too many redirects"
 NO_CONNECTION = "could not connect"
 CONNECTION_LOST = "connection lost"
 BODY_TOO_LARGE = "body is too large"
+UNREADABLE_PROXY_PORT = "proxy port is unreadable"

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from inspect import signature
 from itertools import chain
+from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from fetchframe import schemas
 from fetchframe.client.caller import Caller, Connect
 from fetchframe.client.calls import REQUEST_BUILDERS, response_of
 from fetchframe.client.messages import Request
+from fetchframe.client.routes import Rules
 from fetchframe.client.sockets import SocketConnection
 from fetchframe.client.spelling import speller
 
@@ -30,10 +32,13 @@ _PREFERRED_SETTINGS = {
     # A function with named arguments must return the bodies of a whole batch at once.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
+_TO_LOWER = f"'{ascii_uppercase}', '{ascii_lowercase}'"
 _HEADER_LOOKUP = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION http_header(headers MAP<STRING, STRING>, name STRING)
 RETURNS STRING
-RETURN try_element_at(cast(headers AS {schemas.HEADER_MAP}), name COLLATE UTF8_LCASE)
+RETURN get(map_values(headers), int(array_position(
+    transform(map_keys(headers), key -> translate(key, {_TO_LOWER})), translate(name, {_TO_LOWER})
+)) - 1)
 """
 
 
@@ -48,25 +53,24 @@ def register(
         SELECT r.* FROM hooks, LATERAL http_post(url, body => payload) r
 
     ``connect`` opens a task's connection; the default reaches real servers. ``proxy_rules`` is a
-    table like the input of that name, with up to 10,000 rules, which ``connect`` gets as
-    ``routes``. Two session settings are filled in if the user has not chosen them: responses may be
-    written as they are, and Arrow batches have 1,000 rows.
+    table like the input of that name, with up to 10,000 rules; a call and its redirects all take
+    the proxy of its first URL. Two session settings are filled in if the user has not chosen them:
+    responses may be written as they are, and Arrow batches have 1,000 rows.
     """
-    if proxy_rules is not None:
-        connect = partial(connect, routes=_routes(proxy_rules))
+    new_caller = partial(Caller, connect, None if proxy_rules is None else _routes(proxy_rules))
     for key, value in _PREFERRED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     response_type = StructType.fromDDL(schemas.RESPONSE)
     for name in REQUEST_BUILDERS:
-        spark.udf.register(name, _scalar_function(name, connect, response_type))
-        spark.udtf.register(name, _table_function(name, connect, response_type))
+        spark.udf.register(name, _scalar_function(name, new_caller, response_type))
+        spark.udtf.register(name, _table_function(name, new_caller, response_type))
     spark.udf.register("byte_range", F.arrow_udf(_byte_range, "string"))
     spark.udf.register("http_range_header", F.arrow_udf(_range_header, "struct<Range:string>"))
     spark.sql(_HEADER_LOOKUP)
 
 
-def _routes(rules: DataFrame) -> dict[str, tuple[str, str]]:
+def _routes(rules: DataFrame) -> Rules:
     """Of several rules with one prefix, that with the smallest name counts."""
     in_order = rules.orderBy(F.desc("rule_name")).take(_MAX_PROXY_RULES + 1)
     if len(in_order) > _MAX_PROXY_RULES:
@@ -97,9 +101,9 @@ def _parameters(name: str, keys) -> dict[int | str, str]:
     return {key: parameter for parameter, key in bound.arguments.items()}
 
 
-def _scalar_function(name: str, connect: Connect, response_type: StructType) -> Any:
+def _scalar_function(name: str, new_caller: Callable[[], Caller], response_type: StructType) -> Any:
     """The function for a kind of request as a value. It sends each Arrow batch concurrently."""
-    arrow_type, caller = to_arrow_type(response_type), Caller(connect)
+    arrow_type, caller = to_arrow_type(response_type), new_caller()
 
     def call(*positional: pa.Array, **named: pa.Array) -> pa.Array:
         columns = dict(enumerate(positional)) | named
@@ -122,7 +126,7 @@ class _TypedCall(AnalyzeResult):
     kinds: dict[int | str, DataType] = field(default_factory=dict)
 
 
-def _table_function(name: str, connect: Connect, response_type: StructType) -> Any:
+def _table_function(name: str, new_caller: Callable[[], Caller], response_type: StructType) -> Any:
     """The function for a kind of request as a row source: one row, or none without an answer.
 
     Spark calls it row by row. Arrow is off because it would build a batch for every response.
@@ -136,7 +140,7 @@ def _table_function(name: str, connect: Connect, response_type: StructType) -> A
             return _TypedCall(response_type, kinds=kinds)
 
         def __init__(self, analyzed: _TypedCall):
-            self.build, self.caller = _builder(name, analyzed.kinds), Caller(connect)
+            self.build, self.caller = _builder(name, analyzed.kinds), new_caller()
             parameters = _parameters(name, analyzed.kinds).items()
             self.ordered = [key for key, role in parameters if role in ("params", "fields")]
 

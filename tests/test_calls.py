@@ -191,7 +191,7 @@ def test_sql_can_store_a_response_and_look_a_header_up_by_a_column(sql, tmp_path
 def test_sql_calls_follow_proxy_rules(spark):
     class RouteTeller(SocketConnection):
         def send(self, request):
-            return Reply(200, (), repr(tuple(self._route(request.url) or ())).encode())
+            return Reply(200, (), repr(tuple(request.proxy or ())).encode())
 
     session = spark.newSession()
     rules = session.sql(
