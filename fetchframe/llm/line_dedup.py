@@ -8,6 +8,9 @@ al., "Drain: An Online Log Parsing Approach with Fixed Depth Tree" (2017).
 That parser merges the lines of a leaf one by one, in one place. Here each line names all templates
 that it fits, and the tree's levels are counted by aggregation. So the result does not depend on
 the order of the lines, and no leaf, however full, has to fit into one task.
+
+The lines of an article that was copied many times, with small edits, recur just as boilerplate
+does. Dropping them everywhere would erase the article from the corpus, so its original keeps them.
 """
 
 from __future__ import annotations
@@ -38,19 +41,28 @@ MAX_FIELDS = 6
 _DIGITS = b"0123456789"
 _FIELDS = tuple(f"field{number}" for number in range(MAX_FIELDS))
 _SHAPE = ("leaf", "n_fields", "n_free", *_FIELDS)
+_TEMPLATE = ("leaf", "template")
 _LINES = f"{KEY_SCHEMA}, line int, leaf long, " + ", ".join(f"{name} int" for name in _SHAPE[1:])
 _RESULT = "n_lines long, n_dropped long, templates array<string>, kept_text binary"
 
 
 def drop_template_lines(
-    docs: DataFrame, min_documents: int = 5, leading_tokens: int = 2, similarity: float = 0.65
+    docs: DataFrame,
+    min_documents: int = 5,
+    leading_tokens: int = 2,
+    similarity: float = 0.65,
+    keep_originals: bool = True,
 ) -> DataFrame:
     """Drop every line that fits a template which occurs in at least ``min_documents`` documents.
 
     A template keeps the token count, the ``leading_tokens`` and about the share ``similarity`` of
-    all tokens. Equal texts count as one document, so copies do not erase each other, and neither
-    do the lines of one document. Lines end at line feeds; blank ones are neither counted nor
-    dropped, and a null or empty text has none.
+    all tokens. Rows with equal texts or ids count as one document, so copies do not erase each
+    other, and neither do the lines of one document. Lines end at line feeds; blank ones are neither
+    counted nor dropped, and a null or empty text has none.
+
+    A document introduces a recurring line if no smaller id has one of its recurring templates. With
+    ``keep_originals`` it keeps the lines that it introduces if they have more bytes than its lines
+    that do not recur: they are then its content, which others copied, and not its boilerplate.
 
     Adds ``n_lines``, ``n_dropped``, the most specific recurring template of each dropped line as
     ``templates``, and ``kept_text``: the other lines, unchanged.
@@ -66,33 +78,36 @@ def drop_template_lines(
 
     shapes = _recurring_shapes(lines, min_documents)
     by_document = lines.join(shapes, list(_SHAPE)).groupBy(*KEY)
-    dropped = F.map_from_entries(F.collect_set(F.struct("line", "wild"))).alias("dropped")
-    marks = materialize(by_document.agg(dropped))
+    mark = F.struct("line", "wild", (F.col("doc") == F.col("first_doc")).alias("introduces"))
+    marks = materialize(by_document.agg(F.sort_array(F.collect_set(mark)).alias("marks")))
     discard(lines, shapes)
 
     marked, own = attach(docs, marks)
-    strike = partial(_strike, leading_tokens)
-    result = with_text_columns(
-        marked, strike, _RESULT, text=text_bytes(), dropped=F.col(own)["dropped"]
-    )
+    strike = partial(_strike, leading_tokens, keep_originals)
+    result = with_text_columns(marked, strike, _RESULT, text=text_bytes(), marks=F.col(own).marks)
     return result.withColumn("kept_text", F.col("kept_text").cast("string")).drop(own)
 
 
 def _recurring_shapes(lines: DataFrame, min_documents: int) -> DataFrame:
-    """The distinct lines that fit a recurring template, with its ``wild`` fields as bits."""
+    """The distinct lines that fit a recurring template, with its ``wild`` fields as bits.
+
+    ``first_doc`` is the first document with any of the line's recurring templates.
+    """
+    sightings = lines.groupBy(*_SHAPE, "checksum").agg(F.min("doc").alias("doc")).drop("checksum")
     # So many documents of each distinct line are enough to tell whether a template has so many.
-    place = F.row_number().over(Window.partitionBy(*_SHAPE).orderBy("checksum"))
-    sightings = lines.select(*_SHAPE, "checksum").distinct().withColumn("place", place)
-    witnesses = materialize(sightings.where(F.col("place") <= min_documents))
-    n_documents = F.countDistinct("checksum").alias("n_documents")
-    support = _templates(witnesses).groupBy("leaf", "template").agg(n_documents)
-    recurring = materialize(support.where(F.col("n_documents") >= min_documents))
+    place = F.dense_rank().over(Window.partitionBy(*_SHAPE).orderBy("doc"))
+    placed = sightings.withColumn("place", place)
+    witnesses = materialize(placed.where(F.col("place") <= min_documents))
+    holders = _templates(witnesses).select(*_TEMPLATE, "doc").distinct().groupBy(*_TEMPLATE)
+    support = holders.agg(F.count("*").alias("n_docs"), F.min("doc").alias("first_doc"))
+    recurring = materialize(support.where(F.col("n_docs") >= min_documents).drop("n_docs"))
 
     candidates = _templates(witnesses.where(F.col("place") == 1))
-    fitting = candidates.join(recurring, ["leaf", "template"], "left_semi")
+    fitting = candidates.join(recurring, list(_TEMPLATE))
     fewest_first = F.bit_count("wild") * (1 << MAX_FIELDS) + F.col("wild")
     most_specific = (F.min(fewest_first) % (1 << MAX_FIELDS)).alias("wild")
-    shapes = materialize(fitting.groupBy(*_SHAPE).agg(most_specific))
+    first_doc = F.min("first_doc").alias("first_doc")
+    shapes = materialize(fitting.groupBy(*_SHAPE).agg(most_specific, first_doc))
     discard(witnesses, recurring)
     return shapes
 
@@ -140,17 +155,27 @@ def _parse(leading_tokens: int, similarity: float, block: pa.RecordBatch) -> Ite
     return zip(*rows)
 
 
-def _strike(leading_tokens: int, block: pa.RecordBatch) -> Iterator:
-    """The ``_RESULT`` columns of texts with the numbers of the lines to drop."""
+def _strike(leading_tokens: int, keep_originals: bool, block: pa.RecordBatch) -> Iterator:
+    """The ``_RESULT`` columns of texts with the ``marks`` of their recurring lines."""
     rows = []
-    for text, marks in zip(block["text"].to_pylist(), block["dropped"].to_pylist()):
-        lines, dropped = text.split(b"\n"), dict(sorted(marks or ()))
+    for text, marks in zip(block["text"].to_pylist(), block["marks"].to_pylist()):
+        lines, marks = text.split(b"\n"), marks or []
+        if keep_originals and _is_original(lines, marks):
+            marks = [mark for mark in marks if not mark["introduces"]]
+        dropped = {mark["line"]: mark["wild"] for mark in marks}
         templates = [_spelled(lines[line], wild, leading_tokens) for line, wild in dropped.items()]
         kept = b"\n".join(line for number, line in enumerate(lines) if number not in dropped)
         rows.append((sum(map(bool, map(bytes.strip, lines))), len(dropped), templates, kept))
     return zip(*rows)
 
 
+def _is_original(lines: list[bytes], marks: list[dict]) -> bool:
+    """Whether the recurring lines that a text introduces outweigh its lines that do not recur."""
+    recurring = sum(len(lines[mark["line"]]) for mark in marks)
+    introduced = sum(len(lines[mark["line"]]) for mark in marks if mark["introduces"])
+    return introduced > sum(map(len, lines)) - recurring
+
+
 def _spelled(line: bytes, wild: int, leading_tokens: int) -> str:
     """The template that a line makes when its ``wild`` fields are generalised."""
     tokens = _tokens(line)

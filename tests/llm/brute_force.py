@@ -78,7 +78,7 @@ def targets(sizes, weights, total, max_repeats):
     return result
 
 
-def without_template_lines(texts, min_documents):
+def without_template_lines(texts, min_documents, keep_originals=True):
     """The texts less their recurring lines, with two leading tokens and a similarity of 0.65."""
 
     def templates(line):
@@ -100,7 +100,15 @@ def without_template_lines(texts, min_documents):
     def stays(line):
         return all(seen[template] < min_documents for template in templates(line))
 
-    return ["\n".join(filter(stays, (text or "").split("\n"))) for text in texts]
+    results, earlier = [], set()
+    for lines in ((text or "").split("\n") for text in texts):
+        own = list(filter(stays, lines))
+        new = [line for line in lines if not stays(line) and not templates(line) & earlier]
+        is_original = keep_originals and len("".join(new).encode()) > len("".join(own).encode())
+        kept = {*own, *new} if is_original else set(own)
+        results.append("\n".join(line for line in lines if line in kept))
+        earlier |= {t for line in lines for t in templates(line) if seen[t] >= min_documents}
+    return results
 
 
 def cross_entropies(texts, is_target, min_word_share, prior):

@@ -9,6 +9,7 @@ import corpus_pipeline
 from corpus_pipeline import COLUMNS, STAGES
 from fetchframe.llm import bpe
 from fetchframe.llm.jobs import RANKS_FILE
+from fetchframe.plans.lineage import materialize
 from tests.llm.corpora import DOCUMENTS, documents, odd_rows, prose, table, with_clashing_columns
 
 
@@ -44,3 +45,12 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, stage, n_rows):
 def test_unlabelled_documents_are_not_rejected_for_their_language(spark):
     kept = corpus_pipeline.keep_known_languages(spark, documents(spark, ["word", "1", None]), "")
     assert [row.doc_id for row in kept.collect()] == [0]
+
+
+def test_one_whole_text_is_left_of_a_large_group_of_near_copies(spark):
+    rng = random.Random(1)
+    article = "\n".join(prose(rng, 50) for _ in range(8))
+    texts = [f"{article} {ending}" for ending in "abcdefgh"]
+    cleaned = materialize(corpus_pipeline.drop_boilerplate(spark, documents(spark, texts), ""))
+    kept = corpus_pipeline.drop_near_duplicates(spark, cleaned, "").collect()
+    assert [row.text for row in kept if row.text] == texts[:1]
