@@ -29,6 +29,17 @@ from fetchframe.llm.corpus import text_bytes, with_text_columns
 # How GPT-2 style vocabularies cut a text into pieces, which are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode gained after version 16, as hexadecimal code points. tiktoken
+# does not know them yet and splits them like punctuation, so the same must happen here.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 _MAX_RANKS = 1 << 21
 # What a worker remembers; together these take about 110 MB.
 _REMEMBERED_CHUNKS, _REMEMBERED_PAIRS = 500_000, 600_000
@@ -75,7 +86,8 @@ class Tokenizer:
     """Encodes and decodes inside a task. Tokens are held as Latin-1 text, one letter per byte."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split_ascii = regex.compile(SPLIT_PATTERN).findall
+        self._split_any = _as_of_unicode_16(SPLIT_PATTERN).findall
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._letters = {rank: token for token, rank in self._ranks.items()}
         self._longest = max(map(len, ranks))
@@ -117,8 +129,8 @@ class Tokenizer:
         return joined(tokens, np.cumsum([0, *map(len, packed)]) // 4).to_pylist()
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        ids = []
-        for piece in self._split(chunk.decode("utf-8", "replace")):
+        ids, split = [], self._split_ascii if chunk.isascii() else self._split_any
+        for piece in split(chunk.decode("utf-8", "replace")):
             letters = piece.encode().decode("latin-1")
             ids += [self._ranks[letters]] if letters in self._ranks else self._backtrack(letters)
         return struct.pack(f"<{len(ids)}I", *ids)
@@ -193,6 +205,14 @@ class _BuiltOnArrival:
         return self._recipe
 
 
+def _as_of_unicode_16(pattern: str) -> regex.Pattern:
+    """The pattern with the later characters taken out of its classes of letters and digits."""
+    spelled = regex.sub(r"\w+", lambda code: chr(int(code[0], 16)), _AFTER_UNICODE_16)
+    later = "".join(spelled.split())
+    narrowed = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{later}]]", pattern)
+    return regex.compile(narrowed, regex.VERSION1)
+
+
 def _sure_ends(codes: np.ndarray) -> np.ndarray:
     """For each byte but the last, whether the split pattern must end a piece after it.
 

@@ -2,10 +2,13 @@
 
 import random
 import struct
+import sys
 import time
+import unicodedata
 from functools import cache
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +18,7 @@ from tests.llm.corpora import awkward_texts, documents
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
-ANY_TEXT = st.text(st.characters(exclude_categories=["Cs", "Cn"]))
+ANY_TEXT = st.text(st.characters(exclude_categories=["Cs"]))
 TRICKY_TEXT = st.text("ae't sl\n\r\x1c\x85\xa0\u2003-=1éà", max_size=300)
 
 
@@ -50,6 +53,15 @@ def test_any_texts_get_the_ids_of_tiktoken_and_decode_again(name, texts):
     assert_same_ids(*public_encoders(name), texts)
 
 
+def test_recent_letters_and_digits_are_split_as_tiktoken_splits_them():
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent = [char for char in known if unicodedata.category(char) == "Cn"]
+    # Whether one of these tokens forms tells which kind of piece a character has joined.
+    tokens = [bytes([first, second]) for first in b"a1!" for second in range(0xC0, 0x100)]
+    ranks = BYTES | {token: rank for rank, token in enumerate(tokens, 256)}
+    assert_same_ids(*encoders(ranks), [f"a{char} 1{char} !{char}" for char in ["é", *recent]])
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_ranks_in_any_order_with_unreachable_tokens(seed):
     rng = random.Random(seed)
