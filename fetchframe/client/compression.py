@@ -16,7 +16,9 @@ from fetchframe.protocol import GZIP_MAGIC, MAX_BODY_BYTES, ZSTD_MAGIC
 # How far zstd data may grow when its first frame states no size.
 _UNSTATED_ZSTD_GROWTH = 10
 # Input is fed in small steps, so that no step can fill the memory.
-_STEP_BYTES = 1024
+STEP_BYTES = 1024
+# What decoding raises for damaged data.
+DAMAGE = (zlib.error, zstandard.ZstdError, ValueError)
 
 
 class Oversized(NamedTuple):
@@ -40,7 +42,7 @@ def unpack(body: bytes, max_bytes: int = MAX_BODY_BYTES) -> bytes | Oversized |
             size += len(piece)
             if size > max_bytes:
                 return _measured(chain(held, pieces))
-    except (zlib.error, zstandard.ZstdError, ValueError):
+    except DAMAGE:
         return None
     return b"".join(held)
 
@@ -49,7 +51,7 @@ def unpacked_pieces(body: bytes) -> Iterator[bytes]:
     """The content of a gzip or zstd body, a little at a time. Damage raises an error."""
     new_decoder, limit = partial(zlib.decompressobj, zlib.MAX_WBITS | 16), float("inf")
     if body.startswith(ZSTD_MAGIC):
-        new_decoder = zstandard.ZstdDecompressor(max_window_size=1 << 31).decompressobj
+        new_decoder = zstd_decompressor().decompressobj
         stated = zstandard.frame_content_size(body)
         limit = stated if stated >= 0 else _UNSTATED_ZSTD_GROWTH * len(body)
 
@@ -57,7 +59,7 @@ def unpacked_pieces(body: bytes) -> Iterator[bytes]:
     while position < len(body) and size <= limit:
         if decoder.eof:
             decoder = new_decoder()
-        step = body[position : position + _STEP_BYTES]
+        step = body[position : position + STEP_BYTES]
         piece = decoder.decompress(step)
         position += len(step) - len(decoder.unused_data)
         size += len(piece)
@@ -66,6 +68,11 @@ def unpacked_pieces(body: bytes) -> Iterator[bytes]:
         raise ValueError("the data is cut short or outgrows its size")
 
 
+def zstd_decompressor() -> zstandard.ZstdDecompressor:
+    """One that accepts the largest windows that zstd writes."""
+    return zstandard.ZstdDecompressor(max_window_size=1 << 31)
+
+
 def resized(pieces: Iterable[bytes], size: int) -> Iterator[bytes]:
     """The same bytes in pieces of one size, but for the last."""
     held = bytearray()

@@ -2,33 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetchframe.functions.bodies import payload
 from fetchframe.functions.headers import last_header
 from fetchframe.functions.ranges import byte_range, range_header
 from fetchframe.functions.text import non_empty, trim, utf8_text
-from fetchframe.functions.urls import is_valid_url
+from fetchframe.functions.urls import is_valid_url, without_fragment
 from fetchframe.jobs.workspace import Workspace
 from fetchframe.operators import downloads
+from fetchframe.operators.archive_index import as_range_index, scan_archives
 from fetchframe.operators.archives import (
     digest_verdict,
     is_usable_range,
     merge_ranges,
+    newest_good_captures,
     read_ranges,
     read_ranges_merged,
     split_captures,
 )
 from fetchframe.operators.fetch import exchange, in_slices, size_and_md5
+from fetchframe.operators.requests import address
 from fetchframe.plans.joins import latest_per_key, lookup
 from fetchframe.plans.lineage import materialize
+from fetchframe.protocol import FAILED, GONE_STATUSES
+from fetchframe.sources.inputs import over_all_cores
 from fetchframe.sources.tables import DELETED
 from fetchframe.sources.web import Web
 
 _SETTLED = "result != 'failed'"
 
 
+def index_archives(spark: SparkSession, inputs: str, output: str | None = None) -> DataFrame:
+    """Scan whole archive files, and list the place, digest and page of every record in them.
+
+    The intact records become ``range_index``, which has the columns that the jobs for byte ranges
+    read. Damaged stretches go to ``quarantine`` with their place.
+    """
+    work = Workspace(spark, inputs, output)
+    pieces = materialize(scan_archives(over_all_cores(work.read("archives"))))
+    work.table("range_index").replace(as_range_index(pieces))
+    damaged = pieces.where("NOT intact").select("url", "byte_offset", "byte_length")
+    work.table("quarantine").replace(damaged)
+    return pieces
+
+
 def byte_range_headers(spark: SparkSession, inputs: str) -> DataFrame:
     """Turn the index's offsets and lengths into Range headers, without validating them."""
     return _index(Workspace(spark, inputs)).select(
@@ -95,8 +114,7 @@ def parse_archive_records(
         "record_id",
         "http_status",
         F.size("raw_headers").alias("n_header_lines"),
-        non_empty(trim(last_header("raw_headers", "Content-Type"))).alias("content_type"),
-        *size_and_md5("body"),
+        *_captured_content(),
     )
 
 
@@ -117,6 +135,35 @@ def extract_latest_captures(
     )
 
 
+def recover_dead_pages(
+    spark: SparkSession, inputs: str, output: str | None = None, web: Web | None = None, **settings
+) -> DataFrame:
+    """Find the wanted pages that are dead, and restore each from its newest good capture.
+
+    A page is dead if, after redirects, it gives no answer, 404, 410 or a server error. Writes the
+    pages with their bodies to ``restored``, and the dead URLs without a good capture to ``lost``.
+    """
+    work = Workspace(spark, inputs, output, web, settings)
+    gets = address(work.read("requests").where(is_valid_url("url"))).where("verb = 'GET'")
+    wanted = gets.select(without_fragment("full_url").alias("url")).distinct()
+    status = F.col("status")
+    is_dead = (F.col("outcome") == FAILED) | status.isin(*GONE_STATUSES) | (status >= 500)
+    probes = exchange(wanted, work.web()).where(is_dead)
+    dead = materialize(probes.selectExpr("url AS page_url", "status AS live_status"))
+
+    index = _index(work, usable=True).drop("digest")
+    captures = materialize(lookup(index, dead, "page_url", "left_semi"))
+    counts = captures.groupBy("page_url").agg(F.count("*").alias("n_captures"))
+    pages = dead.join(counts, "page_url", "left").fillna(0, ["n_captures"])
+    pages = pages.withColumnRenamed("page_url", "url")
+
+    found = newest_good_captures(captures, work.file_server()).withColumnRenamed("page_url", "url")
+    restored = work.table("restored").replace(found)
+    work.table("lost").replace(pages.join(restored, "url", "left_anti"))
+    described = restored.select("url", "record_id", "captured_at", *_captured_content())
+    return pages.join(described, "url", "left")
+
+
 def verify_archive_digests(
     spark: SparkSession, inputs: str, output: str | None = None, web: Web | None = None, **settings
 ) -> DataFrame:
@@ -195,3 +242,8 @@ def load_remote_csv(
 def _index(work: Workspace, usable: bool = False) -> DataFrame:
     index = work.read("range_index")
     return (index.where(is_usable_range()) if usable else index).dropDuplicates(["record_id"])
+
+
+def _captured_content() -> list[Column]:
+    content_type = non_empty(trim(last_header("raw_headers", "Content-Type")))
+    return [content_type.alias("content_type"), *size_and_md5("body")]

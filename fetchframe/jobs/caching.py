@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fetchframe.jobs.workspace import Workspace, queued
+from fetchframe.jobs.workspace import EGRESS_PROXY, Workspace, queued
 from fetchframe.operators import cache
-from fetchframe.operators.fetch import answer_md5, fetch_shared
+from fetchframe.operators.fetch import answer_md5, fetch, fetch_shared, in_slices
+from fetchframe.operators.proxies import route, traffic_per_proxy
 from fetchframe.options import FetchOptions
 from fetchframe.protocol import READ_VERBS
 from fetchframe.sources.web import Web
@@ -54,6 +55,30 @@ def fetch_cached(
     )
 
 
+def meter_proxy_traffic(
+    spark: SparkSession,
+    inputs: str,
+    output: str | None = None,
+    web: Web | None = None,
+    egress: str = EGRESS_PROXY,
+    **settings,
+) -> DataFrame:
+    """Fetch the queue through its proxies, and report what each carried and what the cache saved.
+
+    Every request's response or error goes to ``responses``, from which the traffic is counted. A
+    rerun sends only the requests that are not stored yet. Requests that no rule gives a proxy take
+    the ``proxy`` setting, or else ``egress``.
+    """
+    work = Workspace(spark, inputs, output, web, settings)
+    responses, servers = work.table("responses"), work.web(follow_redirects=False, cache=True)
+    unsent = responses.missing(queued(work.read("requests"), valid=True), "request_id")
+    routed = route(unsent, work.read("proxy_rules"), servers.options(spark).proxy or egress)
+    # Sliced by URL, so that identical reads stay together.
+    for part in in_slices(routed, servers, "full_url"):
+        responses.append(fetch(part, servers, key="request_id"))
+    return traffic_per_proxy(responses.read(), "request_id")
+
+
 def compact_cache(
     spark: SparkSession, inputs: str, output: str | None = None, **settings
 ) -> DataFrame:

@@ -7,6 +7,7 @@ recording among the inputs; pass ``SocketConnection`` to reach real servers.
 from __future__ import annotations
 
 from functools import reduce
+from string import whitespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,12 @@ from fetchframe.functions.calls import (
     http_post_multipart,
     http_put,
 )
-from fetchframe.jobs.workspace import queued
+from fetchframe.jobs.workspace import EGRESS_PROXY, Workspace, queued
 from fetchframe.operators.fetch import head_summary, size_and_md5
 from fetchframe.options import SETTING_PREFIX, FetchOptions, session_settings
 from fetchframe.plans.lineage import materialize
+from fetchframe.protocol import READ_VERBS
+from fetchframe.sources.exports import replacing
 from fetchframe.sources.inputs import read_input
 from fetchframe.sources.recorded import RecordedWeb
 from fetchframe.sources.shards import ShardedReplies
@@ -104,6 +107,42 @@ FROM responses
 GROUP BY call_kind, status
 """
 
+_STORE_RESPONSES = """
+INSERT OVERWRITE DIRECTORY :new_folder USING parquet
+SELECT request_id, verb, full_url,
+    response.status,
+    response.content_type,
+    response.content_length,
+    cast(response.headers AS MAP<STRING, STRING>) AS headers,
+    response.cookies,
+    response.body
+FROM (
+    SELECT *, http_get(url, headers, params) AS response FROM requests WHERE verb = 'GET'
+    UNION ALL
+    SELECT *, http_head(url, headers, params) FROM requests WHERE verb = 'HEAD'
+)
+"""
+
+_OPEN_RESPONSES = "CREATE TEMPORARY VIEW responses USING parquet OPTIONS (path :folder)"
+
+_DESCRIBE_RESPONSES = r"""
+WITH answered AS (
+    SELECT *, http_header(headers, 'access-control-expose-headers') AS exposed
+    FROM responses WHERE status IS NOT NULL
+),
+named AS (
+    SELECT *, btrim(substring_index(exposed, ',', 1), :whitespace) AS exposed_name FROM answered
+)
+SELECT request_id, status, content_type, content_length,
+    md5(body) AS body_md5,
+    concat_ws('\n', transform(sort_array(map_entries(headers)), h -> h.key || ': ' || h.value))
+        AS header_text,
+    concat_ws('; ', transform(cookies, c -> c.name || '=' || c.value)) AS cookie_text,
+    exposed_name,
+    http_header(headers, exposed_name) AS exposed_value
+FROM named
+"""
+
 
 def sql_scalar_calls(
     spark: SparkSession, inputs: str, connect: Connect | None = None, **settings
@@ -156,32 +195,69 @@ def column_calls(
     return materialize(described, read_with=spark)
 
 
+def sql_store_responses(
+    spark: SparkSession,
+    inputs: str,
+    output: str | None = None,
+    connect: Connect | None = None,
+    egress: str = EGRESS_PROXY,
+    **settings,
+) -> DataFrame:
+    """In SQL alone, fetch the reads through their proxies, store the responses and query them.
+
+    ``responses`` is plain Parquet with one row per call; its status is null if the call failed. The
+    report describes the answered ones from that table, so reading it sends nothing. Requests that
+    no rule gives a proxy take the ``proxy`` setting, or else ``egress``.
+    """
+    session = _own_session(spark, connect, {"proxy": egress}, settings)
+    reads = materialize(queued(read_input(session, inputs, "requests"), READ_VERBS, valid=True))
+    connect = _create_views(session, inputs, {"requests": reads}, connect)
+    register(session, connect, read_input(session, inputs, "proxy_rules"))
+
+    folder = f"{Workspace(spark, inputs, output).output}/responses"
+    with replacing(session, folder) as draft:
+        session.sql(_STORE_RESPONSES, {"new_folder": draft})
+    session.sql(_OPEN_RESPONSES, {"folder": folder})
+    report = session.sql(_DESCRIBE_RESPONSES, {"whitespace": whitespace})
+    return materialize(report, read_with=spark)
+
+
 def _session_with_calls(
     spark: SparkSession, inputs: str, connect: Connect | None, defaults: dict, settings: dict
 ) -> tuple[SparkSession, Connect]:
     """A session with the input tables as views and the request functions registered."""
-    if connect is None:
-        # A recording answers at once, so there is no waiting for threads to overlap.
-        defaults = defaults | {"max_concurrency": 1}
-    chosen = {"on_error": "keep"} | defaults | session_settings(spark) | settings
-    session = _own_session(spark, FetchOptions(**chosen))
-
+    session = _own_session(spark, connect, defaults, settings)
     views = {name: read_input(session, inputs, name) for name in ("form_posts", "uploads")}
     views["requests"] = materialize(queued(read_input(session, inputs, "requests")))
+    connect = _create_views(session, inputs, views, connect)
+    register(session, connect)
+    return session, connect
+
+
+def _create_views(
+    session: SparkSession, inputs: str, views: dict[str, DataFrame], connect: Connect | None
+) -> Connect:
+    """Name the calling tables, and give ``connect`` or else the recorded replies that they need."""
     if connect is None:
         urls = {name: "full_url" if name == "requests" else "url" for name in views}
-        wanted = reduce(DataFrame.union, (views[name].select(url) for name, url in urls.items()))
-        recording = ShardedReplies(RecordedWeb(read_input(session, inputs, "replies")), wanted)
+        wanted = (views[name].select(F.col(url).alias("url")) for name, url in urls.items())
+        replies = RecordedWeb(read_input(session, inputs, "replies"))
+        recording = ShardedReplies(replies, reduce(DataFrame.union, wanted))
         connect = recording.connect
         views = {name: recording.cluster(views[name], url) for name, url in urls.items()}
     for name, rows in views.items():
         rows.createTempView(name)
-    register(session, connect)
-    return session, connect
+    return connect
 
 
-def _own_session(spark: SparkSession, options: FetchOptions) -> SparkSession:
+def _own_session(
+    spark: SparkSession, connect: Connect | None, defaults: dict, settings: dict
+) -> SparkSession:
     """A copy of the session, so that a job's views, functions and settings do not outlive it."""
+    if connect is None:
+        # A recording answers at once, so there is no waiting for threads to overlap.
+        defaults = defaults | {"max_concurrency": 1}
+    options = FetchOptions(**({"on_error": "keep"} | defaults | session_settings(spark) | settings))
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if session.conf.isModifiable(key) or key.startswith(SETTING_PREFIX):

@@ -18,6 +18,7 @@ from fetchframe.functions.urls import is_valid_url
 from fetchframe.jobs.workspace import Workspace, queued
 from fetchframe.operators.delivery import deliver, delivery_states, ndjson_batches, send_writes
 from fetchframe.operators.fetch import answer_md5, answer_payload, dead_letters, exchange, in_slices
+from fetchframe.operators.ordered_delivery import SETTLED, deliver_by_resource
 from fetchframe.operators.requests import as_form_requests, as_upload_requests
 from fetchframe.plans.joins import latest_per_key
 from fetchframe.plans.lineage import materialize
@@ -45,6 +46,30 @@ def deliver_writes(
     return receipts.select("request_id", *sent, "outcome", "status", "accepted", "idempotency_key")
 
 
+def deliver_in_order(
+    spark: SparkSession, inputs: str, output: str | None = None, web: Web | None = None, **settings
+) -> DataFrame:
+    """Replay the queue's writes so that each resource gets its changes strictly in queue order.
+
+    PUT and DELETE get three retries. A write that still fails holds back the later ones of its
+    resource. These wait in ``pending``, so a rerun goes on with them even if they have left the
+    queue. Writes without a valid URL go to ``quarantine``.
+    """
+    work = Workspace(spark, inputs, output, web, settings)
+    requests = work.read("requests")
+    receipts, pending = work.table("receipts"), work.table("pending")
+    unaddressed = requests.where(~is_valid_url("url").eqNullSafe(True))
+    work.table("quarantine").replace(queued(unaddressed, WRITE_VERBS))
+
+    backlog = requests.unionByName(pending.read()) if pending.exists() else requests
+    writes = queued(backlog, WRITE_VERBS, valid=True)
+    report = deliver_by_resource(writes, work.web(follow_redirects=False, retries=3), receipts)
+    pending.replace(receipts.missing(writes, "request_id", SETTLED).select(*requests.columns))
+    return report.select(
+        "request_id", "verb", "resource", "position", "state", "attempts", "status", "held_by"
+    )
+
+
 def resume_delivery(
     spark: SparkSession,
     inputs: str,

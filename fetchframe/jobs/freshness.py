@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetchframe.functions.urls import is_valid_url
 from fetchframe.jobs.workspace import Workspace
-from fetchframe.operators import freshness
+from fetchframe.operators import field_changes, freshness, revalidation
+from fetchframe.operators.delivery import deliver
+from fetchframe.operators.fetch import in_slices
+from fetchframe.plans.lineage import materialize
+from fetchframe.sources.inputs import read_input
+from fetchframe.sources.recorded import ValidatingWeb
 from fetchframe.sources.web import Web
 
 
@@ -42,6 +49,60 @@ def due_for_refetch(spark: SparkSession, inputs: str, output: str | None = None)
     return requests.select(*stale.columns)
 
 
+def revalidate_pages(
+    spark: SparkSession, inputs: str, output: str | None = None, web: Web | None = None, **settings
+) -> DataFrame:
+    """Send conditional GETs for the log's stale pages, and bring the table ``copies`` up to date.
+
+    That table has every stored page with its payload and validators. A 304 keeps a payload and
+    renews its time, a 200 replaces it, and a 404 or 410 deletes it. The clock is the end of the
+    log. A rerun first takes in the downloads that the log has gained.
+    """
+    web = web or ValidatingWeb(read_input(spark, inputs, "replies"))
+    work = Workspace(spark, inputs, output, web, settings)
+    log, table = work.read("raw_responses"), work.table("copies")
+    if table.exists():
+        copies = materialize(revalidation.logged_copies(log))
+        table.upsert(table.missing(copies, ["url", "response_id"]), ["url"])
+    else:
+        copies = table.replace(revalidation.logged_copies(log))
+
+    now, servers = log.agg(F.max("fetched_at")).scalar(), work.web(follow_redirects=False)
+    reports = []
+    for part in in_slices(revalidation.due_copies(copies, now), servers, "url"):
+        verdicts = materialize(revalidation.revalidate(part, servers, now))
+        revalidation.apply_verdicts(table, copies, verdicts)
+        reports.append(verdicts.drop("content"))
+    return reduce(DataFrame.union, reports)
+
+
+def notify_field_changes(
+    spark: SparkSession,
+    inputs: str,
+    output: str | None = None,
+    web: Web | None = None,
+    endpoint: str = "https://hooks.tavrilo.example/v1/bulk",
+    **settings,
+) -> DataFrame:
+    """Poll the stored JSON objects again, and POST each one's changed fields to a webhook.
+
+    Writes ``changes`` and the notices' ``receipts``; polls that could not be compared go to
+    ``quarantine``. A rerun sends the notices that were not yet accepted or that tell other changes.
+    """
+    work = Workspace(spark, inputs, output, web, settings)
+    servers = work.web().using(follow_redirects=False)
+    objects = field_changes.stored_objects(work.read("raw_responses"))
+    polls = materialize(field_changes.poll_changes(objects, servers))
+    work.table("quarantine").replace(polls.where("reason IS NOT NULL").drop("changes"))
+    fields = polls.select("url", F.inline("changes")).drop("identity")
+    changes = work.table("changes").replace(fields)
+
+    notices = field_changes.as_notices(polls, endpoint)
+    receipts = deliver(notices, servers, work.table("receipts"), "notice_id", until_accepted=True)
+    current = receipts.join(notices, "notice_id", "left_semi")
+    return changes.join(current.selectExpr("changed_url AS url", "status AS notice_status"), "url")
+
+
 def content_versions(spark: SparkSession, inputs: str, output: str | None = None) -> DataFrame:
     """Write ``versions``: each URL's history of contents, with validity periods and payloads."""
     work = Workspace(spark, inputs, output)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fetchframe.functions.multipart import upload_parts
 from fetchframe.functions.pairs import pairs_of
 from fetchframe.functions.urls import is_valid_url, url_origin, url_path
-from fetchframe.jobs.workspace import Workspace, queued
+from fetchframe.jobs.workspace import EGRESS_PROXY, Workspace, queued
 from fetchframe.operators.fetch import size_and_md5
 from fetchframe.operators.preflight import in_waves, masked, request_problems
 from fetchframe.operators.proxies import route
@@ -63,7 +63,7 @@ def multipart_parts(spark: SparkSession, inputs: str) -> DataFrame:
 
 
 def proxy_routes(
-    spark: SparkSession, inputs: str, egress: str = "egress.relay.test:8888", **settings
+    spark: SparkSession, inputs: str, egress: str = EGRESS_PROXY, **settings
 ) -> DataFrame:
     """Choose each request's proxy and credential name by the longest matching URL prefix.
 

@@ -20,6 +20,9 @@ from fetchframe.sources.recorded_archives import RecordedArchives
 from fetchframe.sources.tables import Table
 from fetchframe.sources.web import Web
 
+# The proxy of requests that neither a rule nor the ``proxy`` setting gives one.
+EGRESS_PROXY = "egress.relay.test:8888"
+
 
 class Workspace:
     """See ``fetchframe.jobs`` for the meaning of ``output``, ``web`` and ``settings``."""

@@ -14,13 +14,13 @@ from fetchframe.functions.ranges import byte_range, range_header
 from fetchframe.functions.text import ascii_lower, slice_bytes, utf8_text
 from fetchframe.functions.urls import is_valid_url
 from fetchframe.operators.fetch import exchange
-from fetchframe.plans.joins import lookup
+from fetchframe.plans.joins import latest_per_key, lookup
 from fetchframe.plans.lineage import materialize
 from fetchframe.plans.ordered import max_before, sum_before, with_running
 from fetchframe.sources.web import Web
 
 # Latin-1 maps every byte to one character, which lets text functions cut binary records.
-_BYTES_AS_TEXT = "ISO-8859-1"
+BYTES_AS_TEXT = "ISO-8859-1"
 # Ranges may overlap, so only this many are cut out of one answer at a time.
 _RANGES_AT_ONCE = 32
 
@@ -101,11 +101,11 @@ def split_captures(records: DataFrame) -> DataFrame:
             F.substring_index(line, ":", 1).alias("name"), F.split(line, ":", 2)[1].alias("value")
         ),
     )
-    body = F.encode(F.regexp_replace(rest, r"\r\n\r\n\z", ""), _BYTES_AS_TEXT)
+    body = F.encode(F.regexp_replace(rest, r"\r\n\r\n\z", ""), BYTES_AS_TEXT)
     split = F.col("http_status").isNotNull()
     return (
-        records.withColumn("_blocks", F.split(F.decode("record", _BYTES_AS_TEXT), "\r\n\r\n", 3))
-        .withColumn("_head", F.when(is_response, utf8_text(F.encode(http_head, _BYTES_AS_TEXT))))
+        records.withColumn("_blocks", F.split(F.decode("record", BYTES_AS_TEXT), "\r\n\r\n", 3))
+        .withColumn("_head", F.when(is_response, utf8_text(F.encode(http_head, BYTES_AS_TEXT))))
         .withColumn("http_status", status)
         .withColumns(
             {
@@ -118,6 +118,25 @@ def split_captures(records: DataFrame) -> DataFrame:
     )
 
 
+def newest_good_captures(index: DataFrame, web: Web) -> DataFrame:
+    """For each ``page_url`` of stored, usable index rows, its newest capture of a 200 answer.
+
+    Gives ``record_id``, ``captured_at``, ``raw_headers`` and ``body``. A null time is the oldest,
+    and on ties the greater id wins. Older captures are requested only where the newest is no good.
+    """
+    age = ["captured_at", "record_id"]
+
+    def good(rows: DataFrame) -> DataFrame:
+        records = read_ranges(rows, web).select("page_url", *age, "record")
+        return materialize(split_captures(records).where("http_status = 200").drop("record"))
+
+    newest = materialize(latest_per_key(index, ["page_url"], age))
+    first_choices = good(newest)
+    unserved = lookup(index, first_choices.select("page_url"), "page_url", "left_anti")
+    older = good(unserved.join(newest, "record_id", "left_anti"))
+    return first_choices.unionByName(latest_per_key(older, ["page_url"], age)).drop("http_status")
+
+
 def digest_verdict() -> Column:
     """How a row of ``read_ranges`` compares with its claimed SHA-1 ``digest``."""
     return (

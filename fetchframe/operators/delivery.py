@@ -22,7 +22,9 @@ from fetchframe.sources.tables import Table
 from fetchframe.sources.web import Web
 
 
-def send_writes(writes: DataFrame, web: Web, key: str, *extra: ColumnOrName) -> DataFrame:
+def send_writes(
+    writes: DataFrame, web: Web, key: str, *extra: ColumnOrName, in_order: bool = False
+) -> DataFrame:
     """Send each write, identified by its ``key`` column, and give its receipt.
 
     A receipt says what was sent and what came of it, but holds no headers and no bodies. ``extra``
@@ -36,7 +38,7 @@ def send_writes(writes: DataFrame, web: Web, key: str, *extra: ColumnOrName) ->
     headers = F.filter(
         headers, lambda line: (F.col("verb") != "DELETE") | ~is_any_of(line["name"], "Content-Type")
     )
-    sent = exchange(keyed.withColumn("headers", headers), web)
+    sent = exchange(keyed.withColumn("headers", headers), web, in_order)
     return sent.select(
         *(f"`{name}`" for name in sent.columns if name not in WIRE_COLUMNS),
         last_header("sent_headers", "Content-Type").alias("sent_type"),

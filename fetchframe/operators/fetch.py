@@ -17,8 +17,9 @@ from fetchframe.functions.bodies import payload, payload_md5, with_payload
 from fetchframe.functions.columns import ColumnOrName
 from fetchframe.functions.cookies import response_cookies
 from fetchframe.functions.headers import content_type, declared_length, header_map
+from fetchframe.functions.text import byte_count
 from fetchframe.functions.urls import url_origin
-from fetchframe.operators.requests import address, prepare, request_key
+from fetchframe.operators.requests import CONSUMED_COLUMNS, address, prepare, request_key
 from fetchframe.plans.joins import lookup
 from fetchframe.plans.lineage import discard, materialize
 from fetchframe.protocol import ANSWERED, READ_VERBS
@@ -30,7 +31,7 @@ WIRE_COLUMNS = ("sent_headers", "sent_body", "raw_headers", "body")
 _KEY = "_request_key"
 
 
-def fetch(requests: DataFrame, web: Web | None = None) -> DataFrame:
+def fetch(requests: DataFrame, web: Web | None = None, key: str | None = None) -> DataFrame:
     """Send every row of a request table or stream, and add its typed response to it.
 
     The response is ``status``, ``content_type``, ``content_length``, ``headers``, ``cookies`` and
@@ -40,18 +41,28 @@ def fetch(requests: DataFrame, web: Web | None = None) -> DataFrame:
 
     With the ``cache`` setting on, identical reads that reach the same task share one request. A
     body that unpacks to more than one value holds is null, and is described in ``oversized``.
+
+    ``key`` names a unique column of a table, and has the traffic accounted for. Sharing then spans
+    the whole table, and the shared reads are sent at once. Each row gains ``sent_for``, the key of
+    the row whose request served it, and that exchange's ``sent_bytes`` and ``received_bytes``.
     """
+    if key is not None:
+        return _fetch_accounted(address(requests), web or LiveWeb(), key)
     return shape(exchange(requests, web))
 
 
-def exchange(requests: DataFrame, web: Web | None = None) -> DataFrame:
-    """Like ``fetch``, but with the ``WIRE_COLUMNS``: headers and bodies as they travelled."""
+def exchange(requests: DataFrame, web: Web | None = None, in_order: bool = False) -> DataFrame:
+    """Like ``fetch``, but with the ``WIRE_COLUMNS``: headers and bodies as they travelled.
+
+    For ``in_order``, see ``Web.send_in_order``.
+    """
     added = set(StructType.fromDDL(EXCHANGE).names) - {"body"} | {"oversized"}
     if taken := [name for name in requests.columns if name.lower() in added]:
         raise ValueError(f"the response needs the column names {taken}; rename or drop them first")
     web = web or LiveWeb()
     options = web.options(requests.sparkSession)
-    exchanges = web.send(prepare(requests, options.user_agent))
+    send = web.send_in_order if in_order else web.send
+    exchanges = send(prepare(requests, options.user_agent))
     if options.on_error == "keep":
         return exchanges
     server = F.substring_index(F.substring_index(url_origin("full_url"), "?", 1), "@", -1)
@@ -167,3 +178,22 @@ def dead_letters(requests: DataFrame, failures: DataFrame, key: str) -> DataFram
     """The failed requests in full, once each, so that they can be queued again."""
     reasons = failures.select(key, "outcome", "status", "error")
     return lookup(requests, reasons, key, "inner").dropDuplicates([key])
+
+
+def _fetch_accounted(requests: DataFrame, web: Web, key: str) -> DataFrame:
+    def measured(exchanges: DataFrame) -> DataFrame:
+        sizes = {"sent_bytes": byte_count("sent_body"), "received_bytes": byte_count("body")}
+        return shape(exchanges.withColumns(sizes))
+
+    def one_by_one(rows: DataFrame) -> DataFrame:
+        return measured(exchange(rows.withColumn("sent_for", F.col(key)), web))
+
+    if not web.options(requests.sparkSession).cache:
+        return one_by_one(requests)
+    is_read = F.col("verb").isin(*READ_VERBS)
+    writes = one_by_one(requests.where(~is_read))
+    carried = [name for name in requests.columns if name not in CONSUMED_COLUMNS]
+    response = F.struct(*writes.drop(*carried).columns).alias("_response")
+    first_asker = F.min(key).alias("sent_for")
+    reads = fetch_shared(requests.where(is_read), web, [response], [first_asker], measured)
+    return writes.unionByName(reads.select(*(f"`{name}`" for name in carried), "_response.*"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetchframe.functions.bodies import payload, payload_md5, with_payload
@@ -13,19 +13,23 @@ from fetchframe.operators.log import LOG_ORDER, is_download, once_each, stored_c
 from fetchframe.plans.joins import lookup
 from fetchframe.plans.lineage import materialize
 from fetchframe.plans.ordered import max_before, sum_before, with_running
-from fetchframe.protocol import GONE_STATUSES
+from fetchframe.protocol import GONE_STATUSES, VALIDATORS
 from fetchframe.sources.tables import DELETED, Table
 from fetchframe.sources.web import Web
 
 
-def stale_copies(log: DataFrame) -> DataFrame:
-    """The stored copies whose lifetime has run out by the end of the log, with their validators."""
-    copies = stored_copies(
-        log,
+def caching_terms() -> list[Column]:
+    """From ``raw_headers``: how long a response stays fresh, and the validators to renew it by."""
+    return [
         cache_lifetime_seconds("raw_headers").alias("lifetime_seconds"),
         last_header("raw_headers", "ETag").alias("if_none_match"),
         last_header("raw_headers", "Last-Modified").alias("if_modified_since"),
-    )
+    ]
+
+
+def stale_copies(log: DataFrame) -> DataFrame:
+    """The stored copies whose lifetime has run out by the end of the log, with their validators."""
+    copies = stored_copies(log, *caching_terms())
     return copies.select(
         "url",
         "response_id",
@@ -39,7 +43,7 @@ def stale_copies(log: DataFrame) -> DataFrame:
 def as_conditional_requests(stale: DataFrame) -> DataFrame:
     """GET requests that a server can answer with 304 if the copy is still right."""
     headers = F.map_from_arrays(
-        F.lit(["If-None-Match", "If-Modified-Since"]), F.array("if_none_match", "if_modified_since")
+        F.lit(list(VALIDATORS)), F.array("if_none_match", "if_modified_since")
     )
     present = F.map_filter(headers, lambda _, value: value.isNotNull())
     return stale.withColumns({"method": F.lit("GET"), "headers": present})

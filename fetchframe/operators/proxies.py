@@ -1,4 +1,4 @@
-"""Choosing each request's proxy from rules on URL prefixes."""
+"""Choosing each request's proxy from rules on URL prefixes, and adding up what it carried."""
 
 from __future__ import annotations
 
@@ -43,6 +43,27 @@ def route(
     ).drop("_route")
 
 
+def traffic_per_proxy(responses: DataFrame, key: str) -> DataFrame:
+    """Requests and body bytes per proxy and credential, from routed rows fetched with this ``key``.
+
+    ``saved_bytes`` are those of the answers that were shared instead of being received again.
+    """
+    is_own = F.col("sent_for") == F.col(key)
+    is_sent = is_own & (F.col("attempts") > 0)
+
+    def total(size: str, counts: Column) -> Column:
+        return F.sum(F.when(counts, F.col(size)).otherwise(0))
+
+    return responses.groupBy("proxy_host", "proxy_port", "credential_name").agg(
+        F.count("*").alias("n_requests"),
+        F.count("status").alias("n_answered"),
+        F.count_if(is_sent).alias("n_sent"),
+        total("sent_bytes", is_sent).alias("sent_bytes"),
+        total("received_bytes", is_own).alias("received_bytes"),
+        total("received_bytes", ~is_own).alias("saved_bytes"),
+    )
+
+
 def _first_match(rules: list) -> Column:
     url, choice = F.col("full_url"), F.when(F.lit(False), F.array().cast("array<string>"))
     for prefix, *route_values in sorted(rules, key=lambda rule: (-len(rule[0]), rule[1])):

@@ -17,6 +17,9 @@ from fetchframe.functions.statuses import verb_of
 from fetchframe.functions.text import or_no_bytes
 from fetchframe.functions.urls import form_encode, url_with_params
 
+# The request columns that ``prepare`` replaces.
+CONSUMED_COLUMNS = ("method", "params", "headers", "body", "content_type")
+
 
 def address(requests: DataFrame) -> DataFrame:
     """Add ``verb`` and ``full_url``, unless the rows have them already."""
@@ -55,7 +58,7 @@ def prepare(requests: DataFrame, user_agent: str) -> DataFrame:
                 "sent_body": or_no_bytes(F.when(has_body, body.cast("binary"))),
             }
         )
-        .drop("method", "params", "headers", "body", "content_type")
+        .drop(*CONSUMED_COLUMNS)
     )
 
 

@@ -3,29 +3,38 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fetchframe.plans.lineage import file_system
 from fetchframe.sources.tables import WIDE_ROWS
 
 
 def publish(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Make the rows the whole content of a folder, and return them as read from there.
+    """Make the rows the whole content of a folder, and return them as read from there."""
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.options(**WIDE_ROWS).parquet(draft, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    They are written beside it first, so a failed run leaves the last export as it was. That one is
-    not deleted: it stays in ``<path>.earlier`` until its owner has no more use for it.
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write to, which takes the place of ``path`` when the block has succeeded.
+
+    So a failed run leaves the last export as it was. That one is never deleted: it stays in
+    ``<path>.earlier`` until its owner has no more use for it.
     """
-    spark, path, name = rows.sparkSession, path.rstrip("/"), uuid.uuid4().hex
+    path, name = path.rstrip("/"), uuid.uuid4().hex
     files, as_path = file_system(spark, path)
 
     def rename(source: str, target: str) -> None:
         if not files.rename(as_path(source), as_path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    rows.write.options(**WIDE_ROWS).parquet(f"{path}.{name}", partitionBy=partition_by)
+    yield f"{path}.{name}"
     if files.exists(as_path(path)):
         files.mkdirs(as_path(f"{path}.earlier"))
         rename(path, f"{path}.earlier/{name}")
     rename(f"{path}.{name}", path)
-    return spark.read.schema(rows.schema).parquet(path)

@@ -24,7 +24,7 @@ from fetchframe.client.sockets import SocketConnection
 from fetchframe.functions.urls import url_origin
 from fetchframe.options import FetchOptions
 from fetchframe.plans.joins import row_hash, shuffle_partitions
-from fetchframe.protocol import READ_VERBS
+from fetchframe.protocol import HELD, READ_VERBS
 from fetchframe.sources.web import SENDING_COLUMNS, Link, Web
 
 _LANE = "_lane"
@@ -68,6 +68,45 @@ class LiveWeb(Web):
 
         return self._visit_rows(requests, visit, schemas.EXCHANGE, options)
 
+    def send_in_order(self, requests: DataFrame) -> DataFrame:
+        """A resource's rows stream through one task in order, beside those of other resources."""
+        options, connect = self.options(requests.sparkSession), self._connect
+        added = StructType.fromDDL(schemas.EXCHANGE)
+        added_schema = to_arrow_schema(added)
+        wanted = ["resource", *(name for name in _REQUEST_COLUMNS if name in requests.columns)]
+
+        def visit(connection: Connection, row: dict, stuck: set[str]) -> list[dict]:
+            if row["resource"] in stuck:
+                return [_columns(sending.Exchange(HELD, None))]
+            exchange = sending.send(connection, _request(row), options)
+            if not exchange.reply or exchange.reply.status == 429 or exchange.reply.status >= 500:
+                stuck.add(row["resource"])
+            return [_columns(exchange)]
+
+        def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            stuck: set[str] = set()
+            with closing(connect(options)) as connection:
+                for batch in batches:
+                    rows = batch.select(wanted).to_pylist()
+                    results = sending.run_concurrently(
+                        lambda index: visit(connection, rows[index], stuck),
+                        batch[_LANE].to_pylist(),
+                        options.max_concurrency,
+                    )
+                    yield from _beside_rows(batch.drop_columns([_LANE]), results, added_schema)
+                    # The rows are sorted, so only the last resource can go on in the next batch.
+                    stuck &= {rows[-1]["resource"]}
+
+        lane = place = F.xxhash64("resource")
+        if options.origin_concurrency:
+            lane = F.xxhash64(url_origin("resource"), F.pmod(place, options.origin_concurrency))
+        return (
+            requests.withColumn(_LANE, lane)
+            .repartition(self._partitions or shuffle_partitions(requests), _LANE)
+            .sortWithinPartitions(place, "resource", "position")
+            .mapInArrow(send_batches, StructType(requests.schema.fields + added.fields))
+        )
+
     def download(self, requests: DataFrame, segment_bytes: int) -> DataFrame:
         options, connect = self.options(requests.sparkSession), self._connect
         added = StructType.fromDDL("segment_no int, content binary")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetchframe import protocol
+from fetchframe.functions.headers import last_header
 from fetchframe.functions.text import last_item, or_no_bytes
 from fetchframe.functions.urls import is_valid_url, without_fragment
 from fetchframe.options import FetchOptions
@@ -48,10 +49,13 @@ class RecordedWeb(Web):
         replies = self.replies.select("url", *recorded).toDF(
             "final_url", *(f"_{name}" for name in recorded)
         )
-        met = lookup(asked, replies, "final_url").withColumn("error", _error(last, options))
+        invalid, no_route = F.col("final_url").isNull(), F.lit(False)
+        if "proxy_host" in requests.columns:
+            no_route = ~invalid & F.col("proxy_host").isNotNull() & F.col("proxy_port").isNull()
+        error = F.when(no_route, protocol.UNREADABLE_PROXY_PORT).otherwise(_error(last, options))
+        met = lookup(asked, replies, "final_url").withColumn("error", error)
 
         answered = F.col("error").isNull()
-        invalid = F.col("final_url").isNull()
         settled = answered | (F.col("error") == protocol.TOO_MANY_REDIRECTS)
         needed = F.greatest(F.greatest("_hop_tries", "_failed_tries") + 1, first)
         no_body = F.col("verb") == "HEAD"
@@ -64,7 +68,7 @@ class RecordedWeb(Web):
             .otherwise(protocol.FAILED)
             .alias("outcome"),
             "error",
-            F.when(invalid, 0)
+            F.when(invalid | no_route, 0)
             .otherwise(F.when(settled, needed).otherwise(last) - first + 1)
             .cast("int")
             .alias("attempts"),
@@ -126,6 +130,21 @@ class RecordedWeb(Web):
         )
 
 
+class ValidatingWeb(RecordedWeb):
+    """A recording whose servers honour validators: a 200 that the asker has already becomes 304.
+
+    If-None-Match must equal the ETag; without that header, If-Modified-Since the Last-Modified.
+    """
+
+    def send(self, requests: DataFrame) -> DataFrame:
+        tag, date = (last_header("sent_headers", name) for name in protocol.VALIDATORS)
+        own_tag, own_date = (last_header("raw_headers", n) for n in protocol.VALIDATORS.values())
+        matches = F.when(tag.isNull(), date == own_date).otherwise(tag == own_tag)
+        status = F.when((F.col("status") == 200) & matches, 304).otherwise(F.col("status"))
+        body = F.when(F.col("status") == 304, F.lit(b"")).otherwise(F.col("body"))
+        return super().send(requests).withColumn("status", status).withColumn("body", body)
+
+
 def _passable(hops: Column, attempt: Column) -> Column:
     """The hops before the first one whose server still breaks the attempt with this number."""
     broken = F.transform(hops, lambda hop: hop["failed_tries"] >= attempt)

@@ -10,10 +10,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fetchframe.client.messages import Reply
+from fetchframe.functions.statuses import is_failure
 from fetchframe.functions.text import byte_segments
 from fetchframe.options import FetchOptions
+from fetchframe.plans.joins import lookup
+from fetchframe.protocol import HELD
+from fetchframe.schemas import EXCHANGE
 
 # Optional columns that say how a request is to be sent; see ``Web.send``.
 SENDING_COLUMNS = (
@@ -74,6 +79,26 @@ class Web(ABC):
         - ``not_before``: the time until which it must be held back.
         """
 
+    def send_in_order(self, requests: DataFrame) -> DataFrame:
+        """Like ``send``, but the rows of a ``resource`` go one after another, by ``position``.
+
+        Once one gets no answer, 429, or 500 and above, those behind it are not sent and have the
+        outcome ``held``. A recording does not notice being asked, so here each resource's first
+        failure is found by aggregation and no resource needs a task of its own.
+        """
+        if self.is_live:
+            raise NotImplementedError(f"{type(self).__name__} cannot hold requests back")
+        answers = self.send(requests)
+        failures = answers.where(is_failure("status"))
+        stops = failures.groupBy("resource").agg(F.min("position").alias("_stop"))
+        is_held = F.col("position") > F.col("_stop")
+        unsent = {"outcome": HELD, "attempts": 0, "n_redirects": 0}
+        columns = {
+            name: F.when(is_held, unsent.get(name)).otherwise(F.col(name))
+            for name in StructType.fromDDL(EXCHANGE).names
+        }
+        return lookup(answers, stops, "resource").withColumns(columns).drop("_stop")
+
     def download(self, requests: DataFrame, segment_bytes: int) -> DataFrame:
         """GET files of any size: each row gains ``segment_no`` from 0 and ``content``, repeatedly.
 

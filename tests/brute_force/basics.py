@@ -67,6 +67,10 @@ class Tables:
                 return answer
         return _answer("failed")
 
+    def wire_bytes(self, url):
+        """The size of a recorded body before unpacking."""
+        return len(self.by_key("replies")[url.split("#")[0]].body or b"")
+
 
 def _answer(outcome, row=None, data=None):
     return SimpleNamespace(

@@ -2,8 +2,11 @@
 
 import hashlib
 import re
+import zlib
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
+
+import zstandard
 
 from tests.brute_force import basics as b
 
@@ -133,3 +136,51 @@ def load_remote_csv(t):
             except (AttributeError, ValueError):
                 continue
             yield start.start_id, number, day, match[4] or None, match[5] and float(match[5])
+
+
+def _piece_length(data):
+    """Feeds a decoder byte by byte, until it ends or complains about the closing checksum."""
+    if b.codec(data) == "none":
+        return len(data)
+    zstd = zstandard.ZstdDecompressor()
+    reader = zlib.decompressobj(31) if b.codec(data) == "gzip" else zstd.decompressobj()
+    still_to_come = {"incorrect data check": 4, "incorrect length check": 0, "checksum": 0}
+    for length in range(1, len(data) + 1):
+        try:
+            reader.decompress(data[length - 1 : length])
+        except (zlib.error, zstandard.ZstdError) as error:
+            ends = [length + n for message, n in still_to_come.items() if message in str(error)]
+            return min([*ends, len(data)])
+        if reader.eof:
+            break
+    return length
+
+
+def index_archives(t):
+    for archive in t.rows("archives"):
+        offset = 0
+        while rest := archive.content[offset:]:
+            length = _piece_length(rest)
+            record = b.unpack(rest[:length])
+            head, blank_line, _ = (record or b"").partition(b"\r\n\r\n")
+            lines = head.split(b"\r\n") if blank_line else []
+            stated = [
+                next((b.text(line[len(name) :]) for line in lines if line.startswith(name)), None)
+                for name in (b"WARC-Type: ", b"WARC-Target-URI: ", b"WARC-Date: ")
+            ]
+            digest = None if record is None else hashlib.sha1(record).hexdigest()
+            yield archive.url, offset, length, record is not None, digest, *stated
+            offset += length
+
+
+def recover_dead_pages(t):
+    good = {row[0]: row[3:] for row in parse_archive_records(t) if row[1] == 200}
+    index = dict(b.group(filter(usable, t.rows("range_index")), lambda r: r.page_url))
+    for url in {r.full_url.split("#")[0] for r in t.requests(["GET"], True)}:
+        a, captures = t.send(url, follow=True), index.get(url, [])
+        if a.outcome == "failed" or a.status in (404, 410) or (a.status or 0) >= 500:
+            chosen = (None,) * 5
+            for r in sorted(captures, key=lambda r: (r.captured_at or datetime.min, r.record_id)):
+                if r.record_id in good:
+                    chosen = r.record_id, r.captured_at, *good[r.record_id]
+            yield url, a.status, len(captures), *chosen

@@ -12,11 +12,13 @@ from statistics import fmean
 
 from tests.brute_force import basics as b
 from tests.brute_force import sending
+from tests.brute_force.log import changed_fields, exact_json
 
 _TRAIN_UNTIL = datetime(2025, 3, 13)
 
 # Columns that only a law checks; the other columns of these jobs are compared exactly.
 OPEN_COLUMNS = {
+    "notify_field_changes": ["old_value", "new_value"],
     "deliver_writes": ["idempotency_key"],
     "post_rows_as_json": ["sent_body", "sent_bytes"],
     "post_rows_in_batches": ["sent_bytes"],
@@ -210,3 +212,11 @@ def guess_media_types(t, rows):
         )
         accuracy = fmean(row.guessed_type == row.declared_type for row, _ in labelled)
         assert accuracy >= baseline - 0.01
+
+
+def notify_field_changes(t, rows):
+    def value(text):
+        return ... if text is None else exact_json(text)
+
+    found = {(r.url, r.field): (value(r.old_value), value(r.new_value)) for r in rows}
+    assert found == changed_fields(t)

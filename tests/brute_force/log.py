@@ -1,8 +1,10 @@
 """Jobs that report on the exchange log."""
 
+import json
 import re
 from collections import Counter
 from datetime import datetime, timedelta
+from decimal import Decimal
 from itertools import groupby
 
 from tests.brute_force import basics as b
@@ -317,3 +319,47 @@ def stream_caller_sessions(t):
         for some in sessions:
             counts = len(some), sum(b.failure(r.status) for r in some), _wire_bytes(some)
             yield *visitor, some[0].fetched_at, some[-1].fetched_at, *counts
+
+
+def revalidate_pages(t):
+    copies, clock = t.stored_copies(), max((r.fetched_at for r in t.log()), default=None)
+    for url, response_id, _, _, tag, date in due_for_refetch(t):
+        a, old_md5 = t.send(url), b.md5(b.payload(copies[url].body))
+        name, validator = ("Last-Modified", date) if tag is None else ("ETag", tag)
+        conditional = validator is not None
+        matches = conditional and a.status == 200 and b.header(a, name) == validator
+        status = 304 if matches else a.status
+        size = None if status is None else 0 if status == 304 else t.wire_bytes(url)
+        effects = {304: ("not_modified", old_md5, clock), 200: ("replaced", a.md5, clock)}
+        effects |= dict.fromkeys((404, 410), ("deleted", None, None))
+        effect = effects.get(status, ("kept", old_md5, copies[url].fetched_at))
+        yield url, response_id, conditional, status, size, *effect
+
+
+def exact_json(text):
+    """Numbers are wrapped, since Python holds 1 equal to true."""
+
+    def number(digits):
+        return ("number", Decimal(digits))
+
+    return json.loads(text, parse_int=number, parse_float=number)
+
+
+def changed_fields(t):
+    """The old and the new value of each changed field by URL and name; ``...`` if it is missing."""
+    changes = {}
+    for url, r in t.stored_copies().items():
+        a = t.send(url)
+        sides = b.payload(r.body), a.payload
+        if a.status == 200 and all(isinstance(b.parse_json(side), dict) for side in sides):
+            old, new = (exact_json(side.decode()) for side in sides)
+            for name in old | new:
+                if old.get(name, ...) != new.get(name, ...):
+                    changes[url, b.field(name, str)] = old.get(name, ...), new.get(name, ...)
+    return changes
+
+
+def notify_field_changes(t):
+    status = t.send("https://hooks.tavrilo.example/v1/bulk", "POST").status
+    for key, (old, new) in changed_fields(t).items():
+        yield *key, "added" if old is ... else "removed" if new is ... else "changed", status

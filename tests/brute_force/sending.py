@@ -389,3 +389,54 @@ def stream_confirm_writes(t):
             if b.success(row.status) and r.queued_at <= row.sent_at <= deadline
         ]
         yield r.request_id, r.queued_at, bool(found), *min(found, default=(None, None))
+
+
+def deliver_in_order(t):
+    writes = sorted(t.requests(b.WRITES, True), key=lambda r: (r.queued_at, r.request_id))
+    for resource, rows in b.group(writes, lambda r: re.split("[?#]", r.full_url)[0]):
+        stuck = None
+        for position, r in enumerate(rows, 1):
+            place = r.request_id, r.verb, resource, position
+            if stuck is not None:
+                yield *place, "held", 0, None, stuck
+                continue
+            answer, attempts = _retried(t, r.full_url, r.verb)
+            state = "delivered" if b.success(answer.status) else "refused"
+            if b.failure(answer.status):
+                state, stuck = "stuck", r.request_id
+            yield *place, state, attempts, answer.status, None
+
+
+def meter_proxy_traffic(t):
+    routes = {row[0]: row[2:] for row in proxy_routes(t)}
+    for route, rows in b.group(t.requests(only_valid=True), lambda r: routes[r.request_id]):
+        seen, n_answered, sent, received, saved = set(), 0, 0, 0, 0
+        for r in rows if route[1] is not None else ():
+            answered = t.send(r.full_url, r.verb).answered
+            size = t.wire_bytes(r.full_url) if answered and r.verb != "HEAD" else 0
+            same = identity(r.verb, r.full_url, r.headers) if r.verb in b.READS else r.request_id
+            n_answered += answered
+            if same in seen:
+                saved += size
+            else:
+                received += size
+                sent += len(_sent_body(r)) if r.verb in b.WRITES else 0
+            seen.add(same)
+        yield *route, len(rows), n_answered, len(seen), sent, received, saved
+
+
+def sql_store_responses(t):
+    ports = {row[0]: row[3] for row in proxy_routes(t)}
+    for r in t.requests(b.READS, True):
+        a = t.send(r.full_url, r.verb, follow=True)
+        if not a.answered or ports[r.request_id] is None:
+            continue
+        headers = {b.normalize(name): value for name, value in b.pairs(a.raw_headers)}
+        headers.pop("Set-Cookie", None)
+        lines = "\n".join(f"{name}: {value}" for name, value in sorted(headers.items()))
+        cookies = "; ".join(f"{cookie.name}={cookie.value}" for cookie in b.cookies(a))
+        exposed = headers.get("Access-Control-Expose-Headers")
+        exposed = exposed and exposed.split(",")[0].strip(b.SPACE)
+        value = None if exposed is None else headers.get(b.normalize(exposed))
+        described = a.status, b.content_type(a), b.declared_length(a), a.md5
+        yield r.request_id, *described, lines, cookies, exposed, value

@@ -7,29 +7,13 @@ import pytest
 
 from fetchframe import Table
 from fetchframe.cli import JOBS
-from tests.brute_force.basics import Tables
+from fetchframe.schemas import INPUT_TABLES
 from tests.checking import check_job
 from tests.fakes import ECHO
-from tests.odd_tables import write_table
 
 HTML = [("Content-Type", "text/html")]
 
 
-@pytest.fixture
-def rerun(spark, tmp_path, output):
-    """Replace some input tables and run a job; its result must be that of a first run."""
-
-    def run(name, check=True, options=None, **tables):
-        for table, rows in tables.items():
-            write_table(tmp_path, table, rows)
-        arguments = {"output": output.path} | (options or {})
-        if check:
-            return check_job(spark, name, Tables(tmp_path), **arguments)
-        return JOBS[name](spark, str(tmp_path), **arguments).collect()
-
-    return run
-
-
 def test_batches_that_changed_are_sent_again_and_vanished_ones_forgotten(rerun, servers):
     def post(n_documents):
         documents = [(n, "text") for n in range(1, n_documents + 1)]
@@ -96,3 +80,19 @@ def test_a_day_that_has_lost_its_rows_is_cleared(rerun, output):
     corrected = [exchange(1, 4, 200), exchange(2, 5, None)]
     rerun("shape_responses", options={"day": "2025-03-04"}, raw_responses=corrected)
     assert [row.response_id for row in output("unanswered").collect()] == [2]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "deliver_in_order",
+        "index_archives",
+        "meter_proxy_traffic",
+        "notify_field_changes",
+        "recover_dead_pages",
+        "revalidate_pages",
+        "sql_store_responses",
+    ],
+)
+def test_empty_tables_give_an_empty_result(rerun, name):
+    assert rerun(name, **dict.fromkeys(INPUT_TABLES, ())) == []
