@@ -56,9 +56,9 @@ def drop_template_lines(
     """Drop every line that fits a template which occurs in at least ``min_documents`` documents.
 
     A template keeps the token count, the ``leading_tokens`` and about the share ``similarity`` of
-    all tokens. Rows with equal texts or ids count as one document, so copies do not erase each
-    other, and neither do the lines of one document. Lines end at line feeds; blank ones are neither
-    counted nor dropped, and a null or empty text has none.
+    all tokens. Equal texts count as one document, so copies do not erase each other, and neither
+    do the lines of one document. Lines end at line feeds; blank ones are neither counted nor
+    dropped, and a null or empty text has none.
 
     A document introduces a recurring line if no smaller id has one of its recurring templates. With
     ``keep_originals`` it keeps the lines that it introduces if they have more bytes than its lines
@@ -93,12 +93,12 @@ def _recurring_shapes(lines: DataFrame, min_documents: int) -> DataFrame:
 
     ``first_doc`` is the first document with any of the line's recurring templates.
     """
-    sightings = lines.groupBy(*_SHAPE, "checksum").agg(F.min("doc").alias("doc")).drop("checksum")
+    sightings = lines.groupBy(*_SHAPE, "checksum").agg(F.min("doc").alias("doc"))
     # So many documents of each distinct line are enough to tell whether a template has so many.
-    place = F.dense_rank().over(Window.partitionBy(*_SHAPE).orderBy("doc"))
+    place = F.row_number().over(Window.partitionBy(*_SHAPE).orderBy(*KEY))
     placed = sightings.withColumn("place", place)
     witnesses = materialize(placed.where(F.col("place") <= min_documents))
-    holders = _templates(witnesses).select(*_TEMPLATE, "doc").distinct().groupBy(*_TEMPLATE)
+    holders = _templates(witnesses).select(*_TEMPLATE, *KEY).distinct().groupBy(*_TEMPLATE)
     support = holders.agg(F.count("*").alias("n_docs"), F.min("doc").alias("first_doc"))
     recurring = materialize(support.where(F.col("n_docs") >= min_documents).drop("n_docs"))
 
