@@ -15,7 +15,7 @@ from fetchframe.operators import cache, feeds, freshness
 from fetchframe.sources.inputs import read_input
 from fetchframe.sources.tables import Table
 from tests.brute_force import basics as b
-from tests.brute_force import files
+from tests.brute_force import files, sending
 from tests.checking import check_job
 from tests.odd_tables import HOT, write_table
 
@@ -51,9 +51,13 @@ def test_fetch_stores_each_request_once_and_quarantines_failures(run, output):
 
 def test_routed_fetch_uses_each_rows_proxy(run, odd):
     rows, asked = run("fetch_live_through_proxy", check=False, follow_redirects=False)
+    unrouted = {key for key, _, _, port, _ in sending.proxy_routes(odd) if port is None}
     assert sorted((row.request_id, row.status) for row in rows) == sorted(
-        (r.request_id, odd.send(r.full_url).status) for r in odd.requests()
+        (r.request_id, None if r.request_id in unrouted else odd.send(r.full_url).status)
+        for r in odd.requests()
     )
+    assert {row.request_id for row in rows if row.error == "proxy port is unreadable"} == unrouted
+    assert unrouted and len(asked) == len(odd.requests(only_valid=True)) - len(unrouted)
     assert {tuple(r.proxy) for r in asked if r.url == HOT + "/hop20"} == {("first.test", 80, None)}
     assert {r.proxy for r in asked if r.url == HOT + "/p1"} == {None}
 
