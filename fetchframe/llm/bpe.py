@@ -14,6 +14,7 @@ import struct
 from base64 import b64decode
 from collections.abc import Callable, Mapping
 from itertools import pairwise
+from weakref import WeakMethod
 
 import ahocorasick
 import numpy as np
@@ -183,15 +184,19 @@ class Tokenizer:
 
 
 class _Memo(dict):
-    """A function's results by argument. It starts afresh when it is full."""
+    """A method's results by argument. It starts afresh when it is full.
+
+    The method is held weakly: in a cycle with its tokenizer, the memo would stay in a reused worker
+    long after the job that filled it.
+    """
 
     def __init__(self, compute: Callable, capacity: int):
-        self._compute, self._capacity = compute, capacity
+        self._compute, self._capacity = WeakMethod(compute), capacity
 
     def __missing__(self, argument):
         if len(self) >= self._capacity:
             self.clear()
-        result = self[argument] = self._compute(argument)
+        result = self[argument] = self._compute()(argument)
         return result
 
 

@@ -5,6 +5,7 @@ import struct
 import sys
 import time
 import unicodedata
+import weakref
 from functools import cache
 
 import pytest
@@ -81,6 +82,14 @@ def test_one_huge_piece_takes_linear_time():
     assert_same_ids(ours, theirs, [text[:5_003].decode() for text in texts])
 
 
+def test_a_tokenizer_is_freed_as_soon_as_it_is_unused():
+    tokenizer = bpe.Tokenizer(BYTES)
+    tokenizer.encode([b"some words"])
+    reference = weakref.ref(tokenizer)
+    del tokenizer
+    assert reference() is None
+
+
 def test_a_table_is_encoded_and_decoded(spark):
     ranks, theirs = bpe.read_ranks(FILES[0]), public_encoders(FILES[0])[1]
     docs = documents(spark, [*awkward_texts(), "<|endoftext|>"])
