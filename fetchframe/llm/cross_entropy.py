@@ -10,22 +10,23 @@ With counts c, prior strength a and the add-one word probability p, both models
     P(v | u) = (c(u, v) + a p(v)) / (c(u) + a).
 
 Its logarithm is a *cost* that depends on the single words, less a *gain* that depends on the pair.
-Costs and the gains of the commonest pairs are looked up inside the tasks. All other pairs are
-joined with the full table, which grows with the corpus and stays distributed.
+The commonest words and pairs are looked up inside the tasks. All others are joined with the full
+tables, which grow with the corpus and stay distributed.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fetchframe.llm.arrays import cut_at
 from fetchframe.llm.corpus import KEY, KEY_SCHEMA, attach, flat_map_texts, keyed_texts
 from fetchframe.llm.words import Words
 from fetchframe.plans.lineage import discard, materialize
@@ -34,7 +35,11 @@ _UNKNOWN, _BOUNDARY = 0, 1
 # Losses are summed as whole numbers of this fraction of a bit, so the order does not matter.
 _UNITS_PER_BIT = 1 << 16
 _COUNTING_BYTES = 8 << 20
-_LEAST_WORD_SHARE = 1e-7
+# Pairs are joined slice by slice, so that only one slice's shuffle is on disk at a time.
+_JOIN_SLICES = 3
+_MIN_WORD_COUNT = 2
+_COUNTS = ("in_target", "in_all")
+_WORD_COUNTS = ("word_in_target", "word_in_all")
 # A document is scored by the background model, and by the target model as a member or a stranger.
 _VIEWS = ("background", "member", "stranger")
 _VIEW_SCHEMA = ", ".join(f"{view} long" for view in _VIEWS)
@@ -43,9 +48,10 @@ _VIEW_SCHEMA = ", ".join(f"{view} long" for view in _VIEWS)
 def cross_entropy_difference(
     docs: DataFrame,
     target: DataFrame,
-    min_word_share: float = 1e-5,
+    min_word_share: float = 0.0,
     prior: float = 500.0,
     local_pairs: int = 500_000,
+    local_words: int = 100_000,
 ) -> DataFrame:
     """Add ``n_tokens``, ``target_bits`` and ``background_bits`` per token, and their difference.
 
@@ -54,25 +60,27 @@ def cross_entropy_difference(
     the text. A text without words has no tokens and null results. If the target has no words, the
     target and background bits are those of two models that know nothing, and all scores are 0.
 
-    The vocabulary has the words that occur at least twice in the target and make up at least
-    ``min_word_share`` of it, which bounds its size; all others are one unknown word. A token is
-    left out of the counts that predict it, so a model does not favour texts that it was counted
-    on. Repeated rows are counted again. ``prior`` is the number of target tokens at which a word's
-    own successors weigh as much as the word frequencies. ``local_pairs`` bounds the pairs that are
-    broadcast, and changes only the cost.
+    The vocabulary has all words that occur at least twice in the target, however many they are;
+    the others are one unknown word. For a coarser model, ``min_word_share`` also asks that a word
+    make up that share of the target. A token is left out of the counts that predict it, so a model
+    does not favour texts that it was counted on. Repeated rows are counted again. ``prior`` is the
+    number of target tokens at which a word's own successors weigh as much as the word frequencies.
+    ``local_pairs`` and ``local_words`` bound what is broadcast, and change only the cost.
     """
-    if min_word_share < _LEAST_WORD_SHARE or prior <= 0:
-        raise ValueError(f"need min_word_share >= {_LEAST_WORD_SHARE} and prior > 0")
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    texts, target = keyed_texts(docs), materialize(keyed_texts(target))
-    vocabulary = _Vocabulary(broadcast(_common_words(target, min_word_share)))
-    counts = _pair_counts(target, texts, vocabulary)
+    if min_word_share < 0 or prior <= 0:
+        raise ValueError("need min_word_share >= 0 and prior > 0")
+    target = materialize(keyed_texts(target, F.lit(True).alias("is_target")))
     members = materialize(target.select(*KEY, F.lit(True).alias("is_member")).distinct())
-    models = _Models(broadcast(_word_counts(counts, vocabulary.size)), prior)
-    gains = materialize(counts.mapInArrow(models.gains, f"pair long, n long, {_VIEW_SCHEMA}"))
-    discard(target, counts)
+    vocabulary = _vocabulary(target, min_word_share, local_words)
+    numbered = _numbered(target, keyed_texts(docs, F.lit(False).alias("is_target")), vocabulary)
 
-    losses = _losses(texts, vocabulary, models, gains, local_pairs).join(members, list(KEY), "left")
+    counts = _pair_counts(numbered, vocabulary.size)
+    word_counts = _word_counts(counts, vocabulary.size)
+    models = _models(word_counts, vocabulary, prior)
+    gains = _gains(counts, word_counts, models)
+    discard(counts, word_counts)
+
+    losses = _losses(numbered, models, gains, local_pairs).join(members, list(KEY), "left")
     per_token = F.col("all_tokens") * float(_UNITS_PER_BIT)
     own_view = F.when(F.col("is_member"), F.col("member")).otherwise(F.col("stranger"))
     results = {
@@ -87,58 +95,80 @@ def cross_entropy_difference(
 
 @dataclass
 class _Vocabulary:
-    """Numbers for the hashes of the known words, after those of the unknown word and the end."""
+    """Numbers for the hashes of the known words, after those of the unknown word and the end.
 
-    words: Broadcast
+    The ``local`` words come first, in their order. ``rest`` has ``(word, token)`` for the others.
+    """
 
-    @property
-    def size(self) -> int:
-        return len(self.words.value) + 2
+    local: Broadcast
+    rest: DataFrame
+    size: int
+
+
+@dataclass
+class _LocalWords:
+    """The broadcast part of a vocabulary."""
+
+    words: Broadcast
 
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.words.value)
 
-    def pairs(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """``previous * size + token`` for the tokens of all texts, and how many each text has."""
-        hashes, n_words = _lower_case_words(block)
+    def tokens(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word; that of the unknown word if it is not here."""
         found = self._index.get_indexer(hashes)
-        words = np.where(found < 0, _UNKNOWN, found + 2)
-        tokens = np.insert(words, np.cumsum(n_words)[n_words > 0], _BOUNDARY)
-        return np.roll(tokens, 1) * self.size + tokens, n_words + (n_words > 0)
+        return np.where(found < 0, _UNKNOWN, found + 2)
 
 
 @dataclass
 class _Models:
     """What both models know from the counts of single words. Arrays have one line per view."""
 
-    word_counts: Broadcast
+    local_counts: Broadcast
+    totals: np.ndarray
+    size: int
     prior: float
 
-    @cached_property
-    def _mass(self) -> np.ndarray:
-        """The prior's share for each word: a p(v)."""
-        counts = self.word_counts.value
-        totals = self._viewed(*counts.sum(axis=1, keepdims=True))
-        return self.prior * (self._viewed(*counts) + 1) / (totals + counts.shape[1])
+    @property
+    def n_local(self) -> int:
+        return self.local_counts.value.shape[1]
 
     @cached_property
-    def costs(self) -> np.ndarray:
-        """Each token of a text is once predicted and once the context; this is the sum of both."""
-        return _in_units((self._viewed(*self.word_counts.value) + self.prior) / self._mass)
+    def local_costs(self) -> np.ndarray:
+        """The costs of the local tokens, and a last column of zeros for all others."""
+        return np.pad(self._costs(self.local_counts.value), ((0, 0), (0, 1)))
 
-    def gains(self, batches):
+    def pair_gains(self, batches):
         """The gains of counted pairs, without the pairs that have none."""
         for batch in batches:
-            pair, in_target, in_all = (column.to_numpy() for column in batch.columns)
-            mass = self._mass[:, pair % self._mass.shape[1]]
+            pair, in_target, in_all, *joined = (column.to_numpy() for column in batch.columns)
+            token = pair % self.size
+            local = self.local_counts.value.take(token, axis=1, mode="clip")
+            mass = self._mass(np.where(token < self.n_local, local, joined))
             gains = _in_units(1 + self._viewed(in_target, in_all) / mass)
             result = pa.record_batch([pair, in_all, *gains], ["pair", "n", *_VIEWS])
             yield result.filter(gains.any(axis=0))
 
+    def word_gains(self, batches):
+        """The costs of tokens as negative gains, under ``-token`` in the place of a pair."""
+        for batch in batches:
+            token, *counts = (column.to_numpy() for column in batch.columns)
+            gains = -self._costs(counts)
+            yield pa.record_batch([-token, counts[1], *gains], ["pair", "n", *_VIEWS])
+
+    def _mass(self, counts: np.ndarray) -> np.ndarray:
+        """The prior's share for words with these counts: a p(v)."""
+        totals = self._viewed(*self.totals[:, None])
+        return self.prior * (self._viewed(*counts) + 1) / (totals + self.size)
+
+    def _costs(self, counts: np.ndarray) -> np.ndarray:
+        """Each token of a text is once predicted and once the context; this is the sum of both."""
+        return _in_units((self._viewed(*counts) + self.prior) / self._mass(counts))
+
     def _viewed(self, in_target: np.ndarray, in_all: np.ndarray) -> np.ndarray:
         """Counts as each of ``_VIEWS`` has them."""
-        n_target, n_all = self.word_counts.value.sum(axis=1)
+        n_target, n_all = self.totals
         background = np.maximum(in_all - 1, 0) * (n_target / max(n_all, 1))
         return np.stack([background, np.maximum(in_target - 1, 0), in_target])
 
@@ -152,79 +182,182 @@ def _lower_case_words(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes().view(np.int64), np.diff(words.offsets)
 
 
-def _common_words(target: DataFrame, min_share: float) -> np.ndarray:
-    """The hashes of the vocabulary's words; there cannot be more than ``1 / min_share``."""
+def _packed(tokens: np.ndarray, n_words: np.ndarray) -> pa.Array:
+    """The numbers of each text's words as one binary value."""
+    bounds = 4 * np.append(0, np.cumsum(n_words))
+    return cut_at(tokens.astype("<u4").tobytes(), bounds).cast(pa.binary())
+
+
+def _unpacked(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    texts = block["text"].to_pylist()
+    tokens = np.frombuffer(b"".join(texts), "<u4").astype(np.int64)
+    return tokens, np.fromiter(map(len, texts), np.int64) // 4
+
+
+def _pairs(block: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``previous * size + token`` for the tokens of numbered texts, and how many each text has."""
+    words, n_words = _unpacked(block)
+    tokens = np.insert(words, np.cumsum(n_words)[n_words > 0], _BOUNDARY)
+    return np.roll(tokens, 1) * size + tokens, n_words + (n_words > 0)
+
+
+def _vocabulary(target: DataFrame, min_share: float, local_words: int) -> _Vocabulary:
+    """Number the known words without gaps. Only the commonest of them are collected."""
 
     def count(block: pa.RecordBatch) -> tuple:
         return np.unique(_lower_case_words(block)[0], return_counts=True)
 
     counted = flat_map_texts(target.select("text"), count, "word long, n long", _COUNTING_BYTES)
     words = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    least = max(min_share * (words.agg(F.sum("n")).first()[0] or 0), 2)
-    common = words.where(F.col("n") >= least).select("word").toArrow()["word"].to_numpy()
-    discard(words)
-    return np.sort(common)
-
-
-def _pair_counts(target: DataFrame, texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    least = max(min_share * (words.agg(F.sum("n")).first()[0] or 0), _MIN_WORD_COUNT)
+    known = words.where(F.col("n") >= least)
+    is_local = _is_common(known, local_words)
+    local = np.sort(known.where(is_local).select("word").toArrow()["word"].to_numpy())
+
+    # These ids run without gaps within a partition, so each partition only has to be shifted.
+    ids = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("id")
+    others = materialize(known.where(~is_local).select("word", *ids))
+    parts = others.groupBy("part").agg(F.min("id"), F.count("*")).collect()
+    size, shifts = len(local) + 2, np.zeros(max((row.part for row in parts), default=0) + 1, "i8")
+    for part, first, n_words in parts:
+        shifts[part] = size - first
+        size += n_words
+    if size * size >= 1 << 63:
+        raise OverflowError(f"the pairs of {size} words cannot be numbered in 64 bits")
+    token = F.col("id") + F.lit(shifts)[F.col("part")]
+    rest = materialize(others.select("word", token.alias("token")))
+    discard(words, others)
+    return _Vocabulary(target.sparkSession.sparkContext.broadcast(local), rest, size)
+
+
+def _numbered(target: DataFrame, texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """Both tables, with the ``_packed`` numbers of their words as ``text``. Frees its input."""
+    local, kept = _LocalWords(vocabulary.local), (*KEY, "is_target")
+
+    def begin(block: pa.RecordBatch) -> list:
+        hashes, n_words = _lower_case_words(block)
+        tokens = local.tokens(hashes)
+        gaps = np.flatnonzero(tokens == _UNKNOWN)
+        offsets = np.searchsorted(gaps, np.append(0, np.cumsum(n_words)))
+        rest = pa.ListArray.from_arrays(offsets, hashes[gaps])
+        return [*(block[name] for name in kept), _packed(tokens, n_words), block["id"], rest]
+
+    def finish(block: pa.RecordBatch) -> list:
+        tokens, n_words = _unpacked(block)
+        gaps = np.flatnonzero(tokens == _UNKNOWN)
+        first_gaps = np.searchsorted(gaps, np.cumsum(n_words) - n_words)
+        n_found = block["found"].value_lengths().fill_null(0).to_numpy()
+        gap, token = (field.to_numpy() for field in block["found"].flatten().flatten())
+        tokens[gaps[first_gaps.repeat(n_found) + gap]] = token
+        return [*(block[name] for name in kept), _packed(tokens, n_words)]
+
+    schema = f"{KEY_SCHEMA}, is_target boolean, text binary"
+    texts = target.unionByName(texts).withColumn("id", F.xxhash64("doc", "text"))
+    begun = materialize(flat_map_texts(texts, begin, f"{schema}, id long, rest array<long>"))
+    discard(target)
+    asked = begun.select("id", F.posexplode("rest").alias("gap", "word"))
+    answers = asked.join(vocabulary.rest.hint("merge"), "word").repartition("id").distinct()
+    found = answers.groupBy("id").agg(F.collect_list(F.struct("gap", "token")).alias("found"))
+    found = materialize(found)
+    partly = materialize(begun.drop("rest"))
+    discard(begun, vocabulary.rest)
+    joined = partly.join(found.hint("merge"), "id", "left")
+    numbered = materialize(flat_map_texts(joined, finish, schema))
+    discard(partly, found)
+    return numbered
+
+
+def _pair_counts(numbered: DataFrame, size: int) -> DataFrame:
     """``(pair, in_target, in_all)`` for every pair of tokens that occurs."""
 
-    def counted(rows: DataFrame, is_target: bool) -> DataFrame:
+    def counted(is_target: bool) -> DataFrame:
         def count(block: pa.RecordBatch) -> list:
-            pairs, n = np.unique(vocabulary.pairs(block)[0], return_counts=True)
+            pairs, n = np.unique(_pairs(block, size)[0], return_counts=True)
             return [pairs, n * is_target, n * (not is_target)]
 
         schema = "pair long, in_target long, in_all long"
+        rows = numbered.where(F.col("is_target") == is_target)
         return flat_map_texts(rows.select("text"), count, schema, _COUNTING_BYTES)
 
-    both = counted(target, True).unionByName(counted(texts, False))
-    sums = (F.sum(name).alias(name) for name in ("in_target", "in_all"))
-    return materialize(both.groupBy("pair").agg(*sums))
+    both = counted(True).unionByName(counted(False))
+    return materialize(both.groupBy("pair").agg(*(F.sum(name).alias(name) for name in _COUNTS)))
 
 
-def _word_counts(counts: DataFrame, size: int) -> np.ndarray:
+def _word_counts(counts: DataFrame, size: int) -> DataFrame:
     """How often each token of the vocabulary occurs in the target, and in all documents."""
-    sums = counts.groupBy(F.col("pair") % size).sum("in_target", "in_all").toArrow()
-    token, *totals = (column.to_numpy() for column in sums.columns)
-    table = np.zeros((2, size), np.int64)
-    table[:, token] = totals
-    return table
+    sums = counts.groupBy(F.col("pair") % size).sum(*_COUNTS)
+    return materialize(sums.toDF("token", *_WORD_COUNTS))
+
+
+def _models(word_counts: DataFrame, vocabulary: _Vocabulary, prior: float) -> _Models:
+    table = np.zeros((2, len(vocabulary.local.value) + 2), np.int64)
+    local = word_counts.where(F.col("token") < table.shape[1]).toArrow()
+    token, *counts = (column.to_numpy() for column in local.columns)
+    table[:, token] = counts
+    totals = np.array([total or 0 for total in word_counts.groupBy().sum(*_WORD_COUNTS).first()])
+    broadcast = word_counts.sparkSession.sparkContext.broadcast
+    return _Models(broadcast(table), totals, vocabulary.size, prior)
+
+
+def _gains(counts: DataFrame, word_counts: DataFrame, models: _Models) -> DataFrame:
+    """The gains of all pairs, and the costs of the tokens that are not local."""
+    is_local, schema = F.col("token") < models.n_local, f"pair long, n long, {_VIEW_SCHEMA}"
+    words = word_counts.where(~is_local)
+    # A pair that occurs once, outside the target, has no gain in any view.
+    pairs = counts.where("in_target > 0 OR in_all > 1")
+    pairs = pairs.withColumn("token", F.col("pair") % models.size)
+    local = pairs.where(is_local).withColumns(dict.fromkeys(_WORD_COUNTS, F.lit(0)))
+    pairs = local.unionByName(pairs.where(~is_local).join(words.hint("merge"), "token"))
+    gains = pairs.select("pair", *_COUNTS, *_WORD_COUNTS).mapInArrow(models.pair_gains, schema)
+    return materialize(gains.unionByName(words.mapInArrow(models.word_gains, schema)))
+
+
+def _is_common(rows: DataFrame, at_most: int) -> Column:
+    """Whether ``n`` is above a count that at most so many of the rows exceed."""
+    tier = F.floor(4 * F.log2(F.col("n") + 1))
+    tiers = sorted(rows.groupBy(tier.alias("tier")).count().collect(), reverse=True)
+    sizes = np.cumsum([n_rows for _, n_rows in tiers])
+    return tier > next((row.tier for row, size in zip(tiers, sizes) if size > at_most), -1)
 
 
 def _commonest(gains: DataFrame, at_most: int) -> np.ndarray:
     """The pairs above some count and their gains, as the lines of a matrix."""
-    tier = F.floor(4 * F.log2(F.col("n") + 1)).alias("tier")
-    tiers = sorted(gains.groupBy(tier).count().collect(), reverse=True)
-    sizes = np.cumsum([n_pairs for _, n_pairs in tiers])
-    too_low = next((row.tier for row, size in zip(tiers, sizes) if size > at_most), -1)
-    head = gains.where(tier > too_low).select("pair", *_VIEWS).toArrow()
+    head = gains.where(_is_common(gains, at_most)).select("pair", *_VIEWS).toArrow()
     return np.stack([column.to_numpy() for column in head.columns])
 
 
-def _losses(
-    texts: DataFrame, vocabulary: _Vocabulary, models: _Models, gains: DataFrame, local_pairs: int
-) -> DataFrame:
+def _losses(texts: DataFrame, models: _Models, gains: DataFrame, local_pairs: int) -> DataFrame:
     """For each ``KEY``, its ``n_tokens``, and the tokens and losses of all its rows together."""
     head = _LocalGains(texts.sparkSession.sparkContext.broadcast(_commonest(gains, local_pairs)))
 
     def score(block: pa.RecordBatch) -> list:
-        pairs, n_tokens = vocabulary.pairs(block)
+        pairs, n_tokens = _pairs(block, models.size)
+        tokens = pairs % models.size
+        others = np.flatnonzero(tokens >= models.n_local)
+        pairs = np.insert(pairs, others, -tokens[others])
+        tokens = np.insert(tokens, others, tokens[others])
         is_local, local_gains = head.look_up(pairs)
-        losses = models.costs.take(pairs % vocabulary.size, axis=1) - local_gains
+        losses = models.local_costs.take(tokens, axis=1, mode="clip") - local_gains
         text_of = np.arange(len(block)).repeat(n_tokens)
+        text_of = np.insert(text_of, others, text_of[others])
         sums = (np.bincount(text_of, view, len(block)).astype(np.int64) for view in losses)
         offsets = np.searchsorted(text_of[~is_local], np.arange(len(block) + 1))
         rest = pa.ListArray.from_arrays(offsets, pairs[~is_local])
         return [block["doc"], block["checksum"], n_tokens, *sums, rest]
 
     schema = f"{KEY_SCHEMA}, n_tokens long, {_VIEW_SCHEMA}, rest array<long>"
-    begun = materialize(flat_map_texts(texts, score, schema))
-    rest = begun.select(*KEY, F.explode("rest").alias("pair")).join(gains, "pair")
-    rest = rest.select(*KEY, F.lit(0).alias("n_tokens"), *((-F.col(v)).alias(v) for v in _VIEWS))
+    begun = materialize(flat_map_texts(texts.where(~F.col("is_target")), score, schema))
+    discard(texts)
+    asked, slices = begun.select(*KEY, F.explode("rest").alias("pair")), []
+    gained = [F.lit(0).alias("n_tokens"), *((-F.sum(view)).alias(view) for view in _VIEWS)]
+    for number in range(_JOIN_SLICES):
+        in_slice = F.pmod(F.xxhash64("pair"), _JOIN_SLICES) == number
+        rest = asked.where(in_slice).join(gains.where(in_slice), "pair")
+        slices.append(materialize(rest.groupBy(*KEY).agg(*gained)))
     tokens = F.max("n_tokens").alias("n_tokens"), F.sum("n_tokens").alias("all_tokens")
-    parts = begun.drop("rest").unionByName(rest).groupBy(*KEY)
+    parts = reduce(DataFrame.unionByName, slices, begun.drop("rest")).groupBy(*KEY)
     losses = materialize(parts.agg(*tokens, *(F.sum(view).alias(view) for view in _VIEWS)))
-    discard(begun, gains)
+    discard(begun, gains, *slices)
     return losses
 
 

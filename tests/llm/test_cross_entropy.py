@@ -25,6 +25,26 @@ def test_losses_equal_brute_force_wherever_the_pairs_are_looked_up(spark, local_
         assert (row.target_bits, row.background_bits, row.score) == pytest.approx(wanted, abs=1e-4)
 
 
+def assert_equal_brute_force(spark, texts, **options):
+    """With every third text as the target, and every word that it has twice as known."""
+    is_target = [number % 3 == 0 for number in range(len(texts))]
+    expected = brute_force.cross_entropies(texts, is_target, min_word_share=0, prior=500)
+    docs = documents(spark, texts)
+    rows = sorted(cross_entropy_difference(docs, docs.where("doc_id % 3 = 0"), **options).collect())
+    for row, wanted in zip(rows, expected, strict=True):
+        assert (row.target_bits, row.background_bits) == pytest.approx(wanted, abs=1e-4)
+
+
+def test_a_word_seen_twice_is_known_however_large_the_target(spark):
+    assert_equal_brute_force(spark, ["la " * 250_000, "rare word", "new one", "rare word " * 2])
+
+
+@pytest.mark.parametrize("local_words, local_pairs", [(0, 1_000_000), (50, 300)])
+def test_words_that_are_not_broadcast_are_joined(spark, local_words, local_pairs):
+    options = {"local_words": local_words, "local_pairs": local_pairs}
+    assert_equal_brute_force(spark, awkward_texts(), **options)
+
+
 def test_word_order_alone_tells_texts_like_a_separate_target_from_others(spark):
     rng = random.Random(0)
 
