@@ -1,13 +1,14 @@
 """Dropping boilerplate lines by their templates, as a log parser would find them.
 
 Every line descends a tree of fixed depth: first by its number of tokens, then by its leading
-tokens. A token with a digit is a variable from the start. In a leaf, the remaining tokens form up
-to six fields, and a template is a line with some of these generalised to wildcards. After He et
-al., "Drain: An Online Log Parsing Approach with Fixed Depth Tree" (2017).
+tokens. A token with a digit is a variable from the start. In a leaf, a template is a line with any
+of its remaining tokens generalised to wildcards, as long as enough stay. After He et al., "Drain:
+An Online Log Parsing Approach with Fixed Depth Tree" (2017).
 
-That parser merges the lines of a leaf one by one, in one place. Here each line names all templates
-that it fits, and the tree's levels are counted by aggregation. So the result does not depend on
-the order of the lines, and no leaf, however full, has to fit into one task.
+That parser merges the lines of a leaf one by one. Here a line recurs if any of its templates does,
+so the result does not depend on the order of the lines. Aggregation finds the tokens that are
+common at their position in a leaf, which are a line's *shape*; no recurring template has others.
+Only the distinct shapes with enough tokens, each with a few documents, meet in the leaf's task.
 
 The lines of an article that was copied many times, with small edits, recur just as boilerplate
 does. Dropping them everywhere would erase the article from the corpus, so its original keeps them.
@@ -17,32 +18,37 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 from fetchframe.llm.corpus import (
     KEY,
     KEY_SCHEMA,
+    as_batch,
     attach,
     flat_map_texts,
     keyed_texts,
     text_bytes,
     with_text_columns,
 )
+from fetchframe.llm.templates import Leaf
 from fetchframe.plans.lineage import discard, materialize
 
 WILDCARD = b"<*>"
-MAX_FIELDS = 6
 
 _DIGITS = b"0123456789"
-_FIELDS = tuple(f"field{number}" for number in range(MAX_FIELDS))
-_SHAPE = ("leaf", "n_fields", "n_free", *_FIELDS)
-_TEMPLATE = ("leaf", "template")
-_LINES = f"{KEY_SCHEMA}, line int, leaf long, " + ", ".join(f"{name} int" for name in _SHAPE[1:])
+_LEAF = ("leaf", "n_cells", "n_fixed")
+_LINES = f"{KEY_SCHEMA}, line int, leaf long, n_cells int, n_fixed int, tokens array<int>"
+_TEMPLATES = "shape long, wild array<int>, introduced_by long"
+_TOKEN_BITS = 32
+_BATCH_ROWS = 1000
 _RESULT = "n_lines long, n_dropped long, templates array<string>, kept_text binary"
 
 
@@ -55,32 +61,40 @@ def drop_template_lines(
 ) -> DataFrame:
     """Drop every line that fits a template which occurs in at least ``min_documents`` documents.
 
-    A template keeps the token count, the ``leading_tokens`` and about the share ``similarity`` of
-    all tokens. Equal texts count as one document, so copies do not erase each other, and neither
-    do the lines of one document. Lines end at line feeds; blank ones are neither counted nor
-    dropped, and a null or empty text has none.
+    A template keeps the token count, the ``leading_tokens`` and at least the share ``similarity``
+    of all tokens, wherever they stand. Equal texts count as one document, so copies do not erase
+    each other, and neither do the lines of one document. Lines end at line feeds; blank ones are
+    neither counted nor dropped, and a null or empty text has none.
 
     A document introduces a recurring line if no smaller id has one of its recurring templates. With
     ``keep_originals`` it keeps the lines that it introduces if they have more bytes than its lines
     that do not recur: they are then its content, which others copied, and not its boilerplate.
 
-    Adds ``n_lines``, ``n_dropped``, the most specific recurring template of each dropped line as
-    ``templates``, and ``kept_text``: the other lines, unchanged.
+    Adds ``n_lines``, ``n_dropped``, ``templates`` and ``kept_text``: the other lines, unchanged.
+    ``templates`` has a recurring template of each dropped line, with no wildcard that it can spare.
     """
     if min_documents < 2 or leading_tokens < 0 or not 0 < similarity <= 1:
         raise ValueError("need min_documents >= 2, leading_tokens >= 0 and 0 < similarity <= 1")
     parse = partial(_parse, leading_tokens, similarity)
     all_lines = materialize(flat_map_texts(keyed_texts(docs), parse, _LINES))
     # Aggregates are written before they are joined, so that Spark can split the hot keys.
+    # They grow with the corpus, so they are not broadcast at any size.
     leaves = materialize(all_lines.groupBy("leaf").count().where(F.col("count") >= min_documents))
-    lines = materialize(all_lines.join(leaves, "leaf", "left_semi"))
+    lines = materialize(all_lines.join(leaves.hint("merge"), "leaf", "left_semi"))
     discard(all_lines, leaves)
 
-    shapes = _recurring_shapes(lines, min_documents)
-    by_document = lines.join(shapes, list(_SHAPE)).groupBy(*KEY)
-    mark = F.struct("line", "wild", (F.col("doc") == F.col("first_doc")).alias("introduces"))
+    variants = lines.withColumn("variant", F.xxhash64("leaf", "tokens"))
+    shapes = _shapes(variants, min_documents)
+    candidates = variants.join(shapes.hint("merge"), "variant")
+    shaped = materialize(candidates.select(*KEY, "line", "shape"))
+    discard(lines)
+
+    templates = _recurring_templates(shaped, shapes, min_documents)
+    by_document = shaped.join(templates.hint("merge"), "shape").groupBy(*KEY)
+    introduces = F.col("doc").eqNullSafe(F.col("introduced_by")).alias("introduces")
+    mark = F.struct("line", "wild", introduces)
     marks = materialize(by_document.agg(F.sort_array(F.collect_set(mark)).alias("marks")))
-    discard(lines, shapes)
+    discard(shapes, shaped, templates)
 
     marked, own = attach(docs, marks)
     strike = partial(_strike, leading_tokens, keep_originals)
@@ -88,37 +102,64 @@ def drop_template_lines(
     return result.withColumn("kept_text", F.col("kept_text").cast("string")).drop(own)
 
 
-def _recurring_shapes(lines: DataFrame, min_documents: int) -> DataFrame:
-    """The distinct lines that fit a recurring template, with its ``wild`` fields as bits.
-
-    ``first_doc`` is the first document with any of the line's recurring templates.
-    """
-    sightings = lines.groupBy(*_SHAPE, "checksum").agg(F.min("doc").alias("doc"))
-    # So many documents of each distinct line are enough to tell whether a template has so many.
-    place = F.row_number().over(Window.partitionBy(*_SHAPE).orderBy(*KEY))
-    placed = sightings.withColumn("place", place)
-    witnesses = materialize(placed.where(F.col("place") <= min_documents))
-    holders = _templates(witnesses).select(*_TEMPLATE, *KEY).distinct().groupBy(*_TEMPLATE)
-    support = holders.agg(F.count("*").alias("n_docs"), F.min("doc").alias("first_doc"))
-    recurring = materialize(support.where(F.col("n_docs") >= min_documents).drop("n_docs"))
-
-    candidates = _templates(witnesses.where(F.col("place") == 1))
-    fitting = candidates.join(recurring, list(_TEMPLATE))
-    fewest_first = F.bit_count("wild") * (1 << MAX_FIELDS) + F.col("wild")
-    most_specific = (F.min(fewest_first) % (1 << MAX_FIELDS)).alias("wild")
-    first_doc = F.min("first_doc").alias("first_doc")
-    shapes = materialize(fitting.groupBy(*_SHAPE).agg(most_specific, first_doc))
-    discard(witnesses, recurring)
+def _shapes(lines: DataFrame, min_documents: int) -> DataFrame:
+    """The common ``cells`` of each distinct line that has enough, and their hash as ``shape``."""
+    distinct = materialize(lines.groupBy("variant", *_LEAF, "tokens").count())
+    tokens = distinct.select("*", F.posexplode("tokens").alias("position", "token"))
+    cell = F.shiftleft(F.col("position").cast("long"), _TOKEN_BITS) + F.col("token")
+    cells = tokens.withColumn("cell", cell)
+    # A cell is in no more documents than lines, so this loses none that recurs.
+    counts = cells.groupBy("leaf", "cell").agg(F.sum("count").alias("n_lines"))
+    common = materialize(counts.where(F.col("n_lines") >= min_documents))
+    kept = cells.join(common.hint("merge"), ["leaf", "cell"], "left_semi")
+    found = kept.groupBy("variant", *_LEAF).agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+    enough = found.where(F.size("cells") >= F.col("n_fixed"))
+    shapes = materialize(enough.withColumn("shape", F.xxhash64("leaf", "cells")))
+    discard(distinct, common)
     return shapes
 
 
-def _templates(lines: DataFrame) -> DataFrame:
-    """One row for each way to generalise a line: its ``wild`` fields and a hash of the others."""
-    wild = F.col("wild")
-    ways = lines.withColumn("wild", F.explode(F.lit(list(range(1 << MAX_FIELDS)))))
-    allowed = ways.where("wild < shiftleft(1, n_fields) AND bit_count(wild) <= n_free")
-    fixed = (F.when(wild.bitwiseAND(1 << n) == 0, F.col(name)) for n, name in enumerate(_FIELDS))
-    return allowed.withColumn("template", F.xxhash64(wild, *fixed))
+def _recurring_templates(lines: DataFrame, shapes: DataFrame, min_documents: int) -> DataFrame:
+    """The shapes that fit a recurring template, with its ``wild`` positions.
+
+    ``introduced_by`` is the shape's first document, unless an earlier one has any of its recurring
+    templates.
+    """
+    sightings = lines.groupBy("shape", "checksum").agg(F.min("doc").alias("doc"))
+    # So many documents of each shape are enough to tell whether a template has so many.
+    place = F.row_number().over(Window.partitionBy("shape").orderBy(*KEY))
+    placed = sightings.withColumn("place", place).where(F.col("place") <= min_documents)
+    witnesses = placed.groupBy("shape").agg(F.collect_list(F.struct(*KEY)).alias("keys"))
+    distinct = shapes.drop("variant").distinct().join(witnesses.hint("merge"), "shape")
+    by_leaf = distinct.repartition("leaf").sortWithinPartitions(*_LEAF)
+    schema = to_arrow_schema(StructType.fromDDL(_TEMPLATES))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _search_leaves(batches, min_documents)
+        while some := list(islice(rows, _BATCH_ROWS)):
+            yield as_batch(zip(*some), schema)
+
+    return materialize(by_leaf.mapInArrow(search, _TEMPLATES))
+
+
+def _search_leaves(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[tuple]:
+    """The ``_TEMPLATES`` rows of shapes that come leaf by leaf."""
+
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            leaves = zip(*(batch[name].to_pylist() for name in _LEAF))
+            cells = batch["cells"].to_numpy(zero_copy_only=False)
+            keys = (list(map(itemgetter(*KEY), own)) for own in batch["keys"].to_pylist())
+            yield from zip(leaves, batch["shape"].to_pylist(), cells, keys)
+
+    for (_, n_cells, n_fixed), members in groupby(rows(), itemgetter(0)):
+        _, shapes, lines, keys = zip(*members)
+        leaf = Leaf(lines, keys, n_fixed, min_documents)
+        for shape, line, (first_doc, _) in zip(shapes, lines, map(min, keys)):
+            if template := leaf.template(line):
+                wild = set(range(n_cells)) - {cell >> _TOKEN_BITS for cell in template}
+                is_new = leaf.template(line, before=first_doc) is None
+                yield shape, sorted(wild), first_doc if is_new else None
 
 
 def _tokens(line: bytes) -> list[bytes]:
@@ -128,30 +169,20 @@ def _tokens(line: bytes) -> list[bytes]:
     return [token if token.translate(None, _DIGITS) == token else WILDCARD for token in tokens]
 
 
-def _field_bounds(n_tokens: int, leading_tokens: int) -> list[tuple[int, int]]:
-    """The tokens after the leading ones, cut into fields of about equal length."""
-    rest = n_tokens - leading_tokens
-    n_fields = min(rest, MAX_FIELDS)
-    ends = (leading_tokens + rest * field // n_fields for field in range(1, n_fields + 1))
-    return list(pairwise([leading_tokens, *ends]))
-
-
 def _parse(leading_tokens: int, similarity: float, block: pa.RecordBatch) -> Iterator:
-    """One row for each line: its leaf, its fields, and how many of them may be generalised."""
-    rows, layouts = [], {}
+    """One row for each line: its leaf, the hashes of its tokens, and how many of them must stay.
+
+    Position 0 stands for all the leading tokens, so it is the same throughout a leaf.
+    """
+    rows = []
     for *key, text in zip(*(block[name].to_pylist() for name in (*KEY, "text"))):
         for number, tokens in enumerate(map(_tokens, text.split(b"\n"))):
             if not (n_tokens := len(tokens)):
                 continue
-            if n_tokens not in layouts:
-                bounds = _field_bounds(n_tokens, leading_tokens)
-                free_tokens = round((1 - similarity) * n_tokens, 9)
-                n_free = int(free_tokens * len(bounds) / max(n_tokens - leading_tokens, 1))
-                layouts[n_tokens] = bounds, n_free, [0] * (MAX_FIELDS - len(bounds))
-            bounds, n_free, padding = layouts[n_tokens]
             leaf = xxh3_64_intdigest(b" ".join([b"%d" % n_tokens, *tokens[:leading_tokens]])) >> 1
-            fields = [xxh32_intdigest(b" ".join(tokens[start:end])) >> 1 for start, end in bounds]
-            rows.append((*key, number, leaf, len(bounds), n_free, *fields, *padding))
+            hashes = [0] + [xxh32_intdigest(token) >> 1 for token in tokens[leading_tokens:]]
+            n_free = int(round((1 - similarity) * n_tokens, 9))
+            rows.append((*key, number, leaf, len(hashes), max(len(hashes) - n_free, 1), hashes))
     return zip(*rows)
 
 
@@ -176,10 +207,9 @@ def _is_original(lines: list[bytes], marks: list[dict]) -> bool:
     return introduced > sum(map(len, lines)) - recurring
 
 
-def _spelled(line: bytes, wild: int, leading_tokens: int) -> str:
-    """The template that a line makes when its ``wild`` fields are generalised."""
+def _spelled(line: bytes, wild: list[int], leading_tokens: int) -> str:
+    """The template that a line makes when its ``wild`` positions are generalised."""
     tokens = _tokens(line)
-    for field, (start, end) in enumerate(_field_bounds(len(tokens), leading_tokens)):
-        if wild >> field & 1:
-            tokens[start:end] = [WILDCARD] * (end - start)
+    for position in wild:
+        tokens[leading_tokens + position - 1] = WILDCARD
     return b" ".join(tokens).decode(errors="replace")

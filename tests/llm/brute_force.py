@@ -81,33 +81,32 @@ def targets(sizes, weights, total, max_repeats):
 def without_template_lines(texts, min_documents, keep_originals=True):
     """The texts less their recurring lines, with two leading tokens and a similarity of 0.65."""
 
-    def templates(line):
-        tokens = ["<*>" if re.search("[0-9]", token) else token for token in words(line)]
-        rest = tokens[2:]
-        n = min(len(rest), 6)
-        fields = [tuple(rest[len(rest) * i // n : len(rest) * (i + 1) // n]) for i in range(n)]
-        n_wild = min(35 * len(tokens) * n // (100 * max(len(rest), 1)), n)
-        return {
-            (len(tokens), *tokens[:2], *(None if i in wild else f for i, f in enumerate(fields)))
-            for wild in combinations(range(n), n_wild)
-            if tokens
-        }
-
-    seen = Counter()
-    for text in {text or "" for text in texts}:
-        seen.update(set().union(*map(templates, text.split("\n"))))
-
-    def stays(line):
-        return all(seen[template] < min_documents for template in templates(line))
-
-    results, earlier = [], set()
-    for lines in ((text or "").split("\n") for text in texts):
-        own = list(filter(stays, lines))
-        new = [line for line in lines if not stays(line) and not templates(line) & earlier]
+    def parsed(line):
+        tokens = tuple("<*>" if re.search("[0-9]", token) else token for token in words(line))
+        return (len(tokens), *tokens[:2]), tokens
+
+    texts, leaves = [text or "" for text in texts], defaultdict(set)
+    for text in texts:
+        for leaf, tokens in map(parsed, filter(words, text.split("\n"))):
+            leaves[leaf].add((texts.index(text), tokens))
+
+    # Lines of enough different texts have a template if they all agree in enough positions.
+    first_text = {}
+    for (n_tokens, *_), members in leaves.items():
+        for group in combinations(members, min_documents):
+            numbers, lines = zip(*group)
+            n_constant = sum(len(set(column)) == 1 for column in zip(*lines))
+            if len(set(numbers)) == min_documents and 100 * n_constant >= 65 * n_tokens:
+                for tokens in lines:
+                    first_text[tokens] = min(first_text.get(tokens, math.inf), *numbers)
+
+    results = []
+    for number, lines in enumerate(text.split("\n") for text in texts):
+        own = [line for line in lines if parsed(line)[1] not in first_text]
+        new = [line for line in lines if first_text.get(parsed(line)[1]) == number]
         is_original = keep_originals and len("".join(new).encode()) > len("".join(own).encode())
         kept = {*own, *new} if is_original else set(own)
         results.append("\n".join(line for line in lines if line in kept))
-        earlier |= {t for line in lines for t in templates(line) if seen[t] >= min_documents}
     return results
 
 
