@@ -12,21 +12,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fetchframe.functions.columns import ColumnOrName
 from fetchframe.llm.arrays import ranges
+from fetchframe.llm.vectors import as_long, as_matrices, dealt
 from fetchframe.plans.lineage import materialize
 
 _QUERIES_AT_ONCE = 128
-_LONG = np.iinfo(np.int64)
-
-
-def quantize(vector: ColumnOrName, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null if one is null, infinite or not a number."""
-    finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf"))
-    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def top_k_inner_products(
@@ -48,8 +41,8 @@ def top_k_inner_products(
     n_query_blocks, n_row_blocks = (
         max(math.ceil(side.count() / block_size), 1) for side in (queries, rows)
     )
-    queries = _dealt(queries, "query_block", n_query_blocks, "row_block", n_row_blocks)
-    rows = _dealt(rows, "row_block", n_row_blocks, "query_block", n_query_blocks)
+    queries = dealt(queries, "query_block", n_query_blocks, "row_block", n_row_blocks)
+    rows = dealt(rows, "row_block", n_row_blocks, "query_block", n_query_blocks)
 
     def search(query_block: pa.Table, row_block: pa.Table) -> pa.Table:
         return _search_block(query_block, row_block.sort_by("vec_id"), k)
@@ -96,13 +89,13 @@ class SortedLists:
             scores = np.hstack([best[1][active], scores])
             best[0][active], best[1][active] = _best_of(positions, scores, k)
             frontier = np.where(weights > 0, self._values[-depth], self._values[depth - 1])
-            threshold = _as_long((weights * frontier).sum(axis=1))
+            threshold = as_long((weights * frontier).sum(axis=1))
             active = active[threshold >= best[1][active, -1]]
         return best
 
     def _scores(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
         self.rows_scored += len(rows)
-        return _as_long(queries @ self.vectors[rows].T)
+        return as_long(queries @ self.vectors[rows].T)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -111,17 +104,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return materialize(vectors.where(whole).groupBy("vec_id").agg(F.max("vector").alias("vector")))
 
 
-def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Put each vector in one block of its own side, and send that to every block of the other."""
-    blocked = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own).cast("int"))
-    return blocked.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-
-
 def _search_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(queries) and len(rows):
         query_ids, row_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-        weights, vectors = _matrices(queries["vector"], rows["vector"])
+        weights, vectors = as_matrices(queries["vector"], rows["vector"])
         lists = SortedLists(vectors)
         for start in range(0, len(weights), _QUERIES_AT_ONCE):
             batch = slice(start, start + _QUERIES_AT_ONCE)
@@ -132,24 +119,6 @@ def _search_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Two columns of vectors as matrices of one width, in a type that multiplies them exactly."""
-    lists = [column.combine_chunks() for column in columns]
-    lengths = [vectors.value_lengths().to_numpy() for vectors in lists]
-    width = max(1, *(int(own.max()) for own in lengths))
-    matrices = [np.zeros((len(own), width), np.int64) for own in lengths]
-    for matrix, vectors, own in zip(matrices, lists, lengths):
-        matrix[np.arange(width) < own[:, None]] = vectors.flatten().to_numpy()
-    largest = width * math.prod(max(int(one.max()), -int(one.min()), 1) for one in matrices)
-    return [matrix.astype(np.float64 if largest < 2**53 else object) for matrix in matrices]
-
-
-def _as_long(scores: np.ndarray) -> np.ndarray:
-    if scores.dtype == object:
-        scores = scores.clip(_LONG.min, _LONG.max)
-    return scores.astype(np.int64)
-
-
 def _best_of(positions: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The k best entries of each line, by score and then position."""
     contends = scores >= np.partition(scores, -k, axis=1)[:, [-k]]

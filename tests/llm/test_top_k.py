@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from fetchframe.llm.top_k import SortedLists, quantize, top_k_inner_products
+from fetchframe.llm.top_k import SortedLists, top_k_inner_products
+from fetchframe.llm.vectors import quantize
 from tests.llm import brute_force
 from tests.llm.corpora import table
 
