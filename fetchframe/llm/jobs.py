@@ -1,8 +1,8 @@
 """The corpus operators as jobs over a folder of input tables, each returning a report.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and
-``embeddings`` (vec_id, embedding). Reports give a SHA-256 in the place of a text or of token ids;
-call the operators for those themselves.
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
+``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html). Most reports give a
+SHA-256 in the place of a text or of token ids; call the operators for those themselves.
 """
 
 from __future__ import annotations
@@ -12,19 +12,25 @@ from pyspark.sql import functions as F
 
 from fetchframe.llm import bpe
 from fetchframe.llm.cross_entropy import cross_entropy_difference
+from fetchframe.llm.hard_negatives import Rule, mine_hard_negatives
+from fetchframe.llm.html_extraction import extract_main_text
 from fetchframe.llm.language_id import identify_languages, learn_languages
 from fetchframe.llm.line_dedup import drop_template_lines
 from fetchframe.llm.mixing import cyclic_weights, plan_mix
 from fetchframe.llm.phrase_dedup import remove_repeated_phrases
 from fetchframe.llm.simhash import group_near_copies
 from fetchframe.llm.suffix_dedup import remove_repeated_passages
-from fetchframe.llm.top_k import quantize, top_k_inner_products
-from fetchframe.sources.inputs import read_input
+from fetchframe.llm.token_alignment import align_tokens, score_links
+from fetchframe.llm.tokenizer_pairs import TokenizerFiles
+from fetchframe.llm.top_k import top_k_inner_products
+from fetchframe.llm.vectors import quantize
+from fetchframe.sources.inputs import over_all_cores, read_input
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 SOURCE_WEIGHTS = (1, 2, 3)
 
-# What two of the jobs compute, as plain single-machine SQL in DuckDB's dialect.
+# What three of the jobs compute, as plain single-machine SQL in DuckDB's dialect.
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
     SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
@@ -67,6 +73,30 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
 FROM texts LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 """
 
+HARD_NEGATIVES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector,
+           CASE WHEN vec_id % 7 = 0 THEN (label::BIGINT + 1) % 10 ELSE label END AS label
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT a.vec_id AS anchor_id, r.vec_id, a.label = r.label AS is_positive,
+           list_inner_product(a.vector, r.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors r ON a.vec_id <> r.vec_id
+    WHERE a.vec_id % 100 = 0
+), positives AS (
+    SELECT * FROM scores WHERE is_positive
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+       (row_number() OVER (
+           PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INTEGER AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.is_positive AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score
+QUALIFY rank <= 5
+"""
+
 
 def nearest_vectors(spark: SparkSession, inputs: str) -> DataFrame:
     """For every embedding whose id is divisible by 50, the five with the highest inner product."""
@@ -142,3 +172,35 @@ def repeated_passages(spark: SparkSession, inputs: str) -> DataFrame:
     n_passages = F.size("repeats").alias("n_passages")
     kept = F.sha2("kept_text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_repeated", n_passages, "n_removed", kept)
+
+
+def article_texts(spark: SparkSession, inputs: str) -> DataFrame:
+    """The main text of each page, without what its host's template puts around it."""
+    extracted = extract_main_text(read_input(spark, inputs, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def hard_negatives(spark: SparkSession, inputs: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, up to five negatives of five positives.
+
+    Rows whose id is divisible by 7 are counted to the next of ten labels, so that there are
+    negatives from an anchor's own neighbourhood.
+    """
+    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
+    vectors = read_input(spark, inputs, "embeddings").select(
+        vec_id,
+        quantize("embedding", 256).alias("vector"),
+        F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label).alias("label"),
+    )
+    rule = Rule(n_positives=5, n_negatives=5, min_percent=80)
+    return mine_hard_negatives(vectors.where(vec_id % 100 == 0), vectors, rule)
+
+
+def aligned_tokens(spark: SparkSession, inputs: str, tokenizers: str = "") -> DataFrame:
+    """How two tokenizers' tokens of each document correspond, and how usual that is."""
+    files = TokenizerFiles.read(*ALIGNED_TOKENIZERS, tokenizers)
+    aligned = align_tokens(over_all_cores(read_input(spark, inputs, "documents")), files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counts = ("doc_id", "n_a", "n_b", "n_groups", "n_links")
+    scored = score_links(aligned.select(*counts, digest, "n_overlaps", "id_pairs", "pair_links"))
+    return scored.select(*counts, "n_best", "count_sum", "groups_sha256", "n_overlaps")
