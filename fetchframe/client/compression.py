@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -15,6 +16,7 @@ from fetchframe.protocol import GZIP_MAGIC, MAX_BODY_BYTES, ZSTD_MAGIC
 
 # How far zstd data may grow when its first frame states no size.
 _UNSTATED_ZSTD_GROWTH = 10
+_ZSTD_HEADER_BYTES = 18
 # Input is fed in small steps, so that no step can fill the memory.
 STEP_BYTES = 1024
 # What decoding raises for damaged data.
@@ -28,12 +30,53 @@ class Oversized(NamedTuple):
     md5: str
 
 
+class Unpacker:
+    """Decodes the members or frames of a body that begins with ``opening``, as its bytes arrive."""
+
+    def __init__(self, opening: bytes, wire_bytes: float = math.inf):
+        self._opening, self._wire_bytes = opening[:_ZSTD_HEADER_BYTES], wire_bytes
+        self._new_decoder = partial(zlib.decompressobj, zlib.MAX_WBITS | 16)
+        if opening.startswith(ZSTD_MAGIC):
+            self._new_decoder = zstd_decompressor().decompressobj
+        self._decoder, self._n_fed, self._size = self._new_decoder(), 0, 0
+
+    def feed(self, data: bytes) -> Iterator[bytes]:
+        """The content of the next bytes, a little at a time. Damage raises an error."""
+        position, limit = 0, self._limit(self._wire_bytes)
+        self._n_fed += len(data)
+        while position < len(data):
+            if self._decoder.eof:
+                self._decoder = self._new_decoder()
+            step = data[position : position + STEP_BYTES]
+            piece = self._decoder.decompress(step)
+            position += len(step) - len(self._decoder.unused_data)
+            self._size += len(piece)
+            if self._size > limit:
+                raise ValueError("the data outgrows its size")
+            yield piece
+
+    def is_whole(self) -> bool:
+        """Whether the body is intact if it ends here."""
+        return self._decoder.eof and self._size <= self._limit(self._n_fed)
+
+    def _limit(self, wire_bytes: float) -> float:
+        if not self._opening.startswith(ZSTD_MAGIC):
+            return math.inf
+        stated = zstandard.frame_content_size(self._opening)
+        return stated if stated >= 0 else _UNSTATED_ZSTD_GROWTH * wire_bytes
+
+
+def is_packed(body: bytes) -> bool:
+    """Whether a body begins like gzip or zstd."""
+    return body.startswith((GZIP_MAGIC, ZSTD_MAGIC))
+
+
 def unpack(body: bytes, max_bytes: int = MAX_BODY_BYTES) -> bytes | Oversized | None:
     """All members or frames of the body, joined; above ``max_bytes``, their size and MD5.
 
     None if the body is not compressed, cut short, damaged or followed by other bytes.
     """
-    if not body.startswith((GZIP_MAGIC, ZSTD_MAGIC)):
+    if not is_packed(body):
         return None
     pieces, held, size = unpacked_pieces(body), [], 0
     try:
@@ -49,23 +92,10 @@ def unpack(body: bytes, max_bytes: int = MAX_BODY_BYTES) -> bytes | Oversized |
 
 def unpacked_pieces(body: bytes) -> Iterator[bytes]:
     """The content of a gzip or zstd body, a little at a time. Damage raises an error."""
-    new_decoder, limit = partial(zlib.decompressobj, zlib.MAX_WBITS | 16), float("inf")
-    if body.startswith(ZSTD_MAGIC):
-        new_decoder = zstd_decompressor().decompressobj
-        stated = zstandard.frame_content_size(body)
-        limit = stated if stated >= 0 else _UNSTATED_ZSTD_GROWTH * len(body)
-
-    decoder, size, position = new_decoder(), 0, 0
-    while position < len(body) and size <= limit:
-        if decoder.eof:
-            decoder = new_decoder()
-        step = body[position : position + STEP_BYTES]
-        piece = decoder.decompress(step)
-        position += len(step) - len(decoder.unused_data)
-        size += len(piece)
-        yield piece
-    if size > limit or not decoder.eof:
-        raise ValueError("the data is cut short or outgrows its size")
+    unpacker = Unpacker(body, len(body))
+    yield from unpacker.feed(body)
+    if not unpacker.is_whole():
+        raise ValueError("the data is cut short")
 
 
 def zstd_decompressor() -> zstandard.ZstdDecompressor:

@@ -1,22 +1,27 @@
 """Undoing the compression of response bodies, told by their magic bytes and not by headers."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructType
 
 from fetchframe.client.compression import Oversized, resized, unpack, unpacked_pieces
+from fetchframe.client.excerpts import only_digest
 from fetchframe.functions.columns import ColumnOrName, as_column, built_once, let
 from fetchframe.functions.text import or_no_bytes
 from fetchframe.options import FetchOptions
+from fetchframe.plans.folds import expand_rows
 from fetchframe.protocol import GZIP_MAGIC, ZSTD_MAGIC
 
 _OUTPUT_BATCH_BYTES = 32 << 20
 _UNPACKED = pa.struct([("content", pa.binary()), ("n_bytes", pa.int64()), ("md5", pa.string())])
 
+# Reads a payload piece by piece, and gives the few bytes of it that matter.
+Condenser = Callable[[Iterator[bytes]], bytes]
+
 
 def body_codec(body: ColumnOrName) -> Column:
     """``gzip``, ``zstd`` or ``none``."""
@@ -31,9 +36,15 @@ def body_codec(body: ColumnOrName) -> Column:
 def payload(body: ColumnOrName) -> Column:
     """The body with one layer of gzip or zstd undone, or as it is if that fails; null is empty.
 
-    The result is null only if it is longer than the session's ``max_body_bytes`` allows.
+    This is for results that need the payload whole. It is null only above ``max_value_bytes``.
     """
-    return let(_unpacked(body), lambda found: _content(found, body))
+    return let(_unpacked(body, "max_value_bytes"), lambda found: _content(found, body))
+
+
+@built_once
+def condensed_payload(body: ColumnOrName, condense: Condenser) -> Column:
+    """The payload, or above ``max_body_bytes`` what ``condense`` makes of it. Never null."""
+    return let(_unpacked(body, "max_body_bytes", condense), lambda found: _content(found, body))
 
 
 @built_once
@@ -42,11 +53,14 @@ def payload_md5(body: ColumnOrName) -> Column:
     return let(_unpacked(body), lambda found: _md5(found, body))
 
 
-def with_payload(rows: DataFrame, body: ColumnOrName = "body") -> DataFrame:
+def with_payload(
+    rows: DataFrame, body: ColumnOrName = "body", limit: int | str = "max_body_bytes"
+) -> DataFrame:
     """Add ``payload``, its ``payload_bytes`` and ``payload_md5``, and whether it was ``unpacked``.
 
-    Where one value cannot hold the payload, it is null, and the column ``oversized`` has its
-    ``n_bytes``, its ``md5`` and the ``packed`` body, which ``payload_segments`` can unpack.
+    ``limit`` is a number of bytes or the name of a setting. Where a body unpacks to more, the
+    payload is null, and the column ``oversized`` has its ``n_bytes``, its ``md5`` and the
+    ``packed`` body, which ``payload_segments`` can unpack.
     """
     found = F.col("_unpacked")
     facts = F.struct("_unpacked.n_bytes", "_unpacked.md5", as_column(body).alias("packed"))
@@ -57,30 +71,40 @@ def with_payload(rows: DataFrame, body: ColumnOrName = "body") -> DataFrame:
         "payload_md5": _md5(found, body),
         "oversized": F.when(found["md5"].isNotNull(), facts),
     }
-    return rows.withColumn("_unpacked", _unpacked(body)).withColumns(columns).drop("_unpacked")
+    rows = rows.withColumn("_unpacked", _unpacked(body, limit))
+    return rows.withColumns(columns).drop("_unpacked")
+
+
+def payload_digest(algorithm: str) -> Column:
+    """The ``sha1`` or ``sha256`` of a payload of any size, from the columns of ``with_payload``."""
+    held = {"sha1": F.sha1("payload"), "sha256": F.sha2("payload", 256)}[algorithm]
+    streamed = _unpacked(F.col("oversized.packed"), 0, partial(only_digest, algorithm))
+    return F.coalesce(held, streamed["content"].cast("string"))
 
 
 def payload_segments(rows: DataFrame, key: str, segment_bytes: int) -> DataFrame:
     """The ``oversized`` payloads of the rows, as ``key``, ``segment_no`` from 0 and ``content``."""
     large = rows.where("oversized IS NOT NULL").select(key, "oversized.packed")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, packed in enumerate(batch["packed"]):
-                segments = resized(unpacked_pieces(packed.as_py()), segment_bytes)
-                for number, content in enumerate(segments):
-                    own = batch[key].slice(row, 1)
-                    yield pa.record_batch({key: own, "segment_no": [number], "content": [content]})
+    def cut(row: dict) -> Iterator[tuple[int, bytes]]:
+        return enumerate(resized(unpacked_pieces(row["packed"]), segment_bytes))
 
-    schema = StructType([large.schema[key]]).add("segment_no", "long").add("content", "binary")
-    return large.mapInArrow(cut, schema)
+    return expand_rows(large, key, cut, "segment_no bigint, content binary")
 
 
 @built_once
-def _unpacked(body: ColumnOrName) -> Column:
+def _unpacked(
+    body: ColumnOrName, limit: int | str = "max_body_bytes", condense: Condenser | None = None
+) -> Column:
     """Null for a body that is plain or damaged. Only compressed ones are handed to Python."""
+
+    def unpack_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        max_bytes = getattr(FetchOptions.from_task(), limit) if isinstance(limit, str) else limit
+        for bodies in batches:
+            yield from _unpack_all(bodies, max_bytes, condense)
+
     # Marked nondeterministic so that filters on the result are not given a copy of the call.
-    call = F.arrow_udf(_unpack_batches, from_arrow_type(_UNPACKED)).asNondeterministic()
+    call = F.arrow_udf(unpack_batches, from_arrow_type(_UNPACKED)).asNondeterministic()
     return call(F.nvl2(F.nullif(body_codec(body), F.lit("none")), body, F.lit(None)))
 
 
@@ -92,19 +116,17 @@ def _md5(unpacked: Column, body: ColumnOrName) -> Column:
     return F.coalesce(unpacked["md5"], F.md5(_content(unpacked, body)))
 
 
-def _unpack_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    max_bytes = FetchOptions.from_task().max_body_bytes
-    for bodies in batches:
-        results, size = [], 0
-        for body in bodies.to_numpy(zero_copy_only=False):
-            result = None if body is None else unpack(body, max_bytes)
-            if isinstance(result, bytes):
-                results.append((result, None, None))
-                size += len(result)
-            else:
-                results.append((None, *result) if isinstance(result, Oversized) else None)
-            if size >= _OUTPUT_BATCH_BYTES:
-                yield pa.array(results, _UNPACKED)
-                results, size = [], 0
-        if results:
+def _unpack_all(bodies: pa.Array, max_bytes: int, condense: Condenser | None) -> Iterator[pa.Array]:
+    results, size = [], 0
+    for body in bodies.to_numpy(zero_copy_only=False):
+        result = None if body is None else unpack(body, max_bytes)
+        if isinstance(result, Oversized):
+            results.append((condense and condense(unpacked_pieces(body)), *result))
+        else:
+            results.append(None if result is None else (result, None, None))
+        size += len(results[-1][0] or b"") if results[-1] else 0
+        if size >= _OUTPUT_BATCH_BYTES:
             yield pa.array(results, _UNPACKED)
+            results, size = [], 0
+    if results:
+        yield pa.array(results, _UNPACKED)

@@ -6,10 +6,10 @@ Paths look like ``$.seller.name`` or ``$.tags[0]``.
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -18,61 +18,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
-from fetchframe.client.json import parse_json, storable_text
+from fetchframe.client.compression import unpacked_pieces
+from fetchframe.client.excerpts import is_utf8
+from fetchframe.client.json import EVERY, SOURCE, Node, Path, select, storable_text, string_value
+from fetchframe.functions.bodies import with_payload
 from fetchframe.functions.columns import ColumnOrName, as_column, let
+from fetchframe.functions.text import utf8_text
 from fetchframe.plans.lineage import with_costly_column
 
 _ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _OPENS_VALUE = r'\A\s*[{\["tfn\d-]'
 # No shorter text has a number, a key, a string or a depth that is too much for Spark's parser.
 _ALWAYS_PARSED_BYTES = 1_000
-_TYPE_NAMES = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
 
 
 @dataclass(frozen=True)
 class JsonField:
-    """What to read at a path: from Spark's variant, and from the same value in Python."""
+    """What to read at a path: from Spark's variant, and from a scan for the paths ``below`` it."""
 
     path: str
     sql_type: str
     of_variant: Callable[[Column], Column]
-    of_value: Callable[[Any], Any]
+    of_node: Callable[[Node], Any]
+    below: tuple[Path, ...] = ([],)
 
 
 def with_json(rows: DataFrame, text: ColumnOrName, /, **fields: JsonField) -> DataFrame:
     """Add one column for each of the fields, and ``is_json``: whether the text is one JSON value.
 
     Spark parses the texts. It has limits on length and depth, so the long texts that it turns down
-    get a second opinion from Python.
+    get a second opinion from a scanner that has none.
     """
-    text_column = F.col("_text")
-    may_be_json = text_column.rlike(_OPENS_VALUE)
-    parsed = let(
-        F.when(may_be_json, _parse_strictly(text_column, rows.sparkSession)),
-        lambda document: F.when(document.isNotNull(), _from_variant(document, fields)),
-    )
-    result_type = StructType.fromDDL(_struct_type(fields))
-    arrow_type = to_arrow_type(result_type)
+    read = _read(rows.withColumn("_text", as_column(text)), F.lit(None).cast("binary"), fields)
+    return read.withColumn("is_json", F.col("_state").isin("ok", "not_object")).drop("_state")
 
-    def read(text: str | None) -> tuple | None:
-        try:
-            return None if text is None else _from_value(parse_json(text), fields)
-        except ValueError:
-            return None
 
-    def read_all(texts: pa.Array) -> pa.Array:
-        return pa.array(map(read, texts.to_numpy(zero_copy_only=False)), arrow_type)
+def with_body_json(rows: DataFrame, body: ColumnOrName, /, **fields: JsonField) -> DataFrame:
+    """``with_json`` for wire bodies, whose payloads may be of any size; also ``with_payload``.
 
-    doubtful = F.col("_json").isNull() & (F.octet_length("_text") >= _ALWAYS_PARSED_BYTES)
-    reread = F.arrow_udf(read_all, result_type).asNondeterministic()
-    result = F.coalesce("_json", reread(F.when(doubtful & may_be_json, text_column)))
-    columns = {name: F.col("_json")[name] for name in fields}
-    return (
-        with_costly_column(rows.withColumn("_text", as_column(text)), "_json", parsed)
-        .withColumn("_json", result)
-        .withColumns(columns | {"is_json": F.col("_json").isNotNull()})
-        .drop("_text", "_json")
-    )
+    ``json_state`` is ok for an object, and else not_object, bad_json or bad_utf8. A payload above
+    ``max_body_bytes`` is scanned as it is unpacked, and only the wanted values are held.
+    """
+    texts = with_payload(rows, body).withColumn("_text", utf8_text("payload"))
+    return _read(texts, F.col("oversized.packed"), fields).withColumnRenamed("_state", "json_state")
 
 
 def opens_object(text: ColumnOrName) -> Column:
@@ -82,32 +70,33 @@ def opens_object(text: ColumnOrName) -> Column:
 
 def json_string(path: str) -> JsonField:
     """The string at a path."""
-    return _scalar(path, "STRING", "string", (str,), storable_text)
+    return _scalar(path, "STRING", "string", "string", lambda s: storable_text(string_value(s)))
 
 
 def json_integer(path: str) -> JsonField:
     """The number at a path if it has no fraction or exponent and fits 64 bits."""
-    return _scalar(path, "BIGINT", "bigint", (int,), lambda n: n if -(2**63) <= n < 2**63 else None)
+    return _scalar(path, "BIGINT", "bigint", "number", _integer)
 
 
 def json_number(path: str) -> JsonField:
     """The number at a path, as a double."""
-    return _scalar(path, "BIGINT|DECIMAL|DOUBLE", "double", (int, float), float)
+    return _scalar(path, "BIGINT|DECIMAL|DOUBLE", "double", "number", float)
 
 
 def json_boolean(path: str) -> JsonField:
     """The boolean at a path."""
-    return _scalar(path, "BOOLEAN", "boolean", (bool,), bool)
+    return _scalar(path, "BOOLEAN", "boolean", "boolean", lambda source: source == "true")
 
 
 def json_text(path: str) -> JsonField:
-    """The value at a path, written as JSON again."""
-    return JsonField(path, "string", F.to_json, lambda value: json.dumps(value, separators=",:"))
+    """The value at a path as JSON text, whose spacing and order of keys are not fixed."""
+    return JsonField(path, "string", F.to_json, lambda node: node.source, ([SOURCE],))
 
 
 def json_length(path: str) -> JsonField:
     """The number of elements of the array at a path."""
-    return JsonField(path, "int", lambda array: F.array_size(_elements(array)), _if((list,), len))
+    size = _if("array", lambda node: node.size)
+    return JsonField(path, "int", lambda array: F.array_size(_elements(array)), size)
 
 
 def json_items(path: str, /, **fields: JsonField) -> JsonField:
@@ -116,7 +105,8 @@ def json_items(path: str, /, **fields: JsonField) -> JsonField:
         path,
         f"array<{_struct_type(fields)}>",
         lambda array: F.transform(_elements(array), lambda item: _from_variant(item, fields)),
-        _if((list,), lambda items: [_from_value(item, fields) for item in items]),
+        _if("array", lambda node: [_from_node(item, fields) for item in node.members.values()]),
+        tuple([EVERY, *below] for below in _wanted(fields)),
     )
 
 
@@ -135,11 +125,11 @@ def json_field_types(path: str) -> JsonField:
         entries = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
         return F.transform(entries, describe)
 
-    def of_value(value: dict) -> list[tuple[str, str]]:
-        return [(storable_text(key), _TYPE_NAMES.get(type(value[key]), "number")) for key in value]
+    def of_node(node: Node) -> list[tuple[str, str]]:
+        return [(storable_text(key), member.json_type) for key, member in node.members.items()]
 
     sql_type = "array<struct<field:string,json_type:string>>"
-    return JsonField(path, sql_type, of_variant, _if((dict,), of_value))
+    return JsonField(path, sql_type, of_variant, _if("object", of_node), ([EVERY],))
 
 
 def row_as_json(rows: DataFrame) -> Column:
@@ -153,6 +143,51 @@ def row_as_json(rows: DataFrame) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
+def _read(rows: DataFrame, packed: Column, fields: dict[str, JsonField]) -> DataFrame:
+    """Replace ``_text`` by the fields and a ``_state``. Where it is null, ``packed`` is read."""
+    text = F.col("_text")
+    may_be_json = text.rlike(_OPENS_VALUE)
+    parsed = let(
+        F.when(may_be_json, _parse_strictly(text, rows.sparkSession)),
+        lambda document: F.when(document.isNotNull(), _from_variant(document, fields)),
+    )
+    result_type = StructType.fromDDL(_struct_type(fields)).add("_state", "string")
+    arrow_type = to_arrow_type(result_type)
+
+    def scan(plain: bytes | None, body: bytes | None) -> tuple | None:
+        if plain is None and body is None:
+            return None
+        return _scan(partial(unpacked_pieces, body) if plain is None else lambda: [plain], fields)
+
+    def scan_all(texts: pa.Array, bodies: pa.Array) -> pa.Array:
+        return pa.array(map(scan, texts.to_pylist(), bodies.to_pylist()), arrow_type)
+
+    is_parsed = F.col("_json").isNotNull()
+    doubtful = ~is_parsed & (F.octet_length(text) >= _ALWAYS_PARSED_BYTES) & may_be_json
+    scanner = F.arrow_udf(scan_all, result_type).asNondeterministic()
+    state = (
+        F.when(is_parsed, F.when(opens_object(text), "ok").otherwise("not_object"))
+        .when(F.col("_scanned").isNotNull(), F.col("_scanned._state"))
+        .when(text.isNull(), "bad_utf8")
+        .otherwise("bad_json")
+    )
+    columns = {name: F.coalesce(F.col("_json")[name], F.col("_scanned")[name]) for name in fields}
+    return (
+        with_costly_column(rows, "_json", parsed)
+        .withColumn("_scanned", scanner(F.when(doubtful, text.cast("binary")), packed))
+        .withColumns(columns | {"_state": state})
+        .drop("_text", "_json", "_scanned")
+    )
+
+
+def _scan(pieces: Callable[[], Iterable[bytes]], fields: dict[str, JsonField]) -> tuple:
+    try:
+        root = select(pieces(), _wanted(fields))
+    except ValueError:
+        return *[None] * len(fields), "bad_json" if is_utf8(pieces()) else "bad_utf8"
+    return *_from_node(root, fields), "ok" if root.json_type == "object" else "not_object"
+
+
 def _parse_strictly(text: Column, spark: SparkSession) -> Column:
     """Spark's parser, held to the JSON grammar in the two places where it departs from it.
 
@@ -175,16 +210,21 @@ def _parse_strictly(text: Column, spark: SparkSession) -> Column:
     return let(F.md5(text), parse)
 
 
-def _scalar(path: str, schemas: str, sql_type: str, kinds: tuple, convert: Callable) -> JsonField:
+def _scalar(path: str, schemas: str, sql_type: str, json_type: str, convert: Callable) -> JsonField:
     def of_variant(value: Column) -> Column:
         fits = F.schema_of_variant(value).rlike(rf"\A(?:{schemas})")
         return F.when(fits, F.try_variant_get(value, "$", sql_type))
 
-    return JsonField(path, sql_type, of_variant, _if(kinds, convert))
+    return JsonField(path, sql_type, of_variant, _if(json_type, lambda node: convert(node.source)))
 
 
-def _if(kinds: tuple[type, ...], convert: Callable) -> Callable:
-    return lambda value: convert(value) if type(value) in kinds else None
+def _if(json_type: str, convert: Callable[[Node], Any]) -> Callable[[Node], Any]:
+    return lambda node: convert(node) if node.json_type == json_type else None
+
+
+def _integer(source: str) -> int | None:
+    is_short_and_whole = re.fullmatch(r"-?\d{1,19}", source)
+    return int(source) if is_short_and_whole and -(2**63) <= int(source) < 2**63 else None
 
 
 def _elements(array: Column) -> Column:
@@ -203,16 +243,19 @@ def _from_variant(document: Column, fields: dict[str, JsonField]) -> Column:
     return F.struct(*(read(field).alias(name) for name, field in fields.items()))
 
 
-def _from_value(document: Any, fields: dict[str, JsonField]) -> tuple:
+def _steps(path: str) -> Path:
+    return [key or int(index) for key, index in re.findall(r"\.([^.\[]+)|\[(\d+)\]", path)]
+
+
+def _wanted(fields: dict[str, JsonField]) -> list[Path]:
+    return [[], *(_steps(field.path) + below for field in fields.values() for below in field.below)]
+
+
+def _from_node(root: Node, fields: dict[str, JsonField]) -> tuple:
     def read(field: JsonField) -> Any:
-        value = document
-        for key, index in re.findall(r"\.([^.\[]+)|\[(\d+)\]", field.path):
-            if key and isinstance(value, dict) and key in value:
-                value = value[key]
-            elif index and isinstance(value, list) and int(index) < len(value):
-                value = value[int(index)]
-            else:
-                return None
-        return field.of_value(value)
+        node = root
+        for step in _steps(field.path):
+            node = node and node.members.get(step)
+        return node and field.of_node(node)
 
     return tuple(map(read, fields.values()))

@@ -12,6 +12,8 @@ from fetchframe.functions.columns import ColumnOrName, as_column, let
 
 # No Spark value is longer than this.
 MAX_VALUE_BYTES = 2**31 - 1
+# Latin-1 maps every byte to one character, which lets text functions cut binary data.
+BYTES_AS_TEXT = "ISO-8859-1"
 
 
 def ascii_lower(text: ColumnOrName) -> Column:

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetchframe.functions.headers import content_type, location_url
-from fetchframe.functions.json import json_string, row_as_json, with_json
+from fetchframe.functions.json import json_string, row_as_json, with_body_json
 from fetchframe.functions.pairs import pairs_of
-from fetchframe.functions.text import byte_count, utf8_text
+from fetchframe.functions.text import byte_count
 from fetchframe.functions.urls import is_valid_url
 from fetchframe.jobs.workspace import Workspace, queued
 from fetchframe.operators.delivery import deliver, delivery_states, ndjson_batches, send_writes
-from fetchframe.operators.fetch import answer_md5, answer_payload, dead_letters, exchange, in_slices
+from fetchframe.operators.fetch import answer_md5, dead_letters, exchange, in_slices
 from fetchframe.operators.ordered_delivery import SETTLED, deliver_by_resource
 from fetchframe.operators.requests import as_form_requests, as_upload_requests
 from fetchframe.plans.joins import latest_per_key
@@ -113,10 +113,10 @@ def post_rows_as_json(
     orders = over_all_cores(work.read("orders"))
     orders = orders.withColumn("o_orderdate", F.col("o_orderdate").cast("date"))
     bodies = orders.select("o_orderkey", row_as_json(orders).alias("body"))
-    extra = [F.col("sent_body").cast("string"), utf8_text(answer_payload()).alias("answer")]
+    extra = [F.col("sent_body").cast("string"), F.col("body").alias("answer")]
     posts = _posts(bodies, endpoint, "application/json")
     receipts = _deliver(work, posts, "o_orderkey", *extra, until_accepted=True)
-    receipts = with_json(receipts, "answer", ticket=json_string("$.ticket"))
+    receipts = with_body_json(receipts, "answer", ticket=json_string("$.ticket"))
     return receipts.select("o_orderkey", "sent_body", "sent_bytes", "outcome", "status", "ticket")
 
 

@@ -107,4 +107,4 @@ def content_versions(spark: SparkSession, inputs: str, output: str | None = None
     """Write ``versions``: each URL's history of contents, with validity periods and payloads."""
     work = Workspace(spark, inputs, output)
     history = freshness.version_history(work.read("raw_responses"))
-    return work.table("versions").replace(history).drop("payload")
+    return work.table("versions").replace(history).drop("payload", "oversized")

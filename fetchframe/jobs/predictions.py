@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fetchframe.functions.bodies import payload
 from fetchframe.functions.headers import media_type
 from fetchframe.functions.statuses import is_failure
 from fetchframe.functions.times import instant
@@ -60,7 +59,8 @@ def guess_media_types(
 ) -> DataFrame:
     """Learn to tell a body's media type from its bytes, to fill in missing Content-Type headers."""
     work = Workspace(spark, inputs, output)
-    answers = work.read("raw_responses").where("status = 200").withColumn("body", payload("body"))
+    answers = work.read("raw_responses").where("status = 200")
+    answers = answers.withColumn("body", models.telling_payload("body"))
     described = materialize(
         once_each(
             answers.where(F.octet_length("body") > 0),

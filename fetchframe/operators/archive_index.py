@@ -17,8 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from fetchframe.client.compression import DAMAGE, resized, unpacked_pieces
 from fetchframe.client.members import member_ends
-from fetchframe.functions.text import utf8_text
-from fetchframe.operators.archives import BYTES_AS_TEXT
+from fetchframe.functions.text import BYTES_AS_TEXT, utf8_text
 
 _HEAD_END = b"\r\n\r\n"
 _HEAD_FIELDS = {

@@ -8,10 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fetchframe.functions.bodies import with_payload
+from fetchframe.functions.bodies import payload_digest, with_payload
 from fetchframe.functions.columns import let, quotient
+from fetchframe.functions.headers import last_header
 from fetchframe.functions.ranges import byte_range, range_header
-from fetchframe.functions.text import ascii_lower, slice_bytes, utf8_text
+from fetchframe.functions.text import (
+    BYTES_AS_TEXT,
+    ascii_lower,
+    non_empty,
+    slice_bytes,
+    trim,
+    utf8_text,
+)
 from fetchframe.functions.urls import is_valid_url
 from fetchframe.operators.fetch import exchange
 from fetchframe.plans.joins import latest_per_key, lookup
@@ -19,8 +27,6 @@ from fetchframe.plans.lineage import materialize
 from fetchframe.plans.ordered import max_before, sum_before, with_running
 from fetchframe.sources.web import Web
 
-# Latin-1 maps every byte to one character, which lets text functions cut binary records.
-BYTES_AS_TEXT = "ISO-8859-1"
 # Ranges may overlap, so only this many are cut out of one answer at a time.
 _RANGES_AT_ONCE = 32
 
@@ -37,7 +43,8 @@ def read_ranges(index: DataFrame, web: Web) -> DataFrame:
 
     The result is read, range_ignored, missing, out_of_range, failed, too_large for a record that no
     value can hold, or rejected for a row that is not usable and is never sent. Only rows that were
-    read have a record; when a server ignores the range, its file is not downloaded.
+    read have a record, and those too large still have its ``record_sha1``. When a server ignores
+    the range, its file is not downloaded.
     """
     return _as_records(_get_ranges(index, web), index.columns)
 
@@ -118,6 +125,11 @@ def split_captures(records: DataFrame) -> DataFrame:
     )
 
 
+def captured_type() -> Column:
+    """The trimmed Content-Type of a row of ``split_captures``, null if it is absent or empty."""
+    return non_empty(trim(last_header("raw_headers", "Content-Type")))
+
+
 def newest_good_captures(index: DataFrame, web: Web) -> DataFrame:
     """For each ``page_url`` of stored, usable index rows, its newest capture of a 200 answer.
 
@@ -141,9 +153,9 @@ def digest_verdict() -> Column:
     """How a row of ``read_ranges`` compares with its claimed SHA-1 ``digest``."""
     return (
         F.when(F.col("result") == "rejected", "rejected")
-        .when(F.col("result") != "read", "unread")
+        .when(F.col("record_sha1").isNull(), "unread")
         .when(F.col("digest").isNull(), "unchecked")
-        .when(ascii_lower("digest") == F.sha1("record"), "matching")
+        .when(ascii_lower("digest") == F.col("record_sha1"), "matching")
         .otherwise("differing")
     )
 
@@ -197,11 +209,12 @@ def _as_records(answers: DataFrame, carried: list[str]) -> DataFrame:
         .when(status == 416, "out_of_range")
         .otherwise("failed")
     )
-    return with_payload(answers).select(
+    return with_payload(answers, limit="max_value_bytes").select(
         *carried,
         "range_value",
         result.alias("result"),
         "status",
         F.when(status == 206, F.col("unpacked")).alias("unpacked"),
         F.when(status == 206, F.col("payload")).alias("record"),
+        F.when(status == 206, payload_digest("sha1")).alias("record_sha1"),
     )

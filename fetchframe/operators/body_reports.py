@@ -5,17 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fetchframe.functions.bodies import body_codec, payload, with_payload
+from fetchframe.functions.bodies import body_codec, with_payload
 from fetchframe.functions.columns import let
 from fetchframe.functions.headers import last_header, media_type
-from fetchframe.functions.json import (
-    JsonField,
-    json_field_types,
-    json_number,
-    opens_object,
-    with_json,
-)
-from fetchframe.functions.text import ascii_lower, byte_count, trim, utf8_text
+from fetchframe.functions.json import JsonField, json_field_types, json_number, with_body_json
+from fetchframe.functions.text import ascii_lower, byte_count, trim
 from fetchframe.operators.log import LOG_ORDER, fetch_day, is_download, once_each, with_origin
 from fetchframe.plans.joins import lookup
 from fetchframe.plans.lineage import materialize
@@ -53,25 +47,17 @@ def savings_by_codec(log: DataFrame) -> DataFrame:
 def json_answers(log: DataFrame, **fields: JsonField) -> DataFrame:
     """The non-empty application/json responses, with a ``state`` and the given fields.
 
-    The state is ok, not_object, bad_json, bad_utf8, or too_large for a payload that no value can
-    hold.
+    The state is ok, not_object, bad_json or bad_utf8.
     """
-    payloads = with_payload(log.where(media_type("raw_headers") == "application/json"))
-    texts = payloads.where("payload_bytes > 0").withColumn("text", utf8_text("payload"))
-    state = (
-        F.when(F.col("payload").isNull(), "too_large")
-        .when(F.col("text").isNull(), "bad_utf8")
-        .when(~F.col("is_json"), "bad_json")
-        .when(~opens_object("text"), "not_object")
-        .otherwise("ok")
-    )
-    return with_json(texts, "text", **fields).select(*log.columns, state.alias("state"), *fields)
+    declared = log.where(media_type("raw_headers") == "application/json")
+    answers = with_body_json(declared, "body", **fields).where("payload_bytes > 0")
+    return answers.select(*log.columns, F.col("json_state").alias("state"), *fields)
 
 
 def field_profile(log: DataFrame) -> DataFrame:
     """Per origin, top-level JSON field and type: how often and when 2xx answers had it."""
     answers = with_origin(log.where(F.col("status").between(200, 299)))
-    parsed = with_json(answers, utf8_text(payload("body")), fields=json_field_types("$"))
+    parsed = with_body_json(answers, "body", fields=json_field_types("$"))
     objects = parsed.where("fields IS NOT NULL")
     # The extra null field stands for the answer itself, so one pass also counts the answers.
     counts = materialize(
@@ -94,8 +80,8 @@ def field_profile(log: DataFrame) -> DataFrame:
 
 def daily_series(log: DataFrame, field: str) -> DataFrame:
     """Per URL and day, the first, last, low and high value of a JSON number, and the one before."""
-    text, value = utf8_text(payload("body")), json_number(f"$.{field}")
-    polls = with_json(log.where(is_download()), text, value=value).where("value IS NOT NULL")
+    polls = with_body_json(log.where(is_download()), "body", value=json_number(f"$.{field}"))
+    polls = polls.where("value IS NOT NULL")
     order = F.struct(*LOG_ORDER)
     days = (
         once_each(polls, "url", "fetched_at", "value")

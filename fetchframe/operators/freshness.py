@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fetchframe.functions.bodies import payload, payload_md5, with_payload
+from fetchframe.functions.bodies import payload_md5, with_payload
 from fetchframe.functions.headers import cache_lifetime_seconds, last_header
 from fetchframe.functions.times import plus_seconds
 from fetchframe.operators.fetch import exchange
@@ -17,6 +17,8 @@ from fetchframe.protocol import GONE_STATUSES, VALIDATORS
 from fetchframe.sources.tables import DELETED, Table
 from fetchframe.sources.web import Web
 
+_CONTENT = ("payload", "oversized")
+
 
 def caching_terms() -> list[Column]:
     """From ``raw_headers``: how long a response stays fresh, and the validators to renew it by."""
@@ -50,8 +52,8 @@ def as_conditional_requests(stale: DataFrame) -> DataFrame:
 
 
 def first_snapshot(log: DataFrame) -> DataFrame:
-    """``url``, ``payload`` and ``payload_md5`` of every stored copy."""
-    return with_payload(stored_copies(log, "body")).select("url", "payload", "payload_md5")
+    """``url``, ``payload`` or ``oversized``, and ``payload_md5`` of every stored copy."""
+    return with_payload(stored_copies(log, "body")).select("url", *_CONTENT, "payload_md5")
 
 
 def snapshot_changes(snapshot: DataFrame, urls: DataFrame, web: Web) -> DataFrame:
@@ -73,9 +75,9 @@ def snapshot_changes(snapshot: DataFrame, urls: DataFrame, web: Web) -> DataFram
     return (
         exchange(urls.join(known, "url", "left"), web)
         .transform(with_payload, F.when(is_whole, F.col("body")))
-        .select("url", "status", "old_md5", "payload", "payload_md5")
+        .select("url", "status", "old_md5", *_CONTENT, "payload_md5")
         .withColumn("action", action)
-        .withColumn("payload", F.when(is_written, F.col("payload")))
+        .withColumns({name: F.when(is_written, F.col(name)) for name in _CONTENT})
     )
 
 
@@ -83,7 +85,7 @@ def apply_changes(snapshot: Table, changes: DataFrame) -> DataFrame:
     """Merge inserts, updates and deletes into the snapshot; applying them again is harmless."""
     edits = changes.where(F.col("action").isin("inserted", "updated", "deleted"))
     deleted = (F.col("action") == "deleted").alias(DELETED)
-    snapshot.upsert(edits.select("url", "payload", "payload_md5", deleted), ["url"])
+    snapshot.upsert(edits.select("url", *_CONTENT, "payload_md5", deleted), ["url"])
     return snapshot.read()
 
 
@@ -113,6 +115,6 @@ def version_history(log: DataFrame) -> DataFrame:
     return (
         versions.join(ends, ["url", "version_no"], "left")
         .join(once_each(bodies, "body"), "response_id")
-        .withColumn("payload", payload("body"))
-        .drop("response_id", "body")
+        .transform(with_payload)
+        .drop("response_id", "body", "unpacked", "payload_bytes")
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fetchframe.client.excerpts import only_links
+from fetchframe.functions.bodies import condensed_payload
 from fetchframe.functions.headers import last_header, location_url, media_type
 from fetchframe.functions.text import utf8_text
 from fetchframe.functions.urls import is_web_url, page_links
@@ -116,9 +118,10 @@ def _visit(frontier: DataFrame, web: Web) -> DataFrame:
         {"is_page": is_page, "location": last_header("raw_headers", "Location")}
     )
     redirect = F.filter(F.array(location_url("url", "status", "location")), is_web_url)
+    content = F.coalesce("body", condensed_payload("oversized.packed", only_links))
     return (
         shape(answers)
-        .withColumn("html", F.when(F.col("is_page"), utf8_text("body")))
+        .withColumn("html", F.when(F.col("is_page"), utf8_text(content)))
         .withColumn("targets", F.coalesce(F.array_distinct(page_links("url", "html")), redirect))
         .drop("is_page", "location", "html", "full_url", "final_url")
     )

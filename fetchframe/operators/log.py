@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fetchframe.functions.bodies import payload
+from fetchframe.client.excerpts import only_links
+from fetchframe.functions.bodies import condensed_payload
 from fetchframe.functions.columns import ColumnOrName
 from fetchframe.functions.headers import media_type
 from fetchframe.functions.text import or_no_bytes, utf8_text
@@ -52,12 +53,15 @@ def stored_copies(log: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 
 def stored_pages(log: DataFrame) -> DataFrame:
-    """``url`` and ``html`` of the stored copies that are HTML in valid UTF-8."""
+    """``url`` and ``html`` of the stored copies that are HTML in valid UTF-8.
+
+    Of a page above ``max_body_bytes``, ``html`` has only the links.
+    """
     html_body = F.when(media_type("raw_headers") == "text/html", or_no_bytes("body"))
     return (
         stored_copies(log.where(is_valid_url("url")), html_body.alias("body"))
         .where("body IS NOT NULL")
-        .select("url", utf8_text(payload("body")).alias("html"))
+        .select("url", utf8_text(condensed_payload("body", only_links)).alias("html"))
         .where("html IS NOT NULL")
     )
 

@@ -6,11 +6,13 @@ They have one row per origin, URL or signature, so they grow with the data and a
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fetchframe.client.excerpts import only_markers
+from fetchframe.functions.bodies import condensed_payload
 from fetchframe.functions.urls import url_origin
 from fetchframe.plans.joins import lookup
 from fetchframe.plans.lineage import materialize
@@ -63,6 +65,11 @@ def predict_with_effects(exchanges: DataFrame, model: DataFrame) -> DataFrame:
     return scored
 
 
+def telling_payload(body: str) -> Column:
+    """A wire body's payload, or for a large one a few bytes that have the same signatures."""
+    return condensed_payload(F.col(body), partial(only_markers, _MARKERS))
+
+
 def payload_signatures(payload: str) -> Column:
     """Descriptions of a payload, from coarse to fine.
 

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
-from fetchframe.protocol import MAX_BODY_BYTES
+from fetchframe.protocol import MAX_BODY_BYTES, SEGMENT_BYTES
 
 SETTING_PREFIX = "spark.fetchframe."
 
@@ -34,8 +34,10 @@ class FetchOptions:
         verify_tls: Check server certificates.
         cache: Let identical reads share one response.
         cache_ttl_ms: Age up to which a stored response may answer a read.
-        max_body_bytes: The most that one value holds. A payload that unpacks to more is described
-            in the column ``oversized``; a longer answer can only be downloaded in segments.
+        max_body_bytes: The largest payload that is held as one value. A larger one is described in
+            the column ``oversized``, and is received, stored and read in pieces.
+        max_value_bytes: The limit for what a result needs whole, such as a text, a line or a
+            record. Beyond it the result says that the value is too large.
         commit_rows: About how many live requests a job sends between two commits.
         on_error: "fail" stops the query at a bad URL or transport error; "keep" records it.
     """
@@ -58,13 +60,14 @@ class FetchOptions:
     cache: bool = True
     cache_ttl_ms: int = 1000
     max_body_bytes: int = MAX_BODY_BYTES
+    max_value_bytes: int = MAX_BODY_BYTES
     commit_rows: int = 1_000_000
     on_error: str = "fail"
 
     def __post_init__(self) -> None:
         if self.on_error not in ("fail", "keep"):
             raise ValueError(f"on_error must be 'fail' or 'keep', not {self.on_error!r}")
-        for name in ("timeout", "commit_rows"):
+        for name in ("timeout", "commit_rows", "max_body_bytes", "max_value_bytes"):
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be above 0")
         for name in ("retries", "max_redirects", "origin_concurrency", "cache_ttl_ms"):
@@ -78,6 +81,11 @@ class FetchOptions:
         """How long a server may take to answer."""
         return (self.read_timeout or self.timeout) * 1000
 
+    @property
+    def segment_bytes(self) -> int:
+        """The size of the segments that payloads are cut into."""
+        return min(self.max_body_bytes, SEGMENT_BYTES)
+
     @classmethod
     def from_session(cls, spark: SparkSession, **overrides: Any) -> FetchOptions:
         """Keyword arguments win over session settings, which win over the defaults."""

@@ -32,6 +32,7 @@ DEFAULT_PROXY_PORT = 80
 
 # A Spark row holds under 2 GiB, and may have to hold a body next to its payload.
 MAX_BODY_BYTES = 1 << 30
+SEGMENT_BYTES = 1 << 20
 
 # Values of the ``outcome`` column.
 ANSWERED = "answered"
@@ -46,4 +47,10 @@ TOO_MANY_REDIRECTS = "too many redirects"
 NO_CONNECTION = "could not connect"
 CONNECTION_LOST = "connection lost"
 BODY_TOO_LARGE = "body is too large"
+NOT_RECORDED = "the recorded exchange is that of another request"
 UNREADABLE_PROXY_PORT = "proxy port is unreadable"
+
+# Why a payload, or a part of it, could not be read.
+NOT_UTF8 = "not UTF-8"
+NOT_JSON = "not JSON"
+VALUE_TOO_LARGE = "a value is too large"

@@ -22,6 +22,12 @@ EXCHANGE = (
     f"elapsed_ms int, status int, raw_headers {PAIRS}, body binary"
 )
 
+# What sending adds to those where answers may be of any size; see ``Web.send_any_size``.
+SPILL = (
+    "_spilled struct<n_bytes:bigint,md5:string,payload_id:string>, "
+    "_segment struct<payload_id:string,segment_no:bigint,content:binary>"
+)
+
 INPUT_TABLES = {
     "requests": (
         "request_id bigint, batch_id bigint, queued_at timestamp_ntz, caller string, "

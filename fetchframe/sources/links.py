@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fetchframe.client.json import parse_json, storable_text
+from fetchframe.client.compression import DAMAGE, is_packed, unpacked_pieces
+from fetchframe.client.json import select, storable_text, string_value
 from fetchframe.client.messages import Reply, resolve
 from fetchframe.client.sending import redirect_target
-from fetchframe.functions.bodies import payload
+from fetchframe.functions.bodies import body_codec
 from fetchframe.functions.headers import last_header, location_url
-from fetchframe.functions.json import json_length, json_string, with_json
-from fetchframe.functions.text import utf8_text
+from fetchframe.functions.json import json_length, json_string, with_body_json
 from fetchframe.functions.urls import resolve_url
 from fetchframe.plans.lineage import with_costly_column
 from fetchframe.protocol import REDIRECT_STATUSES
@@ -26,9 +26,11 @@ def _redirects(answers: DataFrame) -> DataFrame:
 
 
 def _next_pages(answers: DataFrame) -> DataFrame:
-    pages = with_json(
-        answers.where(F.col("status") == 200),
-        utf8_text(payload("body")),
+    # A plain body has the key only if it spells it out or uses escapes.
+    may_link = (body_codec("body") != "none") | F.contains("body", F.lit(b'"next"'))
+    pages = with_body_json(
+        answers.where((F.col("status") == 200) & (may_link | F.contains("body", F.lit(b"\\u00")))),
+        "body",
         n_items=json_length("$.items"),
         target=json_string("$.next"),
     )
@@ -37,14 +39,16 @@ def _next_pages(answers: DataFrame) -> DataFrame:
 
 
 def _next_page(url: str, reply: Reply) -> str | None:
+    pieces = unpacked_pieces(reply.body) if is_packed(reply.body) else [reply.body]
     try:
-        page = parse_json((reply.payload() or b"").decode())
-    except ValueError:
+        found = select(pieces, [["items"], ["next"]]).members
+    except DAMAGE:
         return None
-    if reply.status != 200 or not isinstance(page, dict) or not isinstance(page.get("items"), list):
+    types = {key: member.json_type for key, member in found.items()}
+    if reply.status != 200 or types != {"items": "array", "next": "string"}:
         return None
-    target = page.get("next")
-    return resolve(url, storable_text(target)) if target and isinstance(target, str) else None
+    target = string_value(found["next"].source)
+    return resolve(url, storable_text(target)) if target else None
 
 
 # The resolved Location of a 301, 302, 303, 307 or 308.
