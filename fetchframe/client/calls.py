@@ -46,7 +46,7 @@ def _form(url, params=None, headers=None) -> Request:
 
 def _multipart(url, files=None, fields=None, headers=None) -> Request:
     parts = [
-        {name.lower(): value for name, value in _members(file).items()}
+        {name.lower(): value for name, value in as_dict(file).items()}
         for file in files or ()
         if file is not None
     ]
@@ -84,12 +84,13 @@ def response_of(reply: Reply) -> tuple:
         headers.get("Content-Type") or None,
         length if length is not None and length >= 0 else None,
         headers,
-        [_cookie(line) for line in reply.values("Set-Cookie")],
+        [parse_cookie(line) for line in reply.values("Set-Cookie")],
         reply.body,
     )
 
 
-def _cookie(line: str) -> tuple:
+def parse_cookie(line: str) -> tuple:
+    """One Set-Cookie value as the fields of ``schemas.COOKIE``."""
     pieces = [
         tuple(side.strip(string.whitespace) for side in piece.partition("=")[::2])
         for piece in line.split(";")
@@ -122,7 +123,7 @@ def _last_integer(texts: list[str], bits: int) -> int | None:
 
 def _pairs(value: Any) -> Pairs:
     """A struct, a map or a list of two-field structs as text pairs, without incomplete ones."""
-    value = _members(value)
+    value = as_dict(value)
     if not isinstance(value, (dict, list, type(None))):
         raise TypeError("headers, params and fields must be a struct, a map or an array of pairs")
     entries = value.items() if isinstance(value, dict) else filter(None, value or ())
@@ -130,7 +131,8 @@ def _pairs(value: Any) -> Pairs:
     return tuple((_text(name), _text(item)) for name, item in pairs if None not in (name, item))
 
 
-def _members(value: Any) -> Any:
+def as_dict(value: Any) -> Any:
+    """A struct as a dict, whether it came as one or as a row; any other value as it is."""
     return value.asDict() if hasattr(value, "asDict") else value
 
 

@@ -22,6 +22,13 @@ class Proxy(NamedTuple):
     port: int | None
     credential_name: str | None = None
 
+    @classmethod
+    def of(cls, route: dict | None) -> Proxy | None:
+        """The route in the columns ``proxy_host``, ``proxy_port`` and ``credential_name``."""
+        if not route or route.get("proxy_host") is None:
+            return None
+        return cls(route["proxy_host"], route["proxy_port"], route["credential_name"])
+
 
 class Request(NamedTuple):
     """One attempt. With ``partial_only``, the body is wanted only if the status is 206."""

@@ -1,14 +1,13 @@
-"""Sending single requests with retries and redirects, and many of them at once."""
+"""Sending a single request, with its retries and redirects."""
 
 from __future__ import annotations
 
 import time
-from collections import defaultdict, deque
-from collections.abc import Callable, Hashable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Generator, Iterator
+from contextlib import closing
 from dataclasses import dataclass
-from queue import SimpleQueue
-from typing import TypeVar
+from enum import Enum
+from itertools import chain
 
 from fetchframe import protocol
 from fetchframe.client.messages import (
@@ -20,14 +19,22 @@ from fetchframe.client.messages import (
     origin_of,
     resolve,
 )
+from fetchframe.client.spilling import Segment, Spilled, spill
+from fetchframe.client.window import Pause, run_alone
 from fetchframe.options import FetchOptions
 
-Result = TypeVar("Result")
+
+class LargeBodies(Enum):
+    """What becomes of a body above ``max_body_bytes``."""
+
+    HOLD = "held whole, up to max_value_bytes"
+    MEASURE = "only measured"
+    SPILL = "measured and cut into segments"
 
 
 @dataclass
 class Exchange:
-    """What became of one request."""
+    """What became of one request. If its payload is ``spilled``, the reply has no body."""
 
     outcome: str
     final_url: str | None
@@ -36,10 +43,24 @@ class Exchange:
     elapsed_ms: int | None = None
     error: str | None = None
     reply: Reply | None = None
+    spilled: Spilled | None = None
 
 
 def send(connection: Connection, request: Request, options: FetchOptions) -> Exchange:
-    """Send a request, again after transport errors if its verb is safe to repeat."""
+    """``send_in_steps`` in one go, sleeping before the retries."""
+    return run_alone(send_in_steps(connection, request, options))
+
+
+def send_in_steps(
+    connection: Connection,
+    request: Request,
+    options: FetchOptions,
+    large: LargeBodies = LargeBodies.HOLD,
+) -> Generator[Pause | Segment, None, Exchange]:
+    """Send a request, again after transport errors if its verb is safe to repeat.
+
+    An attempt that breaks off may have yielded segments, which no exchange then refers to.
+    """
     if origin_of(request.url) is None:
         return Exchange(protocol.INVALID_URL, None, error=protocol.MISSING_SCHEME)
     retries = options.retries if request.verb in protocol.REPEATABLE_VERBS else 0
@@ -48,9 +69,9 @@ def send(connection: Connection, request: Request, options: FetchOptions) -> Exc
         return Exchange(protocol.FAILED, url, error=protocol.UNREADABLE_PROXY_PORT)
     for retry in range(retries + 1):
         if retry:
-            time.sleep(options.retry_backoff * 2 ** (retry - 1))
+            yield Pause(options.retry_backoff * 2 ** (retry - 1))
         attempt = request._replace(url=url, attempt=request.attempt + retry)
-        exchange = _attempt(connection, attempt, options)
+        exchange = yield from _attempt(connection, attempt, options, large)
         exchange.attempts = retry + 1
         if exchange.error in (None, protocol.TOO_MANY_REDIRECTS, protocol.BODY_TOO_LARGE):
             break
@@ -63,47 +84,29 @@ def redirect_target(url: str, reply: Reply) -> str | None:
     return resolve(url, location) if location else None
 
 
-def run_concurrently(
-    work: Callable[[int], Result], lanes: Sequence[Hashable], limit: int
-) -> Iterator[tuple[int, Result]]:
-    """Yield ``(i, work(i))`` for each position of ``lanes``, as the calls finish.
+def answer_parts(connection: Connection, request: Request) -> Iterator[Reply | bytes]:
+    """The answer and then its body, in pieces if the connection can stream it."""
+    if hasattr(connection, "stream") and not request.partial_only:
+        yield from connection.stream(request)
+    else:
+        reply = connection.send(request)
+        yield from (reply, reply.body)
 
-    At most ``limit`` calls run or wait to be taken at a time, and never two of the same lane.
-    """
-    if limit <= 1:
-        yield from ((index, work(index)) for index in range(len(lanes)))
-        return
-
-    waiting = defaultdict(deque)
-    for index, lane in enumerate(lanes):
-        waiting[lane].append(index)
-    idle, running, done = deque(waiting.values()), {}, SimpleQueue()
-    with ThreadPoolExecutor(limit) as pool:
-        while idle or running:
-            while idle and len(running) < limit:
-                lane = idle.popleft()
-                future = pool.submit(work, lane[0])
-                running[future] = lane
-                future.add_done_callback(done.put)
-            future = done.get()
-            lane = running.pop(future)
-            yield lane.popleft(), future.result()
-            if lane:
-                idle.append(lane)
-
-
-def _attempt(connection: Connection, request: Request, options: FetchOptions) -> Exchange:
+
+def _attempt(
+    connection: Connection, request: Request, options: FetchOptions, large: LargeBodies
+) -> Generator[Segment, None, Exchange]:
     for n_redirects in range(options.max_redirects + 1):
         exchange = Exchange(protocol.FAILED, request.url, n_redirects=n_redirects)
         started = time.monotonic()
         try:
-            reply = connection.send(request)
+            reply, spilled = yield from _receive(connection, request, options, large)
         except TransportError as error:
             exchange.error = str(error)
             return exchange
         target = redirect_target(request.url, reply) if options.follow_redirects else None
         if target is None:
-            exchange.outcome, exchange.reply = protocol.ANSWERED, reply
+            exchange.outcome, exchange.reply, exchange.spilled = protocol.ANSWERED, reply, spilled
             exchange.elapsed_ms = int((time.monotonic() - started) * 1000)
             return exchange
         request = _redirected(request, reply.status, target)
@@ -111,6 +114,23 @@ def _attempt(connection: Connection, request: Request, options: FetchOptions) ->
     return exchange
 
 
+def _receive(
+    connection: Connection, request: Request, options: FetchOptions, large: LargeBodies
+) -> Generator[Segment, None, tuple[Reply, Spilled | None]]:
+    if large == LargeBodies.HOLD:
+        return connection.send(request), None
+    with closing(answer_parts(connection, request)) as parts:
+        reply, held, size = next(parts), [], 0
+        for piece in parts:
+            held.append(piece)
+            size += len(piece)
+            if size > options.max_body_bytes:
+                segment_bytes = options.segment_bytes if large == LargeBodies.SPILL else None
+                spilled = yield from spill(chain(held, parts), segment_bytes)
+                return reply._replace(body=None), spilled
+        return reply._replace(body=b"".join(held)), None
+
+
 def _redirected(request: Request, status: int, target: str) -> Request:
     """The next request of a chain. Credentials are not passed on to another origin."""
     dropped: tuple[str, ...] = ()

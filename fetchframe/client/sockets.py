@@ -54,7 +54,7 @@ class SocketConnection:
                 return reply
             for piece in parts:
                 size += len(piece)
-                if size > self._options.max_body_bytes:
+                if size > self._options.max_value_bytes:
                     raise TransportError(protocol.BODY_TOO_LARGE)
                 pieces.append(piece)
             return reply._replace(body=b"".join(pieces))

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fetchframe.functions.bodies import payload, with_payload
+from fetchframe.functions.bodies import with_payload
 from fetchframe.functions.headers import content_type, declared_length, last_header, media_type
 from fetchframe.functions.json import (
     json_boolean,
@@ -15,7 +15,7 @@ from fetchframe.functions.json import (
     json_length,
     json_number,
     json_string,
-    with_json,
+    with_body_json,
 )
 from fetchframe.functions.text import utf8_text
 from fetchframe.functions.times import instant
@@ -35,9 +35,8 @@ from fetchframe.operators.proxies import route
 from fetchframe.operators.requests import address
 from fetchframe.plans.joins import lookup
 from fetchframe.plans.lineage import materialize
-from fetchframe.protocol import ANSWERED, FAILED, READ_VERBS, TIMED_OUT
+from fetchframe.protocol import ANSWERED, FAILED, READ_VERBS, TIMED_OUT, VALUE_TOO_LARGE
 from fetchframe.sources.live import LiveWeb
-from fetchframe.sources.tables import Table
 from fetchframe.sources.web import Web
 
 
@@ -47,7 +46,7 @@ def fetch_requests(
     """Send the whole queue, following redirects, and store one typed response per request.
 
     Writes ``responses``, and the requests that got no answer to ``quarantine``. A rerun sends only
-    the requests that are not stored yet.
+    the requests that are not stored yet. Live answers above ``max_body_bytes`` go to ``segments``.
     """
     work = Workspace(spark, inputs, output, web, settings)
     stored = _fetch_and_store(work, queued(work.read("requests")), work.web())
@@ -70,16 +69,28 @@ def fetch_live_through_proxy(
     )
 
 
-def get_text(spark: SparkSession, inputs: str, web: Web | None = None, **settings) -> DataFrame:
-    """GET each queued URL and give the body as text, null where it is not UTF-8."""
-    work = Workspace(spark, inputs, None, web, settings)
+def get_text(
+    spark: SparkSession, inputs: str, output: str | None = None, web: Web | None = None, **settings
+) -> DataFrame:
+    """GET each queued URL and give the body as text, null where it is not UTF-8.
+
+    A text above ``max_value_bytes`` is null too. Its request is in ``quarantine`` with that reason
+    and the packed body; ``load_remote_lines`` reads texts of any size.
+    """
+    work = Workspace(spark, inputs, output, web, settings)
     answers = exchange(queued(work.read("requests"), ["GET"]), work.web())
-    return answers.select(
-        "request_id",
-        "status",
-        content_type("raw_headers").alias("content_type"),
-        utf8_text(answer_payload()).alias("body_text"),
-    ).withColumn("n_chars", F.length("body_text").cast("bigint"))
+    texts = materialize(
+        answers.withColumn("payload", answer_payload()).select(
+            "request_id",
+            "status",
+            content_type("raw_headers").alias("content_type"),
+            utf8_text("payload").alias("body_text"),
+            F.when(F.col("payload").isNull(), F.col("body")).alias("packed"),
+        )
+    )
+    too_large = texts.where("packed IS NOT NULL").select("request_id", "packed")
+    work.table("quarantine").replace(too_large.withColumn("reason", F.lit(VALUE_TOO_LARGE)))
+    return texts.drop("packed").withColumn("n_chars", F.length("body_text").cast("bigint"))
 
 
 def head_probe(spark: SparkSession, inputs: str, web: Web | None = None, **settings) -> DataFrame:
@@ -122,9 +133,10 @@ def get_json_records(
         "seller_zone": json_string("$.seller.zone"),
         "n_tags": json_length("$.tags"),
     }
-    malformed = ~F.col("is_json") & (media_type("raw_headers") == "application/json")
+    is_declared = media_type("raw_headers") == "application/json"
+    malformed = is_declared & F.col("json_state").isin("bad_json", "bad_utf8")
     typed = materialize(
-        with_json(answers, utf8_text(payload("body")), **fields).select(
+        with_body_json(answers, "body", **fields).select(
             "request_id", *fields, "final_url", F.when(malformed, F.col("body")).alias("body")
         )
     )
@@ -155,7 +167,8 @@ def fetch_fail_fast(
     request fails the whole job instead.
     """
     work = Workspace(spark, inputs, output, web, settings)
-    fetched = materialize(fetch(queued(work.read("requests")), work.web(follow_redirects=False)))
+    requests, servers = queued(work.read("requests")), work.web(follow_redirects=False)
+    fetched = materialize(fetch(requests, servers, segments=work.table("segments")))
     bad_id = F.when(F.col("outcome") != ANSWERED, F.col("request_id"))
     batches = fetched.groupBy("batch_id").agg(
         F.count("*").alias("n_requests"),
@@ -191,8 +204,8 @@ def fetch_incremental(
     run_numbers = count((last_run or 0) + 1)
     if first_run_until:
         early = requests.where(F.col("queued_at") < instant(first_run_until))
-        _fetch_outstanding(queued(early, READ_VERBS), responses, servers, next(run_numbers))
-    _fetch_outstanding(queued(requests, READ_VERBS), responses, servers, next(run_numbers))
+        _fetch_outstanding(work, queued(early, READ_VERBS), servers, next(run_numbers))
+    _fetch_outstanding(work, queued(requests, READ_VERBS), servers, next(run_numbers))
     return responses.read().select(
         "request_id", "last_run", "attempts", "outcome", "status", "body_md5"
     )
@@ -240,9 +253,9 @@ def enrich_customers(
     )
 
     def discounts(answers: DataFrame) -> DataFrame:
-        text = F.when(F.col("status") == 200, utf8_text(payload("body")))
-        return with_json(
-            answers, text, percent=json_integer("$.percent"), tier=json_string("$.tier")
+        body = F.when(F.col("status") == 200, F.col("body"))
+        return with_body_json(
+            answers, body, percent=json_integer("$.percent"), tier=json_string("$.tier")
         )
 
     added = ["status", "percent", "tier"]
@@ -257,15 +270,16 @@ def _fetch_and_store(
 ) -> DataFrame:
     responses = work.table("responses")
     for part in in_slices(responses.missing(requests, "request_id"), web, "request_id"):
-        responses.append(fetch(part, web))
+        responses.append(fetch(part, web, segments=work.table("segments")))
     stored = responses.read()
     unanswered = stored.where(F.col("outcome") != ANSWERED)
     work.table(failures).replace(dead_letters(work.read("requests"), unanswered, "request_id"))
     return stored
 
 
-def _fetch_outstanding(reads: DataFrame, responses: Table, web: Web, run: int) -> None:
+def _fetch_outstanding(work: Workspace, reads: DataFrame, web: Web, run: int) -> None:
     """Send the reads that are not stored or stored as failed, and upsert their responses."""
+    responses, segments = work.table("responses"), work.table("segments")
     if responses.exists():
         stored = responses.read().select("request_id", "outcome", "attempts")
         outstanding = (
@@ -281,4 +295,5 @@ def _fetch_outstanding(reads: DataFrame, responses: Table, web: Web, run: int) -
         "body_md5": body_size_and_md5()[1],
     }
     for part in in_slices(outstanding, web, "request_id"):
-        responses.upsert(fetch(part, web).withColumns(counted).drop("attempt"), ["request_id"])
+        fetched = fetch(part, web, segments=segments)
+        responses.upsert(fetched.withColumns(counted).drop("attempt"), ["request_id"])

@@ -38,7 +38,8 @@ def send_writes(
     headers = F.filter(
         headers, lambda line: (F.col("verb") != "DELETE") | ~is_any_of(line["name"], "Content-Type")
     )
-    sent = exchange(keyed.withColumn("headers", headers), web, in_order)
+    send = web.send_in_order if in_order else web.send
+    sent = exchange(keyed.withColumn("headers", headers), web, send)
     return sent.select(
         *(f"`{name}`" for name in sent.columns if name not in WIRE_COLUMNS),
         last_header("sent_headers", "Content-Type").alias("sent_type"),

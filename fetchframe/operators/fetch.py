@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,52 +18,78 @@ from fetchframe.functions.bodies import payload, payload_md5, with_payload
 from fetchframe.functions.columns import ColumnOrName
 from fetchframe.functions.cookies import response_cookies
 from fetchframe.functions.headers import content_type, declared_length, header_map
+from fetchframe.functions.pairs import complete_pairs
 from fetchframe.functions.text import byte_count
 from fetchframe.functions.urls import url_origin
 from fetchframe.operators.requests import CONSUMED_COLUMNS, address, prepare, request_key
 from fetchframe.plans.joins import lookup
 from fetchframe.plans.lineage import discard, materialize
 from fetchframe.protocol import ANSWERED, READ_VERBS
-from fetchframe.schemas import EXCHANGE
+from fetchframe.schemas import EXCHANGE, HEADER_MAP
+from fetchframe.session import STORABLE_HEADERS, fill_in_settings
 from fetchframe.sources.live import LiveWeb
+from fetchframe.sources.tables import Table
 from fetchframe.sources.web import SENDING_COLUMNS, Web
 
 WIRE_COLUMNS = ("sent_headers", "sent_body", "raw_headers", "body")
 _KEY = "_request_key"
 
 
-def fetch(requests: DataFrame, web: Web | None = None, key: str | None = None) -> DataFrame:
+def fetch(
+    requests: DataFrame,
+    web: Web | None = None,
+    key: str | None = None,
+    segments: Table | None = None,
+) -> DataFrame:
     """Send every row of a request table or stream, and add its typed response to it.
 
     The response is ``status``, ``content_type``, ``content_length``, ``headers``, ``cookies`` and
-    the unpacked ``body``; an HTTP error status is data like any other. ``outcome``, ``error``,
-    ``attempts``, ``n_redirects``, ``final_url`` and ``elapsed_ms`` say how it came about. The
-    request's own headers and body are left out, so its credentials are not stored by accident.
+    the unpacked ``body``; an HTTP error status is data like any other, and ``headers["..."]``
+    ignores case. ``outcome``, ``error``, ``attempts``, ``n_redirects``, ``final_url`` and
+    ``elapsed_ms`` say how it came about. The request's own headers and body are left out, so its
+    credentials are not stored by accident. With the ``cache`` setting on, identical reads that
+    reach the same task share one request.
 
-    With the ``cache`` setting on, identical reads that reach the same task share one request. A
-    body that unpacks to more than one value holds is null, and is described in ``oversized``.
+    A body above ``max_body_bytes`` is null, and ``oversized`` has its true ``n_bytes`` and ``md5``.
+    If it was smaller on the wire, that has its ``packed`` bytes too. Otherwise it streams from the
+    socket into the table ``segments`` under its ``payload_id``, for which all is sent at once;
+    without such a table it is only measured.
 
     ``key`` names a unique column of a table, and has the traffic accounted for. Sharing then spans
     the whole table, and the shared reads are sent at once. Each row gains ``sent_for``, the key of
     the row whose request served it, and that exchange's ``sent_bytes`` and ``received_bytes``.
+    Answers are then held whole, up to ``max_value_bytes``.
     """
+    web = web or LiveWeb()
     if key is not None:
-        return _fetch_accounted(address(requests), web or LiveWeb(), key)
-    return shape(exchange(requests, web))
-
-
-def exchange(requests: DataFrame, web: Web | None = None, in_order: bool = False) -> DataFrame:
+        responses = _fetch_accounted(address(requests), web, key)
+    elif segments is None or not web.is_live:
+        send = partial(web.send_any_size, keep_segments=False)
+        responses = shape(exchange(requests, web, send).drop("_segment"))
+    else:
+        exchanges, pieces = exchange_any_size(requests, web)
+        if not pieces.isEmpty():
+            segments.append(pieces)
+        responses = shape(exchanges)
+    fill_in_settings(requests.sparkSession, STORABLE_HEADERS)
+    return responses.withColumn("headers", F.col("headers").cast(HEADER_MAP))
+
+
+def exchange(
+    requests: DataFrame,
+    web: Web | None = None,
+    send: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Like ``fetch``, but with the ``WIRE_COLUMNS``: headers and bodies as they travelled.
 
-    For ``in_order``, see ``Web.send_in_order``.
+    ``send`` is another of the web's ways to send, such as ``web.send_in_order``.
     """
     added = set(StructType.fromDDL(EXCHANGE).names) - {"body"} | {"oversized"}
     if taken := [name for name in requests.columns if name.lower() in added]:
         raise ValueError(f"the response needs the column names {taken}; rename or drop them first")
     web = web or LiveWeb()
     options = web.options(requests.sparkSession)
-    send = web.send_in_order if in_order else web.send
-    exchanges = send(prepare(requests, options.user_agent))
+    exchanges = (send or web.send)(prepare(requests, options.user_agent))
     if options.on_error == "keep":
         return exchanges
     server = F.substring_index(F.substring_index(url_origin("full_url"), "?", 1), "@", -1)
@@ -70,19 +97,51 @@ def exchange(requests: DataFrame, web: Web | None = None, in_order: bool = False
     return exchanges.where(F.assert_true(F.col("outcome") == ANSWERED, message).isNull())
 
 
+def exchange_any_size(requests: DataFrame, web: Web) -> tuple[DataFrame, DataFrame]:
+    """Send at once; give the exchanges, and the segments of the payloads that were ``_spilled``."""
+    sent = materialize(exchange(requests, web, partial(web.send_any_size, keep_segments=True)))
+    exchanges = sent.where(F.col("_segment.segment_no").isNull()).drop("_segment")
+    segments = sent.where(F.col("_segment.segment_no").isNotNull()).select("_segment.*")
+    finished = exchanges.select("_spilled.payload_id").dropna()
+    return exchanges, lookup(segments, finished, "payload_id", "left_semi")
+
+
+def with_recorded(
+    rows: DataFrame, web: Web, name: str = "recorded", **request: Column
+) -> DataFrame:
+    """Join each row's exchange from a recording, as the column that per-row calls take.
+
+    The request is in the row's own columns, or in those given by keyword, such as ``full_url``.
+    """
+    given = [value.alias(column) for column, value in request.items()]
+    asking = rows.select(F.struct("*").alias("_asker"), *(given or ["*"]))
+    lines = complete_pairs("raw_headers")
+    head = ["status", lines["name"].alias("names"), lines["value"].alias("texts")]
+    recorded = F.struct("verb", "full_url", "error", *head, "body").alias(name)
+    return exchange(asking, web.using(on_error="keep")).select("_asker.*", recorded)
+
+
 def shape(exchanges: DataFrame) -> DataFrame:
     """Turn ``raw_headers`` and a wire ``body`` into typed fields, null where ``status`` is."""
     answered = F.col("status").isNotNull()
-    carried = [name for name in exchanges.columns if name not in WIRE_COLUMNS]
+    body = F.when(answered, F.col("payload"))
+    oversized = F.col("oversized").withField("payload_id", F.lit(None).cast("string"))
+    read = ["raw_headers", "body"]
+    if "_spilled" in exchanges.columns:
+        read.append("_spilled")
+        no_bytes, is_held = F.lit(None).cast("binary").alias("packed"), F.col("_spilled").isNull()
+        facts = F.struct("_spilled.n_bytes", "_spilled.md5", no_bytes, "_spilled.payload_id")
+        body, oversized = F.when(is_held, body), F.when(is_held, oversized).otherwise(facts)
+    carried = [name for name in exchanges.columns if name not in (*WIRE_COLUMNS, *read)]
     row = F.struct(*(f"`{name}`" for name in carried)).alias("row")
-    return with_payload(exchanges.select(row, "status", "raw_headers", "body")).select(
+    return with_payload(exchanges.select(row, "status", *read)).select(
         "row.*",
         content_type("raw_headers").alias("content_type"),
         declared_length("raw_headers").alias("content_length"),
         F.when(answered, header_map("raw_headers")).alias("headers"),
         F.when(answered, response_cookies("raw_headers")).alias("cookies"),
-        F.when(answered, F.col("payload")).alias("body"),
-        "oversized",
+        body.alias("body"),
+        oversized.alias("oversized"),
     )
 
 

@@ -10,12 +10,19 @@ _PREFERRED_SETTINGS = {
     # Split a skewed join even where that takes another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Lets a response be stored although the keys of its header map ignore case.
+STORABLE_HEADERS = {"spark.sql.collation.allowInMapKeys": "true"}
 
 
 def open_session(builder: SparkSession.Builder) -> SparkSession:
     """The builder's session, with the preferred settings wherever the user has chosen none."""
     spark = builder.getOrCreate()
-    for key, value in _PREFERRED_SETTINGS.items():
+    fill_in_settings(spark, _PREFERRED_SETTINGS)
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set those of the settings that the user has not chosen."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark

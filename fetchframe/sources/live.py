@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 import time
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator, Sequence
 from contextlib import closing, suppress
 from dataclasses import replace
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -17,30 +18,38 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fetchframe import schemas
-from fetchframe.client import sending
 from fetchframe.client.compression import resized
+from fetchframe.client.conversations import Conversation, UntilFailure
 from fetchframe.client.messages import Connection, Proxy, Request, TransportError
+from fetchframe.client.sending import Exchange, LargeBodies, answer_parts, send_in_steps
 from fetchframe.client.sockets import SocketConnection
+from fetchframe.client.spilling import Segment
+from fetchframe.client.window import Call, Pause, run_window
+from fetchframe.functions.columns import quotient
 from fetchframe.functions.urls import url_origin
 from fetchframe.options import FetchOptions
-from fetchframe.plans.joins import row_hash, shuffle_partitions
-from fetchframe.protocol import HELD, READ_VERBS
+from fetchframe.plans.joins import lookup, row_hash, shuffle_partitions
+from fetchframe.protocol import ANSWERED, HELD, READ_VERBS
 from fetchframe.sources.web import SENDING_COLUMNS, Link, Web
 
 _LANE = "_lane"
 # Copying an answer is far cheaper than asking, so identical reads may crowd into few of the tasks.
 _TASKS_PER_SHARER = 32
+# Long sequences take turns in a task's input by runs of this length, so that none hides the others.
+_RUN = 64
 _OUTPUT_BATCH_BYTES = 16 << 20
 _OUTPUT_BATCH_ROWS = 2_000
 _STEP = f"step int, url string, {schemas.EXCHANGE}, next_url string, loops boolean"
 _REQUEST_COLUMNS = ("verb", "full_url", "sent_headers", "sent_body", *SENDING_COLUMNS)
 
-Visit = Callable[[Connection, dict], Iterator[dict]]
+# The steps of the work for a row. They yield and return pauses, segments and columns for the row.
+Visit = Callable[[Connection, dict], Generator]
 
 
 class LiveWeb(Web):
     """Sends from the executors, each task keeping up to ``max_concurrency`` requests in flight.
 
+    A slow answer holds up only its own slot, and a request that waits for a retry holds up none.
     Spark runs a task again when its executor is lost, so a request is sent at least once.
     ``connect`` opens a task's connection; replace it to use another HTTP client or secret store.
     ``partitions`` is the number of sending tasks, by default the session's shuffle partitions.
@@ -59,119 +68,124 @@ class LiveWeb(Web):
         self._partitions = partitions
 
     def send(self, requests: DataFrame) -> DataFrame:
-        options = self.options(requests.sparkSession)
-
-        def visit(connection: Connection, row: dict) -> Iterator[dict]:
-            if row.get("not_before"):
-                time.sleep(max(row["not_before"].timestamp() - time.time(), 0))
-            yield _columns(sending.send(connection, _request(row), options))
+        return self._send(requests, LargeBodies.HOLD, schemas.EXCHANGE)
 
-        return self._visit_rows(requests, visit, schemas.EXCHANGE, options)
+    def send_any_size(self, requests: DataFrame, keep_segments: bool) -> DataFrame:
+        large = LargeBodies.SPILL if keep_segments else LargeBodies.MEASURE
+        return self._send(requests, large, f"{schemas.EXCHANGE}, {schemas.SPILL}")
 
     def send_in_order(self, requests: DataFrame) -> DataFrame:
-        """A resource's rows stream through one task in order, beside those of other resources."""
-        options, connect = self.options(requests.sparkSession), self._connect
-        added = StructType.fromDDL(schemas.EXCHANGE)
-        added_schema = to_arrow_schema(added)
-        wanted = ["resource", *(name for name in _REQUEST_COLUMNS if name in requests.columns)]
-
-        def visit(connection: Connection, row: dict, stuck: set[str]) -> list[dict]:
-            if row["resource"] in stuck:
-                return [_columns(sending.Exchange(HELD, None))]
-            exchange = sending.send(connection, _request(row), options)
-            if not exchange.reply or exchange.reply.status == 429 or exchange.reply.status >= 500:
-                stuck.add(row["resource"])
-            return [_columns(exchange)]
-
-        def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            stuck: set[str] = set()
-            with closing(connect(options)) as connection:
-                for batch in batches:
-                    rows = batch.select(wanted).to_pylist()
-                    results = sending.run_concurrently(
-                        lambda index: visit(connection, rows[index], stuck),
-                        batch[_LANE].to_pylist(),
-                        options.max_concurrency,
-                    )
-                    yield from _beside_rows(batch.drop_columns([_LANE]), results, added_schema)
-                    # The rows are sorted, so only the last resource can go on in the next batch.
-                    stuck &= {rows[-1]["resource"]}
-
-        lane = place = F.xxhash64("resource")
+        return self.converse(requests, "resource", UntilFailure)
+
+    def converse(
+        self,
+        requests: DataFrame,
+        key: str,
+        new_conversation: Callable[[], Conversation],
+        seen: Sequence[str] = (),
+        added: Sequence[str] = (),
+    ) -> DataFrame:
+        """Like ``send``, but the rows of each ``key`` go one after another, by their ``position``.
+
+        Such a sequence has one origin, and streams through one task beside many others. Its
+        conversation also sees the columns ``seen``, and gives those that ``added`` declares.
+        """
+        options, conversations = self.options(requests.sparkSession), {}
+
+        def visit(connection: Connection, row: dict) -> Generator:
+            conversation = conversations.pop(row[key], None) or new_conversation()
+            if row["position"] != row["_last"]:
+                conversations[row[key]] = conversation
+            request, columns = conversation.before(_request(row), row)
+            if request is None:
+                return _columns(Exchange(HELD, None), **columns)
+            exchange = yield from send_in_steps(connection, request, options)
+            conversation.after(exchange.reply, row)
+            return _columns(exchange, **columns)
+
+        lane = place = F.xxhash64(key)
         if options.origin_concurrency:
-            lane = F.xxhash64(url_origin("resource"), F.pmod(place, options.origin_concurrency))
-        return (
-            requests.withColumn(_LANE, lane)
+            origin = F.substring_index(F.substring_index(url_origin("full_url"), "?", 1), "#", 1)
+            lane = F.xxhash64(origin, F.pmod(place, options.origin_concurrency))
+        ends = requests.groupBy(key).agg(F.max("position").alias("_last"))
+        in_order = (
+            lookup(requests, ends, key)
+            .withColumn(_LANE, lane)
             .repartition(self._partitions or shuffle_partitions(requests), _LANE)
-            .sortWithinPartitions(place, "resource", "position")
-            .mapInArrow(send_batches, StructType(requests.schema.fields + added.fields))
+            .sortWithinPartitions(quotient("position", _RUN), place, key, "position")
         )
+        columns, unshared = ", ".join([schemas.EXCHANGE, *added]), replace(options, cache=False)
+        seen = [key, "position", "_last", *seen]
+        return self._visit(in_order, visit, columns, unshared, seen).drop("_last")
 
     def download(self, requests: DataFrame, segment_bytes: int) -> DataFrame:
-        options, connect = self.options(requests.sparkSession), self._connect
-        added = StructType.fromDDL("segment_no int, content binary")
-        added_schema = to_arrow_schema(added)
-
-        def segments(connection: Connection, rows: list[dict]) -> Iterator[tuple[int, list[dict]]]:
-            for index, row in enumerate(rows):
-                with suppress(TransportError):
-                    pieces = resized(_whole_file(connection, _request(row)), segment_bytes)
-                    for number, content in enumerate(pieces):
-                        yield index, [{"segment_no": number, "content": content}]
-
-        def download_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with closing(connect(options)) as connection:
-                for batch in batches:
-                    results = segments(connection, batch.to_pylist())
-                    yield from _beside_rows(batch.drop_columns([_LANE]), results, added_schema)
+        options = replace(self.options(requests.sparkSession), cache=False)
+
+        def visit(connection: Connection, row: dict) -> Generator:
+            parts = answer_parts(connection, _request(row))
+            with suppress(TransportError), closing(parts):
+                if next(parts).status == 200:
+                    for number, content in enumerate(resized(parts, segment_bytes)):
+                        yield {"segment_no": number, "content": content}
 
-        result_schema = StructType(requests.schema.fields + added.fields)
-        return self._spread(requests, options).mapInArrow(download_batches, result_schema)
+        columns = "segment_no int, content binary"
+        return self._visit(self._spread(requests, options), visit, columns, options)
 
-    def walk(self, starts: DataFrame, link: Link, max_steps: int) -> DataFrame:
+    def walk(self, starts: DataFrame, link: Link, max_steps: int | None) -> DataFrame:
         options = replace(self.options(starts.sparkSession), follow_redirects=False, cache=False)
         headers = (("User-Agent", options.user_agent),)
         link_of_reply = link.of_reply
 
-        def visit(connection: Connection, row: dict) -> Iterator[dict]:
+        def visit(connection: Connection, row: dict) -> Generator:
             url, seen = row["full_url"], set()
-            for step in range(max_steps):
+            while True:
+                step = len(seen)
                 seen.add(url)
-                request = Request("GET", url, headers, proxy=_proxy(row))
-                exchange = sending.send(connection, request, options)
+                request = Request("GET", url, headers, proxy=Proxy.of(row))
+                exchange = yield from send_in_steps(connection, request, options)
                 next_url = exchange.reply and link_of_reply(url, exchange.reply)
                 loops = next_url is not None and next_url in seen
-                yield _columns(exchange, step=step, url=url, next_url=next_url, loops=loops)
-                if next_url is None or loops:
-                    return
+                columns = _columns(exchange, step=step, url=url, next_url=next_url, loops=loops)
+                if next_url is None or loops or len(seen) == max_steps:
+                    return columns
+                yield columns
                 url = next_url
 
-        requests = starts.withColumnRenamed("url", "full_url")
-        return self._visit_rows(requests, visit, _STEP, options).drop("full_url")
+        requests = self._spread(starts.withColumnRenamed("url", "full_url"), options)
+        return self._visit(requests, visit, _STEP, options).drop("full_url")
 
-    def _visit_rows(
-        self, rows: DataFrame, visit: Visit, added_columns: str, options: FetchOptions
+    def _send(self, requests: DataFrame, large: LargeBodies, columns: str) -> DataFrame:
+        options = self.options(requests.sparkSession)
+        visit = partial(_send_row, options=options, large=large)
+        return self._visit(self._spread(requests, options), visit, columns, options)
+
+    def _visit(
+        self,
+        rows: DataFrame,
+        visit: Visit,
+        added_columns: str,
+        options: FetchOptions,
+        seen: Sequence[str] = (),
     ) -> DataFrame:
+        """Run the visits of rows that are dealt out, in one window across a task's batches."""
         added = StructType.fromDDL(added_columns)
         added_schema, connect = to_arrow_schema(added), self._connect
-        wanted = [name for name in _REQUEST_COLUMNS if name in rows.columns]
+        wanted = [_LANE, *seen, *(name for name in _REQUEST_COLUMNS if name in rows.columns)]
+
+        def calls(connection: Connection, batches: Iterator[pa.RecordBatch]) -> Iterator[Call]:
+            for batch in batches:
+                requests, own = batch.select(wanted).to_pylist(), batch.drop_columns([_LANE])
+                for askers in _askers(requests, options.cache):
+                    row = requests[askers[0]]
+                    yield Call((own, askers), visit(connection, row), row[_LANE])
 
         def visit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with closing(connect(options)) as connection:
-                for batch in batches:
-                    requests = batch.select(wanted).to_pylist()
-                    lanes = batch[_LANE].drop_null().to_pylist() or range(len(requests))
-                    groups = _askers(requests, options.cache)
-                    answers = sending.run_concurrently(
-                        lambda group: list(visit(connection, requests[groups[group][0]])),
-                        [lanes[askers[0]] for askers in groups],
-                        options.max_concurrency,
-                    )
-                    results = ((row, answer) for group, answer in answers for row in groups[group])
-                    yield from _beside_rows(batch.drop_columns([_LANE]), results, added_schema)
-
-        result_schema = StructType(rows.schema.fields + added.fields)
-        return self._spread(rows, options).mapInArrow(visit_batches, result_schema)
+                outputs = run_window(calls(connection, batches), options.max_concurrency)
+                yield from _beside_rows(outputs, added_schema)
+
+        carried = rows.drop(_LANE).schema.toNullable()
+        return rows.mapInArrow(visit_batches, StructType(carried.fields + added.fields))
 
     def _spread(self, rows: DataFrame, options: FetchOptions) -> DataFrame:
         """Deal the requests out to tasks, evenly unless their origins are limited.
@@ -209,15 +223,12 @@ def _askers(rows: list[dict], share_reads: bool) -> list[list[int]]:
     return list(groups.values())
 
 
-def _whole_file(connection: Connection, request: Request) -> Iterator[bytes]:
-    """The body of an answer with status 200, in pieces if the connection can stream it."""
-    if not hasattr(connection, "stream"):
-        if (reply := connection.send(request)).status == 200:
-            yield reply.body
-        return
-    with closing(connection.stream(request)) as parts:
-        if next(parts).status == 200:
-            yield from parts
+def _send_row(
+    connection: Connection, row: dict, options: FetchOptions, large: LargeBodies
+) -> Generator:
+    if row.get("not_before"):
+        yield Pause(row["not_before"].timestamp() - time.time())
+    return _columns((yield from send_in_steps(connection, _request(row), options, large)))
 
 
 def _request(row: dict) -> Request:
@@ -227,38 +238,40 @@ def _request(row: dict) -> Request:
         headers=tuple((line["name"], line["value"]) for line in row["sent_headers"]),
         body=row["sent_body"],
         attempt=row.get("attempt") or 1,
-        proxy=_proxy(row),
+        proxy=Proxy.of(row),
         partial_only=bool(row.get("partial_only")),
     )
 
 
-def _proxy(row: dict) -> Proxy | None:
-    host = row.get("proxy_host")
-    return None if host is None else Proxy(host, row["proxy_port"], row["credential_name"])
+def _columns(exchange: Exchange, **others: Any) -> dict:
+    answer = exchange.reply._asdict() if exchange.reply else {}
+    return {**vars(exchange), **answer, "_spilled": exchange.spilled, **others}
 
 
-def _columns(exchange: sending.Exchange, **others: Any) -> dict:
-    return vars(exchange) | (exchange.reply._asdict() if exchange.reply else {}) | others
+def _beside_rows(outputs: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Join outputs to their rows, in batches cut by size so that large bodies do not pile up.
 
+    A segment belongs to no row, since the exchanges refer to it by its id.
+    """
 
-def _beside_rows(
-    rows: pa.RecordBatch, results: Iterator[tuple[int, list[dict]]], schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """Join results to their rows, in batches cut by size so that large bodies do not pile up."""
-
-    def joined() -> pa.RecordBatch:
-        added = pa.RecordBatch.from_pylist(values, schema)
-        return pa.RecordBatch.from_arrays(
-            rows.take(indices).columns + added.columns, rows.schema.names + schema.names
-        )
-
-    indices, values, size = [], [], 0
-    for index, outputs in results:
-        indices += [index] * len(outputs)
-        values += outputs
-        size += sum(len(output.get("body") or output.get("content", b"")) for output in outputs)
-        if size >= _OUTPUT_BATCH_BYTES or len(values) >= _OUTPUT_BATCH_ROWS:
-            yield joined()
-            indices, values, size = [], [], 0
-    if values:
-        yield joined()
+    def joined() -> Iterator[pa.RecordBatch]:
+        for rows, indices, values in held.values():
+            added = pa.RecordBatch.from_pylist(values, schema)
+            own = rows.take(pa.array(indices, pa.int64()))
+            yield pa.record_batch(own.columns + added.columns, rows.schema.names + schema.names)
+
+    held, n_rows, size = {}, 0, 0
+    for (rows, askers), output in outputs:
+        if isinstance(output, Segment):
+            size += len(output.content)
+            askers, output = [None], {"outcome": ANSWERED, "_segment": output}
+        if output is not None:
+            _, indices, values = held.setdefault(id(rows), (rows, [], []))
+            indices += askers
+            values += [output] * len(askers)
+            n_rows += len(askers)
+            size += len(askers) * len(output.get("body") or output.get("content", b""))
+        if size >= _OUTPUT_BATCH_BYTES or n_rows >= _OUTPUT_BATCH_ROWS:
+            yield from joined()
+            held, n_rows, size = {}, 0, 0
+    yield from joined()

@@ -18,7 +18,7 @@ from fetchframe.functions.text import byte_segments
 from fetchframe.options import FetchOptions
 from fetchframe.plans.joins import lookup
 from fetchframe.protocol import HELD
-from fetchframe.schemas import EXCHANGE
+from fetchframe.schemas import EXCHANGE, SPILL
 
 # Optional columns that say how a request is to be sent; see ``Web.send``.
 SENDING_COLUMNS = (
@@ -79,6 +79,16 @@ class Web(ABC):
         - ``not_before``: the time until which it must be held back.
         """
 
+    def send_any_size(self, requests: DataFrame, keep_segments: bool) -> DataFrame:
+        """Like ``send``, but a body above ``max_body_bytes`` need not be held.
+
+        Its ``body`` is then null, and ``_spilled`` has its payload's size and MD5. With
+        ``keep_segments`` further rows hold nothing but a ``_segment`` each; only those count whose
+        ``payload_id`` an exchange names. A recorded body is one value already, and stays that.
+        """
+        no_spill = {one.name: F.lit(None).cast(one.dataType) for one in StructType.fromDDL(SPILL)}
+        return self.send(requests).withColumns(no_spill)
+
     def send_in_order(self, requests: DataFrame) -> DataFrame:
         """Like ``send``, but the rows of a ``resource`` go one after another, by ``position``.
 
@@ -108,12 +118,12 @@ class Web(ABC):
         segments = F.posexplode(byte_segments("body", segment_bytes))
         return files.select(*requests.columns, segments.alias("segment_no", "content"))
 
-    def walk(self, starts: DataFrame, link: Link, max_steps: int) -> DataFrame:
+    def walk(self, starts: DataFrame, link: Link, max_steps: int | None) -> DataFrame:
         """GET each row's ``url``, then the URL that the answer links to, and so on.
 
         Gives one row per step with ``step`` (from 0), its ``url``, the exchange columns,
         ``next_url`` and ``loops``, which says that the walk has been at ``next_url`` before. A walk
-        ends there, at an answer without a link, or after ``max_steps`` steps. Redirects are not
-        followed within a step.
+        ends there, at an answer without a link, or after ``max_steps`` steps unless that is None.
+        Redirects are not followed within a step.
         """
         raise NotImplementedError(f"{type(self).__name__} has no links to walk")

@@ -16,6 +16,7 @@ from fetchframe.client import sending
 from fetchframe.client.compression import unpack
 from fetchframe.client.messages import Proxy, Request, TransportError, resolve
 from fetchframe.client.sockets import SocketConnection
+from fetchframe.client.window import Call, Pause, run_window
 from tests.brute_force import basics as b
 from tests.fakes import FakeSocket
 from tests.odd_tables import zstd
@@ -127,7 +128,7 @@ def test_certificates_are_checked_unless_that_is_turned_off(wire, monkeypatch, v
 def test_failures_are_named_without_quoting_the_request(wire, answers, changes, message):
     wire(*answers)
     with pytest.raises(TransportError, match=f"^{message}$"):
-        SocketConnection(FetchOptions(max_body_bytes=10)).send(GET._replace(**changes))
+        SocketConnection(FetchOptions(max_value_bytes=10)).send(GET._replace(**changes))
 
 
 def test_a_whole_file_is_not_downloaded_when_only_a_range_is_wanted(wire):
@@ -169,13 +170,38 @@ def test_calls_overlap_up_to_the_limit_but_not_within_a_lane(lanes, limit, most)
             first_wave.wait(timeout=30)
         with lock:
             busy[index % lanes] -= 1
+        yield Pause(0)
         return -index
 
-    results = sending.run_concurrently(work, [index % lanes for index in range(40)], limit)
+    results = run_window((Call(index, work(index), index % lanes) for index in range(40)), limit)
     assert sorted(results) == [(index, -index) for index in range(40)]
     assert tuple(map(max, zip(*peaks))) == (most, 1)
 
 
+def test_a_pausing_call_frees_its_slot_but_keeps_its_lane():
+    def work(seconds):
+        yield Pause(seconds)
+
+    calls = [Call("paused", work(0.5), 1), Call("behind", work(0), 1), Call("free", work(0))]
+    assert [label for label, _ in run_window(calls, 1)] == ["free", "paused", "behind"]
+
+
+def test_a_window_reads_and_runs_no_further_than_its_outputs_are_taken():
+    started, made = [], []
+
+    def endless(number):
+        started.append(number)
+        while True:
+            made.append(number)
+            yield number
+
+    outputs = run_window((Call(number, endless(number)) for number in range(10**9)), 4)
+    for _ in range(50):
+        next(outputs)
+    outputs.close()
+    assert len(started) == 4 and len(made) <= 50 + 4
+
+
 @given(st.binary(max_size=20_000), st.sampled_from([gzip.compress, zstd]))
 def test_unpacking_undoes_one_layer_and_notices_damage(data, pack):
     packed = pack(data)
