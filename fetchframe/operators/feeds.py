@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fetchframe.functions.json import (
@@ -15,12 +15,10 @@ from fetchframe.functions.json import (
     json_number,
     json_string,
     json_text,
-    with_json,
+    with_body_json,
 )
-from fetchframe.functions.text import utf8_text
-from fetchframe.operators.fetch import answer_payload
-from fetchframe.plans.joins import latest_per_key
-from fetchframe.plans.lineage import materialize
+from fetchframe.plans.joins import latest_per_key, lookup
+from fetchframe.plans.lineage import discard, materialize
 from fetchframe.sources.links import NEXT_PAGE
 from fetchframe.sources.tables import Table
 from fetchframe.sources.web import Web
@@ -32,21 +30,26 @@ _SHORT_STRIDES = 4
 def walk_feeds(feeds: DataFrame, web: Web, pages: Table, stride: int = 32) -> DataFrame:
     """Walk each distinct ``feed_url`` to its end, store the pages and return them all.
 
-    All feeds advance by up to ``stride`` pages between two commits, the few very long ones later by
-    more. A later call goes on from the last commit if the walk was stopped, and else walks anew. A
-    page's ``state`` is more, last, loop or broken.
+    Live feeds advance by up to ``stride`` pages between two commits, the few very long ones later
+    by more; recorded ones are walked at once. A later call goes on from the last commit if the walk
+    was stopped, and else walks anew. A page's ``state`` is more, last, loop or broken.
     """
+
+    def walk(starts: DataFrame, n_strides: int) -> DataFrame:
+        reach = stride if n_strides < _SHORT_STRIDES else stride * _SHORT_STRIDES
+        return web.walk(starts, NEXT_PAGE, reach if web.is_live else None)
+
     if not pages.exists() or _unfinished(feeds, pages.read()).where("n_stored > 0").isEmpty():
         starts = feeds.withColumns({"n_stored": F.lit(0), "url": F.col("feed_url")})
-        pages.replace(_as_pages(web.walk(starts, NEXT_PAGE, stride)))
+        pages.replace(_as_pages(walk(starts, 0)))
     for n_strides in count(1):
         stored = pages.read()
         unfinished = materialize(_unfinished(feeds, stored))
         if unfinished.isEmpty():
             return stored
-        reach = stride if n_strides < _SHORT_STRIDES else stride * _SHORT_STRIDES
-        steps = web.walk(unfinished, NEXT_PAGE, reach)
+        steps = materialize(walk(unfinished, n_strides))
         pages.append(_as_pages(_until_a_stored_page(steps, stored)))
+        discard(steps, unfinished)
 
 
 def feed_elements(pages: DataFrame) -> DataFrame:
@@ -54,7 +57,8 @@ def feed_elements(pages: DataFrame) -> DataFrame:
 
     The others keep their JSON text in ``element``.
     """
-    good = pages.where(F.col("state") != "broken")
+    body = F.coalesce("payload", "oversized.packed").alias("body")
+    good = pages.where(F.col("state") != "broken").select("feed_url", "page_no", body)
     usable = F.col("sku").isNotNull() & F.col("rev").isNotNull()
     items = json_items(
         "$.items",
@@ -66,7 +70,7 @@ def feed_elements(pages: DataFrame) -> DataFrame:
         deleted=json_boolean("$.deleted"),
     )
     return (
-        with_json(good, utf8_text("payload"), items=items)
+        with_body_json(good, "body", items=items)
         .select("feed_url", "page_no", F.posexplode("items").alias("position", "item"))
         .select("feed_url", "page_no", "position", "item.*")
         .withColumns({"usable": usable, "element": F.when(~usable, F.col("element"))})
@@ -90,10 +94,9 @@ def _as_pages(steps: DataFrame) -> DataFrame:
         .when(F.col("loops"), "loop")
         .otherwise("more")
     )
-    text = F.when(F.col("status") == 200, utf8_text("payload"))
     return (
-        steps.withColumn("payload", answer_payload())
-        .transform(with_json, text, n_items=json_length("$.items"))
+        with_body_json(steps, "body", n_items=json_length("$.items"))
+        .withColumn("n_items", F.when(F.col("status") == 200, F.col("n_items")))
         .select(
             "feed_url",
             (F.col("n_stored") + F.col("step") + 1).alias("page_no"),
@@ -103,7 +106,8 @@ def _as_pages(steps: DataFrame) -> DataFrame:
             "n_items",
             state.alias("state"),
             "next_url",
-            "payload",
+            F.when(F.col("status").isNotNull(), F.col("payload")).alias("payload"),
+            "oversized",
         )
     )
 
@@ -124,10 +128,10 @@ def _unfinished(feeds: DataFrame, stored: DataFrame) -> DataFrame:
 def _until_a_stored_page(steps: DataFrame, stored: DataFrame) -> DataFrame:
     """A walk knows only its own stride; end it where it links back to a page of an earlier one."""
     earlier = stored.select("feed_url", "url", F.lit(True)).toDF("feed_url", "next_url", "returns")
-    one_stride = Window.partitionBy("feed_url")
-    last_step = F.min(F.when(F.col("returns"), F.col("step"))).over(one_stride)
+    marked = steps.join(earlier, ["feed_url", "next_url"], "left")
+    ends = marked.where("returns").groupBy("feed_url").agg(F.min("step").alias("last_step"))
     return (
-        steps.join(earlier, ["feed_url", "next_url"], "left")
-        .withColumns({"last_step": last_step, "loops": F.coalesce("returns", "loops")})
+        lookup(marked, ends, "feed_url")
+        .withColumn("loops", F.coalesce("returns", "loops"))
         .where(F.col("step") <= F.coalesce("last_step", "step"))
     )

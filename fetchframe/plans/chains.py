@@ -2,74 +2,96 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetchframe.functions.text import last_item
-from fetchframe.plans.joins import lookup, shuffle_partitions
+from fetchframe.plans.joins import lookup
 from fetchframe.plans.lineage import materialize
 
-# A URL is a junction if this many links point to it; a session setting can change that.
-HOT_KEY_ROWS_SETTING = "spark.fetchframe.hot_key_rows"
-_HOT_KEY_ROWS = 20_000
-_MAX_JUNCTIONS = 1_000
-# Most chains are short, so few steps are taken before the finished ones are first set aside.
-_FIRST_STRIDE, _STRIDE = 3, 18
+# By how much each pass multiplies the distance. Most chains are short, so the first does little.
+_FIRST_FACTOR, _FACTOR = 3, 7
 
 
 class Chains:
     """A table of ``(url, next_url, ...)``, written once in narrow form and followed on demand.
 
-    Many chains lead to the same few URLs, such as a login page. The chains at such a junction are
-    spread over all partitions, and its own link is repeated to meet them.
+    Each pass joins the result of the last with itself, so the joins grow with the logarithm of the
+    distance. Only unfinished chains take part, and a URL that many lead to is split over tasks.
     """
 
     def __init__(self, links: DataFrame):
-        hop = F.struct(*(name for name in links.columns if name != "url"))
-        self._links = materialize(links.select("url", hop.alias("hop")))
-        hot_rows = int(links.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
-        crowded = self._links.groupBy(F.xxhash64("hop.next_url")).count()
-        crowded = crowded.where(F.col("count") >= hot_rows).orderBy(F.desc("count"))
-        self._junctions = [url_hash for url_hash, _ in crowded.take(_MAX_JUNCTIONS)]
-
-    def paths(self, starts: DataFrame | None, max_hops: int) -> DataFrame:
-        """For each start ``url`` that has a link, the first ``max_hops`` links from it onward.
-
-        ``hops`` holds each link's columns but ``url``. A loop repeats until the list is full. Only
-        unfinished chains take further strides. Without ``starts``, all chains are followed.
+        self._links = materialize(links)
+        self._paths: dict[int, DataFrame] = {}
+
+    def paths(self, max_hops: int) -> DataFrame:
+        """For each ``url`` that has a link, the first ``max_hops`` links from it onward.
+
+        ``hops`` holds each link's columns but ``url``. A loop repeats until the list is full.
+        """
+        if max_hops not in self._paths:
+            walking, finished, reach = _as_paths(self._links), [], 1
+            while reach < max_hops and (reach == 1 or not walking.isEmpty()):
+                factor = min(_FACTOR if finished else _FIRST_FACTOR, math.ceil(max_hops / reach))
+                known = reduce(DataFrame.union, finished, walking)
+                walked = materialize(_extended(walking, known, reach, factor))
+                reach *= factor
+                walking = walked.where(F.size("hops") == reach)
+                finished.append(walked.where(F.size("hops") < reach))
+            every = reduce(DataFrame.union, finished, walking)
+            self._paths[max_hops] = every.withColumn("hops", F.slice("hops", 1, max_hops))
+        return self._paths[max_hops]
+
+    def ranks(self, starts: DataFrame, is_passable: Column) -> DataFrame:
+        """Each ``url`` on the whole chain from each distinct ``start``, with its ``step`` from 0.
+
+        It has its ``next_url``, and ``loops`` if that is on the chain already. This is list
+        ranking: the URLs less than a jump away are known, and jumping from each of them several
+        times gives those of a longer jump. No row and no task holds a whole chain.
         """
-        firsts = self._links
-        if starts is not None:
-            firsts = starts.select("url").distinct().join(firsts, "url")
-        walking = firsts.select("url", F.array("hop").alias("hops"))
-        finished, n_hops = [], 1
+        links = jumps = self._links.where(is_passable).select("url", "next_url")
+        walking = starts.select("start", F.lit(0).alias("step"), F.col("start").alias("url"))
+        finished, reach = [], 1
         while True:
-            reach = min(n_hops + _STRIDE if finished else _FIRST_STRIDE, max_hops)
-            walked, n_hops = materialize(self._advanced(walking, reach - n_hops)), reach
-            walking = walked.where(F.size("hops") == n_hops)
-            if n_hops == max_hops or walking.isEmpty():
-                return reduce(DataFrame.unionByName, finished, walked)
-            finished.append(walked.where(F.size("hops") < n_hops))
-
-    def _advanced(self, paths: DataFrame, n_steps: int) -> DataFrame:
-        """A finished path joins on its own URL with a salt that nothing has, and so stays put."""
-        salts = F.explode(F.sequence(F.lit(0), self._ways(F.col("url")) - 1))
-        onward = self._links.select(F.col("url").alias("tip"), salts.alias("salt"), "hop")
-        tip = F.col("hop.next_url")
-        salt = F.when(tip.isNull(), -1).otherwise(F.pmod(F.hash("url"), self._ways(tip)))
-        keys = F.coalesce(tip, "url").alias("tip"), salt.alias("salt")
-        hops = F.when(tip.isNull(), F.col("hops")).otherwise(F.concat("hops", F.array("hop")))
-        paths = paths.withColumn("hop", last_item("hops")).select("url", "hops", *keys)
-        for _ in range(n_steps):
-            joined = paths.join(onward, ["tip", "salt"], "left")
-            paths = joined.select("url", hops.alias("hops"), *keys)
-        return paths.select("url", "hops")
-
-    def _ways(self, url: Column) -> Column:
-        is_junction = F.xxhash64(url).isin(self._junctions) if self._junctions else F.lit(False)
-        return F.when(is_junction, 4 * shuffle_partitions(self._links)).otherwise(1)
+            strides = materialize(_extended(_as_paths(jumps), _as_paths(jumps), 1, _FACTOR))
+            onward = F.coalesce(F.slice("hops.next_url", 1, _FACTOR - 1), F.array())
+            landings = F.posexplode(F.concat(F.array("url"), onward)).alias("n_jumps", "url")
+            landed = lookup(walking, strides, "url").select("start", "step", landings)
+            step = (F.col("step") + F.col("n_jumps") * reach).alias("step")
+            ranked, reach = materialize(landed.select("start", step, "url")), reach * _FACTOR
+
+            # A chain that has ended or closed a loop has fewer distinct URLs than steps were made.
+            counts = ranked.groupBy("start").agg(F.count_distinct("url").alias("n_urls"))
+            counts = materialize(counts)
+            counted = lookup(ranked, counts, "start")
+            finished.append(counted.where(F.col("n_urls") < reach))
+            if counts.where(F.col("n_urls") == reach).isEmpty():
+                break
+            walking = counted.where(F.col("n_urls") == reach).drop("n_urls")
+            jumps = strides.select("url", F.get("hops.next_url", _FACTOR - 1).alias("next_url"))
+            jumps = jumps.dropna()
+
+        steps = reduce(DataFrame.union, finished).where(F.col("step") < F.col("n_urls"))
+        loops = F.col("next_url").isNotNull() & (F.col("step") == F.col("n_urls") - 1)
+        return lookup(steps, links, "url").withColumn("loops", loops).drop("n_urls")
+
+
+def _as_paths(links: DataFrame) -> DataFrame:
+    hop = F.struct(*(name for name in links.columns if name != "url"))
+    return links.select("url", F.array(hop).alias("hops"))
+
+
+def _extended(paths: DataFrame, known: DataFrame, reach: int, factor: int) -> DataFrame:
+    """Paths of ``reach`` hops, continued by ``known`` ones to at most ``factor`` times as many."""
+    onward = known.toDF("tip", "more")
+    for n_stretches in range(1, factor):
+        tip = F.when(F.size("hops") == n_stretches * reach, last_item("hops")["next_url"])
+        joined = lookup(paths.withColumn("tip", tip), onward, "tip")
+        paths = joined.select("url", F.concat("hops", F.coalesce("more", F.array())).alias("hops"))
+    return paths
 
 
 def chain_ends(links: DataFrame) -> DataFrame:

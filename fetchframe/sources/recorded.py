@@ -80,41 +80,30 @@ class RecordedWeb(Web):
             F.when(answered, or_no_bytes(F.when(~no_body, F.col("_body")))).alias("body"),
         )
 
-    def walk(self, starts: DataFrame, link: Link, max_steps: int) -> DataFrame:
-        carried = [f"`{name}`" for name in starts.columns if name != "url"]
-        last_attempt = F.lit(1 + self.options(starts.sparkSession).retries)
-        trail = F.concat(F.array("url"), _passable(F.col("hops"), last_attempt)["next_url"])
-        # Each URL has one successor, so a trail's distinct URLs are its start up to the first loop.
-        visited = F.slice(F.array_distinct("_trail"), 1, max_steps)
-        next_url = F.get("_trail", F.col("step") + 1)
-        loops = F.coalesce(F.array_position("_trail", next_url) <= F.col("step") + 1, F.lit(False))
-        steps = (
-            lookup(starts, self.paths(starts, link, max_steps), "url")
-            .select(*carried, trail.alias("_trail"))
-            .select("*", F.posexplode(visited).alias("step", "full_url"))
-            .withColumns({"verb": F.lit("GET"), "next_url": next_url, "loops": loops})
-            .drop("_trail")
-        )
-        answers = self.using(follow_redirects=False).send(steps)
-        return answers.withColumnRenamed("full_url", "url").drop("verb")
-
-    def paths(self, starts: DataFrame, link: Link, max_hops: int) -> DataFrame:
-        """The recorded chain of links from each start ``url``, as ``hops`` of ``next_url``.
-
-        A stream's URLs are not known in advance, so for one all chains are followed.
-        """
-        options = self.options(self.replies.sparkSession)
-        key = (link, options.read_timeout_ms)
-        if key not in self._chains:
-            in_time = self.replies.where(F.col("delay_ms") <= options.read_timeout_ms)
+    def walk(self, starts: DataFrame, link: Link, max_steps: int | None) -> DataFrame:
+        chains, last_attempt = self._chains_of(link), 1 + self.options(starts.sparkSession).retries
+        if max_steps is None:
+            starts = starts.withColumnRenamed("url", "start")
+            is_passable = F.col("failed_tries") < last_attempt
+            ranks = chains.ranks(starts.select("start").distinct(), is_passable)
+            steps = lookup(ranks, starts, "start", "inner").drop("start")
+        else:
+            steps = _first_steps(starts, chains.paths(max_steps), last_attempt, max_steps)
+        requests = steps.withColumns({"verb": F.lit("GET"), "full_url": F.col("url")})
+        return self.using(follow_redirects=False).send(requests).drop("verb", "full_url")
+
+    def _chains_of(self, link: Link) -> Chains:
+        timeout_ms = self.options(self.replies.sparkSession).read_timeout_ms
+        if (link, timeout_ms) not in self._chains:
+            in_time = self.replies.where(F.col("delay_ms") <= timeout_ms)
             links = link.of_rows(in_time.where(is_valid_url("url")))
-            self._chains[key] = Chains(links.select("url", "next_url", "failed_tries"))
-        return self._chains[key].paths(None if starts.isStreaming else starts, max_hops)
+            self._chains[link, timeout_ms] = Chains(links.select("url", "next_url", "failed_tries"))
+        return self._chains[link, timeout_ms]
 
     def _skip_redirects(self, asked: DataFrame, last: Column, options: FetchOptions) -> DataFrame:
         """Move ``final_url`` to the last URL that a request's final attempt would ask for."""
-        starts = asked.select(F.col("final_url").alias("url"))
-        paths = self.paths(starts, REDIRECT, options.max_redirects + 1).toDF("final_url", "_hops")
+        paths = self._chains_of(REDIRECT).paths(options.max_redirects + 1)
+        paths = paths.toDF("final_url", "_hops")
         followed = F.slice("_hops", 1, options.max_redirects)
         return (
             lookup(asked, paths, "final_url")
@@ -145,6 +134,23 @@ class ValidatingWeb(RecordedWeb):
         return super().send(requests).withColumn("status", status).withColumn("body", body)
 
 
+def _first_steps(starts: DataFrame, paths: DataFrame, attempt: int, max_steps: int) -> DataFrame:
+    """The steps of a walk that is short enough for a row to hold its path."""
+    carried = [f"`{name}`" for name in starts.columns if name != "url"]
+    trail = F.concat(F.array("url"), _passable(F.col("hops"), F.lit(attempt))["next_url"])
+    # Each URL has one successor, so a trail's distinct URLs are its start up to the first loop.
+    visited = F.slice(F.array_distinct("_trail"), 1, max_steps)
+    next_url = F.get("_trail", F.col("step") + 1)
+    loops = F.coalesce(F.array_position("_trail", next_url) <= F.col("step") + 1, F.lit(False))
+    return (
+        lookup(starts, paths, "url")
+        .select(*carried, trail.alias("_trail"))
+        .select("*", F.posexplode(visited).alias("step", "url"))
+        .withColumns({"next_url": next_url, "loops": loops})
+        .drop("_trail")
+    )
+
+
 def _passable(hops: Column, attempt: Column) -> Column:
     """The hops before the first one whose server still breaks the attempt with this number."""
     broken = F.transform(hops, lambda hop: hop["failed_tries"] >= attempt)

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fetchframe.cli import JOBS
-from fetchframe.plans.chains import HOT_KEY_ROWS_SETTING
 from fetchframe.sources.tables import Table
 from tests.brute_force.basics import Tables
 from tests.checking import check_job
@@ -21,7 +20,6 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    HOT_KEY_ROWS_SETTING: "3",
 }
 
 

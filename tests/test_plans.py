@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fetchframe.plans import lineage
+from fetchframe.plans import chains, lineage
 from fetchframe.plans.chains import Chains, chain_ends
 from fetchframe.plans.copies import thin_copies
 from fetchframe.plans.joins import lookup
 from fetchframe.plans.ordered import count_before, max_before, sum_before, with_running
+from tests.conftest import settings
 
 
 @pytest.fixture
@@ -73,17 +74,38 @@ def test_thinning_keeps_every_key_but_few_of_its_copies(crowded):
 @pytest.mark.parametrize("max_hops", [1, 7])
 def test_paths_are_cut_at_the_wanted_length(spark, max_hops):
     links = spark.range(12).selectExpr("string(id) AS url", "string(id + 1) AS next_url")
-    paths = dict(Chains(links).paths(None, max_hops).select("url", "hops.next_url").collect())
+    paths = dict(Chains(links).paths(max_hops).select("url", "hops.next_url").collect())
     assert paths == {str(n): [*map(str, range(n + 1, 13))][:max_hops] for n in range(12)}
 
 
-def test_only_the_wanted_chains_are_followed_and_their_junction_is_split(spark, as_if_large):
-    links = spark.range(103_000).selectExpr(
+def test_the_junction_of_many_chains_is_split(spark, as_if_large):
+    links = spark.range(0, 3000, numPartitions=8).selectExpr(
         "if(id = 0, 'login', string(id)) AS url", "if(id = 0, 'home', 'login') AS next_url"
     )
-    paths = Chains(links).paths(spark.range(1, 3000).selectExpr("string(id) AS url"), 2)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        paths = Chains(links).paths(2).where("url != 'login'")
     assert paths.groupBy("hops.next_url").count().collect() == [(["login", "home"], 2999)]
-    assert paths.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 1000
+    assert max(Counter(paths.select(F.input_file_name()).collect()).values()) < 1000
+
+
+def test_every_hop_of_long_joining_and_looping_chains_gets_its_position(spark, monkeypatch):
+    onward = {n: n + 1 for n in range(1500)} | {999: 5000, 1499: 1200, 2000: 990, 2001: 2001}
+    links = spark.createDataFrame(onward.items()).selectExpr("string(_1)", "string(_2)")
+    starts, expected = [0, 657, 658, 993, 994, 1000, 1300, 2000, 2001, 7777], []
+    for start in starts:
+        url, steps = start, {}
+        while url is not None and url not in steps:
+            steps[url] = len(steps)
+            expected.append((start, url, steps[url], onward.get(url), onward.get(url) in steps))
+            url = onward.get(url)
+
+    joins = []
+    monkeypatch.setattr(chains, "lookup", lambda *sides: joins.append(1) or lookup(*sides))
+    wanted = spark.range(1).select(F.explode(F.lit(list(map(str, starts)))).alias("start"))
+    ranks = Chains(links.toDF("url", "next_url")).ranks(wanted, F.lit(True))
+    found = ranks.selectExpr("int(start)", "int(url)", "step", "int(next_url)", "loops").collect()
+    assert Counter(found) == Counter(expected)
+    assert len(joins) < 40
 
 
 def test_a_long_chain_and_a_long_loop_are_followed_to_their_ends(spark):
