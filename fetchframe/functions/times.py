@@ -33,6 +33,11 @@ def epoch_micros(time: ColumnOrName) -> Column:
     return (seconds * 1_000_000).cast("bigint")
 
 
+def from_epoch_micros(micros: ColumnOrName) -> Column:
+    """The time so many microseconds after 1970 began."""
+    return instant("1970-01-01") + as_column(micros) * F.expr("INTERVAL 0.000001 SECOND")
+
+
 def time_slot(time: ColumnOrName, width_micros: int) -> Column:
     """The number of the fixed-width slot that holds the time."""
     micros = epoch_micros(time)

@@ -10,17 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fetchframe.functions.times import epoch_micros
+from fetchframe.functions.urls import is_valid_url
 from fetchframe.jobs.workspace import Workspace, queued
 from fetchframe.operators.delivery import send_writes
 from fetchframe.operators.fetch import body_size_and_md5, dead_letters, fetch
 from fetchframe.operators.requests import address
 from fetchframe.options import FetchOptions
-from fetchframe.plans.lineage import discard, materialize
 from fetchframe.protocol import READ_VERBS, WRITE_VERBS
 from fetchframe.sources.tables import DELETED
 from fetchframe.sources.web import Web
-from fetchframe.streaming import confirmations, monitoring, repeats
+from fetchframe.streaming import confirmations, monitoring, repeats, visits
+from fetchframe.streaming.retention import ResponseStore
 from fetchframe.streaming.runner import catch_up
 from fetchframe.streaming.throttle import PacedFetcher, Throttle
 
@@ -36,9 +36,11 @@ def stream_fetch(
     """Fetch reads as they arrive, and append their typed responses to ``responses``."""
     work = Workspace(spark, inputs, output, web, settings)
     responses, servers = work.table("responses"), work.web(follow_redirects=False)
+    segments = work.table("segments")
 
     def fetch_batch(reads: DataFrame, batch_id: int) -> None:
-        responses.append(fetch(reads, servers), batch_id)
+        if not responses.has_batch(batch_id):
+            responses.append(fetch(reads, servers, segments=segments), batch_id)
 
     catch_up(queued(work.stream("requests", batches), READ_VERBS), fetch_batch, work.checkpoint)
     answer = ["outcome", "status", "content_type", *body_size_and_md5()]
@@ -87,7 +89,7 @@ def stream_adaptive_throttle(
     later run sends them.
     """
     work = Workspace(spark, inputs, output, web, settings)
-    tables = map(work.table, ("responses", "limits", "held"))
+    tables = map(work.table, ("responses", "limits", "held", "segments"))
     fetcher = PacedFetcher(throttle, work.web(follow_redirects=False), *tables)
     reads = queued(work.stream("requests", batches), READ_VERBS)
     catch_up(reads, fetcher.fetch_batch, work.checkpoint)
@@ -98,31 +100,32 @@ def stream_adaptive_throttle(
 
 
 def stream_suppress_repeats(
-    spark: SparkSession, inputs: str, output: str | None = None, batches: int = 3, **settings
+    spark: SparkSession,
+    inputs: str,
+    output: str | None = None,
+    batches: int = 3,
+    horizon: str = "",
+    **settings,
 ) -> DataFrame:
     """Let no identical read pass twice within ``cache_ttl_ms``. Nothing is sent.
 
-    The requests that pass are appended to ``passed``, and every verdict to ``decisions``.
+    The requests that pass are appended to ``passed``, and every verdict to ``decisions``. A
+    ``horizon`` such as "1 day" bounds the state, at the price of dropping reads that come later.
     """
     work = Workspace(spark, inputs, output)
-    decisions, passed = work.table("decisions", (F.col("slot"),) * 2), work.table("passed")
+    decisions, passed = work.table("decisions"), work.table("passed")
     ttl_ms = FetchOptions.from_session(spark, **settings).cache_ttl_ms
     described = ["request_id", "verb", "full_url", "queued_at", "passed"]
 
-    def decide_batch(reads: DataFrame, batch_id: int) -> None:
-        candidates = reads.select("*")
-        if decisions.exists():
-            earlier = decisions.read(during=repeats.neighbouring_slots(reads)).where("passed")
-            candidates = materialize(repeats.still_open(reads, earlier, ttl_ms))
-        decided = repeats.decide_repeats(reads, candidates, ttl_ms)
-        decided = decisions.append(decided.select(*described, *repeats.CELL), batch_id)
-        winners = reads.join(decided.where("passed"), "request_id", "left_semi")
-        passed.append(winners.drop(*repeats.CELL), batch_id)
-        discard(candidates)
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        decided = repeats.decided(batch)
+        decisions.append(decided.select(*described), batch_id)
+        passed.append(decided.where("passed").drop("passed"), batch_id)
 
-    reads = queued(work.stream("requests", batches), READ_VERBS, valid=True)
-    catch_up(repeats.in_cells(reads, ttl_ms), decide_batch, work.checkpoint)
-    return decisions.read().select(*described)
+    valid = address(work.stream("requests", batches).where(is_valid_url("url")))
+    reads = valid.where(F.col("verb").isin(*READ_VERBS))
+    catch_up(repeats.suppress_repeats(reads, ttl_ms, horizon), store_batch, work.checkpoint)
+    return decisions.read()
 
 
 def stream_confirm_writes(
@@ -134,30 +137,35 @@ def stream_confirm_writes(
 ) -> DataFrame:
     """Keep ``verdicts``: whether each queued write was accepted within the deadline.
 
-    A write is stored as unconfirmed when it arrives, and revised whenever a confirmation comes. The
-    accepted attempts are kept in ``attempts``, as their write may be still to come.
+    A write is stored as unconfirmed when it arrives, and revised whenever a confirmation comes.
     """
     work = Workspace(spark, inputs, output)
-    verdicts = work.table("verdicts", (epoch_micros("queued_at"),) * 2)
-    attempts = work.table("attempts", (epoch_micros("sent_at"),) * 2)
-
-    def revise_batch(events: DataFrame, batch_id: int) -> None:
-        queuing, sending = confirmations.reach(events, deadline_seconds)
-        new = attempts.append(events.where("sent_at IS NOT NULL").drop("queued_at"), batch_id)
-        writes = events.where("queued_at IS NOT NULL")
-        if verdicts.exists():
-            stored = verdicts.read(new.select("request_id"), during=queuing)
-            writes = writes.unionByName(stored, allowMissingColumns=True)
-        revised = confirmations.verdicts(writes, attempts.read(during=sending), deadline_seconds)
+    verdicts = work.table("verdicts")
+
+    def store_batch(revised: DataFrame, batch_id: int) -> None:
         verdicts.upsert(revised, ["request_id"], batch_id)
 
-    # A redelivered write only renews its verdict, so this stream needs no state at all.
     writes = address(work.stream("requests", batches)).where(F.col("verb").isin(*WRITE_VERBS))
-    events = confirmations.writes_and_attempts(writes, work.stream("send_log", batches))
-    catch_up(events, revise_batch, work.checkpoint)
+    revisions = confirmations.verdicts(writes, work.stream("send_log", batches), deadline_seconds)
+    catch_up(revisions, store_batch, work.checkpoint, "update")
     return verdicts.read()
 
 
+def stream_retain_responses(
+    spark: SparkSession, inputs: str, output: str | None = None, batches: int = 3, days: int = 7
+) -> DataFrame:
+    """Keep ``exchanges``: the last ``days`` of the stream, and each URL's newest download.
+
+    Each distinct payload is in ``payloads`` once, for as long as a kept exchange has it.
+    """
+    work = Workspace(spark, inputs, output)
+    store = ResponseStore(work.table("exchanges"), work.table("payloads"), days)
+    log = work.stream("raw_responses", batches)
+    catch_up(log, lambda batch, _: store.take_in(batch), work.checkpoint)
+    exchange = ["response_id", "url", "fetched_at", "status"]
+    return store.report().select(*exchange, "kept_as", "payload_bytes", "payload_md5", "n_sharing")
+
+
 def stream_latest_responses(
     spark: SparkSession, inputs: str, output: str | None = None, batches: int = 3
 ) -> DataFrame:
@@ -208,20 +216,13 @@ def stream_caller_sessions(
 ) -> DataFrame:
     """Keep ``sessions``: the visits of one caller to one origin, with their size and failures.
 
-    A late exchange can join two sessions. A batch reads the sessions around its own times, and
-    rewrites only those that it touches.
+    A late exchange can join two sessions. A batch writes only the sessions that it changes.
     """
     work = Workspace(spark, inputs, output)
-    sessions = work.table("sessions", (epoch_micros("started_at"), epoch_micros("ended_at")))
-    moment, gap = epoch_micros("fetched_at"), gap_seconds * 1_000_000
-
-    def store_batch(visits: DataFrame, batch_id: int) -> None:
-        first, last = visits.agg(F.min(moment) - gap, F.max(moment) + gap).first()
-        nearby = None
-        if first is not None and sessions.exists():
-            nearby = sessions.read(visits.select(*monitoring.VISITOR), during=(first, last))
-        changes = monitoring.session_changes(visits, nearby, gap_seconds)
-        sessions.upsert(changes, monitoring.SESSION, batch_id)
-
-    catch_up(monitoring.visits(work.stream("raw_responses", batches)), store_batch, work.checkpoint)
+    sessions, log = work.table("sessions"), work.stream("raw_responses", batches)
+
+    def store_batch(changes: DataFrame, batch_id: int) -> None:
+        sessions.upsert(changes, visits.SESSION, batch_id)
+
+    catch_up(visits.session_changes(log, gap_seconds), store_batch, work.checkpoint)
     return sessions.read()

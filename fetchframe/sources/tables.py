@@ -1,18 +1,20 @@
 """Output tables that survive a stop at any moment.
 
 Each write goes to a new Parquet folder ``commit=<n>`` and counts once its marker file is in place.
-Nothing is overwritten or deleted, so a failed write cannot harm what was stored before.
+Nothing is overwritten, so a failed write cannot harm what was stored before. A marker describes the
+whole table, so opening one costs the same after any number of commits.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 from contextlib import closing
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from itertools import count, takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +23,8 @@ from fetchframe.plans.lineage import file_system
 
 # In an upsert, a row where this column is true removes its key.
 DELETED = "_deleted"
-# Upserts are merged when they are read, so they are folded into one commit now and then.
+# Upserts are merged when they are read, so they are folded into one commit after at least so many.
+# The intervals grow with the table's age, which keeps all the rewriting in proportion to its size.
 _MAX_MERGED_COMMITS = 50
 _MARKER = "_commit.json"
 # Parquet would buffer a hundred rows before it first looks at their size; a row can be a download.
@@ -30,19 +33,24 @@ WIDE_ROWS = {"parquet.page.size.row.check.min": "1"}
 
 @dataclass(frozen=True)
 class _Commit:
-    """The content of a marker file. A ``whole`` commit makes all earlier ones obsolete."""
+    """The content of a marker file.
+
+    The table consists of the folders from ``first`` to ``number``, but for the ``failed`` ones. If
+    it is partitioned, ``replaced`` has the commit of each partition written since the first.
+    """
 
     number: int
     schema: dict
+    first: int
+    failed: list[int] = field(default_factory=list)
+    replaced: dict[str, int] = field(default_factory=dict)
     whole: bool = False
     keys: list[str] | None = None
     partition_by: str | None = None
     batch_id: int | None = None
-    emptied: list[str] | None = None
-    span: list[int] | None = None
 
-    def may_overlap(self, low: int, high: int) -> bool:
-        return self.span is None or bool(self.span) and self.span[0] <= high and low <= self.span[1]
+    def parts(self) -> list[int]:
+        return sorted(set(range(self.first, self.number + 1)).difference(self.failed))
 
 
 class Table:
@@ -50,18 +58,14 @@ class Table:
 
     Every write returns the rows that it stored, read back from their files. With a ``batch_id``
     that the newest commit has already, a write is a replayed stream batch and is not repeated.
-
-    ``span`` gives the first and last moment of a row as whole numbers. Each commit then notes the
-    range that it covers, and ``read(during=...)`` opens no others. A row that replaces or deletes
-    another must cover its moments.
     """
 
-    def __init__(self, spark: SparkSession, path: str, span: tuple[Column, Column] | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._files, self._as_path = file_system(spark, self.path)
-        self._span = span
-        self._known: list[_Commit] = []
+        self._known: _Commit | None = None
+        self._written: list[int] = []
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make the rows the whole table."""
@@ -79,49 +83,51 @@ class Table:
 
     def replace_partition(self, rows: DataFrame, column: str, value: str) -> DataFrame:
         """Make the rows, which all have this value in the column, that whole partition."""
-        return self._commit(rows, partition_by=column, emptied=[f"{column}={value}"])
+        return self._commit(rows, partition=f"{column}={value}", partition_by=column)
 
     def compact(self) -> DataFrame:
         """Fold all commits into one. The older folders are then unused and can be removed."""
-        rows, last = self.read(), self._commits()[-1]
+        rows, last = self.read(), self._newest()
         kept = {"partition_by": last.partition_by, "batch_id": last.batch_id}
         return self._commit(rows, whole=True, **kept)
 
+    def vacuum(self) -> None:
+        """Remove the unused folders that this object wrote, and with them its earlier results."""
+        first = self._newest().first if self._written else 0
+        while self._written and self._written[0] < first:
+            self._files.delete(self._as_path(self._folder(self._written.pop(0))), True)
+
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._commits())
+        return self._newest() is not None
 
     def version(self) -> int:
         """The number of the newest commit, 0 if there is none."""
-        return self._commits()[-1].number if self.exists() else 0
+        return self._known.number if self.exists() else 0
 
-    def read(
-        self, matching: DataFrame | None = None, during: tuple[int, int] | None = None
-    ) -> DataFrame:
-        """The current rows.
+    def n_commits(self) -> int:
+        """How many commits a read merges."""
+        return len(self._known.parts()) if self.exists() else 0
+
+    def has_batch(self, batch_id: int | None) -> bool:
+        """Whether this stream batch is the one that was stored last."""
+        return batch_id is not None and self.exists() and self._known.batch_id == batch_id
 
-        They can be narrowed to those whose key columns equal those of a ``matching`` row, and to
-        those whose span overlaps the range ``during``.
-        """
-        commits = self._commits()
-        if not commits:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose key columns equal those of a ``matching`` row."""
+        if (last := self._newest()) is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        last = commits[-1]
-        if during:
-            commits = [commit for commit in commits if commit.may_overlap(*during)] or [last]
-        fields = [field for field in StructType.fromJson(last.schema) if field.name != DELETED]
+        fields = [one for one in StructType.fromJson(last.schema) if one.name != DELETED]
         stored = StructType(fields[:]).add(DELETED, "boolean").add("commit", "integer")
         reader = self.spark.read.schema(stored).option("basePath", self.path)
-        rows = reader.parquet(*self._data_folders(commits))
+        rows = reader.parquet(*self._data_folders(last))
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if last.keys and len(commits) > 1:
-            rows = _newest_per_key(rows, last.keys, commits[0].number)
+            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
+        if last.keys and last.first < last.number:
+            rows = _newest_per_key(rows, last.keys, last.first)
         if last.keys:
             rows = rows.where(~F.col(DELETED).eqNullSafe(True))
-        if during:
-            rows = rows.where((self._span[0] <= during[1]) & (self._span[1] >= during[0]))
-        return rows.select(*(f"`{field.name}`" for field in fields))
+        return rows.select(*(f"`{one.name}`" for one in fields))
 
     def missing(self, rows: DataFrame, key: str | list[str], done: str = "true") -> DataFrame:
         """The rows whose key has no stored row that meets the SQL condition ``done``."""
@@ -134,68 +140,73 @@ class Table:
         return self._folder(self.version())
 
     def _change(self, rows: DataFrame, keys: list[str] | None, batch_id: int | None) -> DataFrame:
-        if commits := self._commits():
-            last = commits[-1]
-            if batch_id is not None and batch_id == last.batch_id:
-                return self.spark.read.schema(rows.schema).parquet(self._folder(last.number))
+        if self.has_batch(batch_id):
+            return self.spark.read.schema(rows.schema).parquet(self.newest_folder())
+        if last := self._newest():
             if not last.whole and keys != last.keys:
                 raise ValueError(f"compact {self.path} before changing it by other keys")
-            if keys and not self._span and len(commits) >= _MAX_MERGED_COMMITS:
+            if keys and self.n_commits() >= max(_MAX_MERGED_COMMITS, last.first // 2):
                 self.compact()
         return self._commit(rows, keys=keys, batch_id=batch_id)
 
-    def _commit(self, rows: DataFrame, **facts) -> DataFrame:
-        number = max([self.version(), *self._unknown_numbers()]) + 1
+    def _commit(self, rows: DataFrame, partition: str | None = None, **facts) -> DataFrame:
+        last, failed = self._newest(), self._later_numbers()
+        number = max([self.version(), *failed]) + 1
         folder = self._folder(number)
         rows.write.options(**WIDE_ROWS).parquet(folder, partitionBy=facts.get("partition_by"))
-        written = self.spark.read.schema(rows.schema).parquet(folder)
-        if self._span:
-            low, high = written.agg(F.min(self._span[0]), F.max(self._span[1])).first()
-            facts["span"] = [] if low is None else [low, high]
-        commit = _Commit(number, rows.schema.jsonValue(), **facts)
-
+        self._written.append(number)
+
+        parts = {"first": number, "replaced": {}}
+        if last and not facts.get("whole"):
+            parts = {"first": last.first, "failed": last.failed + failed, "replaced": last.replaced}
+        if partition:
+            parts["replaced"] = parts["replaced"] | {partition: number}
+        commit = _Commit(number, rows.schema.jsonValue(), **parts, **facts)
         draft = self._as_path(f"{folder}/_draft")
         with closing(self._files.create(draft, False)) as stream:
             stream.write(json.dumps(asdict(commit)).encode())
         if not self._files.rename(draft, self._as_path(f"{folder}/{_MARKER}")):
             raise OSError(f"could not commit {folder}")
-        return written
+        self._known = commit
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def _commits(self) -> list[_Commit]:
-        """The finished commits that make up the table, oldest first. Each marker is read once."""
-        newer = []
-        for number in reversed(self._unknown_numbers()):
+    def _newest(self) -> _Commit | None:
+        """The last finished commit. No earlier marker is ever opened."""
+        for number in reversed(self._later_numbers()):
             marker = self._as_path(f"{self._folder(number)}/{_MARKER}")
             if self._files.exists(marker):
                 with closing(self._files.open(marker)) as stream:
-                    newer.append(_Commit(**json.loads(stream.readAllBytes())))
-                if newer[-1].whole:
-                    self._known = []
-                    break
-        self._known += reversed(newer)
+                    self._known = _Commit(**json.loads(stream.readAllBytes()))
+                break
         return self._known
 
-    def _unknown_numbers(self) -> list[int]:
-        """The folders after the known commits. Numbers have no gaps, so one listing is enough."""
+    def _later_numbers(self) -> list[int]:
+        """The folders after the known commit. Numbers have no gaps, so one listing is enough."""
 
         def is_there(number: int) -> bool:
             return self._files.exists(self._as_path(self._folder(number)))
 
-        if self._known and is_there(self._known[-1].number):
-            return list(takewhile(is_there, count(self._known[-1].number + 1)))
-        self._known = []
-        return sorted(int(path.rpartition("=")[2]) for path in self._glob(f"{self.path}/commit=*"))
-
-    def _data_folders(self, commits: list[_Commit]) -> list[str]:
+        if self._known and is_there(self._known.number):
+            return list(takewhile(is_there, count(self._known.number + 1)))
+        self._known = None
+        found = self._files.globStatus(self._as_path(f"{self.path}/commit=*"))
+        if not found:
+            return []
+        # As one text, since each entry would otherwise cost its own calls into the JVM.
+        as_text = self.spark._jvm.org.apache.commons.lang3.ArrayUtils.toString
+        paths = as_text(self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
+        return sorted(map(int, re.findall(r"/commit=(\d+)[,}]", paths)))
+
+    def _data_folders(self, last: _Commit) -> list[str]:
         """The folders of the commits; of a partitioned table, each partition's newest folder."""
-        folders = [self._folder(commit.number) for commit in commits]
-        column = commits[-1].partition_by
-        if column is None or len(folders) == 1:
+        folders = list(map(self._folder, last.parts()))
+        if last.partition_by is None or len(folders) == 1:
             return folders
         newest = {}
-        for commit, folder in zip(commits, folders):
-            newest |= dict.fromkeys(commit.emptied or ())
-            newest |= {path.rpartition("/")[2]: path for path in self._glob(f"{folder}/{column}=*")}
+        for number in sorted({last.first, *last.replaced.values()}):
+            newest |= {name: None for name, holder in last.replaced.items() if holder == number}
+            paths = self._glob(f"{self._folder(number)}/{last.partition_by}=*")
+            newest |= {path.rpartition("/")[2]: path for path in paths}
         return list(filter(None, newest.values())) or folders[-1:]
 
     def _folder(self, number: int) -> str:

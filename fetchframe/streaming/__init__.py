@@ -1,5 +1,6 @@
 """Streams of requests and exchanges, kept in tables that survive restarts.
 
-Rows may be redelivered or arrive at any later time and still count exactly once. That rules out
-watermarks: state lives on disk in RocksDB, partitioned by key, and grows with the ids seen.
+Rows may be redelivered or arrive at any later time and still count exactly once. What a stream must
+remember is keyed state in RocksDB, so a late row costs a lookup and opens no stored table. That
+state grows with the ids seen, unless a stream is given a horizon.
 """

@@ -1,7 +1,7 @@
 """Matching a stream of queued writes with a stream of delivery attempts.
 
-Either side may come first, by any length of time. Both are therefore kept in tables and not in
-the state of a join, and a batch reads only the commits around the times that it brings.
+Either side may come first, by any length of time. Both meet in the state of an aggregate, under the
+request's id and a slot of time as long as the deadline, so no group outgrows two such slots.
 """
 
 from __future__ import annotations
@@ -9,40 +9,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fetchframe.functions.times import epoch_micros, plus_seconds
-from fetchframe.plans.joins import lookup
+from fetchframe.functions.times import plus_seconds, time_slot
 
 
-def writes_and_attempts(writes: DataFrame, send_log: DataFrame) -> DataFrame:
-    """One stream of writes, which have ``queued_at``, and accepted attempts, with ``sent_at``."""
-    accepted = send_log.where(F.col("status").between(200, 299))
-    return writes.select("request_id", "queued_at").unionByName(
-        accepted.select("request_id", "sent_at", "attempt"), allowMissingColumns=True
-    )
-
-
-def reach(events: DataFrame, deadline_seconds: int) -> list[tuple[int, int]]:
-    """In microseconds, when the writes that a batch affects were queued, and when confirmed."""
-    moment = epoch_micros(F.coalesce("queued_at", "sent_at"))
-    first, last = (end or 0 for end in events.agg(F.min(moment), F.max(moment)).first())
-    deadline = deadline_seconds * 1_000_000
-    return [(first - deadline, last), (first - deadline, last + deadline)]
+def verdicts(writes: DataFrame, send_log: DataFrame, deadline_seconds: int) -> DataFrame:
+    """For each distinct write, whether an accepted attempt confirms it in time; the earliest wins.
 
-
-def verdicts(writes: DataFrame, attempts: DataFrame, deadline_seconds: int) -> DataFrame:
-    """For each distinct write, whether an attempt confirms it in time; the earliest one wins."""
-    writes = writes.select("request_id", "queued_at").distinct()
-    deadline = plus_seconds("queued_at", F.lit(deadline_seconds))
-    firsts = (
-        lookup(attempts, writes, "request_id", "inner")
-        .where(F.col("sent_at").between(F.col("queued_at"), deadline))
-        .groupBy("request_id")
-        .agg(F.min(F.struct("sent_at", "attempt")).alias("first"))
+    In update mode a write's verdict comes when the write does, and again with each such attempt.
+    """
+    width = deadline_seconds * 1_000_000 + 1
+    queued = writes.select("request_id", time_slot("queued_at", width).alias("slot"), "queued_at")
+    own = time_slot("sent_at", width)
+    accepted = send_log.where(F.col("status").between(200, 299)).select(
+        "request_id",
+        F.explode(F.array(own - 1, own)).alias("slot"),
+        F.struct("sent_at", "attempt").alias("accepted"),
+    )
+    met = (
+        queued.unionByName(accepted, allowMissingColumns=True)
+        .groupBy("request_id", "slot")
+        .agg(F.min("queued_at").alias("queued_at"), F.collect_set("accepted").alias("accepted"))
     )
-    return writes.join(firsts, "request_id", "left").select(
+    start, end = F.col("queued_at"), plus_seconds("queued_at", F.lit(deadline_seconds))
+    first = F.array_min(F.filter("accepted", lambda one: one["sent_at"].between(start, end)))
+    return met.where(start.isNotNull()).select(
         "request_id",
         "queued_at",
-        F.col("first").isNotNull().alias("confirmed"),
-        F.col("first.sent_at").alias("confirmed_at"),
-        "first.attempt",
+        first.isNotNull().alias("confirmed"),
+        first["sent_at"].alias("confirmed_at"),
+        first["attempt"].alias("attempt"),
     )

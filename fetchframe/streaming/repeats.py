@@ -1,63 +1,92 @@
-"""Holding back reads that repeat an identical one from a moment before or after."""
+"""Holding back reads that repeat an identical one from a moment before or after.
+
+Only ids and times go to the state, in one row per request and Arrow batch, so a busy request costs
+its task sixteen bytes a read. The reads themselves bypass it and meet their verdicts by id.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from bisect import bisect_right, insort
+from collections.abc import Iterator
+from functools import cache
 
-from fetchframe.functions.times import millis_between, time_slot
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
+
+from fetchframe.functions.times import epoch_micros
 from fetchframe.operators.requests import request_key
-from fetchframe.plans.joins import lookup
-
-CELL = ["request_key", "slot"]
-
-
-def in_cells(reads: DataFrame, ttl_ms: int) -> DataFrame:
-    """Add the ``CELL`` columns: a slot is so narrow that at most one identical read can pass."""
-    slot = time_slot("queued_at", (ttl_ms + 1) * 1000)
-    return reads.withColumns({"request_key": request_key(reads), "slot": slot})
+from fetchframe.plans.copies import drop_copies, thin_copies
+from fetchframe.streaming.state import Blocks, pre_aggregate
 
+# A block of the state spans the time in which at most so many identical reads can pass.
+_PASSES_PER_BLOCK = 1024
 
-def neighbouring_slots(reads: DataFrame) -> tuple[int, int]:
-    """The range of slots in which a read that is close to one of these can lie."""
-    first, last = reads.agg(F.min("slot"), F.max("slot")).first()
-    return (first or 0) - 1, (last or 0) + 1
 
-
-def still_open(reads: DataFrame, passed: DataFrame, ttl_ms: int) -> DataFrame:
-    """The reads of a batch that are not close to one that has passed in an earlier batch."""
-    return _clear_of(reads.select(*CELL, "queued_at", "request_id"), passed, ttl_ms)
-
-
-def decide_repeats(reads: DataFrame, candidates: DataFrame, ttl_ms: int) -> DataFrame:
-    """Add ``passed`` to a batch of reads ``in_cells``, of which the candidates are ``still_open``.
+def suppress_repeats(reads: DataFrame, ttl_ms: int, horizon: str = "") -> DataFrame:
+    """A stream of the reads, once each, and of the ids that pass. ``decided`` reads its batches.
 
     No two identical reads within ``ttl_ms`` of each other pass, and a read is held back only for
-    one that does. Only neighbouring slots can clash, so all even slots are decided at once and
-    then all odd ones; no task ever has to walk the whole history of a busy request.
+    one that does, however late it comes. With a ``horizon`` such as "1 day", reads that are later
+    than that are dropped instead, and timers clear all that is known about older ones.
     """
-    candidates = candidates.select(*CELL, "queued_at", "request_id")
-    is_even = F.col("slot").bitwiseAND(1) == 0
-    even = _earliest(candidates.where(is_even))
-    odd = _earliest(_clear_of(candidates.where(~is_even), even, ttl_ms))
-    winners = even.unionByName(odd).select("request_id", F.lit(True).alias("passed"))
-    return reads.join(winners, "request_id", "left").fillna(False, ["passed"])
-
-
-def _earliest(candidates: DataFrame) -> DataFrame:
-    first = F.min_by("request_id", F.struct("queued_at", "request_id"))
-    return candidates.groupBy(*CELL).agg(
-        F.min("queued_at").alias("queued_at"), first.alias("request_id")
-    )
-
-
-def _clear_of(candidates: DataFrame, passed: DataFrame, ttl_ms: int) -> DataFrame:
-    """The candidates that are not close to a passed read. A slot has at most three such reads."""
-    around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
-    neighbours = (
-        passed.withColumn("slot", around)
-        .groupBy(*CELL)
-        .agg(F.collect_list("queued_at").alias("passed_at"))
+    moment = epoch_micros("queued_at")
+    if horizon:
+        timed = thin_copies(reads, "request_id").withColumn("_time", F.timestamp_micros(moment))
+        marked = timed.withWatermark("_time", horizon)
+        once = asking = marked.dropDuplicatesWithinWatermark(["request_id"]).drop("_time")
+    else:
+        # A redelivered read is close to itself or to the one that held it back, so it cannot pass.
+        once, asking = drop_copies(reads, "request_id"), reads
+    asks = asking.select(F.hex(request_key(reads)).alias("key"), "request_id", moment.alias("at"))
+    packed = pre_aggregate(asks, ["key"], ids=("request_id", "list"), times=("at", "list"))
+    passing = packed.groupBy("key").transformWithState(
+        _Gate((ttl_ms + 1) * 1000, forgets=bool(horizon)),
+        "passing_id bigint",
+        "Append",
+        "EventTime" if horizon else "None",
     )
-    close = F.exists("passed_at", lambda at: F.abs(millis_between(at, "queued_at")) <= ttl_ms)
-    return lookup(candidates, neighbours, CELL).where(~close.eqNullSafe(True)).drop("passed_at")
+    return once.unionByName(passing, allowMissingColumns=True)
+
+
+def decided(batch: DataFrame) -> DataFrame:
+    """The reads of a batch of ``suppress_repeats``, each with whether it has ``passed``."""
+    passing = batch.selectExpr("passing_id AS request_id", "true AS passed").dropna()
+    reads = batch.where(F.col("passing_id").isNull()).drop("passing_id")
+    return reads.join(passing, "request_id", "left").fillna(False, ["passed"])
+
+
+class _Gate(StatefulProcessor):
+    """Keeps the times at which a request has passed, in microseconds and at least ``gap`` apart."""
+
+    def __init__(self, gap: int, forgets: bool):
+        self._gap, self._width, self._forgets = gap, gap * _PASSES_PER_BLOCK, forgets
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle, self._blocks = handle, Blocks(handle)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        passes, changed = cache(self._blocks.get), set()
+        for row in rows:
+            for at, request_id in sorted(zip(row.times, row.ids)):
+                low, high = at - self._gap, at + self._gap - 1
+                near = map(passes, {(low + 1) // self._width, high // self._width})
+                if all(bisect_right(times, low) == bisect_right(times, high) for times in near):
+                    insort(passes(at // self._width), at)
+                    changed.add(at // self._width)
+                    yield Row(passing_id=request_id)
+        for block in changed:
+            self._blocks.put(block, passes(block))
+            if self._forgets:
+                self._handle.registerTimer(((block + 1) * self._width + self._gap) // 1000)
+
+    def handleExpiredTimer(
+        self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        self._blocks.put(expiredTimerInfo.getExpiryTimeInMs() * 1000 // self._width - 1, [])
+        return iter(())

@@ -80,8 +80,16 @@ class PacedFetcher:
     No task waits for a pause, however long it is, so the other origins go on meanwhile.
     """
 
-    def __init__(self, throttle: Throttle, web: Web, responses: Table, limits: Table, held: Table):
-        self._throttle, self._web = throttle, web
+    def __init__(
+        self,
+        throttle: Throttle,
+        web: Web,
+        responses: Table,
+        limits: Table,
+        held: Table,
+        segments: Table | None = None,
+    ):
+        self._throttle, self._web, self._segments = throttle, web, segments
         self._responses, self._limits, self._held = responses, limits, held
         if held.exists():
             # The last run may have stopped between sending a held request and releasing it.
@@ -97,7 +105,8 @@ class PacedFetcher:
         limits = self._limits.read() if self._limits.exists() else None
         paced = self._throttle.assign(waiting, limits)
 
-        fetched = fetch(paced.where(is_due).drop("not_before", "was_held"), self._web)
+        due = paced.where(is_due & F.lit(not self._responses.has_batch(batch_id)))
+        fetched = fetch(due.drop("not_before", "was_held"), self._web, segments=self._segments)
         batch = F.lit(self._responses.version()).cast("bigint")
         sent = self._responses.append(fetched.withColumn("stream_batch", batch), batch_id)
         self._limits.upsert(self._throttle.adjust(sent), ["origin"], batch_id)
