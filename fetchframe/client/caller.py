@@ -7,6 +7,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cached_property
+from typing import NamedTuple
 
 from fetchframe import protocol
 from fetchframe.client import sending
@@ -21,6 +22,13 @@ _GROUP_BYTES = 16 << 20
 _LOOK_AHEAD = 4
 
 
+class Ask(NamedTuple):
+    """A request, and the exchange that Spark has joined to it from a recording, if any."""
+
+    request: Request
+    recorded: dict | None = None
+
+
 class Caller:
     """Opens one connection when a task first needs it, and keeps it for all of its batches.
 
@@ -42,30 +50,35 @@ class Caller:
         weakref.finalize(self, connection.close)
         return connection, options
 
-    def reply(self, request: Request) -> Reply | None:
-        """The answer with its body unpacked; None for a null URL or an error that is kept."""
-        connection, options = self._opened
+    def reply(self, ask: Ask) -> Reply | None:
+        """The answer with its body unpacked; None for a null URL or an error that is kept.
+
+        A payload above ``max_value_bytes`` is an error, but if that is kept only the body is None.
+        """
+        (connection, options), request = self._opened, ask.request
         if request.url is None:
             return None
-        if self._proxy_rules is not None:
+        if request.proxy is None and self._proxy_rules is not None:
             request = request._replace(proxy=self._routes.proxy_for(request.url))
-        exchange = sending.send(connection, _with_user_agent(request, options), options)
-        body = exchange.reply and exchange.reply.payload(options.max_body_bytes)
-        if body is not None:
-            return Reply(exchange.reply.status, exchange.reply.raw_headers, body)
-        if options.on_error == "fail":
-            raise TransportError(f"request failed: {exchange.error or protocol.BODY_TOO_LARGE}")
-        return None
-
-    def replies(self, requests: Iterable[Request]) -> Iterator[list[Reply | None]]:
+        if ask.recorded is None:
+            exchange = sending.send(connection, _with_user_agent(request, options), options)
+            reply, error = exchange.reply, exchange.error
+        else:
+            reply, error = _as_recorded(request, ask.recorded)
+        reply = reply and reply._replace(body=reply.payload(options.max_value_bytes))
+        if options.on_error == "fail" and (reply is None or reply.body is None):
+            raise TransportError(f"request failed: {error or protocol.BODY_TOO_LARGE}")
+        return reply
+
+    def replies(self, asks: Iterable[Ask]) -> Iterator[list[Reply | None]]:
         """The replies to concurrent requests, in groups of bounded size.
 
         With the ``cache`` setting on, identical reads of one group are sent once.
         """
         shared, group, size = {}, [], 0
-        for reply in self._in_order(requests, shared):
+        for reply in self._in_order(asks, shared):
             group.append(reply)
-            size += len(reply.body) if reply else 0
+            size += len(reply.body or b"") if reply else 0
             if size >= _GROUP_BYTES:
                 yield group
                 shared.clear()
@@ -73,7 +86,7 @@ class Caller:
         if group:
             yield group
 
-    def _in_order(self, requests: Iterable[Request], shared: dict) -> Iterator[Reply | None]:
+    def _in_order(self, asks: Iterable[Ask], shared: dict) -> Iterator[Reply | None]:
         options, under_way = self._opened[1], deque()
         n_threads = max(options.max_concurrency, 1)
 
@@ -82,21 +95,30 @@ class Caller:
             return first.result() if isinstance(first, Future) else first
 
         with ThreadPoolExecutor(n_threads) as pool:
-            for request in requests:
-                if request in shared:
-                    under_way.append(shared[request])
-                elif n_threads == 1:
-                    under_way.append(self.reply(request))
+            for ask in asks:
+                if ask.recorded is not None:
+                    under_way.append(self.reply(ask))
                 else:
-                    under_way.append(pool.submit(self.reply, request))
-                if options.cache and request.verb in protocol.READ_VERBS:
-                    shared[request] = under_way[-1]
+                    under_way.append(shared.get(ask.request) or pool.submit(self.reply, ask))
+                    if options.cache and ask.request.verb in protocol.READ_VERBS:
+                        shared[ask.request] = under_way[-1]
                 if len(under_way) >= _LOOK_AHEAD * n_threads:
                     yield taken()
             while under_way:
                 yield taken()
 
 
+def _as_recorded(request: Request, recorded: dict) -> tuple[Reply | None, str | None]:
+    if request.proxy and request.proxy.port is None:
+        return None, protocol.UNREADABLE_PROXY_PORT
+    if (request.verb, request.url) != (recorded["verb"], recorded["full_url"]):
+        return None, protocol.NOT_RECORDED
+    if recorded["status"] is None:
+        return None, recorded["error"]
+    lines = tuple(zip(recorded["names"], recorded["texts"]))
+    return Reply(recorded["status"], lines, bytes(recorded["body"])), None
+
+
 def _with_user_agent(request: Request, options: FetchOptions) -> Request:
     """The default goes last, but before the Content-Type that ends the headers of a body."""
     if values_named(request.headers, "User-Agent"):

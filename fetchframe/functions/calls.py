@@ -4,27 +4,36 @@ Each function gives the response as a struct of ``status``, ``content_type``, ``
 ``headers``, ``cookies`` and ``body``; ``headers["..."]`` ignores case. Requests are built and
 responses are read by the same expressions as in ``fetch``; only the sending is Python.
 
-Arguments are columns or column names. Headers, params and fields are maps, or dicts of constants
-and columns. A column by itself does not know its type, so to pass a struct or a list of pairs
-instead, or files that lack a label, also give the table that has them as ``of``.
+Arguments are columns or column names. Headers, params and fields are structs, maps or lists of
+pairs, or dicts of constants and columns. Every function also takes these by keyword:
+
+- ``proxy_rules``: a table like the input of that name. A call and its redirects take the proxy of
+  its first URL. For more than ``MAX_PROXY_RULES``, join them with ``route`` and pass ``proxy``.
+- ``proxy``: a struct of ``proxy_host``, ``proxy_port`` and ``credential_name`` for each row.
+- ``recorded``: the column that ``with_recorded`` has joined. It answers, and nothing is sent.
+- ``partial_only``: the body is wanted only with status 206, as for a byte range.
+- ``of``: the table that has the arguments, which tells their types. Without it, times and bytes in
+  headers and params are spelled as in JSON, and files need all four members.
+- ``connect``: opens a task's connection; the default reaches real servers.
 
 A null URL sends nothing and gives null. Settings are read from the session when the query runs.
 Spark evaluates a call once per mention and also in a ``when`` branch that is not taken, so name the
 result with ``withColumn`` and filter beforehand. For per-origin limits, use ``fetch``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import MapType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from fetchframe import protocol, schemas
-from fetchframe.client.caller import Caller, Connect
-from fetchframe.client.messages import Request
+from fetchframe.client.caller import Ask, Caller, Connect
+from fetchframe.client.messages import Proxy, Request
+from fetchframe.client.routes import Rules
 from fetchframe.client.sockets import SocketConnection
 from fetchframe.functions import headers as response_headers
 from fetchframe.functions.columns import ColumnOrName, as_column, let
@@ -35,59 +44,66 @@ from fetchframe.functions.multipart import (
     multipart_boundary,
     parts_of,
 )
-from fetchframe.functions.pairs import as_pairs, complete_pairs, pair, with_content_type
+from fetchframe.functions.pairs import (
+    as_pairs,
+    complete_pairs,
+    pair,
+    untyped_pairs,
+    with_content_type,
+)
 from fetchframe.functions.text import or_no_bytes
 from fetchframe.functions.urls import form_encode, url_with_params
 
+# Up to so many rules travel with a call to its tasks.
+MAX_PROXY_RULES = 10_000
+
 _NO_FILES = "array<struct<name:string,content:binary,filename:string,content_type:string>>"
 
 
-def http_get(url, headers=None, params=None, *, of=None, connect=SocketConnection) -> Column:
+def http_get(url, headers=None, params=None, **how) -> Column:
     """GET the URL with ``params`` appended."""
-    return _response(_request("GET", of, url, headers, params), connect)
+    return _call("GET", url, headers, params, **how)
 
 
-def http_head(url, headers=None, params=None, *, of=None, connect=SocketConnection) -> Column:
+def http_head(url, headers=None, params=None, **how) -> Column:
     """HEAD the URL: status and headers, with an empty body."""
-    return _response(_request("HEAD", of, url, headers, params), connect)
+    return _call("HEAD", url, headers, params, **how)
 
 
-def http_delete(url, headers=None, params=None, *, of=None, connect=SocketConnection) -> Column:
+def http_delete(url, headers=None, params=None, **how) -> Column:
     """DELETE the URL."""
-    return _response(_request("DELETE", of, url, headers, params), connect)
+    return _call("DELETE", url, headers, params, **how)
 
 
 def http_post(url, headers=None, params=None, body=None, content_type=None, **how) -> Column:
-    """POST a binary or text body. ``of`` and ``connect`` are as for ``http_get``."""
-    return _with_body("POST", url, headers, params, body, content_type, **how)
+    """POST a binary or text body."""
+    return _call("POST", url, headers, params, body, content_type, **how)
 
 
 def http_put(url, headers=None, params=None, body=None, content_type=None, **how) -> Column:
-    """PUT a binary or text body. ``of`` and ``connect`` are as for ``http_get``."""
-    return _with_body("PUT", url, headers, params, body, content_type, **how)
+    """PUT a binary or text body."""
+    return _call("PUT", url, headers, params, body, content_type, **how)
 
 
 def http_patch(url, headers=None, params=None, body=None, content_type=None, **how) -> Column:
-    """PATCH with a binary or text body. ``of`` and ``connect`` are as for ``http_get``."""
-    return _with_body("PATCH", url, headers, params, body, content_type, **how)
+    """PATCH with a binary or text body."""
+    return _call("PATCH", url, headers, params, body, content_type, **how)
 
 
-def http_post_form(url, params=None, headers=None, *, of=None, connect=SocketConnection) -> Column:
+def http_post_form(url, params=None, headers=None, *, of=None, **how) -> Column:
     """POST ``params`` as a URL-encoded form."""
     form = form_encode(_pairs(params, of, "params")), F.lit(protocol.FORM_TYPE)
-    return _response(_request("POST", of, url, headers, None, *form), connect)
+    return _call("POST", url, headers, None, *form, of=of, **how)
 
 
-def http_post_multipart(
-    url, files=None, fields=None, headers=None, *, of=None, connect=SocketConnection
-) -> Column:
+def http_post_multipart(url, files=None, fields=None, headers=None, *, of=None, **how) -> Column:
     """POST an array of ``(name, content, filename, content_type)`` files and form fields."""
     files = F.array().cast(_NO_FILES) if files is None else as_column(files)
     members = FILE_MEMBERS if of is None else of.select(files).schema[0].dataType.elementType.names
     parts = parts_of(files, members, _pairs(fields, of, "fields"))
     boundary = multipart_boundary(parts)
     upload = multipart_body(parts, boundary), F.concat(F.lit(protocol.MULTIPART_TYPE), boundary)
-    return _response(_request("POST", of, url, headers, None, *upload), connect)
+    return _call("POST", url, headers, None, *upload, of=of, **how)
 
 
 def storable(response: ColumnOrName) -> Column:
@@ -95,42 +111,67 @@ def storable(response: ColumnOrName) -> Column:
     return as_column(response).cast(StructType.fromDDL(schemas.STORED_RESPONSE))
 
 
-def _with_body(verb: str, *arguments, of=None, connect: Connect = SocketConnection) -> Column:
-    return _response(_request(verb, of, *arguments), connect)
-
-
-def _request(verb: str, of, url, headers, params, body=None, content_type=None) -> Column:
+def rules_for_calls(rules: DataFrame | None) -> Rules | None:
+    """Proxy rules by prefix. Of several with one prefix, that with the smallest name counts."""
+    if rules is None:
+        return None
+    in_order = rules.orderBy(F.desc("rule_name")).take(MAX_PROXY_RULES + 1)
+    if len(in_order) > MAX_PROXY_RULES:
+        raise ValueError("too many proxy rules; join them with route, and pass each call its proxy")
+    return {rule.url_prefix: (rule.proxy, rule.credential_name) for rule in in_order}
+
+
+def _call(
+    verb: str,
+    url,
+    headers,
+    params,
+    body=None,
+    content_type=None,
+    *,
+    proxy_rules: DataFrame | None = None,
+    proxy: ColumnOrName | None = None,
+    recorded: ColumnOrName | None = None,
+    partial_only: bool = False,
+    of: DataFrame | None = None,
+    connect: Connect = SocketConnection,
+) -> Column:
     lines = _pairs(headers, of, "headers")
     if verb in protocol.BODY_VERBS:
         lines = with_content_type(lines, F.lit("") if content_type is None else content_type)
-    return F.struct(
-        F.lit(verb).alias("verb"),
-        url_with_params(url, _pairs(params, of, "params")).alias("url"),
-        lines.alias("headers"),
-        (F.lit(b"") if body is None else or_no_bytes(as_column(body).cast("binary"))).alias("body"),
-    )
+    arguments = {
+        "url": url_with_params(url, _pairs(params, of, "params")),
+        "headers": lines,
+        "body": F.lit(b"") if body is None else or_no_bytes(as_column(body).cast("binary")),
+        "proxy": proxy,
+        "recorded": recorded,
+    }
+
+    def as_ask(row: dict) -> Ask:
+        lines = tuple((line["name"], line["value"]) for line in row["headers"])
+        how = {"proxy": Proxy.of(row.get("proxy")), "partial_only": partial_only}
+        return Ask(Request(verb, row["url"], lines, row["body"], **how), row.get("recorded"))
+
+    given = (as_column(value).alias(name) for name, value in arguments.items() if value is not None)
+    return _response(F.struct(*given), as_ask, Caller(connect, rules_for_calls(proxy_rules)))
 
 
 def _pairs(value: Any, of: DataFrame | None, label: str) -> Column:
     if value is None or isinstance(value, dict):
         items = (pair(name, F.lit(item)) for name, item in (value or {}).items())
         return complete_pairs(F.array(*items).cast(schemas.PAIRS))
-    any_map = MapType(StringType(), StringType())
-    kind = any_map if of is None else of.select(value).schema[0].dataType
-    return as_pairs(as_column(value), kind, label)
+    if of is None:
+        return untyped_pairs(value)
+    return as_pairs(as_column(value), of.select(value).schema[0].dataType, label)
 
 
-def _response(request: Column, connect: Connect) -> Column:
+def _response(arguments: Column, as_ask: Callable[[dict], Ask], caller: Caller) -> Column:
     reply_type = StructType.fromDDL(f"status int, raw_headers {schemas.PAIRS}, body binary")
-    arrow_type, caller = to_arrow_type(reply_type), Caller(connect)
-
-    def as_request(row: dict) -> Request:
-        lines = tuple((line["name"], line["value"]) for line in row["headers"])
-        return Request(row["verb"], row["url"], lines, row["body"])
+    arrow_type = to_arrow_type(reply_type)
 
     def send(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for replies in caller.replies(map(as_request, batch.to_pylist())):
+            for replies in caller.replies(map(as_ask, batch.to_pylist())):
                 yield pa.array(replies, arrow_type)
 
     def shaped(reply: Column) -> Column:
@@ -145,5 +186,5 @@ def _response(request: Column, connect: Connect) -> Column:
         )
         return F.when(reply.isNotNull(), response.cast(StructType.fromDDL(schemas.RESPONSE)))
 
-    sent = F.arrow_udf(send, reply_type).asNondeterministic()(request)
+    sent = F.arrow_udf(send, reply_type).asNondeterministic()(arguments)
     return let(sent, shaped).alias("response")

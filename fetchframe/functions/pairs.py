@@ -11,6 +11,9 @@ from fetchframe.functions.text import is_any_of, non_empty
 from fetchframe.protocol import BINARY_TYPE
 from fetchframe.schemas import PAIRS
 
+# The JSON up to the next number outside strings, and that number. Quoted, it keeps every digit.
+_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d.eE+-]++)'
+
 
 def pair(name: str, value: Column) -> Column:
     """One pair with a fixed name."""
@@ -50,6 +53,18 @@ def as_pairs(value: Column, kind: DataType, label: str) -> Column:
     return complete_pairs(items.cast(PAIRS))
 
 
+def untyped_pairs(value: ColumnOrName) -> Column:
+    """``as_pairs`` where the type is not known. JSON is the form that all three have in common."""
+    text = F.regexp_replace(F.to_json(value, {"ignoreNullFields": "false"}), _NUMBER, '$1"$2"')
+
+    def as_pair(item: Column) -> Column:
+        return F.struct(*(F.get(F.map_values(item), index) for index in range(2)))
+
+    listed = F.transform(F.from_json(text, "array<map<string,string>>"), as_pair).cast(PAIRS)
+    named = F.map_entries(F.from_json(text, "map<string,string>")).cast(PAIRS)
+    return complete_pairs(F.when(text.startswith("["), listed).otherwise(named))
+
+
 @built_once
 def values_named(pairs: ColumnOrName, name: str) -> Column:
     """The non-null values of the pairs with this name in any case, in order."""

@@ -1,7 +1,8 @@
 """Jobs that send the queue, the forms and the uploads with the per-row functions.
 
 They take ``connect`` where other jobs take ``web``. By default the calls are answered from the
-recording among the inputs; pass ``SocketConnection`` to reach real servers.
+recording among the inputs, which Spark joins to their rows as the column ``recorded``. Pass
+``SocketConnection`` to reach real servers; that column is then null.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetchframe.client.caller import Connect
+from fetchframe.client.sockets import SocketConnection
 from fetchframe.functions.calls import (
+    MAX_PROXY_RULES,
     http_delete,
     http_get,
     http_head,
@@ -23,42 +26,54 @@ from fetchframe.functions.calls import (
     http_post_multipart,
     http_put,
 )
+from fetchframe.functions.ranges import range_header
+from fetchframe.functions.urls import is_valid_url
 from fetchframe.jobs.workspace import EGRESS_PROXY, Workspace, queued
-from fetchframe.operators.fetch import head_summary, size_and_md5
+from fetchframe.operators.archives import captured_type, is_usable_range, split_captures
+from fetchframe.operators.fetch import head_summary, size_and_md5, with_recorded
+from fetchframe.operators.proxies import PROXY_COLUMNS, route
 from fetchframe.options import SETTING_PREFIX, FetchOptions, session_settings
+from fetchframe.plans.joins import latest_per_key
 from fetchframe.plans.lineage import materialize
-from fetchframe.protocol import READ_VERBS
+from fetchframe.protocol import GONE_STATUSES, READ_VERBS
 from fetchframe.sources.exports import replacing
 from fetchframe.sources.inputs import read_input
 from fetchframe.sources.recorded import RecordedWeb
-from fetchframe.sources.shards import ShardedReplies
+from fetchframe.sources.recorded_archives import RecordedArchives
 from fetchframe.sql import register
 
 _RESPONSE_PER_ROW = """
 WITH calls (source, id, call_kind, response) AS (
-    SELECT 'requests', request_id, verb, http_get(url, headers, params)
+    SELECT 'requests', request_id, verb,
+        http_get(url, headers, params, recorded => recorded)
     FROM requests WHERE verb = 'GET'
     UNION ALL
-    SELECT 'requests', request_id, verb, http_head(url, params => params, headers => headers)
+    SELECT 'requests', request_id, verb,
+        http_head(url, params => params, headers => headers, recorded => recorded)
     FROM requests WHERE verb = 'HEAD'
     UNION ALL
-    SELECT 'requests', request_id, verb, http_delete(url, headers, params => params)
+    SELECT 'requests', request_id, verb,
+        http_delete(url, headers, params => params, recorded => recorded)
     FROM requests WHERE verb = 'DELETE'
     UNION ALL
-    SELECT 'requests', request_id, verb, http_post(url, headers, params, body, content_type)
+    SELECT 'requests', request_id, verb,
+        http_post(url, headers, params, body, content_type, recorded => recorded)
     FROM requests WHERE verb = 'POST'
     UNION ALL
-    SELECT 'requests', request_id, verb, http_put(url, headers, params, body, content_type)
+    SELECT 'requests', request_id, verb,
+        http_put(url, headers, params, body, content_type, recorded => recorded)
     FROM requests WHERE verb = 'PUT'
     UNION ALL
-    SELECT 'requests', request_id, verb, http_patch(url, headers, params, body, content_type)
+    SELECT 'requests', request_id, verb,
+        http_patch(url, headers, params, body, content_type, recorded => recorded)
     FROM requests WHERE verb = 'PATCH'
     UNION ALL
-    SELECT 'form_posts', post_id, 'FORM', http_post_form(url, params, headers)
+    SELECT 'form_posts', post_id, 'FORM',
+        http_post_form(url, params, headers, recorded => recorded)
     FROM form_posts
     UNION ALL
     SELECT 'uploads', upload_id, 'MULTIPART',
-        http_post_multipart(url, files, headers => headers, fields => fields)
+        http_post_multipart(url, files, headers => headers, fields => fields, recorded => recorded)
     FROM uploads
 )
 SELECT source, id, call_kind,
@@ -73,28 +88,32 @@ FROM calls
 _RESPONSES_PER_STATUS = """
 WITH responses AS (
     SELECT q.verb AS call_kind, r.* FROM (SELECT * FROM requests WHERE verb = 'GET') q,
-        LATERAL http_get(q.url, q.headers, q.params) r
+        LATERAL http_get(q.url, q.headers, q.params, recorded => q.recorded) r
     UNION ALL
     SELECT q.verb, r.* FROM (SELECT * FROM requests WHERE verb = 'HEAD') q,
-        LATERAL http_head(q.url, params => q.params, headers => q.headers) r
+        LATERAL http_head(q.url, params => q.params, headers => q.headers, recorded => q.recorded) r
     UNION ALL
     SELECT q.verb, r.* FROM (SELECT * FROM requests WHERE verb = 'DELETE') q,
-        LATERAL http_delete(q.url, q.headers, q.params) r
+        LATERAL http_delete(q.url, q.headers, q.params, recorded => q.recorded) r
     UNION ALL
     SELECT q.verb, r.* FROM (SELECT * FROM requests WHERE verb = 'POST') q,
-        LATERAL http_post(q.url, q.headers, q.params, q.body, q.content_type) r
+        LATERAL http_post(q.url, q.headers, q.params, q.body, q.content_type,
+            recorded => q.recorded) r
     UNION ALL
     SELECT q.verb, r.* FROM (SELECT * FROM requests WHERE verb = 'PUT') q,
-        LATERAL http_put(q.url, q.headers, q.params, q.body, q.content_type) r
+        LATERAL http_put(q.url, q.headers, q.params, q.body, q.content_type,
+            recorded => q.recorded) r
     UNION ALL
     SELECT q.verb, r.* FROM (SELECT * FROM requests WHERE verb = 'PATCH') q,
-        LATERAL http_patch(q.url, q.headers, q.params, q.body, q.content_type) r
+        LATERAL http_patch(q.url, q.headers, q.params, q.body, q.content_type,
+            recorded => q.recorded) r
     UNION ALL
     SELECT 'FORM', r.* FROM form_posts f,
-        LATERAL http_post_form(f.url, headers => f.headers, params => f.params) r
+        LATERAL http_post_form(f.url, headers => f.headers, params => f.params,
+            recorded => f.recorded) r
     UNION ALL
     SELECT 'MULTIPART', r.* FROM uploads u,
-        LATERAL http_post_multipart(u.url, u.files, u.fields, u.headers) r
+        LATERAL http_post_multipart(u.url, u.files, u.fields, u.headers, recorded => u.recorded) r
 )
 SELECT call_kind, status,
     count(*) AS n_responses,
@@ -117,9 +136,11 @@ SELECT request_id, verb, full_url,
     response.cookies,
     response.body
 FROM (
-    SELECT *, http_get(url, headers, params) AS response FROM requests WHERE verb = 'GET'
+    SELECT *, http_get(url, headers, params, proxy => proxy, recorded => recorded) AS response
+    FROM requests WHERE verb = 'GET'
     UNION ALL
-    SELECT *, http_head(url, headers, params) FROM requests WHERE verb = 'HEAD'
+    SELECT *, http_head(url, headers, params, proxy => proxy, recorded => recorded)
+    FROM requests WHERE verb = 'HEAD'
 )
 """
 
@@ -148,7 +169,8 @@ def sql_scalar_calls(
     spark: SparkSession, inputs: str, connect: Connect | None = None, **settings
 ) -> DataFrame:
     """Make every kind of request as a SQL value, and describe each row's response."""
-    session, _ = _session_with_calls(spark, inputs, connect, {}, settings)
+    session = _session_with_views(spark, inputs, connect, {}, settings)
+    register(session, connect or SocketConnection)
     return materialize(session.sql(_RESPONSE_PER_ROW), read_with=spark)
 
 
@@ -159,7 +181,8 @@ def sql_table_calls(
 
     Redirects are not followed.
     """
-    session, _ = _session_with_calls(spark, inputs, connect, {"follow_redirects": False}, settings)
+    session = _session_with_views(spark, inputs, connect, {"follow_redirects": False}, settings)
+    register(session, connect or SocketConnection)
     return materialize(session.sql(_RESPONSES_PER_STATUS), read_with=spark)
 
 
@@ -167,10 +190,10 @@ def column_calls(
     spark: SparkSession, inputs: str, connect: Connect | None = None, **settings
 ) -> DataFrame:
     """Make every kind of request as a DataFrame column, and describe each row's response."""
-    session, connect = _session_with_calls(spark, inputs, connect, {}, settings)
+    session = _session_with_views(spark, inputs, connect, {}, settings)
     requests, forms, uploads = map(session.table, ("requests", "form_posts", "uploads"))
     addressed, carrying = ("url", "headers", "params"), ("body", "content_type")
-    how = {"of": requests, "connect": connect}
+    how = {"recorded": "recorded"} if connect is None else {"connect": connect}
     by_verb = {
         "GET": http_get(*addressed, **how),
         "HEAD": http_head(*addressed, **how),
@@ -179,8 +202,8 @@ def column_calls(
         "PUT": http_put(*addressed, *carrying, **how),
         "PATCH": http_patch(*addressed, *carrying, **how),
     }
-    form = http_post_form("url", "params", "headers", of=forms, connect=connect)
-    upload = http_post_multipart("url", "files", "fields", "headers", of=uploads, connect=connect)
+    form = http_post_form("url", "params", "headers", **how)
+    upload = http_post_multipart("url", "files", "fields", "headers", **how)
 
     calls = [
         requests.where(F.col("verb") == verb).select("verb", "request_id", call)
@@ -209,10 +232,11 @@ def sql_store_responses(
     report describes the answered ones from that table, so reading it sends nothing. Requests that
     no rule gives a proxy take the ``proxy`` setting, or else ``egress``.
     """
-    session = _own_session(spark, connect, {"proxy": egress}, settings)
-    reads = materialize(queued(read_input(session, inputs, "requests"), READ_VERBS, valid=True))
-    connect = _create_views(session, inputs, {"requests": reads}, connect)
-    register(session, connect, read_input(session, inputs, "proxy_rules"))
+    session = _own_session(spark, {"proxy": egress}, settings)
+    reads = queued(read_input(session, inputs, "requests"), READ_VERBS, valid=True)
+    reads, rules = _with_proxy(reads, "proxy", "full_url", inputs)
+    _create_views(session, inputs, {"requests": reads}, connect)
+    register(session, connect or SocketConnection, rules)
 
     folder = f"{Workspace(spark, inputs, output).output}/responses"
     with replacing(session, folder) as draft:
@@ -222,41 +246,112 @@ def sql_store_responses(
     return materialize(report, read_with=spark)
 
 
-def _session_with_calls(
+def measure_content_drift(
+    spark: SparkSession,
+    inputs: str,
+    output: str | None = None,
+    connect: Connect | None = None,
+    egress: str = EGRESS_PROXY,
+    **settings,
+) -> DataFrame:
+    """Compare each page's newest archived capture with the live page, into ``verdicts``.
+
+    A page is the same, drifted, gone (404 or 410) or unavailable, and has no_baseline unless its
+    capture is that of a 200 answer. The table keeps both bodies of the drifted pages. The two GETs
+    are column calls, each through the proxy of its own URL.
+    """
+    session = _own_session(spark, {"proxy": egress}, settings)
+    index = read_input(session, inputs, "range_index").drop("digest")
+    usable = index.where(is_usable_range() & is_valid_url("page_url"))
+    pages = latest_per_key(usable, ["page_url"], ["captured_at", "record_id"])
+    pages, _ = _with_proxy(pages, "old_proxy", "url", inputs)
+    pages, rules = _with_proxy(pages, "live_proxy", "page_url", inputs)
+    wanted = range_header("byte_offset", "byte_length")
+    if connect is None:
+        archives = RecordedArchives(read_input(session, inputs, "archives"))
+        ranged = {"url": F.col("url"), "headers": wanted, "partial_only": F.lit(True)}
+        pages = with_recorded(pages, archives, "old", **ranged)
+        replies = RecordedWeb(read_input(session, inputs, "replies"))
+        pages = with_recorded(pages, replies, "live", url=F.col("page_url"))
+
+    def how(call: str) -> dict:
+        answering = {"recorded": call} if connect is None else {"connect": connect}
+        return {"proxy_rules": rules, "proxy": f"{call}_proxy", **answering}
+
+    calls = {
+        "old": http_get("url", wanted, partial_only=True, **how("old")),
+        "live": http_get("page_url", **how("live")),
+    }
+    record = F.when(F.col("old.status") == 206, F.col("old.body"))
+    compared = split_captures(pages.withColumns(calls).withColumn("record", record))
+    verdict = (
+        F.when(~F.col("old_status").eqNullSafe(200), "no_baseline")
+        .when(F.col("live_status").isin(*GONE_STATUSES), "gone")
+        .when(~F.col("live_status").eqNullSafe(200), "unavailable")
+        .when(F.col("old_md5") == F.col("live_md5"), "same")
+        .otherwise("drifted")
+    )
+    facts = {
+        "old_status": F.col("http_status"),
+        "old_type": captured_type(),
+        "old_md5": F.md5("body"),
+        "live_status": F.col("live.status"),
+        "live_type": F.col("live.headers")["content-type"],
+        "live_md5": F.md5("live.body"),
+    }
+    report = ["page_url", "record_id", "proxy_host", *facts, "verdict"]
+    bodies = {"old_body": "body", "live_body": "live.body"}
+    kept = (F.when(verdict == "drifted", F.col(body)).alias(name) for name, body in bodies.items())
+    verdicts = compared.withColumns(facts).withColumn("verdict", verdict).select(*report, *kept)
+    work = Workspace(spark, inputs, output)
+    Workspace(session, inputs, work.output).table("verdicts").replace(verdicts)
+    return work.table("verdicts").read().select(*report)
+
+
+def _with_proxy(
+    rows: DataFrame, name: str, url: str, inputs: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows with a URL's ``proxy_host``, and the rules if they are few enough to go with a call.
+
+    Otherwise the struct ``name`` has the route that was joined from them.
+    """
+    rules = read_input(rows.sparkSession, inputs, "proxy_rules")
+    are_few = rules.limit(MAX_PROXY_RULES + 1).count() <= MAX_PROXY_RULES
+    asking = rows.drop("proxy_host").select(F.struct("*").alias("row"), F.col(url).alias("url"))
+    routed = route(asking, rules, FetchOptions.from_session(rows.sparkSession).proxy)
+    proxy = F.when(F.lit(not are_few), F.struct(*PROXY_COLUMNS)).alias(name)
+    return routed.select("row.*", "proxy_host", proxy), rules if are_few else None
+
+
+def _session_with_views(
     spark: SparkSession, inputs: str, connect: Connect | None, defaults: dict, settings: dict
-) -> tuple[SparkSession, Connect]:
-    """A session with the input tables as views and the request functions registered."""
-    session = _own_session(spark, connect, defaults, settings)
+) -> SparkSession:
+    """A session with the queue, the forms and the uploads as views."""
+    session = _own_session(spark, defaults, settings)
     views = {name: read_input(session, inputs, name) for name in ("form_posts", "uploads")}
-    views["requests"] = materialize(queued(read_input(session, inputs, "requests")))
-    connect = _create_views(session, inputs, views, connect)
-    register(session, connect)
-    return session, connect
+    views["requests"] = queued(read_input(session, inputs, "requests"))
+    _create_views(session, inputs, views, connect)
+    return session
 
 
 def _create_views(
     session: SparkSession, inputs: str, views: dict[str, DataFrame], connect: Connect | None
-) -> Connect:
-    """Name the calling tables, and give ``connect`` or else the recorded replies that they need."""
-    if connect is None:
-        urls = {name: "full_url" if name == "requests" else "url" for name in views}
-        wanted = (views[name].select(F.col(url).alias("url")) for name, url in urls.items())
-        replies = RecordedWeb(read_input(session, inputs, "replies"))
-        recording = ShardedReplies(replies, reduce(DataFrame.union, wanted))
-        connect = recording.connect
-        views = {name: recording.cluster(views[name], url) for name, url in urls.items()}
+) -> None:
+    """Name the calling tables, each row with its ``recorded`` exchange unless calls are live."""
+    replies = RecordedWeb(read_input(session, inputs, "replies")) if connect is None else None
     for name, rows in views.items():
-        rows.createTempView(name)
-    return connect
+        is_queue = name == "requests"
+        if connect is not None:
+            rows = rows.withColumn("recorded", F.lit(None).cast("struct<status:int>"))
+        else:
+            verb, url = (F.col("verb"), "full_url") if is_queue else (F.lit("POST"), "url")
+            rows = with_recorded(rows, replies, verb=verb, full_url=F.col(url))
+        # The queue is read once for each verb.
+        (materialize(rows) if is_queue else rows).createTempView(name)
 
 
-def _own_session(
-    spark: SparkSession, connect: Connect | None, defaults: dict, settings: dict
-) -> SparkSession:
+def _own_session(spark: SparkSession, defaults: dict, settings: dict) -> SparkSession:
     """A copy of the session, so that a job's views, functions and settings do not outlive it."""
-    if connect is None:
-        # A recording answers at once, so there is no waiting for threads to overlap.
-        defaults = defaults | {"max_concurrency": 1}
     options = FetchOptions(**({"on_error": "keep"} | defaults | session_settings(spark) | settings))
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():

@@ -10,6 +10,8 @@ from fetchframe.operators.requests import address
 from fetchframe.plans.joins import lookup
 from fetchframe.protocol import DEFAULT_PROXY_PORT
 
+PROXY_COLUMNS = ("proxy_host", "proxy_port", "credential_name")
+
 _ROUTE = ("rule_name", "proxy", "credential_name")
 
 

@@ -18,17 +18,17 @@ from pyspark.sql.types import DataType, StructType
 from pyspark.sql.udtf import AnalyzeResult
 
 from fetchframe import schemas
-from fetchframe.client.caller import Caller, Connect
-from fetchframe.client.calls import REQUEST_BUILDERS, response_of
-from fetchframe.client.messages import Request
-from fetchframe.client.routes import Rules
+from fetchframe.client.caller import Ask, Caller, Connect
+from fetchframe.client.calls import REQUEST_BUILDERS, as_dict, response_of
+from fetchframe.client.messages import Proxy
 from fetchframe.client.sockets import SocketConnection
 from fetchframe.client.spelling import speller
+from fetchframe.functions.calls import rules_for_calls
+from fetchframe.session import STORABLE_HEADERS, fill_in_settings
 
-_MAX_PROXY_RULES = 10_000
-_PREFERRED_SETTINGS = {
-    # Lets a response be stored although the keys of its header map ignore case.
-    "spark.sql.collation.allowInMapKeys": "true",
+# The arguments that every call takes by name, and that are no part of its request.
+_JOINED = ("proxy", "recorded")
+_PREFERRED_SETTINGS = STORABLE_HEADERS | {
     # A function with named arguments must return the bodies of a whole batch at once.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
@@ -52,15 +52,12 @@ def register(
         SELECT http_get(url, params => named_struct('page', 2)).status FROM pages
         SELECT r.* FROM hooks, LATERAL http_post(url, body => payload) r
 
-    ``connect`` opens a task's connection; the default reaches real servers. ``proxy_rules`` is a
-    table like the input of that name, with up to 10,000 rules; a call and its redirects all take
-    the proxy of its first URL. Two session settings are filled in if the user has not chosen them:
-    responses may be written as they are, and Arrow batches have 1,000 rows.
+    ``connect``, ``proxy_rules`` and the named arguments ``proxy`` and ``recorded`` are as for the
+    column functions. Two session settings are filled in if the user has not chosen them: responses
+    may be written as they are, and Arrow batches have 1,000 rows.
     """
-    new_caller = partial(Caller, connect, None if proxy_rules is None else _routes(proxy_rules))
-    for key, value in _PREFERRED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    new_caller = partial(Caller, connect, rules_for_calls(proxy_rules))
+    fill_in_settings(spark, _PREFERRED_SETTINGS)
     response_type = StructType.fromDDL(schemas.RESPONSE)
     for name in REQUEST_BUILDERS:
         spark.udf.register(name, _scalar_function(name, new_caller, response_type))
@@ -70,33 +67,27 @@ def register(
     spark.sql(_HEADER_LOOKUP)
 
 
-def _routes(rules: DataFrame) -> Rules:
-    """Of several rules with one prefix, that with the smallest name counts."""
-    in_order = rules.orderBy(F.desc("rule_name")).take(_MAX_PROXY_RULES + 1)
-    if len(in_order) > _MAX_PROXY_RULES:
-        raise ValueError("too many proxy rules for SQL calls; use fetch with proxies.route")
-    return {rule.url_prefix: (rule.proxy, rule.credential_name) for rule in in_order}
-
-
-def _builder(name: str, kinds: dict[int | str, DataType]) -> Callable[[dict], Request]:
+def _builder(name: str, kinds: dict[int | str, DataType]) -> Callable[[dict], Ask]:
     """Makes a request of arguments with these types, which are keyed by position or name."""
     build = REQUEST_BUILDERS[name]
     parameters = _parameters(name, kinds)
     zone = TaskContext.get().getLocalProperty("spark.sql.session.timeZone")
-    spellers = {key: spell for key, kind in kinds.items() if (spell := speller(kind, zone))}
+    spellers = {key: spell for key in parameters if (spell := speller(kinds[key], zone))}
 
-    def request(values: dict) -> Request:
+    def ask(values: dict) -> Ask:
         for key, spell in spellers.items():
             values[key] = spell(values[key])
-        return build(**{parameters[key]: value for key, value in values.items()})
+        request = build(**{parameter: values[key] for key, parameter in parameters.items()})
+        route, recorded = (as_dict(values.get(key)) for key in _JOINED)
+        return Ask(request._replace(proxy=Proxy.of(route)), recorded)
 
-    return request
+    return ask
 
 
 def _parameters(name: str, keys) -> dict[int | str, str]:
     """The parameter that each argument stands for; a ``TypeError`` if they do not fit the call."""
     positions = [key for key in keys if isinstance(key, int)]
-    named = {key: key for key in keys if isinstance(key, str)}
+    named = {key: key for key in keys if isinstance(key, str) and key not in _JOINED}
     bound = signature(REQUEST_BUILDERS[name]).bind(*positions, **named)
     return {key: parameter for parameter, key in bound.arguments.items()}
 

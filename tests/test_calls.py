@@ -11,11 +11,14 @@ import fetchframe as ff
 from fetchframe.client.calls import REQUEST_BUILDERS, response_of
 from fetchframe.client.messages import Reply
 from fetchframe.client.sockets import SocketConnection
+from fetchframe.functions import calls
+from fetchframe.jobs import calls as call_jobs
 from fetchframe.operators.fetch import shape
 from fetchframe.operators.requests import prepare
 from fetchframe.sources.inputs import read_input
-from fetchframe.sources.shards import ShardedReplies
 from tests.brute_force import basics as b
+from tests.brute_force.sending import route
+from tests.checking import check_job
 from tests.conftest import settings
 from tests.fakes import ECHO
 from tests.odd_tables import HOT
@@ -246,11 +249,57 @@ def test_requests_agree_with_the_expressions(spark, odd):
     check("uploads", ff.as_upload_requests, lambda _, u: post(u.url, u.files, u.fields, u.headers))
 
 
-def test_a_recording_in_many_shards_answers_like_the_whole(spark, odd):
+def test_a_joined_recording_answers_only_the_request_it_was_joined_for(spark, odd, as_if_large):
     web = ff.RecordedWeb(read_input(spark, odd.folder, "replies"))
-    wanted = read_input(spark, odd.folder, "requests").select("url")
-    recording = ShardedReplies(web, wanted, shard_bytes=5000)
-    urls = recording.cluster(wanted, "url")
+    urls = ff.with_recorded(read_input(spark, odd.folder, "requests").select("url"), web)
+    asked, other = (call("url", recorded="recorded").status for call in (ff.http_get, ff.http_head))
     with settings(spark, {"spark.fetchframe.on_error": "keep"}):
-        rows = urls.select("url", ff.http_get("url", connect=recording.connect).status).collect()
-    assert all(status == odd.send(url, follow=True).status for url, status in rows)
+        rows = urls.select("url", asked, other).collect()
+    assert all(row[1:] == (odd.send(row.url, follow=True).status, None) for row in rows)
+
+
+def test_a_column_call_takes_structs_and_lists_without_being_told_their_type(spark, servers):
+    pairs = F.expr("array(struct('b', '1'), struct('a', NULL), NULL, struct('a', 'é \"'))")
+    fields = F.expr("named_struct('z', 1.50, 'y', NULL::INT, 'x', true, 'w', 1e7D)")
+    headers = ff.range_header("id", F.lit(5))
+    for params in (pairs, fields):
+        call = ff.http_get(F.lit(ECHO), headers, params, connect=servers.connect)
+        spark.range(3, 4).select(call).collect()
+    urls = [ECHO + "?b=1&a=%C3%A9%20%22", ECHO + "?z=1.50&x=true&w=1.0E7"]
+    assert [(r.url, r.headers[0]) for r in servers.asked()] == [
+        (url, ["Range", "bytes=3-7"]) for url in urls
+    ]
+
+
+def test_the_headers_of_a_fetched_table_ignore_case_and_can_be_stored(spark, servers, tmp_path):
+    session = spark.newSession()
+    responses = ff.fetch(session.sql(f"SELECT '{ECHO}' AS url"), servers.web())
+    responses.write.parquet(str(tmp_path / "stored"))
+    for rows in (responses, session.read.parquet(str(tmp_path / "stored"))):
+        assert rows.select(F.col("headers")["content-TYPE"]).first()[0] == "application/json"
+
+
+@pytest.mark.parametrize("max_rules", [10_000, 2], ids=["rules_with_the_call", "joined_rules"])
+def test_drift_makes_two_calls_per_page_through_their_proxies(
+    spark, odd, servers, output, monkeypatch, max_rules
+):
+    for module in (calls, call_jobs):
+        monkeypatch.setattr(module, "MAX_PROXY_RULES", max_rules)
+    how = {"output": output.path, "connect": servers.connect, "cache": False}
+    rows, asked = check_job(spark, "measure_content_drift", odd, **how), servers.asked()
+
+    ranged = [request for request in asked if request.partial_only]
+    assert len(ranged) == len(rows) and all(request.headers[0][0] == "Range" for request in ranged)
+    routes = {(request.url, *request.proxy) for request in asked}
+    wanted = {(row.page_url, *route(odd, row.page_url)[1:]) for row in rows}
+    assert {one for one in wanted if one[2] is not None} <= routes
+    for row in output("verdicts").collect():
+        digests = (row.old_md5, row.live_md5) if row.verdict == "drifted" else (None, None)
+        assert (b.md5(row.old_body), b.md5(row.live_body)) == digests
+
+
+def test_sql_calls_take_any_number_of_proxy_rules_by_a_join(spark, odd, servers, monkeypatch):
+    for module in (calls, call_jobs):
+        monkeypatch.setattr(module, "MAX_PROXY_RULES", 2)
+    check_job(spark, "sql_store_responses", odd, connect=servers.connect)
+    assert len({request.proxy[0] for request in servers.asked()}) > 2
