@@ -17,7 +17,10 @@ from fetchframe.functions.calls import (
 )
 from fetchframe.functions.headers import header
 from fetchframe.functions.ranges import byte_range, range_header
-from fetchframe.operators.fetch import exchange, fetch, fetch_shared
+from fetchframe.operators.downloads import download_payloads
+from fetchframe.operators.fetch import exchange, fetch, fetch_shared, with_recorded
+from fetchframe.operators.json_leaves import read_leaves
+from fetchframe.operators.lines import read_lines
 from fetchframe.operators.requests import as_form_requests, as_upload_requests
 from fetchframe.options import FetchOptions
 from fetchframe.plans.lineage import materialize
@@ -36,6 +39,7 @@ __all__ = [
     "as_form_requests",
     "as_upload_requests",
     "byte_range",
+    "download_payloads",
     "exchange",
     "fetch",
     "fetch_shared",
@@ -50,8 +54,11 @@ __all__ = [
     "http_put",
     "materialize",
     "range_header",
+    "read_leaves",
+    "read_lines",
     "register",
     "storable",
+    "with_recorded",
 ]
 
 # The little Python that tasks run travels with them, so executors need not have this package.

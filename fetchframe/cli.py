@@ -20,6 +20,7 @@ from fetchframe.jobs import (
     delivery,
     estimates,
     fetching,
+    files,
     freshness,
     health,
     predictions,
@@ -38,6 +39,7 @@ _JOB_MODULES = (
     calls,
     delivery,
     archives,
+    files,
     preflight,
     responses,
     cookies,

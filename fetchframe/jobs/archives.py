@@ -1,19 +1,18 @@
-"""Jobs that read remote archives and files."""
+"""Jobs that read, index and repack remote archives."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fetchframe.functions.bodies import payload
-from fetchframe.functions.headers import last_header
 from fetchframe.functions.ranges import byte_range, range_header
-from fetchframe.functions.text import non_empty, trim, utf8_text
+from fetchframe.functions.text import utf8_text
 from fetchframe.functions.urls import is_valid_url, without_fragment
 from fetchframe.jobs.workspace import Workspace
 from fetchframe.operators import downloads
 from fetchframe.operators.archive_index import as_range_index, scan_archives
 from fetchframe.operators.archives import (
+    captured_type,
     digest_verdict,
     is_usable_range,
     merge_ranges,
@@ -23,6 +22,7 @@ from fetchframe.operators.archives import (
     split_captures,
 )
 from fetchframe.operators.fetch import exchange, in_slices, size_and_md5
+from fetchframe.operators.repacking import PLACE, stored_archives, write_archives
 from fetchframe.operators.requests import address
 from fetchframe.plans.joins import latest_per_key, lookup
 from fetchframe.plans.lineage import materialize
@@ -206,37 +206,45 @@ def download_in_ranges(
     return files.read().select("url", "head_status", "n_pieces", "file_bytes", "file_md5")
 
 
-def load_remote_csv(
-    spark: SparkSession, inputs: str, output: str | None = None, web: Web | None = None, **settings
+def repack_archives(
+    spark: SparkSession,
+    inputs: str,
+    output: str | None = None,
+    web: Web | None = None,
+    target_bytes: int = 262_144,
+    **settings,
 ) -> DataFrame:
-    """Download plain or compressed CSV files of station readings into the table ``readings``.
+    """Copy the sound indexed records into dense files of about ``target_bytes`` in ``archives``.
 
-    Loading a file again replaces its rows. Bad lines and failed downloads go to ``quarantine``.
+    A record is sound if it unpacks and does not differ from its digest. Each distinct one is stored
+    once, and ``index`` has the place of every record id. All other index rows go to ``quarantine``.
+    A rerun reads only the rows that ``index`` lacks, and adds files for their new records. The
+    report's members are read back from the files by byte range.
     """
     work = Workspace(spark, inputs, output, web, settings)
-    starts = work.read("start_urls").where("kind = 'csv'").select("start_id", "url")
-    text = F.when(F.col("status") == 200, utf8_text(payload("body"))).alias("text")
-    # A file is fetched and split once, however many starts share it.
-    answers = exchange(starts.select("url").distinct(), work.web())
-    texts = materialize(answers.select(F.struct("url").alias("file"), "status", "error", text))
-    typed = materialize(downloads.as_readings(downloads.csv_lines(texts.select("file", "text"))))
-    askers = starts.select("start_id", F.struct("url").alias("file"))
-    files = lookup(askers, texts.withColumn("has_text", F.col("text").isNotNull()), "file")
-    lines = lookup(askers, typed, "file", "inner").drop("file")
-
-    why_no_text = F.when(F.col("status") == 200, "not UTF-8").otherwise(
-        F.coalesce("error", F.concat(F.lit("status "), "status"))
+    index, folder = work.table("index"), f"{work.output}/archives"
+    reason = (
+        F.when(F.col("result") != "read", F.col("result"))
+        .when(~F.col("unpacked"), "not_unpacked")
+        .when(digest_verdict() == "differing", "differing")
     )
-    failed = files.where("NOT has_text").select("start_id", why_no_text.alias("reason"))
-    bad_lines = lines.where("reason IS NOT NULL").select("start_id", "line_no", "line", "reason")
-    work.table("quarantine").replace(bad_lines.unionByName(failed, allowMissingColumns=True))
+    records = read_ranges(index.missing(_index(work), "record_id"), work.file_server())
+    judged = {"reason": reason, "record_key": F.unhex(F.sha2("record", 256))}
+    records = materialize(records.withColumns(judged))
+    work.table("quarantine").replace(records.where("reason IS NOT NULL").drop("record"))
+
+    sound = records.where("reason IS NULL")
+    unstored = index.missing(sound.select("record_key", "record"), "record_key")
+    places = write_archives(unstored.dropDuplicates(["record_key"]), folder, target_bytes)
+    if index.exists():
+        places = places.union(index.read().select(places.columns).distinct())
+    described = ["record_id", "page_url", "captured_at", "record_sha1"]
+    index.append(lookup(sound.select(*described, "record_key"), places, "record_key"))
 
-    good = lines.where("reason IS NULL").drop("line", "reason")
-    # One deleting row per file clears its old readings even when it now has no good line.
-    reloaded = files.where("has_text").select("start_id", F.lit(True).alias(DELETED))
-    readings = work.table("readings")
-    readings.upsert(good.unionByName(reloaded, allowMissingColumns=True), ["start_id"])
-    return readings.read()
+    stored = index.read().withColumn("url", F.concat(F.lit("archive://"), "file_name"))
+    ranges = stored.withColumn("headers", range_header("byte_offset", "byte_length"))
+    members = exchange(ranges, stored_archives(spark, folder))
+    return members.select(*described, *PLACE, F.col("body").alias("packed_record"))
 
 
 def _index(work: Workspace, usable: bool = False) -> DataFrame:
@@ -245,5 +253,4 @@ def _index(work: Workspace, usable: bool = False) -> DataFrame:
 
 
 def _captured_content() -> list[Column]:
-    content_type = non_empty(trim(last_header("raw_headers", "Content-Type")))
-    return [content_type.alias("content_type"), *size_and_md5("body")]
+    return [captured_type().alias("content_type"), *size_and_md5("body")]

@@ -1,13 +1,18 @@
-"""Jobs on the cookies in the exchange log."""
+"""Jobs on the cookies in the exchange log, and sessions that pass cookies on."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fetchframe.functions.times import instant
+from fetchframe.functions.urls import is_valid_url
 from fetchframe.jobs.workspace import Workspace, queued
 from fetchframe.operators.cookies import cookie_headers, current_jar, explode_cookies, flag_audit
+from fetchframe.operators.sessions import send_in_sessions, session_jars
+from fetchframe.protocol import MISSING_SCHEME
 from fetchframe.sources.inputs import read_input
+from fetchframe.sources.web import Web
 
 _END_OF_LOG = "2025-03-17 00:00:00"
 
@@ -36,3 +41,21 @@ def attach_cookies(
 def cookie_flag_audit(spark: SparkSession, inputs: str) -> DataFrame:
     """Audit each origin's cookies for missing protection flags and long lifetimes."""
     return flag_audit(read_input(spark, inputs, "raw_responses"))
+
+
+def fetch_in_sessions(
+    spark: SparkSession, inputs: str, output: str | None = None, web: Web | None = None, **settings
+) -> DataFrame:
+    """Send each caller's requests to an origin in order, passing on the cookies that answers set.
+
+    Writes ``responses`` and each session's final cookies as ``jars``; requests without a valid URL
+    go to ``quarantine``. A rerun sends only what is not stored, and goes on with the same cookies.
+    """
+    work = Workspace(spark, inputs, output, web, settings)
+    requests = work.read("requests")
+    invalid = queued(requests.where(~is_valid_url("url").eqNullSafe(True)))
+    work.table("quarantine").replace(invalid.withColumn("reason", F.lit(MISSING_SCHEME)))
+    stored = send_in_sessions(queued(requests, valid=True), work.web(), work.table("responses"))
+    work.table("jars").replace(session_jars(stored))
+    sent = ["position", "n_cookies", "cookie_header", "status"]
+    return stored.select("request_id", "caller", "origin", *sent)

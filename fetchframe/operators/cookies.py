@@ -40,22 +40,21 @@ def current_jar(log: DataFrame, as_of: Column) -> DataFrame:
         .fillna("/", ["path"])
         .select(*identity, *LOG_ORDER, "cookie_no", "value", "max_age", "expires")
     )
-    expires_at = F.coalesce(plus_seconds("fetched_at", "max_age"), http_date("expires"))
     return (
         latest_per_key(cookies, identity, [*LOG_ORDER, "cookie_no"])
-        .select(*identity, "value", "fetched_at", expires_at.alias("expires_at"))
+        .select(*identity, "value", "fetched_at", expiry("fetched_at").alias("expires_at"))
         .withColumnRenamed("fetched_at", "set_at")
         .where(_is_alive_at(as_of))
     )
 
 
-def cookie_headers(requests: DataFrame, jar: DataFrame) -> DataFrame:
-    """``n_cookies`` and the ``cookie_header`` that each ``request_id`` gets from its caller's jar.
+def expiry(set_at: str) -> Column:
+    """When a parsed cookie that was set at this time expires; null if it does not say."""
+    return F.coalesce(plus_seconds(set_at, "max_age"), http_date("expires"))
 
-    A request's path is cut to each length that a cookie path of its origin has, and these prefixes
-    are joined by equality. So a request meets only the cookies whose path it lies under.
-    """
-    owner = ["caller", "origin"]
+
+def cookie_headers(requests: DataFrame, jar: DataFrame) -> DataFrame:
+    """``n_cookies`` and the ``cookie_header`` that each ``request_id`` gets from its jar."""
     asking = address(requests).select(
         "request_id",
         "queued_at",
@@ -63,12 +62,21 @@ def cookie_headers(requests: DataFrame, jar: DataFrame) -> DataFrame:
         url_origin("full_url").alias("origin"),
         url_path("full_url").alias("request_path"),
     )
+    return matching_cookies(asking, jar, ["caller", "origin"], F.lit(True))
+
+
+def matching_cookies(
+    asking: DataFrame, jar: DataFrame, owner: list[str], condition: Column
+) -> DataFrame:
+    """``cookie_headers`` from the cookies that have a request's ``owner`` and meet the condition.
+
+    A ``request_path`` is cut to each length that a cookie path of its owner has, and these prefixes
+    are joined by equality. So a request meets only the cookies whose path it lies under.
+    """
     lengths = jar.groupBy(*owner).agg(F.collect_set(F.length("path")).alias("lengths"))
     prefixes = F.array_distinct(F.transform("lengths", lambda n: F.left("request_path", n)))
-    candidates = lookup(asking, lengths, owner).select(
-        "request_id", "queued_at", *owner, F.explode_outer(prefixes).alias("path")
-    )
-    applies = F.col("name").isNotNull() & _is_alive_at(F.col("queued_at"))
+    candidates = lookup(asking, lengths, owner).withColumn("path", F.explode_outer(prefixes))
+    applies = F.col("name").isNotNull() & _is_alive_at(F.col("queued_at")) & condition
     entry = F.struct(-F.length("path"), "name", F.concat_ws("=", "name", "value").alias("text"))
     texts = F.sort_array(F.collect_list(F.when(applies, entry)))["text"]
     return (

@@ -1,6 +1,7 @@
 """Jobs that read archives and remote files."""
 
 import hashlib
+import json
 import re
 import zlib
 from collections import Counter
@@ -9,6 +10,7 @@ from datetime import date, datetime
 import zstandard
 
 from tests.brute_force import basics as b
+from tests.brute_force.sending import route
 
 
 def usable(r):
@@ -184,3 +186,85 @@ def recover_dead_pages(t):
                 if r.record_id in good:
                     chosen = r.record_id, r.captured_at, *good[r.record_id]
             yield url, a.status, len(captures), *chosen
+
+
+def downloads(t):
+    """The payload of each wanted URL that is answered with 200."""
+    urls = [r.url for r in t.rows("start_urls")] + [r.full_url for r in t.requests(("GET",))]
+    urls = {url.split("#")[0] for url in filter(b.valid, urls)}
+    answers = {url: t.send(url, follow=True) for url in urls}
+    return {url: answer.payload for url, answer in answers.items() if answer.status == 200}
+
+
+def lines_of(data):
+    for number, line in enumerate(re.finditer(rb"[^\n]*\n|[^\n]+", data), 1):
+        yield number, line.start(), len(line[0]), b.text(re.sub(rb"\r?\n\Z", b"", line[0]))
+
+
+def load_remote_lines(t):
+    for url, data in downloads(t).items():
+        whole = len(data), b.md5(data)
+        yield from ((url, *line, *whole) for line in lines_of(data))
+
+
+def leaves_of(data):
+    """By recursion, with the standard library reading the single values."""
+    if b.parse_json(data) is b.NOT_JSON:
+        return []
+    text, found, read = data.decode(), [], json.JSONDecoder().raw_decode
+    names = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+
+    def whole(string):
+        return string.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+    def skip(at):
+        return re.compile(r"[\s,:]*").match(text, at).end()
+
+    def visit(start, path):
+        value, end = read(text, start)
+        if not value or not isinstance(value, (list, dict)):
+            decoded = whole(value) if isinstance(value, str) else None
+            found.append((path, names.get(type(value), "number"), text[start:end], decoded))
+            return end
+        at, key = skip(start + 1), -1
+        while at < end - 1:
+            key, at = read(text, at) if isinstance(value, dict) else (key + 1, at)
+            step = whole(str(key)).replace("~", "~0").replace("/", "~1")
+            at = skip(visit(skip(at), f"{path}/{step}"))
+        return end
+
+    visit(skip(0), "")
+    return [(number, *leaf) for number, leaf in enumerate(found, 1)]
+
+
+def flatten_json_answers(t):
+    return [(url, *leaf) for url, data in downloads(t).items() for leaf in leaves_of(data)]
+
+
+def repack_archives(t):
+    for r in t.rows("range_index"):
+        record = b.unpack(_ask(t, r)[1] or b"")
+        digest = record is not None and hashlib.sha1(record).hexdigest()
+        if digest and (r.digest is None or b.lower(r.digest) == digest):
+            yield r.record_id, r.page_url, r.captured_at, digest
+
+
+def measure_content_drift(t):
+    captures = {row[0]: (row[1], row[3], row[5]) for row in parse_archive_records(t)}
+    for page, record_id, *_ in extract_latest_captures(t):
+        if not b.valid(page):
+            continue
+        old = live = None, None, None
+        if route(t, t.by_key("range_index")[record_id].url)[2] is not None:
+            old = captures.get(record_id, old)
+        _, host, port, _ = route(t, page)
+        if port is not None and (answer := t.send(page, follow=True)).answered:
+            live = answer.status, b.header(answer, "Content-Type"), answer.md5
+        verdicts = {
+            "no_baseline": old[0] != 200,
+            "gone": live[0] in (404, 410),
+            "unavailable": live[0] != 200,
+            "same": old[2] == live[2],
+            "drifted": True,
+        }
+        yield page, record_id, host, *old, *live, next(filter(verdicts.get, verdicts))

@@ -3,6 +3,7 @@
 A function has the name of its job, and takes the ``Tables`` and the job's rows.
 """
 
+import hashlib
 import json
 import math
 from collections import Counter
@@ -23,6 +24,7 @@ OPEN_COLUMNS = {
     "post_rows_as_json": ["sent_body", "sent_bytes"],
     "post_rows_in_batches": ["sent_bytes"],
     "upload_files": ["boundary", "sent_body"],
+    "repack_archives": ["file_name", "byte_offset", "byte_length", "packed_record"],
     "read_merged_ranges": ["range_value"],
     "stream_deliver": ["stream_batch"],
     "stream_adaptive_throttle": ["stream_batch", "origin_limit", "elapsed_ms"],
@@ -220,3 +222,16 @@ def notify_field_changes(t, rows):
 
     found = {(r.url, r.field): (value(r.old_value), value(r.new_value)) for r in rows}
     assert found == changed_fields(t)
+
+
+def repack_archives(t, rows, target=262_144):
+    places = {(r.file_name, r.byte_offset, r.byte_length, r.record_sha1) for r in rows}
+    assert len(places) == len({r.record_sha1 for r in rows}) == len({one[:2] for one in places})
+    for r in rows:
+        assert b.codec(r.packed_record) == "gzip" and len(r.packed_record) == r.byte_length
+        assert hashlib.sha1(b.unpack(r.packed_record)).hexdigest() == r.record_sha1
+    sizes = Counter()
+    for name, offset, length, _ in sorted(places):
+        assert sizes[name] == offset < target
+        sizes[name] += length
+    assert len(sizes) <= 1 + 2 * sizes.total() / target

@@ -363,3 +363,33 @@ def notify_field_changes(t):
     status = t.send("https://hooks.tavrilo.example/v1/bulk", "POST").status
     for key, (old, new) in changed_fields(t).items():
         yield *key, "added" if old is ... else "removed" if new is ... else "changed", status
+
+
+def fetch_in_sessions(t):
+    def session(r):
+        return r.caller, b.origin(r.full_url), r.request_id if r.caller is None else None
+
+    for (caller, origin, _), rows in b.group(t.requests(only_valid=True), session):
+        jar = {}
+        for position, r in enumerate(sorted(rows, key=lambda r: (r.queued_at, r.request_id)), 1):
+            rest = r.full_url[len(origin) :] or "/"
+            found = sorted(
+                (-len(path), name, value)
+                for (name, path), (value, expires) in jar.items()
+                if rest.startswith(path) and (expires is None or expires > r.queued_at)
+            )
+            answer, text = t.send(r.full_url), "; ".join(f"{n}={v}" for _, n, v in found) or None
+            yield r.request_id, caller, origin, position, len(found), text, answer.status
+            for c in (c for c in b.cookies(answer) if c.name):
+                jar[c.name, c.path or "/"] = c.value, _expiry(r.queued_at, c)
+
+
+def stream_retain_responses(t, days=7):
+    today, copies = t.log()[-1].fetched_at.date(), t.stored_copies()
+    is_recent = {r.response_id: (today - r.fetched_at.date()).days < days for r in t.log()}
+    kept = [r for r in t.log() if is_recent[r.response_id] or copies.get(r.url) is r]
+    for data, rows in b.group(kept, lambda r: b.payload(r.body)):
+        for r in rows:
+            why = "recent" if is_recent[r.response_id] else "stored_copy"
+            shared = len(data), b.md5(data), len(rows)
+            yield r.response_id, r.url, r.fetched_at, r.status, why, *shared

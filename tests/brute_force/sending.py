@@ -313,15 +313,17 @@ def multipart_parts(t):
             yield u.upload_id, number, *labels, len(content), b.md5(content)
 
 
-def proxy_routes(t):
+def route(t, url):
     rules = sorted(t.rows("proxy_rules"), key=lambda rule: (-len(rule.url_prefix), rule.rule_name))
-    for r in t.requests(only_valid=True):
-        rule = next((rule for rule in rules if r.full_url.startswith(rule.url_prefix)), None)
-        proxy = (rule and rule.proxy) or "egress.relay.test:8888"
-        host, colon, digits = proxy.removeprefix("http://").partition(":")
-        port = 80 if not colon else int(digits) if re.fullmatch("[0-9]{1,5}", digits) else None
-        credential = (rule and rule.credential_name) or None
-        yield r.request_id, rule and rule.rule_name, host, port, credential
+    rule = next((rule for rule in rules if url.startswith(rule.url_prefix)), None)
+    proxy = (rule and rule.proxy) or "egress.relay.test:8888"
+    host, colon, digits = proxy.removeprefix("http://").partition(":")
+    port = 80 if not colon else int(digits) if re.fullmatch("[0-9]{1,5}", digits) else None
+    return rule and rule.rule_name, host, port, (rule and rule.credential_name) or None
+
+
+def proxy_routes(t):
+    return [(r.request_id, *route(t, r.full_url)) for r in t.requests(only_valid=True)]
 
 
 def dispatch_waves(t):

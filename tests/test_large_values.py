@@ -1,8 +1,11 @@
 """Bodies that are too long or too deep for a parser or for one value still give true results."""
 
 import gzip
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+import pytest
+
 from fetchframe.cli import JOBS
 from tests.brute_force.basics import Tables
 from tests.checking import check_job
@@ -49,6 +52,52 @@ def test_a_payload_that_no_value_holds_has_its_true_size_and_md5(spark, tmp_path
         arguments = {"output": output.path, "segment_bytes": 900}
         check_job(spark, "decompress_bodies", Tables(tmp_path), **arguments)
         states = JOBS["extract_json_fields"](spark, str(tmp_path)).select("response_id", "state")
-        assert dict(states.collect()) == {0: "too_large", 1: "ok"}
+        assert dict(states.collect()) == {0: "bad_utf8", 1: "ok"}
     segments = [row.content for row in sorted(output("segments").collect())]
     assert b"".join(segments) == content and max(map(len, segments)) == 900
+
+
+@pytest.mark.parametrize(
+    "names",
+    [
+        "get_json_records enrich_customers post_rows_as_json extract_json_fields",
+        "json_field_profile polled_price_series notify_field_changes get_text",
+        "page_through_feeds sync_feed_items load_remote_csv verify_archive_digests",
+        "find_broken_links crawl_sites sql_scalar_calls stream_retain_responses",
+    ],
+)
+def test_a_small_limit_for_single_values_changes_no_row(spark, odd, names):
+    with settings(spark, {"spark.fetchframe.max_body_bytes": "7"}), ThreadPoolExecutor(4) as pool:
+        assert all(pool.map(lambda name: check_job(spark, name, odd), names.split()))
+
+
+def test_an_ignored_element_keeps_its_text_at_any_depth(spark, tmp_path, output):
+    element = "[" * 1200 + '"innermost", 1.10' + "]" * 1200
+    page = f'{{"items":[{element}]}}'.encode()
+    write_table(tmp_path, "replies", [("http://f/1", 200, JSON, page)])
+    write_table(tmp_path, "start_urls", [(1, "feed", "http://f/1")])
+    JOBS["sync_feed_items"](spark, str(tmp_path), output.path)
+    assert [row.element for row in output("quarantine").collect()] == [element]
+
+
+def test_what_must_be_one_value_and_cannot_says_so(spark, odd, tmp_path, output):
+    packed = gzip.compress(b"x" * 5000)
+    write_table(tmp_path, "replies", [("http://h/", 200, [], packed)])
+    write_table(tmp_path, "requests", [(1, 1, datetime(2025, 3, 4), None, "GET", "http://h/")])
+    write_table(tmp_path, "proxy_rules", [])
+    with settings(spark, {"spark.fetchframe.max_value_bytes": "50"}):
+        [text] = JOBS["get_text"](spark, str(tmp_path), output.path).collect()
+        [call] = JOBS["sql_store_responses"](spark, str(tmp_path)).collect()
+        check_job(spark, "verify_archive_digests", odd)
+    assert (text.status, text.body_text, call.status, call.body_md5) == (200, None, 200, None)
+    assert output("quarantine").collect() == [(1, packed, "a value is too large")]
+
+
+def test_versions_and_snapshots_keep_a_large_payload_packed(spark, tmp_path, output):
+    write_log(tmp_path, [packed := gzip.compress(b"x" * 5000)])
+    for name in ("replies", "start_urls"):
+        write_table(tmp_path, name, [])
+    with settings(spark, {"spark.fetchframe.max_body_bytes": "50"}):
+        for name, table in (("content_versions", "versions"), ("refresh_snapshot", "snapshot")):
+            check_job(spark, name, Tables(tmp_path), output=output.path)
+            assert output(table).select("payload", "oversized.packed").collect() == [(None, packed)]

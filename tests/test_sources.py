@@ -1,10 +1,13 @@
 """Output tables, the live sender's limits, and the operators' ways of handling large inputs."""
 
 import gzip
+import json
 import socket
+import threading
 import time
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 import urllib3
@@ -12,11 +15,13 @@ from pyspark.sql import functions as F
 
 from fetchframe import LiveWeb, RecordedArchives, RecordedWeb, Table, exchange, fetch, fetch_shared
 from fetchframe.cli import JOBS
+from fetchframe.client.messages import Reply, TransportError
 from fetchframe.client.sockets import SocketConnection
 from fetchframe.operators import downloads, estimates
 from fetchframe.operators.archives import read_ranges, read_ranges_merged
 from fetchframe.operators.feeds import walk_feeds
 from fetchframe.operators.proxies import route
+from fetchframe.plans import numbering
 from fetchframe.plans.lineage import materialize
 from fetchframe.schemas import PAIRS
 from fetchframe.sources import tables
@@ -24,6 +29,7 @@ from fetchframe.sources.inputs import read_input
 from tests.brute_force import basics as b
 from tests.brute_force import sending
 from tests.checking import assert_columns, assert_same_rows
+from tests.conftest import settings as session_settings
 from tests.fakes import ECHO, FakeServers, FakeSocket
 
 
@@ -84,19 +90,26 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert content(table.read()) == [(0,), (1,), (5,)]
 
 
-def test_a_table_is_listed_once_and_a_read_opens_only_the_commits_of_its_time(
-    spark, tmp_path, rows, monkeypatch
-):
-    table = Table(spark, str(tmp_path / "table"), (F.col("key"),) * 2)
-    table.upsert(rows("(0, 'a', false)"), ["key"])
-    assert table.version() == 1
-    monkeypatch.setattr(table, "_glob", None)
-    for values in ("(1, 'b', false), (2, 'c', false)", "(3, 'd', false)", "(2, 'e', true)"):
+def test_a_table_is_listed_once_and_only_its_newest_marker_is_read(spark, table, rows, monkeypatch):
+    for values in ("(1, 'b', false), (2, 'c', false)", "(3, 'd', false)"):
         table.upsert(rows(values), ["key"])
-    nearby = table.read(during=(1, 2))
-    assert content(nearby) == [(1, "b")]
-    assert {path.split("/")[-2] for path in nearby.inputFiles()} == {"commit=2", "commit=4"}
-    assert content(table.read(during=(7, 9))) == []
+    Path(table.path, "commit=1", "_commit.json").write_text("never read")
+    reopened = Table(spark, table.path)
+    assert reopened.version() == 2
+    monkeypatch.setattr(tables, "re", None)
+    reopened.upsert(rows("(2, 'e', true)"), ["key"])
+    assert content(reopened.read()) == content(table.read()) == [(1, "b"), (3, "d")]
+
+
+def test_a_vacuum_removes_only_unused_folders_that_the_same_object_wrote(spark, table):
+    table.append(spark.range(1))
+    later = Table(spark, table.path)
+    later.append(spark.range(1, 2))
+    later.vacuum()
+    later.compact()
+    later.vacuum()
+    assert sorted(folder.name for folder in Path(table.path).iterdir()) == ["commit=1", "commit=3"]
+    assert content(later.read()) == content(Table(spark, table.path).read()) == [(0,), (1,)]
 
 
 def test_a_replayed_batch_is_stored_once(spark, table):
@@ -126,6 +139,34 @@ def test_requests_to_one_url_overlap_even_without_an_id(spark, tmp_path, body, s
     assert most_at_once(servers.asked()) > 2
 
 
+def test_a_slow_answer_and_a_retry_idle_no_other_slot_across_batches(spark):
+    class Server:
+        """Answers the first request only after 97 others, and makes two more try again."""
+
+        def __init__(self, options):
+            self.urls, self.n_answered, self.lock = [], 0, threading.Condition()
+
+        def send(self, request):
+            with self.lock:
+                self.urls.append(request.url)
+                if request.url in self.urls[1:3] and request.attempt == 1:
+                    raise TransportError("not yet")
+                if request.url == self.urls[0]:
+                    self.lock.wait_for(lambda: self.n_answered >= 97, timeout=20)
+                self.n_answered += 1
+                self.lock.notify_all()
+                return Reply(self.n_answered, (("Asked-As", str(self.urls.index(request.url))),))
+
+        def close(self):
+            pass
+
+    requests = spark.range(100).selectExpr("concat('http://h/', id) AS url")
+    web = LiveWeb(Server, partitions=1, max_concurrency=2, retries=1, retry_backoff=4)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        rows = fetch(requests, web).selectExpr("status", "int(headers['asked-as'])").collect()
+    assert {asked_as for _, asked_as in sorted(rows)[97:]} == {0, 1, 2}
+
+
 def test_columns_that_the_response_needs_are_refused(spark, servers):
     with pytest.raises(ValueError, match="Status.*rename"):
         fetch(spark.sql(f"SELECT '{ECHO}' AS url, 'open' AS Status"), servers.web())
@@ -206,7 +247,7 @@ def test_many_proxy_rules_are_joined_with_the_same_result(spark, odd):
 
 
 def test_a_file_larger_than_a_segment_is_put_together_in_order(spark, odd, monkeypatch):
-    monkeypatch.setattr(downloads, "_FAN_OUT", 2)
+    monkeypatch.setattr(numbering, "_FAN_OUT", 2)
     archives = read_input(spark, odd.folder, "archives")
     server = RecordedArchives(archives, block_bytes=1000)
     sizes = materialize(downloads.file_sizes(archives.select("url"), server))
@@ -262,7 +303,13 @@ def test_identical_reads_share_a_request_unless_the_cache_is_off(spark, servers)
         assert len(servers.asked()) == n_sent
 
 
-def test_a_feed_of_many_strides_is_walked_until_it_loops(spark, table):
+@pytest.mark.parametrize("is_live", [False, True])
+def test_a_feed_of_many_strides_is_walked_until_it_loops(spark, table, is_live):
+    class Feed(SocketConnection):
+        def send(self, request):
+            page = {"items": [1], "next": str(int(request.url.rpartition("/")[2]) % 29 + 1)}
+            return Reply(200, (), json.dumps(page).encode())
+
     replies = spark.range(30).selectExpr(
         "concat('http://f/', id) AS url",
         "200 AS status",
@@ -271,7 +318,8 @@ def test_a_feed_of_many_strides_is_walked_until_it_loops(spark, table):
         "0 AS delay_ms",
         "0 AS failed_tries",
     )
-    pages = walk_feeds(spark.sql("SELECT 'http://f/0' AS feed_url"), RecordedWeb(replies), table, 3)
+    web = LiveWeb(Feed, partitions=1) if is_live else RecordedWeb(replies)
+    pages = walk_feeds(spark.sql("SELECT 'http://f/0' AS feed_url"), web, table, 3)
     expected = [(n + 1, f"http://f/{n}", "loop" if n == 29 else "more") for n in range(30)]
     assert sorted(pages.select("page_no", "url", "state").collect()) == expected
 

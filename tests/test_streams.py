@@ -1,7 +1,11 @@
 """Streams lose and double nothing across crashes, and pick up what arrives later."""
 
+import gzip
+import os
 import shutil
+import time
 from datetime import datetime, timedelta
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +15,8 @@ from fetchframe.cli import JOBS
 from fetchframe.streaming.runner import INTERVAL_SETTING, catch_up
 from fetchframe.streaming.throttle import Throttle
 from tests.brute_force.basics import Tables
-from tests.checking import check_job
+from tests.brute_force.log import stream_retain_responses
+from tests.checking import assert_same_rows, check_job, check_result
 from tests.conftest import settings
 from tests.fakes import ECHO, FakeServers
 from tests.odd_tables import write_table
@@ -142,3 +147,94 @@ def test_a_paused_origin_is_held_in_full_while_the_others_go_on(spark, tmp_path,
     assert later - earlier >= 8
     # Nobody waits for a recording, so a run against it releases what is still held.
     assert [outcome for outcome, _ in outcomes(None)] == ["answered"] * 6
+
+
+def arriving(spark, tmp_path, output, job, table, **options):
+    """A function that adds a file of rows to a table, and runs the job over what is new."""
+    folder = tmp_path / f"{table}.parquet"
+    folder.mkdir()
+
+    def arrive(rows):
+        write_table(folder, table, rows, f"from{rows[0][0]}")
+        return JOBS[job](spark, str(tmp_path), output.path, batches=1, **options)
+
+    return arrive
+
+
+def read_at(number, seconds):
+    return number, 0, NOON + timedelta(seconds=seconds), None, "GET", "http://h/"
+
+
+def test_a_week_late_read_is_judged_without_opening_a_table(spark, tmp_path, output, monkeypatch):
+    arrive = arriving(spark, tmp_path, output, "stream_suppress_repeats", "requests")
+    # These span several blocks of the state.
+    arrive([read_at(n, 2.5 * n) for n in range(1000)] + [read_at(1000, 7 * 86_400)])
+    reads, read = [], Table.read
+    monkeypatch.setattr(Table, "read", lambda table: reads.append(table.path) or read(table))
+    late = arrive([read_at(2000 + n, 0.625 * n) for n in range(4000)] + [read_at(0, 0)])
+    assert reads == [f"{output.path}/decisions"]
+    rows = check_result("stream_suppress_repeats", late, Tables(tmp_path))
+    assert sum(row.passed for row in rows) == 2001
+
+
+def test_with_a_horizon_old_state_is_cleared_and_later_reads_are_dropped(spark, tmp_path, output):
+    job = "stream_suppress_repeats"
+    arrive = arriving(spark, tmp_path, output, job, "requests", horizon="1 day")
+    arrive([read_at(n, 3600 * n) for n in range(9)] + [read_at(9, 7 * 86_400)])
+    rows = arrive([read_at(10, 5), read_at(11, 7 * 86_400 - 1)]).select("request_id", "passed")
+    assert dict(rows.collect()) == {**dict.fromkeys(range(10), True), 11: False}
+    state = spark.read.format("statestore").options(operatorId=1, stateVarName="blocks")
+    assert state.load(f"{output.path}/checkpoint").count() == 1
+
+
+def test_late_exchanges_lengthen_and_join_sessions_across_blocks(spark, tmp_path, output):
+    def exchanges(first_id, minutes):
+        times = (NOON + timedelta(minutes=n) for n in minutes)
+        return [(n, at, "ann", "GET", "http://h/", 200) for n, at in enumerate(times, first_id)]
+
+    arrive = arriving(spark, tmp_path, output, "stream_caller_sessions", "raw_responses")
+    hourly, between = range(0, 120_000, 60), range(30, 100_000, 60)
+    for first_id, minutes in ((0, hourly), (10_000, between), (20_000, [-30, 50_001, 110_010])):
+        sessions = arrive(exchanges(first_id, minutes))
+        check_result("stream_caller_sessions", sessions, Tables(tmp_path))
+
+
+def test_the_store_expires_exchanges_payloads_and_its_own_files(spark, tmp_path, output):
+    def exchange(number, day, url, status, body):
+        return number, NOON + timedelta(days=day), None, "GET", url, status, [], body
+
+    folder = tmp_path / "raw_responses.parquet"
+    folder.mkdir()
+    old = [exchange(1, 0, "a", 200, b"one"), exchange(2, 0, "b", 200, b"two")]
+    old += [exchange(3, 0, "a", 500, b"three")]
+    new = [exchange(4, 2, "b", 200, gzip.compress(b"one")), exchange(5, 1, "c", 404, None)]
+    for name, rows in (("old", old), ("new", new)):
+        write_table(folder, "raw_responses", rows, name)
+    os.utime(folder / "old.parquet", (time.time() - 60,) * 2)
+
+    def kept():
+        result = JOBS["stream_retain_responses"](spark, str(tmp_path), output.path, 2, days=2)
+        assert_same_rows(rows := result.collect(), stream_retain_responses(Tables(tmp_path), 2))
+        assert sorted(row.payload for row in output("payloads").collect()) == [b"", b"one"]
+        return sorted(row.response_id for row in rows)
+
+    assert kept() == [1, 4, 5]
+    assert spark.read.parquet(f"{output.path}/payloads").count() == 2
+    write_table(folder, "raw_responses", [*old, exchange(0, -9, "a", 200, b"zero")], "again")
+    assert kept() == [1, 4, 5]
+
+
+@pytest.mark.parametrize("n_commits", [4, 5])
+def test_the_store_survives_a_stop_between_its_commits(spark, odd, output, monkeypatch, n_commits):
+    upsert, numbers = Table.upsert, count(1)
+
+    def upsert_then_crash(*arguments):
+        upsert(*arguments)
+        if next(numbers) == n_commits:
+            raise InterruptedError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Table, "upsert", upsert_then_crash)
+        JOBS["stream_retain_responses"](spark, odd.folder, output.path, batches=2)
+    rows = check_job(spark, "stream_retain_responses", odd, output=output.path, batches=2)
+    assert output("payloads").count() == len({row.payload_md5 for row in rows})
