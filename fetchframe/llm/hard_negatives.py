@@ -21,10 +21,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fetchframe.llm.vectors import as_long, as_matrices, dealt
+from fetchframe.llm.vectors import as_long, as_matrices, dealt, quantize
 from fetchframe.plans.joins import shuffle_partitions
 from fetchframe.plans.lineage import materialize
 
@@ -107,6 +107,17 @@ def mine_hard_negatives(
     return rows.sparkSession.createDataFrame(triplets, TRIPLETS, verifySchema=False)
 
 
+def mine_embeddings(
+    embeddings: DataFrame, is_anchor: Column, rule: Rule = Rule(), scale: int = 256
+) -> DataFrame:
+    """``mine_hard_negatives`` within one table, whose ``embedding`` is quantised by ``scale``.
+
+    A row with a component that is not finite takes no part.
+    """
+    vectors = embeddings.withColumn("vector", quantize("embedding", scale))
+    return mine_hard_negatives(vectors.where(is_anchor), vectors, rule)
+
+
 def pack_key(anchor: int, score: int, is_negative: bool, row: int) -> bytes:
     """Signed 64-bit numbers as bytes that sort by anchor, descending score, kind and row."""
     return struct.pack(_KEY, anchor + _SIGN, _SIGN - 1 - score, is_negative, row + _SIGN)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fetchframe.llm import bpe
 from fetchframe.llm.cross_entropy import cross_entropy_difference
-from fetchframe.llm.hard_negatives import Rule, mine_hard_negatives
+from fetchframe.llm.hard_negatives import mine_embeddings
 from fetchframe.llm.html_extraction import extract_main_text
 from fetchframe.llm.language_id import identify_languages, learn_languages
 from fetchframe.llm.line_dedup import drop_template_lines
@@ -75,8 +75,7 @@ FROM texts LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 
 HARD_NEGATIVES_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector,
-           CASE WHEN vec_id % 7 = 0 THEN (label::BIGINT + 1) % 10 ELSE label END AS label
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector, label
     FROM embeddings
     WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
@@ -181,19 +180,8 @@ def article_texts(spark: SparkSession, inputs: str) -> DataFrame:
 
 
 def hard_negatives(spark: SparkSession, inputs: str) -> DataFrame:
-    """For every embedding whose id is divisible by 100, up to five negatives of five positives.
-
-    Rows whose id is divisible by 7 are counted to the next of ten labels, so that there are
-    negatives from an anchor's own neighbourhood.
-    """
-    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
-    vectors = read_input(spark, inputs, "embeddings").select(
-        vec_id,
-        quantize("embedding", 256).alias("vector"),
-        F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label).alias("label"),
-    )
-    rule = Rule(n_positives=5, n_negatives=5, min_percent=80)
-    return mine_hard_negatives(vectors.where(vec_id % 100 == 0), vectors, rule)
+    """For every embedding whose id is divisible by 100, up to five negatives of five positives."""
+    return mine_embeddings(read_input(spark, inputs, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
 def aligned_tokens(spark: SparkSession, inputs: str, tokenizers: str = "") -> DataFrame:
