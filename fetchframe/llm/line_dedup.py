@@ -16,6 +16,7 @@ does. Dropping them everywhere would erase the article from the corpus, so its o
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, islice
@@ -44,6 +45,8 @@ from fetchframe.plans.lineage import discard, materialize
 WILDCARD = b"<*>"
 
 _DIGITS = b"0123456789"
+_DIGIT_RUN, _LETTER = re.compile(rb"[0-9]+"), re.compile(rb"[A-Za-z\x80-\xff]")
+_LONGEST_VARIABLE = 64
 _LEAF = ("leaf", "n_cells", "n_fixed")
 _LINES = f"{KEY_SCHEMA}, line int, leaf long, n_cells int, n_fixed int, tokens array<int>"
 _TEMPLATES = "shape long, wild array<int>, introduced_by long"
@@ -166,7 +169,14 @@ def _tokens(line: bytes) -> list[bytes]:
     tokens = line.split()
     if line.translate(None, _DIGITS) == line:
         return tokens
-    return [token if token.translate(None, _DIGITS) == token else WILDCARD for token in tokens]
+    masked = [one if one.translate(None, _DIGITS) == one else _masked(one) for one in tokens]
+    words = islice(filter(_LETTER.search, masked), n_variables := masked.count(WILDCARD))
+    return masked if n_variables <= 2 * len(list(words)) else tokens
+
+
+def _masked(token: bytes) -> bytes:
+    is_variable = token.isascii() and len(token) <= _LONGEST_VARIABLE
+    return WILDCARD if is_variable else _DIGIT_RUN.sub(WILDCARD, token)
 
 
 def _parse(leading_tokens: int, similarity: float, block: pa.RecordBatch) -> Iterator:
@@ -179,9 +189,13 @@ def _parse(leading_tokens: int, similarity: float, block: pa.RecordBatch) -> Ite
         for number, tokens in enumerate(map(_tokens, text.split(b"\n"))):
             if not (n_tokens := len(tokens)):
                 continue
-            leaf = xxh3_64_intdigest(b" ".join([b"%d" % n_tokens, *tokens[:leading_tokens]])) >> 1
+            variables = []
+            if WILDCARD in tokens:
+                variables = [at for at, token in enumerate(tokens) if token == WILDCARD]
+            branch = b"%d %r" % (n_tokens, variables)
+            leaf = xxh3_64_intdigest(b" ".join([branch, *tokens[:leading_tokens]])) >> 1
             hashes = [0] + [xxh32_intdigest(token) >> 1 for token in tokens[leading_tokens:]]
-            n_free = int(round((1 - similarity) * n_tokens, 9))
+            n_free = int(round((1 - similarity) * (n_tokens - len(variables)), 9))
             rows.append((*key, number, leaf, len(hashes), max(len(hashes) - n_free, 1), hashes))
     return zip(*rows)
 

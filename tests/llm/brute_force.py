@@ -83,7 +83,9 @@ def without_template_lines(texts, min_documents, keep_originals=True):
 
     def parsed(line):
         tokens = tuple("<*>" if re.search("[0-9]", token) else token for token in words(line))
-        return (len(tokens), *tokens[:2]), tokens
+        if tokens.count("<*>") > 2 * (len(tokens) - tokens.count("<*>")):
+            tokens = tuple(words(line))
+        return (*(token == "<*>" for token in tokens), *tokens[:2]), tokens
 
     texts, leaves = [text or "" for text in texts], defaultdict(set)
     for text in texts:
@@ -92,10 +94,11 @@ def without_template_lines(texts, min_documents, keep_originals=True):
 
     # Lines of enough different texts have a template if they all agree in enough positions.
     first_text = {}
-    for (n_tokens, *_), members in leaves.items():
+    for leaf, members in leaves.items():
+        n_tokens, n_variables = leaf.count(False), leaf.count(True)
         for group in combinations(members, min_documents):
             numbers, lines = zip(*group)
-            n_constant = sum(len(set(column)) == 1 for column in zip(*lines))
+            n_constant = sum(len(set(column)) == 1 for column in zip(*lines)) - n_variables
             if len(set(numbers)) == min_documents and 100 * n_constant >= 65 * n_tokens:
                 for tokens in lines:
                     first_text[tokens] = min(first_text.get(tokens, math.inf), *numbers)
