@@ -3,7 +3,7 @@
 Every stage takes all documents that the one before it kept. All but the last return the columns
 of ``documents`` and no others, with ``n_chars`` kept in step with the text. Null values, empty
 texts and repeated rows are treated as the operators in ``fetchframe.llm`` describe, and an empty
-table stays empty.
+table stays empty. Every stage reads texts of any length whole, and settles ties by the smaller id.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetchframe.llm import bpe
+from fetchframe.llm.corpus import WORD
 from fetchframe.llm.jobs import RANKS_FILE, SOURCE_WEIGHTS
 from fetchframe.llm.language_id import identify_languages, learn_languages
 from fetchframe.llm.line_dedup import drop_template_lines
@@ -22,6 +23,8 @@ from fetchframe.sources.inputs import read_input
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SHARE = 0.5
+# A document that loses this share of its words as recurring lines, and so many, copied its content.
+COPIED_SHARE, COPIED_WORDS = 0.8, 50
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,11 +41,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines with recurring templates out of the texts. All rows stay; null stays null."""
-    text = F.when(~F.col("no_text"), F.col("kept_text"))
-    cleaned = drop_template_lines(docs.withColumn("no_text", F.col("text").isNull()))
+    """Take lines with recurring templates out of the texts; a null text stays null.
+
+    Where an article has many near copies, its lines recur and stay only in the first. What is left
+    of the others would pass the next stage as new text, so these scraps go here.
+    """
+    text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
+    n_lost = F.regexp_count(F.array_join("templates", " "), F.lit(WORD))
+    n_words = F.regexp_count("text", F.lit(WORD))
+    is_scrap = (n_lost >= COPIED_WORDS) & (n_lost >= COPIED_SHARE * n_words)
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return cleaned.withColumns(changed).select(*COLUMNS)
+    return drop_template_lines(docs).where(~is_scrap).withColumns(changed).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -47,10 +47,20 @@ def test_unlabelled_documents_are_not_rejected_for_their_language(spark):
     assert [row.doc_id for row in kept.collect()] == [0]
 
 
-def test_one_whole_text_is_left_of_a_large_group_of_near_copies(spark):
+@pytest.mark.parametrize("separator", [" ", "\n"])
+def test_one_whole_text_is_left_of_a_large_group_of_near_copies(spark, separator):
     rng = random.Random(1)
     article = "\n".join(prose(rng, 50) for _ in range(8))
-    texts = [f"{article} {ending}" for ending in "abcdefgh"]
+    texts = [article + separator + ending for ending in "abcdefgh"]
     cleaned = materialize(corpus_pipeline.drop_boilerplate(spark, documents(spark, texts), ""))
     kept = corpus_pipeline.drop_near_duplicates(spark, cleaned, "").collect()
-    assert [row.text for row in kept if row.text] == texts[:1]
+    assert [row.text for row in kept] == texts[:1]
+
+
+def test_every_stage_keeps_a_very_long_text_whole(spark):
+    text = "\n".join(prose(random.Random(line), 1000) for line in range(300))
+    docs = table(spark, [(1, text, "aa", "web", len(text))], DOCUMENTS)
+    for _, stage in STAGES[:-1]:
+        assert stage(spark, docs, "unused").collect() == docs.collect()
+    tokens = corpus_pipeline.tokenize(spark, docs, "unused")
+    assert bpe.decode(tokens, bpe.read_ranks(RANKS_FILE)).first().decoded == text.encode()
