@@ -4,23 +4,22 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
-from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, repeat
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from fetchframe.llm.arrays import cut_at, ranges
+from fetchframe.llm.arrays import cut_at, joined
 
-# What a task remembers; this takes about 90 MB.
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED_WORD = 400_000, 32
-_WORDS_AT_ONCE = 4096
+# A task starts afresh when it knows words of so many bytes, which take about 100 MB with their ids.
+_REMEMBERED_BYTES = 6_000_000
+_WORDS_PER_CALL, _WORDS_AT_ONCE = 32, 8192
 _WORD_END = re.compile(rb"(?:[!-~]|[\xC3-\xDF][\x80-\xFF]) ")
 
 
@@ -68,12 +67,13 @@ class PairEncoder:
         self._a = Tokenizer.from_str(files.byte_level)
         self._a.encode_special_tokens = True
         self._b = SentencePieceProcessor(model_proto=files.sentence_piece)
-        self._bytes = _byte_level_entries(self._a), _pieces(self._b)
-        if any(_WORD_END.search(token) for side in self._bytes for token in side):
+        spellings = _byte_level_entries(self._a), _pieces(self._b)
+        if any(_WORD_END.search(token) for side in spellings for token in side):
             raise ValueError("tokens that reach from one word into the next are not supported")
-        self._sizes = [np.array([len(token) for token in side]) for side in self._bytes]
-        self.n_ids = max(map(len, self._bytes))
-        self._known: dict[bytes, tuple[bytes, bytes]] = {}
+        self._spellings = [pa.array(side, pa.binary()) for side in spellings]
+        self._sizes = [np.array([len(token) for token in side]) for side in spellings]
+        self.n_ids = max(map(len, spellings))
+        self._forget()
 
     def encode(self, texts: list[bytes]) -> list[Tokens]:
         """The tokens of A and of B. A text has none if it is empty or if a side changes it."""
@@ -81,53 +81,90 @@ class PairEncoder:
         data, text_starts = b"".join(spaced), np.cumsum([0, *map(len, spaced)])
         bounds = _word_bounds(np.frombuffer(data, np.uint8), text_starts)
         words = cut_at(data, bounds).dictionary_encode()
-        sides = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        counts = [np.fromiter(map(len, side), np.int64) // 4 for side in sides]
+        entries = self._entries(words.dictionary)[words.indices.to_numpy()]
 
-        numbers, first_words = words.indices.to_numpy(), np.searchsorted(bounds, text_starts)
-        n_changed = np.append(0, np.cumsum(counts[0][numbers] == 0))[first_words]
-        is_kept = (np.diff(n_changed) == 0).repeat(np.diff(first_words))
+        first_words = np.searchsorted(bounds, text_starts)
+        is_changed = self._ids[0].value_lengths().to_numpy()[entries] == 0
+        n_changed = np.diff(np.append(0, np.cumsum(is_changed))[first_words])
+        kept = pa.array(entries, mask=(n_changed > 0).repeat(np.diff(first_words)))
         result = []
-        for side, n_ids, sizes in zip(sides, counts, self._sizes):
-            lengths = n_ids[numbers] * is_kept
-            places = ranges((np.cumsum(n_ids) - n_ids)[numbers], lengths)
-            ids = np.frombuffer(b"".join(side), np.int32)[places]
+        for known, sizes in zip(self._ids, self._sizes):
+            by_word = known.take(kept)
+            ids = by_word.values.to_numpy()
             edges = np.append(0, np.cumsum(sizes[ids]))
-            offsets = np.append(0, np.cumsum(lengths))[first_words]
+            offsets = by_word.offsets.to_numpy()[first_words]
             result.append(Tokens(ids, edges[:-1], edges[1:], offsets))
         return result
 
-    def _packed_ids(self, words: list[bytes]) -> list[Sequence[bytes]]:
-        """Each side's ids of each word; none on both sides if one does not spell the word."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        a_bytes, b_bytes = (side.__getitem__ for side in self._bytes)
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[start : start + _WORDS_AT_ONCE]
-            texts = [words[at].decode(errors="replace") for at in some]
-            by_a = [one.ids for one in self._a.encode_batch_fast(texts, add_special_tokens=False)]
-            by_b = self._b.encode([text[1:] for text in texts], num_threads=1)
-            for at, a, b in zip(some, by_a, by_b):
-                word, ids = words[at], (b"", b"")
-                if b"".join(map(a_bytes, a)) == word == b"".join(map(b_bytes, b)):
-                    ids = array("i", a).tobytes(), array("i", b).tobytes()
-                found[at] = ids
-                if len(word) <= _LONGEST_REMEMBERED_WORD:
-                    self._known[word] = ids
-        return [[ids[side] for ids in found] for side in (0, 1)]
+    def _forget(self) -> None:
+        """Entry 0 has no ids. It stands for every word that a side does not spell."""
+        self._known, self._known_bytes = {}, 0
+        self._ids = [pa.array([[]], pa.large_list(pa.int32()))] * 2
+
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """Where the ids of each word are, after encoding those that are not known."""
+        if self._known_bytes > _REMEMBERED_BYTES:
+            self._forget()
+        words = distinct.to_numpy(zero_copy_only=False)
+        entries = np.fromiter(map(self._known.get, words, repeat(0)), np.int64)
+        parts, n_entries = [[known] for known in self._ids], len(self._ids[0])
+        # Words go to the libraries in runs. Those of a run that comes back changed go again, alone.
+        for run_length in (_WORDS_PER_CALL, 1):
+            new = np.flatnonzero(entries == 0)
+            for start in range(0, len(new), _WORDS_AT_ONCE):
+                some = new[start : start + _WORDS_AT_ONCE]
+                is_spelled, *sides = self._encode_runs(words[some], run_length)
+                some = some[is_spelled]
+                entries[some] = np.arange(n_entries, n_entries + len(some))
+                self._known.update(zip(words[some], count(n_entries)))
+                self._known_bytes += sum(map(len, words[some]))
+                n_entries += len(some)
+                for own, ids in zip(parts, sides):
+                    own.append(ids)
+        self._ids = list(map(pa.concat_arrays, parts))
+        return entries
+
+    def _encode_runs(self, words: np.ndarray, run_length: int) -> list:
+        """Which words are in runs that both sides spell, and each side's ids of those words."""
+        data, lengths = b"".join(words), np.fromiter(map(len, words), np.int64)
+        ends = np.cumsum(lengths)
+        closes_run = ~_ends_visible(np.frombuffer(data, np.uint8))[ends - 1]
+        closes_run[::-run_length] = True
+        runs = cut_at(data, np.append(0, ends[closes_run]))
+        texts = [run.decode(errors="replace") for run in runs.to_pylist()]
+        by_a = [one.ids for one in self._a.encode_batch_fast(texts, add_special_tokens=False)]
+        by_b = self._b.encode([text[1:] for text in texts], num_threads=1)
+
+        sides = [pa.array(ids, pa.large_list(pa.int32())) for ids in (by_a, by_b)]
+        spelled = (
+            joined(spellings.take(ids.values), ids.offsets)
+            for ids, spellings in zip(sides, self._spellings)
+        )
+        is_whole = pc.and_(*(pc.equal(own, runs.cast(pa.binary())) for own in spelled))
+        is_spelled = is_whole.to_numpy(False)[np.cumsum(closes_run) - closes_run]
+        result = [is_spelled]
+        for side, sizes in zip(sides, self._sizes):
+            ids = side.filter(is_whole).flatten()
+            edges = np.append(0, np.cumsum(sizes[ids.to_numpy()]))
+            offsets = edges.searchsorted(np.append(0, np.cumsum(lengths[is_spelled])))
+            result.append(pa.LargeListArray.from_arrays(offsets, ids))
+        return result
+
+
+def _ends_visible(codes: np.ndarray) -> np.ndarray:
+    """For each byte, whether it ends a visible character of one or two bytes."""
+    ends = (codes > 0x20) & (codes < 0x7F)
+    ends[1:] |= (codes[:-1] >= 0xC3) & (codes[:-1] <= 0xDF) & (codes[1:] >= 0x80)
+    return ends
 
 
 def _word_bounds(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """Where texts begin, and spaces that follow a visible character of one or two bytes.
+    """Where texts begin, and spaces that follow a visible character.
 
     A space that ends its text stays with the word before it, as B has no token for an empty text.
     """
-    ends_visible = (codes > 0x20) & (codes < 0x7F)
-    ends_visible[1:] |= (codes[:-1] >= 0xC3) & (codes[:-1] <= 0xDF) & (codes[1:] >= 0x80)
     is_bound = np.zeros(len(codes) + 1, bool)
-    is_bound[1:-1] = ends_visible[:-1] & (codes[1:] == ord(" "))
+    is_bound[1:-1] = _ends_visible(codes)[:-1] & (codes[1:] == ord(" "))
     is_bound[text_starts - 1] = False
     is_bound[text_starts] = True
     return np.flatnonzero(is_bound)
