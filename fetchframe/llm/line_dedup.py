@@ -1,14 +1,15 @@
 """Dropping boilerplate lines by their templates, as a log parser would find them.
 
 Every line descends a tree of fixed depth: first by its number of tokens, then by its leading
-tokens. A token with a digit is a variable from the start. In a leaf, a template is a line with any
-of its remaining tokens generalised to wildcards, as long as enough stay. After He et al., "Drain:
-An Online Log Parsing Approach with Fixed Depth Tree" (2017).
+tokens, then by where it has numbers, dates or ids, which are variables from the start. In a leaf, a
+template is a line with any of its other tokens generalised to wildcards, as long as enough stay.
+After He et al., "Drain: An Online Log Parsing Approach with Fixed Depth Tree" (2017).
 
 That parser merges the lines of a leaf one by one. Here a line recurs if any of its templates does,
 so the result does not depend on the order of the lines. Aggregation finds the tokens that are
 common at their position in a leaf, which are a line's *shape*; no recurring template has others.
 Only the distinct shapes with enough tokens, each with a few documents, meet in the leaf's task.
+A leaf with many shapes is first split by their rarest tokens, which loses no template.
 
 The lines of an article that was copied many times, with small edits, recur just as boilerplate
 does. Dropping them everywhere would erase the article from the corpus, so its original keeps them.
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -40,6 +41,7 @@ from fetchframe.llm.corpus import (
     with_text_columns,
 )
 from fetchframe.llm.templates import Leaf
+from fetchframe.plans.joins import lookup, shuffle_partitions
 from fetchframe.plans.lineage import discard, materialize
 
 WILDCARD = b"<*>"
@@ -47,9 +49,11 @@ WILDCARD = b"<*>"
 _DIGITS = b"0123456789"
 _DIGIT_RUN, _LETTER = re.compile(rb"[0-9]+"), re.compile(rb"[A-Za-z\x80-\xff]")
 _LONGEST_VARIABLE = 64
+_WITNESS_POOLS = 16
+_GROUP = ("group", "n_cells", "n_fixed")
 _LEAF = ("leaf", "n_cells", "n_fixed")
 _LINES = f"{KEY_SCHEMA}, line int, leaf long, n_cells int, n_fixed int, tokens array<int>"
-_TEMPLATES = "shape long, wild array<int>, introduced_by long"
+_TEMPLATES = "member long, wild array<int>, introduced_by long"
 _TOKEN_BITS = 32
 _BATCH_ROWS = 1000
 _RESULT = "n_lines long, n_dropped long, templates array<string>, kept_text binary"
@@ -61,20 +65,26 @@ def drop_template_lines(
     leading_tokens: int = 2,
     similarity: float = 0.65,
     keep_originals: bool = True,
+    max_shapes: int = 1000,
 ) -> DataFrame:
     """Drop every line that fits a template which occurs in at least ``min_documents`` documents.
 
     A template keeps the token count, the ``leading_tokens`` and at least the share ``similarity``
-    of all tokens, wherever they stand. Equal texts count as one document, so copies do not erase
-    each other, and neither do the lines of one document. Lines end at line feeds; blank ones are
-    neither counted nor dropped, and a null or empty text has none.
+    of the tokens that are no variables, wherever they stand. Equal texts count as one document, so
+    copies do not erase each other, and neither do the lines of one document. Lines end at line
+    feeds; blank ones are neither counted nor dropped, and a null or empty text has none.
+
+    A short ASCII token with a digit is a variable. In any other, such as a sentence in a script
+    without spaces, only the digits vary. A line with over twice as many variables as words is data,
+    and has none.
 
     A document introduces a recurring line if no smaller id has one of its recurring templates. With
     ``keep_originals`` it keeps the lines that it introduces if they have more bytes than its lines
     that do not recur: they are then its content, which others copied, and not its boilerplate.
 
     Adds ``n_lines``, ``n_dropped``, ``templates`` and ``kept_text``: the other lines, unchanged.
-    ``templates`` has a recurring template of each dropped line, with no wildcard that it can spare.
+    ``templates`` has a recurring template of each dropped line, with no wildcard that it can spare
+    unless its leaf has more than ``max_shapes``. That number changes no decision.
     """
     if min_documents < 2 or leading_tokens < 0 or not 0 < similarity <= 1:
         raise ValueError("need min_documents >= 2, leading_tokens >= 0 and 0 < similarity <= 1")
@@ -92,7 +102,7 @@ def drop_template_lines(
     shaped = materialize(candidates.select(*KEY, "line", "shape"))
     discard(lines)
 
-    templates = _recurring_templates(shaped, shapes, min_documents)
+    templates = _recurring_templates(shaped, shapes, min_documents, max_shapes)
     by_document = shaped.join(templates.hint("merge"), "shape").groupBy(*KEY)
     introduces = F.col("doc").eqNullSafe(F.col("introduced_by")).alias("introduces")
     mark = F.struct("line", "wild", introduces)
@@ -106,7 +116,7 @@ def drop_template_lines(
 
 
 def _shapes(lines: DataFrame, min_documents: int) -> DataFrame:
-    """The common ``cells`` of each distinct line that has enough, and their hash as ``shape``."""
+    """The common ``cells`` of each distinct line that has enough, rarest first, as a ``shape``."""
     distinct = materialize(lines.groupBy("variant", *_LEAF, "tokens").count())
     tokens = distinct.select("*", F.posexplode("tokens").alias("position", "token"))
     cell = F.shiftleft(F.col("position").cast("long"), _TOKEN_BITS) + F.col("token")
@@ -114,55 +124,117 @@ def _shapes(lines: DataFrame, min_documents: int) -> DataFrame:
     # A cell is in no more documents than lines, so this loses none that recurs.
     counts = cells.groupBy("leaf", "cell").agg(F.sum("count").alias("n_lines"))
     common = materialize(counts.where(F.col("n_lines") >= min_documents))
-    kept = cells.join(common.hint("merge"), ["leaf", "cell"], "left_semi")
-    found = kept.groupBy("variant", *_LEAF).agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+    kept = cells.join(common.hint("merge"), ["leaf", "cell"])
+    by_rarity = F.sort_array(F.collect_list(F.struct("n_lines", "cell")))["cell"]
+    found = kept.groupBy("variant", *_LEAF).agg(by_rarity.alias("cells"))
     enough = found.where(F.size("cells") >= F.col("n_fixed"))
     shapes = materialize(enough.withColumn("shape", F.xxhash64("leaf", "cells")))
     discard(distinct, common)
     return shapes
 
 
-def _recurring_templates(lines: DataFrame, shapes: DataFrame, min_documents: int) -> DataFrame:
+def _recurring_templates(
+    lines: DataFrame, shapes: DataFrame, min_documents: int, max_shapes: int
+) -> DataFrame:
     """The shapes that fit a recurring template, with its ``wild`` positions.
 
     ``introduced_by`` is the shape's first document, unless an earlier one has any of its recurring
     templates.
     """
-    sightings = lines.groupBy("shape", "checksum").agg(F.min("doc").alias("doc"))
-    # So many documents of each shape are enough to tell whether a template has so many.
-    place = F.row_number().over(Window.partitionBy("shape").orderBy(*KEY))
-    placed = sightings.withColumn("place", place).where(F.col("place") <= min_documents)
-    witnesses = placed.groupBy("shape").agg(F.collect_list(F.struct(*KEY)).alias("keys"))
-    distinct = shapes.drop("variant").distinct().join(witnesses.hint("merge"), "shape")
-    by_leaf = distinct.repartition("leaf").sortWithinPartitions(*_LEAF)
+    sightings = materialize(_witnesses(lines, "shape", min_documents))
+    members = _search_groups(shapes.drop("variant").distinct(), max_shapes)
+    roles = members.select("shape", "member")
+    witnesses = _witnesses(sightings.join(roles.hint("merge"), "shape"), "member", min_documents)
+    keys = witnesses.groupBy("member").agg(F.collect_list(F.struct(*KEY)).alias("keys"))
+    distinct = members.drop("shape").distinct().join(keys.hint("merge"), "member")
+    # The count is explicit because members are small for the work they make.
+    n_tasks = shuffle_partitions(lines)
+    by_group = distinct.repartition(n_tasks, "group").sortWithinPartitions(*_GROUP)
     schema = to_arrow_schema(StructType.fromDDL(_TEMPLATES))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _search_leaves(batches, min_documents)
+        rows = _search(batches, min_documents)
         while some := list(islice(rows, _BATCH_ROWS)):
             yield as_batch(zip(*some), schema)
 
-    return materialize(by_leaf.mapInArrow(search, _TEMPLATES))
-
-
-def _search_leaves(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[tuple]:
-    """The ``_TEMPLATES`` rows of shapes that come leaf by leaf."""
+    found = lookup(roles, by_group.mapInArrow(search, _TEMPLATES).hint("merge"), "member", "inner")
+    firsts = sightings.groupBy("shape").agg(F.min("doc").alias("first"))
+    is_new = F.bool_and(F.col("introduced_by").eqNullSafe(F.col("first")))
+    templates = materialize(
+        found.join(firsts.hint("merge"), "shape")
+        .groupBy("shape")
+        .agg(
+            F.min(F.struct(F.size("wild"), "wild"))["wild"].alias("wild"),
+            F.when(is_new, F.min("first")).alias("introduced_by"),
+        )
+    )
+    discard(sightings)
+    return templates
+
+
+def _witnesses(lines: DataFrame, name: str, min_documents: int) -> DataFrame:
+    """The first documents for each value of a column; enough to tell whether a template recurs."""
+
+    def first(rows: DataFrame, *pool: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(name, *pool).orderBy(*KEY))
+        return rows.withColumn("place", place).where(F.col("place") <= min_documents)[name, *KEY]
+
+    sightings = lines.groupBy(name, "checksum").agg(F.min("doc").alias("doc"))
+    # Every task passes on its own first ones, and those of a common line are pooled in two steps.
+    pool = F.spark_partition_id() % _WITNESS_POOLS
+    return first(first(sightings.withColumn("pool", pool), "pool"))
+
+
+def _search_groups(shapes: DataFrame, max_shapes: int) -> DataFrame:
+    """Each ``shape`` as a ``member`` of one or more groups, with its ``cells`` that count there.
+
+    A group begins as a leaf. While it has too many members, each goes on to one smaller group for
+    every cell that could be the next rarest of a template, and leaves the rarer ones behind. All
+    shapes with a template thus stay together along that template's cells. Shapes that have the same
+    cells left are one member.
+    """
+    begun = {"group": F.col("leaf"), "taken": F.array().cast("array<long>"), "rest": F.col("cells")}
+    waiting, settled = shapes.withColumns(begun)["shape", *_GROUP, "taken", "rest"], []
+    n_missing = F.col("n_fixed") - F.size("taken")
+    cell, later = F.get("rest", "at"), F.slice("rest", F.col("at") + 2, F.size("rest"))
+    split = {
+        "group": F.xxhash64("group", cell),
+        "taken": F.array_append("taken", cell),
+        "rest": F.when(n_missing > 1, later).otherwise(F.array()),
+    }
+    while True:
+        waiting = materialize(waiting)
+        sizes = waiting.groupBy("group").agg(F.count_distinct(F.xxhash64("rest")).alias("size"))
+        crowded = materialize(sizes.where(F.col("size") > max_shapes))
+        if crowded.isEmpty():
+            break
+        settled.append(lookup(waiting, crowded, "group", "left_anti"))
+        choices = F.explode(F.sequence(F.lit(0), F.size("rest") - n_missing))
+        waiting = lookup(waiting, crowded, "group", "left_semi").withColumn("at", choices)
+        waiting = waiting.withColumns(split).drop("at")
+    member, cells = F.xxhash64("group", "rest"), F.sort_array(F.concat("taken", "rest"))
+    every = reduce(DataFrame.unionByName, settled, waiting)
+    return every.select("shape", *_GROUP, member.alias("member"), cells.alias("cells"))
+
+
+def _search(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[tuple]:
+    """The ``_TEMPLATES`` rows of members that come group by group."""
 
     def rows() -> Iterator[tuple]:
         for batch in batches:
-            leaves = zip(*(batch[name].to_pylist() for name in _LEAF))
+            groups = zip(*(batch[name].to_pylist() for name in _GROUP))
             cells = batch["cells"].to_numpy(zero_copy_only=False)
             keys = (list(map(itemgetter(*KEY), own)) for own in batch["keys"].to_pylist())
-            yield from zip(leaves, batch["shape"].to_pylist(), cells, keys)
+            yield from zip(groups, batch["member"].to_pylist(), cells, keys)
 
-    for (_, n_cells, n_fixed), members in groupby(rows(), itemgetter(0)):
-        _, shapes, lines, keys = zip(*members)
+    for (_, n_cells, n_fixed), group in groupby(rows(), itemgetter(0)):
+        _, members, lines, keys = zip(*group)
         leaf = Leaf(lines, keys, n_fixed, min_documents)
-        for shape, line, (first_doc, _) in zip(shapes, lines, map(min, keys)):
+        for member, line, (first_doc, _) in zip(members, lines, map(min, keys)):
             if template := leaf.template(line):
                 wild = set(range(n_cells)) - {cell >> _TOKEN_BITS for cell in template}
                 is_new = leaf.template(line, before=first_doc) is None
-                yield shape, sorted(wild), first_doc if is_new else None
+                yield member, sorted(wild), first_doc if is_new else None
 
 
 def _tokens(line: bytes) -> list[bytes]:
