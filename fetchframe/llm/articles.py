@@ -76,7 +76,7 @@ class Slots:
         if sum(runs[at].n_plain for at in fixed) < sum(self._sizes[at] for at in chosen):
             chosen -= fixed
         if chosen and not any(runs[at].tag == "h1" for at in chosen):
-            chosen.update(self._headline(path, min(chosen)))
+            chosen.update(self._opening(path, min(chosen)))
         return [runs[at].text for at in sorted(chosen)]
 
     def _surrounds_the_article(self, block: Block) -> bool:
@@ -140,17 +140,22 @@ class Slots:
         is_data = best.tag == "table" and own > 1
         return None if (has_twin and is_part) or is_data else best
 
-    def _headline(self, path: list[Block], first: int) -> list[int]:
-        """The heading before the article's first run: an ``h1``, or any that stands next to it."""
-        runs = self._page.runs
+    def _opening(self, path: list[Block], first: int) -> list[int]:
+        """The headline before the body's first run, and a lead between them in the body's parent.
+
+        A headline is an ``h1``, or any heading just before the body. One inside a header must be
+        in the ``article`` or be known to vary, as it could be the name of the site.
+        """
+        runs, is_furniture = self._page.runs, self._is_furniture
         frames = [block.start for block in path if block.tag in ("article", "main")]
-        if len(path) > 1:
-            frames.append(path[-1].start)
         for at in reversed(range(first)):
-            is_ours = not self._is_furniture[at] or (frames and at >= min(frames))
-            is_next = at == first - 1 and runs[at].tag in HEADINGS and not self._is_furniture[at]
+            varies = runs[at].block_token in self._template.mean_sizes
+            is_ours = not is_furniture[at] or varies or at >= min(frames, default=first)
+            is_next = at == first - 1 and runs[at].tag in HEADINGS and not is_furniture[at]
             if is_ours and not self.is_fixed[at] and (runs[at].tag == "h1" or is_next):
-                return [at]
+                is_beside = len(path) > 2 and at >= path[-2].start and not is_furniture[at]
+                lead = range(at + 1, path[-1].start) if is_beside else ()
+                return [at, *(one for one in lead if self._sizes[one] and not is_furniture[one])]
         return []
 
 

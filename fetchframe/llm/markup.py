@@ -56,7 +56,10 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_NAME_WORD = re.compile(r"(?<!\S)(?:has|no|with|category|tag)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
+# The words of a name. Those of a state such as "has-sidebar", and of a hash, are passed over.
+_NAME_WORD = re.compile(
+    r"(?<!\S)(?:has|no|with|category|tag)[-_]\S*|[a-z]*+(?<!\d)\d++[a-z]\w*|([A-Z]?[a-z]+|[A-Z]+)"
+)
 _SERIAL_NUMBER = re.compile(r"\d{3,}")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#(\d{100,})")
