@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from fetchframe.jobs.workspace import EGRESS_PROXY, Workspace, queued
 from fetchframe.operators import cache
+from fetchframe.operators.cache_store import CacheStore
 from fetchframe.operators.fetch import answer_md5, fetch, fetch_shared, in_slices
 from fetchframe.operators.proxies import route, traffic_per_proxy
 from fetchframe.options import FetchOptions
+from fetchframe.plans.lineage import materialize
 from fetchframe.protocol import READ_VERBS
 from fetchframe.sources.web import Web
 
@@ -45,14 +47,23 @@ def fetch_cached(
     servers = work.web(follow_redirects=False, cache=True)
     exchanges = cache.fetch_through_cache(reads, entries, servers)
     added.append(cache.new_entries(exchanges, entries))
-    return exchanges.select(
-        "request_id",
-        F.col("entry_id").isNotNull().alias("cache_hit"),
-        "entry_id",
-        "outcome",
-        "status",
-        answer_md5(),
-    )
+    return _hit_report(exchanges)
+
+
+def fetch_from_bucketed_cache(
+    spark: SparkSession, inputs: str, output: str | None = None, web: Web | None = None, **settings
+) -> DataFrame:
+    """Like ``fetch_cached``, for a cache that is too large to be shuffled on every run.
+
+    The first run lays the input cache out in buckets as ``cache``. Later runs read only that table,
+    and every run adds its new answers to it.
+    """
+    work = Workspace(spark, inputs, output, web, settings)
+    store = CacheStore(spark, f"{work.output}/cache")
+    if not store.table.exists():
+        store.add(work.read("response_cache"))
+    reads = materialize(queued(work.read("requests"), READ_VERBS, valid=True))
+    return _hit_report(store.fetch(reads, work.web(follow_redirects=False, cache=True)))
 
 
 def meter_proxy_traffic(
@@ -87,3 +98,8 @@ def compact_cache(
     ttl_ms = FetchOptions.from_session(spark, **settings).cache_ttl_ms
     kept = work.table("response_cache").replace(cache.compact(work.read("response_cache"), ttl_ms))
     return kept.select("entry_id", "method", "url", "fetched_at", "status", "age_ms", "n_replaced")
+
+
+def _hit_report(exchanges: DataFrame) -> DataFrame:
+    is_hit = F.col("entry_id").isNotNull().alias("cache_hit")
+    return exchanges.select("request_id", is_hit, "entry_id", "outcome", "status", answer_md5())

@@ -53,13 +53,16 @@ def fetch_through_cache(reads: DataFrame, entries: DataFrame, web: Web) -> DataF
     options = web.options(reads.sparkSession)
     usable = entries if options.cache else entries.limit(0)
     matches = materialize(fresh_matches(reads, usable, options.cache_ttl_ms))
+    answers = entries.select("entry_id", "status", "raw_headers", "body")
+    return fetch_misses(reads, matches, lookup(matches, answers, "entry_id", "inner"), web)
+
 
+def fetch_misses(reads: DataFrame, matches: DataFrame, hits: DataFrame, web: Web) -> DataFrame:
+    """The ``hits`` as exchanges, with those of the reads whose id is not among the ``matches``."""
     misses = reads.join(matches, "request_id", "left_anti")
     misses = misses.withColumn("request_headers", F.col("headers"))
     sent = materialize(exchange(misses, web.using(cache=False)))
-    answers = entries.select("entry_id", "status", "raw_headers", "body")
-    hits = lookup(matches, answers, "entry_id", "inner").withColumn("outcome", F.lit(ANSWERED))
-    return sent.unionByName(hits, allowMissingColumns=True)
+    return sent.unionByName(hits.withColumn("outcome", F.lit(ANSWERED)), allowMissingColumns=True)
 
 
 def new_entries(exchanges: DataFrame, entries: DataFrame) -> DataFrame:
@@ -77,16 +80,20 @@ def new_entries(exchanges: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def compact(entries: DataFrame, ttl_ms: int) -> DataFrame:
-    """The newest entry per request if it is fresh, with its ``age_ms`` and ``n_replaced``.
+def newest_fresh(entries: DataFrame, ttl_ms: int) -> DataFrame:
+    """The newest entry per ``request_key`` if it is fresh, with its ``age_ms``.
 
     Age is measured from the newest entry of all, so the result does not depend on when it is run.
     """
     clock = entries.agg(F.max("fetched_at")).scalar()
-    keyed = entries.withColumn("_key", request_key(entries, "method", "url"))
-    aged = keyed.withColumn("age_ms", millis_between("fetched_at", clock))
-    # Expired entries are only counted, so their bodies are never shuffled.
+    aged = entries.withColumn("age_ms", millis_between("fetched_at", clock))
     fresh = aged.where(F.col("age_ms") <= ttl_ms)
-    counts = keyed.groupBy("_key").agg((F.count("*") - 1).alias("n_replaced"))
-    newest = latest_per_key(fresh, ["_key"], ["fetched_at", "entry_id"])
-    return newest.join(counts, "_key").drop("_key")
+    return latest_per_key(fresh, ["request_key"], ["fetched_at", "entry_id"])
+
+
+def compact(entries: DataFrame, ttl_ms: int) -> DataFrame:
+    """``newest_fresh`` of plain entries, each with the ``n_replaced`` others of its request."""
+    keyed = entries.withColumn("request_key", request_key(entries, "method", "url"))
+    # Expired entries are only counted, so their bodies are never shuffled.
+    counts = keyed.groupBy("request_key").agg((F.count("*") - 1).alias("n_replaced"))
+    return newest_fresh(keyed, ttl_ms).join(counts, "request_key").drop("request_key")

@@ -97,6 +97,12 @@ class Table:
         while self._written and self._written[0] < first:
             self._files.delete(self._as_path(self._folder(self._written.pop(0))), True)
 
+    def tidy(self, now: bool = False) -> None:
+        """Compact and vacuum a table that every batch reads, if it has many commits or ``now``."""
+        if now or self.n_commits() >= _MAX_MERGED_COMMITS - 1:
+            self.compact()
+        self.vacuum()
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self._newest() is not None
@@ -153,7 +159,7 @@ class Table:
         last, failed = self._newest(), self._later_numbers()
         number = max([self.version(), *failed]) + 1
         folder = self._folder(number)
-        rows.write.options(**WIDE_ROWS).parquet(folder, partitionBy=facts.get("partition_by"))
+        self._write(rows, folder, facts.get("partition_by"))
         self._written.append(number)
 
         parts = {"first": number, "replaced": {}}
@@ -170,6 +176,9 @@ class Table:
         self._known = commit
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def _write(self, rows: DataFrame, folder: str, partition_by: str | None) -> None:
+        rows.write.options(**WIDE_ROWS).parquet(folder, partitionBy=partition_by)
+
     def _newest(self) -> _Commit | None:
         """The last finished commit. No earlier marker is ever opened."""
         for number in reversed(self._later_numbers()):

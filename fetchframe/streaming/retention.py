@@ -14,8 +14,6 @@ from fetchframe.plans.lineage import discard, materialize
 from fetchframe.sources.tables import DELETED, Table
 
 _ID, _KEY = "response_id", "payload_sha256"
-# Within a day, a table is also compacted once a read has to merge more commits than this.
-_MAX_COMMITS = 30
 
 
 class ResponseStore:
@@ -59,9 +57,7 @@ class ResponseStore:
         self.payloads.upsert(deletions, [_KEY])
         discard(verdicts, added)
         for table in (self.exchanges, self.payloads):
-            if is_new_day or table.n_commits() > _MAX_COMMITS:
-                table.compact()
-                table.vacuum()
+            table.tidy(now=is_new_day)
 
     def report(self) -> DataFrame:
         """The exchanges, each ``kept_as`` recent or stored_copy, and ``n_sharing`` its payload."""

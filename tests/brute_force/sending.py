@@ -442,3 +442,6 @@ def sql_store_responses(t):
         value = None if exposed is None else headers.get(b.normalize(exposed))
         described = a.status, b.content_type(a), b.declared_length(a), a.md5
         yield r.request_id, *described, lines, cookies, exposed, value
+
+
+fetch_from_bucketed_cache = fetch_cached
