@@ -28,9 +28,10 @@ from fetchframe.session import STORABLE_HEADERS, fill_in_settings
 
 # The arguments that every call takes by name, and that are no part of its request.
 _JOINED = ("proxy", "recorded")
+_ROWS_AT_ONCE = 1000
 _PREFERRED_SETTINGS = STORABLE_HEADERS | {
     # A function with named arguments must return the bodies of a whole batch at once.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": str(_ROWS_AT_ONCE),
 }
 _TO_LOWER = f"'{ascii_uppercase}', '{ascii_lowercase}'"
 _HEADER_LOOKUP = f"""
@@ -51,6 +52,10 @@ def register(
 
         SELECT http_get(url, params => named_struct('page', 2)).status FROM pages
         SELECT r.* FROM hooks, LATERAL http_post(url, body => payload) r
+        SELECT id, status FROM http_post(TABLE(SELECT id, url, payload AS body FROM hooks))
+
+    A lateral call sends one request at a time in each task, the other two forms many. A table has
+    the arguments as columns of their names; ``url`` and all other columns stay with the response.
 
     ``connect``, ``proxy_rules`` and the named arguments ``proxy`` and ``recorded`` are as for the
     column functions. Two session settings are filled in if the user has not chosen them: responses
@@ -112,36 +117,59 @@ def _scalar_function(name: str, new_caller: Callable[[], Caller], response_type:
 
 @dataclass
 class _TypedCall(AnalyzeResult):
-    """Carries the types of a row source's arguments to its tasks, where the values lack them."""
+    """Carries the types of a row source's arguments to its tasks, where the values lack them.
+
+    For a table as the argument, ``carried`` names its columns that stay with the responses.
+    """
 
     kinds: dict[int | str, DataType] = field(default_factory=dict)
+    carried: list[str] | None = None
 
 
 def _table_function(name: str, new_caller: Callable[[], Caller], response_type: StructType) -> Any:
     """The function for a kind of request as a row source: one row, or none without an answer.
 
-    Spark calls it row by row. Arrow is off because it would build a batch for every response.
+    Spark calls it row by row, and only the rows of a table argument can wait to be sent together.
+    Arrow is off because it would build a batch for every response.
     """
 
     class Call:
         @staticmethod
         def analyze(*positional, **named) -> AnalyzeResult:
-            arguments = dict(enumerate(positional)) | named
-            kinds = {key: argument.dataType for key, argument in arguments.items()}
-            return _TypedCall(response_type, kinds=kinds)
+            if len(positional) != 1 or named or not positional[0].isTable:
+                arguments = dict(enumerate(positional)) | named
+                kinds = {key: argument.dataType for key, argument in arguments.items()}
+                return _TypedCall(response_type, kinds=kinds)
+            table = positional[0].dataType
+            known = {*signature(REQUEST_BUILDERS[name]).parameters, *_JOINED}
+            kinds = {one.name: one.dataType for one in table if one.name in known}
+            carried = StructType([one for one in table if one.name not in known - {"url"}])
+            schema = StructType([*carried, *response_type])
+            return _TypedCall(schema, kinds=kinds, carried=carried.names)
 
         def __init__(self, analyzed: _TypedCall):
             self.build, self.caller = _builder(name, analyzed.kinds), new_caller()
             parameters = _parameters(name, analyzed.kinds).items()
             self.ordered = [key for key, role in parameters if role in ("params", "fields")]
+            self.carried, self.rows, self.asks = analyzed.carried, [], []
 
         def eval(self, *positional, **named):
-            values = dict(enumerate(positional)) | named
+            values = positional[0].asDict() if self.carried else dict(enumerate(positional)) | named
             if any(isinstance(values[key], dict) and len(values[key]) > 1 for key in self.ordered):
                 raise TypeError("a row source gets a map in no fixed order; pass map_entries(...)")
-            if reply := self.caller.reply(self.build(values)):
+            if self.carried:
+                self.rows.append([values[column] for column in self.carried])
+                self.asks.append(self.build(values))
+                yield from self.terminate() if len(self.asks) == _ROWS_AT_ONCE else ()
+            elif reply := self.caller.reply(self.build(values)):
                 yield response_of(reply)
 
+        def terminate(self):
+            rows, asks, self.rows, self.asks = self.rows, self.asks, [], []
+            for row, reply in zip(rows, chain.from_iterable(self.caller.replies(asks))):
+                if reply:
+                    yield *row, *response_of(reply)
+
     return F.udtf(Call, useArrow=False)
 
 

@@ -20,7 +20,7 @@ from tests.brute_force import basics as b
 from tests.brute_force.sending import route
 from tests.checking import check_job
 from tests.conftest import settings
-from tests.fakes import ECHO
+from tests.fakes import ECHO, FakeServers
 from tests.odd_tables import HOT
 
 FIELDS = ["status", "content_type", "content_length", "headers", "cookies", "body"]
@@ -303,3 +303,15 @@ def test_sql_calls_take_any_number_of_proxy_rules_by_a_join(spark, odd, servers,
         monkeypatch.setattr(module, "MAX_PROXY_RULES", 2)
     check_job(spark, "sql_store_responses", odd, connect=servers.connect)
     assert len({request.proxy[0] for request in servers.asked()}) > 2
+
+
+def test_a_table_as_the_argument_is_sent_concurrently_and_keeps_its_columns(spark, tmp_path):
+    servers, session = FakeServers(tmp_path / "asked", delay=0.02), spark.newSession()
+    ff.register(session, servers.connect)
+    hooks = f"SELECT id, nullif('{ECHO}' || id, '{ECHO}7') AS url, string(id) AS body"
+    rows = session.sql(f"SELECT * FROM http_put(TABLE({hooks} FROM range(0, 1100, 1, 1)))")
+    assert rows.columns == ["id", "url", *FIELDS]
+    echoes = [(row.id, json.loads(row.body)["body"]) for row in rows.collect()]
+    assert echoes == [(n, str(n)) for n in range(1100) if n != 7]
+    starts, ends = zip(*sorted(request.span for request in servers.asked()))
+    assert len(starts) == 1099 and any(start < end for start, end in zip(starts[5:], ends))
