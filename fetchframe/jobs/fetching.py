@@ -34,7 +34,7 @@ from fetchframe.operators.fetch import (
 from fetchframe.operators.proxies import route
 from fetchframe.operators.requests import address
 from fetchframe.plans.joins import lookup
-from fetchframe.plans.lineage import materialize
+from fetchframe.plans.lineage import discard, materialize
 from fetchframe.protocol import ANSWERED, FAILED, READ_VERBS, TIMED_OUT, VALUE_TOO_LARGE
 from fetchframe.sources.live import LiveWeb
 from fetchframe.sources.web import Web
@@ -270,7 +270,8 @@ def _fetch_and_store(
 ) -> DataFrame:
     responses = work.table("responses")
     for part in in_slices(responses.missing(requests, "request_id"), web, "request_id"):
-        responses.append(fetch(part, web, segments=work.table("segments")))
+        responses.append(fetched := fetch(part, web, segments=work.table("segments")))
+        discard(fetched)
     stored = responses.read()
     unanswered = stored.where(F.col("outcome") != ANSWERED)
     work.table(failures).replace(dead_letters(work.read("requests"), unanswered, "request_id"))
@@ -297,3 +298,4 @@ def _fetch_outstanding(work: Workspace, reads: DataFrame, web: Web, run: int) ->
     for part in in_slices(outstanding, web, "request_id"):
         fetched = fetch(part, web, segments=segments)
         responses.upsert(fetched.withColumns(counted).drop("attempt"), ["request_id"])
+        discard(fetched)

@@ -16,6 +16,7 @@ from fetchframe.operators.delivery import send_writes
 from fetchframe.operators.fetch import body_size_and_md5, dead_letters, fetch
 from fetchframe.operators.requests import address
 from fetchframe.options import FetchOptions
+from fetchframe.plans.lineage import discard
 from fetchframe.protocol import READ_VERBS, WRITE_VERBS
 from fetchframe.sources.tables import DELETED
 from fetchframe.sources.web import Web
@@ -40,7 +41,8 @@ def stream_fetch(
 
     def fetch_batch(reads: DataFrame, batch_id: int) -> None:
         if not responses.has_batch(batch_id):
-            responses.append(fetch(reads, servers, segments=segments), batch_id)
+            responses.append(fetched := fetch(reads, servers, segments=segments), batch_id)
+            discard(fetched)
 
     catch_up(queued(work.stream("requests", batches), READ_VERBS), fetch_batch, work.checkpoint)
     answer = ["outcome", "status", "content_type", *body_size_and_md5()]

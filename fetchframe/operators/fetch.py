@@ -23,7 +23,7 @@ from fetchframe.functions.text import byte_count
 from fetchframe.functions.urls import url_origin
 from fetchframe.operators.requests import CONSUMED_COLUMNS, address, prepare, request_key
 from fetchframe.plans.joins import lookup
-from fetchframe.plans.lineage import discard, materialize
+from fetchframe.plans.lineage import discard, materialize, resting_on
 from fetchframe.protocol import ANSWERED, READ_VERBS
 from fetchframe.schemas import EXCHANGE, HEADER_MAP
 from fetchframe.session import STORABLE_HEADERS, fill_in_settings
@@ -70,9 +70,9 @@ def fetch(
         exchanges, pieces = exchange_any_size(requests, web)
         if not pieces.isEmpty():
             segments.append(pieces)
-        responses = shape(exchanges)
+        responses = resting_on(shape(exchanges), exchanges)
     fill_in_settings(requests.sparkSession, STORABLE_HEADERS)
-    return responses.withColumn("headers", F.col("headers").cast(HEADER_MAP))
+    return resting_on(responses.withColumn("headers", F.col("headers").cast(HEADER_MAP)), responses)
 
 
 def exchange(
@@ -103,7 +103,7 @@ def exchange_any_size(requests: DataFrame, web: Web) -> tuple[DataFrame, DataFra
     exchanges = sent.where(F.col("_segment.segment_no").isNull()).drop("_segment")
     segments = sent.where(F.col("_segment.segment_no").isNotNull()).select("_segment.*")
     finished = exchanges.select("_spilled.payload_id").dropna()
-    return exchanges, lookup(segments, finished, "payload_id", "left_semi")
+    return resting_on(exchanges, sent), lookup(segments, finished, "payload_id", "left_semi")
 
 
 def with_recorded(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_written_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_written_copies: WeakKeyDictionary[DataFrame, list[str]] = WeakKeyDictionary()
 _writers: Counter[SparkSession] = Counter()
 _writers_lock = threading.Lock()
 
@@ -70,14 +70,21 @@ def materialize(
     with _freeing_shuffles(rows.sparkSession):
         rows.write.parquet(path, partitionBy=partition_by)
     copy = spark.read.schema(rows.schema).parquet(path)
-    _written_copies[copy] = path
+    _written_copies[copy] = [path]
     return copy
 
 
+def resting_on(result: DataFrame, *copies: DataFrame) -> DataFrame:
+    """The result, which takes these copies over: discarding it frees them."""
+    paths = [path for copy in (result, *copies) for path in _written_copies.pop(copy, ())]
+    _written_copies[result] = paths
+    return result
+
+
 def discard(*copies: DataFrame) -> None:
     """Free results of ``materialize`` early. Any other DataFrame is left alone."""
     for copy in copies:
-        if path := _written_copies.pop(copy, None):
+        for path in _written_copies.pop(copy, ()):
             files, as_path = file_system(copy.sparkSession, path)
             files.delete(as_path(path), True)
 

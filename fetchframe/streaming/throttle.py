@@ -14,6 +14,7 @@ from fetchframe.functions.times import plus_seconds
 from fetchframe.functions.urls import url_origin
 from fetchframe.operators.fetch import fetch
 from fetchframe.plans.joins import lookup
+from fetchframe.plans.lineage import discard
 from fetchframe.protocol import HELD, TIMED_OUT
 from fetchframe.sources.tables import DELETED, Table
 from fetchframe.sources.web import Web
@@ -93,7 +94,8 @@ class PacedFetcher:
         self._responses, self._limits, self._held = responses, limits, held
         if held.exists():
             # The last run may have stopped between sending a held request and releasing it.
-            held.replace(responses.missing(held.read(), "request_id"))
+            last_sent = responses.spark.read.parquet(responses.newest_folder())
+            held.replace(held.read().join(last_sent, "request_id", "left_anti"))
 
     def fetch_batch(self, reads: DataFrame, batch_id: int | None, now: float | None = None) -> None:
         """Send the reads and the held requests whose time has come, and hold the others."""
@@ -113,6 +115,9 @@ class PacedFetcher:
         done = sent.select("request_id", F.lit(True).alias(DELETED))
         changed = paced.join(done, "request_id", "left").where(f"was_held OR {DELETED} IS NULL")
         self._held.upsert(changed.drop("was_held"), ["request_id"], batch_id)
+        discard(fetched)
+        for table in (self._limits, self._held):
+            table.tidy()
 
     def drain(self) -> None:
         """Wait for the pauses that end within the throttle's patience, and send their requests."""
