@@ -53,10 +53,11 @@ class Slots:
         self._headlines = _running_sums(
             run.tag == "h1" and not fixed for run, fixed in zip(page.runs, self.is_fixed)
         )
+        self._sizes = self._usual_sizes()
+        self._bulk = _running_sums(size or run.n_plain for run, size in zip(page.runs, self._sizes))
         self._is_furniture = [False] * len(page.runs)
         for block in _outermost(page.root, self._surrounds_the_article):
             self._is_furniture[block.start : block.end] = [True] * (block.end - block.start)
-        self._sizes = self._usual_sizes()
         self._weights = _running_sums(map(self._weight, range(len(page.runs))))
 
     def article(self) -> list[str]:
@@ -83,7 +84,7 @@ class Slots:
         """A form or a named block may also be wrapped around the whole page, article included."""
         if not block.is_furniture or block.tag in FURNITURE:
             return block.is_furniture
-        has_most = 2 * _within(self._plain, block) > self._plain[-1]
+        has_most = 2 * _within(self._bulk, block) > self._bulk[-1]
         has_main = any(child.tag == "main" for child in block.children)
         return not (has_main or (has_most and _within(self._headlines, block)))
 
