@@ -2,9 +2,12 @@
 
 import math
 import random
+from base64 import b64decode
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from fetchframe.llm import digests
 from fetchframe.llm.digests import MIN_VOTES, WINDOW, compare, likeness, with_fingerprints
@@ -26,6 +29,30 @@ def plain_features(text):
     return [text[start : start + WINDOW] for start in sorted(votes) if votes[start] >= MIN_VOTES]
 
 
+def plain_filters(text):
+    """Each filter as the set of its bits: 160 distinct features in turn, with five probes each."""
+    hashes = list(dict.fromkeys(map(xxh3_64_intdigest, plain_features(text))))
+    groups = (hashes[start : start + 160] for start in range(0, len(hashes), 160))
+    return [{one // 2048**probe % 2048 for one in group for probe in range(5)} for group in groups]
+
+
+def plain_likeness(ones, others):
+    """The share of all set bits that filters of the other digest explain beyond chance."""
+
+    def explained(own, other):
+        mine, theirs = len(own) / 2048, len(other) / 2048
+        excess = len(own & other) - 2048 * mine * theirs
+        noise = math.sqrt(2048 * mine * (1 - mine) * theirs * (1 - theirs))
+        return excess / (1 - theirs) if excess > 4 * noise else 0
+
+    found = sum(
+        min(sum(explained(own, other) for other in theirs), len(own))
+        for mine, theirs in ((ones, others), (others, ones))
+        for own in mine
+    )
+    return found / sum(map(len, ones + others))
+
+
 def near(one, other):
     return compare(*digests.digests([one.encode(), other.encode()]))
 
@@ -59,3 +86,15 @@ def test_fingerprints_depend_only_on_the_text(spark):
     for row in signed.withColumn("nothing", likeness("fingerprint", "lang")).collect():
         assert [row.fingerprint] == digests.digests([(row.text or "").encode()])
         assert (row.itself, row.nothing) == (1, None)
+
+
+def test_digests_and_likenesses_equal_the_plain_definition(spark):
+    rng = random.Random(9)
+    text = prose(rng, 2500)
+    texts = [text, edited(rng, text, 30), text[:6000], prose(rng, 300) + text, prose(rng, 900)]
+    docs, first = with_fingerprints(documents(spark, texts)), digests.fingerprint(F.lit(text))
+    rows = sorted(docs.withColumn("near", likeness("fingerprint", first)).collect())
+    for row, filters in zip(rows, plain := [plain_filters(one.encode()) for one in texts]):
+        bits = "".join(f"{byte:08b}" for byte in b64decode(row.fingerprint))
+        assert bits == "".join(str(int(bit in own)) for own in filters for bit in range(2048))
+        assert row.near == pytest.approx(plain_likeness(filters, plain[0]))

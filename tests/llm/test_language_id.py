@@ -1,6 +1,9 @@
 """Languages are told apart on texts that the model has not seen, and mixtures are measured."""
 
+import math
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -65,3 +68,49 @@ def test_the_penalty_decides_how_many_languages_there_are():
     likelihoods, counts = np.eye(3) + 1e-4, np.array([10.0, 90.0, 0.0])
     assert select_mixture(likelihoods, counts, 1) == pytest.approx([0.1, 0.9, 0], abs=0.01)
     assert select_mixture(likelihoods, counts, 100).tolist() == [0, 1, 0]
+
+
+def plain_ngrams(word):
+    """The buckets of a word's n-grams of one to three characters, with a space at either end."""
+    padded = f" {word} "
+    for gram in (padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1)):
+        code = 0
+        for letter in reversed(gram):
+            code = (code + ord(letter)) * 0x9E3779B1 % 2**32
+        if gram != " ":
+            yield code >> 15
+
+
+def plain_mixture(counts, text):
+    """The best of all sets of languages by penalised likelihood, each fitted by a long EM."""
+
+    def log_odds(word, own):
+        shares = (own[bucket] / own.total() for bucket in plain_ngrams(word))
+        return sum(math.log(0.99 * 2**17 * share + 0.01) for share in shares) / 3
+
+    odds = np.exp([[*(log_odds(w, own) for own in counts.values()), 0] for w in text.split()])
+    likelihoods, names = odds / odds.max(axis=1, keepdims=True) + 1e-4, [*counts, None]
+
+    def fitted(chosen):
+        table, shares = likelihoods[:, chosen], np.ones(len(chosen)) / len(chosen)
+        for _ in range(300):
+            shares = (table * shares / (table @ shares)[:, None]).mean(axis=0)
+        penalised = np.log(table @ shares).sum() - 2 * len(chosen) * math.log(len(table) + 1)
+        return penalised, {names[at]: share for at, share in zip(chosen, shares) if names[at]}
+
+    sets = (list(one) for n in range(len(names)) for one in combinations(range(len(names)), n + 1))
+    return max(map(fitted, sets), key=lambda fit: fit[0])[1]
+
+
+def test_mixtures_equal_a_search_of_all_sets_of_languages(spark):
+    rng = random.Random(7)
+    examples = {lang: prose(rng, 500, lang) for lang in SYLLABLES}
+    counts = {
+        lang: Counter(bucket for word in text.split() for bucket in plain_ngrams(word))
+        for lang, text in examples.items()
+    }
+    parts = ([prose(rng, rng.choice([0, 1, 3, 40]), lang) for lang in SYLLABLES] for _ in range(25))
+    texts = [" ".join([*own, *["ξένη"] * rng.choice([0, 1, 9]), "kaki"]) for own in parts]
+    model = learn_languages(table(spark, examples.items(), "lang string, text string"))
+    for row in identify_languages(documents(spark, texts), model).collect():
+        assert dict(row.languages) == pytest.approx(plain_mixture(counts, row.text), abs=2e-3)
