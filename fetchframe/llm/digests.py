@@ -57,6 +57,7 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
     """The estimated share of two digests' features that are in both, from 0 to 1.
 
     Equal digests give 1, empty ones too. An empty digest and any other give 0; null gives null.
+    Every filter meets every other, so the time grows with the product of the two lengths.
     """
 
     def compare_all(ones: pa.Array, others: pa.Array) -> pa.Array:
