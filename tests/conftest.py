@@ -33,6 +33,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.driver.memory", "4g")
+        # The tests run thousands of small, similar plans, and spend much of their time compiling.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
