@@ -83,7 +83,7 @@ class ResponseStore:
         return judged.where("is_kept != is_stored").select(_ID, "is_kept")
 
     def _is_recent(self) -> Column:
-        return F.datediff(F.lit(self._today), "fetch_day") < self._days
+        return F.datediff(F.lit(self._today.isoformat()), "fetch_day") < self._days
 
 
 def _last_day(exchanges: DataFrame) -> date:

@@ -238,3 +238,8 @@ def test_the_store_survives_a_stop_between_its_commits(spark, odd, output, monke
         JOBS["stream_retain_responses"](spark, odd.folder, output.path, batches=2)
     rows = check_job(spark, "stream_retain_responses", odd, output=output.path, batches=2)
     assert output("payloads").count() == len({row.payload_md5 for row in rows})
+
+
+def test_the_store_can_begin_with_an_empty_log(spark, tmp_path, output):
+    write_table(tmp_path, "raw_responses", [])
+    assert JOBS["stream_retain_responses"](spark, str(tmp_path), output.path).collect() == []
