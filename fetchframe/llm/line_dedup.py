@@ -192,6 +192,9 @@ def _search_groups(shapes: DataFrame, max_shapes: int) -> DataFrame:
     every cell that could be the next rarest of a template, and leaves the rarer ones behind. All
     shapes with a template thus stay together along that template's cells. Shapes that have the same
     cells left are one member.
+
+    A search costs up to the square of its members, and a group is split only if that halves the
+    cost. The lines of near copies would all stay together, but these find their templates at once.
     """
     begun = {"group": F.col("leaf"), "taken": F.array().cast("array<long>"), "rest": F.col("cells")}
     waiting, settled = shapes.withColumns(begun)["shape", *_GROUP, "taken", "rest"], []
@@ -202,16 +205,24 @@ def _search_groups(shapes: DataFrame, max_shapes: int) -> DataFrame:
         "taken": F.array_append("taken", cell),
         "rest": F.when(n_missing > 1, later).otherwise(F.array()),
     }
+
+    def divided(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        choices = F.explode(F.sequence(F.lit(0), F.size("rest") - n_missing))
+        chosen = lookup(rows, groups, "group", "left_semi").withColumn("at", choices)
+        return chosen.withColumns({"parent": F.col("group"), **split}).drop("at")
+
+    size = F.count_distinct(F.xxhash64("rest")).alias("size")
     while True:
         waiting = materialize(waiting)
-        sizes = waiting.groupBy("group").agg(F.count_distinct(F.xxhash64("rest")).alias("size"))
-        crowded = materialize(sizes.where(F.col("size") > max_shapes))
+        crowded = materialize(waiting.groupBy("group").agg(size).where(F.col("size") > max_shapes))
+        if not crowded.isEmpty():
+            parts = divided(waiting, crowded).groupBy("parent", "group").agg(size)
+            costs = parts.groupBy("parent").agg(F.sum(F.col("size") ** 2)).toDF("group", "cost")
+            crowded = materialize(crowded.join(costs, "group").where("2 * cost <= pow(size, 2)"))
         if crowded.isEmpty():
             break
         settled.append(lookup(waiting, crowded, "group", "left_anti"))
-        choices = F.explode(F.sequence(F.lit(0), F.size("rest") - n_missing))
-        waiting = lookup(waiting, crowded, "group", "left_semi").withColumn("at", choices)
-        waiting = waiting.withColumns(split).drop("at")
+        waiting = divided(waiting, crowded).drop("parent")
     member, cells = F.xxhash64("group", "rest"), F.sort_array(F.concat("taken", "rest"))
     every = reduce(DataFrame.unionByName, settled, waiting)
     return every.select("shape", *_GROUP, member.alias("member"), cells.alias("cells"))
