@@ -3,6 +3,14 @@
 Run again with the same ``output``, a job resumes from its checkpoint without losing or doubling
 rows, and picks up the files that were added to its input folder in the meantime. With the session
 setting ``spark.fetchframe.stream_interval`` ("30 seconds"), it keeps running and looks that often.
+
+A row counts once however late it comes, so the state grows. To bound it, choose one of these before
+a job's first run:
+
+- ``remember`` ("7 days"), for the jobs that send: how long a request's id is known after it arrives.
+  No request is ever dropped, but a copy that arrives later than that may be sent and stored again.
+- ``horizon`` ("1 day"), for the jobs that judge and summarise: how far a row's own time may lie
+  behind the newest. Later rows are dropped, and what only they could change is cleared.
 """
 
 from __future__ import annotations
@@ -32,6 +40,7 @@ def stream_fetch(
     output: str | None = None,
     web: Web | None = None,
     batches: int = 3,
+    remember: str = "",
     **settings,
 ) -> DataFrame:
     """Fetch reads as they arrive, and append their typed responses to ``responses``."""
@@ -44,7 +53,8 @@ def stream_fetch(
             responses.append(fetched := fetch(reads, servers, segments=segments), batch_id)
             discard(fetched)
 
-    catch_up(queued(work.stream("requests", batches), READ_VERBS), fetch_batch, work.checkpoint)
+    reads = queued(work.stream("requests", batches), READ_VERBS, remember=remember)
+    catch_up(reads, fetch_batch, work.checkpoint)
     answer = ["outcome", "status", "content_type", *body_size_and_md5()]
     return responses.read().select("request_id", "queued_at", "verb", *answer)
 
@@ -55,6 +65,7 @@ def stream_deliver(
     output: str | None = None,
     web: Web | None = None,
     batches: int = 3,
+    remember: str = "",
     **settings,
 ) -> DataFrame:
     """Deliver writes as they arrive, into ``receipts``; refused ones go to ``dead_letters``."""
@@ -68,7 +79,8 @@ def stream_deliver(
         refused = sent.where("NOT accepted")
         undelivered.append(dead_letters(writes, refused, "request_id"), batch_id)
 
-    catch_up(queued(work.stream("requests", batches), WRITE_VERBS), deliver_batch, work.checkpoint)
+    writes = queued(work.stream("requests", batches), WRITE_VERBS, remember=remember)
+    catch_up(writes, deliver_batch, work.checkpoint)
     return receipts.read().select(
         "request_id", "verb", "sent_md5", "outcome", "status", "accepted", "stream_batch"
     )
@@ -81,6 +93,7 @@ def stream_adaptive_throttle(
     web: Web | None = None,
     batches: int = 3,
     throttle: Throttle = Throttle(),
+    remember: str = "",
     **settings,
 ) -> DataFrame:
     """Fetch reads as they arrive, while adapting each origin's concurrency to how it copes.
@@ -93,7 +106,7 @@ def stream_adaptive_throttle(
     work = Workspace(spark, inputs, output, web, settings)
     tables = map(work.table, ("responses", "limits", "held", "segments"))
     fetcher = PacedFetcher(throttle, work.web(follow_redirects=False), *tables)
-    reads = queued(work.stream("requests", batches), READ_VERBS)
+    reads = queued(work.stream("requests", batches), READ_VERBS, remember=remember)
     catch_up(reads, fetcher.fetch_batch, work.checkpoint)
     fetcher.drain()
     return fetcher.report().select(
@@ -136,6 +149,7 @@ def stream_confirm_writes(
     output: str | None = None,
     batches: int = 3,
     deadline_seconds: int = 30,
+    horizon: str = "",
 ) -> DataFrame:
     """Keep ``verdicts``: whether each queued write was accepted within the deadline.
 
@@ -148,7 +162,8 @@ def stream_confirm_writes(
         verdicts.upsert(revised, ["request_id"], batch_id)
 
     writes = address(work.stream("requests", batches)).where(F.col("verb").isin(*WRITE_VERBS))
-    revisions = confirmations.verdicts(writes, work.stream("send_log", batches), deadline_seconds)
+    attempts = work.stream("send_log", batches)
+    revisions = confirmations.verdicts(writes, attempts, deadline_seconds, horizon)
     catch_up(revisions, store_batch, work.checkpoint, "update")
     return verdicts.read()
 
@@ -169,16 +184,19 @@ def stream_retain_responses(
 
 
 def stream_latest_responses(
-    spark: SparkSession, inputs: str, output: str | None = None, batches: int = 3
+    spark: SparkSession, inputs: str, output: str | None = None, batches: int = 3, horizon: str = ""
 ) -> DataFrame:
-    """Keep ``latest``, each URL's newest state, up to date from the stream of exchanges."""
+    """Keep ``latest``, each URL's newest state, up to date from the stream of exchanges.
+
+    With a ``horizon`` the state has one row per URL, and the ids of the recent exchanges only.
+    """
     work = Workspace(spark, inputs, output)
     latest = work.table("latest")
 
     def store_batch(changed: DataFrame, batch_id: int) -> None:
         latest.upsert(changed, ["url"], batch_id)
 
-    states = monitoring.latest_states(work.stream("raw_responses", batches))
+    states = monitoring.latest_states(work.stream("raw_responses", batches), horizon)
     catch_up(states, store_batch, work.checkpoint, "update")
     return latest.read()
 
@@ -190,6 +208,7 @@ def stream_failure_alerts(
     batches: int = 3,
     min_failures: int = 3,
     min_share: float = 0.5,
+    horizon: str = "",
 ) -> DataFrame:
     """Keep ``alerts``: the sliding hours in which an origin mostly failed.
 
@@ -202,7 +221,7 @@ def stream_failure_alerts(
         withdrawn = F.col("failure_share") < min_share
         alerts.upsert(changed.withColumn(DELETED, withdrawn), ["origin", "window_start"], batch_id)
 
-    hours = monitoring.failure_windows(log, "1 hour", "15 minutes")
+    hours = monitoring.failure_windows(log, "1 hour", "15 minutes", horizon)
     # Failures only ever add up, so an hour with fewer has never been an alert.
     suspects = hours.where(F.col("n_failures") >= min_failures)
     catch_up(suspects, store_batch, work.checkpoint, "update")
@@ -215,6 +234,7 @@ def stream_caller_sessions(
     output: str | None = None,
     batches: int = 3,
     gap_seconds: int = 1800,
+    horizon: str = "",
 ) -> DataFrame:
     """Keep ``sessions``: the visits of one caller to one origin, with their size and failures.
 
@@ -226,5 +246,5 @@ def stream_caller_sessions(
     def store_batch(changes: DataFrame, batch_id: int) -> None:
         sessions.upsert(changes, visits.SESSION, batch_id)
 
-    catch_up(visits.session_changes(log, gap_seconds), store_batch, work.checkpoint)
+    catch_up(visits.session_changes(log, gap_seconds, horizon), store_batch, work.checkpoint)
     return sessions.read()

@@ -19,6 +19,7 @@ from fetchframe.sources.recorded import RecordedWeb
 from fetchframe.sources.recorded_archives import RecordedArchives
 from fetchframe.sources.tables import Table
 from fetchframe.sources.web import Web
+from fetchframe.streaming.horizon import EVENT_TIME, drop_recent_copies
 
 # The proxy of requests that neither a rule nor the ``proxy`` setting gives one.
 EGRESS_PROXY = "egress.relay.test:8888"
@@ -77,12 +78,18 @@ class Workspace:
         return web.using(**({"on_error": "keep", "cache": False} | defaults | chosen))
 
 
-def queued(requests: DataFrame, verbs: Sequence[str] = (), valid: bool = False) -> DataFrame:
+def queued(
+    requests: DataFrame, verbs: Sequence[str] = (), valid: bool = False, remember: str = ""
+) -> DataFrame:
     """The queue's requests, once each, with ``verb`` and ``full_url``.
 
-    ``verbs`` and ``valid`` narrow them to those with one of the verbs and with a valid URL.
+    ``verbs`` and ``valid`` narrow them to those with one of the verbs and with a valid URL. A
+    stream knows an id for ever, or for at least the time ``remember`` after its first arrival.
     """
     chosen = address(requests.where(is_valid_url("url")) if valid else requests)
     if verbs:
         chosen = chosen.where(F.col("verb").isin(*verbs))
+    if remember:
+        arrival = F.current_timestamp()
+        return drop_recent_copies(chosen, "request_id", arrival, remember).drop(EVENT_TIME)
     return drop_copies(chosen, "request_id")

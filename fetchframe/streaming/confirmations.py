@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fetchframe.functions.times import plus_seconds, time_slot
+from fetchframe.streaming.horizon import EVENT_TIME, with_horizon
 
 
-def verdicts(writes: DataFrame, send_log: DataFrame, deadline_seconds: int) -> DataFrame:
+def verdicts(
+    writes: DataFrame, send_log: DataFrame, deadline_seconds: int, horizon: str = ""
+) -> DataFrame:
     """For each distinct write, whether an accepted attempt confirms it in time; the earliest wins.
 
     In update mode a write's verdict comes when the write does, and again with each such attempt.
+    With a ``horizon``, a slot is cleared and takes no more rows once both streams are so far past
+    its start. A stream that lags behind the other therefore loses nothing.
     """
     width = deadline_seconds * 1_000_000 + 1
     queued = writes.select("request_id", time_slot("queued_at", width).alias("slot"), "queued_at")
@@ -25,9 +30,12 @@ def verdicts(writes: DataFrame, send_log: DataFrame, deadline_seconds: int) -> D
         F.explode(F.array(own - 1, own)).alias("slot"),
         F.struct("sent_at", "attempt").alias("accepted"),
     )
+    if horizon:
+        begins = F.timestamp_micros(F.col("slot") * width)
+        queued, accepted = (with_horizon(side, begins, horizon) for side in (queued, accepted))
     met = (
         queued.unionByName(accepted, allowMissingColumns=True)
-        .groupBy("request_id", "slot")
+        .groupBy("request_id", EVENT_TIME if horizon else "slot")
         .agg(F.min("queued_at").alias("queued_at"), F.collect_set("accepted").alias("accepted"))
     )
     start, end = F.col("queued_at"), plus_seconds("queued_at", F.lit(deadline_seconds))

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from fetchframe.functions.bodies import payload_md5
 from fetchframe.functions.statuses import is_failure
-from fetchframe.operators.log import LOG_ORDER, is_download, once_each, with_origin
+from fetchframe.functions.times import from_epoch_micros
+from fetchframe.operators.log import LOG_ORDER, is_download, with_origin
+from fetchframe.streaming.horizon import EVENT_TIME, exchanges_within
 
 
-def latest_states(log: DataFrame) -> DataFrame:
+def latest_states(log: DataFrame, horizon: str = "") -> DataFrame:
     """Per URL: its newest exchange, its newest download's time and MD5, and its exchange count."""
     digest = payload_md5(F.when(is_download(), F.col("body")))
     download = F.when(is_download(), F.struct(*LOG_ORDER, digest.alias("md5")))
     return (
-        once_each(log, "url", "fetched_at", "status", download.alias("download"))
+        exchanges_within(log, horizon, "url", "fetched_at", "status", download.alias("download"))
         .groupBy("url")
         .agg(
             F.max(F.struct(*LOG_ORDER, "status")).alias("newest"),
@@ -34,16 +36,20 @@ def latest_states(log: DataFrame) -> DataFrame:
     )
 
 
-def failure_windows(log: DataFrame, length: str, slide: str) -> DataFrame:
-    """Exchanges and failures per origin and sliding window."""
+def failure_windows(log: DataFrame, length: str, slide: str, horizon: str = "") -> DataFrame:
+    """Exchanges and failures per origin and sliding window, which closes at the ``horizon``."""
+    failed = is_failure("status").alias("failed")
+    start, end = F.col("window.start"), F.col("window.end")
+    if horizon:
+        start, end = (from_epoch_micros(F.unix_micros(instant)) for instant in (start, end))
     return (
-        once_each(with_origin(log), "origin", "fetched_at", is_failure("status").alias("failed"))
-        .groupBy("origin", F.window("fetched_at", length, slide))
+        exchanges_within(with_origin(log), horizon, "origin", "fetched_at", failed)
+        .groupBy("origin", F.window(EVENT_TIME if horizon else "fetched_at", length, slide))
         .agg(F.count("*").alias("n_exchanges"), F.count_if("failed").alias("n_failures"))
         .select(
             "origin",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            start.alias("window_start"),
+            end.alias("window_end"),
             "n_exchanges",
             "n_failures",
             (F.col("n_failures") / F.col("n_exchanges")).alias("failure_share"),

@@ -21,7 +21,8 @@ from pyspark.sql.streaming.stateful_processor import (
 
 from fetchframe.functions.times import epoch_micros
 from fetchframe.operators.requests import request_key
-from fetchframe.plans.copies import drop_copies, thin_copies
+from fetchframe.plans.copies import drop_copies
+from fetchframe.streaming.horizon import EVENT_TIME, drop_recent_copies, event_time
 from fetchframe.streaming.state import Blocks, pre_aggregate
 
 # A block of the state spans the time in which at most so many identical reads can pass.
@@ -37,9 +38,8 @@ def suppress_repeats(reads: DataFrame, ttl_ms: int, horizon: str = "") -> DataFr
     """
     moment = epoch_micros("queued_at")
     if horizon:
-        timed = thin_copies(reads, "request_id").withColumn("_time", F.timestamp_micros(moment))
-        marked = timed.withWatermark("_time", horizon)
-        once = asking = marked.dropDuplicatesWithinWatermark(["request_id"]).drop("_time")
+        recent = drop_recent_copies(reads, "request_id", event_time("queued_at"), horizon)
+        once = asking = recent.drop(EVENT_TIME)
     else:
         # A redelivered read is close to itself or to the one that held it back, so it cannot pass.
         once, asking = drop_copies(reads, "request_id"), reads

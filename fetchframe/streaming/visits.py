@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
     StatefulProcessor,
     StatefulProcessorHandle,
     TimerValues,
@@ -16,8 +17,9 @@ from pyspark.sql.streaming.stateful_processor import (
 from fetchframe.functions.statuses import is_failure
 from fetchframe.functions.text import byte_count
 from fetchframe.functions.times import epoch_micros, from_epoch_micros, time_slot
-from fetchframe.operators.log import once_each, with_origin
+from fetchframe.operators.log import with_origin
 from fetchframe.sources.tables import DELETED
+from fetchframe.streaming.horizon import exchanges_within
 from fetchframe.streaming.state import Blocks, pre_aggregate
 
 VISITOR = ["caller", "origin"]
@@ -36,15 +38,17 @@ class _Session(NamedTuple):
     wire_bytes: int
 
 
-def session_changes(log: DataFrame, gap_seconds: int) -> DataFrame:
+def session_changes(log: DataFrame, gap_seconds: int, horizon: str = "") -> DataFrame:
     """A stream of the upserts by ``SESSION`` that keep each visitor's sessions up to date.
 
     Exchanges are first summed in slots as long as the gap, inside which no session can end. However
-    busy, a visitor has few such slots per day.
+    busy, a visitor has few such slots per day. With a ``horizon``, timers take a session out of the
+    state once no exchange can reach it any more. Its row in the table stays.
     """
     gap = gap_seconds * 1_000_000
-    visits = once_each(
+    visits = exchanges_within(
         with_origin(log).where("caller IS NOT NULL"),
+        horizon,
         *VISITOR,
         time_slot("fetched_at", gap + 1).alias("slot"),
         epoch_micros("fetched_at").alias("at"),
@@ -55,18 +59,20 @@ def session_changes(log: DataFrame, gap_seconds: int) -> DataFrame:
     parts = pre_aggregate(visits, [*VISITOR, "slot"], **dict(zip(_Session._fields, sums)))
     numbers = ", ".join(f"{name} bigint" for name in _Session._fields)
     columns = f"caller string, origin string, {numbers}, {DELETED} boolean"
-    changes = parts.groupBy(*VISITOR).transformWithState(_Merger(gap), columns, "Append", "None")
+    changes = parts.groupBy(*VISITOR).transformWithState(
+        _Merger(gap, forgets=bool(horizon)), columns, "Append", "EventTime" if horizon else "None"
+    )
     return changes.withColumns({name: from_epoch_micros(name) for name in _Session._fields[:2]})
 
 
 class _Merger(StatefulProcessor):
     """Merges a visitor's new parts with the stored sessions of the blocks around them."""
 
-    def __init__(self, gap: int):
-        self._gap, self._width = gap, (gap + 1) * _GAPS_PER_BLOCK
+    def __init__(self, gap: int, forgets: bool):
+        self._gap, self._width, self._forgets = gap, (gap + 1) * _GAPS_PER_BLOCK, forgets
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._blocks = Blocks(handle)
+        self._handle, self._blocks = handle, Blocks(handle)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
         parts = [_Session(*(row[name] for name in _Session._fields)) for row in rows]
@@ -87,6 +93,19 @@ class _Merger(StatefulProcessor):
         changes |= {one.started_at: (one, False) for one in new - old}
         for session, is_gone in changes.values():
             yield Row(**dict(zip(VISITOR, key)), **session._asdict(), **{DELETED: is_gone})
+        if self._forgets:
+            ends = sorted(one.ended_at for one in new - old)
+            for last_of_block in {end // self._width: end for end in ends}.values():
+                self._handle.registerTimer((last_of_block + self._gap) // 1000 + 1)
+
+    def handleExpiredTimer(
+        self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        # Timers count milliseconds, so the session that set this one ended within the last before.
+        over = expiredTimerInfo.getExpiryTimeInMs() * 1000 - self._gap
+        for block in {_CROSSING, (over - 1000) // self._width, (over - 1) // self._width}:
+            self._blocks.put(block, sorted(s for s in self._stored(block) if s.ended_at >= over))
+        return iter(())
 
     def _stored(self, block: int) -> set[_Session]:
         return set(map(_Session, *[iter(self._blocks.get(block))] * len(_Session._fields)))
