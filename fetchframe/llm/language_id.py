@@ -7,6 +7,9 @@ Detection and Language Identification of Multilingual Documents" (2014).
 
 One more component gives all n-grams the same probability. It stands for languages that were not
 learned, and takes the words that no learned language explains better than chance.
+
+The counts stay in a table, and only one group of languages is broadcast at a time. With several
+groups, a document takes the languages chosen so far into its mixture with the next group.
 """
 
 from __future__ import annotations
@@ -14,14 +17,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fetchframe.llm.corpus import flat_map_texts, text_bytes, with_text_columns
+from fetchframe.llm.corpus import flat_map_texts, text_bytes, unused_name, with_text_columns
+from fetchframe.plans.lineage import discard, materialize
 
 UNDETERMINED = "und"
 
@@ -29,8 +35,8 @@ _ORDERS = 3
 _BUCKET_BITS = 17
 _BUCKETS = 1 << _BUCKET_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
-# With this many languages the broadcast model has 128 MiB.
-_MAX_LANGUAGES = 256
+# A group of this many languages is a broadcast of 128 MiB.
+_GROUP_SIZE = 256
 # The share of a language's probability that is spread evenly, for n-grams that it has not shown.
 _SMOOTHING = 0.01
 # No single word can rule a language out by more than this factor.
@@ -40,62 +46,85 @@ _MAX_ITERATIONS = 100
 _SPACE, _FIRST_COMBINING_MARK = 0x20, 0x300
 
 _RESULT = "lang_pred string, score double, languages array<struct<lang:string,share:double>>"
+_CONTENDERS = "array<struct<lang:string,log_odds:binary>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, the log-probabilities of hashed character n-grams."""
+    """The learned ``languages`` in order, and the counts of their hashed character n-grams.
+
+    ``counts`` has ``(label, bucket, n)``, and ``labels`` each language's number in that table.
+    """
 
     languages: tuple[str, ...]
-    log_probabilities: np.ndarray
+    labels: tuple[int, ...]
+    counts: DataFrame
+
+    def log_probabilities(self, group: slice) -> np.ndarray:
+        """The log-probability of each bucket, in one line for each of some languages."""
+        labels = self.labels[group]
+        table = np.zeros((len(labels), _BUCKETS), np.float32)
+        if labels:
+            own = self.counts.where(F.col("label").between(labels[0], labels[-1])).toArrow()
+            label, bucket, n = (column.to_numpy() for column in own.columns)
+            table[np.searchsorted(labels, label), bucket] = n
+        shares = table / table.sum(axis=1, keepdims=True)
+        return np.log((1 - _SMOOTHING) * shares + _SMOOTHING / _BUCKETS)
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """Count the n-grams of every ``text`` whose ``lang`` is not null. Repeated rows count again.
 
-    A language is learned if its texts have a letter. More than 256 labels are an error.
+    A language is learned if its texts have a letter, however many languages there are.
     """
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), text_bytes().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull())
-    labels = sorted(row.lang for row in labelled.select("lang").distinct().take(_MAX_LANGUAGES + 1))
-    if len(labels) > _MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {_MAX_LANGUAGES} different values")
-
-    def count(block: pa.RecordBatch) -> list:
-        cells, counts = [], []
-        for label in block["lang"].unique().to_pylist():
-            found = _Words(block["text"].filter(pc.equal(block["lang"], label))).ngram_counts()
-            cells.append(np.flatnonzero(found) + labels.index(label) * _BUCKETS)
-            counts.append(found[found > 0])
-        return [np.concatenate(cells), np.concatenate(counts)]
-
-    counted = flat_map_texts(labelled, count, "cell int, n long")
-    totals = counted.groupBy("cell").agg(F.sum("n").cast("float").alias("n")).toArrow()
-    table = np.zeros((len(labels), _BUCKETS), np.float32)
-    table.put(totals["cell"].to_numpy(), totals["n"].to_numpy())
-    learned = np.flatnonzero(table.any(axis=1))
-    shares = table[learned] / table[learned].sum(axis=1, keepdims=True)
-    smoothed = (1 - _SMOOTHING) * shares + _SMOOTHING / _BUCKETS
-    return LanguageModel(tuple(labels[row] for row in learned), np.log(smoothed))
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2.0) -> DataFrame:
+    names = sorted(row.lang for row in labelled.select("lang").distinct().collect())
+
+    def count(block: pa.RecordBatch) -> Iterator:
+        parts = []
+        for name in block["lang"].unique().to_pylist():
+            found = _Words(block["text"].filter(pc.equal(block["lang"], name))).ngram_counts()
+            buckets = np.flatnonzero(found)
+            parts.append((np.full_like(buckets, names.index(name)), buckets, found[buckets]))
+        return map(np.concatenate, zip(*parts))
+
+    counted = flat_map_texts(labelled, count, "label int, bucket int, n long")
+    counts = materialize(counted.groupBy("label", "bucket").agg(F.sum("n").cast("float").alias("n")))
+    labels = sorted(row.label for row in counts.select("label").distinct().collect())
+    return LanguageModel(tuple(names[label] for label in labels), tuple(labels), counts)
+
+
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, penalty: float = 2.0, group_size: int = _GROUP_SIZE
+) -> DataFrame:
     """Add ``lang_pred``, its share of the words as ``score``, and all ``languages`` by share.
 
     Only the text is looked at. Each further language must raise the log-likelihood of n words by
     ``penalty * log(n + 1)``. Ties go to the language that sorts first. A text in a language that
     was not learned gets the likeliest learned one, with a score near 0. A text that is null or has
     no letter gets ``und`` and score 0, and so does every text if the model has no language.
-    """
-    names = model.languages
-    table = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
 
-    def identify(block: pa.RecordBatch) -> Iterator:
-        words = _Words(block["text"])
-        likelihoods = words.likelihoods(table.value)
-        return zip(*(_verdict(names, likelihoods, own, penalty) for own in words.by_text()))
-
-    return with_text_columns(docs, identify, _RESULT, text=text_bytes())
+    Every language is tried on every text, in one pass over the rows per ``group_size`` languages.
+    """
+    if group_size < 1:
+        raise ValueError("need group_size >= 1")
+    carried = unused_name(docs, "contenders")
+    rows = docs.withColumn(carried, F.array().cast(_CONTENDERS))
+    inputs = {"text": text_bytes(), "contenders": F.col(carried)}
+
+    def group_from(first: int) -> _Group:
+        part = slice(first, first + group_size)
+        table = docs.sparkSession.sparkContext.broadcast(model.log_probabilities(part))
+        return _Group(model.languages[part], table, penalty)
+
+    *earlier, last = range(0, len(model.languages) or 1, group_size)
+    for group in map(group_from, earlier):
+        narrowed = with_text_columns(rows, group.contenders, f"{carried} {_CONTENDERS}", **inputs)
+        previous, rows = rows, materialize(narrowed)
+        discard(previous)
+        group.table.destroy()
+    return with_text_columns(rows, group_from(last).verdicts, _RESULT, **inputs).drop(carried)
 
 
 def select_mixture(likelihoods: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
@@ -130,16 +159,62 @@ def _fit_mixture(likelihoods: np.ndarray, counts: np.ndarray) -> tuple[np.ndarra
     return shares / shares.sum(), counts @ np.log(likelihoods @ shares)
 
 
-def _verdict(names: tuple[str, ...], likelihoods: np.ndarray, words: np.ndarray, penalty: float):
-    if not names or not len(words):
-        return UNDETERMINED, 0.0, []
-    distinct, counts = np.unique(words, return_counts=True)
-    likelihoods = likelihoods[distinct]
-    shares = select_mixture(likelihoods, counts.astype(float), penalty).tolist()
-    found = sorted((pair for pair in zip(names, shares) if pair[1]), key=lambda pair: -pair[1])
-    if not found:
-        return names[np.argmax(counts @ np.log(likelihoods[:, :-1]))], 0.0, []
-    return *found[0], found
+class _Fit(NamedTuple):
+    """The mixture of one text. ``log_odds`` has a line per distinct word, and ``lines`` each word's.
+
+    ``likeliest`` is the column of the language that best explains the text by itself.
+    """
+
+    names: tuple[str, ...]
+    shares: list[float]
+    likeliest: int
+    log_odds: np.ndarray
+    lines: np.ndarray
+
+    def verdict(self) -> tuple:
+        found = [pair for pair in zip(self.names, self.shares) if pair[1]]
+        found.sort(key=lambda pair: -pair[1])
+        return (*found[0], found) if found else (self.names[self.likeliest], 0.0, [])
+
+    def contenders(self) -> list[tuple[str, bytes]]:
+        """The languages that a verdict could name, with the log-odds of the words in text order."""
+        return [
+            (name, self.log_odds[self.lines, column].tobytes())
+            for column, name in enumerate(self.names)
+            if self.shares[column] or column == self.likeliest
+        ]
+
+
+@dataclass
+class _Group:
+    """Some languages with their broadcast log-probabilities, to be tried on blocks of texts."""
+
+    names: tuple[str, ...]
+    table: Broadcast
+    penalty: float
+
+    def verdicts(self, block: pa.RecordBatch) -> Iterator:
+        return zip(*(fit.verdict() if fit else (UNDETERMINED, 0.0, []) for fit in self._fits(block)))
+
+    def contenders(self, block: pa.RecordBatch) -> list:
+        return [[fit.contenders() if fit else [] for fit in self._fits(block)]]
+
+    def _fits(self, block: pa.RecordBatch) -> Iterator[_Fit | None]:
+        words = _Words(block["text"])
+        log_odds = words.log_odds(self.table.value)
+        for own, earlier in zip(words.by_text(), block["contenders"].to_pylist()):
+            yield self._fit(log_odds, own, earlier) if self.names and len(own) else None
+
+    def _fit(self, by_word: np.ndarray, words: np.ndarray, earlier: list[dict]) -> _Fit:
+        distinct, firsts, lines, counts = np.unique_all(words)
+        columns = [np.frombuffer(one["log_odds"], np.float32)[firsts] for one in earlier]
+        log_odds, counts = np.column_stack([*columns, by_word[distinct]]), counts.astype(float)
+        best = log_odds.max(axis=1, keepdims=True).astype(float)
+        likelihoods = np.exp(log_odds - best) + _LEAST_LIKELIHOOD
+        shares = select_mixture(likelihoods, counts, self.penalty).tolist()
+        likeliest = np.argmax(counts @ np.log(likelihoods[:, :-1]))
+        names = (*(one["lang"] for one in earlier), *self.names)
+        return _Fit(names, shares, likeliest, log_odds, lines)
 
 
 class _Words:
@@ -173,16 +248,16 @@ class _Words:
         counts = sum(np.bincount(buckets, times, _BUCKETS + 1) for buckets in self._ngrams())
         return counts[:_BUCKETS].astype(np.int64)
 
-    def likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
-        """Each distinct word's likelihood in each language and by chance, scaled to the best."""
+    def log_odds(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """Each distinct word's log-odds against chance in each language, and zeros for chance."""
         ngrams = list(self._ngrams())
-        log_odds = np.zeros((len(self._starts), len(log_probabilities) + 1))
+        log_odds = np.zeros((len(self._starts), len(log_probabilities) + 1), np.float32)
         for column, own in enumerate(log_probabilities):
             odds = np.append(own + np.float32(np.log(_BUCKETS)), np.float32(0))
             by_position = sum(odds.take(buckets) for buckets in ngrams)
             # Every letter is counted once per order, so the orders are averaged.
             log_odds[:, column] = np.add.reduceat(by_position, self._starts) / _ORDERS
-        return np.exp(log_odds - log_odds.max(axis=1, keepdims=True)) + _LEAST_LIKELIHOOD
+        return log_odds
 
     def _ngrams(self) -> Iterator[np.ndarray]:
         """By order, the bucket of the n-gram that ends at each position, or ``_BUCKETS``.

@@ -114,3 +114,29 @@ def test_mixtures_equal_a_search_of_all_sets_of_languages(spark):
     model = learn_languages(table(spark, examples.items(), "lang string, text string"))
     for row in identify_languages(documents(spark, texts), model).collect():
         assert dict(row.languages) == pytest.approx(plain_mixture(counts, row.text), abs=2e-3)
+
+
+@pytest.mark.parametrize("group_size", [1, 2])
+def test_languages_tried_in_groups_give_the_same_mixtures(spark, group_size):
+    rng = random.Random(8)
+    examples = [(lang, prose(rng, 500, lang)) for lang in SYLLABLES]
+    model = learn_languages(table(spark, examples, "lang string, text string"))
+    parts = ([prose(rng, rng.choice([0, 9, 40]), lang) for lang in SYLLABLES] for _ in range(25))
+    docs = documents(spark, [*map(" ".join, parts), None, "", "καλημέρα κόσμε"])
+    at_once = sorted(identify_languages(docs, model).collect())
+    in_groups = sorted(identify_languages(docs, model, group_size=group_size).collect())
+    for row, wanted in zip(in_groups, at_once, strict=True):
+        assert row.asDict().keys() == wanted.asDict().keys()
+        assert dict(row.languages) == pytest.approx(dict(wanted.languages), abs=2e-3)
+        assert row.languages or row.lang_pred == wanted.lang_pred
+
+
+def test_more_languages_than_one_broadcast_holds(spark):
+    # Made-up languages, each with three ideographs of its own.
+    words = ["".join(chr(0x4E00 + 3 * n + at) for at in range(3)) + " " for n in range(300)]
+    examples = [(f"l{n:03}", word * 5) for n, word in enumerate(words)]
+    model = learn_languages(table(spark, examples, "lang string, text string"))
+    docs = documents(spark, [*words, words[7] * 30 + words[290] * 70])
+    *single, mixed = sorted(identify_languages(docs, model).collect())
+    assert [row.lang_pred for row in single] == [name for name, _ in examples]
+    assert dict(mixed.languages) == pytest.approx({"l290": 0.7, "l007": 0.3}, abs=0.01)
