@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import weakref
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Generator, Iterable, Iterator
+from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
@@ -13,13 +13,16 @@ from fetchframe import protocol
 from fetchframe.client import sending
 from fetchframe.client.messages import Connection, Reply, Request, TransportError, values_named
 from fetchframe.client.routes import Routes, Rules
+from fetchframe.client.window import Call, Pause, run_alone, run_window
 from fetchframe.options import FetchOptions
 
 Connect = Callable[[FetchOptions], Connection]
 
 _GROUP_BYTES = 16 << 20
-# Replies must leave in order, so this many per thread may wait behind a slow one.
-_LOOK_AHEAD = 4
+_GROUP_ROWS = 10_000
+# Replies must leave in order, so this much may wait behind a slow one before the sending stalls.
+_WAITING_BYTES = 64 << 20
+_WAITING_ROWS = 10_000
 
 
 class Ask(NamedTuple):
@@ -55,13 +58,17 @@ class Caller:
 
         A payload above ``max_value_bytes`` is an error, but if that is kept only the body is None.
         """
+        return run_alone(self._reply_in_steps(ask))
+
+    def _reply_in_steps(self, ask: Ask) -> Generator[Pause, None, Reply | None]:
         (connection, options), request = self._opened, ask.request
         if request.url is None:
             return None
         if request.proxy is None and self._proxy_rules is not None:
             request = request._replace(proxy=self._routes.proxy_for(request.url))
         if ask.recorded is None:
-            exchange = sending.send(connection, _with_user_agent(request, options), options)
+            request = _with_user_agent(request, options)
+            exchange = yield from sending.send_in_steps(connection, request, options)
             reply, error = exchange.reply, exchange.error
         else:
             reply, error = _as_recorded(request, ask.recorded)
@@ -73,13 +80,14 @@ class Caller:
     def replies(self, asks: Iterable[Ask]) -> Iterator[list[Reply | None]]:
         """The replies to concurrent requests, in groups of bounded size.
 
+        A slow answer holds up only its own slot, and the wait for a retry holds up none.
         With the ``cache`` setting on, identical reads of one group are sent once.
         """
         shared, group, size = {}, [], 0
         for reply in self._in_order(asks, shared):
             group.append(reply)
-            size += len(reply.body or b"") if reply else 0
-            if size >= _GROUP_BYTES:
+            size += _size(reply)
+            if size >= _GROUP_BYTES or len(group) >= _GROUP_ROWS:
                 yield group
                 shared.clear()
                 group, size = [], 0
@@ -87,25 +95,67 @@ class Caller:
             yield group
 
     def _in_order(self, asks: Iterable[Ask], shared: dict) -> Iterator[Reply | None]:
-        options, under_way = self._opened[1], deque()
-        n_threads = max(options.max_concurrency, 1)
-
-        def taken() -> Reply | None:
-            first = under_way.popleft()
-            return first.result() if isinstance(first, Future) else first
+        options, line = self._opened[1], _Line()
 
-        with ThreadPoolExecutor(n_threads) as pool:
+        def offered() -> Iterator[Call | None]:
             for ask in asks:
                 if ask.recorded is not None:
-                    under_way.append(self.reply(ask))
+                    line.settle(line.join(_Place()), self.reply(ask))
+                elif ask.request in shared:
+                    line.join(shared[ask.request])
                 else:
-                    under_way.append(shared.get(ask.request) or pool.submit(self.reply, ask))
+                    place = line.join(_Place())
                     if options.cache and ask.request.verb in protocol.READ_VERBS:
-                        shared[ask.request] = under_way[-1]
-                if len(under_way) >= _LOOK_AHEAD * n_threads:
-                    yield taken()
-            while under_way:
-                yield taken()
+                        shared[ask.request] = place
+                    yield Call(place, self._reply_in_steps(ask))
+                while line.is_full():
+                    yield None
+            line.is_closed = True
+
+        calls = offered()
+        while not line.is_closed:
+            for place, reply in run_window(calls, options.max_concurrency):
+                line.settle(place, reply)
+                yield from line.leaving()
+            yield from line.leaving()
+
+
+@dataclass
+class _Place:
+    """Where the rows that share a request will find its reply."""
+
+    is_settled: bool = False
+    reply: Reply | None = None
+    waiting_bytes: int = 0
+
+
+class _Line:
+    """The rows whose replies have not been handed back yet, in order."""
+
+    def __init__(self) -> None:
+        self._places: deque[_Place] = deque()
+        self._bytes, self.is_closed = 0, False
+
+    def join(self, place: _Place) -> _Place:
+        self._places.append(place)
+        return place
+
+    def settle(self, place: _Place, reply: Reply | None) -> None:
+        place.is_settled, place.reply, place.waiting_bytes = True, reply, _size(reply)
+        self._bytes += place.waiting_bytes
+
+    def is_full(self) -> bool:
+        return self._bytes >= _WAITING_BYTES or len(self._places) >= _WAITING_ROWS
+
+    def leaving(self) -> Iterator[Reply | None]:
+        while self._places and self._places[0].is_settled:
+            place = self._places.popleft()
+            self._bytes, place.waiting_bytes = self._bytes - place.waiting_bytes, 0
+            yield place.reply
+
+
+def _size(reply: Reply | None) -> int:
+    return len(reply.body or b"") if reply else 0
 
 
 def _as_recorded(request: Request, recorded: dict) -> tuple[Reply | None, str | None]:

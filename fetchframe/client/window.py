@@ -31,11 +31,12 @@ class Call(NamedTuple):
     lane: Hashable | None = None
 
 
-def run_window(calls: Iterable[Call], limit: int) -> Iterator[tuple[Any, Any]]:
+def run_window(calls: Iterable[Call | None], limit: int) -> Iterator[tuple[Any, Any]]:
     """What the calls yield and return, as it comes, with up to ``limit`` steps running at a time.
 
     A slot is filled again as soon as it is free. A call that pauses gives up its slot but keeps its
     lane. One that has yielded goes on only once its output is taken, so outputs cannot pile up.
+    None among the calls means that there is no other for now; an empty window ends there.
     """
     calls, limit = iter(calls), max(limit, 1)
     ready, behind, paused, running, done = deque(), {}, [], {}, SimpleQueue()

@@ -170,9 +170,9 @@ def _response(arguments: Column, as_ask: Callable[[dict], Ask], caller: Caller)
     arrow_type = to_arrow_type(reply_type)
 
     def send(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for replies in caller.replies(map(as_ask, batch.to_pylist())):
-                yield pa.array(replies, arrow_type)
+        # All batches share one window, so none waits for the slowest request of the one before.
+        for replies in caller.replies(as_ask(row) for rows in batches for row in rows.to_pylist()):
+            yield pa.array(replies, arrow_type)
 
     def shaped(reply: Column) -> Column:
         lines = reply["raw_headers"]
