@@ -56,10 +56,11 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of each group of ``group_near_copies``: one with its smallest id."""
     groups = _groups(docs, shingle_words, max_distance)
-    key = unused_name(docs, "key")
-    firsts = groups.where("first.doc = doc AND first.checksum = checksum")
-    distinct = docs.withColumn(key, F.struct(*key_columns())).dropDuplicates([key])
-    return distinct.join(firsts.select(F.struct(*KEY).alias(key)), key, "left_semi").drop(key)
+    key = [unused_name(docs, name) for name in KEY]
+    firsts = groups.where("first.doc = doc AND first.checksum = checksum").select(*KEY).toDF(*key)
+    distinct = docs.withColumns(dict(zip(key, key_columns()))).dropDuplicates(key)
+    # Spark would move a semi join below the aggregate, and then shuffle the texts for each of them.
+    return distinct.join(firsts.hint("merge"), key).drop(*key)
 
 
 def simhash(text: bytes, shingle_words: int) -> int:

@@ -1,6 +1,7 @@
 """SimHash groups equal those that comparing all pairs gives."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -100,3 +101,11 @@ def test_components_that_no_task_sees_whole(spark):
     found = connected_components(table(spark, links, LINKS), links_per_task=40)
     expected = brute_force.components(nodes, links).items()
     assert sorted(found.collect()) == sorted(pair for pair in expected if pair[0] != pair[1])
+
+
+def test_dropping_near_copies_shuffles_the_texts_once(spark, capsys):
+    kept = drop_near_copies(documents(spark, ["one text", "one text", "quite another"]))
+    kept.explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("text#" in one or "valueSet#" in one and "_doc#" in one for one in exchanges) == 1
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
