@@ -90,7 +90,8 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
         return map(np.concatenate, zip(*parts))
 
     counted = flat_map_texts(labelled, count, "label int, bucket int, n long")
-    counts = materialize(counted.groupBy("label", "bucket").agg(F.sum("n").cast("float").alias("n")))
+    total = F.sum("n").cast("float").alias("n")
+    counts = materialize(counted.groupBy("label", "bucket").agg(total))
     labels = sorted(row.label for row in counts.select("label").distinct().collect())
     return LanguageModel(tuple(names[label] for label in labels), tuple(labels), counts)
 
@@ -160,8 +161,9 @@ def _fit_mixture(likelihoods: np.ndarray, counts: np.ndarray) -> tuple[np.ndarra
 
 
 class _Fit(NamedTuple):
-    """The mixture of one text. ``log_odds`` has a line per distinct word, and ``lines`` each word's.
+    """The mixture of one text.
 
+    ``log_odds`` has a line per distinct word, and ``lines`` tells that of each word in the text.
     ``likeliest`` is the column of the language that best explains the text by itself.
     """
 
@@ -194,7 +196,8 @@ class _Group:
     penalty: float
 
     def verdicts(self, block: pa.RecordBatch) -> Iterator:
-        return zip(*(fit.verdict() if fit else (UNDETERMINED, 0.0, []) for fit in self._fits(block)))
+        undetermined = UNDETERMINED, 0.0, []
+        return zip(*(fit.verdict() if fit else undetermined for fit in self._fits(block)))
 
     def contenders(self, block: pa.RecordBatch) -> list:
         return [[fit.contenders() if fit else [] for fit in self._fits(block)]]

@@ -9,7 +9,8 @@ That parser merges the lines of a leaf one by one. Here a line recurs if any of
 so the result does not depend on the order of the lines. Aggregation finds the tokens that are
 common at their position in a leaf, which are a line's *shape*; no recurring template has others.
 Only the distinct shapes with enough tokens, each with a few documents, meet in the leaf's task.
-A leaf with many shapes is first split by their rarest tokens, which loses no template.
+A leaf with many shapes is first split by their rarest tokens, which loses no template. What
+that leaves large is searched in parts, as ``crowds`` describes.
 
 The lines of an article that was copied many times, with small edits, recur just as boilerplate
 does. Dropping them everywhere would erase the article from the corpus, so its original keeps them.
@@ -30,6 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
+from fetchframe.llm import crowds
 from fetchframe.llm.corpus import (
     KEY,
     KEY_SCHEMA,
@@ -40,6 +42,7 @@ from fetchframe.llm.corpus import (
     text_bytes,
     with_text_columns,
 )
+from fetchframe.llm.crowds import GROUP
 from fetchframe.llm.templates import Leaf
 from fetchframe.plans.joins import lookup, shuffle_partitions
 from fetchframe.plans.lineage import discard, materialize
@@ -50,7 +53,6 @@ _DIGITS = b"0123456789"
 _DIGIT_RUN, _LETTER = re.compile(rb"[0-9]+"), re.compile(rb"[A-Za-z\x80-\xff]")
 _LONGEST_VARIABLE = 64
 _WITNESS_POOLS = 16
-_GROUP = ("group", "n_cells", "n_fixed")
 _LEAF = ("leaf", "n_cells", "n_fixed")
 _LINES = f"{KEY_SCHEMA}, line int, leaf long, n_cells int, n_fixed int, tokens array<int>"
 _TEMPLATES = "member long, wild array<int>, introduced_by long"
@@ -142,14 +144,44 @@ def _recurring_templates(
     templates.
     """
     sightings = materialize(_witnesses(lines, "shape", min_documents))
+    firsts = sightings.groupBy("shape").agg(F.min("doc").alias("first")).hint("merge")
+    search = partial(_found_templates, sightings, min_documents)
+
+    def by_shape(found: DataFrame) -> DataFrame:
+        is_new = F.bool_and(F.col("introduced_by").eqNullSafe(F.col("first")))
+        narrowest = F.min(F.struct(F.size("wild"), "wild"))["wild"].alias("wild")
+        origin = F.when(is_new, F.min("first")).alias("introduced_by")
+        return materialize(found.join(firsts, "shape").groupBy("shape").agg(narrowest, origin))
+
     members = _search_groups(shapes.drop("variant").distinct(), max_shapes)
+    sizes = members.groupBy("group").agg(F.count_distinct("member").alias("size"))
+    large = materialize(sizes.where(F.col("size") > max_shapes))
+    if large.isEmpty():
+        templates = by_shape(search(members))
+    else:
+        crowd = crowds.describe(lookup(members, large, "group", "inner").join(firsts, "shape"))
+        small = lookup(members, large, "group", "left_anti")
+        parts = materialize(small.unionByName(crowds.in_parts(crowd, max_shapes)))
+        templates = by_shape(search(parts))
+        is_open = "wild IS NULL OR introduced_by IS NOT NULL AND NOT is_founder"
+        undecided = materialize(crowd.join(templates.hint("merge"), "shape", "left").where(is_open))
+        if not undecided.isEmpty():
+            near = _search_groups(crowds.around(crowd, undecided), max_shapes)
+            templates = by_shape(templates.unionByName(search(near)))
+        discard(crowd, parts, undecided)
+    discard(sightings, large)
+    return templates
+
+
+def _found_templates(sightings: DataFrame, min_documents: int, members: DataFrame) -> DataFrame:
+    """``(shape, wild, introduced_by)`` from each group in which a shape finds a template."""
     roles = members.select("shape", "member")
     witnesses = _witnesses(sightings.join(roles.hint("merge"), "shape"), "member", min_documents)
     keys = witnesses.groupBy("member").agg(F.collect_list(F.struct(*KEY)).alias("keys"))
     distinct = members.drop("shape").distinct().join(keys.hint("merge"), "member")
     # The count is explicit because members are small for the work they make.
-    n_tasks = shuffle_partitions(lines)
-    by_group = distinct.repartition(n_tasks, "group").sortWithinPartitions(*_GROUP)
+    n_tasks = shuffle_partitions(members)
+    by_group = distinct.repartition(n_tasks, "group").sortWithinPartitions(*GROUP)
     schema = to_arrow_schema(StructType.fromDDL(_TEMPLATES))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,18 +190,7 @@ def _recurring_templates(
             yield as_batch(zip(*some), schema)
 
     found = lookup(roles, by_group.mapInArrow(search, _TEMPLATES).hint("merge"), "member", "inner")
-    firsts = sightings.groupBy("shape").agg(F.min("doc").alias("first"))
-    is_new = F.bool_and(F.col("introduced_by").eqNullSafe(F.col("first")))
-    templates = materialize(
-        found.join(firsts.hint("merge"), "shape")
-        .groupBy("shape")
-        .agg(
-            F.min(F.struct(F.size("wild"), "wild"))["wild"].alias("wild"),
-            F.when(is_new, F.min("first")).alias("introduced_by"),
-        )
-    )
-    discard(sightings)
-    return templates
+    return found.drop("member")
 
 
 def _witnesses(lines: DataFrame, name: str, min_documents: int) -> DataFrame:
@@ -197,7 +218,7 @@ def _search_groups(shapes: DataFrame, max_shapes: int) -> DataFrame:
     cost. The lines of near copies would all stay together, but these find their templates at once.
     """
     begun = {"group": F.col("leaf"), "taken": F.array().cast("array<long>"), "rest": F.col("cells")}
-    waiting, settled = shapes.withColumns(begun)["shape", *_GROUP, "taken", "rest"], []
+    waiting, settled = shapes.withColumns(begun)["shape", *GROUP, "taken", "rest"], []
     n_missing = F.col("n_fixed") - F.size("taken")
     cell, later = F.get("rest", "at"), F.slice("rest", F.col("at") + 2, F.size("rest"))
     split = {
@@ -225,7 +246,7 @@ def _search_groups(shapes: DataFrame, max_shapes: int) -> DataFrame:
         waiting = divided(waiting, crowded).drop("parent")
     member, cells = F.xxhash64("group", "rest"), F.sort_array(F.concat("taken", "rest"))
     every = reduce(DataFrame.unionByName, settled, waiting)
-    return every.select("shape", *_GROUP, member.alias("member"), cells.alias("cells"))
+    return every.select("shape", *GROUP, member.alias("member"), cells.alias("cells"))
 
 
 def _search(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[tuple]:
@@ -233,7 +254,7 @@ def _search(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[t
 
     def rows() -> Iterator[tuple]:
         for batch in batches:
-            groups = zip(*(batch[name].to_pylist() for name in _GROUP))
+            groups = zip(*(batch[name].to_pylist() for name in GROUP))
             cells = batch["cells"].to_numpy(zero_copy_only=False)
             keys = (list(map(itemgetter(*KEY), own)) for own in batch["keys"].to_pylist())
             yield from zip(groups, batch["member"].to_pylist(), cells, keys)
