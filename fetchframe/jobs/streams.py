@@ -7,8 +7,8 @@ setting ``spark.fetchframe.stream_interval`` ("30 seconds"), it keeps running an
 A row counts once however late it comes, so the state grows. To bound it, choose one of these before
 a job's first run:
 
-- ``remember`` ("7 days"), for the jobs that send: how long a request's id is known after it arrives.
-  No request is ever dropped, but a copy that arrives later than that may be sent and stored again.
+- ``remember`` ("7 days"), for the jobs that send: how long an id is known after it arrives. No
+  request is ever dropped, but a copy that arrives later than that may be sent and stored again.
 - ``horizon`` ("1 day"), for the jobs that judge and summarise: how far a row's own time may lie
   behind the newest. Later rows are dropped, and what only they could change is cleared.
 """
