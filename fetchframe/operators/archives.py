@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fetchframe.functions.bodies import payload_digest, with_payload
+from fetchframe.functions.bodies import with_payload
 from fetchframe.functions.columns import let, quotient
 from fetchframe.functions.headers import last_header
 from fetchframe.functions.ranges import byte_range, range_header
@@ -209,12 +209,12 @@ def _as_records(answers: DataFrame, carried: list[str]) -> DataFrame:
         .when(status == 416, "out_of_range")
         .otherwise("failed")
     )
-    return with_payload(answers, limit="max_value_bytes").select(
+    return with_payload(answers, limit="max_value_bytes", digest="sha1").select(
         *carried,
         "range_value",
         result.alias("result"),
         "status",
         F.when(status == 206, F.col("unpacked")).alias("unpacked"),
         F.when(status == 206, F.col("payload")).alias("record"),
-        F.when(status == 206, payload_digest("sha1")).alias("record_sha1"),
+        F.when(status == 206, F.col("payload_sha1")).alias("record_sha1"),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fetchframe.functions.columns import quotient
 from fetchframe.functions.text import byte_count
+from fetchframe.plans.batches import each_value, small_batches
 from fetchframe.plans.folds import fold_groups
 from fetchframe.plans.lineage import discard, file_system, materialize
 from fetchframe.plans.ordered import sum_before, with_running
@@ -63,8 +64,10 @@ def _made_folder(spark: SparkSession, folder: str) -> str:
     return files.makeQualified(as_path(folder)).toString()
 
 
-def _packed(records: pa.Array) -> pa.Array:
-    return pa.array((gzip.compress(one, 6, mtime=0) for one in records.to_pylist()), pa.binary())
+def _packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for records in batches:
+        members = (gzip.compress(one, 6, mtime=0) for one in each_value(records))
+        yield from (pa.array(held, pa.binary()) for held in small_batches(members))
 
 
 def _write_file(folder: str, members: Iterator[dict]) -> Iterator[tuple]:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fetchframe.functions.bodies import payload_digest, with_payload
+from fetchframe.functions.bodies import with_payload
 from fetchframe.operators.log import LOG_ORDER, fetch_day, is_download
 from fetchframe.plans.joins import lookup
 from fetchframe.plans.lineage import discard, materialize
@@ -43,7 +43,7 @@ class ResponseStore:
 
         verdicts = materialize(self._verdicts(batch, is_new_day))
         arrivals = batch.join(verdicts.where("is_kept"), _ID, "left_semi").dropDuplicates([_ID])
-        keyed = with_payload(arrivals).withColumn(_KEY, payload_digest("sha256"))
+        keyed = with_payload(arrivals, digest="sha256")
         added = materialize(keyed.drop("body", "unpacked"))
         contents = added.select(_KEY, "payload_bytes", "payload", "oversized")
         self.payloads.upsert(self.payloads.missing(contents, _KEY).dropDuplicates([_KEY]), [_KEY])
